@@ -84,7 +84,7 @@ from wikiops.plans.rewrites.sweeps import (
 )
 from wikiops.plans.snapshots.loading import load_wiki_snapshot
 from wikiops.plans.snapshots.lookups import check_snapshot_references, fetch_text_by_title
-from wikiops.plans.snapshots.replicas import scan_replica_database
+from wikiops.plans.snapshots.replicas import copy_replica_snapshot, scan_replica_database
 from wikiops.streaming.edits import stream_case_cleanup, stream_draft_fixes, stream_sandbox_resets
 from wikiops.streaming.pages import stream_page_upserts
 from wikiops.streaming.pending import stream_pending_accepts, stream_pending_spells
@@ -159,6 +159,7 @@ _JOBS = (
     check_snapshot_references,
     fetch_text_by_title,
     scan_replica_database,
+    copy_replica_snapshot,
     stream_redirect_triage,
     stream_redirect_load,
     stream_pending_accepts,

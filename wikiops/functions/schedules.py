@@ -69,11 +69,14 @@ def schedule_entries(text: Column) -> Column:
     return F.transform(_schedule_elements(text), _entry)
 
 
-def due_entries(entries: ColumnOrName, run_date: Column) -> Column:
-    """Those of a schedule's entries that fire on `run_date`. Past dates never fire."""
-    return F.filter(
-        entries, lambda entry: (entry["due_date"] == run_date) & entry["reminder"].isNotNull()
-    )
+def issued_entries(entries: ColumnOrName, start: Column, end: Column) -> Column:
+    """The entries that fire in the runs from `start` on and, unless it is null, before `end`."""
+
+    def fires(entry: Column) -> Column:
+        in_period = (entry["due_date"] >= start) & (end.isNull() | (entry["due_date"] < end))
+        return in_period & entry["reminder"].isNotNull()
+
+    return F.filter(entries, fires)
 
 
 def schedule_owner(title: ColumnOrName) -> Column:

@@ -5,6 +5,7 @@ Both filters keep every wanted row and may keep others: an exact join must come
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 # A sieve has at most 2**21 words of 64 bits, however many keys are put into it. It lets through
 # about 1 unwanted row in 100 with ten million keys, and nearly all beyond two hundred million.
@@ -44,5 +45,8 @@ def within_range(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
 def in_range(key: str, wanted: DataFrame) -> Column:
     """The condition of `within_range`, for use within a larger one."""
     values = wanted.toDF("value")
-    least, greatest = values.select(F.min("value")), values.select(F.max("value"))
-    return F.col(key).between(least.scalar(), greatest.scalar())
+    # Instants travel as numbers, because Python would get them in its ambiguous local time.
+    is_instant = isinstance(values.schema[0].dataType, TimestampType)
+    value = F.unix_micros("value") if is_instant else F.col("value")
+    bounds = map(F.lit, values.select(F.min(value), F.max(value)).first())
+    return F.col(key).between(*(map(F.timestamp_micros, bounds) if is_instant else bounds))

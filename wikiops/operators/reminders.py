@@ -1,8 +1,9 @@
 """From subscriptions and schedules to messages on talk pages."""
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wikiops.conventions import (
@@ -13,8 +14,8 @@ from wikiops.conventions import (
     USER,
     USER_TALK,
 )
-from wikiops.functions.expressions import ColumnOrName
-from wikiops.functions.schedules import first_run_date, schedule_entries, schedule_owner
+from wikiops.functions.schedules import schedule_entries, schedule_owner
+from wikiops.operators.ordering import latest_per_key
 from wikiops.operators.pages import page_directory, scope_pages
 
 # The wording of a reminder: its heading, before the date, and what stands around its text.
@@ -74,20 +75,21 @@ def explode_schedule(schedules: DataFrame, text: str = "page_text") -> DataFrame
     return schedules.select("*", F.inline(schedule_entries(F.col(text)))).drop(text)
 
 
-def due_on(entries: DataFrame, run_date: date | Column) -> DataFrame:
-    """Keep the schedule entries that fire on `run_date`."""
+def due_on(entries: DataFrame, run_date: date) -> DataFrame:
+    """Keep the schedule entries that fire on `run_date`. Past dates never fire."""
     return entries.where((F.col("due_date") == run_date) & F.isnotnull("reminder"))
 
 
-def with_later_runs(
-    saves: DataFrame, saved_at: ColumnOrName, first_run: date, last_run: date
-) -> DataFrame:
-    """Repeat each row with every ``run_date`` in the period whose run is not before `saved_at`.
+def schedules_in_force(versions: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Keep the versions of each user's schedule that some daily run gets to see.
 
-    A null time comes before every run.
+    `versions` has ``user_name`` and ``in_force_from``, the date of the next run; of those that share
+    it, the last in `order` counts. Adds ``superseded_on``, the date of the first run to see a later
+    version. The window so holds one row a day, however often a schedule is saved.
     """
-    start, end = F.greatest(first_run_date(saved_at), F.lit(first_run)), F.lit(last_run)
-    return saves.withColumn("run_date", F.explode(F.when(start <= end, F.sequence(start, end))))
+    daily = latest_per_key(versions, ["user_name", "in_force_from"], order)
+    by_date = Window.partitionBy("user_name").orderBy("in_force_from")
+    return daily.withColumn("superseded_on", F.lead("in_force_from").over(by_date))
 
 
 def compose_messages(

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wikiops.conventions import DEFAULT_RUN_DATE, USER_TALK
-from wikiops.functions.schedules import first_run_date
-from wikiops.operators.ordering import latest_per_key
+from wikiops.functions.schedules import first_run_date, issued_entries, schedule_entries
 from wikiops.operators.pages import page_directory, scope_pages
 from wikiops.operators.pruning import sieve
 from wikiops.operators.reminders import (
@@ -15,9 +14,9 @@ from wikiops.operators.reminders import (
     compose_messages,
     due_on,
     explode_schedule,
+    schedules_in_force,
     template_users,
     user_schedules,
-    with_later_runs,
 )
 from wikiops.operators.texts import with_text
 from wikiops.scratch import materialize
@@ -99,10 +98,13 @@ def backfill_missed_reminders(
     ``user_name``, ``run_date``, ``pos``, the schedule's ``rev_id`` and ``reminder``.
     """
     wiki = open_snapshot(spark, source)
-    in_force = materialize(_schedules_in_force(wiki, first_run, last_run))
+    versions = materialize(_schedule_versions(wiki, first_run, last_run))
+    entries = schedule_entries(F.col("page_text"))
+    issued = issued_entries(entries, F.col("in_force_from"), F.col("superseded_on"))
     reminders = (
-        explode_schedule(with_text(in_force, wiki.revision, "rev_id"))
-        .where("array_contains(run_dates, due_date) AND reminder IS NOT NULL")
+        with_text(versions, wiki.revision, "rev_id")
+        .select("user_name", "rev_id", F.inline(issued))
+        .where(F.col("due_date") <= last_run)
         .selectExpr("user_name", "due_date AS run_date", "pos", "rev_id", "reminder")
     )
     if dry_run:
@@ -114,23 +116,14 @@ def backfill_missed_reminders(
     return reminders
 
 
-def _schedules_in_force(wiki: Snapshot, first_run: date, last_run: date) -> DataFrame:
-    """Return each subscriber's schedule revisions with the ``run_dates`` that would have seen them.
-
-    No text is read here, and a history is cut to one revision a day before it is spread over runs.
-    """
+def _schedule_versions(wiki: Snapshot, first_run: date, last_run: date) -> DataFrame:
+    """Return the revisions of subscribers' schedules that the runs would have seen, without text."""
     schedules = user_schedules(wiki.page, template_users(wiki.templatelinks, wiki.page))
-    saves = (
+    in_force_from = F.greatest(first_run_date("rev_timestamp"), F.lit(first_run))
+    versions = (
         sieve(wiki.revision, "rev_page", schedules.select("page_id"))
         .join(schedules, F.expr("rev_page = page_id"))
-        .withColumn("seen_from", F.greatest(first_run_date("rev_timestamp"), F.lit(first_run)))
-        .select("user_name", "seen_from", "rev_timestamp", "rev_id")
-    )
-    order = ["rev_timestamp", "rev_id"]
-    daily = latest_per_key(saves, ["user_name", "seen_from"], order)
-    seen = with_later_runs(daily, "rev_timestamp", first_run, last_run)
-    return (
-        latest_per_key(seen, ["user_name", "run_date"], order)
-        .groupBy("user_name", "rev_id")
-        .agg(F.collect_list("run_date").alias("run_dates"))
+        .select("user_name", in_force_from.alias("in_force_from"), "rev_timestamp", "rev_id")
+        .where(F.col("in_force_from") <= last_run)
     )
+    return schedules_in_force(versions, ["rev_timestamp", "rev_id"])

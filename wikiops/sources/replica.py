@@ -1,6 +1,6 @@
 """Reading wiki tables from database replicas over JDBC, in evenly sized ranges of ids."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from itertools import pairwise
 from typing import NamedTuple
@@ -14,12 +14,14 @@ from pyspark.sql.types import (
     IntegralType,
     StringType,
     StructField,
+    TimestampNTZType,
+    TimestampType,
 )
 
-from wikiops.sources.schemas import SCHEMAS, check_columns
+from wikiops.sources.schemas import REPLICA_SCHEMAS, check_columns
 
 SETTING_PREFIX = "spark.wikiops.replica"
-FETCH_SIZE = 10_000
+READ_OPTIONS = {"fetchsize": "10000", "preferTimestampNTZ": "true"}
 
 # A range of ids that holds too many rows is cut into this many, until none does.
 CUTS_PER_RANGE = 64
@@ -42,21 +44,22 @@ class Database:
         ``table.<table>``, for a table that has another name there, are optional.
         """
 
-        def given(keys: dict[str, str]) -> dict[str, str]:
-            found = {k: spark.conf.get(f"{SETTING_PREFIX}.{name}.{keys[k]}", None) for k in keys}
-            return {key: value for key, value in found.items() if value is not None}
+        def given(keys: Iterable[str], group: str = "") -> dict[str, str]:
+            prefix = f"{SETTING_PREFIX}.{name}.{group}"
+            values = {key: spark.conf.get(prefix + key, None) for key in keys}
+            return {key: value for key, value in values.items() if value is not None}
 
-        settings = given({key: key for key in ("url", "user", "password", "driver", "connections")})
+        settings = given(["url", "user", "password", "driver", "connections"])
         if "url" not in settings:
             raise ValueError(f"Set {SETTING_PREFIX}.{name}.url to the {name} database's JDBC URL")
         url, connections = settings.pop("url"), int(settings.pop("connections", cls.connections))
-        return cls(url, settings, connections, given({t: f"table.{t}" for t in SCHEMAS}))
+        return cls(url, settings, connections, given(REPLICA_SCHEMAS, "table."))
 
     def read(
         self, spark: SparkSession, relation: str, predicates: list[str] | None = None
     ) -> DataFrame:
         """Read a table or an aliased subquery, with one task for each of `predicates`."""
-        properties = {"fetchsize": str(FETCH_SIZE), **self.properties}
+        properties = {**READ_OPTIONS, **self.properties}
         return spark.read.jdbc(self.url, relation, predicates=predicates, properties=properties)
 
 
@@ -68,19 +71,18 @@ class IdRange(NamedTuple):
     rows: int
 
 
-def scan_table(
-    spark: SparkSession, database: Database, table: str, columns: Sequence[str] | None = None
-) -> DataFrame:
-    """Read a wiki table, or some `columns` of it, under its declared schema.
+def scan_table(spark: SparkSession, database: Database, table: str) -> DataFrame:
+    """Read a replica's table under its declared schema.
 
-    Replicas hold names as bytes. They are decoded as UTF-8, with U+FFFD for invalid sequences.
+    Replicas hold names as bytes, which are decoded as UTF-8 with U+FFFD for invalid sequences, and
+    times in UTC, mostly as fourteen digits.
     """
-    declared = [f for f in SCHEMAS[table] if columns is None or f.name in columns]
-    relation = database.table_names.get(table, table)
-    found = {f.name.lower(): f for f in database.read(spark, relation).schema}
-    decoded = [_decoded(found[f.name], f) for f in declared if f.name in found]
-    check_columns(table, database.read(spark, relation).select(decoded).schema, declared)
-    key = SCHEMAS[table].names[0]
+    declared = REPLICA_SCHEMAS[table]
+    relation, key = database.table_names.get(table, table), declared.names[0]
+    undivided = database.read(spark, relation)
+    found = {column.name.lower(): column for column in undivided.schema}
+    decoded = [_decoded(found[column.name], column) for column in declared if column.name in found]
+    check_columns(table, undivided.select(decoded).schema, declared)
     starts = _range_starts(spark, database, relation, key)
     return database.read(spark, relation, _range_predicates(key, starts)).select(decoded)
 
@@ -93,6 +95,11 @@ def _decoded(found: StructField, declared: StructField) -> Column:
     )
     if isinstance(target, StringType) and isinstance(source, BinaryType):
         column = F.make_valid_utf8(column.cast(target))
+    elif isinstance(target, TimestampType) and isinstance(source, BinaryType):
+        in_utc = F.concat(column.cast("string"), F.lit("Z"))
+        column = F.try_to_timestamp(in_utc, F.lit("yyyyMMddHHmmssX"))
+    elif isinstance(target, TimestampType) and isinstance(source, TimestampNTZType):
+        column = F.concat(column.cast("string"), F.lit("Z")).cast(target)
     elif isinstance(target, IntegralType) and is_whole:
         column = column.cast(target)
     return column.alias(declared.name, metadata={})

@@ -1,7 +1,5 @@
 """The declared schemas of the wiki's tables. The first column of each is its leading key."""
 
-from collections.abc import Iterable
-
 from pyspark.sql.types import (
     ArrayType,
     DataType,
@@ -75,7 +73,22 @@ SCHEMAS = {
 }
 
 
-def check_columns(table: str, found: StructType, declared: Iterable[StructField]) -> None:
+def _without(table: str, column: str) -> StructType:
+    return StructType([field for field in SCHEMAS[table] if field.name != column])
+
+
+# A database replica holds no texts and no logs, and keeps lists in tables of their own.
+REPLICA_SCHEMAS = {
+    **{name: SCHEMAS[name] for name in SCHEMAS if name not in ("pending_changes", "recentchanges")},
+    "revision": _without("revision", "rev_text"),
+    "pagetriage_page": _without("pagetriage_page", "ptrp_tags"),
+    "pagetriage_page_tags": _columns(ptrpt_page_id=ID, ptrpt_tag_id=INTEGER, ptrpt_value=TEXT),
+    "globaluser": _without("globaluser", "gu_groups"),
+    "global_user_groups": _columns(gug_user=ID, gug_group=TEXT),
+}
+
+
+def check_columns(table: str, found: StructType, declared: StructType) -> None:
     """Raise a `SchemaError` that names every declared column `found` lacks or types differently."""
     found_types = {field.name.lower(): field.dataType.simpleString() for field in found}
     problems = []

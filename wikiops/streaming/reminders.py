@@ -6,18 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wikiops.conventions import DEFAULT_RUN_DATE, SCHEDULE_SUBPAGE, USER
-from wikiops.functions.schedules import due_entries, schedule_entries, schedule_owner
+from wikiops.functions.schedules import (
+    first_run_date,
+    issued_entries,
+    schedule_entries,
+    schedule_owner,
+)
 from wikiops.operators.feed import EVENT_ORDER, saves_and_deletions
-from wikiops.operators.ordering import latest_per_key
-from wikiops.operators.reminders import template_users, user_schedules, with_later_runs
+from wikiops.operators.pruning import sieve
+from wikiops.operators.reminders import schedules_in_force, template_users, user_schedules
 from wikiops.operators.texts import with_text
 from wikiops.scratch import materialize
 from wikiops.sinks.output import Destination, Output
-from wikiops.sources.snapshot import Source, open_snapshot
+from wikiops.sources.snapshot import Snapshot, Source, open_snapshot
 from wikiops.streaming.microbatches import follow
 
-RUN = ["user_name", "run_date"]
-
 
 def stream_daily_reminders(
     spark: SparkSession,
@@ -30,39 +33,54 @@ def stream_daily_reminders(
 ) -> DataFrame:
     """Keep the reminders of each noon's run in step with the schedule that is in force by then.
 
-    The table ``runs`` holds what is due per user and date. It starts from the snapshot's schedules,
-    and a save or deletion replaces that for all later runs. Returns ``user_name``, ``run_date``,
-    ``pos`` and ``reminder``.
+    The table ``reminders`` holds each version of a subscriber's schedule that a run gets to see,
+    with the reminders ``issued`` from it. It starts from the snapshot and serves any date. Returns
+    ``user_name``, ``run_date``, ``pos`` and ``reminder`` from `first_run` to `last_run`.
     """
     wiki = open_snapshot(spark, source)
     subscribers = materialize(template_users(wiki.templatelinks, wiki.page))
-
-    def per_run(schedules: DataFrame) -> DataFrame:
-        parsed = schedules.withColumn("entries", schedule_entries(F.col("page_text")))
-        due = due_entries("entries", F.col("run_date")).alias("due")
-        seen = with_later_runs(parsed, "rc_timestamp", first_run, last_run)
-        return seen.select(*RUN, *EVENT_ORDER, due)
-
-    updates = per_run(_schedule_events(wiki.stream("recentchanges")))
+    versions = _versions_in_feed(wiki.stream("recentchanges"))
+    initial = _with_issued(_versions_in_snapshot(wiki, subscribers))
     out = Output(spark, output)
-    runs = out.keyed_table("runs", RUN, updates.schema)
-    if not runs.exists():
-        before_any_event = {c: F.lit(None).cast(updates.schema[c].dataType) for c in EVENT_ORDER}
-        schedules = with_text(user_schedules(wiki.page, subscribers), wiki.revision)
-        runs.replace(per_run(schedules.withColumns(before_any_event)))
+    reminders = out.keyed_table("reminders", ["user_name", "in_force_from"], initial.schema)
+    if not reminders.exists():
+        reminders.replace(initial)
 
     def merge(batch: DataFrame) -> None:
-        latest = latest_per_key(batch, RUN, EVENT_ORDER)
-        runs.upsert_newer(latest.join(subscribers, "user_name", "left_semi"), EVENT_ORDER)
+        arrived = batch.join(subscribers, "user_name", "left_semi")
+        stored = sieve(reminders.read(), "user_name", batch.select("user_name"))
+        reminders.upsert(_with_issued(arrived.unionByName(stored.select(*batch.columns))))
 
-    follow(updates, merge, out, every)
-    return runs.read().select(*RUN, F.inline("due")).drop("due_date")
+    follow(versions, merge, out, every)
+    return (
+        reminders.read()
+        .select("user_name", F.inline("issued"))
+        .where(F.col("due_date").between(first_run, last_run))
+        .selectExpr("user_name", "due_date AS run_date", "pos", "reminder")
+    )
 
 
-def _schedule_events(events: DataFrame) -> DataFrame:
+def _versions_in_feed(events: DataFrame) -> DataFrame:
     is_schedule = (F.col("rc_namespace") == USER) & F.col("rc_title").endswith(SCHEDULE_SUBPAGE)
     return saves_and_deletions(events.where(is_schedule)).select(
         schedule_owner("rc_title").alias("user_name"),
+        first_run_date("rc_timestamp").alias("in_force_from"),
         *EVENT_ORDER,
-        F.expr("if(deleted, NULL, rc_text) AS page_text"),
+        F.when(~F.col("deleted"), schedule_entries(F.col("rc_text"))).alias("entries"),
     )
+
+
+def _versions_in_snapshot(wiki: Snapshot, subscribers: DataFrame) -> DataFrame:
+    """Return the snapshot's schedules as versions that come before every event."""
+    return with_text(user_schedules(wiki.page, subscribers), wiki.revision).select(
+        "user_name",
+        F.expr("DATE '0001-01-01' AS in_force_from"),
+        F.expr("CAST(NULL AS timestamp_ltz) AS rc_timestamp"),
+        F.expr("CAST(NULL AS bigint) AS rc_id"),
+        schedule_entries(F.col("page_text")).alias("entries"),
+    )
+
+
+def _with_issued(versions: DataFrame) -> DataFrame:
+    issued = issued_entries("entries", F.col("in_force_from"), F.col("superseded_on"))
+    return schedules_in_force(versions, EVENT_ORDER).withColumn("issued", issued)
