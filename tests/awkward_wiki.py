@@ -69,7 +69,8 @@ class _Generator:
         return self.pick([text] * 16 + [text + "]", text[:-1] + ",]", "", "null"])
 
     def name_list(self) -> str:
-        start, end = self.pick([["autopatrol list"] * 2] * 6 + [["whitelist"] * 2, ["whitelist", ""]])
+        current, older, unclosed = ["autopatrol list"] * 2, ["whitelist"] * 2, ["whitelist", ""]
+        start, end = self.pick([current] * 6 + [older, unclosed])
         lines = self.chance.choices(LIST_LINES, k=self.chance.randint(0, 5))
         return "\n".join([f"é <!-- {start} start -->", *lines, f"<!-- {end} end -->"])
 
@@ -141,10 +142,12 @@ class _Generator:
         for category in dict.fromkeys(categories):
             kind = self.pick(["page"] * 5 + ["subcat", "file", ""])
             self.wiki.categorize(page_id, category, kind, self.time(-3, -1))
-        linked = self.chance.choices(targets, k=self.pick([0, 1, 3, 12]) + 8 * (title == "Main_Page"))
+        link_count = self.pick([0, 1, 3, 12]) + 8 * (title == "Main_Page")
+        linked = self.chance.choices(targets, k=link_count)
         for target in dict.fromkeys(linked):
             self.wiki.add("pagelinks", page_id, self.pick([namespace, namespace, MAIN]), target)
-        self.wiki.add("templatelinks", page_id, namespace, TEMPLATE, f"T{self.pick(range(17))}-stub")
+        stub = f"T{self.pick(range(17))}-stub"
+        self.wiki.add("templatelinks", page_id, namespace, TEMPLATE, stub)
         if self.chance.random() < 0.8:
             self.wiki.add("templatelinks", page_id, namespace, TEMPLATE, "PleaseRemindMe")
         tags = [{"tag_id": tag, "tag_value": self.snippet(title)} for tag in (None, 2, 9, 9)]

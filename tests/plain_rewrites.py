@@ -10,7 +10,8 @@ CLOSED = ("reject", "resolve", "resolved", "fail", "failed", "close", "closed")
 
 def _folded(units: list[str]) -> str:
     """One character per unit: ASCII letters in lower case, and a dot for a whole span."""
-    return "".join("." if len(unit) > 1 else unit.lower() if unit.isascii() else unit for unit in units)
+    characters = ("." if len(unit) > 1 else unit for unit in units)
+    return "".join(c.lower() if c.isascii() else c for c in characters)
 
 
 def _group_spans(units: list[str]) -> list[str]:
@@ -52,7 +53,8 @@ def disable_categories(page_text: str) -> str:
 
 
 def release_holds(page_text: str) -> str:
-    hold = r"<!-- \[\[User:DoNotArchiveUntil[^>\r]*-->\{\{User:ClueBot III/\w+\|\d+\}\}<!--[^>\r]*-->"
+    rest = r"[^>\r]*-->"
+    hold = rf"<!-- \[\[User:DoNotArchiveUntil{rest}{{{{User:ClueBot III/\w+\|\d+}}}}<!--{rest}"
     statuses = tuple("{{dr case status|" + status + "}}" for status in CLOSED)
     first, *lines = page_text.split("\n")
     result = previous = first

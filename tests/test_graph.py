@@ -92,7 +92,8 @@ def test_members_count_once_per_root(spark):
         ["weight"],
     )
 
-    assert rows(sums) == sorted((root, sum(m * m for m in held[root])) for root in held if held[root])
+    expected = {root: sum(m * m for m in held[root]) for root in held if held[root]}
+    assert rows(sums) == sorted(expected.items())
 
 
 def test_article_rank_equals_plain_power_iteration(spark, awkward, monkeypatch):

@@ -23,7 +23,7 @@ def test_a_restart_finishes_the_failed_job_and_leaves_the_finished_one(spark, wi
     opt_ins = wiki.tables.pop("templatelinks")
     jobs = ["send_due_reminders", "reset_sandbox_pages"]
 
-    with pytest.raises(JobsFailed, match="send_due_reminders failed: Table templatelinks") as failure:
+    with pytest.raises(JobsFailed, match="reminders failed: Table templatelinks") as failure:
         run_maintenance_jobs(spark, wiki.write(), output, jobs=jobs)
     assert rows(failure.value.summary) == [("reset_sandbox_pages", "edits", 1, 1)]
     finished = sorted((output / "reset_sandbox_pages").rglob("*"))
@@ -39,7 +39,11 @@ def test_a_restart_finishes_the_failed_job_and_leaves_the_finished_one(spark, wi
 
 def test_no_dry_run_writes_any_output(spark, awkward, output):
     jobs = [job for job in JOBS.values() if "dry_run" in inspect.signature(job).parameters]
-    counts = concurrently(spark, lambda job: job(spark, awkward, output, dry_run=True).count(), jobs)
+
+    def dry_run(job):
+        return job(spark, awkward, output, dry_run=True).count()
+
+    counts = concurrently(spark, dry_run, jobs)
     assert all(counts)
     assert not output.exists()
 
@@ -51,7 +55,7 @@ def test_default_dates_on_the_command_line_follow_today():
     assert (options.first_run, options.last_run) == (date(2030, 6, 1), date(2030, 6, 9))
 
 
-def test_the_command_line_saves_results_and_signals_failure(spark, wiki, output, capsys, monkeypatch):
+def test_commands_save_results_and_signal_failure(spark, wiki, output, capsys, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
     wiki.page("Oak", categories=["Trees"])
     del wiki.tables["pagelinks"]

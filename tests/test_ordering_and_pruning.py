@@ -4,8 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.results import rows, values
+from wikiops.operators.lookups import flag_listed
 from wikiops.operators.ordering import latest_per_key, number_rows, with_preceding
-from wikiops.operators.pages import flag_listed
 from wikiops.operators.pruning import sieve, within_range
 
 

@@ -41,7 +41,9 @@ def test_the_patrol_reads_a_single_text_by_a_pushed_filter(spark, sample, plan):
     assert "EqualTo(rev_id,ScalarSubquery" in scan
 
 
-@pytest.mark.parametrize("name", ["preview_edits", "noticeboard_case_history", "reminder_subscribers"])
+@pytest.mark.parametrize(
+    "name", ["preview_edits", "noticeboard_case_history", "reminder_subscribers"]
+)
 def test_texts_are_read_once_and_sieved_before_any_shuffle(spark, sample, plan, name):
     lines = plan(JOBS[name](spark, sample))
     [scan] = text_scans(lines)

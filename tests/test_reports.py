@@ -37,11 +37,12 @@ def test_a_container_counts_its_direct_pages_once(spark, wiki):
     for kind in ("page", "page", "subcat", "file", ""):
         wiki.categorize(wiki.new_id(), "Box", kind)
 
-    assert rows(populated_container_categories(spark, wiki.write(), dry_run=True)) == [(1, "Box", 2)]
+    report = populated_container_categories(spark, wiki.write(), dry_run=True)
+    assert rows(report) == [(1, "Box", 2)]
 
 
 def test_orphan_links_include_self_links_and_merge_equal_titles(spark, wiki):
-    orphan, other = wiki.page("Lone_oak", categories=[ORPHANS]), wiki.page("Elm", categories=[ORPHANS])
+    orphan, other = (wiki.page(title, categories=[ORPHANS]) for title in ("Lone_oak", "Elm"))
     talk = wiki.page("Lone_oak", namespace=TALK, categories=[ORPHANS])
     wiki.link(orphan, orphan, other)
     wiki.link(wiki.page("Forest"), orphan, talk, other)

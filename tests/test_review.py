@@ -27,7 +27,8 @@ def test_patrol_logs_what_it_applies_and_leaves_nothing_for_a_rerun(spark, wiki,
     patrolled = patrol_redirects(spark, source, output, log_refused=True)
 
     assert values(patrolled, "page_id") == [trusted, plural]
-    assert [list(entry.values()) for entry in json.loads(document(spark, output, "Redirects.json"))] == [
+    log = json.loads(document(spark, output, "Redirects.json"))
+    assert [list(entry.values()) for entry in log] == [
         [trusted, "Apple", "Orange\té", 'Ada "A" \\', "Autopatrol redirect"],
         [plural, "Big cats", "Big cat", "Bo", "Rule C"],
     ]
@@ -63,7 +64,8 @@ def test_a_log_written_by_many_tasks_parses_back_to_the_decisions(spark, sample,
     write_audit_logs(spark, sample, output)
 
     logged = json.loads(document(spark, output, "Redirects.json"))
-    assert [tuple(entry.values()) for entry in logged] == sorted(tally(specified(sample, "patrol_redirects")))
+    decisions = sorted(tally(specified(sample, "patrol_redirects")))
+    assert [tuple(entry.values()) for entry in logged] == decisions
 
 
 def test_triage_actions_change_only_the_status(spark, awkward, output):
@@ -85,7 +87,8 @@ def test_only_readable_identical_texts_are_accepted_and_only_once(spark, wiki, o
     source = wiki.write()
 
     for _ in range(2):
-        assert rows(accept_unchanged_pending(spark, source, output)) == [(1, *pending[1], ACCEPT_REASON)]
+        accepted = accept_unchanged_pending(spark, source, output)
+        assert rows(accepted) == [(1, *pending[1], ACCEPT_REASON)]
 
     assert rows(stored(spark, output, "actions")) == [(1, pending[1][1], "accept", ACCEPT_REASON)]
     assert set(values(stored(spark, output, "pending_changes"), "page_id")) == {2, 3, 4}

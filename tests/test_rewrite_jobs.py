@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 from tests import plain_rewrites
 from tests.results import rows, specified, stored, values
 from wikiops.conventions import (
@@ -8,7 +10,7 @@ from wikiops.conventions import (
     SANDBOX,
     TEMPLATE,
 )
-from wikiops.operators.edits import judge_edits, page_heads
+from wikiops.operators.edits import apply_edits
 from wikiops.plans.categories.refresh import refresh_categories_after_edits
 from wikiops.plans.rewrites import tasks
 from wikiops.plans.rewrites.scheduled import (
@@ -45,11 +47,16 @@ def test_only_changed_and_current_pages_are_saved_and_only_once(spark, wiki, out
     ]
 
 
-def test_an_edit_planned_on_an_older_snapshot_is_a_conflict(spark):
-    edits = spark.sql("VALUES (1, 5, true), (2, 5, true), (3, 5, true) t(page_id, base_rev_id, changed)")
-    page = spark.sql("VALUES (1, 5), (2, 6) t(page_id, page_latest)")
-    judged = judge_edits(edits, page_heads(page))
-    assert rows(judged, "page_id", "status") == [(1, "applied"), (2, "conflict"), (3, "conflict")]
+def test_an_edit_planned_on_an_older_snapshot_is_a_conflict(spark, wiki):
+    page = draft(wiki, "A")
+    newer = wiki.revision(page, "newer")
+    before = Snapshot(spark, wiki.write())
+    edits = tasks.planned_edits(before, tasks.draft_category_task(before))
+
+    moved_on = before.page.withColumn("page_latest", F.lit(newer))
+    merged = apply_edits(moved_on, before.revision, edits)
+
+    assert rows(merged, "status", "minor", "page_text") == [("conflict", None, "newer")]
 
 
 def test_a_sandbox_is_reset_even_without_text_or_feed(spark, wiki, output):

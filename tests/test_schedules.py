@@ -61,7 +61,8 @@ def strict_length(text):
 
 def test_validity_agrees_with_a_strict_json_parser(spark):
     chance = random.Random(5)
-    tokens = [*'[[[]]],,"" \n\\{}:1x\'', '"a"', '"seal"', '["seal"]', "[]", "null", "NaN", "01", "/**/"]
+    tokens = [*'[[[]]],,"" \n\\{}:1x\'', '"a"', '"seal"', '["seal"]', "[]", "null", "NaN", "01"]
+    tokens += ["/**/", "\N{ZERO WIDTH NO-BREAK SPACE}"]
     texts = ["", "[]", " [1] \r\n", "[1]]", "[1],[2]", '[1],["seal"]]', "[1,]", "['a']", '["\t"]']
     texts += ["[" + "".join(chance.choices(tokens, k=chance.randint(1, 5))) for _ in range(3000)]
     texts += [text + "]" for text in texts]

@@ -74,9 +74,7 @@ def test_scratch_tables_go_to_the_shared_folder_and_remove_only_themselves(spark
 
 
 def test_a_cluster_must_name_a_shared_folder():
-    class Cluster:
-        conf = SimpleNamespace(get=lambda key, default: default)
-        sparkContext = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-
+    context = SimpleNamespace(applicationId="other", master="yarn", getCheckpointDir=lambda: None)
+    cluster = SimpleNamespace(sparkContext=context, conf={})
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):
-        scratch.new_folder(Cluster(), "table")
+        scratch.new_folder(cluster, "table")

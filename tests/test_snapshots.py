@@ -20,7 +20,8 @@ def test_loading_twice_sets_bad_rows_aside_and_doubles_nothing(spark, wiki, outp
     for _ in range(2):
         summary = rows(load_wiki_snapshot(spark, wiki.write(), output))
 
-    assert {("wiki_page", 6, 3, 2, 1), ("revision", 6, 3, 0, 3), ("actor", 0, 0, 0, 0)} < set(summary)
+    expected = {("wiki_page", 6, 3, 2, 1), ("revision", 6, 3, 0, 3), ("actor", 0, 0, 0, 0)}
+    assert expected < set(summary)
     assert rows(Snapshot(spark, output, verify=True).page, "page_id") == [(good,)]
     assert rows(stored(spark, output, "quarantine/wiki_page"), "page_title", "reason") == [
         ("A b", "illegal title; unknown redirect flag"),

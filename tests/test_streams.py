@@ -67,7 +67,8 @@ def test_late_repeated_and_replayed_events_give_the_same_table(final_results, sh
 
 def test_a_late_poll_joins_two_spells(spark, output, tmp_path):
     def poll(*minutes):
-        deliver(tmp_path, "pending_changes", [(1, 2, 3 + m // 60, 0, at(minutes=m)) for m in minutes])
+        polls = [(1, 2, 3 + minute // 60, 0, at(minutes=minute)) for minute in minutes]
+        deliver(tmp_path, "pending_changes", polls)
         return rows(stream_pending_spells(spark, tmp_path, output))
 
     assert len(poll(0, 60, 75, 106)) == 3
@@ -103,7 +104,8 @@ def test_a_stop_between_two_writes_of_a_batch_loses_nothing(spark, wiki, output,
         stream_sandbox_resets(spark, source, output)
 
     assert stored(spark, output, "saves").count() == 1
-    assert rows(stream_sandbox_resets(spark, source, output), "reset_at", "saves") == [(at(hours=1), 1)]
+    resets = stream_sandbox_resets(spark, source, output)
+    assert rows(resets, "reset_at", "saves") == [(at(hours=1), 1)]
 
 
 def test_a_running_stream_sees_texts_saved_after_its_start(spark, output, tmp_path):

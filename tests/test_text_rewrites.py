@@ -81,7 +81,8 @@ def test_runs_of_live_category_links_are_wrapped(spark):
 
 
 def test_wrapping_agrees_with_a_plain_loop(spark, random_drafts):
-    check(spark, disable_categories, {t: plain_rewrites.disable_categories(t) for t in random_drafts})
+    expected = {text: plain_rewrites.disable_categories(text) for text in random_drafts}
+    check(spark, disable_categories, expected)
 
 
 def test_masking_and_restoring_spans_is_an_exact_round_trip(spark, random_drafts):
@@ -95,7 +96,8 @@ def test_a_rewrite_that_would_lose_a_span_is_refused(spark):
     def drop_parentheses(text):
         return rewrite_outside(text, DISABLED_SPAN, lambda t: F.regexp_replace(t, r"\(.*\)", ""))
 
-    check(spark, drop_parentheses, {"({{Draftcat|x}})": SAME, "(a){{Draftcat|x}}": "{{Draftcat|x}}"})
+    cases = {"({{Draftcat|x}})": SAME, "(a){{Draftcat|x}}": "{{Draftcat|x}}"}
+    check(spark, drop_parentheses, cases)
 
 
 def test_huge_pages_take_linear_time_and_no_stack(spark):

@@ -55,6 +55,11 @@ def _schedule_elements(text: Column) -> Column:
     return F.arrays_zip(_elements(text).alias("json"), _element_outlines(text).alias("outline"))
 
 
+def may_be_schedule(text: Column) -> Column:
+    """Whether a text begins as a JSON array can, which costs next to nothing to test."""
+    return F.substring(text, 1, 1).isin(*"[ \t\r\n")
+
+
 def schedule_length(text: Column) -> Column:
     """The number of entries in a schedule; null unless it is a strictly valid JSON array."""
     return F.array_size(_schedule_elements(text))

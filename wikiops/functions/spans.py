@@ -29,7 +29,7 @@ def _restore_spans(masked: Column, spans: Column) -> Column:
 
 
 def rewrite_outside(text: Column, protected: str, rewrite: Rewrite) -> Column:
-    """Apply `rewrite` to the whole text while the matches of `protected` stay verbatim and in place.
+    """Apply `rewrite` to a text while the matches of `protected` stay verbatim and in place.
 
     The rewrite sees each span as one neutral character, so its patterns can look past a span. The
     text is left as it is if spans are nested, or if the rewrite would drop or copy one.

@@ -3,7 +3,9 @@
 WITH cut AS (
     SELECT *,
            string_split(
-               regexp_replace(masked, '(?i)[\n\r\x{2028}\x{2029}]|drafts\]\]', '\0' || chr(65530), 'g'),
+               regexp_replace(
+                   masked, '(?i)[\n\r\x{2028}\x{2029}]|drafts\]\]', '\0' || chr(65530), 'g'
+               ),
                chr(65530)
            ) AS stretches
     FROM masked_texts
@@ -12,7 +14,9 @@ WITH cut AS (
            array_to_string(list_transform(stretches, lambda stretch: CASE
                WHEN regexp_matches(stretch, '(?i)drafts\]\]$')
                THEN regexp_replace(stretch, '(?i)\[\[Category:', '\0' || chr(65531), 'g')
-               ELSE regexp_replace(stretch, '(?i)(\[\[Category:)(draft)', '\1' || chr(65531) || '\2', 'g')
+               ELSE regexp_replace(
+                   stretch, '(?i)(\[\[Category:)(draft)', '\1' || chr(65531) || '\2', 'g'
+               )
            END), '') AS text
     FROM cut
 ), wrapped AS (

@@ -20,7 +20,8 @@ WITH pairs AS (
     UNION ALL SELECT a, b, 6, 'Rule F', 'List of ' || a, b FROM pairs
     UNION ALL
     SELECT a, b, place, rule,
-           regexp_replace(a, pattern, replacement, 'g'), regexp_replace(b, pattern, replacement, 'g')
+           regexp_replace(a, pattern, replacement, 'g'),
+           regexp_replace(b, pattern, replacement, 'g')
     FROM pairs, both_sides
 ), matches AS (
     SELECT a, b, 1 AS place, 'Rule A' AS rule

@@ -1,4 +1,4 @@
--- Each schedule text that is a JSON array. DuckDB alone would allow trailing commas, NaN and Infinity.
+-- Each text that is a JSON array. DuckDB alone would allow trailing commas, NaN and Infinity.
 WITH texts AS (
     SELECT rev_text AS schedule_text FROM revision UNION SELECT rc_text FROM recentchanges
 )

@@ -1,4 +1,4 @@
-"""The category graph: each ``categorylinks`` row puts page ``cl_from`` in the category ``cl_to``."""
+"""The category graph: a ``categorylinks`` row puts page ``cl_from`` in the category ``cl_to``."""
 
 from collections.abc import Sequence
 
@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from wikiops.conventions import CATEGORY
 from wikiops.functions.expressions import contains_any
-from wikiops.operators.pages import flag_listed, scope_pages
+from wikiops.operators.lookups import flag_listed, keep_listed
+from wikiops.operators.pages import scope_pages
 
 # Fragments by which the name of a maintenance category is known. They match anywhere and in this
 # case; most lack their first letter so as to match a word with or without a capital.
@@ -49,7 +50,9 @@ def flag_members(pages: DataFrame, categorylinks: DataFrame, category: str, name
     return flag_listed(pages, "page_id", member_ids(categorylinks, category), name)
 
 
-def memberships_in_namespace(categorylinks: DataFrame, page: DataFrame, namespace: int) -> DataFrame:
+def memberships_in_namespace(
+    categorylinks: DataFrame, page: DataFrame, namespace: int
+) -> DataFrame:
     """Keep the memberships, of any type, whose member is a page in `namespace`."""
     members = scope_pages(page, [namespace]).selectExpr("page_id AS cl_from")
     return categorylinks.join(members, "cl_from", "left_semi")
@@ -62,13 +65,14 @@ def page_memberships(categorylinks: DataFrame) -> DataFrame:
 
 def titles_under(page: DataFrame, categorylinks: DataFrame, parent: str) -> DataFrame:
     """Return, as ``cl_to``, the distinct titles of the direct members of `parent`."""
-    return category_members(page, categorylinks, parent).selectExpr("page_title AS cl_to").distinct()
+    members = category_members(page, categorylinks, parent)
+    return members.selectExpr("page_title AS cl_to").distinct()
 
 
 def memberships_under(categorylinks: DataFrame, page: DataFrame, parent: str) -> DataFrame:
     """Keep the page memberships of categories that are named like a direct member of `parent`."""
-    titles = category_members(page, categorylinks, parent).selectExpr("page_title AS cl_to")
-    return page_memberships(categorylinks).join(titles, "cl_to", "left_semi")
+    titles = category_members(page, categorylinks, parent).select("page_title")
+    return keep_listed(page_memberships(categorylinks), "cl_to", titles)
 
 
 def count_members(memberships: DataFrame, name: str = "members") -> DataFrame:

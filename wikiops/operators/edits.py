@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from wikiops.functions.expressions import Rewrite, first_case
 from wikiops.functions.titles import qualified_title
-from wikiops.operators.texts import with_computed, with_text
+from wikiops.operators.texts import with_text
+from wikiops.operators.tuning import with_computed
 
 UNTOUCHED = "untouched"
 UNCHANGED = "unchanged"
@@ -39,11 +40,28 @@ def per_task(tasks: Sequence[EditTask], value: Callable[[EditTask], object]) ->
     return first_case((F.col("job") == task.job, value(task)) for task in tasks)
 
 
-def plan_edits(tasks: Sequence[EditTask], revision: DataFrame) -> DataFrame:
+def _later_changes(events: DataFrame) -> DataFrame:
+    return events.groupBy(F.col("rc_cur_id").alias("page_id")).agg(
+        F.expr("max(rc_this_oldid) AS newest"), F.expr("bool_or(rc_type = 'delete') AS deleted")
+    )
+
+
+def flag_overtaken(edits: DataFrame, events: DataFrame | None) -> DataFrame:
+    """Add ``overtaken``: whether the feed shows a deletion, or a save after ``base_rev_id``."""
+    if events is None:
+        return edits.withColumn("overtaken", F.lit(False))
+    overtaken = F.expr("(deleted OR newest > base_rev_id) IS TRUE AS overtaken")
+    return edits.join(_later_changes(events), "page_id", "left").select(*edits.columns, overtaken)
+
+
+def plan_edits(
+    tasks: Sequence[EditTask], revision: DataFrame, events: DataFrame | None = None
+) -> DataFrame:
     """Return one edit per task and page, changed or not, from a single pass over the texts.
 
     The columns are ``page_id``, ``job``, ``title``, ``base_rev_id``, ``old_text``, ``summary``,
-    ``minor``, ``new_text`` and ``changed``.
+    ``minor``, ``new_text``, ``changed`` and ``status``: unchanged, in conflict with the feed's
+    `events`, or else to be applied.
     """
     selected = [task.pages.withColumn("job", F.lit(task.job)) for task in tasks]
     pages = reduce(DataFrame.unionByName, selected).select(
@@ -53,15 +71,20 @@ def plan_edits(tasks: Sequence[EditTask], revision: DataFrame) -> DataFrame:
         F.col("page_latest").alias("base_rev_id"),
     )
     readable = (
-        with_text(pages, revision, "base_rev_id")
+        with_text(flag_overtaken(pages, events), revision, "base_rev_id", wanted=pages)
         .withColumnRenamed("page_text", "old_text")
         .where(F.isnotnull("old_text") | per_task(tasks, lambda task: task.overwrites))
         .withColumn("summary", per_task(tasks, lambda task: task.summary))
         .withColumn("minor", per_task(tasks, lambda task: task.minor))
     )
     new_text = per_task(tasks, lambda task: task.rewrite(F.col("old_text")))
-    edits = with_computed(readable, "new_text", new_text)
-    return edits.withColumn("changed", F.expr("new_text IS DISTINCT FROM old_text"))
+    status = F.when(~F.col("changed"), UNCHANGED).when(F.col("overtaken"), CONFLICT)
+    return (
+        with_computed(readable, "new_text", new_text)
+        .withColumn("changed", F.expr("new_text IS DISTINCT FROM old_text"))
+        .withColumn("status", status.otherwise(APPLIED))
+        .drop("overtaken")
+    )
 
 
 def preview(edits: DataFrame) -> DataFrame:
@@ -76,40 +99,21 @@ def preview(edits: DataFrame) -> DataFrame:
     )
 
 
-def page_heads(page: DataFrame, events: DataFrame | None = None) -> DataFrame:
-    """Return each page's ``newest_rev_id``, and whether the feed has seen it ``deleted``."""
-    sightings = page.selectExpr("page_id", "page_latest AS rev_id", "false AS deleted")
-    if events is not None:
-        seen = events.selectExpr("rc_cur_id", "rc_this_oldid", "rc_type = 'delete'")
-        sightings = sightings.union(seen)
-    return sightings.groupBy("page_id").agg(
-        F.max("rev_id").alias("newest_rev_id"), F.bool_or("deleted").alias("deleted")
-    )
+def apply_edits(page: DataFrame, revision: DataFrame, edits: DataFrame) -> DataFrame:
+    """Return every ``page_id`` with ``status``, ``job``, ``minor`` and its next ``page_text``.
 
-
-def judge_edits(edits: DataFrame, heads: DataFrame) -> DataFrame:
-    """Add each edit's ``status``: unchanged, applied, or in conflict with the page's head."""
-    still_current = F.expr("NOT deleted AND newest_rev_id <= base_rev_id")
-    status = F.when(~F.col("changed"), UNCHANGED).when(still_current, APPLIED).otherwise(CONFLICT)
-    return edits.join(heads, "page_id", "left").select(*edits.columns, status.alias("status"))
-
-
-def apply_edits(texts: DataFrame, judged: DataFrame) -> DataFrame:
-    """Return `texts` with the applied edits in ``page_text``, plus ``status``, ``job``, ``minor``.
-
-    `judged` holds at most one edit per ``page_id``.
+    `edits` holds at most one per page. One that was planned on another revision than the page's
+    current one is a conflict. Texts are joined last, so they are shuffled only once.
     """
-    applied = F.col("status") == APPLIED
-    outcomes = judged.select(
-        "page_id",
-        "status",
-        "job",
-        F.when(applied, F.col("minor")).alias("minor"),
-        F.when(applied, F.col("new_text")).alias("new_text"),
+    to_apply = F.col("status") == APPLIED
+    stale = to_apply & (F.col("base_rev_id") != F.col("page_latest"))
+    status = F.when(stale, CONFLICT).otherwise(F.coalesce("status", F.lit(UNTOUCHED)))
+    if_applied = [F.when(to_apply, F.col(name)).alias(name) for name in ("minor", "new_text")]
+    outcomes = (
+        page.join(edits, "page_id", "left")
+        .withColumn("status", status)
+        .select("page_id", "page_latest", "status", "job", *if_applied)
     )
-    return (
-        texts.join(outcomes, "page_id", "left")
-        .withColumn("page_text", F.coalesce("new_text", "page_text"))
-        .fillna({"status": UNTOUCHED})
-        .drop("new_text")
+    return with_text(outcomes, revision, wanted=page).selectExpr(
+        "page_id", "status", "job", "minor", "coalesce(new_text, page_text) AS page_text"
     )

@@ -9,17 +9,18 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wikiops.operators.lookups import keep_listed
+from wikiops.operators.tuning import skew_ready
 from wikiops.scratch import Saved, materialize
 
 
 def _with_sizes(labelled: DataFrame) -> DataFrame:
     """Turn (``node``, ``label``) into (``node``, ``component``, ``size``)."""
     members = materialize(labelled)
-    # Saved as well, so that the join can split a giant component over many tasks.
-    groups = materialize(
-        members.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    groups = members.groupBy("label").agg(
+        F.min("node").alias("component"), F.count("*").alias("size")
     )
-    return members.join(groups, "label").select("node", "component", "size")
+    return members.join(skew_ready(groups), "label").select("node", "component", "size")
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -97,8 +98,8 @@ def _trimmed(graph: Saved) -> Saved:
     """Drop edges from nodes that nothing enters and to nodes that nothing leaves, while it pays."""
     while graph.count:
         edges, before = graph.rows, graph.count
-        entered, left = edges.selectExpr("dst AS src"), edges.selectExpr("src AS dst")
-        graph = Saved(edges.join(entered, "src", "left_semi").join(left, "dst", "left_semi"))
+        from_entered = keep_listed(edges, "src", edges.select("dst"))
+        graph = Saved(keep_listed(from_entered, "dst", edges.select("src")))
         if graph.count > 0.75 * before:
             break
     return graph

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wikiops.operators.tuning import skew_ready
 from wikiops.scratch import Saved, materialize
 
 # A node's links are packed into rows of about this many, so a hub is many rows and not one.
@@ -41,7 +42,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float
 
 def _packed_links(edges: DataFrame) -> DataFrame:
     """Return (``node``, ``degree``, ``targets``), which is far less to join than single edges."""
-    degrees = materialize(edges.groupBy("src").agg(F.count("*").alias("degree")))
+    degrees = skew_ready(edges.groupBy("src").agg(F.count("*").alias("degree")))
     row = F.pmod(F.xxhash64("dst"), F.ceil(F.col("degree") / LINKS_PER_ROW))
     return (
         edges.join(degrees, "src")

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wikiops.operators.lookups import keep_listed
+from wikiops.operators.tuning import skew_ready
 from wikiops.scratch import materialize
 
 
@@ -17,14 +19,14 @@ def sum_over_reach(reach: DataFrame, members: DataFrame, weights: Sequence[str])
     Only a member of several nodes can be met twice. All others are summed per node first, so that a
     huge node under many roots is one row for each root instead of one per member.
     """
-    held = materialize(members.join(reach.select("node"), "node", "left_semi"))
+    held = materialize(keep_listed(members, "node", reach.select("node")))
     per_member = held.groupBy("member").agg(
         F.count("*").alias("nodes"), *(F.min(column).alias(column) for column in ["node", *weights])
     )
     sums = [F.sum(weight).alias(weight) for weight in weights]
     exclusive = per_member.where("nodes = 1").groupBy("node").agg(*sums).join(reach, "node")
     shared = (
-        held.join(per_member.where("nodes > 1"), "member", "left_semi")
+        held.join(skew_ready(per_member.where("nodes > 1")), "member", "left_semi")
         .join(reach, "node")
         .select("root", "member", *weights)
         .distinct()

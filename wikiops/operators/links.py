@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wikiops.conventions import MAIN
 from wikiops.operators.pages import PAGE_NAME, articles
 from wikiops.operators.pruning import sieve
+from wikiops.operators.tuning import skew_ready
 
 
 def named_targets(linktarget: DataFrame) -> DataFrame:
@@ -59,7 +60,7 @@ def links_to(
 
 def starting_at(edges: DataFrame, pages: DataFrame) -> DataFrame:
     """Keep the edges whose ``src`` is one of `pages`."""
-    return edges.join(pages.selectExpr("page_id AS src"), "src", "left_semi")
+    return edges.join(skew_ready(pages.selectExpr("page_id AS src")), "src", "left_semi")
 
 
 def article_links(page: DataFrame, linktarget: DataFrame, pagelinks: DataFrame) -> DataFrame:

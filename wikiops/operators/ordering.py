@@ -9,7 +9,7 @@ from wikiops.functions.expressions import ColumnOrName
 from wikiops.scratch import Saved
 
 # The most rows of one key that `with_preceding` gives to one task.
-BLOCK_ROWS = 100_000
+BLOCK_ROWS = 20_000
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:

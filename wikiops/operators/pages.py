@@ -56,13 +56,3 @@ def page_attribute(page: DataFrame, namespace: int, title: str, column: str) ->
     """
     named = scope_pages(page, [namespace]).where(F.col("page_title") == title)
     return named.select(F.min_by(column, "page_id")).scalar()
-
-
-def flag_listed(rows: DataFrame, key: str, listed: DataFrame, name: str) -> DataFrame:
-    """Add the boolean `name`: whether `key` occurs in the single column of `listed`.
-
-    A value listed twice adds no row, and a null key is not listed.
-    """
-    marks = listed.toDF(key).distinct().withColumn(name, F.lit(True))
-    flag = F.coalesce(name, F.lit(False)).alias(name)
-    return rows.join(marks, key, "left").select(*rows.columns, flag)

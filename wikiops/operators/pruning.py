@@ -7,30 +7,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-# A sieve has at most 2**21 words of 64 bits, however many keys are put into it. It lets through
-# about 1 unwanted row in 100 with ten million keys, and nearly all beyond two hundred million.
-SIEVE_ADDRESS_BITS = 21
-SIEVE_BITS_PER_KEY = 3
-
-
-def _word_and_bits(key: str) -> tuple[Column, Column]:
-    hashed = f"xxhash64(`{key}`)"
-    word = f"shiftrightunsigned({hashed}, {64 - SIEVE_ADDRESS_BITS})"
-    positions = (f"int(shiftright({hashed}, {6 * n}) & 63)" for n in range(SIEVE_BITS_PER_KEY))
-    return F.expr(word), F.expr(" | ".join(f"shiftleft(1L, {bit})" for bit in positions))
+# A sieve has at most 2**19 rows of four 64-bit words, however many keys are put into it. With ten
+# million keys it lets through about 1 unwanted row in 200, and nearly all beyond 200 million.
+SIEVE_ADDRESS_BITS = 19
+SIEVE_WORDS = 4
 
 
 def sieve(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
-    """Keep the rows whose `key` may occur in the single column of `wanted`, of the same type.
+    """Keep the rows whose `key` may occur in the single column of `wanted`.
 
     Spark learns that one side of a join is small only after it has shuffled both, and for the
     revision table that means moving every text of the wiki. So the wanted keys are folded into a
-    Bloom filter, whose size is bounded by construction, and that is broadcast to the scan.
+    blocked Bloom filter, whose size is bounded by construction, and that is broadcast to the scan.
+    A key picks one row of the filter and one bit in each of its words.
     """
-    word, bits = _word_and_bits(key)
-    words = wanted.toDF(key).groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(words), passes, "left_semi")
+    hashed = f"xxhash64(CAST(`{key}` AS {rows.schema[key].dataType.simpleString()}))"
+    address = f"shiftrightunsigned({hashed}, {64 - SIEVE_ADDRESS_BITS})"
+    bits = [f"shiftleft(1L, int(shiftright({hashed}, {6 * n}) & 63))" for n in range(SIEVE_WORDS)]
+    words = [F.expr(f"bit_or({bit}) AS _word{n}") for n, bit in enumerate(bits)]
+    bloom = wanted.toDF(key).groupBy(F.expr(f"{address} AS _address")).agg(*words)
+    passes = [f"{address} = _address", *(f"_word{n} & {bit} != 0" for n, bit in enumerate(bits))]
+    return rows.join(F.broadcast(bloom), F.expr(" AND ".join(passes)), "left_semi")
 
 
 def within_range(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:

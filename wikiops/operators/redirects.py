@@ -16,6 +16,7 @@ from wikiops.functions.redirects import (
     triage_snippet,
 )
 from wikiops.operators.pages import page_attribute, scope_pages, with_titles
+from wikiops.operators.tuning import with_computed
 
 # The reason logged for a redirect that is patrolled because of who saved it.
 TRUSTED_REASON = "Autopatrol redirect"
@@ -58,16 +59,13 @@ def redirect_candidates(
 def lists_in_revisions(revision: DataFrame, markers: Markers = TRUSTED_LIST_MARKERS) -> DataFrame:
     """Keep the revisions that hold a whole list, with its lines as ``entries`` in place of text."""
     text = F.col("rev_text")
-    return (
-        revision.where(contains_any(text, (start for start, _ in markers)))
-        .withColumn("entries", listed_names(text, markers))
-        .where("entries IS NOT NULL")
-        .drop("rev_text")
-    )
+    marked = revision.where(contains_any(text, (start for start, _ in markers)))
+    parsed = with_computed(marked, "entries", listed_names(text, markers))
+    return parsed.where("entries IS NOT NULL").drop("rev_text")
 
 
 def extract_list(revision: DataFrame, markers: Markers = TRUSTED_LIST_MARKERS) -> DataFrame:
-    """Return (``rev_id``, ``pos``, ``page_id``, ``entry``) for each line of each revision's list."""
+    """Return (``rev_id``, ``pos``, ``page_id``, ``entry``) for each line of a revision's list."""
     return (
         lists_in_revisions(revision, markers)
         .select("rev_id", "rev_page", F.posexplode("entries").alias("pos", "entry"))
@@ -88,7 +86,13 @@ def trusted_names(page: DataFrame, revision: DataFrame, list_page: str = TRUSTED
 
 def classify_redirects(redirects: DataFrame, rules: Sequence[TitleRule] = TITLE_RULES) -> DataFrame:
     """Add the first ``rule`` that makes ``title`` a trivial variant of ``target``, or null."""
-    return redirects.withColumn("rule", matching_rule(F.col("title"), F.col("target"), rules))
+    return with_computed(redirects, "rule", matching_rule(F.col("title"), F.col("target"), rules))
+
+
+def flag_trusted(redirects: DataFrame, trusted: DataFrame) -> DataFrame:
+    """Add whether ``user_name`` is ``trusted``; the table `trusted` holds each name once."""
+    marked = redirects.join(trusted.withColumn("trusted", F.lit(True)), "user_name", "left")
+    return marked.withColumn("trusted", F.isnotnull("trusted"))
 
 
 def judge_redirects(
@@ -96,12 +100,7 @@ def judge_redirects(
 ) -> DataFrame:
     """Add ``trusted``, ``rule`` and the ``reason`` to patrol, which is null if a person must look.
 
-    `trusted` holds each ``user_name`` once. `redirects` may be a stream.
+    `redirects` may be a stream.
     """
-    marked = redirects.join(trusted.withColumn("listed", F.lit(True)), "user_name", "left")
-    reason = F.when(F.col("listed"), TRUSTED_REASON).otherwise(F.col("rule"))
-    return (
-        classify_redirects(marked, rules)
-        .withColumns({"trusted": F.isnotnull("listed"), "reason": reason})
-        .drop("listed")
-    )
+    reason = F.when(F.col("trusted"), TRUSTED_REASON).otherwise(F.col("rule"))
+    return classify_redirects(flag_trusted(redirects, trusted), rules).withColumn("reason", reason)

@@ -14,9 +14,11 @@ from wikiops.conventions import (
     USER,
     USER_TALK,
 )
-from wikiops.functions.schedules import schedule_entries, schedule_owner
+from wikiops.functions.schedules import may_be_schedule, schedule_entries, schedule_owner
 from wikiops.operators.ordering import latest_per_key
 from wikiops.operators.pages import page_directory, scope_pages
+from wikiops.operators.texts import with_text
+from wikiops.operators.tuning import with_computed
 
 # The wording of a reminder: its heading, before the date, and what stands around its text.
 HEADING = "Automatic reminder: "
@@ -67,12 +69,17 @@ def user_schedules(page: DataFrame, users: DataFrame) -> DataFrame:
     return schedules.select("user_name", "page_id", "page_latest")
 
 
-def explode_schedule(schedules: DataFrame, text: str = "page_text") -> DataFrame:
-    """Replace the column `text` by one row per entry: ``pos``, ``due_date`` and ``reminder``.
+def with_entries(
+    schedules: DataFrame, revision: DataFrame, rev_id: str = "page_latest"
+) -> DataFrame:
+    """Add the ``entries`` of the schedule in revision `rev_id`; null if it is missing or broken."""
+    texts = with_text(schedules, revision.where(may_be_schedule(F.col("rev_text"))), rev_id)
+    return with_computed(texts, "entries", schedule_entries(F.col("page_text"))).drop("page_text")
 
-    A missing or broken schedule gives no rows.
-    """
-    return schedules.select("*", F.inline(schedule_entries(F.col(text)))).drop(text)
+
+def explode_schedule(schedules: DataFrame, revision: DataFrame) -> DataFrame:
+    """Return schedule pages once per entry, with its ``pos``, ``due_date`` and ``reminder``."""
+    return with_entries(schedules, revision).select("*", F.inline("entries")).drop("entries")
 
 
 def due_on(entries: DataFrame, run_date: date) -> DataFrame:
@@ -83,9 +90,9 @@ def due_on(entries: DataFrame, run_date: date) -> DataFrame:
 def schedules_in_force(versions: DataFrame, order: Sequence[str]) -> DataFrame:
     """Keep the versions of each user's schedule that some daily run gets to see.
 
-    `versions` has ``user_name`` and ``in_force_from``, the date of the next run; of those that share
-    it, the last in `order` counts. Adds ``superseded_on``, the date of the first run to see a later
-    version. The window so holds one row a day, however often a schedule is saved.
+    `versions` has ``user_name`` and ``in_force_from``, the date of the next run; of those that
+    share it, the last in `order` counts. Adds ``superseded_on``, the date of the first run to see a
+    later version. The window so holds one row a day, however often a schedule is saved.
     """
     daily = latest_per_key(versions, ["user_name", "in_force_from"], order)
     by_date = Window.partitionBy("user_name").orderBy("in_force_from")

@@ -39,7 +39,8 @@ def fit_risk_model(examples: DataFrame, signals: Sequence[str], label: str) -> R
 
 def with_risk(rows: DataFrame, model: RiskModel) -> DataFrame:
     """Add the ``risk`` that `model` sees in each row's signals."""
-    terms = (F.col(name).cast("double") * model[name] for name in sorted(model) if name != INTERCEPT)
+    signals = sorted(model.keys() - {INTERCEPT})
+    terms = (F.col(signal).cast("double") * model[signal] for signal in signals)
     log_odds = sum(terms, F.lit(model[INTERCEPT]))
     return rows.withColumn("risk", 1 / (1 + F.exp(-log_odds)))
 

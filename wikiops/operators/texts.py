@@ -1,43 +1,36 @@
 """Joining revision texts, which are nearly all of a wiki's bytes, to the rows that need them."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from wikiops.functions.expressions import text_digest
 from wikiops.operators.pages import PAGE_NAME, page_directory
 from wikiops.operators.pruning import sieve
+from wikiops.operators.tuning import skew_ready
 
 
 def with_text(
-    rows: DataFrame, revision: DataFrame, rev_id: str = "page_latest", selective: bool = True
+    rows: DataFrame,
+    revision: DataFrame,
+    rev_id: str = "page_latest",
+    wanted: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``page_text``, the text of the revision in column `rev_id`; null if absent or hidden.
 
-    Unwanted texts are dropped at the scan. Turn off `selective` when `rows` span the whole wiki
-    and there is little to drop.
+    Other texts are dropped at the scan, for which `rows` are computed a second time. Pass as
+    `wanted` a table with the same revision ids if there is one that is cheaper to compute.
     """
-    texts = revision.select(F.col("rev_id").alias(rev_id), F.col("rev_text").alias("page_text"))
-    if selective:
-        texts = sieve(texts, rev_id, rows.select(rev_id))
+    sieved = sieve(revision, "rev_id", (rows if wanted is None else wanted).select(rev_id))
+    texts = sieved.select("rev_id", "rev_text").toDF(rev_id, "page_text")
     # Texts compress so well that file sizes would tempt the planner to broadcast them.
     return rows.join(texts.hint("merge"), rev_id, "left").select(*rows.columns, "page_text")
 
 
 def with_text_by_name(requests: DataFrame, page: DataFrame, revision: DataFrame) -> DataFrame:
     """Add ``page_id``, ``page_latest`` and ``page_text`` to rows that name a page; null if none."""
-    return with_text(requests.join(page_directory(page), PAGE_NAME, "left"), revision)
+    return with_text(requests.join(skew_ready(page_directory(page)), PAGE_NAME, "left"), revision)
 
 
 def revision_digests(revision: DataFrame) -> DataFrame:
     """Reduce revisions to ``rev_id`` and the ``digest`` of their text, leaving out hidden texts."""
     visible = revision.where("rev_text IS NOT NULL")
     return visible.select("rev_id", text_digest("rev_text").alias("digest"))
-
-
-def with_computed(rows: DataFrame, name: str, costly: Column) -> DataFrame:
-    """Add a column that is computed once per row, even if it is then filtered on.
-
-    The optimizer would push such a filter below `withColumn` and so compute the value again. It
-    cannot push one below a generator.
-    """
-    return rows.select("*", F.explode(F.array(costly)).alias(name))

@@ -10,10 +10,10 @@ from wikiops.conventions import DEFAULT_RUN_DATE
 from wikiops.functions.category_links import linked_categories
 from wikiops.functions.templates import transcluded_text
 from wikiops.functions.times import instant
-from wikiops.operators.edits import APPLIED, per_task, plan_edits
+from wikiops.operators.edits import APPLIED, per_task
 from wikiops.operators.pages import PAGE_NAME
 from wikiops.operators.texts import with_text
-from wikiops.plans.rewrites.tasks import scheduled_tasks, with_status
+from wikiops.plans.rewrites.tasks import planned_edits, scheduled_tasks
 from wikiops.scratch import materialize
 from wikiops.sinks.output import Destination, Output
 from wikiops.sources.snapshot import Snapshot, Source, open_snapshot
@@ -54,7 +54,7 @@ def refresh_categories_after_edits(
 def _edited_pages(wiki: Snapshot) -> DataFrame:
     """Return the applied edits, each reduced to the categories that its two texts name."""
     tasks = scheduled_tasks(wiki)
-    applied = with_status(plan_edits(tasks, wiki.revision), wiki).where(F.col("status") == APPLIED)
+    applied = planned_edits(wiki, *tasks).where(F.col("status") == APPLIED)
     return applied.select(
         F.col("page_id").alias("cl_from"),
         "job",
@@ -70,7 +70,8 @@ def _supplied_by_templates(wiki: Snapshot, pages: DataFrame) -> DataFrame:
     uses = wiki.templatelinks.selectExpr(
         "tl_from AS cl_from", "tl_namespace AS page_namespace", "tl_title AS page_title"
     ).join(pages, "cl_from", "left_semi")
-    templates = with_text(wiki.page.join(uses.select(*PAGE_NAME).distinct(), PAGE_NAME), wiki.revision)
+    used = wiki.page.join(uses.select(*PAGE_NAME).distinct(), PAGE_NAME)
+    templates = with_text(used, wiki.revision)
     supplied = F.explode(linked_categories(transcluded_text("page_text"))).alias("cl_to")
     return uses.join(templates.select(*PAGE_NAME, supplied), PAGE_NAME)
 
@@ -83,7 +84,9 @@ def _membership_changes(wiki: Snapshot) -> DataFrame:
         "in_new_text": edited.select("cl_from", F.explode("new_text").alias("cl_to")),
         "in_template": _supplied_by_templates(wiki, edited.where("keeps_templates")),
     }
-    labelled = [rows.select(*MEMBERSHIP, F.lit(kind).alias("seen")) for kind, rows in sightings.items()]
+    labelled = [
+        rows.select(*MEMBERSHIP, F.lit(kind).alias("seen")) for kind, rows in sightings.items()
+    ]
     unexplained = "listed AND NOT in_old_text AND cl_to IS DISTINCT FROM work_list"
     return (
         reduce(DataFrame.union, labelled)

@@ -9,7 +9,9 @@ WITH versions AS (
     FROM versions JOIN extract_trusted_lists USING (rev_id)
     WHERE entry <> ''
 ), spells AS (
-    SELECT page_id, entry, min(n) AS first, max(n) AS last FROM listings GROUP BY page_id, entry, spell
+    SELECT page_id, entry, min(n) AS first, max(n) AS last
+    FROM listings
+    GROUP BY page_id, entry, spell
 )
 SELECT page_id, entry, opening.rev_id AS from_rev_id, opening.rev_timestamp AS valid_from,
        closing.rev_id AS to_rev_id, closing.rev_timestamp AS valid_to

@@ -14,9 +14,11 @@ from wikiops.conventions import AUTOPATROL_GROUPS, MAIN
 from wikiops.functions.expressions import text_digest
 from wikiops.functions.times import instant
 from wikiops.functions.titles import stored_title
-from wikiops.operators.pages import flag_listed, scope_pages
+from wikiops.operators.lookups import flag_listed
+from wikiops.operators.pages import scope_pages
 from wikiops.operators.redirects import classify_redirects
 from wikiops.operators.risk import fit_risk_model, risk_quality, with_risk
+from wikiops.operators.tuning import skew_ready
 from wikiops.plans.redirects.triage import triaged
 from wikiops.scratch import materialize
 from wikiops.session import summary_table
@@ -110,7 +112,7 @@ def _editors(wiki: Snapshot) -> DataFrame:
     rights = wiki.user_groups.groupBy("ug_user").agg(
         F.bool_or(F.col("ug_group").isin(*AUTOPATROL_GROUPS)).alias("autopatrolled")
     )
-    return wiki.actor.join(rights, F.expr("actor_user = ug_user"), "left").selectExpr(
+    return wiki.actor.join(skew_ready(rights), F.expr("actor_user = ug_user"), "left").selectExpr(
         "actor_id",
         "actor_user IS NULL AS logged_out",
         "ug_user IS NOT NULL AS has_group",

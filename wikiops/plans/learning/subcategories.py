@@ -69,7 +69,8 @@ def evaluate_subcategory_suggestions(
 def _container_branches(wiki: Snapshot) -> tuple[DataFrame, DataFrame]:
     """Return the containers, and each (``container``, ``subcategory``) below one."""
     links = materialize(subcategory_links(wiki.page, wiki.categorylinks).select("parent", "child"))
-    containers = links.where(F.col("parent") == CONTAINER_CATEGORIES).selectExpr("child AS container")
+    listed = links.where(F.col("parent") == CONTAINER_CATEGORIES)
+    containers = listed.selectExpr("child AS container")
     branches = links.where("parent != child").toDF("container", "subcategory")
     return containers, materialize(branches.join(containers, "container", "left_semi").distinct())
 
@@ -122,7 +123,7 @@ def _votes(lessons: DataFrame, branches: DataFrame) -> DataFrame:
 
 
 def _suggest(wiki: Snapshot, pages: DataFrame, branches: DataFrame, filed: DataFrame) -> DataFrame:
-    """Learn from `filed` and pick a subcategory for each (``page_id``, ``container``) in `pages`."""
+    """Learn from `filed` and pick a subcategory for each page and container in `pages`."""
     neighbours = links_to(articles(wiki.page), wiki.linktarget, wiki.pagelinks, selective=False)
     link_clues = neighbours.where("src != dst").selectExpr(
         "stack(2, src, concat('page:', dst), dst, concat('page:', src)) AS (page_id, clue)"
@@ -134,7 +135,9 @@ def _suggest(wiki: Snapshot, pages: DataFrame, branches: DataFrame, filed: DataF
     return (
         clues.join(materialize(_votes(_lessons(wiki, filed), branches)), ["container", "clue"])
         .groupBy("page_id", "container", "subcategory")
-        .agg(F.sum("weight").alias("score"), F.count_if(F.col("clue") != COMMON_CLUE).alias("clues"))
+        .agg(
+            F.sum("weight").alias("score"), F.count_if(F.col("clue") != COMMON_CLUE).alias("clues")
+        )
         .groupBy("page_id", "container")
         .agg(
             F.expr(f"{winner}.subcategory AS subcategory"),

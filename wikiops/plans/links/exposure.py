@@ -49,8 +49,8 @@ def approx_most_linked_targets(
 ) -> DataFrame:
     """Find the titles that draw at least one in `one_in` of all links, and what stands there.
 
-    Returns ``target_id``, ``lt_namespace``, ``lt_title``, the ``page_id`` (null for a missing page),
-    whether that page is ``tagged`` as an orphan, and its ``links``.
+    Returns ``target_id``, ``lt_namespace``, ``lt_title``, the ``page_id`` (null for a missing
+    page), whether that page is ``tagged`` as an orphan, and its ``links``.
     """
     wiki = open_snapshot(spark, source)
     heavy = materialize(_heavy_targets(wiki.pagelinks, one_in))

@@ -8,6 +8,7 @@ from wikiops.operators.categories import category_members, flag_members
 from wikiops.operators.links import article_links, links_to, starting_at
 from wikiops.operators.pages import articles, scope_pages
 from wikiops.operators.pruning import sieve
+from wikiops.operators.tuning import skew_ready
 from wikiops.plans.reports.ranked import MIN_LINKS
 from wikiops.scratch import materialize
 from wikiops.sources.snapshot import Snapshot, Source, open_snapshot
@@ -80,7 +81,8 @@ def suggest_orphan_link_sources(
     orphans = _tagged_orphans(wiki)
     others = articles(wiki.page).join(orphans, "page_id", "left_anti")
     from_orphans = sieve(wiki.pagelinks, "pl_from", orphans.select("page_id"))
-    outgoing = starting_at(links_to(others, wiki.linktarget, from_orphans, selective=False), orphans)
+    to_others = links_to(others, wiki.linktarget, from_orphans, selective=False)
+    outgoing = starting_at(to_others, orphans)
     returned = links_to(orphans, wiki.linktarget, wiki.pagelinks).select("dst", "src")
     candidates = outgoing.subtract(returned).toDF("orphan_id", "source_id")
     # Spark cuts each orphan's candidates down to the best few before it shuffles them.
@@ -99,7 +101,7 @@ def _count_shared_categories(pairs: DataFrame, categorylinks: DataFrame) -> Data
     The page with fewer categories lists them and the other is probed, so a page in thousands of
     categories isn't spelled out again for each of its partners.
     """
-    sizes = categorylinks.groupBy("cl_from").count()
+    sizes = skew_ready(categorylinks.groupBy("cl_from").count())
     oriented = (
         pairs.join(sizes.toDF("orphan_id", "orphan_size"), "orphan_id")
         .join(sizes.toDF("source_id", "source_size"), "source_id")

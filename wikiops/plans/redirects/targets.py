@@ -15,8 +15,8 @@ from wikiops.sources.snapshot import Source, open_snapshot
 def resolve_redirect_chains(spark: SparkSession, source: Source) -> DataFrame:
     """Follow every main-namespace redirect to the page where a reader should land.
 
-    Returns ``page_id`` and the ``outcome``: 'broken', 'loop', or 'ok' with the ``final_page_id`` and
-    the number of ``hops``. More than one hop is a double redirect.
+    Returns ``page_id`` and the ``outcome``: 'broken', 'loop', or 'ok' with the ``final_page_id``
+    and the number of ``hops``. More than one hop is a double redirect.
     """
     wiki = open_snapshot(spark, source)
     redirects = scope_pages(wiki.page, [MAIN], redirect=True)

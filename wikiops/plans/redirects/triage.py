@@ -1,4 +1,4 @@
-"""The redirects in the triage table, and how the patrol's rules and its trusted list fare on them."""
+"""The redirects in the triage table, and how the patrol's rules and trusted list fare on them."""
 
 from string import ascii_lowercase, ascii_uppercase
 

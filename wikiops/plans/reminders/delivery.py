@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wikiops.conventions import DEFAULT_RUN_DATE, USER_TALK
-from wikiops.functions.schedules import first_run_date, issued_entries, schedule_entries
+from wikiops.functions.schedules import first_run_date, issued_entries
 from wikiops.operators.pages import page_directory, scope_pages
 from wikiops.operators.pruning import sieve
 from wikiops.operators.reminders import (
@@ -17,6 +17,7 @@ from wikiops.operators.reminders import (
     schedules_in_force,
     template_users,
     user_schedules,
+    with_entries,
 )
 from wikiops.operators.texts import with_text
 from wikiops.scratch import materialize
@@ -29,8 +30,8 @@ POST_SUMMARY = "Task 68: Post scheduled reminder"
 
 def _due_messages(wiki: Snapshot, run_date: date, once_per_user: bool) -> DataFrame:
     optins = template_users(wiki.templatelinks, wiki.page, distinct=once_per_user)
-    schedules = with_text(user_schedules(wiki.page, optins), wiki.revision)
-    due = due_on(explode_schedule(schedules), run_date).join(optins, "user_name")
+    entries = explode_schedule(user_schedules(wiki.page, optins), wiki.revision)
+    due = due_on(entries, run_date).join(optins, "user_name")
     return compose_messages(due.select("optin_page_id", "pos", "user_name", "reminder"), run_date)
 
 
@@ -99,10 +100,9 @@ def backfill_missed_reminders(
     """
     wiki = open_snapshot(spark, source)
     versions = materialize(_schedule_versions(wiki, first_run, last_run))
-    entries = schedule_entries(F.col("page_text"))
-    issued = issued_entries(entries, F.col("in_force_from"), F.col("superseded_on"))
+    issued = issued_entries("entries", F.col("in_force_from"), F.col("superseded_on"))
     reminders = (
-        with_text(versions, wiki.revision, "rev_id")
+        with_entries(versions, wiki.revision, "rev_id")
         .select("user_name", "rev_id", F.inline(issued))
         .where(F.col("due_date") <= last_run)
         .selectExpr("user_name", "due_date AS run_date", "pos", "rev_id", "reminder")
@@ -117,7 +117,7 @@ def backfill_missed_reminders(
 
 
 def _schedule_versions(wiki: Snapshot, first_run: date, last_run: date) -> DataFrame:
-    """Return the revisions of subscribers' schedules that the runs would have seen, without text."""
+    """Return the revisions of subscribers' schedules that the runs would have seen; no texts."""
     schedules = user_schedules(wiki.page, template_users(wiki.templatelinks, wiki.page))
     in_force_from = F.greatest(first_run_date("rev_timestamp"), F.lit(first_run))
     versions = (

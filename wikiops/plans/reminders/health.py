@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wikiops.conventions import DEFAULT_RUN_DATE
 from wikiops.functions.schedules import schedule_length
 from wikiops.functions.titles import display_title
-from wikiops.operators.pages import flag_listed
+from wikiops.operators.lookups import flag_listed
 from wikiops.operators.reminders import (
     explode_schedule,
     schedule_pages,
@@ -28,14 +28,15 @@ def explode_reminder_schedules(
     `run_date`: 'past', 'due', 'future', or 'malformed' for an entry that can never fire.
     """
     wiki = open_snapshot(spark, source)
-    entries = explode_schedule(with_text(schedule_pages(wiki.page), wiki.revision))
+    entries = explode_schedule(schedule_pages(wiki.page), wiki.revision)
     state = (
         F.when(F.expr("due_date IS NULL OR reminder IS NULL"), "malformed")
         .when(F.col("due_date") < run_date, "past")
         .when(F.col("due_date") == run_date, "due")
         .otherwise("future")
     )
-    return entries.select("page_id", "pos", "user_name", "due_date", "reminder", state.alias("state"))
+    listed = entries.select("page_id", "pos", "user_name", "due_date", "reminder")
+    return listed.withColumn("state", state)
 
 
 def reminder_subscribers(spark: SparkSession, source: Source) -> DataFrame:

@@ -3,7 +3,8 @@ WITH parents(report, parent) AS (
     VALUES ('populated_container_categories', 'Container_categories'),
            ('populated_disambiguation_categories', 'Disambiguation_categories')
 ), titles AS (
-    SELECT DISTINCT report, page_title AS cl_to FROM parents JOIN worded_memberships ON cl_to = parent
+    SELECT DISTINCT report, page_title AS cl_to
+    FROM parents JOIN worded_memberships ON cl_to = parent
 ), counted AS (
     SELECT 'draft_polluted_categories' AS report, *
     FROM worded_memberships

@@ -76,8 +76,8 @@ def patrol_redirects(
 ) -> DataFrame:
     """Mark as reviewed the new redirects from trusted editors or with a trivially different title.
 
-    Writes the table ``decisions``, which with `log_refused` also lists the redirects left to people,
-    the audit log ``Redirects.json`` and the next ``pagetriage_page``. Returns ``page_id``,
+    Writes the table ``decisions``, which with `log_refused` also lists the redirects left to
+    people, the audit log ``Redirects.json`` and the next ``pagetriage_page``. Returns ``page_id``,
     ``title``, ``target``, ``user_name`` and ``reason`` for each patrolled redirect.
     """
     wiki = open_snapshot(spark, source)

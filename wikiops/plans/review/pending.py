@@ -45,7 +45,7 @@ def clear_accepted_pending(
     """
     wiki = open_snapshot(spark, source)
     entries = latest_per_key(wiki.pending_changes, ["page_id"], ["polled_at"])
-    resized = entries.where("diff_size IS DISTINCT FROM 0").withColumn("held_because", F.lit("size"))
+    resized = entries.where("diff_size IS DISTINCT FROM 0").selectExpr("*", "'size' held_because")
     compared = (
         compare_texts(scan_pending(entries), wiki.revision)
         .where("same_text IS NOT TRUE")

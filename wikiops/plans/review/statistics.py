@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wikiops.conventions import AUTOPATROL_GROUPS, AUTOPATROLLED, PATROLLED, REVIEWED, UNREVIEWED
 from wikiops.functions.times import utc_date, whole_seconds_between
-from wikiops.operators.pages import flag_listed
+from wikiops.operators.lookups import flag_listed
 from wikiops.operators.rights import global_group_members, group_holders, main_namespace_reviews
 from wikiops.sources.snapshot import Snapshot, Source, open_snapshot
 

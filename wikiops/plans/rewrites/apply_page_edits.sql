@@ -5,7 +5,8 @@ WITH judged AS (
                 WHEN NOT changed THEN 'unchanged'
                 WHEN EXISTS (
                     FROM recentchanges
-                    WHERE rc_cur_id = page_id AND (rc_type = 'delete' OR rc_this_oldid > base_rev_id)
+                    WHERE rc_cur_id = page_id
+                      AND (rc_type = 'delete' OR rc_this_oldid > base_rev_id)
                 ) THEN 'conflict'
                 ELSE 'applied' END AS status
     FROM current_texts LEFT JOIN planned_edits USING (page_id)

@@ -10,14 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from wikiops.conventions import NOTICEBOARD, SANDBOX, SANDBOX_BASELINE
 from wikiops.functions.cases import releasable_holds
 from wikiops.operators.edits import APPLIED, CONFLICT, apply_edits, plan_edits, preview
-from wikiops.operators.texts import with_text
 from wikiops.plans.rewrites.tasks import (
     closed_case_task,
     draft_category_task,
+    planned_edits,
     sandbox_task,
     scheduled_tasks,
     stub_name_task,
-    with_status,
 )
 from wikiops.scratch import materialize
 from wikiops.session import run_together
@@ -27,12 +26,12 @@ from wikiops.sources.snapshot import Snapshot, Source, open_snapshot
 EDIT_COLUMNS = ["page_id", "title", "base_rev_id", "new_text", "summary", "minor", "job"]
 
 
-def _having_status(judged: DataFrame, status: str) -> DataFrame:
-    return judged.where(judged["status"] == status).select(*EDIT_COLUMNS)
+def _having_status(edits: DataFrame, status: str) -> DataFrame:
+    return edits.where(edits["status"] == status).select(*EDIT_COLUMNS)
 
 
-def _record_edits(judged: DataFrame, out: Output) -> None:
-    out.table("edits").append_new(_having_status(judged, APPLIED), ["base_rev_id", "page_id"])
+def _record_edits(edits: DataFrame, out: Output) -> None:
+    out.table("edits").append_new(_having_status(edits, APPLIED), ["base_rev_id", "page_id"])
 
 
 def _run(
@@ -42,8 +41,7 @@ def _run(
     if dry_run:
         details = details if "old_text" in details else ["old_text", *details]
     else:
-        needed = edits if "old_text" in details else edits.drop("old_text")
-        edits = materialize(with_status(needed, wiki))
+        edits = materialize(edits if "old_text" in details else edits.drop("old_text"))
         _record_edits(edits, Output(wiki.spark, output))
     return edits.select("page_id", "title", "base_rev_id", *details, "changed")
 
@@ -57,7 +55,7 @@ def fix_stub_names(
     ``base_rev_id``, ``new_text`` and ``changed``.
     """
     wiki = open_snapshot(spark, source)
-    edits = plan_edits([stub_name_task(wiki)], wiki.revision)
+    edits = planned_edits(wiki, stub_name_task(wiki))
     return _run(wiki, edits, ["new_text"], output, dry_run)
 
 
@@ -70,7 +68,7 @@ def disable_draft_categories(
     ``base_rev_id``, ``new_text`` and ``changed``.
     """
     wiki = open_snapshot(spark, source)
-    edits = plan_edits([draft_category_task(wiki)], wiki.revision)
+    edits = planned_edits(wiki, draft_category_task(wiki))
     return _run(wiki, edits, ["new_text"], output, dry_run)
 
 
@@ -88,7 +86,7 @@ def release_closed_cases(
     and ``changed``.
     """
     wiki = open_snapshot(spark, source)
-    edits = plan_edits([closed_case_task(wiki, board)], wiki.revision)
+    edits = planned_edits(wiki, closed_case_task(wiki, board))
     counted = edits.withColumn("released", releasable_holds("old_text"))
     return _run(wiki, counted, ["new_text", "released"], output, dry_run)
 
@@ -107,7 +105,7 @@ def reset_sandbox_pages(
     Returns ``page_id``, ``title``, ``base_rev_id``, ``old_text``, ``new_text`` and ``changed``.
     """
     wiki = open_snapshot(spark, source)
-    edits = plan_edits([sandbox_task(wiki, sandbox, baseline)], wiki.revision)
+    edits = planned_edits(wiki, sandbox_task(wiki, sandbox, baseline))
     return _run(wiki, edits, ["old_text", "new_text"], output, dry_run)
 
 
@@ -130,19 +128,14 @@ def apply_page_edits(
     ``job``, ``minor`` and ``page_text``.
     """
     wiki = open_snapshot(spark, source)
-    judged = with_status(plan_edits(scheduled_tasks(wiki), wiki.revision).drop("old_text"), wiki)
-    texts = with_text(wiki.page, wiki.revision, selective=False)
-
-    def merged(edits: DataFrame) -> DataFrame:
-        return apply_edits(texts, edits).select("page_id", "status", "job", "minor", "page_text")
-
+    edits = planned_edits(wiki, *scheduled_tasks(wiki)).drop("old_text")
     if dry_run:
-        return merged(judged)
-    out, judged = Output(spark, output), materialize(judged)
+        return apply_edits(wiki.page, wiki.revision, edits)
+    out, edits = Output(spark, output), materialize(edits)
     page_texts, *_ = run_together(
         spark,
-        lambda: out.table("page_texts").replace(merged(judged)),
-        lambda: out.table("conflicts").replace(_having_status(judged, CONFLICT)),
-        lambda: _record_edits(judged, out),
+        lambda: out.table("page_texts").replace(apply_edits(wiki.page, wiki.revision, edits)),
+        lambda: out.table("conflicts").replace(_having_status(edits, CONFLICT)),
+        lambda: _record_edits(edits, out),
     )
     return page_texts

@@ -11,8 +11,10 @@ from wikiops.operators.edits import per_task, plan_edits
 from wikiops.operators.graph.rollup import sum_over_reach
 from wikiops.operators.graph.search import distances
 from wikiops.operators.links import transclusions
+from wikiops.operators.lookups import keep_listed
 from wikiops.operators.pages import scope_pages
-from wikiops.operators.texts import with_computed, with_text
+from wikiops.operators.texts import with_text
+from wikiops.operators.tuning import with_computed
 from wikiops.plans.rewrites.tasks import closed_case_task, draft_category_task, stub_name_task
 from wikiops.scratch import materialize
 from wikiops.sources.snapshot import Source, open_snapshot
@@ -98,7 +100,8 @@ def stub_fix_reach(spark: SparkSession, source: Source) -> DataFrame:
     """
     wiki = open_snapshot(spark, source)
     users = wiki.page.selectExpr(
-        "page_id AS user_id", f"bigint(page_namespace = {MAIN} AND page_is_redirect = 0) AS articles"
+        "page_id AS user_id",
+        f"bigint(page_namespace = {MAIN} AND page_is_redirect = 0) AS articles",
     )
     uses = materialize(
         transclusions(wiki.templatelinks, wiki.page)
@@ -107,7 +110,7 @@ def stub_fix_reach(spark: SparkSession, source: Source) -> DataFrame:
         .selectExpr("used_id AS src", "user_id AS dst", "articles")
     )
     # Only a page that is used in turn passes an edit on. All others stay out of the search.
-    relays = materialize(uses.join(uses.selectExpr("src AS dst").distinct(), "dst"))
+    relays = materialize(keep_listed(uses, "dst", uses.select("src")))
     reach = distances(relays, stub_name_task(wiki).pages.select("page_id"))
     members = uses.selectExpr("src AS node", "dst AS member", "1L AS users", "articles")
     in_cycle = reach.join(relays, F.expr("node = src AND root = dst"), "left_semi")

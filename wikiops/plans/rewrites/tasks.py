@@ -17,7 +17,7 @@ from wikiops.functions.cases import release_holds
 from wikiops.functions.category_links import disable_categories
 from wikiops.functions.templates import set_template_parameter
 from wikiops.operators.categories import category_members
-from wikiops.operators.edits import EditTask, judge_edits, page_heads
+from wikiops.operators.edits import EditTask, plan_edits
 from wikiops.operators.pages import project_pages_under, scope_pages
 from wikiops.sources.snapshot import Snapshot
 
@@ -88,7 +88,7 @@ def scheduled_tasks(wiki: Snapshot) -> list[EditTask]:
     return [make(wiki) for make in makers]
 
 
-def with_status(edits: DataFrame, wiki: Snapshot) -> DataFrame:
-    """Judge edits against the snapshot's pages and, if it has one, its feed of later changes."""
+def planned_edits(wiki: Snapshot, *tasks: EditTask) -> DataFrame:
+    """Plan the edits of `tasks`, checked against the feed of later changes if there is one."""
     events = wiki.recentchanges if wiki.has("recentchanges") else None
-    return judge_edits(edits, page_heads(wiki.page, events))
+    return plan_edits(tasks, wiki.revision, events)

@@ -22,7 +22,8 @@ WITH distinct_rows(table_name, copies, title, sound) AS (
     SELECT 'recentchanges', n, rc_title, rc_type NOT IN ('new', 'edit') OR rc_this_oldid IS NOT NULL
     FROM (SELECT *, count(*) AS n FROM recentchanges GROUP BY ALL)
 ), judged AS (
-    SELECT *, sound AND strlen(title) <= 255 AND regexp_full_match(title, '[^ #<>\[\]|{}]+') AS valid
+    SELECT *,
+           sound AND strlen(title) <= 255 AND regexp_full_match(title, '[^ #<>\[\]|{}]+') AS valid
     FROM distinct_rows
 ), names AS (
     SELECT unnest(['wiki_page', 'revision', 'categorylinks', 'linktarget', 'pagelinks',

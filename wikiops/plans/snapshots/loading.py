@@ -22,7 +22,10 @@ def _legal_title(column: str) -> dict[str, str]:
 
 # For each table, the reasons to reject a row and the condition that a sound row meets instead.
 RULES = {
-    "wiki_page": {**_legal_title("page_title"), "unknown redirect flag": "page_is_redirect IN (0, 1)"},
+    "wiki_page": {
+        **_legal_title("page_title"),
+        "unknown redirect flag": "page_is_redirect IN (0, 1)",
+    },
     "categorylinks": {
         **_legal_title("cl_to"),
         "unknown member type": "cl_type IN ('page', 'subcat', 'file')",
@@ -47,7 +50,9 @@ TEXT_TABLES = ("revision", "recentchanges")
 SUMMARY = "table_name string, rows_read bigint, repeats bigint, rejected bigint, loaded bigint"
 
 
-def load_wiki_snapshot(spark: SparkSession, source: Source, output: Destination = None) -> DataFrame:
+def load_wiki_snapshot(
+    spark: SparkSession, source: Source, output: Destination = None
+) -> DataFrame:
     """Load raw wiki files into validated tables, setting repeated and invalid rows aside.
 
     Every table is checked against its declared schema before anything is written. Afterwards

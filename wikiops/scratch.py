@@ -6,7 +6,6 @@ a true size to choose joins by. Each application works in a new subfolder of
 """
 
 import tempfile
-from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -16,12 +15,14 @@ from wikiops import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_application_folders: dict[str, str] = {}
 
-@cache
-def _application_folder(spark: SparkSession, shared: str | None) -> str:
-    if shared:
+
+def _make_application_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    if shared := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
         folder = f"{shared.rstrip('/')}/wikiops-{uuid4().hex}"
-    elif spark.sparkContext.master.partition("[")[0] == "local":
+    elif context.master.partition("[")[0] == "local":
         folder = tempfile.mkdtemp(prefix="wikiops-")
     else:
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
@@ -33,8 +34,10 @@ def _application_folder(spark: SparkSession, shared: str | None) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """Return an unused path that every executor can reach until the application ends."""
-    shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    return f"{_application_folder(spark, shared)}/{label}-{uuid4().hex}"
+    application = spark.sparkContext.applicationId
+    if application not in _application_folders:
+        _application_folders[application] = _make_application_folder(spark)
+    return f"{_application_folders[application]}/{label}-{uuid4().hex}"
 
 
 class Saved:

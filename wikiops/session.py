@@ -15,6 +15,9 @@ Result = TypeVar("Result")
 SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Rows that share a hot key compress well, so by bytes they look less skewed than they are.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Split a hot join key even if the next step then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
@@ -58,4 +61,5 @@ def run_together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Resu
 def summary_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Return a job's few rows of tallies as a DataFrame, without starting Python workers for it."""
     records = F.array(*(F.struct(*map(F.lit, row)).cast(f"struct<{schema}>") for row in rows))
-    return spark.range(1, numPartitions=1).select(F.inline(records.cast(f"array<struct<{schema}>>")))
+    typed = records.cast(f"array<struct<{schema}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(typed))

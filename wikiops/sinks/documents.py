@@ -6,7 +6,7 @@ from wikiops.sinks.commits import CommitLog
 
 
 class Document:
-    """UTF-8 text stored as part files, which give the whole when joined in the order of their names.
+    """UTF-8 text stored as part files, which give the whole when joined in order of their names.
 
     A short document is a single part. A long one is written by many tasks side by side.
     """

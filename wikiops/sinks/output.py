@@ -3,12 +3,13 @@
 import logging
 import os
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wikiops import scratch
-from wikiops.session import concurrently
+from wikiops.session import run_together
 from wikiops.sinks.documents import Document
 from wikiops.sinks.tables import KeyedTable, Table
 
@@ -47,7 +48,8 @@ class Output:
 
     def replace_tables(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace several tables side by side and return them as written."""
-        written = concurrently(self.spark, lambda name: self.table(name).replace(tables[name]), tables)
+        writes = [partial(self.table(name).replace, rows) for name, rows in tables.items()]
+        written = run_together(self.spark, *writes)
         return dict(zip(tables, written))
 
     def document(self, name: str) -> Document:

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from wikiops.operators.ordering import latest_per_key
 from wikiops.operators.pruning import sieve, within_range
+from wikiops.operators.tuning import broadcast_if_few
 from wikiops.sinks.commits import CommitLog
 
 # A table is rewritten as one commit when it has this many, which keeps reading it cheap.
@@ -38,16 +39,19 @@ class Table:
         return self._scan([self._write(rows, full=True)])
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Append one row for each `key` that the table doesn't hold yet.
+        """Append those of `rows`, which hold each `key` once, whose key the table doesn't hold yet.
 
         Only stored rows in the range of the first key column are read, so put first a column that
         grows with time.
         """
-        fresh = rows.dropDuplicates(list(key))
         if self.exists():
             stored = within_range(self.read(), key[0], rows.select(key[0]))
-            fresh = fresh.join(stored, list(key), "left_anti").select(*rows.columns)
-        self._append(fresh)
+            rows = rows.join(stored, list(key), "left_anti").select(*rows.columns)
+        self._append(rows)
+
+    def append_events(self, events: DataFrame, key: Sequence[str] = ("rc_id",)) -> None:
+        """Like `append_new`, for `events` among which some are copies of each other."""
+        self.append_new(events.distinct(), key)
 
     def _append(self, rows: DataFrame) -> None:
         self._write(rows, full=False)
@@ -90,7 +94,7 @@ class KeyedTable(Table):
             return base
         changes = self._scan(paths[1:]).withColumn("_commit", F.col("_metadata.file_path"))
         newest = latest_per_key(changes, self.key, ["_commit"]).drop("_commit")
-        untouched = base.join(changes.select(*self.key), self.key, "left_anti")
+        untouched = base.join(broadcast_if_few(changes.select(*self.key)), self.key, "left_anti")
         return untouched.unionByName(newest).select(*base.columns)
 
     def upsert(self, rows: DataFrame) -> None:
@@ -103,8 +107,10 @@ class KeyedTable(Table):
         Late and repeated rows therefore change nothing. A null version is older than any other.
         """
         if self.exists():
-            stored = sieve(self.read(), self.key[0], rows.select(self.key[0]))
-            versions = stored.select(*self.key, F.struct(*version).alias("_stored"))
+            # Versions only grow, so the greatest one in any commit is the current one.
+            written = self._scan(self.log.live()).where(F.isnotnull(version[0]))
+            stored = sieve(written, self.key[0], rows.select(self.key[0]))
+            versions = stored.groupBy(*self.key).agg(F.max(F.struct(*version)).alias("_stored"))
             rows = (
                 rows.join(versions, self.key, "left")
                 .where(F.isnull("_stored") | (F.struct(*version) > F.col("_stored")))

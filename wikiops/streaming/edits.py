@@ -50,7 +50,7 @@ def stream_case_cleanup(
     )
     out = Output(spark, output)
     edits = out.table("edits", planned.schema)
-    follow(planned, lambda batch: edits.append_new(batch, ["rc_id"]), out, every)
+    follow(planned, edits.append_events, out, every)
     return edits.read().drop("summary", "minor")
 
 
@@ -121,7 +121,7 @@ def stream_sandbox_resets(
     resets = out.keyed_table("resets", ["page_id", "reset_at"], _plan_resets(stream).schema)
 
     def merge(batch: DataFrame) -> None:
-        saves.append_new(batch, ["rc_id"])
+        saves.append_events(batch)
         same_hours = within_range(saves.read(), "reset_at", batch.select("reset_at"))
         resets.upsert(_plan_resets(sieve(same_hours, "page_id", batch.select("page_id"))))
 

@@ -13,7 +13,7 @@ from wikiops.streaming.microbatches import follow
 
 
 def _snapshot_rows(wiki: Snapshot) -> DataFrame:
-    return with_text(wiki.page, wiki.revision, selective=False).selectExpr(
+    return with_text(wiki.page, wiki.revision).selectExpr(
         "page_id",
         "page_namespace",
         "page_title",

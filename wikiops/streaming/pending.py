@@ -53,16 +53,17 @@ def stream_pending_spells(
 ) -> DataFrame:
     """Track the spells for which each page stays in the pending queue.
 
-    Logs each poll once in ``polls`` and keeps the table ``spells``. A late poll can join two spells;
-    the one that is absorbed stays behind as an empty marker. Returns ``page_id``, ``first_polled``,
-    ``last_polled`` and the numbers of ``polls``, ``revisions`` and ``zero_size_polls``.
+    Logs each poll once in ``polls`` and keeps the table ``spells``. A late poll can join two
+    spells; the one that is absorbed stays behind as an empty marker. Returns ``page_id``,
+    ``first_polled``, ``last_polled`` and the numbers of ``polls``, ``revisions`` and
+    ``zero_size_polls``.
     """
     stream = open_snapshot(spark, source).stream("pending_changes").drop("stable_revid")
     out = Output(spark, output)
     polls, spells = out.table("polls", stream.schema), out.keyed_table("spells", SPELL, SPELLS)
 
     def merge(batch: DataFrame) -> None:
-        polls.append_new(batch, ["polled_at", "page_id"])
+        polls.append_events(batch, ["polled_at", "page_id"])
         if spells.exists():
             spells.upsert(_revised_spells(batch, polls.read(), spells.read()))
         else:
@@ -100,7 +101,7 @@ def find_spells(polls: DataFrame) -> DataFrame:
 
 
 def _revised_spells(batch: DataFrame, polls: DataFrame, spells: DataFrame) -> DataFrame:
-    """Redo the stretch of each page's polls that `batch` can affect, and void the spells it ends."""
+    """Redo the stretch of each page's polls that `batch` can affect, voiding absorbed spells."""
     reach = batch.groupBy("page_id").agg(
         F.min("polled_at").alias("since"), F.max("polled_at").alias("until")
     )

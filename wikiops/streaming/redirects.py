@@ -11,7 +11,12 @@ from wikiops.functions.titles import display_title
 from wikiops.operators.actions import PATROL
 from wikiops.operators.feed import saves
 from wikiops.operators.pruning import within_range
-from wikiops.operators.redirects import TRUSTED_REASON, clean_targets, judge_redirects, trusted_names
+from wikiops.operators.redirects import (
+    TRUSTED_REASON,
+    clean_targets,
+    judge_redirects,
+    trusted_names,
+)
 from wikiops.sinks.output import Destination, Output
 from wikiops.sources.snapshot import Snapshot, Source, open_snapshot
 from wikiops.streaming.microbatches import follow
@@ -54,7 +59,7 @@ def stream_redirect_triage(
     )
     out = Output(spark, output)
     actions = out.table("actions", patrols.schema)
-    follow(patrols, lambda batch: actions.append_new(batch, ["rc_id"]), out, every)
+    follow(patrols, actions.append_events, out, every)
     return actions.read().drop("action")
 
 
@@ -82,7 +87,7 @@ def stream_redirect_load(
     load = out.keyed_table("load", ["window_start"], _count_by_window(stream).schema)
 
     def merge(batch: DataFrame) -> None:
-        arrivals.append_new(batch, ["rc_id"])
+        arrivals.append_events(batch)
         touched = within_range(arrivals.read(), "window_start", batch.select("window_start"))
         load.upsert(_count_by_window(touched))
 

@@ -14,8 +14,12 @@ from wikiops.functions.schedules import (
 )
 from wikiops.operators.feed import EVENT_ORDER, saves_and_deletions
 from wikiops.operators.pruning import sieve
-from wikiops.operators.reminders import schedules_in_force, template_users, user_schedules
-from wikiops.operators.texts import with_text
+from wikiops.operators.reminders import (
+    schedules_in_force,
+    template_users,
+    user_schedules,
+    with_entries,
+)
 from wikiops.scratch import materialize
 from wikiops.sinks.output import Destination, Output
 from wikiops.sources.snapshot import Snapshot, Source, open_snapshot
@@ -72,12 +76,12 @@ def _versions_in_feed(events: DataFrame) -> DataFrame:
 
 def _versions_in_snapshot(wiki: Snapshot, subscribers: DataFrame) -> DataFrame:
     """Return the snapshot's schedules as versions that come before every event."""
-    return with_text(user_schedules(wiki.page, subscribers), wiki.revision).select(
+    return with_entries(user_schedules(wiki.page, subscribers), wiki.revision).selectExpr(
         "user_name",
-        F.expr("DATE '0001-01-01' AS in_force_from"),
-        F.expr("CAST(NULL AS timestamp_ltz) AS rc_timestamp"),
-        F.expr("CAST(NULL AS bigint) AS rc_id"),
-        schedule_entries(F.col("page_text")).alias("entries"),
+        "DATE '0001-01-01' AS in_force_from",
+        "CAST(NULL AS timestamp_ltz) AS rc_timestamp",
+        "CAST(NULL AS bigint) AS rc_id",
+        "entries",
     )
 
 

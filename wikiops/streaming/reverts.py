@@ -29,9 +29,9 @@ def stream_quick_reverts(
 ) -> DataFrame:
     """Pair each edit with the save that restores the text before it within one polling interval.
 
-    A pair needs three saves, which may arrive in any order: the edit, its revert and the save before
-    it. So digests of the snapshot's texts are kept in ``known_texts`` and those of the feed's in
-    ``saves``. Appends each pair once to ``quick_reverts``. Returns ``edit_rc_id``,
+    A pair needs three saves, which may arrive in any order: the edit, its revert and the save
+    before it. So digests of the snapshot's texts are kept in ``known_texts`` and those of the
+    feed's in ``saves``. Appends each pair once to ``quick_reverts``. Returns ``edit_rc_id``,
     ``revert_rc_id``, ``page_id``, ``restored_rev_id`` and ``reverted_at``.
     """
     wiki = open_snapshot(spark, source)
@@ -55,7 +55,7 @@ def stream_quick_reverts(
         known_texts.replace(revision_digests(wiki.revision))
 
     def merge(batch: DataFrame) -> None:
-        log.append_new(batch, ["rc_id"])
+        log.append_events(batch)
         logged = log.read()
         edits = Saved(_edits_affected_by(batch, logged))
         found = _pair_with_reverts(edits.rows, logged, known_texts.read())
@@ -67,7 +67,7 @@ def stream_quick_reverts(
 
 
 def _edits_affected_by(batch: DataFrame, logged: DataFrame) -> DataFrame:
-    """Return at least the logged edits that are in `batch` or directly before or after one in it."""
+    """Return at least the logged edits that are in `batch`, or next to a save that is."""
     times = batch.select(F.explode(F.array(shifted("saved_at", -POLLING_INTERVAL), "saved_at")))
     nearby = in_range("saved_at", times) | in_range("parent_id", batch.select("rev_id"))
     return logged.where("rev_id IS NOT NULL AND parent_id IS NOT NULL").where(nearby)
@@ -100,7 +100,8 @@ def _pair_with_reverts(edits: DataFrame, logged: DataFrame, known_texts: DataFra
         within_range(logged, "parent_id", edits.select("rev_id"))
         .withColumn("interval", interval)
         .join(sought, ["page_id", "parent_id", "digest", "interval"])
-        .where(F.col("saved_at").between(F.col("edited_at"), shifted("edited_at", POLLING_INTERVAL)))
+        .where("saved_at >= edited_at")
+        .where(F.col("saved_at") <= shifted("edited_at", POLLING_INTERVAL))
         .selectExpr(
             "edit_rc_id",
             "rc_id AS revert_rc_id",
