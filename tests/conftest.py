@@ -11,6 +11,7 @@ from wikiops.session import build_session
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
+        "spark.buffer.pageSize": "1m",
         "spark.driver.memory": "3g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

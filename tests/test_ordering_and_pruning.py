@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tests.results import rows, values
 from wikiops.operators.lookups import flag_listed
 from wikiops.operators.ordering import latest_per_key, number_rows, with_preceding
-from wikiops.operators.pruning import sieve, within_range
+from wikiops.operators.pruning import near_ids, sieve, within_range
 
 
 def test_numbering_runs_on_across_many_ranges(spark, settings):
@@ -51,10 +51,20 @@ def test_the_sieve_keeps_every_wanted_row_and_few_others(spark):
 
 def test_nothing_passes_when_nothing_is_wanted(spark):
     assert sieve(spark.range(9), "id", spark.range(0)).isEmpty()
+    assert near_ids(spark.range(9), "id", spark.range(0)).isEmpty()
     assert within_range(spark.range(9), "id", spark.range(0)).isEmpty()
     assert values(within_range(spark.range(9), "id", spark.range(3, 6, 2)), "id") == [3, 4, 5]
 
 
+def test_far_off_ids_get_ranges_of_their_own(spark):
+    table = spark.range(-1_000_000, 3_000_000)
+    few = spark.sql("VALUES (-999999), (NULL), (2999990), (2999992)")
+    assert values(near_ids(table, "id", few), "id") == [-999_999, 2_999_990, 2_999_991, 2_999_992]
+
+    many = spark.range(-1_000_000, 3_000_000, 20_000)
+    assert many.join(near_ids(table, "id", many), "id", "left_anti").isEmpty()
+
+
 def test_flagging_never_multiplies_rows(spark):
     users = spark.sql("VALUES ('Ada'), ('ada'), (NULL) AS t(name)")
     listed = spark.sql("VALUES ('Ada'), ('Ada'), (NULL)")

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from wikiops.catalog import JOBS
-from wikiops.operators.pruning import within_range
+from wikiops.operators.pruning import near_ids, within_range
 from wikiops.plans.maintenance import ROUTINES
 from wikiops.plans.reports.ranked import REPORTS
 from wikiops.sources.snapshot import Snapshot
@@ -48,13 +48,15 @@ def test_texts_are_read_once_and_sieved_before_any_shuffle(spark, sample, plan,
     lines = plan(JOBS[name](spark, sample))
     [scan] = text_scans(lines)
     same_stage = lines.partition(scan)[0].rpartition("Exchange hashpartitioning")[2]
-    assert re.search("BroadcastHashJoin .*_word.* LeftSemi", same_stage)
+    assert re.search("BroadcastHashJoin .*_address.* LeftSemi.*_word", same_stage)
 
 
 def test_a_rewrite_is_not_repeated_for_the_filter_on_its_result(spark, sample, plan):
     assert plan(JOBS["preview_edits"](spark, sample)).count("DR case status") == 1
 
 
-def test_a_batchs_range_reaches_the_parquet_reader(spark, sample, plan):
-    recent = plan(within_range(Snapshot(spark, sample).revision, "rev_id", spark.range(5)))
-    assert "GreaterThanOrEqual(rev_id,0), LessThanOrEqual(rev_id,4)" in recent
+@pytest.mark.parametrize("prune", [within_range, near_ids])
+def test_a_batchs_ranges_reach_the_parquet_reader(spark, sample, plan, prune):
+    lookup = prune(Snapshot(spark, sample).revision, "rev_id", spark.range(0, 200_000, 100_000))
+    pushed = plan(lookup).partition("PushedFilters")[2]
+    assert "GreaterThanOrEqual(rev_id,0)" in pushed and "LessThanOrEqual(rev_id,100000)" in pushed

@@ -33,7 +33,7 @@ def test_an_unwritten_table_is_empty_only_if_it_has_a_schema(spark, output):
 
 def test_a_key_is_appended_once(spark, output):
     table = Output(spark, output).table("t")
-    table.append_new(pairs(spark, "(1, 'a'), (1, 'a'), (5, 'b')"), ["k"])
+    table.append_events(pairs(spark, "(1, 'a'), (1, 'a'), (5, 'b')"), ["k"])
     table.append_new(pairs(spark, "(5, 'again'), (3, 'c')"), ["k"])
     assert rows(table.read()) == [(1, "a"), (3, "c"), (5, "b")]
 

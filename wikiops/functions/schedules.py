@@ -6,6 +6,8 @@ strings emptied. In that *outline* an element is empty exactly if it is a string
 """
 
 from datetime import timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -57,7 +59,7 @@ def _schedule_elements(text: Column) -> Column:
 
 def may_be_schedule(text: Column) -> Column:
     """Whether a text begins as a JSON array can, which costs next to nothing to test."""
-    return F.substring(text, 1, 1).isin(*"[ \t\r\n")
+    return reduce(or_, (text.startswith(opening) for opening in "[ \t\r\n"))
 
 
 def schedule_length(text: Column) -> Column:

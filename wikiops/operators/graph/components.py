@@ -9,7 +9,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wikiops.operators.lookups import keep_listed
 from wikiops.operators.tuning import skew_ready
 from wikiops.scratch import Saved, materialize
 
@@ -81,35 +80,49 @@ def cyclic_components(edges: DataFrame) -> DataFrame:
     are the same is in that leader's component, and is done.
     """
     graph = Saved(edges.select("src", "dst"))
-    found = [graph.rows.where("false").selectExpr("src AS node", "src AS label")]
-    while (graph := _trimmed(graph)).count:
-        leaders = _leaders_both_ways(graph.rows)
-        kept = materialize(
-            _with_end_labels(graph.rows, leaders)
-            .where("src_label = dst_label")
-            .select("src", "dst", "src_label.*")
+    remaining, count = graph.rows, graph.count
+    found = [remaining.where("false").selectExpr("src AS node", "src AS label")]
+    while count:
+        remaining = _trimmed(remaining, count)
+        agreeing = _with_end_labels(remaining, _leaders_both_ways(remaining))
+        kept = Saved(
+            agreeing.where("src_label = dst_label").select("src", "dst", "src_label.*"),
+            undecided=F.expr("count_if(above != below)"),
         )
-        found.append(kept.where("above = below").selectExpr("src AS node", "above AS label"))
-        graph = Saved(kept.where("above != below").select("src", "dst"))
+        found.append(kept.rows.where("above = below").selectExpr("src AS node", "above AS label"))
+        remaining = kept.rows.where("above != below").select("src", "dst")
+        count = kept.measures["undecided"]
     return _with_sizes(reduce(DataFrame.union, found).distinct())
 
 
-def _trimmed(graph: Saved) -> Saved:
-    """Drop edges from nodes that nothing enters and to nodes that nothing leaves, while it pays."""
-    while graph.count:
-        edges, before = graph.rows, graph.count
-        from_entered = keep_listed(edges, "src", edges.select("dst"))
-        graph = Saved(keep_listed(from_entered, "dst", edges.select("src")))
-        if graph.count > 0.75 * before:
-            break
-    return graph
+def _trimmed(edges: DataFrame, count: int) -> DataFrame:
+    """Drop the edges of nodes that aren't both entered and left, for as long as that pays."""
+    while count:
+        passed_through = skew_ready(
+            edges.selectExpr("stack(2, src, 1, dst, 2) AS (node, side)")
+            .groupBy("node")
+            .agg(F.bit_or("side").alias("sides"))
+            .where("sides = 3")
+            .select("node")
+        )
+        inner = edges
+        for end in ("src", "dst"):
+            inner = inner.join(passed_through.toDF(end), end, "left_semi")
+        trimmed = Saved(inner)
+        if trimmed.count > count * 3 / 4:
+            return trimmed.rows
+        edges, count = trimmed.rows, trimmed.count
+    return edges
 
 
 def _leaders_both_ways(edges: DataFrame) -> DataFrame:
     """Label each node with the lowest-hashing node ``above`` and ``below`` it, itself included."""
     arcs = edges.selectExpr("stack(2, true, src, dst, false, dst, src) AS (downward, via, node)")
-    seeds = arcs.selectExpr("downward", "explode(array(via, node)) AS node").distinct()
-    state = Saved(seeds.withColumn("label", F.col("node")), moved=F.count("*"))
+    leading = F.expr("min_by(label, xxhash64(label)) AS label")
+    first_offers = arcs.selectExpr(
+        "downward", "stack(3, via, via, node, node, node, via) AS (node, label)"
+    )
+    state = Saved(first_offers.groupBy("downward", "node").agg(leading), moved=F.count("*"))
     while state.measures["moved"]:
         labels = state.rows.selectExpr("downward", "node AS via", "label")
         # A node also hears from its current leader, which carries news along a path in log time.
@@ -119,7 +132,7 @@ def _leaders_both_ways(edges: DataFrame) -> DataFrame:
         updated = (
             own.unionByName(heard, allowMissingColumns=True)
             .groupBy("downward", "node")
-            .agg(F.expr("min_by(label, xxhash64(label)) AS label"), F.expr("max(before) AS before"))
+            .agg(leading, F.expr("max(before) AS before"))
         )
         previous, state = state, Saved(updated, moved=F.expr("count_if(label != before)"))
         previous.discard()

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wikiops.operators.lookups import keep_listed
 from wikiops.operators.tuning import skew_ready
 from wikiops.scratch import materialize
 
@@ -16,20 +15,24 @@ def sum_over_reach(reach: DataFrame, members: DataFrame, weights: Sequence[str])
     `reach` holds distinct (``root``, ``node``). `members` holds distinct (``node``, ``member``)
     and the member's `weights`.
 
-    Only a member of several nodes can be met twice. All others are summed per node first, so that a
-    huge node under many roots is one row for each root instead of one per member.
+    Of a member's nodes, the one that the most roots reach is its home. Members are summed per home,
+    so a huge node under many roots is one row for each root instead of one per member and root.
+    Only the roots that reach a member but not its home have to meet it singly.
     """
-    held = materialize(keep_listed(members, "node", reach.select("node")))
-    per_member = held.groupBy("member").agg(
-        F.count("*").alias("nodes"), *(F.min(column).alias(column) for column in ["node", *weights])
-    )
+    fan_out = reach.groupBy("node").agg(F.count("*").alias("roots"))
+    held = materialize(members.join(skew_ready(fan_out), "node"))
+    homes = held.groupBy("member", *weights).agg(F.expr("max_by(node, (roots, node)) AS home"))
+    home_roots = reach.selectExpr("root", "node AS home")
     sums = [F.sum(weight).alias(weight) for weight in weights]
-    exclusive = per_member.where("nodes = 1").groupBy("node").agg(*sums).join(reach, "node")
-    shared = (
-        held.join(skew_ready(per_member.where("nodes > 1")), "member", "left_semi")
+    at_home = skew_ready(homes.groupBy("home").agg(*sums)).join(home_roots, "home")
+    elsewhere = (
+        held.select("node", "member")
+        .join(homes, "member")
+        .where("node != home")
         .join(reach, "node")
+        .join(home_roots, ["root", "home"], "left_anti")
         .select("root", "member", *weights)
         .distinct()
     )
-    both = exclusive.select("root", *weights).union(shared.select("root", *weights))
+    both = at_home.select("root", *weights).union(elsewhere.select("root", *weights))
     return both.groupBy("root").agg(*sums)

@@ -1,8 +1,11 @@
 """Dropping rows where they are scanned, so that the join that follows has little to shuffle.
 
-Both filters keep every wanted row and may keep others: an exact join must come after them.
+These filters keep every wanted row and may keep others: an exact join must come after them.
 """
 
+from heapq import nlargest
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
@@ -12,6 +15,12 @@ from pyspark.sql.types import TimestampType
 SIEVE_ADDRESS_BITS = 19
 SIEVE_WORDS = 4
 
+# Wanted ids are looked at in this many cells and then covered by at most this many ranges. A gap
+# that is narrower than a row group is not worth a range of its own.
+ID_CELLS = 4096
+MAX_ID_RANGES = 64
+MIN_ID_GAP = 10_000
+
 
 def sieve(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
     """Keep the rows whose `key` may occur in the single column of `wanted`.
@@ -47,3 +56,23 @@ def in_range(key: str, wanted: DataFrame) -> Column:
     value = F.unix_micros("value") if is_instant else F.col("value")
     bounds = map(F.lit, values.select(F.min(value), F.max(value)).first())
     return F.col(key).between(*(map(F.timestamp_micros, bounds) if is_instant else bounds))
+
+
+def near_ids(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """Like `within_range` for ids, but leaving out the widest gaps between the wanted ones.
+
+    A micro-batch of recent edits also asks for a few old revisions. Those then cost a row group
+    each, instead of everything that was saved since.
+    """
+    ids = wanted.toDF("id").dropna()
+    extent = [F.min("id").alias("low"), F.max("id").alias("high")]
+    low, high = ids.select(extent).first()
+    if low is None:
+        return rows.where(F.lit(False))
+    cell = F.expr(f"id DIV {(high - low) // ID_CELLS + 1}")
+    cells = sorted(ids.groupBy(cell).agg(*extent).select("low", "high").collect())
+    gaps = [(one.high, two.low) for one, two in pairwise(cells) if two.low - one.high > MIN_ID_GAP]
+    widest = nlargest(MAX_ID_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0])
+    bounds = sorted([low, high, *(bound for gap in widest for bound in gap)])
+    ranges = (f"`{key}` >= {a} AND `{key}` <= {b}" for a, b in zip(bounds[::2], bounds[1::2]))
+    return rows.where(" OR ".join(ranges))

@@ -74,14 +74,10 @@ def extract_list(revision: DataFrame, markers: Markers = TRUSTED_LIST_MARKERS) -
 
 
 def trusted_names(page: DataFrame, revision: DataFrame, list_page: str = TRUSTED_LIST) -> DataFrame:
-    """Return each ``user_name`` on the current trusted list; none if the list is gone or broken.
-
-    The names come out of the text of a single revision, which bounds the broadcast.
-    """
+    """Return each ``user_name`` on the current trusted list; none if that is gone or broken."""
     current = F.col("rev_id") == page_attribute(page, PROJECT, list_page, "page_latest")
     entries = listed_names(F.col("rev_text"))
-    names = revision.where(current).select(F.explode(F.array_distinct(entries)).alias("user_name"))
-    return F.broadcast(names)
+    return revision.where(current).select(F.explode(F.array_distinct(entries)).alias("user_name"))
 
 
 def classify_redirects(redirects: DataFrame, rules: Sequence[TitleRule] = TITLE_RULES) -> DataFrame:
@@ -90,8 +86,12 @@ def classify_redirects(redirects: DataFrame, rules: Sequence[TitleRule] = TITLE_
 
 
 def flag_trusted(redirects: DataFrame, trusted: DataFrame) -> DataFrame:
-    """Add whether ``user_name`` is ``trusted``; the table `trusted` holds each name once."""
-    marked = redirects.join(trusted.withColumn("trusted", F.lit(True)), "user_name", "left")
+    """Add whether ``user_name`` is ``trusted``, given the result of `trusted_names`.
+
+    Those names come out of the text of a single revision, which bounds the broadcast.
+    """
+    listed = F.broadcast(trusted.withColumn("trusted", F.lit(True)))
+    marked = redirects.join(listed, "user_name", "left")
     return marked.withColumn("trusted", F.isnotnull("trusted"))
 
 

@@ -1 +1 @@
-"""Surveys and upkeep of the category system."""
+"""The structure and upkeep of the category system."""

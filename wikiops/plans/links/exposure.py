@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from wikiops.conventions import ORPHANS
 from wikiops.operators.categories import flag_members
-from wikiops.operators.links import named_targets
+from wikiops.operators.links import link_targets, named_targets
 from wikiops.operators.pages import PAGE_NAME, page_directory
 from wikiops.operators.pruning import sieve
+from wikiops.operators.tuning import skew_ready
 from wikiops.scratch import Saved, materialize
 from wikiops.sources.snapshot import Source, open_snapshot
 
@@ -26,16 +27,16 @@ def approx_category_linkers(spark: SparkSession, source: Source) -> DataFrame:
     ``category``, the exact number of ``linked_members`` and the estimated ``linkers``.
     """
     wiki = open_snapshot(spark, source)
-    per_name = (
+    targets = link_targets(wiki.page, wiki.linktarget).select("pl_target_id", "page_id")
+    per_page = (
         wiki.pagelinks.groupBy("pl_target_id")
         .agg(F.hll_sketch_agg("pl_from", SKETCH_PRECISION).alias("sources"))
-        .join(named_targets(wiki.linktarget), "pl_target_id")
-        .groupBy(*PAGE_NAME)
+        .join(targets, "pl_target_id")
+        .groupBy("page_id")
         .agg(F.hll_union_agg("sources").alias("sources"))
     )
     return (
-        per_name.join(wiki.page, PAGE_NAME)
-        .join(wiki.categorylinks, F.expr("page_id = cl_from"))
+        wiki.categorylinks.join(skew_ready(per_page), F.expr("cl_from = page_id"))
         .groupBy(F.col("cl_to").alias("category"))
         .agg(
             F.count("*").alias("linked_members"),

@@ -15,6 +15,11 @@ from wikiops.sinks.commits import CommitLog
 COMPACT_AFTER = 256
 
 
+def _commit() -> Column:
+    """A column of scanned rows that sorts in the order of their commits."""
+    return F.col("_metadata.file_path").alias("_commit")
+
+
 class Table:
     """A table that is replaced whole or appended to.
 
@@ -47,16 +52,16 @@ class Table:
         if self.exists():
             stored = within_range(self.read(), key[0], rows.select(key[0]))
             rows = rows.join(stored, list(key), "left_anti").select(*rows.columns)
-        self._append(rows)
+        self._append(rows, ordered_by=key[0])
 
     def append_events(self, events: DataFrame, key: Sequence[str] = ("rc_id",)) -> None:
         """Like `append_new`, for `events` among which some are copies of each other."""
         self.append_new(events.distinct(), key)
 
-    def _append(self, rows: DataFrame) -> None:
+    def _append(self, rows: DataFrame, ordered_by: str | None = None) -> None:
         self._write(rows, full=False)
         if len(self.log.live()) >= COMPACT_AFTER:
-            self.replace(self.read())
+            self.replace(self.read().orderBy(ordered_by) if ordered_by else self.read())
 
     def _write(self, rows: DataFrame, full: bool) -> str:
         self._schema = self._schema or rows.schema
@@ -92,7 +97,7 @@ class KeyedTable(Table):
         base = self._scan(paths[:1])
         if len(paths) <= 1:
             return base
-        changes = self._scan(paths[1:]).withColumn("_commit", F.col("_metadata.file_path"))
+        changes = self._scan(paths[1:]).select("*", _commit())
         newest = latest_per_key(changes, self.key, ["_commit"]).drop("_commit")
         untouched = base.join(broadcast_if_few(changes.select(*self.key)), self.key, "left_anti")
         return untouched.unionByName(newest).select(*base.columns)
@@ -107,10 +112,10 @@ class KeyedTable(Table):
         Late and repeated rows therefore change nothing. A null version is older than any other.
         """
         if self.exists():
-            # Versions only grow, so the greatest one in any commit is the current one.
-            written = self._scan(self.log.live()).where(F.isnotnull(version[0]))
+            written = self._scan(self.log.live()).select(*self.key, *version, _commit())
             stored = sieve(written, self.key[0], rows.select(self.key[0]))
-            versions = stored.groupBy(*self.key).agg(F.max(F.struct(*version)).alias("_stored"))
+            current = F.max_by(F.struct(*version), "_commit").alias("_stored")
+            versions = stored.groupBy(*self.key).agg(current)
             rows = (
                 rows.join(versions, self.key, "left")
                 .where(F.isnull("_stored") | (F.struct(*version) > F.col("_stored")))

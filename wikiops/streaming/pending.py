@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wikiops.functions.times import period_start, shifted
 from wikiops.operators.actions import ACCEPT
 from wikiops.operators.pending import CHANGE, compared_revisions, no_net_change, scan_pending
-from wikiops.operators.pruning import sieve, within_range
+from wikiops.operators.pruning import near_ids, sieve, within_range
 from wikiops.plans.review.pending import ACCEPT_REASON
 from wikiops.sinks.output import Destination, Output
 from wikiops.sources.snapshot import Source, open_snapshot
@@ -40,7 +40,7 @@ def stream_pending_accepts(
 
     def merge(batch: DataFrame) -> None:
         wanted = compared_revisions(batch).select("rev_id")
-        revision = within_range(wiki.reopened().revision, "rev_id", wanted)
+        revision = near_ids(wiki.reopened().revision, "rev_id", wanted)
         accepted = no_net_change(batch, revision).withColumns(verdict)
         actions.append_new(accepted, ["revid", "stable_revid", "page_id"])
 

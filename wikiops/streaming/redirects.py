@@ -17,6 +17,7 @@ from wikiops.operators.redirects import (
     judge_redirects,
     trusted_names,
 )
+from wikiops.scratch import materialize
 from wikiops.sinks.output import Destination, Output
 from wikiops.sources.snapshot import Snapshot, Source, open_snapshot
 from wikiops.streaming.microbatches import follow
@@ -39,7 +40,7 @@ def _judged_saves(wiki: Snapshot) -> DataFrame:
             "rc_snippet",
         )
     )
-    trusted = trusted_names(wiki.page, wiki.revision)
+    trusted = materialize(trusted_names(wiki.page, wiki.revision))
     return judge_redirects(clean_targets(redirects, "rc_snippet"), trusted)
 
 

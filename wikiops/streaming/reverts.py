@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wikiops.functions.expressions import text_digest
 from wikiops.functions.times import period_start, shifted
 from wikiops.operators.feed import saves
-from wikiops.operators.pruning import in_range, sieve, within_range
+from wikiops.operators.pruning import in_range, near_ids, sieve, within_range
 from wikiops.operators.texts import revision_digests
 from wikiops.scratch import Saved
 from wikiops.sinks.output import Destination, Output
@@ -80,7 +80,7 @@ def _pair_with_reverts(edits: DataFrame, logged: DataFrame, known_texts: DataFra
     """
     parents = edits.select("parent_id")
     texts = known_texts.union(logged.select("rev_id", "digest"))
-    before = sieve(within_range(texts, "rev_id", parents), "rev_id", parents).distinct()
+    before = sieve(near_ids(texts, "rev_id", parents), "rev_id", parents).distinct()
     interval = period_start("saved_at", POLLING_INTERVAL)
     sought = (
         edits.join(before.toDF("parent_id", "restored"), "parent_id")
