@@ -67,7 +67,7 @@ def started_early(request, work: Callable[[str], object]) -> Iterator[dict[str,
 
 
 def stored(spark: SparkSession, output: Path, name: str) -> DataFrame:
-    return Output(spark, output).table(name).read()
+    return Output(spark, output).read(name)
 
 
 def document(spark: SparkSession, output: Path, name: str) -> str:

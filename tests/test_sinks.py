@@ -3,7 +3,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.results import document, rows
+from tests.results import document, rows, stored
 from wikiops import filesystem, scratch
 from wikiops.sinks import tables
 from wikiops.sinks.output import Output
@@ -52,6 +52,15 @@ def test_upserts_survive_compaction_and_ignore_older_versions(spark, output, mon
     assert len(table.log.live()) == 1
 
 
+def test_a_removed_key_stays_removed_through_compaction(spark, output, monkeypatch):
+    monkeypatch.setattr(tables, "COMPACT_AFTER", 3)
+    table = Output(spark, output).keyed_table("t", ["k"])
+    for arrival in ("(1, 'a'), (2, 'a')", "(1, 'gone')", "(3, 'a')", "(1, 'b'), (2, 'b')"):
+        table.upsert_newer(pairs(spark, arrival).selectExpr("*", "v = 'gone' AS removed"), ["v"])
+
+    assert rows(stored(spark, output, "t")) == [(2, "b"), (3, "a")]
+
+
 def test_a_document_in_many_parts_reads_in_order(spark, output, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     page = Output(spark, output).document("page")

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from wikiops import scratch
 from wikiops.session import run_together
 from wikiops.sinks.documents import Document
-from wikiops.sinks.tables import KeyedTable, Table
+from wikiops.sinks.tables import KEY_MARK, KeyedTable, Table
 
 logger = logging.getLogger(__name__)
 
@@ -46,6 +46,12 @@ class Output:
         """Return a table that is merged into by `key`."""
         return KeyedTable(self.spark, self.folder(name), key, schema)
 
+    def read(self, name: str) -> DataFrame:
+        """Return the current rows of a table that a job has written, of whichever kind."""
+        rows = self.table(name).read()
+        key = [column.name for column in rows.schema if column.metadata == KEY_MARK]
+        return self.keyed_table(name, key, rows.schema.toDDL()).read() if key else rows
+
     def replace_tables(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace several tables side by side and return them as written."""
         writes = [partial(self.table(name).replace, rows) for name, rows in tables.items()]

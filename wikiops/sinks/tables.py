@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,6 +14,11 @@ from wikiops.sinks.commits import CommitLog
 # A table is rewritten as one commit when it has this many, which keeps reading it cheap.
 COMPACT_AFTER = 256
 
+# The column by which a row of a keyed table says that its key is gone.
+REMOVED = "removed"
+# The column metadata by which a keyed table's files name their key.
+KEY_MARK = {"wikiops.key": True}
+
 
 def _commit() -> Column:
     """A column of scanned rows that sorts in the order of their commits."""
@@ -37,7 +42,7 @@ class Table:
 
     def read(self) -> DataFrame:
         """Return the table as it is now; later writes don't change the DataFrame."""
-        return self._scan(self.log.live())
+        return self._current()
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole content and return them as written."""
@@ -61,7 +66,11 @@ class Table:
     def _append(self, rows: DataFrame, ordered_by: str | None = None) -> None:
         self._write(rows, full=False)
         if len(self.log.live()) >= COMPACT_AFTER:
-            self.replace(self.read().orderBy(ordered_by) if ordered_by else self.read())
+            content = self._current()
+            self.replace(content.orderBy(ordered_by) if ordered_by else content)
+
+    def _current(self) -> DataFrame:
+        return self._scan(self.log.live())
 
     def _write(self, rows: DataFrame, full: bool) -> str:
         self._schema = self._schema or rows.schema
@@ -78,7 +87,8 @@ class Table:
 class KeyedTable(Table):
     """A table with one row per `key`, into which changed rows are merged.
 
-    A merge writes only the rows it changes; reading lets the newest commit win for each key.
+    A merge writes only the rows it changes; reading lets the newest commit win for each key. If the
+    table has a column `REMOVED`, a row in which that is true takes its key out of the table.
     """
 
     def __init__(
@@ -92,15 +102,9 @@ class KeyedTable(Table):
         self.key = list(key)
 
     def read(self) -> DataFrame:
-        """Return the current row of every key."""
-        paths = self.log.live()
-        base = self._scan(paths[:1])
-        if len(paths) <= 1:
-            return base
-        changes = self._scan(paths[1:]).select("*", _commit())
-        newest = latest_per_key(changes, self.key, ["_commit"]).drop("_commit")
-        untouched = base.join(broadcast_if_few(changes.select(*self.key)), self.key, "left_anti")
-        return untouched.unionByName(newest).select(*base.columns)
+        """Return the current row of every key that isn't removed."""
+        rows = self._current()
+        return rows.where(~F.col(REMOVED)).drop(REMOVED) if REMOVED in rows.columns else rows
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace `rows`, which hold each key at most once."""
@@ -109,7 +113,8 @@ class KeyedTable(Table):
     def upsert_newer(self, rows: DataFrame, version: Sequence[str]) -> None:
         """Upsert the rows whose `version` columns sort after those stored for their key.
 
-        Late and repeated rows therefore change nothing. A null version is older than any other.
+        Late and repeated rows therefore change nothing, nor do they bring back a removed key. A
+        null version is older than any other.
         """
         if self.exists():
             written = self._scan(self.log.live()).select(*self.key, *version, _commit())
@@ -122,3 +127,18 @@ class KeyedTable(Table):
                 .select(*rows.columns)
             )
         self.upsert(rows)
+
+    def _current(self) -> DataFrame:
+        paths = self.log.live()
+        base = self._scan(paths[:1])
+        if len(paths) <= 1:
+            return base
+        changes = self._scan(paths[1:]).select("*", _commit())
+        newest = latest_per_key(changes, self.key, ["_commit"]).drop("_commit")
+        untouched = base.join(broadcast_if_few(changes.select(*self.key)), self.key, "left_anti")
+        return untouched.unionByName(newest).select(*base.columns)
+
+    def _write(self, rows: DataFrame, full: bool) -> str:
+        for column in self.key:
+            rows = rows.withMetadata(column, KEY_MARK)
+        return super()._write(rows, full)

@@ -16,6 +16,7 @@ from wikiops.operators.ordering import latest_per_key
 from wikiops.operators.pruning import sieve, within_range
 from wikiops.plans.rewrites.tasks import CLOSED_CASE_SUMMARY
 from wikiops.sinks.output import Destination, Output
+from wikiops.sinks.tables import REMOVED
 from wikiops.sources.snapshot import Source, open_snapshot
 from wikiops.streaming.microbatches import follow
 
@@ -55,11 +56,12 @@ def stream_case_cleanup(
 
 
 def _open_edits(events: DataFrame) -> DataFrame:
-    """Return each page's latest event, with the ``new_text`` it calls for or else null."""
+    """Return each page's latest event, with the ``new_text`` it calls for or else as removed."""
     text = F.col("draft_text")
     fix = let(disable_categories(text), lambda fixed: F.when(fixed != text, fixed))
     latest = latest_per_key(events, ["page_id"], EVENT_ORDER)
-    return latest.withColumn("new_text", fix).drop("draft_text")
+    planned = latest.withColumn("new_text", fix).drop("draft_text")
+    return planned.withColumn(REMOVED, F.isnull("new_text"))
 
 
 def stream_draft_fixes(
@@ -82,7 +84,7 @@ def stream_draft_fixes(
     out = Output(spark, output)
     fixes = out.keyed_table("draft_fixes", ["page_id"], _open_edits(events).schema)
     follow(events, lambda batch: fixes.upsert_newer(_open_edits(batch), EVENT_ORDER), out, every)
-    return fixes.read().where("new_text IS NOT NULL").drop(*EVENT_ORDER)
+    return fixes.read().drop(*EVENT_ORDER)
 
 
 def _plan_resets(saves: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from wikiops.operators.ordering import latest_per_key
 from wikiops.operators.pruning import sieve
 from wikiops.operators.texts import with_text
 from wikiops.sinks.output import Destination, Output
+from wikiops.sinks.tables import REMOVED
 from wikiops.sources.snapshot import Snapshot, Source, open_snapshot
 from wikiops.streaming.microbatches import follow
 
@@ -19,7 +20,7 @@ def _snapshot_rows(wiki: Snapshot) -> DataFrame:
         "page_title",
         "page_latest AS rev_id",
         "page_text",
-        "false AS deleted",
+        f"false AS {REMOVED}",
         "CAST(NULL AS timestamp_ltz) AS rc_timestamp",
         "CAST(NULL AS bigint) AS rc_id",
     )
@@ -28,7 +29,7 @@ def _snapshot_rows(wiki: Snapshot) -> DataFrame:
 def _after_snapshot(events: DataFrame, page: DataFrame) -> DataFrame:
     """Drop the saves that the snapshot already reflects."""
     known = sieve(page, "page_id", events.select("page_id")).select("page_id", "page_latest")
-    is_news = "deleted OR page_latest IS NULL OR rev_id > page_latest"
+    is_news = f"{REMOVED} OR page_latest IS NULL OR rev_id > page_latest"
     return events.join(known, "page_id", "left").where(is_news).drop("page_latest")
 
 
@@ -51,7 +52,7 @@ def stream_page_upserts(
             "rc_title AS page_title",
             "rc_this_oldid AS rev_id",
             "rc_text AS page_text",
-            "deleted",
+            f"deleted AS {REMOVED}",
             *EVENT_ORDER,
         )
     )
@@ -66,5 +67,4 @@ def stream_page_upserts(
 
     follow(events, merge, out, every)
     origin = F.expr("if(rc_id IS NULL, 'snapshot', 'feed')")
-    remaining = pages.read().where("NOT deleted")
-    return remaining.withColumn("origin", origin).drop("deleted", *EVENT_ORDER)
+    return pages.read().withColumn("origin", origin).drop(*EVENT_ORDER)

@@ -11,6 +11,7 @@ from wikiops.operators.pending import CHANGE, compared_revisions, no_net_change,
 from wikiops.operators.pruning import near_ids, sieve, within_range
 from wikiops.plans.review.pending import ACCEPT_REASON
 from wikiops.sinks.output import Destination, Output
+from wikiops.sinks.tables import REMOVED
 from wikiops.sources.snapshot import Source, open_snapshot
 from wikiops.streaming.microbatches import follow
 
@@ -20,7 +21,7 @@ SPELL_GAP = timedelta(minutes=30)
 SPELL = ["page_id", "first_polled"]
 SPELLS = (
     "page_id bigint, first_polled timestamp_ltz, last_polled timestamp_ltz, polls bigint, "
-    "revisions bigint, zero_size_polls bigint"
+    f"revisions bigint, zero_size_polls bigint, {REMOVED} boolean"
 )
 
 
@@ -53,10 +54,9 @@ def stream_pending_spells(
 ) -> DataFrame:
     """Track the spells for which each page stays in the pending queue.
 
-    Logs each poll once in ``polls`` and keeps the table ``spells``. A late poll can join two
-    spells; the one that is absorbed stays behind as an empty marker. Returns ``page_id``,
-    ``first_polled``, ``last_polled`` and the numbers of ``polls``, ``revisions`` and
-    ``zero_size_polls``.
+    Logs each poll once in ``polls`` and keeps the table ``spells``, in which a late poll can join
+    two spells into one. Returns ``page_id``, ``first_polled``, ``last_polled`` and the numbers of
+    ``polls``, ``revisions`` and ``zero_size_polls``.
     """
     stream = open_snapshot(spark, source).stream("pending_changes").drop("stable_revid")
     out = Output(spark, output)
@@ -65,12 +65,13 @@ def stream_pending_spells(
     def merge(batch: DataFrame) -> None:
         polls.append_events(batch, ["polled_at", "page_id"])
         if spells.exists():
-            spells.upsert(_revised_spells(batch, polls.read(), spells.read()))
+            found = _revised_spells(batch, polls.read(), spells.read())
         else:
-            spells.upsert(find_spells(polls.read()))
+            found = find_spells(polls.read())
+        spells.upsert(found.withColumn(REMOVED, F.isnull("polls")))
 
     follow(stream, merge, out, every)
-    return spells.read().where("polls IS NOT NULL")
+    return spells.read()
 
 
 def find_spells(polls: DataFrame) -> DataFrame:
@@ -101,7 +102,10 @@ def find_spells(polls: DataFrame) -> DataFrame:
 
 
 def _revised_spells(batch: DataFrame, polls: DataFrame, spells: DataFrame) -> DataFrame:
-    """Redo the stretch of each page's polls that `batch` can affect, voiding absorbed spells."""
+    """Redo the stretch of each page's polls that `batch` can affect.
+
+    A stored spell that has become part of another is returned with nothing but its key.
+    """
     reach = batch.groupBy("page_id").agg(
         F.min("polled_at").alias("since"), F.max("polled_at").alias("until")
     )
