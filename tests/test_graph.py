@@ -61,7 +61,7 @@ def test_components_with_a_long_path_and_a_hub(spark):
     for node in range(455):
         if node not in expected:
             members = reach(both_ways, node)
-            expected |= {member: (member, node, len(members)) for member in members}
+            expected |= {member: (member, node, len(members), node == 100) for member in members}
 
     found = connected_components(spark.range(455), table(spark, edges))
 
@@ -98,6 +98,7 @@ def test_members_count_once_per_root(spark):
 
 def test_article_rank_equals_plain_power_iteration(spark, awkward, monkeypatch):
     monkeypatch.setattr(pagerank_module, "LINKS_PER_ROW", 2)
+    monkeypatch.setattr(pagerank_module, "LINKS_PER_PARTITION", 3)
     tagged = {page: tag for page, _, tag in tally(specified(awkward, "articles"))}
     edges = list(tally(specified(awkward, "article_links")))
     targets = {page: [dst for src, dst in edges if src == page] or tagged for page in tagged}

@@ -1,10 +1,12 @@
 """Properties of the physical plans that keep the jobs affordable on a large wiki."""
 
 import re
+from functools import partial
 
 import pytest
 
 from wikiops.catalog import JOBS
+from wikiops.operators.lookups import flag_listed, keep_listed
 from wikiops.operators.pruning import near_ids, within_range
 from wikiops.plans.maintenance import ROUTINES
 from wikiops.plans.reports.ranked import REPORTS
@@ -60,3 +62,19 @@ def test_a_batchs_ranges_reach_the_parquet_reader(spark, sample, plan, prune):
     lookup = prune(Snapshot(spark, sample).revision, "rev_id", spark.range(0, 200_000, 100_000))
     pushed = plan(lookup).partition("PushedFilters")[2]
     assert "GreaterThanOrEqual(rev_id,0)" in pushed and "LessThanOrEqual(rev_id,100000)" in pushed
+
+
+@pytest.mark.parametrize("look_up", [keep_listed, partial(flag_listed, name="listed")])
+def test_a_hot_key_is_split_even_against_an_aggregated_list(spark, plan, settings, look_up):
+    settings(
+        {
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+        }
+    )
+    rows = spark.range(60_000, numPartitions=8).selectExpr("id", "if(id % 2 = 0, 7, id) AS key")
+    found = look_up(rows, "key", spark.range(1000).selectExpr("id DIV 2"))
+
+    found.collect()
+
+    assert "SortMergeJoin(skew=true)" in plan(found)

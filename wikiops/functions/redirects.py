@@ -7,7 +7,7 @@ from operator import eq
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wikiops.functions.expressions import WHITE_SPACE, ColumnOrName, Rewrite, first_case
+from wikiops.functions.expressions import WHITE_SPACE, ColumnOrName, Rewrite, first_case, let
 from wikiops.functions.titles import same_letters, stored_title
 
 # The triage tag that holds the beginning of a page's text.
@@ -100,4 +100,5 @@ def matching_rule(
     title: Column, target: Column, rules: Sequence[TitleRule] = TITLE_RULES
 ) -> Column:
     """The label of the first rule that accepts the pair, else null. Rules never combine."""
-    return first_case((rule.holds(title, target), rule.label) for rule in rules)
+    # Binding the title keeps Spark from generating one method for all rules, too long to compile.
+    return let(title, lambda t: first_case((rule.holds(t, target), rule.label) for rule in rules))

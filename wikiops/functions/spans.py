@@ -34,9 +34,14 @@ def rewrite_outside(text: Column, protected: str, rewrite: Rewrite) -> Column:
     The rewrite sees each span as one neutral character, so its patterns can look past a span. The
     text is left as it is if spans are nested, or if the rewrite would drop or copy one.
     """
-    spans = F.regexp_extract_all(text, F.lit(_hidden(protected)), 0)
-    rewritten = let(
-        mask_spans(text, protected),
-        lambda masked: F.when(~masked.rlike(protected), rewrite(masked)),
-    )
-    return F.coalesce(let(spans, lambda found: _restore_spans(rewritten, found)), text)
+
+    def rewrite_around(spans: Column) -> Column:
+        plain = F.size(spans) == 0
+        rewritten = let(
+            F.when(plain, text).otherwise(mask_spans(text, protected)),
+            lambda masked: F.when(plain | ~masked.rlike(protected), rewrite(masked)),
+        )
+        return _restore_spans(rewritten, spans)
+
+    found = F.regexp_extract_all(text, F.lit(_hidden(protected)), 0)
+    return F.coalesce(let(found, rewrite_around), text)

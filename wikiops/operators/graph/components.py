@@ -14,20 +14,23 @@ from wikiops.scratch import Saved, materialize
 
 
 def _with_sizes(labelled: DataFrame) -> DataFrame:
-    """Turn (``node``, ``label``) into (``node``, ``component``, ``size``)."""
+    """Turn (``node``, ``label``) into (``node``, ``component``, ``size``, ``largest``)."""
     members = materialize(labelled)
     groups = members.groupBy("label").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
-    return members.join(skew_ready(groups), "label").select("node", "component", "size")
+    largest = groups.selectExpr("min_by(component, (-size, component))").scalar()
+    ranked = groups.withColumn("largest", F.col("component") == largest)
+    return members.join(skew_ready(ranked), "label").drop("label")
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Return (``node``, ``component``, ``size``) for the single column of `nodes`.
+    """Return (``node``, ``component``, ``size``, ``largest``) for the single column of `nodes`.
 
-    Direction is ignored, and a component is named after its smallest node. Each step merges every
-    node into a leader among its neighbours, which shrinks the graph by a constant factor
-    (randomised contraction; Boegeholz, Brand and Todor, 2020).
+    Direction is ignored. A component is named after its smallest node, which also decides a tie for
+    being the largest. Each step merges every node into the leader of its leading neighbour, which
+    shrinks the graph by a constant factor (randomised contraction; Bögeholz, Brand and Todor,
+    "In-database connected component analysis", 2020).
     """
     graph = Saved(edges.select("src", "dst").where("src != dst"))
     merges = []
@@ -46,7 +49,8 @@ def _leaders(edges: DataFrame, step: int) -> DataFrame:
 
     preferred = F.when(priority("src") < priority("dst"), F.col("src")).otherwise(F.col("dst"))
     offers = edges.select(F.explode(F.array("src", "dst")).alias("node"), preferred.alias("label"))
-    return offers.groupBy("node").agg(F.min_by("label", priority("label")).alias("label"))
+    nearest = offers.groupBy("node").agg(F.min_by("label", priority("label")).alias("label"))
+    return _relabelled(skew_ready(nearest), nearest)
 
 
 def _with_end_labels(edges: DataFrame, labels: DataFrame) -> DataFrame:
@@ -92,7 +96,7 @@ def cyclic_components(edges: DataFrame) -> DataFrame:
         found.append(kept.rows.where("above = below").selectExpr("src AS node", "above AS label"))
         remaining = kept.rows.where("above != below").select("src", "dst")
         count = kept.measures["undecided"]
-    return _with_sizes(reduce(DataFrame.union, found).distinct())
+    return _with_sizes(reduce(DataFrame.union, found).distinct()).drop("largest")
 
 
 def _trimmed(edges: DataFrame, count: int) -> DataFrame:

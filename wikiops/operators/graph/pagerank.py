@@ -1,13 +1,17 @@
 """PageRank."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wikiops.operators.tuning import skew_ready
-from wikiops.scratch import Saved, materialize
+from wikiops.scratch import Saved
 
 # A node's links are packed into rows of about this many, so a hub is many rows and not one.
 LINKS_PER_ROW = 1024
+# A partition is worth having for this many links. A node with more is a hub and gets several.
+LINKS_PER_PARTITION = 100_000
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -18,10 +22,15 @@ def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float
 
     A score is a floor that all nodes have plus the damped inflow along links. Scores always sum to
     the number of nodes, so the floor follows from the total inflow, and an iteration is one join
-    and one aggregate.
+    and one aggregate. The links stay partitioned for that join, except for those of hubs.
     """
     node_count = max(nodes.count(), 1)
-    links = materialize(_packed_links(materialize(edges)))
+    graph = Saved(edges)
+    packed = Saved(_packed_links(graph.rows), most=F.max("degree"))
+    is_hub = F.col("degree") > LINKS_PER_PARTITION
+    settled = _cached_by_node(packed.rows.where(~is_hub), graph.count)
+    has_hubs = (packed.measures["most"] or 0) > LINKS_PER_PARTITION
+    links = [settled, packed.rows.where(is_hub)] if has_hubs else [settled]
     floor, inflow = 1.0, None
 
     def scored(rows: DataFrame) -> DataFrame:
@@ -31,15 +40,27 @@ def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float
         return rows.join(inflow.rows, "node", "left").withColumn("score", score)
 
     for _ in range(iterations):
-        shares = scored(links).selectExpr("explode(targets) AS node", "score / degree AS share")
-        received = shares.groupBy("node").agg(F.sum("share").alias("inflow"))
+        received = (
+            reduce(DataFrame.union, map(scored, links))
+            .selectExpr("explode(targets) AS node", "score / degree AS share")
+            .groupBy("node")
+            .agg(F.sum("share").alias("inflow"))
+        )
         previous, inflow = inflow, Saved(received, total=F.sum("inflow"))
         floor = 1.0 - damping * (inflow.measures["total"] or 0.0) / node_count
         if previous:
             previous.discard()
+    settled.unpersist()
     return scored(nodes.toDF("node")).select("node", "score")
 
 
+def _cached_by_node(saved_links: DataFrame, link_count: int) -> DataFrame:
+    """Partition and sort links for joins on ``node``; a lost partition is read again."""
+    most = int(saved_links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = min(most, link_count // LINKS_PER_PARTITION + 1)
+    return saved_links.repartition(partitions, "node").sortWithinPartitions("node").persist()
+
+
 def _packed_links(edges: DataFrame) -> DataFrame:
     """Return (``node``, ``degree``, ``targets``), which is far less to join than single edges."""
     degrees = skew_ready(edges.groupBy("src").agg(F.count("*").alias("degree")))

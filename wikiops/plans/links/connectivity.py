@@ -27,9 +27,8 @@ def article_islands(spark: SparkSession, source: Source) -> DataFrame:
     the ``mainland``, the largest island.
     """
     nodes, edges = _article_graph(open_snapshot(spark, source))
-    islands = connected_components(nodes, edges).toDF("page_id", "island_id", "island_size")
-    largest = islands.selectExpr("min_by(island_id, struct(-island_size, island_id))")
-    return islands.withColumn("mainland", F.col("island_id") == largest.scalar())
+    islands = connected_components(nodes, edges)
+    return islands.toDF("page_id", "island_id", "island_size", "mainland")
 
 
 def link_distance_from_main_page(
