@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wikiops.functions.expressions import ColumnOrName
+from wikiops.operators.pruning import sieve
 from wikiops.scratch import Saved
 
 # The most rows of one key that `with_preceding` gives to one task.
@@ -69,7 +70,8 @@ def with_preceding(
         return F.last("_value", ignorenulls=True).over(earlier)
 
     handed_on = (
-        blocked.groupBy(*block)
+        (_spanning_blocks(blocked, key[0]) if key else blocked)
+        .groupBy(*block)
         .agg(F.max_by("_value", F.when(F.isnotnull("_value"), F.col("_serial"))).alias("_value"))
         .select(*block, nearest_before(key, "_block").alias("_handed_on"))
         .where(F.isnotnull("_handed_on"))
@@ -79,3 +81,9 @@ def with_preceding(
         .join(handed_on, block, "left")
         .select(*rows.columns, F.coalesce("_nearby", "_handed_on").alias(name))
     )
+
+
+def _spanning_blocks(blocked: DataFrame, column: str) -> DataFrame:
+    """Drop most rows whose value in `column` lies in one block, and so hands nothing on."""
+    spread = blocked.groupBy(column).agg(F.expr("min(_block) < max(_block) AS spanning"))
+    return sieve(blocked, column, spread.where("spanning").select(column))

@@ -13,6 +13,7 @@ from wikiops.conventions import CONTAINER_CATEGORIES
 from wikiops.operators.categories import page_memberships, subcategory_links
 from wikiops.operators.links import links_to
 from wikiops.operators.pages import articles
+from wikiops.operators.pruning import sieve
 from wikiops.scratch import materialize
 from wikiops.sources.snapshot import Snapshot, Source, open_snapshot
 
@@ -87,6 +88,15 @@ def _category_clues(wiki: Snapshot) -> DataFrame:
     return wiki.categorylinks.selectExpr("cl_from AS page_id", "concat('category:', cl_to) AS clue")
 
 
+def _link_clues(wiki: Snapshot, page_ids: DataFrame) -> DataFrame:
+    """Return the clues that at least the pages in `page_ids` get from links in either direction."""
+    their_links = sieve(wiki.pagelinks, "pl_from", page_ids)
+    outgoing = links_to(articles(wiki.page), wiki.linktarget, their_links, selective=False)
+    incoming = links_to(sieve(wiki.page, "page_id", page_ids), wiki.linktarget, wiki.pagelinks)
+    neighbours = outgoing.union(incoming.select("dst", "src")).where("src != dst")
+    return neighbours.selectExpr("src AS page_id", "concat('page:', dst) AS clue")
+
+
 def _lessons(wiki: Snapshot, filed: DataFrame) -> DataFrame:
     """Return a (``subcategory``, ``clue``) row for each time that the two are seen together.
 
@@ -124,13 +134,9 @@ def _votes(lessons: DataFrame, branches: DataFrame) -> DataFrame:
 
 def _suggest(wiki: Snapshot, pages: DataFrame, branches: DataFrame, filed: DataFrame) -> DataFrame:
     """Learn from `filed` and pick a subcategory for each page and container in `pages`."""
-    neighbours = links_to(articles(wiki.page), wiki.linktarget, wiki.pagelinks, selective=False)
-    link_clues = neighbours.where("src != dst").selectExpr(
-        "stack(2, src, concat('page:', dst), dst, concat('page:', src)) AS (page_id, clue)"
-    )
-    clues = pages.join(_category_clues(wiki).union(link_clues), "page_id").unionByName(
-        pages.withColumn("clue", F.lit(COMMON_CLUE))
-    )
+    offered = _category_clues(wiki).union(_link_clues(wiki, pages.select("page_id")))
+    common = pages.withColumn("clue", F.lit(COMMON_CLUE))
+    clues = pages.join(offered, "page_id").unionByName(common)
     winner = "min_by(struct(subcategory, clues), struct(-score, subcategory))"
     return (
         clues.join(materialize(_votes(_lessons(wiki, filed), branches)), ["container", "clue"])

@@ -43,19 +43,16 @@ def check_snapshot_references(spark: SparkSession, source: Source) -> DataFrame:
 def _check_key(wiki: Snapshot, key: tuple[str, str]) -> DataFrame:
     """Check all columns that refer to `key` with one aggregate over their ids and its own."""
     occurrences = [
-        wiki.table(table).selectExpr(f"{column} AS id", f"'{column}' AS found_in")
-        for table, column in FOREIGN_KEYS[key]
+        wiki.table(table).selectExpr(f"{column} AS id", f"{place} AS place")
+        for place, (table, column) in enumerate([key, *FOREIGN_KEYS[key]])
     ]
-    owners = wiki.table(key[0]).selectExpr(f"{key[1]} AS id", "'' AS found_in")
     columns = [column for _, column in FOREIGN_KEYS[key]]
+    counts = [F.expr(f"count_if(place = {n}) AS {column}") for n, column in enumerate(columns, 1)]
     per_id = (
-        reduce(DataFrame.union, occurrences, owners)
+        reduce(DataFrame.union, occurrences)
         .where("id IS NOT NULL")
         .groupBy("id")
-        .agg(
-            F.expr("bool_and(found_in != '') AS absent"),
-            *(F.expr(f"count_if(found_in = '{column}') AS {column}") for column in columns),
-        )
+        .agg(F.expr("min(place) > 0 AS absent"), *counts)
     )
     tallies = [
         F.struct(

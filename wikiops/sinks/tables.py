@@ -48,14 +48,17 @@ class Table:
         """Make `rows` the whole content and return them as written."""
         return self._scan([self._write(rows, full=True)])
 
-    def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
+    def append_new(
+        self, rows: DataFrame, key: Sequence[str], span: DataFrame | None = None
+    ) -> None:
         """Append those of `rows`, which hold each `key` once, whose key the table doesn't hold yet.
 
         Only stored rows in the range of the first key column are read, so put first a column that
-        grows with time.
+        grows with time. If `rows` are costly, pass as `span` a single column that covers the range.
         """
         if self.exists():
-            stored = within_range(self.read(), key[0], rows.select(key[0]))
+            span = rows.select(key[0]) if span is None else span
+            stored = within_range(self.read(), key[0], span)
             rows = rows.join(stored, list(key), "left_anti").select(*rows.columns)
         self._append(rows, ordered_by=key[0])
 

@@ -26,11 +26,16 @@ def _snapshot_rows(wiki: Snapshot) -> DataFrame:
     )
 
 
-def _after_snapshot(events: DataFrame, page: DataFrame) -> DataFrame:
-    """Drop the saves that the snapshot already reflects."""
-    known = sieve(page, "page_id", events.select("page_id")).select("page_id", "page_latest")
-    is_news = f"{REMOVED} OR page_latest IS NULL OR rev_id > page_latest"
-    return events.join(known, "page_id", "left").where(is_news).drop("page_latest")
+def _after_snapshot(events: DataFrame, page: DataFrame, newest_rev_id: int | None) -> DataFrame:
+    """Drop the saves that the snapshot already reflects.
+
+    Only saves up to the snapshot's newest revision are looked up, and the feed soon outgrows those.
+    """
+    doubtful = (~F.col(REMOVED) & (F.col("rev_id") <= F.lit(newest_rev_id))).eqNullSafe(True)
+    suspects = events.where(doubtful)
+    known = sieve(page, "page_id", suspects.select("page_id")).select("page_id", "page_latest")
+    cleared = suspects.join(known, "page_id", "left").where("(rev_id <= page_latest) IS NOT TRUE")
+    return events.where(~doubtful).unionByName(cleared.drop("page_latest"))
 
 
 def stream_page_upserts(
@@ -60,10 +65,11 @@ def stream_page_upserts(
     pages = out.keyed_table("pages", ["page_id"], events.schema)
     if not pages.exists():
         pages.replace(_snapshot_rows(wiki))
+    newest_rev_id = wiki.page.select(F.max("page_latest")).first()[0]
 
     def merge(batch: DataFrame) -> None:
-        latest = latest_per_key(_after_snapshot(batch, wiki.page), ["page_id"], EVENT_ORDER)
-        pages.upsert_newer(latest, EVENT_ORDER)
+        news = _after_snapshot(batch, wiki.page, newest_rev_id)
+        pages.upsert_newer(latest_per_key(news, ["page_id"], EVENT_ORDER), EVENT_ORDER)
 
     follow(events, merge, out, every)
     origin = F.expr("if(rc_id IS NULL, 'snapshot', 'feed')")

@@ -43,7 +43,7 @@ def stream_pending_accepts(
         wanted = compared_revisions(batch).select("rev_id")
         revision = near_ids(wiki.reopened().revision, "rev_id", wanted)
         accepted = no_net_change(batch, revision).withColumns(verdict)
-        actions.append_new(accepted, ["revid", "stable_revid", "page_id"])
+        actions.append_new(accepted, ["revid", "stable_revid", "page_id"], batch.select("revid"))
 
     follow(changes, merge, out, every)
     return actions.read().select(*CHANGE)

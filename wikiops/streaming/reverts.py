@@ -59,7 +59,7 @@ def stream_quick_reverts(
         logged = log.read()
         edits = Saved(_edits_affected_by(batch, logged))
         found = _pair_with_reverts(edits.rows, logged, known_texts.read())
-        pairs.append_new(found, ["edit_rc_id", "revert_rc_id"])
+        pairs.append_new(found, ["edit_rc_id", "revert_rc_id"], edits.rows.select("rc_id"))
         edits.discard()
 
     follow(stream, merge, out, every)
