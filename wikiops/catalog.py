@@ -82,6 +82,7 @@ from wikiops.plans.rewrites.sweeps import (
     stub_fix_reach,
     sweep_untracked_drafts,
 )
+from wikiops.plans.snapshots.indexing import index_current_texts
 from wikiops.plans.snapshots.loading import load_wiki_snapshot
 from wikiops.plans.snapshots.lookups import check_snapshot_references, fetch_text_by_title
 from wikiops.plans.snapshots.replicas import copy_replica_snapshot, scan_replica_database
@@ -156,6 +157,7 @@ _JOBS = (
     suggest_subcategories,
     evaluate_subcategory_suggestions,
     load_wiki_snapshot,
+    index_current_texts,
     check_snapshot_references,
     fetch_text_by_title,
     scan_replica_database,

@@ -76,6 +76,15 @@ def _run(name: str, options: dict[str, Any]) -> DataFrame:
     return Output(spark, output).table(name).replace(result) if output else result
 
 
+def _show(result: DataFrame, rows: int) -> None:
+    """Print rows as a table or, if they hold page texts, field by field with their line breaks."""
+    if not any(column.endswith(("_text", "body")) for column in result.columns):
+        result.show(rows, truncate=False)
+        return
+    for row in result.take(rows):
+        print(*(f"{column}: {value}" for column, value in row.asDict().items()), "", sep="\n")
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run the job that `arguments` name, print the start of its result and return an exit code."""
     options = vars(build_parser(datetime.now(UTC).date()).parse_args(arguments))
@@ -86,5 +95,5 @@ def main(arguments: Sequence[str] | None = None) -> int:
         result, exit_code = _run(name, options), 0
     except JobsFailed as failure:
         result, exit_code = failure.summary, 1
-    result.show(rows_shown, truncate=False, vertical=len(result.columns) > 5)
+    _show(result, rows_shown)
     return exit_code

@@ -19,6 +19,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def version_stamp(spark: SparkSession, path: str) -> str:
+    """Return the full address, size and modification time of a file or folder, as one text."""
+    system, location = locate(spark, path)
+    status, size = system.getFileStatus(location), system.getContentSummary(location).getLength()
+    return f"{status.getPath().toString()} {size} {status.getModificationTime()}"
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file at `path` unless there is one."""
     system, location = locate(spark, path)

@@ -20,13 +20,14 @@ APPLIED = "applied"
 
 @dataclass(frozen=True)
 class EditTask:
-    """A `rewrite` of the current texts of `pages`, and how its edits are to be saved.
+    """A `rewrite` of the current texts of `pages` in `namespaces`, and how to save its edits.
 
     Pages whose text is missing or hidden are passed over, unless the task `overwrites` them anyway.
     `work_list` names the category that flags the pages, which they leave once they are fixed.
     """
 
     job: str
+    namespaces: Sequence[int]
     pages: DataFrame
     rewrite: Rewrite
     summary: str

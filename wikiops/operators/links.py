@@ -50,7 +50,7 @@ def links_to(
     """Return the links into `pages` as edges (``src``, ``dst``).
 
     An edge comes twice if two link targets share a name. Turn off `selective` when most of the
-    wiki's links lead to `pages`.
+    wiki's links lead to `pages`. Adaptive execution splits the links of a much-linked page.
     """
     targets = link_targets(pages, linktarget).selectExpr("pl_target_id", "page_id AS dst")
     if selective:

@@ -33,7 +33,7 @@ def redirect_candidates(
     """Return the main-namespace redirects in the triage table, with target and last editor.
 
     A redirect whose snippet, current revision or editor is unknown cannot be judged and is left
-    out. No text is read.
+    out. No text is read, and adaptive execution splits the redirects of a prolific editor.
     """
     queue = triage.select(
         F.col("ptrp_page_id").alias("page_id"),

@@ -71,7 +71,7 @@ def _supplied_by_templates(wiki: Snapshot, pages: DataFrame) -> DataFrame:
         "tl_from AS cl_from", "tl_namespace AS page_namespace", "tl_title AS page_title"
     ).join(pages, "cl_from", "left_semi")
     used = wiki.page.join(uses.select(*PAGE_NAME).distinct(), PAGE_NAME)
-    templates = with_text(used, wiki.revision)
+    templates = with_text(used, wiki.current_revisions())
     supplied = F.explode(linked_categories(transcluded_text("page_text"))).alias("cl_to")
     return uses.join(templates.select(*PAGE_NAME, supplied), PAGE_NAME)
 

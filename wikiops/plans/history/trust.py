@@ -6,14 +6,9 @@ from pyspark.sql import functions as F
 from wikiops.conventions import PROJECT, TRUSTED_LIST
 from wikiops.operators.ordering import number_rows, with_preceding
 from wikiops.operators.pages import page_attribute
-from wikiops.operators.redirects import (
-    extract_list,
-    flag_trusted,
-    lists_in_revisions,
-    trusted_names,
-)
+from wikiops.operators.redirects import extract_list, flag_trusted, lists_in_revisions
 from wikiops.plans.history.pages import HISTORY_ORDER
-from wikiops.plans.redirects.triage import triaged
+from wikiops.plans.redirects.triage import triaged, trusted_editors
 from wikiops.scratch import materialize
 from wikiops.sources.snapshot import Source, open_snapshot
 
@@ -71,7 +66,7 @@ def redirects_trusted_when_saved(spark: SparkSession, source: Source) -> DataFra
     wiki = open_snapshot(spark, source)
     list_page_id = page_attribute(wiki.page, PROJECT, TRUSTED_LIST, "page_id")
     versions = wiki.revision.where(F.col("rev_page") == list_page_id)
-    redirects = flag_trusted(triaged(wiki), trusted_names(wiki.page, wiki.revision)).selectExpr(
+    redirects = flag_trusted(triaged(wiki), trusted_editors(wiki)).selectExpr(
         "page_id", "user_name", "saved_at", "trusted AS trusted_now"
     )
     listed = lists_in_revisions(versions).selectExpr(

@@ -20,7 +20,7 @@ def resolve_redirect_chains(spark: SparkSession, source: Source) -> DataFrame:
     """
     wiki = open_snapshot(spark, source)
     redirects = scope_pages(wiki.page, [MAIN], redirect=True)
-    targets = sieve(wiki.revision, "rev_id", redirects.select("page_latest")).select(
+    targets = sieve(wiki.current_revisions(MAIN), "rev_id", redirects.select("page_latest")).select(
         F.col("rev_id").alias("page_latest"), markup_target("rev_text").alias("target")
     )
     destinations = scope_pages(wiki.page, [MAIN]).selectExpr(

@@ -5,7 +5,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wikiops.conventions import UNREVIEWED
+from wikiops.conventions import PROJECT, UNREVIEWED
 from wikiops.operators.redirects import (
     classify_redirects,
     judge_redirects,
@@ -22,9 +22,14 @@ def triaged(wiki: Snapshot) -> DataFrame:
     return redirect_candidates(wiki.page, wiki.triage, wiki.revision, wiki.actor)
 
 
+def trusted_editors(wiki: Snapshot) -> DataFrame:
+    """Return each ``user_name`` on the snapshot's trusted list."""
+    return trusted_names(wiki.page, wiki.current_revisions(PROJECT))
+
+
 def judged(wiki: Snapshot) -> DataFrame:
     """Return the triaged redirects with the patrol's verdict on each, reviewed or not."""
-    return judge_redirects(triaged(wiki), trusted_names(wiki.page, wiki.revision))
+    return judge_redirects(triaged(wiki), trusted_editors(wiki))
 
 
 def triaged_redirects(spark: SparkSession, source: Source) -> DataFrame:

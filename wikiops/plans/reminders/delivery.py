@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wikiops.conventions import DEFAULT_RUN_DATE, USER_TALK
+from wikiops.conventions import DEFAULT_RUN_DATE, USER, USER_TALK
 from wikiops.functions.schedules import first_run_date, issued_entries
 from wikiops.operators.pages import page_directory, scope_pages
 from wikiops.operators.pruning import sieve
@@ -30,7 +30,7 @@ POST_SUMMARY = "Task 68: Post scheduled reminder"
 
 def _due_messages(wiki: Snapshot, run_date: date, once_per_user: bool) -> DataFrame:
     optins = template_users(wiki.templatelinks, wiki.page, distinct=once_per_user)
-    entries = explode_schedule(user_schedules(wiki.page, optins), wiki.revision)
+    entries = explode_schedule(user_schedules(wiki.page, optins), wiki.current_revisions(USER))
     due = due_on(entries, run_date).join(optins, "user_name")
     return compose_messages(due.select("optin_page_id", "pos", "user_name", "reminder"), run_date)
 
@@ -77,7 +77,8 @@ def append_talk_messages(
     and ``new_text`` for the pages that got a message.
     """
     wiki = open_snapshot(spark, source)
-    current = with_text(page_directory(scope_pages(wiki.page, [USER_TALK])), wiki.revision)
+    existing = page_directory(scope_pages(wiki.page, [USER_TALK]))
+    current = with_text(existing, wiki.current_revisions(USER_TALK))
     talk_pages = append_messages(current, _due_messages(wiki, run_date, once_per_user))
     if not dry_run:
         talk_pages = Output(spark, output).table("talk_pages").replace(talk_pages)

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wikiops.conventions import DEFAULT_RUN_DATE
+from wikiops.conventions import DEFAULT_RUN_DATE, USER
 from wikiops.functions.schedules import schedule_length
 from wikiops.functions.titles import display_title
 from wikiops.operators.lookups import flag_listed
@@ -28,7 +28,7 @@ def explode_reminder_schedules(
     `run_date`: 'past', 'due', 'future', or 'malformed' for an entry that can never fire.
     """
     wiki = open_snapshot(spark, source)
-    entries = explode_schedule(schedule_pages(wiki.page), wiki.revision)
+    entries = explode_schedule(schedule_pages(wiki.page), wiki.current_revisions(USER))
     state = (
         F.when(F.expr("due_date IS NULL OR reminder IS NULL"), "malformed")
         .when(F.col("due_date") < run_date, "past")
@@ -49,7 +49,7 @@ def reminder_subscribers(spark: SparkSession, source: Source) -> DataFrame:
     optins = template_users(wiki.templatelinks, wiki.page)
     state = F.when(F.isnull("page_text"), "unreadable").when(F.isnull("entries"), "invalid")
     schedules = (
-        with_text(user_schedules(wiki.page, optins), wiki.revision)
+        with_text(user_schedules(wiki.page, optins), wiki.current_revisions(USER))
         .withColumn("entries", schedule_length(F.col("page_text")))
         .select("user_name", state.otherwise("ok").alias("schedule"), "entries")
     )

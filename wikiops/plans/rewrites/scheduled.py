@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wikiops.conventions import NOTICEBOARD, SANDBOX, SANDBOX_BASELINE
 from wikiops.functions.cases import releasable_holds
-from wikiops.operators.edits import APPLIED, CONFLICT, apply_edits, plan_edits, preview
+from wikiops.operators.edits import APPLIED, CONFLICT, apply_edits, preview
 from wikiops.plans.rewrites.tasks import (
     closed_case_task,
     draft_category_task,
@@ -115,7 +115,7 @@ def preview_edits(spark: SparkSession, source: Source) -> DataFrame:
     Returns ``page_id``, ``job``, ``title``, ``old_text``, ``new_text`` and ``size_change``.
     """
     wiki = open_snapshot(spark, source)
-    return preview(plan_edits(scheduled_tasks(wiki), wiki.revision))
+    return preview(planned_edits(wiki, *scheduled_tasks(wiki), check_feed=False))
 
 
 def apply_page_edits(
@@ -129,12 +129,13 @@ def apply_page_edits(
     """
     wiki = open_snapshot(spark, source)
     edits = planned_edits(wiki, *scheduled_tasks(wiki)).drop("old_text")
+    texts = wiki.current_revisions()
     if dry_run:
-        return apply_edits(wiki.page, wiki.revision, edits)
+        return apply_edits(wiki.page, texts, edits)
     out, edits = Output(spark, output), materialize(edits)
     page_texts, *_ = run_together(
         spark,
-        lambda: out.table("page_texts").replace(apply_edits(wiki.page, wiki.revision, edits)),
+        lambda: out.table("page_texts").replace(apply_edits(wiki.page, texts, edits)),
         lambda: out.table("conflicts").replace(_having_status(edits, CONFLICT)),
         lambda: _record_edits(edits, out),
     )

@@ -7,7 +7,7 @@ from wikiops.conventions import CATEGORIZED_DRAFTS, DRAFT, MAIN, USER
 from wikiops.functions.category_links import DISABLED_SPAN, disable_categories, wrapped_runs
 from wikiops.functions.spans import mask_spans, rewrite_outside
 from wikiops.operators.categories import member_ids
-from wikiops.operators.edits import per_task, plan_edits
+from wikiops.operators.edits import per_task
 from wikiops.operators.graph.rollup import sum_over_reach
 from wikiops.operators.graph.search import distances
 from wikiops.operators.links import transclusions
@@ -15,7 +15,12 @@ from wikiops.operators.lookups import keep_listed
 from wikiops.operators.pages import scope_pages
 from wikiops.operators.texts import with_text
 from wikiops.operators.tuning import with_computed
-from wikiops.plans.rewrites.tasks import closed_case_task, draft_category_task, stub_name_task
+from wikiops.plans.rewrites.tasks import (
+    closed_case_task,
+    draft_category_task,
+    planned_edits,
+    stub_name_task,
+)
 from wikiops.scratch import materialize
 from wikiops.sources.snapshot import Source, open_snapshot
 
@@ -29,9 +34,9 @@ def sweep_untracked_drafts(spark: SparkSession, source: Source) -> DataFrame:
     wiki = open_snapshot(spark, source)
     tracked = member_ids(wiki.categorylinks, CATEGORIZED_DRAFTS)
     drafts = scope_pages(wiki.page, [DRAFT], redirect=False).join(tracked, "page_id", "left_anti")
-    text = F.col("page_text")
+    texts, text = with_text(drafts, wiki.current_revisions(DRAFT)), F.col("page_text")
     return (
-        with_computed(with_text(drafts, wiki.revision), "new_text", disable_categories(text))
+        with_computed(texts, "new_text", disable_categories(text))
         .withColumn("runs", wrapped_runs(text, F.col("new_text")))
         .where("runs > 0")
         .selectExpr("page_id", "page_latest AS base_rev_id", "runs", "new_text")
@@ -53,7 +58,8 @@ def rewrite_outside_protected_spans(
     for each page that changes.
     """
     wiki = open_snapshot(spark, source)
-    pages = with_text(scope_pages(wiki.page, [USER, DRAFT], redirect=False), wiki.revision)
+    scoped = scope_pages(wiki.page, [USER, DRAFT], redirect=False)
+    pages = with_text(scoped, wiki.current_revisions(USER, DRAFT))
     text = F.col("page_text")
     new_text = rewrite_outside(text, protected, lambda t: F.regexp_replace(t, pattern, replacement))
     return (
@@ -81,7 +87,7 @@ def find_repeating_edits(spark: SparkSession, source: Source) -> DataFrame:
     def rerun(edits: DataFrame, text: str, result: str) -> DataFrame:
         return with_computed(edits, result, per_task(tasks, lambda task: task.rewrite(F.col(text))))
 
-    edited = plan_edits(tasks, wiki.revision).where("changed")
+    edited = planned_edits(wiki, *tasks, check_feed=False).where("changed")
     edited_again = rerun(edited, "new_text", "second").where("second != new_text")
     return rerun(edited_again, "second", "third").selectExpr(
         "page_id",

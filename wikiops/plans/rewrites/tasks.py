@@ -8,6 +8,7 @@ from wikiops.conventions import (
     CATEGORIZED_DRAFTS,
     DRAFT,
     NOTICEBOARD,
+    PROJECT,
     SANDBOX,
     SANDBOX_BASELINE,
     TEMPLATE,
@@ -39,6 +40,7 @@ def stub_name_task(wiki: Snapshot) -> EditTask:
     templates = scope_pages(wiki.page, [TEMPLATE])
     return EditTask(
         job="fix_stub_names",
+        namespaces=[TEMPLATE],
         pages=category_members(templates, wiki.categorylinks, BROKEN_STUB_TEMPLATES),
         rewrite=lambda text: set_template_parameter(text, "name", OWN_TITLE),
         summary=STUB_NAME_SUMMARY,
@@ -51,6 +53,7 @@ def draft_category_task(wiki: Snapshot) -> EditTask:
     drafts = scope_pages(wiki.page, [USER, DRAFT], redirect=False)
     return EditTask(
         job="disable_draft_categories",
+        namespaces=[USER, DRAFT],
         pages=category_members(drafts, wiki.categorylinks, CATEGORIZED_DRAFTS),
         rewrite=disable_categories,
         summary=DRAFT_CATEGORY_SUMMARY,
@@ -62,6 +65,7 @@ def closed_case_task(wiki: Snapshot, board: str = NOTICEBOARD) -> EditTask:
     """Lift the archive holds of closed cases on `board` and its subpages."""
     return EditTask(
         job="release_closed_cases",
+        namespaces=[PROJECT],
         pages=project_pages_under(wiki.page, board),
         rewrite=release_holds,
         summary=CLOSED_CASE_SUMMARY,
@@ -74,6 +78,7 @@ def sandbox_task(
     """Put `baseline` in place of whatever `sandbox` and its subpages hold."""
     return EditTask(
         job="reset_sandbox_pages",
+        namespaces=[PROJECT],
         pages=project_pages_under(wiki.page, sandbox),
         rewrite=lambda text: F.lit(baseline),
         summary=SANDBOX_SUMMARY,
@@ -88,7 +93,8 @@ def scheduled_tasks(wiki: Snapshot) -> list[EditTask]:
     return [make(wiki) for make in makers]
 
 
-def planned_edits(wiki: Snapshot, *tasks: EditTask) -> DataFrame:
+def planned_edits(wiki: Snapshot, *tasks: EditTask, check_feed: bool = True) -> DataFrame:
     """Plan the edits of `tasks`, checked against the feed of later changes if there is one."""
-    events = wiki.recentchanges if wiki.has("recentchanges") else None
-    return plan_edits(tasks, wiki.revision, events)
+    events = wiki.recentchanges if check_feed and wiki.has("recentchanges") else None
+    texts = wiki.current_revisions(*(space for task in tasks for space in task.namespaces))
+    return plan_edits(tasks, texts, events)

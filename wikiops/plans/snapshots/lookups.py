@@ -74,5 +74,5 @@ def fetch_text_by_title(spark: SparkSession, source: Source) -> DataFrame:
     """
     wiki = open_snapshot(spark, source)
     requests = wiki.linktarget.toDF("lt_id", "page_namespace", "page_title")
-    found = with_titles(with_text_by_name(requests, wiki.page, wiki.revision))
+    found = with_titles(with_text_by_name(requests, wiki.page, wiki.current_revisions()))
     return found.selectExpr("lt_id", "full_title", "page_id", "page_latest AS rev_id", "page_text")

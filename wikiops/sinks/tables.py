@@ -1,6 +1,7 @@
 """Parquet tables that jobs replace, append to and merge into. Every write is safe to repeat."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,9 +45,9 @@ class Table:
         """Return the table as it is now; later writes don't change the DataFrame."""
         return self._current()
 
-    def replace(self, rows: DataFrame) -> DataFrame:
+    def replace(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Make `rows` the whole content and return them as written."""
-        return self._scan([self._write(rows, full=True)])
+        return self._scan([self._write(rows, full=True, partition_by=partition_by)])
 
     def append_new(
         self, rows: DataFrame, key: Sequence[str], span: DataFrame | None = None
@@ -75,9 +76,9 @@ class Table:
     def _current(self) -> DataFrame:
         return self._scan(self.log.live())
 
-    def _write(self, rows: DataFrame, full: bool) -> str:
+    def _write(self, rows: DataFrame, full: bool, partition_by: str | None = None) -> str:
         self._schema = self._schema or rows.schema
-        return self.log.commit(rows.write.parquet, full)
+        return self.log.commit(partial(rows.write.parquet, partitionBy=partition_by), full)
 
     def _scan(self, paths: list[str]) -> DataFrame:
         if self._schema:
@@ -141,7 +142,7 @@ class KeyedTable(Table):
         untouched = base.join(broadcast_if_few(changes.select(*self.key)), self.key, "left_anti")
         return untouched.unionByName(newest).select(*base.columns)
 
-    def _write(self, rows: DataFrame, full: bool) -> str:
+    def _write(self, rows: DataFrame, full: bool, partition_by: str | None = None) -> str:
         for column in self.key:
             rows = rows.withMetadata(column, KEY_MARK)
-        return super()._write(rows, full)
+        return super()._write(rows, full, partition_by)

@@ -2,8 +2,10 @@
 
 import os
 from collections.abc import Sequence
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wikiops import filesystem
 from wikiops.sinks.commits import CommitLog
@@ -12,6 +14,12 @@ from wikiops.sources.schemas import SCHEMAS, check_columns
 # A stream works off a longer backlog in several micro-batches, each of which is committed.
 MICRO_BATCH_BYTES = 256 * 2**30
 
+# Indexes of current texts: their subfolder, their columns, and the partition for a revision that
+# pages of different namespaces point to.
+TEXT_INDEXES = "current_texts"
+TEXT_INDEX_SCHEMA = "rev_id bigint, rev_text string, namespace int"
+SEVERAL_NAMESPACES = -1
+
 Folder = str | os.PathLike
 
 
@@ -61,6 +69,26 @@ class Snapshot:
             self._tables[name] = self.spark.read.schema(SCHEMAS[name]).parquet(*paths)
         return self._tables[name]
 
+    def current_revisions(self, *namespaces: int) -> DataFrame:
+        """Return ``rev_id`` and ``rev_text`` of at least the current revisions in `namespaces`.
+
+        Naming none means all. They come from the index of current texts if there is one for this
+        snapshot, and else from the whole revision table.
+        """
+        indexed = any(filesystem.exists(self.spark, f"{f}/{TEXT_INDEXES}") for f in self.folders)
+        if not indexed or not (paths := self._find(self.text_index_name())):
+            return self.revision.select("rev_id", "rev_text")
+        texts = self.spark.read.schema(TEXT_INDEX_SCHEMA).parquet(*paths)
+        if namespaces:
+            texts = texts.where(F.col("namespace").isin(*namespaces, SEVERAL_NAMESPACES))
+        return texts.drop("namespace")
+
+    def text_index_name(self) -> str:
+        """Return the name of the index of current texts, which changes with its source tables."""
+        paths = self._require("wiki_page") + self._require("revision")
+        stamps = "\n".join(filesystem.version_stamp(self.spark, path) for path in paths)
+        return f"{TEXT_INDEXES}/{sha256(stamps.encode()).hexdigest()[:16]}"
+
     def stream(self, name: str) -> DataFrame:
         """Return a table as a stream, which also delivers the files added to it later."""
         paths = self._require(name)

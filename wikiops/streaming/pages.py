@@ -14,7 +14,7 @@ from wikiops.streaming.microbatches import follow
 
 
 def _snapshot_rows(wiki: Snapshot) -> DataFrame:
-    return with_text(wiki.page, wiki.revision).selectExpr(
+    return with_text(wiki.page, wiki.current_revisions()).selectExpr(
         "page_id",
         "page_namespace",
         "page_title",

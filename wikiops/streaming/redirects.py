@@ -11,12 +11,8 @@ from wikiops.functions.titles import display_title
 from wikiops.operators.actions import PATROL
 from wikiops.operators.feed import saves
 from wikiops.operators.pruning import within_range
-from wikiops.operators.redirects import (
-    TRUSTED_REASON,
-    clean_targets,
-    judge_redirects,
-    trusted_names,
-)
+from wikiops.operators.redirects import TRUSTED_REASON, clean_targets, judge_redirects
+from wikiops.plans.redirects.triage import trusted_editors
 from wikiops.scratch import materialize
 from wikiops.sinks.output import Destination, Output
 from wikiops.sources.snapshot import Snapshot, Source, open_snapshot
@@ -40,7 +36,7 @@ def _judged_saves(wiki: Snapshot) -> DataFrame:
             "rc_snippet",
         )
     )
-    trusted = materialize(trusted_names(wiki.page, wiki.revision))
+    trusted = materialize(trusted_editors(wiki))
     return judge_redirects(clean_targets(redirects, "rc_snippet"), trusted)
 
 

@@ -76,7 +76,8 @@ def _versions_in_feed(events: DataFrame) -> DataFrame:
 
 def _versions_in_snapshot(wiki: Snapshot, subscribers: DataFrame) -> DataFrame:
     """Return the snapshot's schedules as versions that come before every event."""
-    return with_entries(user_schedules(wiki.page, subscribers), wiki.revision).selectExpr(
+    schedules = user_schedules(wiki.page, subscribers)
+    return with_entries(schedules, wiki.current_revisions(USER)).selectExpr(
         "user_name",
         "DATE '0001-01-01' AS in_force_from",
         "CAST(NULL AS timestamp_ltz) AS rc_timestamp",
