@@ -112,6 +112,8 @@ def test_subcategories_follow_links_and_categories_or_else_size(spark, wiki):
     wiki.link(linked, stone_pine)
     evergreen = wiki.page("Evergreen", categories=["Trees", "Evergreens"])
     clueless = wiki.page("Clueless", categories=["Trees", "Bare"])
+    twice = wiki.page("Twice", categories=["Trees", "Oaks"])
+    wiki.link(twice, stone_pine)
 
     suggested = suggest_subcategories(spark, wiki.write())
 
@@ -120,7 +122,9 @@ def test_subcategories_follow_links_and_categories_or_else_size(spark, wiki):
         (evergreen, "Trees", "Pines", 1),
         (clueless, "Bare", None, 0),
         (clueless, "Trees", "Oaks", 0),
+        (twice, "Trees", "Oaks", 0),
     ]
+    assert values(suggested.where("already_filed"), "page_id") == [twice]
 
 
 def test_subcategory_suggestions_beat_the_baseline_on_held_out_articles(spark, large):

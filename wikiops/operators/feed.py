@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wikiops.conventions import PROJECT
 from wikiops.functions.titles import is_page_or_subpage
 
-# Events happened in this order, whichever way round they arrive.
+# Events happened in this order, however they arrive.
 EVENT_ORDER = ["rc_timestamp", "rc_id"]
 
 

@@ -1,4 +1,4 @@
-"""Pending changes: edits that wait for a reviewer before readers see them."""
+"""Pending changes: edits that wait for approval before readers see them."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -1,4 +1,4 @@
-"""Learning which redirects get deleted and which edits get undone, so reviewers see those first.
+"""Learning which redirects get deleted and which edits get undone, so people check those first.
 
 Both jobs learn from the examples before a `cutoff` and score the later ones, which the model has
 not seen. They save the ``model``, the scored rows as ``risks`` and a ``quality`` table. Given the

@@ -26,7 +26,8 @@ def suggest_subcategories(spark: SparkSession, source: Source) -> DataFrame:
     """Suggest a subcategory for each page that is filed directly in a container category.
 
     Returns ``page_id``, ``container``, the ``subcategory``, its share of the votes as
-    ``confidence``, and the number of ``clues`` behind it. With no clue the container's largest
+    ``confidence``, the number of ``clues`` behind it, and ``already_filed``: whether the page is in
+    that subcategory too and merely has to leave the container. With no clue the container's largest
     subcategory is suggested; if none of them holds an article, the suggestion is null.
     """
     wiki = open_snapshot(spark, source)
@@ -37,7 +38,25 @@ def suggest_subcategories(spark: SparkSession, source: Source) -> DataFrame:
         .join(containers, "container", "left_semi")
     )
     suggestions = _suggest(wiki, misfiled, branches, _filed_articles(wiki, branches))
-    return misfiled.join(suggestions, ["page_id", "container"], "left").fillna({"clues": 0})
+    filed_too = (
+        wiki.categorylinks.selectExpr("cl_from AS page_id", "cl_to AS subcategory")
+        .join(misfiled, "page_id", "left_semi")
+        .join(branches, "subcategory")
+        .groupBy("page_id", "container")
+        .agg(F.min("subcategory").alias("present"))
+    )
+    return (
+        misfiled.join(suggestions, ["page_id", "container"], "left")
+        .join(filed_too, ["page_id", "container"], "left")
+        .selectExpr(
+            "page_id",
+            "container",
+            "coalesce(present, subcategory) AS subcategory",
+            "nvl2(present, 1D, confidence) AS confidence",
+            "nvl2(present, 0, coalesce(clues, 0)) AS clues",
+            "present IS NOT NULL AS already_filed",
+        )
+    )
 
 
 def evaluate_subcategory_suggestions(
@@ -117,8 +136,12 @@ def _votes(lessons: DataFrame, branches: DataFrame) -> DataFrame:
     thereby ties, don't depend on the order of rows.
     """
     seen = materialize(lessons.groupBy("subcategory", "clue").count())
-    # Being in a sibling subcategory is the answer rather than a clue to it.
-    answers = branches.selectExpr("container", "concat('category:', subcategory) AS clue")
+    # Being in the container is the question and being in a subcategory the answer, not a clue.
+    answers = (
+        branches.selectExpr("container", "explode(array(container, subcategory)) AS category")
+        .selectExpr("container", "concat('category:', category) AS clue")
+        .distinct()
+    )
     trust = F.when(F.col("clue") == COMMON_CLUE, COMMON_CLUE_WEIGHT).otherwise(1.0)
     precision = F.max("count") / (F.sum("count") + 1)
     return (

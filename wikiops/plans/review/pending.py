@@ -38,7 +38,7 @@ def accept_unchanged_pending(
 def clear_accepted_pending(
     spark: SparkSession, source: Source, output: Destination = None, *, dry_run: bool = False
 ) -> DataFrame:
-    """Build the queue that is left to reviewers: each page's latest entry, unless it is accepted.
+    """Build the queue that is left to people: each page's latest entry, unless it is accepted.
 
     Writes and returns the table ``pending_queue``: the entry's columns and ``held_because``, which
     is 'size', 'unreadable' or 'text'.

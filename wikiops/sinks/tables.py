@@ -105,9 +105,12 @@ class KeyedTable(Table):
         super().__init__(spark, path, schema)
         self.key = list(key)
 
-    def read(self) -> DataFrame:
-        """Return the current row of every key that isn't removed."""
-        rows = self._current()
+    def read(self, wanted: DataFrame | None = None) -> DataFrame:
+        """Return the current row of every key that isn't removed.
+
+        Given a column of `wanted` values for the first key column, most other keys are left out.
+        """
+        rows = self._current(wanted)
         return rows.where(~F.col(REMOVED)).drop(REMOVED) if REMOVED in rows.columns else rows
 
     def upsert(self, rows: DataFrame) -> None:
@@ -132,12 +135,15 @@ class KeyedTable(Table):
             )
         self.upsert(rows)
 
-    def _current(self) -> DataFrame:
+    def _current(self, wanted: DataFrame | None = None) -> DataFrame:
+        def narrowed(rows: DataFrame) -> DataFrame:
+            return rows if wanted is None else sieve(rows, self.key[0], wanted)
+
         paths = self.log.live()
-        base = self._scan(paths[:1])
+        base = narrowed(self._scan(paths[:1]))
         if len(paths) <= 1:
             return base
-        changes = self._scan(paths[1:]).select("*", _commit())
+        changes = narrowed(self._scan(paths[1:]).select("*", _commit()))
         newest = latest_per_key(changes, self.key, ["_commit"]).drop("_commit")
         untouched = base.join(broadcast_if_few(changes.select(*self.key)), self.key, "left_anti")
         return untouched.unionByName(newest).select(*base.columns)

@@ -6,6 +6,7 @@ With `every`, such as ``"15 minutes"``, it keeps running at that interval.
 
 Events come twice, out of order and days late, and every one of them must count. A watermark would
 drop the late ones, and operator state without one would grow for ever. So the streams hold no state
-of their own: each micro-batch is merged into stored tables, of which only the affected ranges are
-read. Every merge can be repeated, so a batch that is replayed after a stop changes nothing.
+of their own: each micro-batch is merged into stored tables. Logs are read only in the batch's
+range, and of a keyed table only the batch's keys are shuffled and rewritten. Every merge can be
+repeated, so a batch that is replayed after a stop changes nothing.
 """

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from wikiops.functions.times import period_start, shifted
 from wikiops.operators.actions import ACCEPT
 from wikiops.operators.pending import CHANGE, compared_revisions, no_net_change, scan_pending
-from wikiops.operators.pruning import near_ids, sieve, within_range
+from wikiops.operators.pruning import near_ids, within_range
+from wikiops.operators.tuning import skew_ready
 from wikiops.plans.review.pending import ACCEPT_REASON
 from wikiops.sinks.output import Destination, Output
 from wikiops.sinks.tables import REMOVED
@@ -65,7 +66,7 @@ def stream_pending_spells(
     def merge(batch: DataFrame) -> None:
         polls.append_events(batch, ["polled_at", "page_id"])
         if spells.exists():
-            found = _revised_spells(batch, polls.read(), spells.read())
+            found = _revised_spells(batch, polls.read(), spells.read(batch.select("page_id")))
         else:
             found = find_spells(polls.read())
         spells.upsert(found.withColumn(REMOVED, F.isnull("polls")))
@@ -110,8 +111,7 @@ def _revised_spells(batch: DataFrame, polls: DataFrame, spells: DataFrame) -> Da
         F.min("polled_at").alias("since"), F.max("polled_at").alias("until")
     )
     touched = (
-        sieve(spells, "page_id", batch.select("page_id"))
-        .join(reach, "page_id")
+        spells.join(skew_ready(reach), "page_id")
         .where(F.col("last_polled") >= shifted("since", -SPELL_GAP))
         .where(F.col("first_polled") <= shifted("until", SPELL_GAP))
         .select(*SPELL, "last_polled")
@@ -123,7 +123,7 @@ def _revised_spells(batch: DataFrame, polls: DataFrame, spells: DataFrame) -> Da
     )
     redone = find_spells(
         within_range(polls, "polled_at", stretches.select(F.explode(F.array("since", "until"))))
-        .join(stretches, "page_id")
+        .join(skew_ready(stretches), "page_id")
         .where("polled_at BETWEEN since AND until")
     )
     return touched.select(*SPELL).join(redone, SPELL, "full")

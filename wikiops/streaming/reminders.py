@@ -13,7 +13,6 @@ from wikiops.functions.schedules import (
     schedule_owner,
 )
 from wikiops.operators.feed import EVENT_ORDER, saves_and_deletions
-from wikiops.operators.pruning import sieve
 from wikiops.operators.reminders import (
     schedules_in_force,
     template_users,
@@ -52,7 +51,7 @@ def stream_daily_reminders(
 
     def merge(batch: DataFrame) -> None:
         arrived = batch.join(subscribers, "user_name", "left_semi")
-        stored = sieve(reminders.read(), "user_name", batch.select("user_name"))
+        stored = reminders.read(batch.select("user_name"))
         reminders.upsert(_with_issued(arrived.unionByName(stored.select(*batch.columns))))
 
     follow(versions, merge, out, every)
