@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.results import rows, values
-from wikiops.operators.lookups import flag_listed
+from wikiops.operators.lookups import flag_listed, shared_items
 from wikiops.operators.ordering import latest_per_key, number_rows, with_preceding
 from wikiops.operators.pruning import near_ids, sieve, within_range
 
@@ -70,3 +70,17 @@ def test_flagging_never_multiplies_rows(spark):
     listed = spark.sql("VALUES ('Ada'), ('Ada'), (NULL)")
     flagged = flag_listed(users, "name", listed, "listed")
     assert rows(flagged) == [(None, False), ("Ada", True), ("ada", False)]
+
+
+def test_shared_items_are_the_intersections_whichever_side_is_smaller(spark):
+    chance = random.Random(9)
+    left = {owner: set(chance.sample(range(12), owner)) for owner in range(12)}
+    right = {owner: set(chance.sample(range(12), 6)) for owner in "abc"}
+    pairs = chance.sample([(one, other) for one in left for other in right], 25)
+
+    def table(sets):
+        return spark.createDataFrame([(owner, item) for owner in sets for item in sets[owner]])
+
+    shared = shared_items(spark.createDataFrame(pairs), table(left), table(right))
+
+    assert rows(shared) == sorted((a, b, item) for a, b in pairs for item in left[a] & right[b])

@@ -14,7 +14,7 @@ TRUSTED_LIST_MARKERS = (
     ("<!-- autopatrol list start -->", "<!-- autopatrol list end -->"),
     ("<!-- whitelist start -->", "<!-- whitelist end -->"),
 )
-USER_BULLET = r"(?s)\A\* \{\{user2\|(.*?)\}\}"
+USER_BULLET = r"(?dm)^\* \{\{user2\|(.*?)\}\}"
 
 
 def _enclosed(text: Column, start: str, end: str) -> Column:
@@ -31,4 +31,4 @@ def listed_names(text: Column, markers: Markers = TRUSTED_LIST_MARKERS) -> Colum
     a bullet stays part of the entry, so an annotated entry names nobody.
     """
     body = first_case((text.contains(start), _enclosed(text, start, end)) for start, end in markers)
-    return F.transform(F.split(body, "\n"), lambda line: F.regexp_replace(line, USER_BULLET, "$1"))
+    return F.split(F.regexp_replace(body, USER_BULLET, "$1"), "\n")

@@ -1,9 +1,10 @@
-"""Testing rows against a list of values, either of which may be large and full of repeats."""
+"""Testing rows against lists of values, where both may be large and have hot keys."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wikiops.operators.tuning import skew_ready
+from wikiops.scratch import materialize
 
 
 def keep_listed(rows: DataFrame, key: str, listed: DataFrame) -> DataFrame:
@@ -19,3 +20,27 @@ def flag_listed(rows: DataFrame, key: str, listed: DataFrame, name: str) -> Data
     """
     marks = skew_ready(listed.toDF(key).distinct()).withColumn(name, F.lit(True))
     return rows.join(marks, key, "left").select(*rows.columns, F.isnotnull(name).alias(name))
+
+
+def shared_items(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
+    """Return each of the two-column `pairs` once for every ``item`` that both its sides have.
+
+    `left` and `right` hold distinct (owner, item) for the owners in the first and second column.
+    The side with fewer items lists them and the other is probed, so an owner of very many items
+    isn't spelled out again for each of its partners.
+    """
+    owners = ["left_owner", "right_owner"]
+    items = [table.toDF(owner, "item") for table, owner in zip((left, right), owners)]
+    sized = pairs.toDF(*owners)
+    for table, owner in zip(items, owners):
+        sizes = table.groupBy(owner).agg(F.count("*").alias(f"{owner}_items"))
+        sized = sized.join(skew_ready(sizes), owner)
+    smaller_side = "if(left_owner_items <= right_owner_items, 0, 1) AS side"
+    oriented = materialize(sized.selectExpr(*owners, smaller_side))
+
+    def listed_by(side: int) -> DataFrame:
+        listed = oriented.where(F.col("side") == side).join(items[side], owners[side])
+        found = listed.join(items[1 - side], [owners[1 - side], "item"], "left_semi")
+        return found.select(*owners, "item")
+
+    return listed_by(0).union(listed_by(1)).toDF(*pairs.columns, "item")

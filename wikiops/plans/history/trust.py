@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wikiops.conventions import PROJECT, TRUSTED_LIST
 from wikiops.operators.ordering import number_rows, with_preceding
 from wikiops.operators.pages import page_attribute
+from wikiops.operators.pruning import sieve
 from wikiops.operators.redirects import extract_list, flag_trusted, lists_in_revisions
 from wikiops.plans.history.pages import HISTORY_ORDER
 from wikiops.plans.redirects.triage import triaged, trusted_editors
@@ -69,12 +70,12 @@ def redirects_trusted_when_saved(spark: SparkSession, source: Source) -> DataFra
     redirects = flag_trusted(triaged(wiki), trusted_editors(wiki)).selectExpr(
         "page_id", "user_name", "saved_at", "trusted AS trusted_now"
     )
-    listed = lists_in_revisions(versions).selectExpr(
+    dated = _with_list_in_force(redirects, versions)
+    listed = lists_in_revisions(sieve(versions, "rev_id", dated.select("list_rev_id"))).selectExpr(
         "rev_id AS list_rev_id", "explode(array_distinct(entries)) AS user_name", "true AS listed"
     )
     return (
-        _with_list_in_force(redirects, versions)
-        .join(listed, ["list_rev_id", "user_name"], "left")
+        dated.join(listed, ["list_rev_id", "user_name"], "left")
         .withColumn("trusted_then", F.isnotnull("listed"))
         .where("trusted_then OR trusted_now")
         .select("page_id", "user_name", "saved_at", "list_rev_id", "trusted_then", "trusted_now")

@@ -12,11 +12,15 @@ from pyspark.sql import functions as F
 from wikiops.conventions import CONTAINER_CATEGORIES
 from wikiops.operators.categories import page_memberships, subcategory_links
 from wikiops.operators.links import links_to
+from wikiops.operators.lookups import keep_listed, shared_items
 from wikiops.operators.pages import articles
 from wikiops.operators.pruning import sieve
+from wikiops.operators.tuning import skew_ready
 from wikiops.scratch import materialize
 from wikiops.sources.snapshot import Snapshot, Source, open_snapshot
 
+PLACEMENT = ["page_id", "container"]
+
 # Every page has this clue. It speaks for the largest subcategory, but only if no other does.
 COMMON_CLUE = "any"
 COMMON_CLUE_WEIGHT = 0.01
@@ -39,15 +43,14 @@ def suggest_subcategories(spark: SparkSession, source: Source) -> DataFrame:
     )
     suggestions = _suggest(wiki, misfiled, branches, _filed_articles(wiki, branches))
     filed_too = (
-        wiki.categorylinks.selectExpr("cl_from AS page_id", "cl_to AS subcategory")
-        .join(misfiled, "page_id", "left_semi")
+        keep_listed(_memberships(wiki), "page_id", misfiled.select("page_id"))
         .join(branches, "subcategory")
-        .groupBy("page_id", "container")
+        .groupBy(*PLACEMENT)
         .agg(F.min("subcategory").alias("present"))
     )
     return (
-        misfiled.join(suggestions, ["page_id", "container"], "left")
-        .join(filed_too, ["page_id", "container"], "left")
+        misfiled.join(suggestions, PLACEMENT, "left")
+        .join(filed_too, PLACEMENT, "left")
         .selectExpr(
             "page_id",
             "container",
@@ -72,11 +75,11 @@ def evaluate_subcategory_suggestions(
     filed = _filed_articles(wiki, branches)
     hidden = F.shiftrightunsigned(F.xxhash64("page_id"), 11) / 2**53 < held_out_share
     known, truth = filed.where(~hidden), filed.where(hidden).join(branches, "subcategory")
-    trials = materialize(truth.select("page_id", "container").distinct())
+    trials = materialize(truth.select(*PLACEMENT).distinct())
     largest = _votes(known.withColumn("clue", F.lit(COMMON_CLUE)), branches)
 
     def share_right(guesses: DataFrame) -> Column:
-        right = guesses.join(truth, ["page_id", "container", "subcategory"], "left_semi")
+        right = guesses.join(truth, [*PLACEMENT, "subcategory"], "left_semi")
         return F.try_divide(right.select(F.count("*")).scalar(), "trials")
 
     return trials.select(F.count("*").alias("trials")).select(
@@ -95,12 +98,13 @@ def _container_branches(wiki: Snapshot) -> tuple[DataFrame, DataFrame]:
     return containers, materialize(branches.join(containers, "container", "left_semi").distinct())
 
 
+def _memberships(wiki: Snapshot) -> DataFrame:
+    return wiki.categorylinks.selectExpr("cl_from AS page_id", "cl_to AS subcategory")
+
+
 def _filed_articles(wiki: Snapshot, branches: DataFrame) -> DataFrame:
-    return materialize(
-        wiki.categorylinks.selectExpr("cl_from AS page_id", "cl_to AS subcategory")
-        .join(branches, "subcategory", "left_semi")
-        .join(articles(wiki.page), "page_id", "left_semi")
-    )
+    filed = keep_listed(_memberships(wiki), "subcategory", branches.select("subcategory"))
+    return materialize(filed.join(articles(wiki.page), "page_id", "left_semi"))
 
 
 def _category_clues(wiki: Snapshot) -> DataFrame:
@@ -123,7 +127,8 @@ def _lessons(wiki: Snapshot, filed: DataFrame) -> DataFrame:
     all of its subcategories would be quadratic in the categories of a page.
     """
     picked = F.expr("min_by(subcategory, xxhash64(page_id, subcategory)) AS subcategory")
-    by_category = filed.groupBy("page_id").agg(picked).join(_category_clues(wiki), "page_id")
+    teachers = skew_ready(filed.groupBy("page_id").agg(picked))
+    by_category = _category_clues(wiki).join(teachers, "page_id")
     own_clues = F.array(F.concat(F.lit("page:"), "page_id"), F.lit(COMMON_CLUE))
     by_presence = filed.select("subcategory", F.explode(own_clues))
     return by_category.select("subcategory", "clue").union(by_presence)
@@ -135,7 +140,7 @@ def _votes(lessons: DataFrame, branches: DataFrame) -> DataFrame:
     The weight is the clue's precision, shrunk for rare clues. It is a decimal so that sums, and
     thereby ties, don't depend on the order of rows.
     """
-    seen = materialize(lessons.groupBy("subcategory", "clue").count())
+    seen = lessons.groupBy("subcategory", "clue").count()
     # Being in the container is the question and being in a subcategory the answer, not a clue.
     answers = (
         branches.selectExpr("container", "explode(array(container, subcategory)) AS category")
@@ -157,17 +162,25 @@ def _votes(lessons: DataFrame, branches: DataFrame) -> DataFrame:
 
 def _suggest(wiki: Snapshot, pages: DataFrame, branches: DataFrame, filed: DataFrame) -> DataFrame:
     """Learn from `filed` and pick a subcategory for each page and container in `pages`."""
-    offered = _category_clues(wiki).union(_link_clues(wiki, pages.select("page_id")))
-    common = pages.withColumn("clue", F.lit(COMMON_CLUE))
-    clues = pages.join(offered, "page_id").unionByName(common)
+    page_ids = pages.select("page_id")
+    offered = (
+        _category_clues(wiki)
+        .union(_link_clues(wiki, page_ids))
+        .union(page_ids.withColumn("clue", F.lit(COMMON_CLUE)))
+    )
+    clues = materialize(sieve(offered, "page_id", page_ids).distinct())
+    relevant = sieve(_lessons(wiki, filed), "clue", clues.select("clue"))
+    votes = materialize(_votes(relevant, branches))
     winner = "min_by(struct(subcategory, clues), struct(-score, subcategory))"
     return (
-        clues.join(materialize(_votes(_lessons(wiki, filed), branches)), ["container", "clue"])
-        .groupBy("page_id", "container", "subcategory")
+        shared_items(pages.select(*PLACEMENT), clues, votes.select("container", "clue"))
+        .withColumnRenamed("item", "clue")
+        .join(votes, ["container", "clue"])
+        .groupBy(*PLACEMENT, "subcategory")
         .agg(
             F.sum("weight").alias("score"), F.count_if(F.col("clue") != COMMON_CLUE).alias("clues")
         )
-        .groupBy("page_id", "container")
+        .groupBy(*PLACEMENT)
         .agg(
             F.expr(f"{winner}.subcategory AS subcategory"),
             F.expr("try_divide(double(max(score)), double(sum(score))) AS confidence"),

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from wikiops.conventions import MAIN, ORPHANS
 from wikiops.operators.categories import category_members, flag_members
 from wikiops.operators.links import article_links, links_to, starting_at
+from wikiops.operators.lookups import keep_listed, shared_items
 from wikiops.operators.pages import articles, scope_pages
 from wikiops.operators.pruning import sieve
-from wikiops.operators.tuning import skew_ready
 from wikiops.plans.reports.ranked import MIN_LINKS
 from wikiops.scratch import materialize
 from wikiops.sources.snapshot import Snapshot, Source, open_snapshot
@@ -46,7 +46,8 @@ def orphans_linked_via_redirects(spark: SparkSession, source: Source) -> DataFra
     orphans = _tagged_orphans(wiki)
     incoming = materialize(links_to(orphans, wiki.linktarget, wiki.pagelinks))
     onward = incoming.toDF("page_id", "orphan_id")
-    redirects = scope_pages(wiki.page, [MAIN], redirect=True).join(onward, "page_id", "left_semi")
+    all_redirects = scope_pages(wiki.page, [MAIN], redirect=True)
+    redirects = keep_listed(all_redirects, "page_id", incoming.select("src"))
     redirected = (
         links_to(redirects, wiki.linktarget, wiki.pagelinks)
         .join(onward, F.expr("dst = page_id"))
@@ -85,37 +86,14 @@ def suggest_orphan_link_sources(
     outgoing = starting_at(to_others, orphans)
     returned = links_to(orphans, wiki.linktarget, wiki.pagelinks).select("dst", "src")
     candidates = outgoing.subtract(returned).toDF("orphan_id", "source_id")
+    memberships = wiki.categorylinks.select("cl_from", "cl_to")
     # Spark cuts each orphan's candidates down to the best few before it shuffles them.
     closest = Window.partitionBy("orphan_id").orderBy(F.desc("shared_categories"), "source_id")
     return (
-        _count_shared_categories(candidates, wiki.categorylinks)
+        shared_items(candidates, memberships, memberships)
+        .groupBy("orphan_id", "source_id")
+        .agg(F.count("*").alias("shared_categories"))
         .withColumn("pos", F.row_number().over(closest))
         .where(F.col("pos") <= per_orphan)
         .select("orphan_id", "pos", "source_id", "shared_categories")
     )
-
-
-def _count_shared_categories(pairs: DataFrame, categorylinks: DataFrame) -> DataFrame:
-    """Count the categories that both pages of a pair are in; pairs without any are dropped.
-
-    The page with fewer categories lists them and the other is probed, so a page in thousands of
-    categories isn't spelled out again for each of its partners.
-    """
-    sizes = skew_ready(categorylinks.groupBy("cl_from").count())
-    oriented = (
-        pairs.join(sizes.toDF("orphan_id", "orphan_size"), "orphan_id")
-        .join(sizes.toDF("source_id", "source_size"), "source_id")
-        .selectExpr(
-            "orphan_id",
-            "source_id",
-            "if(orphan_size <= source_size, orphan_id, source_id) AS listed",
-            "if(orphan_size <= source_size, source_id, orphan_id) AS probed",
-        )
-    )
-    memberships = categorylinks.select("cl_from", "cl_to")
-    return (
-        oriented.join(memberships.toDF("listed", "category"), "listed")
-        .join(memberships.toDF("probed", "category"), ["probed", "category"], "left_semi")
-        .groupBy("orphan_id", "source_id")
-        .agg(F.count("*").alias("shared_categories"))
-    )

@@ -11,6 +11,7 @@ from wikiops.operators.pending import CHANGE, compared_revisions, no_net_change,
 from wikiops.operators.pruning import near_ids, within_range
 from wikiops.operators.tuning import skew_ready
 from wikiops.plans.review.pending import ACCEPT_REASON
+from wikiops.scratch import Saved
 from wikiops.sinks.output import Destination, Output
 from wikiops.sinks.tables import REMOVED
 from wikiops.sources.snapshot import Source, open_snapshot
@@ -65,11 +66,9 @@ def stream_pending_spells(
 
     def merge(batch: DataFrame) -> None:
         polls.append_events(batch, ["polled_at", "page_id"])
-        if spells.exists():
-            found = _revised_spells(batch, polls.read(), spells.read(batch.select("page_id")))
-        else:
-            found = find_spells(polls.read())
-        spells.upsert(found.withColumn(REMOVED, F.isnull("polls")))
+        touched = Saved(_spells_touched_by(batch, spells.read(batch.select("page_id"))))
+        spells.upsert(_revised_spells(batch, polls.read(), touched.rows))
+        touched.discard()
 
     follow(stream, merge, out, every)
     return spells.read()
@@ -102,28 +101,29 @@ def find_spells(polls: DataFrame) -> DataFrame:
     )
 
 
-def _revised_spells(batch: DataFrame, polls: DataFrame, spells: DataFrame) -> DataFrame:
-    """Redo the stretch of each page's polls that `batch` can affect.
-
-    A stored spell that has become part of another is returned with nothing but its key.
-    """
+def _spells_touched_by(batch: DataFrame, spells: DataFrame) -> DataFrame:
+    """Return the stored spells that lie within `SPELL_GAP` of a page's polls in `batch`."""
     reach = batch.groupBy("page_id").agg(
-        F.min("polled_at").alias("since"), F.max("polled_at").alias("until")
+        shifted(F.min("polled_at"), -SPELL_GAP).alias("since"),
+        shifted(F.max("polled_at"), SPELL_GAP).alias("until"),
     )
-    touched = (
+    return (
         spells.join(skew_ready(reach), "page_id")
-        .where(F.col("last_polled") >= shifted("since", -SPELL_GAP))
-        .where(F.col("first_polled") <= shifted("until", SPELL_GAP))
+        .where("last_polled >= since AND first_polled <= until")
         .select(*SPELL, "last_polled")
     )
+
+
+def _revised_spells(batch: DataFrame, polls: DataFrame, touched: DataFrame) -> DataFrame:
+    """Redo each page's stretch that covers `batch` and `touched`; absorbed spells are removed."""
     stretches = (
-        reach.union(touched)
+        touched.union(batch.select("page_id", "polled_at", "polled_at"))
         .groupBy("page_id")
-        .agg(F.min("since").alias("since"), F.max("until").alias("until"))
+        .agg(F.min("first_polled").alias("since"), F.max("last_polled").alias("until"))
     )
     redone = find_spells(
         within_range(polls, "polled_at", stretches.select(F.explode(F.array("since", "until"))))
         .join(skew_ready(stretches), "page_id")
         .where("polled_at BETWEEN since AND until")
     )
-    return touched.select(*SPELL).join(redone, SPELL, "full")
+    return touched.select(*SPELL).join(redone, SPELL, "full").withColumn(REMOVED, F.isnull("polls"))
