@@ -15,6 +15,7 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "3g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.stage.maxConsecutiveAttempts": "100",
         "spark.ui.showConsoleProgress": "false",
         # A zone with a half-hour offset and daylight saving, which must not show in any result.
         "spark.sql.session.timeZone": "America/St_Johns",

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wikiops.operators.tuning import skew_ready
-from wikiops.scratch import materialize
 
 
 def keep_listed(rows: DataFrame, key: str, listed: DataFrame) -> DataFrame:
@@ -35,11 +34,10 @@ def shared_items(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFra
     for table, owner in zip(items, owners):
         sizes = table.groupBy(owner).agg(F.count("*").alias(f"{owner}_items"))
         sized = sized.join(skew_ready(sizes), owner)
-    smaller_side = "if(left_owner_items <= right_owner_items, 0, 1) AS side"
-    oriented = materialize(sized.selectExpr(*owners, smaller_side))
+    smaller_side = F.expr("if(left_owner_items <= right_owner_items, 0, 1)")
 
     def listed_by(side: int) -> DataFrame:
-        listed = oriented.where(F.col("side") == side).join(items[side], owners[side])
+        listed = sized.where(smaller_side == side).join(items[side], owners[side])
         found = listed.join(items[1 - side], [owners[1 - side], "item"], "left_semi")
         return found.select(*owners, "item")
 

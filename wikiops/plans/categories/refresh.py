@@ -11,7 +11,7 @@ from wikiops.functions.category_links import linked_categories
 from wikiops.functions.templates import transcluded_text
 from wikiops.functions.times import instant
 from wikiops.operators.edits import APPLIED, per_task
-from wikiops.operators.pages import PAGE_NAME
+from wikiops.operators.pages import PAGE_NAME, page_directory
 from wikiops.operators.texts import with_text
 from wikiops.plans.rewrites.tasks import planned_edits, scheduled_tasks
 from wikiops.scratch import materialize
@@ -70,7 +70,7 @@ def _supplied_by_templates(wiki: Snapshot, pages: DataFrame) -> DataFrame:
     uses = wiki.templatelinks.selectExpr(
         "tl_from AS cl_from", "tl_namespace AS page_namespace", "tl_title AS page_title"
     ).join(pages, "cl_from", "left_semi")
-    used = wiki.page.join(uses.select(*PAGE_NAME).distinct(), PAGE_NAME)
+    used = page_directory(wiki.page.join(uses.select(*PAGE_NAME).distinct(), PAGE_NAME))
     templates = with_text(used, wiki.current_revisions())
     supplied = F.explode(linked_categories(transcluded_text("page_text"))).alias("cl_to")
     return uses.join(templates.select(*PAGE_NAME, supplied), PAGE_NAME)

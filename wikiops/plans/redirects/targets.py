@@ -9,6 +9,7 @@ from wikiops.functions.titles import base_letters
 from wikiops.operators.graph.search import follow_chains
 from wikiops.operators.pages import scope_pages, with_titles
 from wikiops.operators.pruning import sieve
+from wikiops.operators.tuning import skew_ready
 from wikiops.sources.snapshot import Source, open_snapshot
 
 
@@ -23,14 +24,15 @@ def resolve_redirect_chains(spark: SparkSession, source: Source) -> DataFrame:
     targets = sieve(wiki.current_revisions(MAIN), "rev_id", redirects.select("page_latest")).select(
         F.col("rev_id").alias("page_latest"), markup_target("rev_text").alias("target")
     )
-    destinations = scope_pages(wiki.page, [MAIN]).selectExpr(
-        "page_title AS target", "page_id AS next", "page_is_redirect != 1 AS ended"
+    destinations = (
+        scope_pages(wiki.page, [MAIN])
+        .groupBy(F.col("page_title").alias("target"))
+        .agg(F.expr("min(page_id) AS next"), F.expr("min_by(page_is_redirect, page_id) AS onward"))
     )
     steps = (
         redirects.join(targets, "page_latest", "left")
-        .join(destinations, "target", "left")
-        .groupBy(F.col("page_id").alias("node"))
-        .agg(F.expr("min(next) AS next"), F.expr("coalesce(min_by(ended, next), true) AS ended"))
+        .join(skew_ready(destinations), "target", "left")
+        .selectExpr("page_id AS node", "next", "onward IS DISTINCT FROM 1 AS ended")
     )
     return follow_chains(steps).selectExpr(
         "node AS page_id",

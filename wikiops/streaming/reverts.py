@@ -2,12 +2,13 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wikiops.functions.expressions import text_digest
 from wikiops.functions.times import period_start, shifted
 from wikiops.operators.feed import saves
+from wikiops.operators.lookups import shared_items
 from wikiops.operators.pruning import in_range, near_ids, sieve, within_range
 from wikiops.operators.texts import revision_digests
 from wikiops.scratch import Saved
@@ -58,9 +59,11 @@ def stream_quick_reverts(
         log.append_events(batch)
         logged = log.read()
         edits = Saved(_edits_affected_by(batch, logged))
-        found = _pair_with_reverts(edits.rows, logged, known_texts.read())
+        before = Saved(_texts_before(edits.rows, logged, known_texts.read()))
+        found = _pair_with_reverts(edits.rows, before.rows, logged)
         pairs.append_new(found, ["edit_rc_id", "revert_rc_id"], edits.rows.select("rc_id"))
         edits.discard()
+        before.discard()
 
     follow(stream, merge, out, every)
     return pairs.read()
@@ -73,40 +76,47 @@ def _edits_affected_by(batch: DataFrame, logged: DataFrame) -> DataFrame:
     return logged.where("rev_id IS NOT NULL AND parent_id IS NOT NULL").where(nearby)
 
 
-def _pair_with_reverts(edits: DataFrame, logged: DataFrame, known_texts: DataFrame) -> DataFrame:
-    """Work out what a revert of each edit would look like, then look that up among the saves.
-
-    The join is on page, revision, text and interval together, so it meets little but true pairs.
-    """
+def _texts_before(edits: DataFrame, logged: DataFrame, known_texts: DataFrame) -> DataFrame:
+    """Return each (``rev_id``, ``digest``) that is known for the parent of one of `edits`."""
     parents = edits.select("parent_id")
     texts = known_texts.union(logged.select("rev_id", "digest"))
-    before = sieve(near_ids(texts, "rev_id", parents), "rev_id", parents).distinct()
-    interval = period_start("saved_at", POLLING_INTERVAL)
-    sought = (
-        edits.join(before.toDF("parent_id", "restored"), "parent_id")
-        .where("digest != restored")
-        .withColumn("interval", F.explode(F.array(interval, shifted(interval, POLLING_INTERVAL))))
-        .selectExpr(
-            "page_id",
-            "rev_id AS parent_id",
-            "restored AS digest",
-            "interval",
-            "rc_id AS edit_rc_id",
-            "parent_id AS restored_rev_id",
-            "saved_at AS edited_at",
-        )
+    return sieve(near_ids(texts, "rev_id", parents), "rev_id", parents).distinct()
+
+
+def _slot(revision: str, intervals_later: int = 0) -> Column:
+    """Where a revert is looked for: on a page, on top of a revision, in one polling interval."""
+    start = shifted(period_start("saved_at", POLLING_INTERVAL), intervals_later * POLLING_INTERVAL)
+    return F.struct("page_id", F.col(revision).alias("on_top_of"), start.alias("interval"))
+
+
+def _pair_with_reverts(edits: DataFrame, before: DataFrame, logged: DataFrame) -> DataFrame:
+    """Find the texts that occur both before an edit and on top of it, and only then the saves.
+
+    So little but true pairs is ever formed, even if a faulty feed gives many saves one revision id.
+    """
+    followers = within_range(logged, "parent_id", edits.select("rev_id")).select(
+        _slot("parent_id").alias("slot"),
+        F.col("digest").alias("item"),
+        F.col("rc_id").alias("revert_rc_id"),
+        F.col("saved_at").alias("reverted_at"),
+    )
+    sought = edits.withColumn("slot", F.explode(F.array(_slot("rev_id"), _slot("rev_id", 1))))
+    restored = shared_items(
+        sought.select("slot", "parent_id").distinct(),
+        followers.select("slot", "item").distinct(),
+        before,
     )
+    deadline = shifted("saved_at", POLLING_INTERVAL)
     return (
-        within_range(logged, "parent_id", edits.select("rev_id"))
-        .withColumn("interval", interval)
-        .join(sought, ["page_id", "parent_id", "digest", "interval"])
-        .where("saved_at >= edited_at")
-        .where(F.col("saved_at") <= shifted("edited_at", POLLING_INTERVAL))
+        sought.join(restored, ["slot", "parent_id"])
+        .where("digest != item")
+        .join(followers, ["slot", "item"])
+        .where(F.col("reverted_at").between(F.col("saved_at"), deadline))
         .selectExpr(
-            "edit_rc_id",
-            "rc_id AS revert_rc_id",
+            "rc_id AS edit_rc_id",
+            "revert_rc_id",
             "page_id",
-            "restored_rev_id",
-            "saved_at AS reverted_at",
+            "parent_id AS restored_rev_id",
+            "reverted_at",
         )
     )
