@@ -1,6 +1,8 @@
 import inspect
 from datetime import date
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests.results import rows, stored, values
@@ -9,6 +11,7 @@ from wikiops.catalog import JOBS
 from wikiops.conventions import PROJECT, SANDBOX
 from wikiops.plans.maintenance import JobsFailed, run_maintenance_jobs
 from wikiops.session import concurrently
+from wikiops.sources.schemas import SchemaError
 
 
 def test_an_unknown_job_is_refused_before_any_work(spark, awkward, output):
@@ -65,3 +68,13 @@ def test_commands_save_results_and_signal_failure(spark, wiki, output, capsys, m
     assert "Trees" in capsys.readouterr().out
     assert values(stored(spark, output, "category_sizes"), "members") == [1]
     assert cli.main(["run_maintenance_jobs", *folders, "--jobs", "linked_orphans"]) == 1
+
+
+def test_a_command_refuses_a_table_that_lacks_a_column(spark, wiki, output, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    source = wiki.write()
+    pq.write_table(pa.table({"ug_user": [1]}), source / "user_groups.parquet")
+
+    with pytest.raises(SchemaError, match="ug_group is missing"):
+        cli.main(["unreview_unearned_autopatrols", f"--source={source}", f"--output={output}"])
+    assert not output.exists()

@@ -14,6 +14,7 @@ from wikiops.conventions import DEFAULT_RUN_DATE
 from wikiops.plans.maintenance import ROUTINES, JobsFailed
 from wikiops.session import build_session
 from wikiops.sinks.output import Output
+from wikiops.sources.snapshot import Snapshot
 
 # How to read an option, by the annotation of its parameter. Any other is taken as text.
 OPTION_STYLES = {
@@ -69,6 +70,8 @@ def build_parser(today: date) -> argparse.ArgumentParser:
 def _run(name: str, options: dict[str, Any]) -> DataFrame:
     """Run a job. One that has no effects of its own has its result saved under its name."""
     spark, job = build_session(), JOBS[name]
+    if "source" in options:
+        options["source"] = Snapshot(spark, *options["source"], verify=True)
     if "output" in inspect.signature(job).parameters:
         return job(spark, **options)
     output = options.pop("output")

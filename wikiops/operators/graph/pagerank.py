@@ -1,5 +1,7 @@
 """PageRank."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -25,12 +27,6 @@ def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float
     and one aggregate. The links stay partitioned for that join, except for those of hubs.
     """
     node_count = max(nodes.count(), 1)
-    graph = Saved(edges)
-    packed = Saved(_packed_links(graph.rows), most=F.max("degree"))
-    is_hub = F.col("degree") > LINKS_PER_PARTITION
-    settled = _cached_by_node(packed.rows.where(~is_hub), graph.count)
-    has_hubs = (packed.measures["most"] or 0) > LINKS_PER_PARTITION
-    links = [settled, packed.rows.where(is_hub)] if has_hubs else [settled]
     floor, inflow = 1.0, None
 
     def scored(rows: DataFrame) -> DataFrame:
@@ -39,26 +35,41 @@ def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float
         score = floor + damping * F.coalesce("inflow", F.lit(0.0))
         return rows.join(inflow.rows, "node", "left").withColumn("score", score)
 
-    for _ in range(iterations):
-        received = (
-            reduce(DataFrame.union, map(scored, links))
-            .selectExpr("explode(targets) AS node", "score / degree AS share")
-            .groupBy("node")
-            .agg(F.sum("share").alias("inflow"))
-        )
-        previous, inflow = inflow, Saved(received, total=F.sum("inflow"))
-        floor = 1.0 - damping * (inflow.measures["total"] or 0.0) / node_count
-        if previous:
-            previous.discard()
-    settled.unpersist()
+    with _links_by_node(edges) as links:
+        for _ in range(iterations):
+            received = (
+                reduce(DataFrame.union, map(scored, links))
+                .selectExpr("explode(targets) AS node", "score / degree AS share")
+                .groupBy("node")
+                .agg(F.sum("share").alias("inflow"))
+            )
+            previous, inflow = inflow, Saved(received, total=F.sum("inflow"))
+            floor = 1.0 - damping * (inflow.measures["total"] or 0.0) / node_count
+            if previous:
+                previous.discard()
     return scored(nodes.toDF("node")).select("node", "score")
 
 
-def _cached_by_node(saved_links: DataFrame, link_count: int) -> DataFrame:
-    """Partition and sort links for joins on ``node``; a lost partition is read again."""
-    most = int(saved_links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    partitions = min(most, link_count // LINKS_PER_PARTITION + 1)
-    return saved_links.repartition(partitions, "node").sortWithinPartitions("node").persist()
+@contextmanager
+def _links_by_node(edges: DataFrame) -> Iterator[list[DataFrame]]:
+    """Provide the packed links: those of hubs, if any, and the rest cached ready for the join.
+
+    The cache rests on a saved table, from which a lost partition is read again.
+    """
+    graph = Saved(edges)
+    packed = Saved(_packed_links(graph.rows), highest_degree=F.max("degree"))
+    graph.discard()
+    most = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = min(most, graph.count // LINKS_PER_PARTITION + 1)
+    is_hub = F.col("degree") > LINKS_PER_PARTITION
+    has_hubs = (packed.measures["highest_degree"] or 0) > LINKS_PER_PARTITION
+    ordinary = packed.rows.where(~is_hub).repartition(partitions, "node")
+    cached = ordinary.sortWithinPartitions("node").persist()
+    try:
+        yield [cached, packed.rows.where(is_hub)] if has_hubs else [cached]
+    finally:
+        cached.unpersist()
+        packed.discard()
 
 
 def _packed_links(edges: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ def trusted_list_history(spark: SparkSession, source: Source) -> DataFrame:
     lists = number_rows(found, HISTORY_ORDER)
     previous = lists.selectExpr("rev_page", "pos + 1 AS pos", "entries AS before")
     # Only the names that a revision adds or removes become rows, not its whole list.
-    changes = (
+    changes = materialize(
         lists.join(previous, ["rev_page", "pos"], "left")
         .withColumn("added", F.expr("array_except(entries, coalesce(before, array()))"))
         .withColumn("removed", F.expr("array_except(before, entries)"))
