@@ -88,7 +88,7 @@ def cyclic_components(edges: DataFrame) -> DataFrame:
     found = [remaining.where("false").selectExpr("src AS node", "src AS label")]
     while count:
         remaining = _trimmed(remaining, count)
-        agreeing = _with_end_labels(remaining, _leaders_both_ways(remaining))
+        agreeing = _with_end_labels(remaining, skew_ready(_leaders_both_ways(remaining)))
         kept = Saved(
             agreeing.where("src_label = dst_label").select("src", "dst", "src_label.*"),
             undecided=F.expr("count_if(above != below)"),

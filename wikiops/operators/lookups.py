@@ -29,11 +29,11 @@ def shared_items(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFra
     isn't spelled out again for each of its partners.
     """
     owners = ["left_owner", "right_owner"]
-    items = [table.toDF(owner, "item") for table, owner in zip((left, right), owners)]
+    items = [skew_ready(side.toDF(owner, "item")) for side, owner in zip((left, right), owners)]
     sized = pairs.toDF(*owners)
     for table, owner in zip(items, owners):
         sizes = table.groupBy(owner).agg(F.count("*").alias(f"{owner}_items"))
-        sized = sized.join(skew_ready(sizes), owner)
+        sized = skew_ready(sized.join(skew_ready(sizes), owner))
     smaller_side = F.expr("if(left_owner_items <= right_owner_items, 0, 1)")
 
     def listed_by(side: int) -> DataFrame:
