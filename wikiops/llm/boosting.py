@@ -26,7 +26,7 @@ Histogram = list[tuple[int, float, float]]
 
 @dataclass(frozen=True)
 class Boosting:
-    """The number and depth of trees, their weight, the L2 penalty and the largest step of a leaf."""
+    """The number and depth of trees, their weight, the L2 penalty and a leaf's largest step."""
 
     trees: int = 10
     depth: int = 3

@@ -84,7 +84,7 @@ def _pack(ids: pa.ListArray) -> pa.Array:
 
 
 class Vocabulary:
-    """The tokens and their ranks. Lookup tables and the cache are made where they are first used."""
+    """The tokens and their ranks. Lookup tables and the cache are made on first use."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self._ranks = ranks

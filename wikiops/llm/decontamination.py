@@ -200,7 +200,7 @@ def _windows(
 
 
 def _bit_filter(windows: DataFrame, count: int) -> np.ndarray:
-    """A blocked Bloom filter: the top bits of a hash pick a word, and other bits four bits in it."""
+    """A blocked Bloom filter: the top bits of a hash pick a word, and others four bits in it."""
     address_bits = min(max(count.bit_length(), 16), MAX_FILTER_ADDRESS_BITS)
     marks = " | ".join(f"shiftleft(1L, int(shiftright(hash, {n}) & 63))" for n in _FILTER_SHIFTS)
     address = F.shiftrightunsigned("hash", 64 - address_bits).alias("address")

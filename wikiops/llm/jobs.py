@@ -101,9 +101,8 @@ def shard_manifest(spark: SparkSession, source: str, shards: int = SHARDS) -> Da
     placed = assign_shards(
         save_step(manifest).rows, F.col("size"), dimensions, F.col("text_hash"), shards
     )
-    return placed.selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
-    )
+    layout = ("'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard")
+    return placed.selectExpr("doc_id", "size", "text_crc32", *layout)
 
 
 def token_counts(spark: SparkSession, source: str, tokenizers: str | None = None) -> DataFrame:
@@ -125,12 +124,12 @@ def quality_scores(spark: SparkSession, source: str) -> DataFrame:
     held_out = F.coalesce(fold == 0, F.lit(False))
     training = read_table(spark, source, "labels").where(~held_out)
     scored = score_quality(_texts(spark, source), training, cutoff=QUALITY_CUTOFF)
-    predicted = (F.col("score") >= QUALITY_CUTOFF).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= QUALITY_CUTOFF).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def repeated_lines(spark: SparkSession, source: str) -> DataFrame:
-    """Report for every document the lines that it loses because they occur earlier in the corpus."""
+    """Report for every document the lines that it loses to an earlier occurrence."""
     return deduplicate_units(_texts(spark, source)).select(
         "doc_id", *_losses(), "removed_spans", F.sha2("clean_text", 256).alias("kept_sha256")
     )

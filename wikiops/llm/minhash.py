@@ -97,8 +97,8 @@ def matches_needed(compared: int, threshold: float, tolerance: float) -> int:
     Under a uniform prior, m matches give the similarity a Beta(m + 1, compared - m + 1) posterior.
     Its mass above the threshold is the chance of at most m successes in ``compared + 1`` trials.
     """
-    trials = compared + 1
-    chances = (comb(trials, m) * threshold**m * (1 - threshold) ** (trials - m) for m in range(trials))
+    trials, miss = compared + 1, 1 - threshold
+    chances = (comb(trials, m) * threshold**m * miss ** (trials - m) for m in range(trials))
     return min(compared, sum(posterior < tolerance for posterior in accumulate(chances)))
 
 

@@ -128,9 +128,8 @@ def _nodes(docs: DataFrame, similarity: Similarity) -> Saved:
     sign = partial(minhash.signatures, similarity=similarity)
     signature = apply_to_column(docs.sparkSession, sign, whole_text(), "binary")
     signed = with_computed(docs.select("doc_id", "text"), "signature", signature)
-    prints = signed.where(F.isnotnull("signature")).select(
-        document_key(), _digest().alias("digest"), F.octet_length("text").alias("bytes"), "signature"
-    )
+    content = (_digest().alias("digest"), F.octet_length("text").alias("bytes"), "signature")
+    prints = signed.where(F.isnotnull("signature")).select(document_key(), *content)
     # The first key is held by several rows exactly if two opposite tie-breaks pick different ones.
     serial = F.col("serial")
     lowest, highest = (F.min_by(serial, F.struct("doc", way)) for way in (serial, -serial))

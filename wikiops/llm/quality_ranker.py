@@ -74,7 +74,8 @@ def score_quality(
     rated = featured.select("doc_id", strength(weights).alias("strength"))
     threshold = _threshold(rated, known, drop_share)
     odds = F.col("strength") - threshold + log(cutoff / (1 - cutoff))
-    return rated.withColumns({"score": 1 / (1 + F.exp(-odds)), "kept": F.col("strength") > threshold})
+    kept = F.col("strength") > threshold
+    return rated.withColumns({"score": 1 / (1 + F.exp(-odds)), "kept": kept})
 
 
 def with_features(docs: DataFrame) -> DataFrame:

@@ -75,7 +75,7 @@ class QualityRules:
 
 
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """Add the verdict ``kept``, the ``clean_text`` without failed lines, and the counts behind them.
+    """Add the verdict ``kept``, the ``clean_text`` without failed lines, and their counts.
 
     On the original text: ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``,
     ``n_repeat_words`` and ``base_failed``, the outright failure. On the cleaning:

@@ -52,7 +52,7 @@ def assign_shards(
     the two names are replaced.
     """
     weight = F.greatest(size.cast("bigint"), F.lit(0))
-    place = F.array(*(_position(rows, name) for name in dimensions), F.lit(0.0))
+    place = F.array([_position(rows, name) for name in dimensions] or [F.lit(0.0)])
     described = rows.select(
         F.struct("*").alias("row"),
         "doc_id",
@@ -61,10 +61,9 @@ def assign_shards(
         place.alias("place"),
     )
     numbered = number_rows(described, ["doc_id", "group", "place", "weight"], "serial")
-    axes = range(len(dimensions) + 1)
-    total, lows, highs = numbered.selectExpr(
-        "coalesce(sum(weight), 0)", _per_axis("min(place[{}])", axes), _per_axis("max(place[{}])", axes)
-    ).first()
+    axes = range(len(dimensions) or 1)
+    extents = _per_axis("min(place[{}])", axes), _per_axis("max(place[{}])", axes)
+    total, lows, highs = numbered.selectExpr("coalesce(sum(weight), 0)", *extents).first()
     shards = max(1, ceil(total / target_bytes)) if shards is None else shards
     if not 1 <= shards <= MAX_SHARDS:
         raise ValueError(f"There must be 1 to {MAX_SHARDS} shards, not {shards}")
@@ -115,7 +114,7 @@ def _scaled(axis: int, low: float | None, high: float | None) -> Column:
 
 
 def _with_groups_as_points(rows: DataFrame, max_weight: float) -> DataFrame:
-    """Add the ``tie``. The rows of a light group get the same tie and place, so no cut parts them."""
+    """Add the ``tie``. The rows of a light group share it and their place, so no cut parts them."""
     light = (
         rows.groupBy("group")
         .agg(F.count("*").alias("n"), F.sum("weight").alias("all"), F.min("place").alias("common"))
@@ -137,13 +136,13 @@ _KEY = f"shiftleft(place[axis], {_TIE_BITS}) + tie"
 
 def _split(points: DataFrame, axes: range) -> DataFrame:
     """Split every node that has several ``leaves``. A node is named by its first ``shard``."""
-    widest = _per_axis("(max(place[{0}]) - min(place[{0}]) AS width, {0} AS axis)", axes[:-1] or axes)
+    width = "(max(place[{0}]) - min(place[{0}]) AS width, {0} AS axis)"
     nodes = (
         points.where("leaves > 1")
         .groupBy("shard", "leaves")
         .agg(
             F.sum("weight").alias("weight"),
-            F.expr(f"array_max({widest}).axis AS axis"),
+            F.expr(f"array_max({_per_axis(width, axes)}).axis AS axis"),
             F.expr(f"{_per_axis('min(place[{}])', axes)} AS lows"),
             F.expr(f"{_per_axis('max(place[{}])', axes)} AS highs"),
         )

@@ -272,7 +272,7 @@ def _search_blocks(rows: pa.RecordBatch, width: int) -> pa.RecordBatch:
         start = start + to_numpy(rows["first"])[row]
         doc = rows["doc"].take(pa.array(row, mask=unplaced))
         digest = pa.array(digests or [None] * len(row), pa.binary())
-        return pa.record_batch({"doc": doc, "start": start, "end": start + length, "digest": digest})
+        return pa.record_batch(dict(doc=doc, start=start, end=start + length, digest=digest))
 
     copied = np.flatnonzero(is_copied[equal_to])
     firsts, stops = np.flatnonzero(np.diff(repeated, prepend=False)).reshape(-1, 2).T
