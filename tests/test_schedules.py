@@ -69,3 +69,21 @@ def test_validity_agrees_with_a_strict_json_parser(spark):
     lengths = evaluate(spark, schedule_length, texts)
     assert dict(zip(texts, lengths)) == {text: strict_length(text) for text in texts}
     assert sum(length is not None for length in lengths) > 200
+
+
+def test_damage_anywhere_in_nested_values_is_noticed(spark):
+    sound = '[["a,]", {"k": [1, {"l": null}], "m": {}}], -1.5e3, {"n": [[], true]}]'
+    texts = [
+        sound[:at] + insertion + sound[at + removed :]
+        for at in range(len(sound))
+        for insertion in ["", *'[]{},:" 0']
+        for removed in (0, 1)
+    ]
+    lengths = evaluate(spark, schedule_length, texts)
+    assert dict(zip(texts, lengths)) == {text: strict_length(text) for text in texts}
+
+
+def test_values_of_any_length_and_depth_keep_their_spelling(spark):
+    notes = ["9" * 5000, '[{"a":' * 5000 + "1" + "}]" * 5000, "1e400", "1e-400", "1.50"]
+    parsed = read(spark, *(f'["2024-01-15", {note}]' for note in notes), *["[]"] * 20_000)
+    assert [entry["reminder"] for entry in parsed] == notes + [None] * 20_000

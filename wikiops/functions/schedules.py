@@ -1,9 +1,4 @@
-"""Reminder schedules: hand-written JSON arrays of ``["YYYY-MM-DD", text]`` pairs.
-
-Reading an array as ``array<string>`` keeps every element, however odd its neighbours, but no longer
-tells the string ``"0"`` from the number ``0``. So each text is read a second time with all its
-strings emptied. In that *outline* an element is empty exactly if it is a string.
-"""
+"""Reminder schedules: hand-written JSON arrays of ``["YYYY-MM-DD", text]`` pairs."""
 
 from datetime import timedelta
 from functools import reduce
@@ -14,49 +9,25 @@ from pyspark.sql import functions as F
 
 from wikiops.conventions import REMINDER_HOUR_UTC, SCHEDULE_SUBPAGE
 from wikiops.functions.expressions import ColumnOrName, let
+from wikiops.functions.json_arrays import element_items, string_value
 from wikiops.functions.times import DAY, shifted, utc_date
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_JSON_STRING = r'(?s)"(?:[^"\\]++|\\.)*+"?'
 _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
-_FALSE_OR_ZERO = r"\A(?:false|-?0(?:\.0++)?)\z"
-
-
-def _elements(json: Column) -> Column:
-    return F.from_json(json, "array<string>", _STRICT_JSON)
+_SAYS_NOTHING = r'\A(?:null|false|""|-?0(?:\.0++)?(?:[eE].*)?)\z'
 
 
-def _element_outlines(text: Column) -> Column:
-    """The outlines of the elements; null unless the text is one array with nothing after it.
+def _entry(items: Column, pos: Column) -> Column:
+    def as_date(day: Column) -> Column:
+        return F.when(day.rlike(_ISO_DATE), day.try_cast("date"))
 
-    Spark stops reading at the end of the first value. Reaching a seal placed behind the text
-    proves that nothing trails it; an outline cannot forge the seal, as its strings are empty.
-    """
-    sealed = F.concat(F.lit("["), F.regexp_replace(text, _JSON_STRING, '""'), F.lit(',["seal"]]'))
-    return let(
-        F.from_json(sealed, "array<array<string>>", _STRICT_JSON),
-        lambda parsed: F.when(F.get(F.get(parsed, 1), 0) == "seal", F.get(parsed, 0)),
+    note = F.get(items, 1)
+    return F.struct(
+        pos.alias("pos"),
+        let(string_value(F.get(items, 0)), as_date).alias("due_date"),
+        F.when(~note.rlike(_SAYS_NOTHING), F.coalesce(string_value(note), note)).alias("reminder"),
     )
 
 
-def _entry(element: Column, pos: Column) -> Column:
-    def read(pair: Column) -> Column:
-        day, note = F.get(pair, 0), F.get(pair, 1)
-        note_is_string = F.get(_elements(element["outline"]), 1) == ""
-        says_something = (note != "") & (~note.rlike(_FALSE_OR_ZERO) | note_is_string)
-        return F.struct(
-            pos.alias("pos"),
-            F.when(day.rlike(_ISO_DATE), day.try_cast("date")).alias("due_date"),
-            F.when(says_something, note).alias("reminder"),
-        )
-
-    return let(F.when(element["outline"].startswith("["), _elements(element["json"])), read)
-
-
-def _schedule_elements(text: Column) -> Column:
-    return F.arrays_zip(_elements(text).alias("json"), _element_outlines(text).alias("outline"))
-
-
 def may_be_schedule(text: Column) -> Column:
     """Whether a text begins as a JSON array can, which costs next to nothing to test."""
     return reduce(or_, (text.startswith(opening) for opening in "[ \t\r\n"))
@@ -64,7 +35,7 @@ def may_be_schedule(text: Column) -> Column:
 
 def schedule_length(text: Column) -> Column:
     """The number of entries in a schedule; null unless it is a strictly valid JSON array."""
-    return F.array_size(_schedule_elements(text))
+    return F.array_size(element_items(text))
 
 
 def schedule_entries(text: Column) -> Column:
@@ -72,8 +43,9 @@ def schedule_entries(text: Column) -> Column:
 
     ``due_date`` is null unless the entry starts with a real date. ``reminder`` is null if the
     entry's second item is absent, null, empty, zero or false; other non-strings come as JSON.
+    No entry, however long or deeply nested, affects another.
     """
-    return F.transform(_schedule_elements(text), _entry)
+    return F.transform(element_items(text), _entry)
 
 
 def issued_entries(entries: ColumnOrName, start: Column, end: Column) -> Column:
