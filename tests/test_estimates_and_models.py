@@ -8,6 +8,8 @@ import pytest
 from tests.results import rows, specified, stored, tally, values
 from tests.wiki_builder import at
 from wikiops.conventions import CATEGORY, CONTAINER_CATEGORIES
+from wikiops.operators.risk import choose_signals
+from wikiops.plans.learning import subcategories
 from wikiops.plans.learning.risks import (
     TRAINING_CUTOFF,
     learn_redirect_deletion_risk,
@@ -131,3 +133,37 @@ def test_subcategory_suggestions_beat_the_baseline_on_held_out_articles(spark, l
     [(trials, accuracy, baseline)] = rows(evaluate_subcategory_suggestions(spark, large))
     assert trials > 1000
     assert accuracy > 1.5 * baseline > 0
+
+
+@pytest.mark.parametrize("pooled", [1, 8])
+def test_every_membership_teaches_and_every_sighting_votes(spark, wiki, monkeypatch, pooled):
+    monkeypatch.setattr(subcategories, "POOLED_SUBCATEGORIES", pooled)
+    for container, kinds in {"Trees": ["Pines"], "Countries": ["Spain", "Italy", "Peru"]}.items():
+        wiki.page(container, namespace=CATEGORY, categories=[CONTAINER_CATEGORIES])
+        for kind in kinds:
+            wiki.categorize(wiki.page(kind, namespace=CATEGORY), container, "subcat")
+    filed = [["Pines", "Spain", "Evergreens"]]
+    filed += [["Italy", "Ports"]] * 4 + [["Peru", "Forts"]] * 3 + [["Spain", "Ports", "Forts"]] * 3
+    for number, categories in enumerate([*filed, ["Italy"]]):
+        wiki.page(f"Filed{number}", categories=categories)
+    evergreen = wiki.page("Evergreen", categories=["Countries", "Evergreens"])
+    twice_second = wiki.page("Harbour_fort", categories=["Countries", "Ports", "Forts"])
+    clueless = wiki.page("Clueless", categories=["Countries"])
+
+    suggested = suggest_subcategories(spark, wiki.write())
+
+    spain = 4 / 12
+    assert rows(suggested, "page_id", "subcategory", "clues", "confidence") == [
+        (evergreen, "Spain", 1, pytest.approx((1 + spain) / 2)),
+        (twice_second, "Spain", 2, pytest.approx(((3 + spain) / 8 + (3 + spain) / 7) / 2)),
+        (clueless, "Italy", 0, pytest.approx(5 / 12)),
+    ]
+
+
+def test_a_signal_that_misleads_on_the_validation_period_is_dropped(spark):
+    def examples(fickle):
+        signals = ["id % 2 = 0 AND id % 10 > 0 AS steady", f"{fickle} AND id % 3 > 0 AS fickle"]
+        return spark.range(300).selectExpr("id % 2 = 0 AS undone", *signals)
+
+    earlier, later = examples("id % 2 = 0"), examples("id % 2 = 1")
+    assert choose_signals(earlier, later, ["steady", "fickle"], "undone") == ["steady"]

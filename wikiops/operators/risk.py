@@ -2,7 +2,9 @@
 
 import math
 from collections.abc import Sequence
+from itertools import compress
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Window
@@ -37,6 +39,30 @@ def fit_risk_model(examples: DataFrame, signals: Sequence[str], label: str) -> R
     return {INTERCEPT: fitted.intercept, **dict(zip(signals, map(float, fitted.coefficients)))}
 
 
+def choose_signals(
+    fitting: DataFrame, validation: DataFrame, candidates: Sequence[str], label: str
+) -> list[str]:
+    """Keep the `candidates` that help a model of the `fitting` examples on the `validation` ones.
+
+    A signal is dropped if the log loss falls when it is replaced by its mean. All are kept if the
+    examples are too few to tell.
+    """
+    model = fit_risk_model(fitting, candidates, label)
+    counts = validation.groupBy(*candidates, label).count().collect()
+    if len(model) == 1 or not counts:
+        return list(candidates)
+    table, weights = np.array(counts, float), np.array([model[name] for name in candidates])
+    flags, signs, examples = table[:, :-2], 1 - 2 * table[:, -2], table[:, -1]
+    log_odds = model[INTERCEPT] + flags @ weights
+    effects = weights * (flags - np.average(flags, axis=0, weights=examples))
+
+    def loss(odds: np.ndarray) -> float:
+        return examples @ np.logaddexp(0, signs * odds)
+
+    helps = [loss(log_odds - effect) >= loss(log_odds) for effect in effects.T]
+    return list(compress(candidates, helps)) or list(candidates)
+
+
 def with_risk(rows: DataFrame, model: RiskModel) -> DataFrame:
     """Add the ``risk`` that `model` sees in each row's signals."""
     signals = sorted(model.keys() - {INTERCEPT})

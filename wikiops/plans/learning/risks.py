@@ -3,9 +3,12 @@
 Both jobs learn from the examples before a `cutoff` and score the later ones, which the model has
 not seen. They save the ``model``, the scored rows as ``risks`` and a ``quality`` table. Given the
 `trained` folder of an earlier run, they score with its model instead of training.
+
+The signals are chosen on the last `VALIDATION_PERIOD` before the cutoff, by a model that was fitted
+on the examples before that.
 """
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +20,7 @@ from wikiops.functions.titles import stored_title
 from wikiops.operators.lookups import flag_listed
 from wikiops.operators.pages import scope_pages
 from wikiops.operators.redirects import classify_redirects
-from wikiops.operators.risk import fit_risk_model, risk_quality, with_risk
+from wikiops.operators.risk import choose_signals, fit_risk_model, risk_quality, with_risk
 from wikiops.operators.tuning import skew_ready
 from wikiops.plans.redirects.triage import triaged
 from wikiops.scratch import materialize
@@ -26,8 +29,9 @@ from wikiops.sinks.output import Destination, Output
 from wikiops.sources.snapshot import Snapshot, Source, open_snapshot
 
 TRAINING_CUTOFF = datetime(2023, 12, 15, tzinfo=UTC)
+VALIDATION_PERIOD = timedelta(days=30)
 
-# Each model's signals, as conditions on an example. One that cannot be decided counts as false.
+# Candidate signals, as conditions on an example. One that cannot be decided counts as false.
 REDIRECT_SIGNALS = {
     "target_missing": "NOT target_exists",
     "targets_section": "contains(ltrim('#', target), '#')",
@@ -74,7 +78,7 @@ def learn_redirect_deletion_risk(
     examples = (
         flag_listed(redirects, "target_page", titles, "target_exists")
         .join(_editors(wiki), "actor_id")
-        .withColumn("held_out", F.col("created_at") >= instant(cutoff))
+        .withColumns(_periods(F.col("created_at"), cutoff))
     )
     return _learn(examples, "page_id", "flagged", REDIRECT_SIGNALS, Output(spark, output), trained)
 
@@ -103,11 +107,16 @@ def learn_revert_risk(
         .join(followers, F.expr("rev_id = followed AND before.digest = digest"), "left")
         .join(_editors(wiki), F.expr("rev_actor = actor_id"), "left")
         .withColumn("reverted", F.isnotnull("followed"))
-        .withColumn("held_out", F.col("rev_timestamp") >= instant(cutoff))
+        .withColumns(_periods(F.col("rev_timestamp"), cutoff))
     )
     return _learn(examples, "rev_id", "reverted", EDIT_SIGNALS, Output(spark, output), trained)
 
 
+def _periods(time: Column, cutoff: datetime) -> dict[str, Column]:
+    starts = {"held_out": cutoff, "late": cutoff - VALIDATION_PERIOD}
+    return {period: time >= instant(start) for period, start in starts.items()}
+
+
 def _editors(wiki: Snapshot) -> DataFrame:
     rights = wiki.user_groups.groupBy("ug_user").agg(
         F.bool_or(F.col("ug_group").isin(*AUTOPATROL_GROUPS)).alias("autopatrolled")
@@ -146,11 +155,13 @@ def _learn(
     trained: Destination,
 ) -> DataFrame:
     flags = [f"({condition}) IS TRUE AS {name}" for name, condition in signals.items()]
-    observed = materialize(examples.selectExpr(key, label, "held_out", *flags))
+    observed = materialize(examples.selectExpr(key, label, "held_out", "late", *flags))
     if trained:
         model = dict(Output(out.spark, trained).table("model").read().collect())
     else:
-        model = fit_risk_model(observed.where("NOT held_out"), list(signals), label)
+        known = observed.where("NOT held_out")
+        chosen = choose_signals(known.where("NOT late"), known.where("late"), list(signals), label)
+        model = fit_risk_model(known, chosen, label)
     weights = summary_table(out.spark, model.items(), "signal string, weight double")
     scored = with_risk(observed.where("held_out"), model).select(key, label, "risk")
     tables = {"risks": scored, "model": weights, "quality": risk_quality(scored, label)}

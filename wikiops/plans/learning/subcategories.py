@@ -1,9 +1,9 @@
 """Suggesting where to refile the pages that sit directly in a container category.
 
-A page offers *clues*: its other categories, and the pages that it links to or from. The articles
-already filed in a container's subcategories teach which subcategory each clue speaks for, and how
-reliably. Each of a page's clues then casts that one weighted vote, so the work grows with the
-clues and not with pages times subcategories.
+A page offers *clues*: its other categories, and the pages that it links to or from. Every article
+already filed in a container's subcategories teaches which of them its clues go with. Each clue of
+a page has one vote, which it divides among all the subcategories that it was seen with. It leaves
+a part, the larger the rarer it is, to be divided by the sizes of the subcategories.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,9 +21,12 @@ from wikiops.sources.snapshot import Snapshot, Source, open_snapshot
 
 PLACEMENT = ["page_id", "container"]
 
-# Every page has this clue. It speaks for the largest subcategory, but only if no other does.
-COMMON_CLUE = "any"
-COMMON_CLUE_WEIGHT = 0.01
+# An article in more subcategories than this is kept as a witness of its own, so that its categories
+# aren't paired with all of them in advance. This changes the plan and never a count.
+POOLED_SUBCATEGORIES = 8
+
+# Votes are decimals so that sums, and thereby ties, don't depend on the order of rows.
+VOTE = "decimal(13, 12)"
 
 
 def suggest_subcategories(spark: SparkSession, source: Source) -> DataFrame:
@@ -32,7 +35,8 @@ def suggest_subcategories(spark: SparkSession, source: Source) -> DataFrame:
     Returns ``page_id``, ``container``, the ``subcategory``, its share of the votes as
     ``confidence``, the number of ``clues`` behind it, and ``already_filed``: whether the page is in
     that subcategory too and merely has to leave the container. With no clue the container's largest
-    subcategory is suggested; if none of them holds an article, the suggestion is null.
+    subcategory is suggested, with its share of the filed articles as confidence. If none of them
+    holds an article, the suggestion is null.
     """
     wiki = open_snapshot(spark, source)
     containers, branches = _container_branches(wiki)
@@ -41,13 +45,14 @@ def suggest_subcategories(spark: SparkSession, source: Source) -> DataFrame:
         .selectExpr("cl_from AS page_id", "cl_to AS container")
         .join(containers, "container", "left_semi")
     )
-    suggestions = _suggest(wiki, misfiled, branches, _filed_articles(wiki, branches))
-    filed_too = (
+    filed_too = materialize(
         keep_listed(_memberships(wiki), "page_id", misfiled.select("page_id"))
         .join(branches, "subcategory")
         .groupBy(*PLACEMENT)
         .agg(F.min("subcategory").alias("present"))
     )
+    homeless = misfiled.join(filed_too, PLACEMENT, "left_anti")
+    suggestions = _suggest(wiki, homeless, branches, _filed_articles(wiki, branches))
     return (
         misfiled.join(suggestions, PLACEMENT, "left")
         .join(filed_too, PLACEMENT, "left")
@@ -76,7 +81,7 @@ def evaluate_subcategory_suggestions(
     hidden = F.shiftrightunsigned(F.xxhash64("page_id"), 11) / 2**53 < held_out_share
     known, truth = filed.where(~hidden), filed.where(hidden).join(branches, "subcategory")
     trials = materialize(truth.select(*PLACEMENT).distinct())
-    largest = _votes(known.withColumn("clue", F.lit(COMMON_CLUE)), branches)
+    largest = _largest(_priors(known, branches))
 
     def share_right(guesses: DataFrame) -> Column:
         right = guesses.join(truth, [*PLACEMENT, "subcategory"], "left_semi")
@@ -120,70 +125,88 @@ def _link_clues(wiki: Snapshot, page_ids: DataFrame) -> DataFrame:
     return neighbours.selectExpr("src AS page_id", "concat('page:', dst) AS clue")
 
 
-def _lessons(wiki: Snapshot, filed: DataFrame) -> DataFrame:
-    """Return a (``subcategory``, ``clue``) row for each time that the two are seen together.
+def _priors(filed: DataFrame, branches: DataFrame) -> DataFrame:
+    """Return each ``container`` and ``subcategory`` with its share of the articles as ``prior``."""
+    sizes = branches.join(skew_ready(filed.groupBy("subcategory").count()), "subcategory")
+    totals = skew_ready(sizes.groupBy("container").agg(F.sum("count").alias("total")))
+    shares = sizes.join(totals, "container")
+    return skew_ready(shares.selectExpr("container", "subcategory", "count / total AS prior"))
 
-    An article's categories teach about one of its subcategories, picked by hash. Pairing them with
-    all of its subcategories would be quadratic in the categories of a page.
-    """
-    picked = F.expr("min_by(subcategory, xxhash64(page_id, subcategory)) AS subcategory")
-    teachers = skew_ready(filed.groupBy("page_id").agg(picked))
-    by_category = _category_clues(wiki).join(teachers, "page_id")
-    own_clues = F.array(F.concat(F.lit("page:"), "page_id"), F.lit(COMMON_CLUE))
-    by_presence = filed.select("subcategory", F.explode(own_clues))
-    return by_category.select("subcategory", "clue").union(by_presence)
 
+def _largest(priors: DataFrame) -> DataFrame:
+    best = F.expr("min_by(subcategory, (-prior, subcategory)) AS subcategory")
+    return skew_ready(priors.groupBy("container").agg(best))
 
-def _votes(lessons: DataFrame, branches: DataFrame) -> DataFrame:
-    """Return per ``container`` and ``clue`` the ``subcategory`` it speaks for, and its ``weight``.
 
-    The weight is the clue's precision, shrunk for rare clues. It is a decimal so that sums, and
-    thereby ties, don't depend on the order of rows.
+def _sightings(
+    wiki: Snapshot, asked: DataFrame, branches: DataFrame, filed: DataFrame
+) -> DataFrame:
+    """Count the articles that have a clue and are in a subcategory, for the `asked` pairs only.
+
+    `asked` holds distinct (``container``, ``clue``). Counts are kept per *witness*, which is mostly
+    a subcategory, so they aren't repeated for each container above it. Only the witnesses that a
+    container and a clue have in common are then spelled out.
     """
-    seen = lessons.groupBy("subcategory", "clue").count()
-    # Being in the container is the question and being in a subcategory the answer, not a clue.
-    answers = (
-        branches.selectExpr("container", "explode(array(container, subcategory)) AS category")
-        .selectExpr("container", "concat('category:', category) AS clue")
-        .distinct()
+    spread = skew_ready(filed.groupBy("page_id").count())
+    witness = f"if(count > {POOLED_SUBCATEGORIES}, 'page:' || page_id, 'in:' || subcategory)"
+    teachers = materialize(filed.join(spread, "page_id").withColumn("witness", F.expr(witness)))
+    teaching = teachers.select("page_id", "witness").distinct()
+    by_category = _category_clues(wiki).join(skew_ready(teaching), "page_id")
+    by_presence = teaching.selectExpr("'page:' || page_id AS clue", "witness")
+    lessons = sieve(by_category.drop("page_id").union(by_presence), "clue", asked.select("clue"))
+    seen = materialize(lessons.groupBy("clue", "witness").count())
+    placed = materialize(
+        teachers.select("subcategory", "witness").distinct().join(branches, "subcategory")
     )
-    trust = F.when(F.col("clue") == COMMON_CLUE, COMMON_CLUE_WEIGHT).otherwise(1.0)
-    precision = F.max("count") / (F.sum("count") + 1)
+    below = placed.select("container", "witness").distinct()
     return (
-        seen.join(branches, "subcategory")
-        .join(answers, ["container", "clue"], "left_anti")
-        .groupBy("container", "clue")
-        .agg(
-            F.expr("min_by(subcategory, struct(-count, subcategory)) AS subcategory"),
-            (trust * precision).cast("decimal(8, 7)").alias("weight"),
-        )
+        shared_items(asked, below, seen.select("clue", "witness"))
+        .withColumnRenamed("item", "witness")
+        .join(seen, ["clue", "witness"])
+        .join(placed, ["container", "witness"])
+        .groupBy("container", "clue", "subcategory")
+        .agg(F.sum("count").alias("count"))
     )
 
 
+def _questions(wiki: Snapshot, pages: DataFrame, branches: DataFrame) -> DataFrame:
+    """Return each of `pages`, with its container, once for every ``clue`` that it offers."""
+    page_ids = pages.select("page_id")
+    offered = _category_clues(wiki).union(_link_clues(wiki, page_ids))
+    # Being in the container is the question and being in a subcategory the answer, not a clue.
+    answers = branches.selectExpr(
+        "container", "explode(array('category:' || container, 'category:' || subcategory)) AS clue"
+    )
+    clues = skew_ready(sieve(offered, "page_id", page_ids).distinct())
+    return pages.join(clues, "page_id").join(answers.distinct(), ["container", "clue"], "left_anti")
+
+
 def _suggest(wiki: Snapshot, pages: DataFrame, branches: DataFrame, filed: DataFrame) -> DataFrame:
     """Learn from `filed` and pick a subcategory for each page and container in `pages`."""
-    page_ids = pages.select("page_id")
-    offered = (
-        _category_clues(wiki)
-        .union(_link_clues(wiki, page_ids))
-        .union(page_ids.withColumn("clue", F.lit(COMMON_CLUE)))
+    priors = materialize(_priors(filed, branches))
+    # Of the subcategories that no clue speaks for, only the largest can win.
+    fallbacks = materialize(pages.select(*PLACEMENT).join(_largest(priors), "container"))
+    questions = materialize(_questions(wiki, fallbacks.select(*PLACEMENT), branches))
+    asked = ["container", "clue"]
+    sightings = materialize(_sightings(wiki, questions.select(asked).distinct(), branches, filed))
+    shares = sightings.groupBy(asked).agg(F.expr(f"CAST(1 / (sum(count) + 1) AS {VOTE}) AS share"))
+    answered = skew_ready(questions.join(skew_ready(shares), asked))
+    voters = answered.groupBy(*PLACEMENT).agg(
+        F.count("*").alias("voters"), F.sum("share").alias("undecided")
     )
-    clues = materialize(sieve(offered, "page_id", page_ids).distinct())
-    relevant = sieve(_lessons(wiki, filed), "clue", clues.select("clue"))
-    votes = materialize(_votes(relevant, branches))
-    winner = "min_by(struct(subcategory, clues), struct(-score, subcategory))"
+    votes = answered.join(sightings, asked).selectExpr(
+        *PLACEMENT, "subcategory", "count * share AS vote"
+    )
+    score = "double(coalesce(votes, 0)) + prior * coalesce(undecided, 1)"
+    winner = "min(struct(-confidence, subcategory, confidence, clues)) AS winner"
     return (
-        shared_items(pages.select(*PLACEMENT), clues, votes.select("container", "clue"))
-        .withColumnRenamed("item", "clue")
-        .join(votes, ["container", "clue"])
+        votes.unionByName(fallbacks, allowMissingColumns=True)
         .groupBy(*PLACEMENT, "subcategory")
-        .agg(
-            F.sum("weight").alias("score"), F.count_if(F.col("clue") != COMMON_CLUE).alias("clues")
-        )
+        .agg(F.sum("vote").alias("votes"), F.count("vote").alias("clues"))
+        .join(skew_ready(voters), PLACEMENT, "left")
+        .join(priors, ["container", "subcategory"])
+        .withColumn("confidence", F.expr(f"least(({score}) / coalesce(voters, 1), 1D)"))
         .groupBy(*PLACEMENT)
-        .agg(
-            F.expr(f"{winner}.subcategory AS subcategory"),
-            F.expr("try_divide(double(max(score)), double(sum(score))) AS confidence"),
-            F.expr(f"{winner}.clues AS clues"),
-        )
+        .agg(F.expr(winner))
+        .select(*PLACEMENT, "winner.subcategory", "winner.confidence", "winner.clues")
     )
