@@ -5,6 +5,7 @@ import pytest
 
 from tests.awkward_wiki import awkward_wiki
 from tests.wiki_builder import WikiBuilder
+from wikiops.scratch import Saved
 from wikiops.session import build_session
 
 
@@ -45,6 +46,20 @@ def settings(spark):
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def saved_tables(monkeypatch):
+    """The DataFrame and row count of each intermediate table of the test; none is discarded."""
+    recorded, save = [], Saved.__init__
+
+    def recording(saved, rows, **measures):
+        save(saved, rows, **measures)
+        recorded.append((rows, saved.count))
+
+    monkeypatch.setattr(Saved, "__init__", recording)
+    monkeypatch.setattr(Saved, "discard", lambda saved: None)
+    return recorded
+
+
 @pytest.fixture
 def wiki(tmp_path):
     """An empty wiki for the test to fill."""

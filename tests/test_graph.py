@@ -9,6 +9,7 @@ from tests.results import rows, specified, tally
 from wikiops.operators.graph import pagerank as pagerank_module
 from wikiops.operators.graph import search
 from wikiops.operators.graph.components import connected_components, cyclic_components
+from wikiops.operators.graph.reach import reach as graph_reach
 from wikiops.operators.graph.rollup import sum_over_reach
 from wikiops.plans.links.connectivity import article_link_rank
 from wikiops.scratch import materialize
@@ -31,14 +32,40 @@ def reach(edges, root):
     return found
 
 
-def test_distances_from_several_roots(spark, monkeypatch):
-    monkeypatch.setattr(search, "MAX_LEVEL_TABLES", 3)
-    edges = random_edges(1, 30, 70) | set(pairwise(range(100, 109)))
-    roots = [0, 5, 100, 999]
+def test_distances_from_the_nearest_start(spark, monkeypatch):
+    monkeypatch.setattr(search, "MAX_OPEN_LEVELS", 3)
+    edges = random_edges(1, 30, 70) | set(pairwise(range(100, 109))) | {(108, 101)}
+    starts = [0, 5, 100, 999]
 
-    found = search.distances(table(spark, edges), table(spark, zip(roots), "root long"))
+    found = search.distances(table(spark, edges), table(spark, zip(starts), "root long"))
 
-    assert rows(found) == sorted((r, *pair) for r in roots for pair in reach(edges, r).items())
+    from_above = reach(edges | {(-1, start) for start in starts}, -1)
+    assert rows(found) == sorted((node, steps - 1) for node, steps in from_above.items() if steps)
+
+
+def test_the_reach_of_more_roots_than_fit_one_mask(spark):
+    edges, roots = random_edges(2, 150, 260), [*range(0, 150, 2), 999]
+
+    found = graph_reach(table(spark, edges), table(spark, zip(roots), "root long"))
+
+    classes, closure = dict(rows(found.classes)), set(rows(found.closure))
+    described = rows(found.roots, "root", "class", "depth")
+    assert [root for root, _, _ in described] == roots
+    for root, own_class, depth in described:
+        expected = reach(edges, root)
+        assert {node for node in classes if (own_class, classes[node]) in closure} == set(expected)
+        assert depth == max(expected.values())
+
+
+def test_many_roots_on_one_cycle_store_far_fewer_rows_than_roots_times_nodes(spark, saved_tables):
+    nodes = 1000
+    edges = [edge for node in range(1, nodes) for edge in ((0, node), (node, 0))]
+
+    found = graph_reach(table(spark, edges), spark.range(nodes))
+
+    assert found.closure.count() == 1
+    assert rows(found.roots.groupBy("depth").count()) == [(1, 1), (2, nodes - 1)]
+    assert max(count for _, count in saved_tables) < nodes * nodes / 50
 
 
 def test_chains_end_break_or_loop(spark):

@@ -77,7 +77,7 @@ def _packed_links(edges: DataFrame) -> DataFrame:
     degrees = skew_ready(edges.groupBy("src").agg(F.count("*").alias("degree")))
     row = F.pmod(F.xxhash64("dst"), F.ceil(F.col("degree") / LINKS_PER_ROW))
     return (
-        edges.join(degrees, "src")
+        skew_ready(edges.join(degrees, "src"))
         .groupBy(F.col("src").alias("node"), "degree", row.alias("row"))
         .agg(F.collect_list("dst").alias("targets"))
         .drop("row")

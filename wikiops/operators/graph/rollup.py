@@ -5,10 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wikiops.operators.graph.reach import Reach
 from wikiops.operators.tuning import skew_ready
 from wikiops.scratch import materialize
 
 
+def sum_per_root(found: Reach, members: DataFrame, weights: Sequence[str]) -> DataFrame:
+    """Add to the roots of `found` the sums of `sum_over_reach`, worked out once for each class."""
+    classified = members.join(found.classes, "node").selectExpr("class AS node", "member", *weights)
+    sums = sum_over_reach(found.closure, classified.distinct(), weights)
+    per_class = skew_ready(sums.withColumnRenamed("root", "class"))
+    return skew_ready(found.roots.join(per_class, "class", "left").fillna(0, list(weights)))
+
+
 def sum_over_reach(reach: DataFrame, members: DataFrame, weights: Sequence[str]) -> DataFrame:
     """Sum `weights` per ``root`` over the distinct members of the nodes that the root reaches.
 

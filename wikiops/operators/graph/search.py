@@ -1,40 +1,40 @@
-"""Breadth-first search from many roots at once, and following chains to their ends."""
+"""Breadth-first search, and following chains to their ends."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wikiops.scratch import Saved, read_together
 
-# A deep search merges its finished levels into one table whenever there are this many.
-MAX_LEVEL_TABLES = 24
+# The most levels that a new one is checked against before the edges into them are dropped.
+MAX_OPEN_LEVELS = 8
 
 
-def distances(edges: DataFrame, roots: DataFrame) -> DataFrame:
-    """Return (``root``, ``node``, ``distance``) for every node that each of `roots` reaches.
+def distances(edges: DataFrame, starts: DataFrame) -> DataFrame:
+    """Return each reachable ``node`` with its ``distance`` from the nearest of `starts`.
 
-    `roots` has a single column of distinct nodes, each at distance 0 from itself. `edges` is read
-    once per level, so pass a saved table.
+    `starts` has a single column of distinct nodes. Whenever half of the remaining targets have been
+    reached, the edges into them are dropped. So the late levels of a deep search read few edges,
+    and a new level is checked only against the few since then.
     """
-    frontier = Saved(roots.toDF("root").selectExpr("root", "root AS node", "0 AS distance"))
-    levels = [frontier]
+    targets = F.approx_count_distinct("dst")
+    remaining = Saved(edges.select("src", "dst"), targets=targets)
+    frontier = Saved(starts.toDF("node").selectExpr("node", "0 AS distance"))
+    closed, recent = [], [frontier]
     while frontier.count:
-        frontier = Saved(
-            frontier.rows.join(edges, F.expr("node = src"))
-            .groupBy("root", F.col("dst").alias("node"))
-            .agg(F.expr("min(distance) + 1 AS distance"))
-            .join(read_together(levels), ["root", "node"], "left_anti")
-        )
-        if len(levels) >= MAX_LEVEL_TABLES:
-            levels = [_merged(levels)]
-        levels.append(frontier)
-    return read_together(levels)
-
-
-def _merged(levels: list[Saved]) -> Saved:
-    merged = Saved(read_together(levels))
-    for level in levels:
-        level.discard()
-    return merged
+        visited = read_together(recent).selectExpr("node AS dst")
+        half_done = 2 * sum(level.count for level in recent) >= remaining.measures["targets"]
+        if half_done or len(recent) >= MAX_OPEN_LEVELS:
+            previous = remaining
+            remaining = Saved(previous.rows.join(visited, "dst", "left_anti"), targets=targets)
+            previous.discard()
+            closed, recent = closed + recent, []
+        leaving = remaining.rows.join(frontier.rows, F.expr("src = node"), "left_semi")
+        found = leaving.select("dst").distinct()
+        new = found.join(visited, "dst", "left_anti") if recent else found
+        frontier = Saved(new.selectExpr("dst AS node", f"{len(closed) + len(recent)} AS distance"))
+        recent.append(frontier)
+    remaining.discard()
+    return read_together(closed + recent)
 
 
 def follow_chains(steps: DataFrame) -> DataFrame:

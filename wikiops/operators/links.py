@@ -67,7 +67,7 @@ def article_links(page: DataFrame, linktarget: DataFrame, pagelinks: DataFrame)
     """Return the distinct edges (``src``, ``dst``) from one article directly to another."""
     nodes = articles(page)
     edges = starting_at(links_to(nodes, linktarget, pagelinks, selective=False), nodes)
-    return edges.where("src != dst").distinct()
+    return skew_ready(edges.where("src != dst")).distinct()
 
 
 def transclusions(templatelinks: DataFrame, page: DataFrame) -> DataFrame:

@@ -38,11 +38,11 @@ def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str = "pos
 
 def _range_shifts(ranged: DataFrame) -> Column:
     extents = ranged.groupBy("_range").agg(F.min("_serial"), F.count("*")).collect()
-    shifts, next_number = [], 1
+    shifts, next_number = ["0L"] * (max(extents)[0] + 1), 1
     for index, first_serial, size in sorted(extents):
-        shifts.append(f"{index}, {next_number - first_serial}L")
+        shifts[index] = f"{next_number - first_serial}L"
         next_number += size
-    return F.expr(f"map({', '.join(shifts)})[_range]")
+    return F.expr(f"array({', '.join(shifts)})[_range]")
 
 
 def with_preceding(

@@ -23,7 +23,8 @@ def skew_ready(lookup: DataFrame) -> DataFrame:
 
     Adaptive execution spreads a hot key over many tasks only if both sides come straight from a
     shuffle, which one that is already partitioned by the key does not. This `coalesce` merges
-    nothing, but makes Spark disregard that partitioning.
+    nothing, but makes Spark disregard that partitioning. By default a join is also left unsplit if
+    the next step relies on its partitioning, so apply this to its result in that case.
     """
     return lookup.coalesce(_MORE_PARTITIONS_THAN_ANY_TABLE)
 

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from wikiops.conventions import CATEGORY, CONTAINER_CATEGORIES, DRAFT
 from wikiops.operators.categories import count_members, page_memberships, subcategory_links
 from wikiops.operators.graph.components import cyclic_components
-from wikiops.operators.graph.rollup import sum_over_reach
-from wikiops.operators.graph.search import distances
+from wikiops.operators.graph.reach import reach
+from wikiops.operators.graph.rollup import sum_per_root
 from wikiops.operators.pages import scope_pages
+from wikiops.operators.tuning import skew_ready
 from wikiops.scratch import materialize
 from wikiops.sources.snapshot import Source, open_snapshot
 
@@ -47,16 +48,21 @@ def container_category_descendants(spark: SparkSession, source: Source) -> DataF
     links = subcategory_links(wiki.page, wiki.categorylinks)
     edges = materialize(links.selectExpr("parent AS src", "child AS dst"))
     containers = edges.where(F.col("src") == CONTAINER_CATEGORIES).select("dst").distinct()
-    trees = distances(edges, containers)
+    trees = reach(edges, containers)
     filed = page_memberships(wiki.categorylinks)
     members = filed.selectExpr("cl_to AS node", "cl_from AS member", "1L AS tree_pages")
+    sizes = trees.classes.groupBy(F.col("class").alias("node")).count()
+    subcategories = (
+        trees.closure.join(skew_ready(sizes), "node")
+        .groupBy(F.col("root").alias("class"))
+        .agg(F.expr("sum(count) - 1 AS subcategories"))
+    )
     return (
-        trees.groupBy("root")
-        .agg(F.expr("count(*) - 1 AS subcategories"), F.expr("max(distance) AS depth"))
+        sum_per_root(trees, members, ["tree_pages"])
+        .join(skew_ready(subcategories), "class")
         .join(count_members(filed).toDF("root", "direct_pages"), "root", "left")
-        .join(sum_over_reach(trees, members, ["tree_pages"]), "root", "left")
         .fillna(0)
-        .withColumnRenamed("root", "category")
+        .selectExpr("root AS category", "subcategories", "depth", "direct_pages", "tree_pages")
     )
 
 

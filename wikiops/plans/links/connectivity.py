@@ -10,7 +10,6 @@ from wikiops.operators.graph.pagerank import pagerank
 from wikiops.operators.graph.search import distances
 from wikiops.operators.links import article_links
 from wikiops.operators.pages import articles, page_directory
-from wikiops.scratch import materialize
 from wikiops.sources.snapshot import Snapshot, Source, open_snapshot
 
 
@@ -42,7 +41,7 @@ def link_distance_from_main_page(
     wiki = open_snapshot(spark, source)
     nodes, edges = _article_graph(wiki)
     origin = page_directory(articles(wiki.page).where(F.col("page_title") == start))
-    reached = distances(materialize(edges), origin.select("page_id"))
+    reached = distances(edges, origin.select("page_id"))
     measured = nodes.join(reached.selectExpr("node AS page_id", "distance"), "page_id", "left")
     return flag_members(measured, wiki.categorylinks, ORPHANS, "tagged")
 

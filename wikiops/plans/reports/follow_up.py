@@ -20,7 +20,6 @@ from wikiops.functions.titles import display_title
 from wikiops.operators.categories import (
     MAINTENANCE_WORDS,
     count_by_namespace,
-    count_members,
     exclude_substrings,
     memberships_under,
 )
@@ -31,6 +30,7 @@ from wikiops.plans.reports.ranked import (
     DRAFT_REPORT,
     drafts_in_content_categories,
 )
+from wikiops.scratch import materialize
 from wikiops.sinks.output import Destination, Output
 from wikiops.sources.snapshot import Source, open_snapshot
 
@@ -92,9 +92,14 @@ def draft_report_changes(
     def stored(name: str, rows: DataFrame) -> DataFrame:
         return out.table(name).replace(rows) if out else rows
 
-    previous = stored("previous_counts", count_members(memberships.where(is_old), "previous"))
+    counts = materialize(
+        memberships.groupBy("cl_to").agg(
+            F.count_if(is_old).alias("previous"), F.count_if(~is_old).alias("added")
+        )
+    )
+    previous = stored("previous_counts", counts.where("previous > 0").drop("added"))
     merged = (
-        previous.join(count_members(memberships.where(~is_old), "added"), "cl_to", "full")
+        previous.join(counts.where("added > 0").drop("previous"), "cl_to", "full")
         .fillna(0)
         .withColumn("drafts", F.expr("previous + added"))
     )

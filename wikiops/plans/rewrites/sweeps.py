@@ -8,8 +8,8 @@ from wikiops.functions.category_links import DISABLED_SPAN, disable_categories,
 from wikiops.functions.spans import mask_spans, rewrite_outside
 from wikiops.operators.categories import member_ids
 from wikiops.operators.edits import per_task
-from wikiops.operators.graph.rollup import sum_over_reach
-from wikiops.operators.graph.search import distances
+from wikiops.operators.graph.reach import reach
+from wikiops.operators.graph.rollup import sum_per_root
 from wikiops.operators.links import transclusions
 from wikiops.operators.lookups import keep_listed
 from wikiops.operators.pages import scope_pages
@@ -117,14 +117,16 @@ def stub_fix_reach(spark: SparkSession, source: Source) -> DataFrame:
     )
     # Only a page that is used in turn passes an edit on. All others stay out of the search.
     relays = materialize(keep_listed(uses, "dst", uses.select("src")))
-    reach = distances(relays, stub_name_task(wiki).pages.select("page_id"))
+    found = reach(relays, stub_name_task(wiki).pages.select("page_id"))
     members = uses.selectExpr("src AS node", "dst AS member", "1L AS users", "articles")
-    in_cycle = reach.join(relays, F.expr("node = src AND root = dst"), "left_semi")
+    # A template reaches every node of its own class, so an edge from there closes a cycle.
+    in_cycle = relays.join(found.classes, F.expr("src = node")).selectExpr(
+        "dst AS root", "class", "1 AS itself"
+    )
     return (
-        reach.where("distance = 0")
+        sum_per_root(found, members, ["users", "articles"])
         .join(uses.groupBy("src").count().toDF("root", "direct_users"), "root", "left")
-        .join(sum_over_reach(reach, members, ["users", "articles"]), "root", "left")
-        .join(in_cycle.selectExpr("root", "1 AS itself").distinct(), "root", "left")
+        .join(in_cycle.distinct(), ["root", "class"], "left")
         .fillna(0)
         .selectExpr("root AS page_id", "direct_users", "users - itself AS all_users", "articles")
     )
