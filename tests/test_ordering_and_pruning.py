@@ -4,9 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.results import rows, values
+from wikiops.operators import pruning
 from wikiops.operators.lookups import flag_listed, shared_items
 from wikiops.operators.ordering import latest_per_key, number_rows, with_preceding
-from wikiops.operators.pruning import near_ids, sieve, within_range
+from wikiops.operators.pruning import near_ids, sieve, sieve_ids, within_range
 
 
 def test_numbering_runs_on_across_many_ranges(spark, settings):
@@ -84,3 +85,13 @@ def test_shared_items_are_the_intersections_whichever_side_is_smaller(spark):
     shared = shared_items(spark.createDataFrame(pairs), table(left), table(right))
 
     assert rows(shared) == sorted((a, b, item) for a, b in pairs for item in left[a] & right[b])
+
+
+def test_ids_that_would_fill_one_sieve_are_sieved_range_by_range(spark, monkeypatch):
+    monkeypatch.setattr(pruning, "SIEVE_ADDRESS_BITS", 3)
+    table, wanted = spark.range(100_000), spark.range(0, 100_000, 100)
+
+    assert sieve(table, "id", wanted).count() > 40_000
+    passed = values(sieve_ids(table, "id", wanted), "id")
+    assert set(range(0, 100_000, 100)) <= set(passed)
+    assert len(set(passed)) == len(passed) < 2500

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wikiops.operators.pruning import sieve
+from wikiops.operators.pruning import sieve_ids
 from wikiops.operators.texts import revision_digests
 
 # The columns that identify a pending change, however often it is polled.
@@ -27,7 +27,7 @@ def compare_texts(changes: DataFrame, revision: DataFrame) -> DataFrame:
     their texts are shuffled.
     """
     sides = compared_revisions(changes)
-    digests = revision_digests(sieve(revision, "rev_id", sides.select("rev_id")))
+    digests = revision_digests(sieve_ids(revision, "rev_id", sides.select("rev_id")))
     same_text = F.when(F.count("digest") == 2, F.min("digest") == F.max("digest"))
     return (
         sides.join(digests, "rev_id", "left")

@@ -5,19 +5,23 @@ These filters keep every wanted row and may keep others: an exact join must come
 
 from heapq import nlargest
 from itertools import pairwise
+from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-# A sieve has at most 2**19 rows of four 64-bit words, however many keys are put into it. With ten
-# million keys it lets through about 1 unwanted row in 200, and nearly all beyond 200 million.
+from wikiops.scratch import Saved, read_together
+
+# A sieve has at most 2**19 rows of four 64-bit words, however many keys are put into it. With 20
+# keys a row, ten million in all, it lets through about 1 unwanted row in 200.
 SIEVE_ADDRESS_BITS = 19
 SIEVE_WORDS = 4
+SIEVE_KEYS_PER_ROW = 20
 
-# Wanted ids are looked at in this many cells and then covered by at most this many ranges. A gap
-# that is narrower than a row group is not worth a range of its own.
-ID_CELLS = 4096
+# Wanted ids are counted in cells that share this many leading bits, and then covered by at most
+# this many ranges. A gap that is narrower than a row group is not worth a range of its own.
+ID_CELL_BITS = 10
 MAX_ID_RANGES = 64
 MIN_ID_GAP = 10_000
 
@@ -64,15 +68,46 @@ def near_ids(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
     A micro-batch of recent edits also asks for a few old revisions. Those then cost a row group
     each, instead of everything that was saved since.
     """
-    ids = wanted.toDF("id").dropna()
-    extent = [F.min("id").alias("low"), F.max("id").alias("high")]
-    low, high = ids.select(extent).first()
-    if low is None:
-        return rows.where(F.lit(False))
-    cell = F.expr(f"id DIV {(high - low) // ID_CELLS + 1}")
-    cells = sorted(ids.groupBy(cell).agg(*extent).select("low", "high").collect())
+    return rows.where(_covering_ranges(key, _id_cells(wanted)))
+
+
+def sieve_ids(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """Apply `near_ids` and `sieve`, and stay as selective however many ids are `wanted`.
+
+    If they are too many for one sieve, the table is worked through in ranges of ids, each read by a
+    pushed filter and with a sieve of its own. What passes is saved, so only one is held at a time.
+    That suits a table that is stored roughly in the order of `key`, as a history is.
+    """
+    ids = wanted.toDF(key)
+    cells = _id_cells(ids)
+    near = rows.where(_covering_ranges(key, cells))
+    passes = ceil(sum(cell.ids for cell in cells) / (SIEVE_KEYS_PER_ROW << SIEVE_ADDRESS_BITS))
+    if passes <= 1:
+        return sieve(near, key, ids)
+    ordered = Saved(ids.repartitionByRange(key))
+    shares = [number / passes for number in range(1, passes)]
+    [cuts] = ordered.rows.select(F.percentile_approx(key, shares, 100 * passes)).first()
+    bounds = sorted({cells[0].low - 1, *cuts, cells[-1].high})
+    ranges = ((F.col(key) > low) & (F.col(key) <= high) for low, high in pairwise(bounds))
+    passed = [Saved(sieve(near.where(part), key, ordered.rows.where(part))) for part in ranges]
+    ordered.discard()
+    return read_together(passed)
+
+
+def _id_cells(wanted: DataFrame) -> list[Row]:
+    """Return ``low``, ``high`` and the number of ``ids`` of each cell; under 60,000 rows."""
+    dropped_bits = f"greatest(length(bin(if(id < 0, ~id, id))) - {ID_CELL_BITS}, 0)"
+    cell = F.expr(f"shiftleft(shiftright(id, {dropped_bits}), {dropped_bits})")
+    extent = [F.min("id").alias("low"), F.max("id").alias("high"), F.count("*").alias("ids")]
+    cells = wanted.toDF("id").dropna().groupBy(cell).agg(*extent)
+    return sorted(cells.select("low", "high", "ids").collect())
+
+
+def _covering_ranges(key: str, cells: list[Row]) -> str:
+    if not cells:
+        return "false"
     gaps = [(one.high, two.low) for one, two in pairwise(cells) if two.low - one.high > MIN_ID_GAP]
     widest = nlargest(MAX_ID_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0])
-    bounds = sorted([low, high, *(bound for gap in widest for bound in gap)])
+    bounds = sorted([cells[0].low, cells[-1].high, *(bound for gap in widest for bound in gap)])
     ranges = (f"`{key}` >= {a} AND `{key}` <= {b}" for a, b in zip(bounds[::2], bounds[1::2]))
-    return rows.where(" OR ".join(ranges))
+    return " OR ".join(ranges)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from wikiops.functions.expressions import text_digest
 from wikiops.operators.pages import PAGE_NAME, page_directory
-from wikiops.operators.pruning import sieve
+from wikiops.operators.pruning import sieve_ids
 from wikiops.operators.tuning import skew_ready
 
 
@@ -16,10 +16,10 @@ def with_text(
 ) -> DataFrame:
     """Add ``page_text``, the text of the revision in column `rev_id`; null if absent or hidden.
 
-    Other texts are dropped at the scan, for which `rows` are computed a second time. Pass as
-    `wanted` a table with the same revision ids if there is one that is cheaper to compute.
+    Other texts are skipped or dropped at the scan, for which `rows` are computed beforehand. Pass
+    as `wanted` a table with the same revision ids if there is one that is cheaper to compute.
     """
-    sieved = sieve(revision, "rev_id", (rows if wanted is None else wanted).select(rev_id))
+    sieved = sieve_ids(revision, "rev_id", (rows if wanted is None else wanted).select(rev_id))
     texts = sieved.select("rev_id", "rev_text").toDF(rev_id, "page_text")
     # Texts compress so well that file sizes would tempt the planner to broadcast them.
     return rows.join(texts.hint("merge"), rev_id, "left").select(*rows.columns, "page_text")

@@ -8,7 +8,7 @@ from wikiops.functions.cases import board_cases, is_closed
 from wikiops.functions.expressions import text_digest
 from wikiops.operators.ordering import number_rows, with_preceding
 from wikiops.operators.pages import project_pages_under
-from wikiops.operators.pruning import sieve
+from wikiops.operators.pruning import sieve_ids
 from wikiops.scratch import materialize
 from wikiops.sources.snapshot import Source, open_snapshot
 
@@ -51,7 +51,7 @@ def noticeboard_case_history(
     latest = F.max_by(F.struct("status", "held"), F.struct("rev_timestamp", "rev_id"))
     # Cases are summed up where the texts are read, so a busy board's history is never shuffled.
     cases = (
-        sieve(wiki.revision, "rev_page", boards)
+        sieve_ids(wiki.revision, "rev_page", boards)
         .select(*HISTORY_ORDER, F.inline(board_cases("rev_text")))
         .groupBy(F.col("rev_page").alias("page_id"), "heading")
         .agg(

@@ -8,7 +8,7 @@ from wikiops.functions.redirects import markup_target
 from wikiops.functions.titles import base_letters
 from wikiops.operators.graph.search import follow_chains
 from wikiops.operators.pages import scope_pages, with_titles
-from wikiops.operators.pruning import sieve
+from wikiops.operators.pruning import sieve_ids
 from wikiops.operators.tuning import skew_ready
 from wikiops.sources.snapshot import Source, open_snapshot
 
@@ -21,7 +21,8 @@ def resolve_redirect_chains(spark: SparkSession, source: Source) -> DataFrame:
     """
     wiki = open_snapshot(spark, source)
     redirects = scope_pages(wiki.page, [MAIN], redirect=True)
-    targets = sieve(wiki.current_revisions(MAIN), "rev_id", redirects.select("page_latest")).select(
+    texts = sieve_ids(wiki.current_revisions(MAIN), "rev_id", redirects.select("page_latest"))
+    targets = texts.select(
         F.col("rev_id").alias("page_latest"), markup_target("rev_text").alias("target")
     )
     destinations = (
