@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wikiops.sinks.documents import Document
 from wikiops.sinks.output import Output
 from wikiops.sources.schemas import SCHEMAS
 from wikiops.specifications import specification
@@ -70,6 +71,10 @@ def stored(spark: SparkSession, output: Path, name: str) -> DataFrame:
     return Output(spark, output).read(name)
 
 
+def text_of(written: Document) -> str:
+    files = (Path(unquote(urlparse(part).path)) for part in written.parts())
+    return b"".join(file.read_bytes() for file in files).decode()
+
+
 def document(spark: SparkSession, output: Path, name: str) -> str:
-    parts = Output(spark, output).document(name).parts()
-    return "".join(Path(unquote(urlparse(part).path)).read_text("utf-8") for part in parts)
+    return text_of(Output(spark, output).document(name))

@@ -25,10 +25,10 @@ def test_draft_report_is_published_and_then_replaced_by_an_empty_one(spark, wiki
     assert rows(report) == [(1, "PAGES", 2), (2, "AB", 1), (3, "A b", 1)]
     assert document(spark, output, "draft_polluted_categories") == DRAFT_REPORT_HEAD + (
         "|-\n| [[:Category:PAGES]] || 2\n|-\n| [[:Category:AB]] || 1\n"
-        "|-\n| [[:Category:A b]] || 1\n|}\n"
+        "|-\n| [[:Category:A b]] || 1\n|}"
     )
     draft_polluted_categories(spark, empty, output)
-    assert document(spark, output, "draft_polluted_categories") == DRAFT_REPORT_HEAD + "|}\n"
+    assert document(spark, output, "draft_polluted_categories") == DRAFT_REPORT_HEAD + "|}"
 
 
 def test_a_container_counts_its_direct_pages_once(spark, wiki):

@@ -37,7 +37,7 @@ def test_patrol_logs_what_it_applies_and_leaves_nothing_for_a_rerun(spark, wiki,
     assert statuses == [(trusted, 1), (plural, 1), (refused, 0)]
 
     assert patrol_redirects(spark, [output, source], output).isEmpty()
-    assert document(spark, output, "Redirects.json") == "[]\n"
+    assert document(spark, output, "Redirects.json") == "[]"
 
 
 def test_unreview_reads_central_accounts_from_their_own_folder(spark, wiki, output, tmp_path):
@@ -63,7 +63,9 @@ def test_a_log_written_by_many_tasks_parses_back_to_the_decisions(spark, sample,
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     write_audit_logs(spark, sample, output)
 
-    logged = json.loads(document(spark, output, "Redirects.json"))
+    text = document(spark, output, "Redirects.json")
+    logged = json.loads(text)
+    assert text == json.dumps(logged, separators=(",", ":"), ensure_ascii=False)
     decisions = sorted(tally(specified(sample, "patrol_redirects")))
     assert [tuple(entry.values()) for entry in logged] == decisions
 

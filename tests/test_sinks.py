@@ -6,6 +6,7 @@ from pyspark.errors import PySparkException
 from tests.results import document, rows, stored
 from wikiops import filesystem, scratch
 from wikiops.sinks import tables
+from wikiops.sinks.documents import PageEdit, Text
 from wikiops.sinks.output import Output
 
 
@@ -65,10 +66,11 @@ def test_a_document_in_many_parts_reads_in_order(spark, output, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     page = Output(spark, output).document("page")
 
-    page.replace(spark.range(999, -1, -1).selectExpr("id AS line_no", "concat('é', id) AS line"))
+    lines = spark.range(999, -1, -1).selectExpr("id AS line_no", "concat('é', id) AS line")
+    page.replace(Text(lines), PageEdit("Numbers", "Count"))
 
     assert len(page.parts()) > 1
-    assert document(spark, output, "page") == "".join(f"é{n}\n" for n in range(1000))
+    assert document(spark, output, "page") == "\n".join(f"é{n}" for n in range(1000))
 
 
 def test_scratch_tables_go_to_the_shared_folder_and_remove_only_themselves(spark):

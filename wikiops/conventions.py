@@ -43,6 +43,10 @@ SANDBOX = "Graffiti_wall"
 SANDBOX_BASELINE = "{{Graffiti wall header}}"
 TRUSTED_LIST = "New_pages_patrol/Redirect_autopatrol_list"
 
+# How the titles of the pages start on which reports and audit logs are published.
+REPORT_PAGES = "Project:Database reports/"
+LOG_PAGES = "User:Maintenance bot/"
+
 # A user subscribes to reminders with this template and lists them on this subpage.
 REMINDER_TEMPLATE = "PleaseRemindMe"
 SCHEDULE_SUBPAGE = "/RemindMe.json"

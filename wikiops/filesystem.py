@@ -1,6 +1,7 @@
 """Paths on whichever file system the cluster uses, through Hadoop's client."""
 
 from collections.abc import Iterator
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -32,6 +33,26 @@ def touch(spark: SparkSession, path: str) -> None:
     system.createNewFile(location)
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file at `path`, where there must be none yet."""
+    system, location = locate(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(content)
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """Return the content of the small file at `path`."""
+    system, location = locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+def full_address(spark: SparkSession, path: str) -> str:
+    """Return `path` in absolute form and with its scheme, so that two spellings compare equal."""
+    system, location = locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def subfolders_holding(spark: SparkSession, folder: str, file_name: str) -> Iterator[str]:
     """Yield the names of the subfolders that hold `file_name`, in descending order."""
     system, pattern = locate(spark, f"{folder}/*/{file_name}")

@@ -61,9 +61,9 @@ def json_entries(rows: DataFrame, fields: Mapping[str, str], order: Sequence[str
 
 
 def json_report(entries: DataFrame) -> DataFrame:
-    """Render the result of `json_entries` as the lines of one JSON array, ``[]`` if it is empty."""
+    """Render the result of `json_entries` as lines that, joined by commas, are one JSON array."""
     total = entries.agg(F.count("*").alias("entries"))
     before = F.when(F.col("pos") == 1, "[").otherwise("")
-    after = F.when(F.col("pos") == total.scalar(), "]").otherwise(",")
+    after = F.when(F.col("pos") == total.scalar(), "]").otherwise("")
     lines = entries.select(_lines((F.col("pos"), F.concat(before, "entry", after))))
     return lines.union(total.where("entries = 0").select(_lines((1, "[]"))))

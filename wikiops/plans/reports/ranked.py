@@ -7,7 +7,13 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wikiops.conventions import CONTAINER_CATEGORIES, DISAMBIGUATION_CATEGORIES, DRAFT, ORPHANS
+from wikiops.conventions import (
+    CONTAINER_CATEGORIES,
+    DISAMBIGUATION_CATEGORIES,
+    DRAFT,
+    ORPHANS,
+    REPORT_PAGES,
+)
 from wikiops.operators.categories import (
     category_members,
     count_members,
@@ -19,6 +25,7 @@ from wikiops.operators.categories import (
 from wikiops.operators.links import in_degree, incoming_links, link_targets
 from wikiops.operators.reports import rank_report, table_report
 from wikiops.session import concurrently
+from wikiops.sinks.documents import PageEdit, Text
 from wikiops.sinks.output import Destination, Output
 from wikiops.sources.snapshot import Snapshot, Source, open_snapshot
 
@@ -28,14 +35,28 @@ MIN_LINKS = 3
 
 @dataclass(frozen=True)
 class Report:
-    """How a report is counted and worded. `count` gives two columns: a stored title and a count."""
+    """How a report is counted and worded. `count` gives two columns: a stored title and a count.
+
+    It is published on `subpage` of the report pages, under the number of its approved `task`.
+    """
 
     name: str
     count: Callable[[Snapshot], DataFrame]
     intro: str
     headers: tuple[str, str]
+    subpage: str
+    task: int
     link_prefix: str = ":Category:"
 
+    @property
+    def page(self) -> str:
+        """The title of the page on which the report is published by default."""
+        return REPORT_PAGES + self.subpage
+
+    def edit(self, target_page: str) -> PageEdit:
+        """Return how the report is to be posted to `target_page`."""
+        return PageEdit(target_page, f"Task {self.task}: Update database report")
+
     def rank(self, wiki: Snapshot) -> DataFrame:
         """Return the report's rows, numbered."""
         counts = self.count(wiki)
@@ -45,11 +66,12 @@ class Report:
         """Return the lines of the report's page."""
         return table_report(ranked, self.intro, self.headers, self.link_prefix)
 
-    def run(self, wiki: Snapshot, output: Destination, dry_run: bool) -> DataFrame:
-        """Rank the report and replace its page, the document named after it."""
+    def run(self, wiki: Snapshot, output: Destination, page: str, dry_run: bool) -> DataFrame:
+        """Rank the report and replace the document named after it, as an edit to `page`."""
         ranked = self.rank(wiki)
         if not dry_run:
-            Output(wiki.spark, output).document(self.name).replace(self.render(ranked))
+            document = Output(wiki.spark, output).document(self.name)
+            document.replace(Text(self.render(ranked)), self.edit(page))
         return ranked
 
 
@@ -81,59 +103,82 @@ DRAFT_REPORT = Report(
     _count_drafts,
     "Categories that contain pages in the (main) namespace and the draft namespaces",
     ("Category", "Drafts"),
+    subpage="Polluted categories (2)",
+    task=28,
 )
 CONTAINER_REPORT = Report(
     "populated_container_categories",
     partial(_count_pages_under, CONTAINER_CATEGORIES),
     "Container categories that contain pages",
     ("Category", "Pages"),
+    subpage="Polluted categories (3)",
+    task=30,
 )
 DISAMBIGUATION_REPORT = Report(
     "populated_disambiguation_categories",
     partial(_count_pages_under, DISAMBIGUATION_CATEGORIES),
     "Disambiguation categories that contain pages",
     ("Category", "Pages"),
+    subpage="Polluted categories (4)",
+    task=59,
 )
 ORPHAN_REPORT = Report(
     "linked_orphans",
     _count_orphan_links,
     "Pages tagged as orphans with 2 or more incoming links",
     ("Page", "Links"),
+    subpage="Orphans with incoming links",
+    task=55,
     link_prefix="",
 )
 REPORTS = (DRAFT_REPORT, CONTAINER_REPORT, DISAMBIGUATION_REPORT, ORPHAN_REPORT)
 
 
 def draft_polluted_categories(
-    spark: SparkSession, source: Source, output: Destination = None, *, dry_run: bool = False
+    spark: SparkSession,
+    source: Source,
+    output: Destination = None,
+    *,
+    target_page: str = DRAFT_REPORT.page,
+    dry_run: bool = False,
 ) -> DataFrame:
     """Rank the content categories by the number of drafts in them.
 
     Readers browsing a category shouldn't meet unfinished pages. Categories whose name marks them as
     maintenance are left out. Returns ``pos``, ``category`` and ``drafts``.
     """
-    return DRAFT_REPORT.run(open_snapshot(spark, source), output, dry_run)
+    return DRAFT_REPORT.run(open_snapshot(spark, source), output, target_page, dry_run)
 
 
 def populated_container_categories(
-    spark: SparkSession, source: Source, output: Destination = None, *, dry_run: bool = False
+    spark: SparkSession,
+    source: Source,
+    output: Destination = None,
+    *,
+    target_page: str = CONTAINER_REPORT.page,
+    dry_run: bool = False,
 ) -> DataFrame:
     """Rank the container categories by the number of pages filed directly in them.
 
     A container is meant to hold only subcategories. Returns ``pos``, ``category`` and ``members``.
     """
-    return CONTAINER_REPORT.run(open_snapshot(spark, source), output, dry_run)
+    return CONTAINER_REPORT.run(open_snapshot(spark, source), output, target_page, dry_run)
 
 
 def populated_disambiguation_categories(
-    spark: SparkSession, source: Source, output: Destination = None, *, dry_run: bool = False
+    spark: SparkSession,
+    source: Source,
+    output: Destination = None,
+    *,
+    target_page: str = DISAMBIGUATION_REPORT.page,
+    dry_run: bool = False,
 ) -> DataFrame:
     """Rank the disambiguation categories by the number of pages in them.
 
     Such a category only points to more precise ones and should be empty. Returns ``pos``,
     ``category`` and ``members``.
     """
-    return DISAMBIGUATION_REPORT.run(open_snapshot(spark, source), output, dry_run)
+    return DISAMBIGUATION_REPORT.run(open_snapshot(spark, source), output, target_page, dry_run)
 
 
 def linked_orphans(
@@ -142,6 +187,7 @@ def linked_orphans(
     output: Destination = None,
     *,
     min_links: int = MIN_LINKS,
+    target_page: str = ORPHAN_REPORT.page,
     dry_run: bool = False,
 ) -> DataFrame:
     """Rank the pages that are tagged as orphans although articles link to them.
@@ -150,7 +196,7 @@ def linked_orphans(
     Returns ``pos``, ``title`` and ``links`` for each title with at least `min_links`.
     """
     report = replace(ORPHAN_REPORT, count=partial(_count_orphan_links, min_links=min_links))
-    return report.run(open_snapshot(spark, source), output, dry_run)
+    return report.run(open_snapshot(spark, source), output, target_page, dry_run)
 
 
 def render_report_pages(
@@ -163,7 +209,7 @@ def render_report_pages(
     wiki = open_snapshot(spark, source)
 
     def publish(report: Report) -> DataFrame:
-        lines = report.render(report.run(wiki, output, dry_run))
+        lines = report.render(report.run(wiki, output, report.page, dry_run))
         return lines.select(F.lit(report.name).alias("report"), "line_no", "line")
 
     return reduce(DataFrame.union, concurrently(spark, publish, REPORTS))

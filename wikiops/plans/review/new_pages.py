@@ -3,46 +3,65 @@
 Each job saves its decisions before it acts on them, so its log and its effects cannot disagree.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wikiops.conventions import AUTOPATROL_GROUPS, AUTOPATROLLED, GLOBAL_ROLLBACKERS
+from wikiops.conventions import (
+    AUTOPATROL_GROUPS,
+    AUTOPATROLLED,
+    GLOBAL_ROLLBACKERS,
+    LOG_PAGES,
+    PROJECT,
+    TRUSTED_LIST,
+)
 from wikiops.operators.actions import PATROL, UNREVIEW, as_actions, next_triage, with_triage_outcome
-from wikiops.operators.pages import with_titles
+from wikiops.operators.pages import scope_pages, with_titles
 from wikiops.operators.reports import json_entries, json_report
 from wikiops.operators.rights import global_group_members, reviewed_by, without_groups
 from wikiops.plans.redirects.triage import IS_UNREVIEWED, judged
-from wikiops.session import run_together
+from wikiops.session import concurrently, run_together
+from wikiops.sinks.documents import PageEdit, Text
 from wikiops.sinks.output import Destination, Output
 from wikiops.sources.snapshot import Snapshot, Source, open_snapshot
 
 
 @dataclass(frozen=True)
 class AuditLog:
-    """A JSON array of decisions in the order of their pages. `fields` maps its keys to columns."""
+    """A JSON array of what `job` decides, in the order of pages. `fields` maps keys to columns."""
 
     name: str
+    job: str
+    decide: Callable[[Snapshot], DataFrame]
     fields: dict[str, str]
+    summary: str
 
     def entries(self, decisions: DataFrame) -> DataFrame:
         """Return the log's entries as ``pos`` and ``entry``."""
         return json_entries(decisions, self.fields, ["page_id", "user_name"])
 
-    def write(self, decisions: DataFrame, out: Output) -> DataFrame:
+    def text(self, entries: DataFrame) -> Text:
+        """Return the log's text, which has no white space between tokens."""
+        return Text(json_report(entries), separator=",")
+
+    def edit(self, log_pages: str) -> PageEdit:
+        """Return how the log is to be posted, to a page whose title starts with `log_pages`."""
+        return PageEdit(log_pages + self.name, self.summary)
+
+    def write(self, decisions: DataFrame, out: Output, log_pages: str) -> DataFrame:
         """Replace the log's document and return its entries."""
         entries = self.entries(decisions)
-        out.document(self.name).replace(json_report(entries))
+        out.document(self.name).replace(self.text(entries), self.edit(log_pages))
         return entries
 
 
-PATROL_LOG = AuditLog(
-    "Redirects.json",
-    dict(pageid="page_id", title="title", target="target", user="user_name", reason="reason"),
-)
-UNREVIEW_LOG = AuditLog("Unreviewed.json", dict(pageid="page_id", title="title", user="user_name"))
+def trusted_list_revisions(wiki: Snapshot) -> DataFrame:
+    """Return the id of the one revision whose text the patrol reads."""
+    lists = scope_pages(wiki.page, [PROJECT]).where(F.col("page_title") == TRUSTED_LIST)
+    return lists.select("page_latest")
 
 
 def _waiting_redirects(wiki: Snapshot) -> DataFrame:
@@ -62,6 +81,23 @@ def _unearned_autopatrols(wiki: Snapshot, global_group: str = GLOBAL_ROLLBACKERS
     return with_titles(pages).select("page_id", "title", "user_name")
 
 
+PATROL_LOG = AuditLog(
+    "Redirects.json",
+    "patrol_redirects",
+    lambda wiki: _patrollable(_waiting_redirects(wiki)),
+    dict(pageid="page_id", title="title", target="target", user="user_name", reason="reason"),
+    summary="Redirects to patrol (bot)",
+)
+UNREVIEW_LOG = AuditLog(
+    "Unreviewed.json",
+    "unreview_unearned_autopatrols",
+    _unearned_autopatrols,
+    dict(pageid="page_id", title="title", user="user_name"),
+    summary="Logging pages unreviewed (bot)",
+)
+AUDIT_LOGS = (PATROL_LOG, UNREVIEW_LOG)
+
+
 def _write_next_triage(wiki: Snapshot, actions: DataFrame, out: Output) -> None:
     out.table("pagetriage_page").replace(next_triage(wiki.triage, actions))
 
@@ -72,6 +108,7 @@ def patrol_redirects(
     output: Destination = None,
     *,
     log_refused: bool = False,
+    log_pages: str = LOG_PAGES,
     dry_run: bool = False,
 ) -> DataFrame:
     """Mark as reviewed the new redirects from trusted editors or with a trivially different title.
@@ -89,7 +126,7 @@ def patrol_redirects(
     patrolled = _patrollable(decisions)
     run_together(
         spark,
-        partial(PATROL_LOG.write, patrolled, out),
+        partial(PATROL_LOG.write, patrolled, out, log_pages),
         partial(_write_next_triage, wiki, as_actions(patrolled, PATROL), out),
     )
     return patrolled
@@ -101,6 +138,7 @@ def unreview_unearned_autopatrols(
     output: Destination = None,
     *,
     global_group: str = GLOBAL_ROLLBACKERS,
+    log_pages: str = LOG_PAGES,
     dry_run: bool = False,
 ) -> DataFrame:
     """Send back to review the pages that were autopatrolled only thanks to a global group.
@@ -118,14 +156,19 @@ def unreview_unearned_autopatrols(
     decisions = out.table("decisions").replace(unearned)
     run_together(
         spark,
-        partial(UNREVIEW_LOG.write, decisions, out),
+        partial(UNREVIEW_LOG.write, decisions, out, log_pages),
         partial(_write_next_triage, wiki, as_actions(decisions, UNREVIEW), out),
     )
     return decisions
 
 
 def write_audit_logs(
-    spark: SparkSession, source: Source, output: Destination = None, *, dry_run: bool = False
+    spark: SparkSession,
+    source: Source,
+    output: Destination = None,
+    *,
+    log_pages: str = LOG_PAGES,
+    dry_run: bool = False,
 ) -> DataFrame:
     """Write the audit logs of the redirects to patrol and the pages to unreview, without acting.
 
@@ -134,15 +177,12 @@ def write_audit_logs(
     wiki = open_snapshot(spark, source)
     out = None if dry_run else Output(spark, output)
 
-    def publish(log: AuditLog, decisions: DataFrame) -> DataFrame:
-        entries = log.write(decisions, out) if out else log.entries(decisions)
+    def publish(log: AuditLog) -> DataFrame:
+        decisions = log.decide(wiki)
+        entries = log.write(decisions, out, log_pages) if out else log.entries(decisions)
         return entries.select(F.lit(log.name).alias("log_name"), "pos", "entry")
 
-    patrolled, unreviewed = run_together(
-        spark,
-        partial(publish, PATROL_LOG, _patrollable(_waiting_redirects(wiki))),
-        partial(publish, UNREVIEW_LOG, _unearned_autopatrols(wiki)),
-    )
+    patrolled, unreviewed = concurrently(spark, publish, AUDIT_LOGS)
     return patrolled.union(unreviewed)
 
 

@@ -1,24 +1,70 @@
 """Text documents of any length, such as report pages and audit logs."""
 
+import json
+from dataclasses import asdict, dataclass
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wikiops import filesystem
 from wikiops.sinks.commits import CommitLog
 
+EDIT_FILE = "_edit.json"
+# This name sorts after those of the numbered parts that Spark writes.
+LAST_PART = "part-last.txt"
+
+
+@dataclass(frozen=True)
+class Text:
+    """The `lines` (``line_no``, ``line``) in order, with `separator` between but not after them."""
+
+    lines: DataFrame
+    separator: str = "\n"
+
+    def size(self) -> int:
+        """Return the length of the text in UTF-8 bytes."""
+        count, size = self.lines.selectExpr("count(*)", "sum(octet_length(line))").first()
+        return size + (count - 1) * len(self.separator.encode()) if count else 0
+
+
+@dataclass(frozen=True)
+class PageEdit:
+    """How to post a document: as the whole text of `target_page`, with this edit `summary`."""
+
+    target_page: str
+    summary: str
+    minor: bool = False
+
 
 class Document:
     """UTF-8 text stored as part files, which give the whole when joined in order of their names.
 
-    A short document is a single part. A long one is written by many tasks side by side.
+    A long document is written by many tasks side by side.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.log = CommitLog(spark, path)
 
-    def replace(self, lines: DataFrame) -> None:
-        """Make `lines` (``line_no``, ``line``) the whole document."""
-        self.log.commit(lines.orderBy("line_no").select("line").write.text)
+    def replace(self, text: Text, edit: PageEdit) -> None:
+        """Make `text` the whole document, and record in the same commit how it is to be posted."""
+        last_no, last = text.lines.selectExpr("max(line_no)", "max_by(line, line_no)").first()
+        body = text.lines.where(F.col("line_no") < last_no).orderBy("line_no").select("line")
+
+        def write(folder: str) -> None:
+            # Spark ends every line that it writes, and then marks the folder as finished.
+            filesystem.write_bytes(self.spark, f"{folder}/{LAST_PART}", (last or "").encode())
+            record = json.dumps(asdict(edit), ensure_ascii=False)
+            filesystem.write_bytes(self.spark, f"{folder}/{EDIT_FILE}", record.encode())
+            body.write.mode("append").text(folder, lineSep=text.separator)
+
+        self.log.commit(write)
 
     def parts(self) -> list[str]:
         """Return the addresses of the current part files, in reading order."""
         return sorted(self.spark.read.text(self.log.live()).inputFiles())
+
+    def edit(self) -> PageEdit:
+        """Return the target page and summary of the current text."""
+        [folder] = self.log.live()
+        return PageEdit(**json.loads(filesystem.read_bytes(self.spark, f"{folder}/{EDIT_FILE}")))

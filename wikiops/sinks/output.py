@@ -2,6 +2,7 @@
 
 import logging
 import os
+import re
 from collections.abc import Mapping, Sequence
 from functools import partial
 
@@ -61,3 +62,8 @@ class Output:
     def document(self, name: str) -> Document:
         """Return a text document."""
         return Document(self.spark, self.folder(name))
+
+    def page(self, title: str) -> Document:
+        """Return the document that stands for the wiki page `title`."""
+        escaped = re.sub(r"[^A-Za-z0-9. ]", lambda found: f"-{ord(found[0]):x}-", title)
+        return self.document(f"pages/{escaped.replace(' ', '_')}")
