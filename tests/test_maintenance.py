@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.results import rows, stored, values
+from tests.wiki_builder import write_table
 from wikiops import cli
 from wikiops.catalog import JOBS
 from wikiops.conventions import PROJECT, SANDBOX
@@ -31,8 +32,8 @@ def test_a_restart_finishes_the_failed_job_and_leaves_the_finished_one(spark, wi
     assert rows(failure.value.summary) == [("reset_sandbox_pages", "edits", 1, 1)]
     finished = sorted((output / "reset_sandbox_pages").rglob("*"))
 
-    wiki.tables["templatelinks"] = opt_ins
-    assert rows(run_maintenance_jobs(spark, wiki.write(), output, jobs=jobs)) == [
+    write_table(wiki.folder / "templatelinks.parquet", "templatelinks", opt_ins)
+    assert rows(run_maintenance_jobs(spark, wiki.folder, output, jobs=jobs)) == [
         ("reset_sandbox_pages", "edits", 1, 1),
         ("send_due_reminders", "messages", 1, 1),
     ]
@@ -78,3 +79,16 @@ def test_a_command_refuses_a_table_that_lacks_a_column(spark, wiki, output, monk
     with pytest.raises(SchemaError, match="ug_group is missing"):
         cli.main(["unreview_unearned_autopatrols", f"--source={source}", f"--output={output}"])
     assert not output.exists()
+
+
+def test_a_dry_run_prints_every_row_or_says_how_many_it_left_out(spark, wiki, capsys, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    for number in range(30):
+        wiki.page(f"{SANDBOX}/{number}", "scribbles", PROJECT)
+    command = ["reset_sandbox_pages", "--source", str(wiki.write()), "--dry-run"]
+
+    cli.main(command)
+    assert capsys.readouterr().out.count("old_text: scribbles") == 30
+    cli.main([*command, "--show", "4"])
+    printed = capsys.readouterr().out
+    assert printed.count("old_text: scribbles") == 4 and "26 more, not shown" in printed

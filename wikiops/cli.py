@@ -16,6 +16,8 @@ from wikiops.session import build_session
 from wikiops.sinks.output import Output
 from wikiops.sources.snapshot import Snapshot
 
+SAMPLE_ROWS = 20
+
 # How to read an option, by the annotation of its parameter. Any other is taken as text.
 OPTION_STYLES = {
     bool: {"action": "store_true"},
@@ -51,7 +53,8 @@ def _add_command(commands: Any, name: str, job: Callable, today: date) -> None:
             "--source", nargs="+", required=True, metavar="FOLDER", help="where the tables are"
         )
     command.add_argument("--output", metavar="FOLDER", help="where to write; else nothing is kept")
-    command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
+    shown = f"rows to print; default: all, or {SAMPLE_ROWS} of a result that was written"
+    command.add_argument("--show", type=int, metavar="ROWS", help=shown)
     for parameter in parameters.values():
         if parameter.kind is parameter.KEYWORD_ONLY:
             flag = "--" + parameter.name.replace("_", "-")
@@ -79,21 +82,31 @@ def _run(name: str, options: dict[str, Any]) -> DataFrame:
     return Output(spark, output).table(name).replace(result) if output else result
 
 
-def _show(result: DataFrame, rows: int) -> None:
-    """Print rows as a table or, if they hold page texts, field by field with their line breaks."""
-    if not any(column.endswith(("_text", "body")) for column in result.columns):
-        result.show(rows, truncate=False)
-        return
-    for row in result.take(rows):
-        print(*(f"{column}: {value}" for column, value in row.asDict().items()), "", sep="\n")
+def _show(result: DataFrame, limit: int | None) -> None:
+    """Print the rows, fetching a partition at a time, and say how many a `limit` leaves out.
+
+    Rows that hold page texts are printed field by field, others as lines of tab-separated values.
+    """
+    has_texts = any(column.endswith(("_text", "body")) for column in result.columns)
+    if not has_texts:
+        print(*result.columns, sep="\t")
+    for row in result.toLocalIterator() if limit is None else result.take(limit):
+        if has_texts:
+            print(*(f"{column}: {value}" for column, value in row.asDict().items()), "", sep="\n")
+        else:
+            print(*row, sep="\t")
+    if limit is not None and (left_out := result.count() - limit) > 0:
+        print(f"... and {left_out} more, not shown")
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run the job that `arguments` name, print the start of its result and return an exit code."""
+    """Run the job that `arguments` name, print its result and return an exit code."""
     options = vars(build_parser(datetime.now(UTC).date()).parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("wikiops").setLevel(logging.INFO)
     name, rows_shown = options.pop("job"), options.pop("show")
+    if rows_shown is None and options["output"] and not options.get("dry_run"):
+        rows_shown = SAMPLE_ROWS
     try:
         result, exit_code = _run(name, options), 0
     except JobsFailed as failure:

@@ -115,9 +115,9 @@ def compose_messages(
 def append_messages(talk_pages: DataFrame, messages: DataFrame) -> DataFrame:
     """Append `messages` as new sections to the ``page_text`` of user talk pages.
 
-    Returns every talk page, new ones included, as (``talk_page``, ``page_id``, ``created``,
-    ``sections``, ``page_text``). A user's sections are gathered into one value; they come out of
-    that user's one schedule, whose length bounds them.
+    Returns every talk page, new ones included, with ``talk_page``, ``created``, the number of
+    ``sections`` added and the ``new_text``. A user's sections are gathered into one value; they
+    come out of that user's one schedule, whose length bounds them.
     """
     section = F.concat(F.lit("== "), "heading", F.lit(" ==\n\n"), "body").alias("section")
     in_order = F.sort_array(F.collect_list(F.struct("optin_page_id", "pos", section)))
@@ -127,9 +127,9 @@ def append_messages(talk_pages: DataFrame, messages: DataFrame) -> DataFrame:
     )
     extended = F.concat_ws("\n\n", F.nullif("page_text", F.lit("")), "added")
     return talk_pages.join(additions, "page_title", "full").select(
+        *talk_pages.columns,
         F.concat(F.lit(NAMESPACE_PREFIXES[USER_TALK]), "page_title").alias("talk_page"),
-        "page_id",
         F.isnull("page_id").alias("created"),
         F.coalesce("sections", F.lit(0)).alias("sections"),
-        F.nvl2("added", extended, "page_text").alias("page_text"),
+        F.nvl2("added", extended, "page_text").alias("new_text"),
     )

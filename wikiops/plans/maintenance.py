@@ -4,16 +4,21 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import cache
+from threading import Lock
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from wikiops.conventions import DEFAULT_RUN_DATE
+from wikiops.operators.edits import EditTask
 from wikiops.plans.reminders import delivery
 from wikiops.plans.reports import ranked
 from wikiops.plans.review import new_pages, pending
-from wikiops.plans.rewrites import scheduled
+from wikiops.plans.rewrites import scheduled, tasks
 from wikiops.session import concurrently, summary_table
 from wikiops.sinks.output import Destination, Output
+from wikiops.sinks.tables import Table
 from wikiops.sources.snapshot import Snapshot, Source, open_snapshot
 
 logger = logging.getLogger(__name__)
@@ -26,14 +31,19 @@ EFFECTS = {
     "messages": "count(*)",
 }
 SUMMARY = "job string, kind string, result_rows bigint, effects bigint"
+RECORD = f"{SUMMARY}, versions array<string>"
 
 
 @dataclass(frozen=True)
 class Routine:
-    """A routine job and the `kind` of its effects. A `dated` one is given the date of the run."""
+    """A routine job and the `kind` of its effects. A `dated` one is given the date of the run.
+
+    `texts` gives the ids of the revisions whose texts the job reads.
+    """
 
     job: Callable[..., DataFrame]
     kind: str
+    texts: Callable[[Snapshot], DataFrame] | None = None
     dated: bool = False
 
     @property
@@ -52,19 +62,23 @@ class Routine:
         )
 
 
+def _rewrite(job: Callable[..., DataFrame], task: Callable[[Snapshot], EditTask]) -> Routine:
+    return Routine(job, "edits", lambda wiki: tasks.task_revisions(task(wiki)))
+
+
 ROUTINES = (
     Routine(ranked.draft_polluted_categories, "report"),
     Routine(ranked.populated_container_categories, "report"),
     Routine(ranked.populated_disambiguation_categories, "report"),
     Routine(ranked.linked_orphans, "report"),
-    Routine(new_pages.patrol_redirects, "actions"),
+    Routine(new_pages.patrol_redirects, "actions", new_pages.trusted_list_revisions),
     Routine(new_pages.unreview_unearned_autopatrols, "actions"),
-    Routine(pending.accept_unchanged_pending, "actions"),
-    Routine(scheduled.fix_stub_names, "edits"),
-    Routine(scheduled.disable_draft_categories, "edits"),
-    Routine(scheduled.release_closed_cases, "edits"),
-    Routine(scheduled.reset_sandbox_pages, "edits"),
-    Routine(delivery.send_due_reminders, "messages", dated=True),
+    Routine(pending.accept_unchanged_pending, "actions", pending.pending_revisions),
+    _rewrite(scheduled.fix_stub_names, tasks.stub_name_task),
+    _rewrite(scheduled.disable_draft_categories, tasks.draft_category_task),
+    _rewrite(scheduled.release_closed_cases, tasks.closed_case_task),
+    _rewrite(scheduled.reset_sandbox_pages, tasks.sandbox_task),
+    Routine(delivery.send_due_reminders, "messages", delivery.reminder_revisions, dated=True),
 )
 
 
@@ -85,6 +99,26 @@ def select_routines(names: Sequence[str] | None) -> list[Routine]:
     return [routine for routine in ROUTINES if names is None or routine.name in names]
 
 
+def _text_fetcher(wiki: Snapshot, routines: Sequence[Routine]) -> Callable[[], Snapshot]:
+    """Return a function whose first caller fetches the texts of all `routines`; others wait."""
+    lock = Lock()
+
+    @cache
+    def fetch() -> Snapshot:
+        try:
+            return wiki.with_texts_fetched(*(job.texts(wiki) for job in routines if job.texts))
+        except Exception as error:
+            # One job's missing or damaged table must not stop the jobs that don't read it.
+            logger.warning("Each job will fetch its own texts: %s", error)
+            return wiki
+
+    def fetched() -> Snapshot:
+        with lock:
+            return fetch()
+
+    return fetched
+
+
 def run_maintenance_jobs(
     spark: SparkSession,
     source: Source,
@@ -97,9 +131,12 @@ def run_maintenance_jobs(
 ) -> DataFrame:
     """Run the routine `jobs`, all twelve by default, side by side on one snapshot.
 
-    Each writes to its own folder ``<output>/<job>`` and sees no other's effects. A finished job is
-    recorded under `run_id`, by default the date, so starting the same run again does only what is
-    left. Give each run its own id if there are several a day.
+    Each writes to its own folder ``<output>/<job>`` and sees no other's effects. The texts that
+    they need are fetched from the history in a single scan.
+
+    A finished job is recorded under `run_id`, by default the date, with the versions of the tables.
+    Starting the same run again on the same tables does only what is left; on newer tables, all jobs
+    run again.
 
     Returns ``job``, ``kind``, ``result_rows`` and ``effects``. If jobs fail, the others still run
     and `JobsFailed` is raised at the end.
@@ -108,19 +145,34 @@ def run_maintenance_jobs(
     wiki = open_snapshot(spark, source).reopened(verify=True)
     out = None if dry_run else Output(spark, output)
     errors: dict[str, Exception] = {}
+    versions = wiki.versions()
 
-    def summarise(routine: Routine) -> DataFrame:
-        if out is None:
-            return routine.run(wiki, None, run_date, dry_run=True)
-        record = out.table(f"runs/{run_id or run_date}/{routine.name}", SUMMARY)
-        if record.exists():
+    def record(routine: Routine) -> Table:
+        return out.table(f"runs/{run_id or run_date}/{routine.name}", RECORD)
+
+    def earlier_summary(routine: Routine) -> Row | None:
+        if out is None or not record(routine).exists():
+            return None
+        unchanged = F.size(F.array_except("versions", F.lit(versions))) == 0
+        return record(routine).read().where(unchanged).drop("versions").first()
+
+    finished = {routine: earlier_summary(routine) for routine in routines}
+    with_texts = _text_fetcher(wiki, [routine for routine in routines if not finished[routine]])
+
+    def summarise(routine: Routine) -> Row:
+        if finished[routine]:
             logger.info("%s has already finished in this run", routine.name)
-            return record.read()
-        return record.replace(routine.run(wiki, out.folder(routine.name), run_date, dry_run=False))
+            return finished[routine]
+        view = with_texts() if routine.texts else wiki
+        if out is None:
+            return routine.run(view, None, run_date, dry_run=True).first()
+        summary = routine.run(view, out.folder(routine.name), run_date, dry_run=False)
+        recorded = record(routine).replace(summary.withColumn("versions", F.lit(versions)))
+        return recorded.drop("versions").first()
 
     def attempt(routine: Routine) -> Row | None:
         try:
-            return summarise(routine).first()
+            return summarise(routine)
         except Exception as error:
             logger.exception("%s failed", routine.name)
             errors[routine.name] = error

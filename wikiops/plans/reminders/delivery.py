@@ -22,10 +22,28 @@ from wikiops.operators.reminders import (
 from wikiops.operators.texts import with_text
 from wikiops.scratch import materialize
 from wikiops.sinks.output import Destination, Output
+from wikiops.sinks.revisions import RevisionLog
 from wikiops.sources.snapshot import Snapshot, Source, open_snapshot
 
 # The edit summary with which a reminder is posted.
 POST_SUMMARY = "Task 68: Post scheduled reminder"
+POST_JOB = "send_due_reminders"
+
+
+def reminder_revisions(wiki: Snapshot, talk_pages: bool = False) -> DataFrame:
+    """Return the ids of the subscribers' current schedules and, if asked, of their `talk_pages`."""
+    optins = template_users(wiki.templatelinks, wiki.page)
+    schedules = user_schedules(wiki.page, optins).select("page_latest")
+    if not talk_pages:
+        return schedules
+    return schedules.union(_talk_pages(wiki, optins).select("page_latest"))
+
+
+def _talk_pages(wiki: Snapshot, users: DataFrame | None = None) -> DataFrame:
+    pages = page_directory(scope_pages(wiki.page, [USER_TALK]))
+    if users is None:
+        return pages
+    return pages.join(users.selectExpr("user_name AS page_title"), "page_title", "left_semi")
 
 
 def _due_messages(wiki: Snapshot, run_date: date, once_per_user: bool) -> DataFrame:
@@ -72,17 +90,51 @@ def append_talk_messages(
 ) -> DataFrame:
     """Append the day's reminders to the texts of the user talk pages, creating missing pages.
 
-    Writes all user talk pages to the table ``talk_pages``. They are built on the snapshot's texts,
-    so a rerun appends nothing twice. Returns ``talk_page``, ``page_id``, ``created``, ``sections``
-    and ``new_text`` for the pages that got a message.
+    The pages are saved as revisions on top of what earlier runs saved in `output`, so the sections
+    of other dates stay and a rerun for the same date appends nothing. All user talk pages are also
+    written to the table ``talk_pages``. Returns ``talk_page``, ``page_id``, ``created``,
+    ``sections`` and ``new_text`` for the pages that got a message.
     """
     wiki = open_snapshot(spark, source)
-    existing = page_directory(scope_pages(wiki.page, [USER_TALK]))
-    current = with_text(existing, wiki.current_revisions(USER_TALK))
-    talk_pages = append_messages(current, _due_messages(wiki, run_date, once_per_user))
-    if not dry_run:
-        talk_pages = Output(spark, output).table("talk_pages").replace(talk_pages)
-    return talk_pages.where("sections > 0").withColumnRenamed("page_text", "new_text")
+    columns = ["talk_page", "page_id", "created", "sections", "new_text"]
+
+    def all_talk_pages(view: Snapshot) -> DataFrame:
+        current = with_text(_talk_pages(view), view.current_revisions(USER_TALK))
+        return append_messages(current, _due_messages(view, run_date, once_per_user))
+
+    if dry_run:
+        return all_talk_pages(wiki).where("sections > 0").select(columns)
+    out = Output(spark, output)
+    log = RevisionLog(wiki, out)
+    if sent_on(log, run_date).isEmpty():
+        only_if_edited = F.expr("if(sections > 0, page_text, NULL)")
+        pages = materialize(all_talk_pages(log.snapshot()).withColumn("page_text", only_if_edited))
+        texts = pages.select(columns).withColumnRenamed("new_text", "page_text")
+        out.table("talk_pages").replace(texts)
+        log.save(_as_edits(pages), "append_talk_messages", run_date)
+    created = F.isnull("rev_parent_id")
+    known_id = F.when(~created, F.col("rev_page"))
+    saved = sent_on(log, run_date).select("title", known_id, created, "sections", "rev_text")
+    return saved.toDF(*columns)
+
+
+def sent_on(log: RevisionLog, run_date: date) -> DataFrame:
+    """Return the saves by which the reminders of `run_date` were posted."""
+    return log.read().where((F.col("job") == POST_JOB) & (F.col("run_date") == run_date))
+
+
+def talk_page_edits(wiki: Snapshot, run_date: date) -> DataFrame:
+    """Return the edits that post the reminders of `run_date`, as `RevisionLog.save` takes them."""
+    messages = materialize(_due_messages(wiki, run_date, once_per_user=False))
+    current = with_text(_talk_pages(wiki, messages), wiki.current_revisions(USER_TALK))
+    return _as_edits(append_messages(current, messages))
+
+
+def _as_edits(talk_pages: DataFrame) -> DataFrame:
+    how = {"page_namespace": USER_TALK, "job": POST_JOB, "summary": POST_SUMMARY, "minor": False}
+    names = {"talk_page": "title", "page_latest": "base_rev_id", "page_text": "old_text"}
+    edited = talk_pages.where("sections > 0").withColumnsRenamed(names)
+    return edited.withColumns({name: F.lit(value) for name, value in how.items()})
 
 
 def backfill_missed_reminders(

@@ -5,15 +5,20 @@ from pyspark.sql import functions as F
 
 from wikiops.operators.actions import ACCEPT, as_actions, next_pending
 from wikiops.operators.ordering import latest_per_key
-from wikiops.operators.pending import compare_texts, no_net_change, scan_pending
+from wikiops.operators.pending import compare_texts, compared_revisions, no_net_change, scan_pending
 from wikiops.scratch import materialize
 from wikiops.sinks.output import Destination, Output
-from wikiops.sources.snapshot import Source, open_snapshot
+from wikiops.sources.snapshot import Snapshot, Source, open_snapshot
 
 # The comment with which a revision is accepted.
 ACCEPT_REASON = "Task 65: Automatically accept, no net change"
 
 
+def pending_revisions(wiki: Snapshot) -> DataFrame:
+    """Return the ids of the revisions whose texts `accept_unchanged_pending` compares."""
+    return compared_revisions(scan_pending(wiki.pending_changes)).select("rev_id")
+
+
 def accept_unchanged_pending(
     spark: SparkSession, source: Source, output: Destination = None, *, dry_run: bool = False
 ) -> DataFrame:
@@ -24,7 +29,7 @@ def accept_unchanged_pending(
     ``stable_revid``, ``revid`` and ``reason``.
     """
     wiki = open_snapshot(spark, source)
-    accepted = no_net_change(scan_pending(wiki.pending_changes), wiki.revision)
+    accepted = no_net_change(scan_pending(wiki.pending_changes), wiki.texts())
     if not dry_run:
         out = Output(spark, output)
         accepted = materialize(accepted)

@@ -5,9 +5,11 @@ and that nobody has edited or deleted since, each with its summary, minor flag a
 An edit is appended once, however often the job runs. A dry run adds ``old_text`` to the result.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from wikiops.conventions import NOTICEBOARD, SANDBOX, SANDBOX_BASELINE
+from wikiops.conventions import DEFAULT_RUN_DATE, NOTICEBOARD, SANDBOX, SANDBOX_BASELINE
 from wikiops.functions.cases import releasable_holds
 from wikiops.operators.edits import APPLIED, CONFLICT, apply_edits, preview
 from wikiops.plans.rewrites.tasks import (
@@ -21,6 +23,7 @@ from wikiops.plans.rewrites.tasks import (
 from wikiops.scratch import materialize
 from wikiops.session import run_together
 from wikiops.sinks.output import Destination, Output
+from wikiops.sinks.revisions import RevisionLog
 from wikiops.sources.snapshot import Snapshot, Source, open_snapshot
 
 EDIT_COLUMNS = ["page_id", "title", "base_rev_id", "new_text", "summary", "minor", "job"]
@@ -119,13 +122,21 @@ def preview_edits(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def apply_page_edits(
-    spark: SparkSession, source: Source, output: Destination = None, *, dry_run: bool = False
+    spark: SparkSession,
+    source: Source,
+    output: Destination = None,
+    *,
+    run_date: date = DEFAULT_RUN_DATE,
+    dry_run: bool = False,
 ) -> DataFrame:
     """Merge the edits of all four rewrites into the next snapshot of page texts.
 
     Applied edits are appended to ``edits``; those that a later edit or a deletion has overtaken go
     to ``conflicts``. Writes and returns ``page_texts``: each ``page_id`` with its ``status``,
     ``job``, ``minor`` and ``page_text``.
+
+    Applied edits are also saved as revisions of `run_date`, which any job sees if its `source`
+    lists `output` first.
     """
     wiki = open_snapshot(spark, source)
     edits = planned_edits(wiki, *scheduled_tasks(wiki)).drop("old_text")
@@ -133,10 +144,12 @@ def apply_page_edits(
     if dry_run:
         return apply_edits(wiki.page, texts, edits)
     out, edits = Output(spark, output), materialize(edits)
+    applied = _having_status(edits, APPLIED)
     page_texts, *_ = run_together(
         spark,
         lambda: out.table("page_texts").replace(apply_edits(wiki.page, texts, edits)),
         lambda: out.table("conflicts").replace(_having_status(edits, CONFLICT)),
         lambda: _record_edits(edits, out),
+        lambda: RevisionLog(wiki, out).save(applied, "apply_page_edits", run_date),
     )
     return page_texts

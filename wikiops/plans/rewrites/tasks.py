@@ -1,5 +1,7 @@
 """The four scheduled rewrites: which pages each takes, what it does to them and how it signs."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -93,6 +95,11 @@ def scheduled_tasks(wiki: Snapshot) -> list[EditTask]:
     return [make(wiki) for make in makers]
 
 
+def task_revisions(*tasks: EditTask) -> DataFrame:
+    """Return the ids of the revisions whose texts `tasks` rewrite."""
+    return reduce(DataFrame.union, (task.pages.select("page_latest") for task in tasks))
+
+
 def planned_edits(wiki: Snapshot, *tasks: EditTask, check_feed: bool = True) -> DataFrame:
     """Plan the edits of `tasks`, checked against the feed of later changes if there is one."""
     events = wiki.recentchanges if check_feed and wiki.has("recentchanges") else None

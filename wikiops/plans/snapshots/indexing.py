@@ -15,11 +15,13 @@ def index_current_texts(
 
     Most jobs want the current texts of a namespace or two, a sliver of the revision table. With
     `output` among their `source` folders they read just that, and give the same results. The copy
-    is used only together with the very page and revision tables that it was made from.
+    is used only together with the very page and revision tables that it was made from, and stays
+    valid when edits are saved on top of those.
 
     Returns each ``namespace`` with the number of its ``texts`` and their ``bytes``.
     """
-    wiki = open_snapshot(spark, source)
+    given = open_snapshot(spark, source)
+    wiki = given.before_saves(*given.folders)
     first, last = F.min("page_namespace"), F.max("page_namespace")
     namespace = F.when(first == last, first).otherwise(SEVERAL_NAMESPACES).alias("namespace")
     current = wiki.page.groupBy("page_latest").agg(namespace)
@@ -27,6 +29,7 @@ def index_current_texts(
         with_text(current, wiki.revision, wanted=wiki.page)
         .where("page_text IS NOT NULL")
         .selectExpr("page_latest AS rev_id", "page_text AS rev_text", "namespace")
+        .orderBy("namespace", "rev_id")
     )
     index = Output(spark, output).table(wiki.text_index_name())
     return (

@@ -49,6 +49,10 @@ class Table:
         """Make `rows` the whole content and return them as written."""
         return self._scan([self._write(rows, full=True, partition_by=partition_by)])
 
+    def append(self, rows: DataFrame) -> None:
+        """Append `rows`, of which the caller has made sure that they are new."""
+        self._append(rows)
+
     def append_new(
         self, rows: DataFrame, key: Sequence[str], span: DataFrame | None = None
     ) -> None:

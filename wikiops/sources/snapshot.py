@@ -2,12 +2,16 @@
 
 import os
 from collections.abc import Sequence
+from copy import copy
+from functools import reduce
 from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wikiops import filesystem
+from wikiops.operators.pruning import sieve_ids
+from wikiops.scratch import materialize
 from wikiops.sinks.commits import CommitLog
 from wikiops.sources.schemas import SCHEMAS, check_columns
 
@@ -20,6 +24,10 @@ TEXT_INDEXES = "current_texts"
 TEXT_INDEX_SCHEMA = "rev_id bigint, rev_text string, namespace int"
 SEVERAL_NAMESPACES = -1
 
+# What jobs that save edits write: the page table after their edits, and the revisions they added.
+SAVED_PAGES = "saved_pages"
+SAVED_REVISIONS = "saved_revisions"
+
 Folder = str | os.PathLike
 
 
@@ -32,7 +40,8 @@ class Snapshot:
 
     A folder holds a table as the file or folder ``<name>.parquet``, or as a table that a job wrote
     there. Several folders therefore serve to keep central tables apart from local ones, and to lay
-    a job's output over the snapshot it started from.
+    a job's output over the snapshot it started from. Edits that were saved in a folder count if it
+    doesn't come after the one with the revision table.
 
     With `verify`, each table's files are checked against its schema when it is first used.
     """
@@ -55,6 +64,8 @@ class Snapshot:
         self.folders = [os.fspath(folder).rstrip("/") for folder in folders]
         self._verify = verify
         self._tables: dict[str, DataFrame] = {}
+        self._fetched_texts: DataFrame | None = None
+        self._chosen_saves: list[str] | None = None
 
     def has(self, name: str) -> bool:
         """Tell whether any of the folders holds the table."""
@@ -69,29 +80,57 @@ class Snapshot:
             self._tables[name] = self.spark.read.schema(SCHEMAS[name]).parquet(*paths)
         return self._tables[name]
 
+    def texts(self) -> DataFrame:
+        """Return ``rev_id`` and ``rev_text`` of all revisions, or else of those fetched before."""
+        return self._fetched_texts or self.revision.select("rev_id", "rev_text")
+
     def current_revisions(self, *namespaces: int) -> DataFrame:
         """Return ``rev_id`` and ``rev_text`` of at least the current revisions in `namespaces`.
 
-        Naming none means all. They come from the index of current texts if there is one for this
-        snapshot, and else from the whole revision table.
+        Naming none means all. They come from the index of current texts and the edits saved since,
+        if there is an index for this snapshot, and else from `texts`.
         """
-        indexed = any(filesystem.exists(self.spark, f"{f}/{TEXT_INDEXES}") for f in self.folders)
-        if not indexed or not (paths := self._find(self.text_index_name())):
-            return self.revision.select("rev_id", "rev_text")
+        if not (paths := self._text_index()):
+            return self.texts()
         texts = self.spark.read.schema(TEXT_INDEX_SCHEMA).parquet(*paths)
         if namespaces:
             texts = texts.where(F.col("namespace").isin(*namespaces, SEVERAL_NAMESPACES))
+        if saved := self._saved_revisions():
+            texts = texts.union(self.spark.read.schema(TEXT_INDEX_SCHEMA).parquet(*saved))
         return texts.drop("namespace")
 
+    def with_texts_fetched(self, *revision_ids: DataFrame) -> "Snapshot":
+        """Return a view for several steps that between them need only the texts of `revision_ids`.
+
+        The history is scanned now, once for all of them. With an index there is no need to.
+        """
+        if self._text_index() or not revision_ids:
+            return self
+        view, wanted = copy(self), materialize(reduce(DataFrame.union, revision_ids))
+        view._fetched_texts = materialize(sieve_ids(self.texts(), "rev_id", wanted))
+        return view
+
     def text_index_name(self) -> str:
         """Return the name of the index of current texts, which changes with its source tables."""
-        paths = self._require("wiki_page") + self._require("revision")
-        stamps = "\n".join(filesystem.version_stamp(self.spark, path) for path in paths)
-        return f"{TEXT_INDEXES}/{sha256(stamps.encode()).hexdigest()[:16]}"
+        paths = self._find_unedited("wiki_page") + self._find_unedited("revision")
+        return f"{TEXT_INDEXES}/{self._digest(paths)}"
+
+    def versions(self) -> list[str]:
+        """Return for each table that is present a text that changes whenever its files do."""
+        return [f"{name} {self._digest(paths)}" for name in SCHEMAS if (paths := self._find(name))]
+
+    def stream(self, name: str, every: str | None = None) -> DataFrame:
+        """Return a table as a stream, which also delivers the files later added to its folder.
 
-    def stream(self, name: str) -> DataFrame:
-        """Return a table as a stream, which also delivers the files added to it later."""
+        A table that a job wrote grows by commits instead, which may also replace it whole. It can
+        be worked off as it stands, but is refused for a stream that looks again `every` so often.
+        """
         paths = self._require(name)
+        if every and not paths[0].endswith(".parquet"):
+            raise ValueError(
+                f"A running stream would miss later writes to {name}, which a job wrote. "
+                f"Follow a folder {name}.parquet instead, or start the stream anew for each write"
+            )
         parent = paths[0].rpartition("/")[0]
         # The file source takes a folder or a pattern; a pattern also fits a single file.
         pattern = "{" + ",".join(path.rpartition("/")[2] for path in paths) + "}"
@@ -100,16 +139,63 @@ class Snapshot:
 
     def reopened(self, verify: bool = False) -> "Snapshot":
         """Return a view of the same folders that sees the files written since this one read."""
-        return Snapshot(self.spark, *self.folders, verify=verify)
+        view = Snapshot(self.spark, *self.folders, verify=verify)
+        view._chosen_saves = self._chosen_saves
+        return view
+
+    def before_saves(self, *folders: str) -> "Snapshot":
+        """Return a view without the edits that were saved in `folders`."""
+        left_out = {filesystem.full_address(self.spark, folder) for folder in folders}
+        addresses = (filesystem.full_address(self.spark, f) for f in self._folders_with_saves())
+        return self._with_saves([address for address in addresses if address not in left_out])
+
+    def after_saves(self, folder: str) -> "Snapshot":
+        """Return a view in which the edits saved in `folder` follow all others."""
+        return self._with_saves([folder, *self._folders_with_saves()])
+
+    def _with_saves(self, folders: list[str]) -> "Snapshot":
+        view = self.reopened(self._verify)
+        view._chosen_saves = folders
+        return view
+
+    def _folders_with_saves(self) -> list[str]:
+        if self._chosen_saves is not None:
+            return self._chosen_saves
+        above = []
+        for folder in self.folders:
+            above.append(folder)
+            if len(above) == len(self.folders) or self._find_in(folder, "revision"):
+                break
+        return [f for f in above if filesystem.exists(self.spark, f"{f}/{SAVED_REVISIONS}")]
+
+    def _saved_revisions(self) -> list[str]:
+        return [p for f in self._folders_with_saves() for p in self._find_in(f, SAVED_REVISIONS)]
+
+    def _text_index(self) -> list[str]:
+        indexed = any(filesystem.exists(self.spark, f"{f}/{TEXT_INDEXES}") for f in self.folders)
+        return self._find(self.text_index_name()) if indexed else []
+
+    def _digest(self, paths: list[str]) -> str:
+        stamps = "\n".join(filesystem.version_stamp(self.spark, path) for path in paths)
+        return sha256(stamps.encode()).hexdigest()[:16]
 
     def _find(self, name: str) -> list[str]:
-        for folder in self.folders:
-            plain = f"{folder}/{name}.parquet"
-            if filesystem.exists(self.spark, plain):
-                return [plain]
-            if written := CommitLog(self.spark, f"{folder}/{name}").live():
-                return written
-        return []
+        paths = self._find_unedited(name)
+        if paths and name == "revision":
+            return paths + self._saved_revisions()
+        if paths and name == "wiki_page":
+            edited = (self._find_in(folder, SAVED_PAGES) for folder in self._folders_with_saves())
+            return next(filter(None, edited), paths)
+        return paths
+
+    def _find_unedited(self, name: str) -> list[str]:
+        return next(filter(None, (self._find_in(folder, name) for folder in self.folders)), [])
+
+    def _find_in(self, folder: str, name: str) -> list[str]:
+        plain = f"{folder}/{name}.parquet"
+        if filesystem.exists(self.spark, plain):
+            return [plain]
+        return CommitLog(self.spark, f"{folder}/{name}").live()
 
     def _require(self, name: str) -> list[str]:
         if paths := self._find(name):

@@ -37,7 +37,7 @@ def stream_case_cleanup(
     the number of holds ``released`` and ``new_text``.
     """
     planned = (
-        saves_under(open_snapshot(spark, source).stream("recentchanges"), board)
+        saves_under(open_snapshot(spark, source).stream("recentchanges", every), board)
         .select(
             "rc_id",
             F.col("rc_cur_id").alias("page_id"),
@@ -74,7 +74,8 @@ def stream_draft_fixes(
     ``new_text``.
     """
     is_draft = F.expr(f"NOT deleted AND rc_namespace = {DRAFT} AND rc_snippet IS NULL")
-    events = saves_and_deletions(open_snapshot(spark, source).stream("recentchanges")).select(
+    feed = open_snapshot(spark, source).stream("recentchanges", every)
+    events = saves_and_deletions(feed).select(
         F.col("rc_cur_id").alias("page_id"),
         *EVENT_ORDER,
         qualified_title("rc_namespace", "rc_title").alias("title"),
@@ -111,7 +112,8 @@ def stream_sandbox_resets(
     ``page_id``, ``reset_at``, the hour's number of ``saves``, its last revision as ``base_rev_id``
     and whether that ``needs_reset``.
     """
-    stream = saves_under(open_snapshot(spark, source).stream("recentchanges"), sandbox).select(
+    feed = open_snapshot(spark, source).stream("recentchanges", every)
+    stream = saves_under(feed, sandbox).select(
         *EVENT_ORDER,
         F.col("rc_cur_id").alias("page_id"),
         shifted(period_start("rc_timestamp", RESET_INTERVAL), RESET_INTERVAL).alias("reset_at"),

@@ -49,7 +49,7 @@ def stream_page_upserts(
     """
     wiki = open_snapshot(spark, source)
     events = (
-        saves_and_deletions(wiki.stream("recentchanges"))
+        saves_and_deletions(wiki.stream("recentchanges", every))
         .where("deleted OR rc_this_oldid IS NOT NULL")
         .selectExpr(
             "rc_cur_id AS page_id",

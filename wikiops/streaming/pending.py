@@ -36,7 +36,7 @@ def stream_pending_accepts(
     each decision once to the table ``actions``. Returns ``page_id``, ``stable_revid``, ``revid``.
     """
     wiki = open_snapshot(spark, source)
-    changes = scan_pending(wiki.stream("pending_changes")).select(*CHANGE)
+    changes = scan_pending(wiki.stream("pending_changes", every)).select(*CHANGE)
     verdict = {"action": F.lit(ACCEPT), "reason": F.lit(ACCEPT_REASON)}
     out = Output(spark, output)
     actions = out.table("actions", changes.withColumns(verdict).schema)
@@ -60,7 +60,7 @@ def stream_pending_spells(
     two spells into one. Returns ``page_id``, ``first_polled``, ``last_polled`` and the numbers of
     ``polls``, ``revisions`` and ``zero_size_polls``.
     """
-    stream = open_snapshot(spark, source).stream("pending_changes").drop("stable_revid")
+    stream = open_snapshot(spark, source).stream("pending_changes", every).drop("stable_revid")
     out = Output(spark, output)
     polls, spells = out.table("polls", stream.schema), out.keyed_table("spells", SPELL, SPELLS)
 

@@ -21,10 +21,10 @@ from wikiops.streaming.microbatches import follow
 LOAD_WINDOW = timedelta(minutes=15)
 
 
-def _judged_saves(wiki: Snapshot) -> DataFrame:
+def _judged_saves(wiki: Snapshot, every: str | None) -> DataFrame:
     """Return the stream of saved redirects, each with the patrol's verdict."""
     redirects = (
-        saves(wiki.stream("recentchanges"))
+        saves(wiki.stream("recentchanges", every))
         .where(f"rc_namespace = {MAIN} AND rc_snippet IS NOT NULL")
         .select(
             "rc_id",
@@ -49,7 +49,7 @@ def stream_redirect_triage(
     ``title``, ``target``, ``user_name`` and ``reason``.
     """
     patrols = (
-        _judged_saves(open_snapshot(spark, source))
+        _judged_saves(open_snapshot(spark, source), every)
         .where("reason IS NOT NULL")
         .select("rc_id", "page_id", "rev_id", "title", "target", "user_name", "reason")
         .withColumn("action", F.lit(PATROL))
@@ -78,7 +78,8 @@ def stream_redirect_load(
     ``load``. Returns ``window_start``, ``arrived``, ``by_trust``, ``by_rule`` and ``left_over``.
     """
     window_start = period_start("rc_timestamp", LOAD_WINDOW).alias("window_start")
-    stream = _judged_saves(open_snapshot(spark, source)).select("rc_id", window_start, "reason")
+    judged = _judged_saves(open_snapshot(spark, source), every)
+    stream = judged.select("rc_id", window_start, "reason")
     out = Output(spark, output)
     arrivals = out.table("arrivals", stream.schema)
     load = out.keyed_table("load", ["window_start"], _count_by_window(stream).schema)

@@ -42,7 +42,7 @@ def stream_daily_reminders(
     """
     wiki = open_snapshot(spark, source)
     subscribers = materialize(template_users(wiki.templatelinks, wiki.page))
-    versions = _versions_in_feed(wiki.stream("recentchanges"))
+    versions = _versions_in_feed(wiki.stream("recentchanges", every))
     initial = _with_issued(_versions_in_snapshot(wiki, subscribers))
     out = Output(spark, output)
     reminders = out.keyed_table("reminders", ["user_name", "in_force_from"], initial.schema)

@@ -37,7 +37,7 @@ def stream_quick_reverts(
     """
     wiki = open_snapshot(spark, source)
     stream = (
-        saves(wiki.stream("recentchanges"))
+        saves(wiki.stream("recentchanges", every))
         .where("rc_text IS NOT NULL")
         .withColumn("digest", text_digest("rc_text"))
         .selectExpr(
