@@ -6,7 +6,10 @@ from functools import partial
 import pytest
 
 from wikiops.catalog import JOBS
+from wikiops.operators.graph.pagerank import pagerank
+from wikiops.operators.links import article_links
 from wikiops.operators.lookups import flag_listed, keep_listed
+from wikiops.operators.ordering import number_rows
 from wikiops.operators.pruning import near_ids, within_range
 from wikiops.plans.maintenance import ROUTINES
 from wikiops.plans.reports.ranked import REPORTS
@@ -28,7 +31,8 @@ def plan(capsys, settings):
 
 
 def text_scans(plan):
-    return [line for line in plan.splitlines() if "FileScan" in line and "rev_text:string" in line]
+    scans = re.findall(r"(?s)FileScan .*?ReadSchema: \S*", plan)
+    return [scan for scan in scans if "rev_text:string" in scan]
 
 
 def test_routine_jobs_stay_in_the_jvm_and_join_on_keys(spark, sample, plan):
@@ -78,3 +82,53 @@ def test_a_hot_key_is_split_even_against_an_aggregated_list(spark, plan, setting
     found.collect()
 
     assert "SortMergeJoin(skew=true)" in plan(found)
+
+
+@pytest.mark.parametrize("routine", ROUTINES[6:], ids=lambda routine: routine.name)
+def test_a_routine_job_pushes_the_range_of_its_texts_to_the_reader(spark, sample, plan, routine):
+    [scan] = text_scans(plan(routine.job(spark, sample, dry_run=True)))
+    assert re.search(r"(?s)PushedFilters.*GreaterThanOrEqual\(rev_id,\d+\).*LessThanOrEqual", scan)
+
+
+@pytest.mark.parametrize("name", ["run_maintenance_jobs", "refresh_categories_after_edits"])
+def test_steps_that_need_texts_share_one_scan_of_the_history(
+    spark, sample, plan, saved_tables, name
+):
+    JOBS[name](spark, sample)
+    scans = [scan for rows, _ in saved_tables for scan in text_scans(plan(rows))]
+    assert len(scans) > 2 and sum("revision.parquet" in scan for scan in scans) == 1
+
+
+def test_a_loaded_snapshot_spares_the_rewrites_the_history(spark, awkward, output, plan):
+    JOBS["load_wiki_snapshot"](spark, awkward, output)
+    [scan] = text_scans(plan(JOBS["release_closed_cases"](spark, output, dry_run=True)))
+    assert "current_texts" in scan and re.search(r"PartitionFilters: \[namespace\S* IN \(4,", scan)
+
+
+def test_a_hub_is_split_in_a_session_that_does_not_force_it(spark, plan, settings, saved_tables):
+    settings(
+        {
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
+        }
+    )
+    ids = spark.range(60_000, numPartitions=8)
+    page = ids.selectExpr(
+        "id AS page_id", "0 AS page_namespace", "string(id) AS page_title", "0 AS page_is_redirect"
+    )
+    targets = ids.selectExpr("id AS lt_id", "0 AS lt_namespace", "string(id) AS lt_title")
+    links = ids.selectExpr("if(id % 4 > 0, 7, id + 1) AS pl_from", "id AS pl_target_id")
+
+    pagerank(ids, article_links(page, targets, links).repartition(8), iterations=0, damping=0.85)
+
+    (edges, _), (packed_links, _) = saved_tables
+    for step in (edges, packed_links):
+        step.toArrow()
+        assert re.search(r"SortMergeJoin\(skew=true\) \[(src|pl_from)#", plan(step))
+
+
+def test_rows_find_the_offset_of_their_range_by_index(spark, plan, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    numbered = plan(number_rows(spark.range(1000).selectExpr("-id AS key"), ["key"]))
+    assert re.search(r"\+ \[[-0-9,]+\]\[_range", numbered)

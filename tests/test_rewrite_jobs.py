@@ -139,3 +139,20 @@ def test_refreshed_categories_take_fixed_pages_off_the_work_lists(spark, wiki, o
         *((overtaken, category) for category in ("A", CATEGORIZED_DRAFTS)),
     ]
     assert values(preview_edits(spark, [output, source]), "page_id") == [overtaken]
+
+
+def test_categories_go_with_a_dropped_template_or_a_wrapper_that_holds_braces(spark, wiki):
+    sandbox = wiki.page(SANDBOX, "{{Box}}", PROJECT, categories=["B", "Sandboxes"])
+    for template, category in {"Box": "B", "Graffiti_wall_header": "Sandboxes"}.items():
+        wiki.page(template, f"[[Category:{category}]]", TEMPLATE)
+        wiki.use_template(sandbox, template)
+    wrapped = draft(wiki, "Oak", "[[Category:A]][[Category:{{X|{{{1}}}}}]]", ["A"])
+
+    changes = refresh_categories_after_edits(spark, wiki.write(), dry_run=True)
+
+    assert rows(changes, "page_id", "category", "change") == [
+        (sandbox, "B", "removed"),
+        (sandbox, "Sandboxes", "kept"),
+        (wrapped, "A", "removed"),
+        (wrapped, CATEGORIZED_DRAFTS, "removed"),
+    ]

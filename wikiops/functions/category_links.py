@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from wikiops.functions.expressions import LINE_ENDS, one_of
 from wikiops.functions.spans import MARK, rewrite_outside
+from wikiops.functions.templates import without_calls
+from wikiops.functions.titles import linked_title
 
 # The template that switches off the category links inside it, and its aliases.
 DISABLING_TEMPLATES = ("Draft categories", "Draft cats", "Draftcat")
@@ -70,11 +72,6 @@ def linked_categories(text: Column) -> Column:
 
     Links in comments, in ``nowiki`` tags and in the disabling template don't count.
     """
-
-    def normalised(name: Column) -> Column:
-        title = F.btrim(F.regexp_replace(name, "[ _]++", "_"), F.lit("_"))
-        return F.overlay(title, F.upper(F.substring(title, 1, 1)), 1, 1)
-
-    rendered = F.regexp_replace(F.regexp_replace(text, _UNRENDERED, ""), DISABLED_SPAN, "")
-    names = F.transform(F.regexp_extract_all(rendered, F.lit(_NAMED_LINK), 1), normalised)
+    rendered = without_calls(F.regexp_replace(text, _UNRENDERED, ""), DISABLING_TEMPLATES)
+    names = F.transform(F.regexp_extract_all(rendered, F.lit(_NAMED_LINK), 1), linked_title)
     return F.array_remove(F.array_distinct(names), "")

@@ -1,11 +1,19 @@
 """Template calls in page text."""
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wikiops.functions.expressions import WHITE_SPACE, ColumnOrName, literal_replacement
+from wikiops.functions.expressions import (
+    WHITE_SPACE,
+    ColumnOrName,
+    let,
+    literal_replacement,
+    one_of,
+)
+from wikiops.functions.titles import linked_title
 
 
 def set_template_parameter(text: ColumnOrName, parameter: str, value: str) -> Column:
@@ -23,3 +31,38 @@ def set_template_parameter(text: ColumnOrName, parameter: str, value: str) -> Co
 def transcluded_text(template_text: ColumnOrName) -> Column:
     """The part of a template's text that reaches the pages which use it."""
     return F.regexp_replace(template_text, r"(?is)<noinclude>.*?(?:</noinclude>|\z)", "")
+
+
+def called_templates(text: Column) -> Column:
+    """The stored titles of the templates that a text calls."""
+    call = F.lit(r"\{\{\s*+(?i:Template:)?+([^{}|]++)(?=\||\}\})")
+    return F.transform(F.regexp_extract_all(text, call, 1), linked_title)
+
+
+def without_calls(text: Column, names: Sequence[str]) -> Column:
+    """Remove the calls of the templates `names`, with whatever is nested in them.
+
+    A call that is never closed is ordinary text. Calls without braces inside go by a pattern; only
+    if others are left are braces counted.
+    """
+    start = rf"(?i)\{{\{{{one_of(names)}\|"
+
+    def state(kept: Column, held: Column, depth: Column) -> Column:
+        return F.struct(kept.alias("kept"), held.alias("held"), depth.alias("depth"))
+
+    def step(so_far: Column, piece: Column) -> Column:
+        kept, held, depth = so_far["kept"], so_far["held"], so_far["depth"]
+        deeper = depth + piece.startswith("{{").cast("int") - (piece == "}}").cast("int")
+        return (
+            F.when((depth == 0) & ~piece.rlike(start), state(F.concat(kept, piece), held, depth))
+            .when(deeper == 0, state(kept, F.lit(""), deeper))
+            .otherwise(state(kept, F.concat(held, piece), deeper))
+        )
+
+    def counted(rest: Column) -> Column:
+        pieces = F.regexp_extract_all(rest, F.lit(r"\}\}|\{\{[^{}]*+|[^{}]++|[{}]"), 0)
+        nothing = state(F.lit(""), F.lit(""), F.lit(0))
+        left = F.aggregate(pieces, nothing, step, lambda end: F.concat(end["kept"], end["held"]))
+        return F.when(rest.rlike(start), left).otherwise(rest)
+
+    return let(F.regexp_replace(text, rf"{start}[^{{}}]*+\}}\}}", ""), counted)

@@ -39,3 +39,9 @@ def same_letters(left: ColumnOrName, right: ColumnOrName) -> Column:
 def is_page_or_subpage(title: Column, root: str) -> Column:
     """Whether a stored title is `root` or lies below it."""
     return (title == root) | title.startswith(f"{root}/")
+
+
+def linked_title(name: Column) -> Column:
+    """The stored title that a link or template call means, however it is spaced or capitalised."""
+    title = F.btrim(F.regexp_replace(name, r"[\s_]++", "_"), F.lit("_"))
+    return F.overlay(title, F.upper(F.substring(title, 1, 1)), 1, 1)

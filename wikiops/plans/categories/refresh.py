@@ -6,14 +6,15 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wikiops.conventions import DEFAULT_RUN_DATE
+from wikiops.conventions import DEFAULT_RUN_DATE, TEMPLATE
 from wikiops.functions.category_links import linked_categories
-from wikiops.functions.templates import transcluded_text
+from wikiops.functions.templates import called_templates, transcluded_text
 from wikiops.functions.times import instant
-from wikiops.operators.edits import APPLIED, per_task
+from wikiops.operators.edits import APPLIED, EditTask, per_task
 from wikiops.operators.pages import PAGE_NAME, page_directory
 from wikiops.operators.texts import with_text
-from wikiops.plans.rewrites.tasks import planned_edits, scheduled_tasks
+from wikiops.operators.tuning import skew_ready
+from wikiops.plans.rewrites.tasks import planned_edits, scheduled_tasks, task_revisions
 from wikiops.scratch import materialize
 from wikiops.sinks.output import Destination, Output
 from wikiops.sources.snapshot import Snapshot, Source, open_snapshot
@@ -31,9 +32,10 @@ def refresh_categories_after_edits(
 ) -> DataFrame:
     """Recompute the categories of the pages that the scheduled rewrites have edited.
 
-    An edited page leaves the work list that selected it. It also leaves each category that its text
-    named before and no longer does, unless a template it still uses supplies that too, and it joins
-    those that only its new text names. Memberships of unknown origin stay.
+    An edited page leaves the work list that selected it. It also leaves each category that its old
+    text named or that a dropped template supplied, unless its new text or a template that it still
+    uses has that too. It joins those that only its new text names. Memberships of unknown origin
+    stay.
 
     Writes the next ``categorylinks``, on which the rewrites don't select those pages again. Returns
     ``page_id``, ``job``, ``category`` and ``change`` ('added', 'removed' or 'kept') for each old or
@@ -51,50 +53,69 @@ def refresh_categories_after_edits(
     return changes.selectExpr("cl_from AS page_id", "job", "cl_to AS category", "change")
 
 
-def _edited_pages(wiki: Snapshot) -> DataFrame:
-    """Return the applied edits, each reduced to the categories that its two texts name."""
-    tasks = scheduled_tasks(wiki)
+def _edited_pages(wiki: Snapshot, tasks: list[EditTask]) -> DataFrame:
+    """Return the applied edits, each reduced to the categories that its two texts name.
+
+    A rewrite keeps a page's templates. An overwritten page has ``only_templates`` afterwards.
+    """
     applied = planned_edits(wiki, *tasks).where(F.col("status") == APPLIED)
+    overwritten = per_task(tasks, lambda task: task.overwrites)
     return applied.select(
         F.col("page_id").alias("cl_from"),
         "job",
         per_task(tasks, lambda task: task.work_list).alias("work_list"),
-        per_task(tasks, lambda task: not task.overwrites).alias("keeps_templates"),
+        F.when(overwritten, called_templates(F.col("new_text"))).alias("only_templates"),
         linked_categories(F.col("old_text")).alias("old_text"),
         linked_categories(F.col("new_text")).alias("new_text"),
     )
 
 
-def _supplied_by_templates(wiki: Snapshot, pages: DataFrame) -> DataFrame:
-    """Return the memberships that `pages` owe to the text of a template they use directly."""
+def _template_uses(wiki: Snapshot, tasks: list[EditTask]) -> DataFrame:
+    """Return the name and ``page_latest`` of each template that a page of `tasks` uses directly."""
+    pages = reduce(DataFrame.union, (task.pages.selectExpr("page_id AS cl_from") for task in tasks))
     uses = wiki.templatelinks.selectExpr(
         "tl_from AS cl_from", "tl_namespace AS page_namespace", "tl_title AS page_title"
     ).join(pages, "cl_from", "left_semi")
-    used = page_directory(wiki.page.join(uses.select(*PAGE_NAME).distinct(), PAGE_NAME))
-    templates = with_text(used, wiki.current_revisions())
+    return uses.join(skew_ready(page_directory(wiki.page)), PAGE_NAME)
+
+
+def _supplied_by_templates(wiki: Snapshot, uses: DataFrame, edited: DataFrame) -> DataFrame:
+    """Return the memberships that `edited` pages owed to a template, ``still_used`` or not."""
+    templates = with_text(uses.select("page_latest").distinct(), wiki.current_revisions())
     supplied = F.explode(linked_categories(transcluded_text("page_text"))).alias("cl_to")
-    return uses.join(templates.select(*PAGE_NAME, supplied), PAGE_NAME)
+    called = f"page_namespace = {TEMPLATE} AND array_contains(only_templates, page_title)"
+    return (
+        uses.join(edited.select("cl_from", "only_templates"), "cl_from")
+        .join(skew_ready(templates.select("page_latest", supplied)), "page_latest")
+        .selectExpr(*MEMBERSHIP, f"only_templates IS NULL OR {called} AS still_used")
+    )
 
 
 def _membership_changes(wiki: Snapshot) -> DataFrame:
-    edited = materialize(_edited_pages(wiki))
+    tasks = scheduled_tasks(wiki)
+    uses = materialize(_template_uses(wiki, tasks))
+    wiki = wiki.with_texts_fetched(task_revisions(*tasks), uses.select("page_latest"))
+    edited = materialize(_edited_pages(wiki, tasks))
     sightings = {
         "listed": wiki.categorylinks.join(edited, "cl_from", "left_semi"),
         "in_old_text": edited.select("cl_from", F.explode("old_text").alias("cl_to")),
         "in_new_text": edited.select("cl_from", F.explode("new_text").alias("cl_to")),
-        "in_template": _supplied_by_templates(wiki, edited.where("keeps_templates")),
     }
+    from_templates = _supplied_by_templates(wiki, uses, edited).selectExpr(
+        *MEMBERSHIP, "if(still_used, 'in_template', 'in_dropped_template') AS seen"
+    )
+    kinds = [*sightings, "in_template", "in_dropped_template"]
     labelled = [
         rows.select(*MEMBERSHIP, F.lit(kind).alias("seen")) for kind, rows in sightings.items()
     ]
-    unexplained = "listed AND NOT in_old_text AND cl_to IS DISTINCT FROM work_list"
+    outlasts_edit = "if(in_old_text OR in_dropped_template, in_template, NOT cl_to <=> work_list)"
     return (
-        reduce(DataFrame.union, labelled)
+        reduce(DataFrame.union, [*labelled, from_templates])
         .groupBy(*MEMBERSHIP)
-        .agg(*(F.bool_or(F.col("seen") == kind).alias(kind) for kind in sightings))
+        .agg(*(F.bool_or(F.col("seen") == kind).alias(kind) for kind in kinds))
         .where("listed OR in_new_text")
         .join(edited.select("cl_from", "job", "work_list"), "cl_from")
-        .withColumn("stays", F.expr(f"in_new_text OR in_old_text AND in_template OR {unexplained}"))
+        .withColumn("stays", F.expr(f"in_new_text OR {outlasts_edit}"))
         .selectExpr(
             *MEMBERSHIP,
             "job",
