@@ -86,7 +86,16 @@ def test_a_full_copy_feeds_the_jobs(spark, settings, databases, output, tmp_path
     texts = tmp_path / "texts.parquet"
     pq.write_table(pa.table({"rev_id": [7], "rev_text": ["#REDIRECT [[Cafe]]"]}), texts)
 
-    assert dict(rows(copy_replica_snapshot(spark, output, texts=str(texts))))["actor"] == 2
+    figures = rows(copy_replica_snapshot(spark, output, texts=str(texts)))
+
+    assert len(figures) == sum(map(len, REPLICA_SCHEMAS.values())) + 1
+    assert set(figures) >= {
+        ("actor", "actor_user", 2, 1, 1, 2**40),
+        ("revision", "rev_text", 1, 1, 1, 18),
+        ("pagetriage_page", "ptrp_created", 1, 1, 1, int(at().timestamp()) * 10**6),
+        ("pagetriage_page_tags", "ptrpt_page_id", 2, 2, 1, 2**63),
+        ("pagelinks", "pl_from", 0, 0, 0, 0),
+    }
 
     copy = Snapshot(spark, output, verify=True)
     assert rows(copy.revision) == [(7, 2**62, None, 1, at(minutes=90), "#REDIRECT [[Cafe]]")]

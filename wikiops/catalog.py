@@ -6,6 +6,7 @@ from wikiops.plans.categories.structure import (
     category_sizes,
     container_category_descendants,
 )
+from wikiops.plans.daily_runs import carry_edits_between_runs
 from wikiops.plans.history.pages import no_net_change_revisions, noticeboard_case_history
 from wikiops.plans.history.trust import (
     extract_trusted_lists,
@@ -29,6 +30,7 @@ from wikiops.plans.links.orphans import (
     suggest_orphan_link_sources,
 )
 from wikiops.plans.maintenance import run_maintenance_jobs
+from wikiops.plans.publishing import publish_reports_and_logs
 from wikiops.plans.redirects.targets import equivalent_title_groups, resolve_redirect_chains
 from wikiops.plans.redirects.triage import (
     classify_redirect_titles,
@@ -128,6 +130,8 @@ _JOBS = (
     explode_reminder_schedules,
     reminder_subscribers,
     run_maintenance_jobs,
+    carry_edits_between_runs,
+    publish_reports_and_logs,
     triaged_redirects,
     classify_redirect_titles,
     redirect_rule_yield,
