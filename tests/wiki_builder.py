@@ -110,9 +110,11 @@ class WikiBuilder:
     def poll(self, page, stable, pending, size=0, time=SNAPSHOT_TIME) -> None:
         self.add("pending_changes", page, stable, pending, size, time)
 
-    def event(self, page, text=None, time=SNAPSHOT_TIME, kind="edit", parent=None) -> int | None:
+    def event(
+        self, page, text=None, time=SNAPSHOT_TIME, kind="edit", parent=None, user=None, snippet=None
+    ) -> int | None:
         """Add an event to the feed and return the id of the revision that it saves."""
         rev_id = self.new_id() if kind in ("new", "edit") else None
         happening = (self.new_id(), time, kind, page, *self._names[page])
-        self.add("recentchanges", *happening, rev_id, parent, None, None, text)
+        self.add("recentchanges", *happening, rev_id, parent, user, snippet, text)
         return rev_id
