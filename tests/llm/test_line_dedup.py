@@ -1,25 +1,44 @@
+import re
 from itertools import groupby
 
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import by_id, documents, prose
 from wikiops.llm.jobs import repeated_lines
-from wikiops.llm.line_dedup import deduplicate_units, normalize
+from wikiops.llm.line_dedup import deduplicate_units, normalize, split_phrases
 
 
 def plain_spans(texts: dict) -> dict:
-    """Go through the lines in order, remembering every one."""
-    seen, spans = set(), {}
-    for doc_id in sorted(texts):
-        lines, start, is_repeat = [], 0, False
-        for line in texts[doc_id].encode().splitlines(keepends=True):
-            if normal := normalize(line):
-                is_repeat = normal in seen
-                seen.add(normal)
-            lines.append((is_repeat, start, start := start + len(line)))
-        runs = [list(run) for repeats, run in groupby(lines, lambda line: line[0]) if repeats]
-        spans[doc_id] = [(run[0][1], run[-1][2]) for run in runs if run[-1][2] - run[0][1] >= 50]
-    return spans
+    """Go through the lines in order, remembering every one, and then through the phrases."""
+    marks = {doc_id: bytearray(len(text.encode())) for doc_id, text in texts.items()}
+    for split, needed in [(lambda text: text.splitlines(keepends=True), 50), (split_phrases, 150)]:
+        seen = set()
+        for doc_id in sorted(texts):
+            units, start, is_repeat = [], 0, False
+            for unit in split(texts[doc_id].encode()):
+                if normal := normalize(unit):
+                    is_repeat = normal in seen
+                    seen.add(normal)
+                units.append((is_repeat, len(unit)))
+            for repeats, run in groupby(units, lambda unit: unit[0]):
+                length = sum(size for _, size in run)
+                if repeats and length >= needed:
+                    marks[doc_id][start : start + length] = b"x" * length
+                start += length
+    return {doc_id: [run.span() for run in re.finditer(b"x+", marks[doc_id])] for doc_id in texts}
+
+
+def test_phrases_end_with_lines_and_sentences_and_are_counted_from_their_end():
+    twelve_words = b"3 4 5 6 7 8 9 10 11 12 13 3.14! "
+    phrases = [b"\n", b"One. ", b"No end\n\n", b"1 2 ", twelve_words, b"Rest"]
+    assert split_phrases(b"".join(phrases)) == phrases
+
+
+def test_a_passage_in_the_middle_of_a_line_goes_unless_phrases_are_turned_off(spark):
+    passage = prose(60, "passage")
+    docs = documents(spark, [f"It began so {passage} And went on.", f"I quote {passage} The end."])
+    assert by_id(deduplicate_units(docs), "clean_text")[1] == "I quote The end."
+    assert by_id(deduplicate_units(docs, passage_bytes=None), "removed_spans") == {0: [], 1: []}
 
 
 def test_the_sample_loses_the_lines_that_a_pass_in_order_finds(spark, sample, sample_texts):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wikiops.llm.bpe import BytePairTokenizer, packed_ids
 from wikiops.llm.decontamination import flag_contaminated
-from wikiops.llm.line_dedup import deduplicate_units
+from wikiops.llm.line_dedup import MIN_PASSAGE_BYTES, deduplicate_units
 from wikiops.llm.near_duplicates import similarity_classes
 from wikiops.llm.quality_ranker import score_quality
 from wikiops.llm.quality_rules import judge_quality
@@ -129,9 +129,17 @@ def quality_scores(spark: SparkSession, source: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, source: str) -> DataFrame:
-    """Report for every document the lines that it loses to an earlier occurrence."""
+    """Report for every document the lines and passages that it loses to an earlier occurrence.
+
+    ``n_passages`` counts the spans that are too long to be a mere header or footer.
+    """
+    passages = F.filter("removed_spans", lambda span: span.end - span.start >= MIN_PASSAGE_BYTES)
     return deduplicate_units(_texts(spark, source)).select(
-        "doc_id", *_losses(), "removed_spans", F.sha2("clean_text", 256).alias("kept_sha256")
+        "doc_id",
+        *_losses(),
+        F.size(passages).cast("bigint").alias("n_passages"),
+        "removed_spans",
+        F.sha2("clean_text", 256).alias("kept_sha256"),
     )
 
 

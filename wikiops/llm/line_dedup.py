@@ -1,67 +1,82 @@
-"""Removing the lines or paragraphs that an earlier document, or an earlier place, already has.
+"""Removing the lines, paragraphs and passages that occur earlier in a corpus, by their digests.
 
-Only a 128-bit digest and two offsets are shuffled for each unit. Its earliest occurrence is found
-by an aggregate, so a line that most documents share is reduced before the shuffle.
+A passage that was pasted into the middle of a line leaves no line equal to another. So besides its
+lines or paragraphs, a text is also cut into *phrases*, which are hashed in the same way: sentences,
+with long ones divided into equal numbers of words, counted from their end.
+
+Only a 128-bit digest and a place are shuffled for each unit. Its earliest occurrence is found by an
+aggregate, so a line that most documents share is reduced before the shuffle.
 """
 
 import re
 import string
 import unicodedata
+from collections.abc import Callable, Sequence
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from wikiops.llm.spans import merged_per_document, text_outside
+from wikiops.llm.arrays import lists, records
+from wikiops.llm.spans import merged, text_outside
 from wikiops.llm.tables import document_key, save_step, text_bytes, with_notes
 from wikiops.llm.workers import apply_to_column
 from wikiops.operators.tuning import skew_ready
 
 MIN_RUN_BYTES = 50
-
-# What ends a unit of each kind. It belongs to the unit and goes with it.
-UNIT_ENDS = {"line": rb"\n", "paragraph": rb"\n(?:[ \t\r]*+\n)++"}
-
-_UNITS = pa.list_(pa.struct({"digest": pa.binary(), "start": pa.int64(), "end": pa.int64()}))
+MIN_PASSAGE_BYTES = 150
+PHRASE_WORDS = 12
+
+# A unit includes the white space that ends it, which is removed with it.
+UNITS = {
+    "line": re.compile(rb"[^\n]*+\n|[^\n]++"),
+    "paragraph": re.compile(rb"(?s).+?(?:\n(?:[ \t\r]*+\n)++|\Z)"),
+}
+_PHRASE_BACKWARDS = re.compile(rb"\s*+\S*+(?:[^\S\n]++(?![.!?])\S++){0,%d}" % (PHRASE_WORDS - 1))
 _PUNCTUATION = string.punctuation.encode()
 
+Splitter = Callable[[bytes], list[bytes]]
+
 
 def deduplicate_units(
-    docs: DataFrame, unit: str = "line", rank: Column | None = None, min_bytes: int = MIN_RUN_BYTES
+    docs: DataFrame,
+    unit: str = "line",
+    rank: Column | None = None,
+    min_bytes: int = MIN_RUN_BYTES,
+    passage_bytes: int | None = MIN_PASSAGE_BYTES,
 ) -> DataFrame:
     """Add ``removed_spans``, byte offsets into the original text, and the ``clean_text`` left.
 
     Each ``"line"`` or ``"paragraph"`` stays only at its earliest occurrence, by `rank` with nulls
-    last, then ``doc_id``, then offset. Units are compared in NFKC without case, ASCII punctuation
-    and differences in spacing. Short units recur by chance, so repeats go only where at least
-    `min_bytes` of them stand in a row. Units that are blank once normalised are never repeats, and
-    go with the unit before them.
+    last, then ``doc_id``, then offset. Short units recur by chance, so repeats go only where at
+    least `min_bytes` of them stand in a row. Repeated phrases go where `passage_bytes` of them do,
+    or never if that is None.
+
+    Units are compared in NFKC without case, ASCII punctuation and differences in spacing. Those
+    that are then blank are never repeats, and go with the unit before them.
 
     A null or empty text has no spans and an empty ``clean_text``. Rows that agree in id and text
     count as one document and get the same result. Columns with one of the two names are replaced.
     """
-    if unit not in UNIT_ENDS:
-        raise ValueError(f"A unit is one of {', '.join(UNIT_ENDS)}, not {unit}")
-    spark, rank = docs.sparkSession, F.lit(0) if rank is None else rank
-    returns = "array<struct<digest binary, start bigint, end bigint>>"
-    split = apply_to_column(spark, partial(_units, ends=UNIT_ENDS[unit]), text_bytes(), returns)
-    units = docs.select(document_key(), rank.alias("rank"), F.inline(split))
-
-    place = F.struct(F.isnull("rank").alias("is_unranked"), "rank", "doc", "start")
-    counted = units.groupBy("digest").agg(F.min(place).alias("earliest"), F.count("*").alias("n"))
-    recurring = counted.where("n > 1").selectExpr(
-        "digest", "earliest.doc AS first_doc", "earliest.start AS first_start"
-    )
-    repeats = units.join(skew_ready(recurring), "digest").where(
-        "doc != first_doc OR start != first_start"
-    )
-    long_runs = F.filter("removed_spans", lambda span: span.end - span.start >= min_bytes)
-    spans = merged_per_document(repeats).withColumn("removed_spans", long_runs)
-    noted = with_notes(docs, save_step(spans.where("size(removed_spans) > 0")).rows)
+    if unit not in UNITS:
+        raise ValueError(f"A unit is one of {', '.join(UNITS)}, not {unit}")
+    splitters = [UNITS[unit].findall] + ([] if passage_bytes is None else [split_phrases])
+    runs = merged(_repeats(docs, splitters, F.lit(0) if rank is None else rank), "doc", "level")
+    needed = F.when(F.col("level") == 0, min_bytes).otherwise(passage_bytes)
+    spans = runs.select("doc", "level", F.inline("removed_spans"))
+    long_spans = spans.where(F.col("end") - F.col("start") >= needed)
+    noted = with_notes(docs, save_step(merged(long_spans, "doc")).rows)
     removed = F.coalesce("removed_spans", F.array())
-    return noted.withColumns({"removed_spans": removed, "clean_text": text_outside(spark, removed)})
+    rest = text_outside(docs.sparkSession, removed)
+    return noted.withColumns({"removed_spans": removed, "clean_text": rest})
+
+
+def split_phrases(text: bytes) -> list[bytes]:
+    """Cut a text at the ends of lines and sentences, and every `PHRASE_WORDS` back from there."""
+    return [phrase[::-1] for phrase in reversed(_PHRASE_BACKWARDS.findall(text[::-1])) if phrase]
 
 
 def normalize(unit: bytes) -> bytes:
@@ -71,14 +86,47 @@ def normalize(unit: bytes) -> bytes:
     return b" ".join(unit.lower().translate(None, _PUNCTUATION).split())
 
 
-def _units(texts: pa.Array, ends: bytes) -> pa.Array:
-    pattern, per_text = re.compile(ends + rb"|\Z"), []
+def _repeats(docs: DataFrame, splitters: Sequence[Splitter], rank: Column) -> DataFrame:
+    """Return the ``doc``, ``level``, ``start`` and ``end`` of every unit that occurs earlier."""
+    split = apply_to_column(
+        docs.sparkSession,
+        partial(_units, splitters=splitters),
+        text_bytes(),
+        "array<struct<digest binary, level tinyint, start bigint, end bigint>>",
+    )
+    units = docs.select(document_key(), rank.alias("rank"), F.inline(split))
+    recurring = save_step(units.groupBy("digest").count().where("count > 1").select("digest"))
+    occurrences = save_step(units.join(recurring.rows, "digest", "left_semi")).rows
+    recurring.discard()
+
+    place = F.struct(F.isnull("rank").alias("is_unranked"), "rank", "doc", "start")
+    firsts = (
+        occurrences.groupBy("digest")
+        .agg(F.min(place).alias("earliest"))
+        .selectExpr("digest", "earliest.doc AS first_doc", "earliest.start AS first_start")
+    )
+    placed = occurrences.join(skew_ready(firsts), "digest")
+    return placed.where("doc != first_doc OR start != first_start")
+
+
+def _units(texts: pa.Array, splitters: Sequence[Splitter]) -> pa.Array:
+    digests, levels, starts, ends, offsets = [], [], [], [], [0]
     for text in texts.to_pylist():
-        digests, starts, start = [], [], 0
-        for boundary in pattern.finditer(text):
-            if normal := normalize(text[start : boundary.start()]):
-                digests.append(xxh3_128_digest(normal))
-                starts.append(start)
-            start = boundary.end()
-        per_text.append(list(zip(digests, starts, [*starts[1:], len(text)])))
-    return pa.array(per_text, _UNITS)
+        for level, split in enumerate(splitters):
+            own_starts, at = [], 0
+            for unit in split(text):
+                if normal := normalize(unit):
+                    digests.append(xxh3_128_digest(normal, level))
+                    own_starts.append(at)
+                at += len(unit)
+            levels += [level] * len(own_starts)
+            starts += own_starts
+            ends += [*own_starts, at][1:]
+        offsets.append(len(digests))
+    units = records(
+        digest=pa.array(digests, pa.binary()),
+        level=np.array(levels, np.int8),
+        start=np.array(starts, np.int64),
+        end=np.array(ends, np.int64),
+    )
+    return lists(units, np.array(offsets))

@@ -13,17 +13,19 @@ from wikiops.llm.tables import text_bytes
 from wikiops.llm.workers import apply_to_column
 
 
-def merged_per_document(spans: DataFrame) -> DataFrame:
-    """Turn rows of ``doc``, ``start`` and ``end`` into ``doc`` and its ``removed_spans``.
+def merged(spans: DataFrame, *key: str) -> DataFrame:
+    """Gather rows of ``start`` and ``end`` into the ``removed_spans`` of each `key`.
 
-    These are in order, and spans that touch or overlap are joined. No span may lie inside another.
+    These are in order, and spans that touch or overlap are joined. The key must include the
+    document, whose length then bounds the group.
     """
-    ordered = F.sort_array(F.collect_set(F.struct("start", "end")))
-    starts = "filter(s.start, (at, i) -> i = 0 OR at > s[i - 1].end)"
-    ends = "filter(s.end, (at, i) -> i = size(s) - 1 OR at < s[i + 1].start)"
-    merged = f"zip_with({starts}, {ends}, (a, b) -> named_struct('start', a, 'end', b))"
-    gathered = spans.groupBy("doc").agg(ordered.alias("s"))
-    return gathered.select("doc", F.expr(merged).alias("removed_spans"))
+    gathered = spans.groupBy(*key).agg(F.expr("collect_set((start, end)) AS own"))
+    ordered = gathered.selectExpr(*key, "sort_array(own.start) AS a", "sort_array(own.end) AS z")
+    # There is a gap wherever as many spans have ended as have started.
+    starts = "filter(a, (at, i) -> i = 0 OR at > z[i - 1])"
+    ends = "filter(z, (at, i) -> i = size(z) - 1 OR at < a[i + 1])"
+    joined = f"zip_with({starts}, {ends}, (x, y) -> named_struct('start', x, 'end', y))"
+    return ordered.selectExpr(*key, f"{joined} AS removed_spans")
 
 
 def total_length(spans: Column) -> Column:

@@ -36,7 +36,7 @@ from wikiops.llm.arrays import (
     run_edges,
     to_numpy,
 )
-from wikiops.llm.spans import bytes_outside, merged_per_document, text_outside
+from wikiops.llm.spans import bytes_outside, merged, text_outside
 from wikiops.llm.suffix_array import shares_prefix_with_previous, suffix_array
 from wikiops.llm.tables import (
     KEY_TYPE,
@@ -119,7 +119,7 @@ def _repeated_spans(docs: DataFrame, width: int, block_bytes: int) -> DataFrame:
     in_several_blocks = reported.groupBy("digest").count().where("count > 1").select("digest")
     alone_in_block = reported.where(F.isnotnull("doc"))
     across = alone_in_block.join(skew_ready(in_several_blocks), "digest", "left_semi")
-    spans = save_step(merged_per_document(found.rows.where(F.isnull("digest")).unionByName(across)))
+    spans = save_step(merged(found.rows.where(F.isnull("digest")).unionByName(across), "doc"))
     found.discard()
     return spans.rows
 
