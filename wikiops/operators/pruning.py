@@ -34,13 +34,23 @@ def sieve(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
     blocked Bloom filter, whose size is bounded by construction, and that is broadcast to the scan.
     A key picks one row of the filter and one bit in each of its words.
     """
+    return rows.join(*_bloom_lookup(rows, key, wanted), "left_semi")
+
+
+def split_by_sieve(rows: DataFrame, key: str, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Return the rows that `sieve` keeps, and the others, whose key is certainly not `wanted`."""
+    lookup = _bloom_lookup(rows, key, wanted)
+    return rows.join(*lookup, "left_semi"), rows.join(*lookup, "left_anti")
+
+
+def _bloom_lookup(rows: DataFrame, key: str, wanted: DataFrame) -> tuple[DataFrame, Column]:
     hashed = f"xxhash64(CAST(`{key}` AS {rows.schema[key].dataType.simpleString()}))"
     address = f"shiftrightunsigned({hashed}, {64 - SIEVE_ADDRESS_BITS})"
     bits = [f"shiftleft(1L, int(shiftright({hashed}, {6 * n}) & 63))" for n in range(SIEVE_WORDS)]
     words = [F.expr(f"bit_or({bit}) AS _word{n}") for n, bit in enumerate(bits)]
     bloom = wanted.toDF(key).groupBy(F.expr(f"{address} AS _address")).agg(*words)
     passes = [f"{address} = _address", *(f"_word{n} & {bit} != 0" for n, bit in enumerate(bits))]
-    return rows.join(F.broadcast(bloom), F.expr(" AND ".join(passes)), "left_semi")
+    return F.broadcast(bloom), F.expr(" AND ".join(passes))
 
 
 def within_range(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
