@@ -14,7 +14,7 @@ from wikiops.llm.jobs import RANKS_FILE, tokenizer_path
 from wikiops.llm.near_duplicates import drop_near_duplicates
 from wikiops.llm.quality_rules import clean_documents
 from wikiops.llm.suffix_dedup import remove_repeats
-from wikiops.llm.tables import read_table, save_step
+from wikiops.llm.tables import read_table, save_step, text_bytes
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,10 +38,14 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return ``doc_id``, ``n_tokens`` and ``token_ids`` of each document."""
-    encoded = BytePairTokenizer(spark, tokenizer_path(RANKS_FILE)).encode(docs)
-    n_tokens = F.size("token_ids").cast("bigint").alias("n_tokens")
-    return encoded.select("doc_id", n_tokens, "token_ids")
+    """Return ``doc_id``, ``n_tokens``, ``token_ids`` and whether these ``decode_to_text``."""
+    tokenizer = BytePairTokenizer(spark, tokenizer_path(RANKS_FILE))
+    return tokenizer.encode(docs, ("token_ids", "decoded")).select(
+        "doc_id",
+        F.size("token_ids").cast("bigint").alias("n_tokens"),
+        "token_ids",
+        (F.col("decoded") == text_bytes()).alias("decode_to_text"),
+    )
 
 
 STAGES = [

@@ -23,7 +23,7 @@ def test_the_decisions_of_every_stage_reach_the_tokens(spark, tokenizers, tmp_pa
     ranks = read_ranks(tokenizers / "byte_bpe_50k.tiktoken")
     library = tiktoken.Encoding("test", pat_str=".", mergeable_ranks=ranks, special_tokens={})
 
-    encoded = by_id(corpus_pipeline.run(spark, str(tmp_path)), "token_ids")
+    encoded = by_id(corpus_pipeline.run(spark, str(tmp_path)).where("decode_to_text"), "token_ids")
     assert {doc_id: library.decode(ids) for doc_id, ids in encoded.items()} == {
         1: texts[1],
         2: prose(100, "page"),

@@ -57,7 +57,7 @@ def test_ids_are_those_of_the_library_with_a_cold_and_a_warm_cache(tokenizers, n
     ranks, texts = read_ranks(tokenizers / name), tricky_texts()
     vocabulary, expected = Vocabulary(ranks), library_encoding(ranks).encode_ordinary_batch(texts)
     for _ in range(2):
-        ids = vocabulary.encode(pa.array(texts)).field("token_ids")
+        ids = vocabulary.encode(pa.array(texts))
         assert ids.to_pylist() == expected
         assert vocabulary.decode(ids).to_pylist() == [text.encode() for text in texts]
 

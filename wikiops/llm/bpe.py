@@ -6,6 +6,7 @@ corpus, is broadcast, and each worker keeps a bounded cache of the pieces that i
 
 import heapq
 from base64 import b64decode
+from collections.abc import Sequence
 from functools import cached_property
 from pathlib import Path
 
@@ -28,6 +29,13 @@ from wikiops.llm.pretokenizer import split_pieces
 from wikiops.llm.tables import with_results
 from wikiops.llm.workers import PORTION_BYTES, apply_to_column
 
+OUTPUTS = {
+    "token_ids": "array<int>",
+    "token_offsets": "array<int>",
+    "packed_ids": "binary",
+    "decoded": "binary",
+}
+
 # Pieces of up to this many bytes are merged side by side in a matrix, longer ones with a heap.
 MATRIX_WIDTH = 48
 
@@ -51,17 +59,22 @@ class BytePairTokenizer:
         self._spark = spark
         self._vocabulary = spark.sparkContext.broadcast(Vocabulary(read_ranks(path)))
 
-    def encode(self, docs: DataFrame) -> DataFrame:
-        """Add ``token_ids``, and in ``token_offsets`` the byte of the text at which each starts.
+    def encode(
+        self, docs: DataFrame, outputs: Sequence[str] = ("token_ids", "token_offsets")
+    ) -> DataFrame:
+        """Add the columns among `OUTPUTS` that `outputs` names, all in one pass over the texts.
+
+        ``token_offsets`` has the byte of the text at which each of the ``token_ids`` starts, so any
+        run of ids decodes to a known slice. ``packed_ids`` are the ids as little-endian 32-bit
+        integers, the layout of most token files. ``decoded`` is what `decode` makes of them, for
+        checking a corpus before it is trained on.
 
-        Any run of ids thus decodes to a known slice of the text. A null or empty text has no
-        tokens, and no text is truncated. Each row is encoded alone, so repeated rows get the same
-        ids. Columns that have one of the two names are replaced.
+        A null or empty text has no tokens, and no text is truncated. Each row is encoded alone, so
+        repeated rows get the same ids. Columns that have the name of an output are replaced.
         """
-        vocabulary = self._vocabulary
-        fields = "token_ids array<int>, token_offsets array<int>"
+        vocabulary, fields = self._vocabulary, ", ".join(f"{n} {OUTPUTS[n]}" for n in outputs)
         return with_results(
-            docs, lambda texts: vocabulary.value.encode(texts), fields, 2 * PORTION_BYTES
+            docs, lambda texts: vocabulary.value.outputs(texts, outputs), fields, 2 * PORTION_BYTES
         )
 
     def decode(self, ids: Column) -> Column:
@@ -72,15 +85,8 @@ class BytePairTokenizer:
         )
 
 
-def packed_ids(spark: SparkSession, ids: Column) -> Column:
-    """A list of token `ids` as little-endian 32-bit integers, the layout of most token files."""
-    return apply_to_column(spark, _pack, ids, "binary")
-
-
-def _pack(ids: pa.ListArray) -> pa.Array:
-    data = to_numpy(ids.flatten()).astype(_ID).view(np.uint8)
-    counts = to_numpy(pc.list_value_length(ids).fill_null(0))
-    return from_bytes(data, _ID.itemsize * offsets_of(counts))
+def _packed(ids: pa.ListArray) -> pa.Array:
+    return from_bytes(to_numpy(ids.values).view(np.uint8), _ID.itemsize * to_numpy(ids.offsets))
 
 
 class Vocabulary:
@@ -90,17 +96,22 @@ class Vocabulary:
         self._ranks = ranks
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], _ID)
 
-    def encode(self, texts: pa.Array) -> pa.Array:
-        """Return structs of the ``token_ids`` and ``token_offsets`` of `texts`."""
+    def outputs(self, texts: pa.Array, names: Sequence[str]) -> pa.Array:
+        """Return structs of the `OUTPUTS` with these `names`."""
+        ids = self.encode(texts)
+        makers = {
+            "token_ids": lambda ids: ids,
+            "token_offsets": self._offsets,
+            "packed_ids": _packed,
+            "decoded": self.decode,
+        }
+        return records(**{name: makers[name](ids) for name in names})
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """Return the list of ids of each text."""
         pieces, first_pieces = split_pieces(texts)
         packed, piece_offsets = flat_bytes(self._cache(pieces))
-        ids, first_ids = packed.view(_ID), piece_offsets[first_pieces] // _ID.itemsize
-        starts = offsets_of(self._token_lengths.take(ids))
-        within_text = starts[:-1] - np.repeat(starts[first_ids[:-1]], np.diff(first_ids))
-        return records(
-            token_ids=lists(ids, first_ids),
-            token_offsets=lists(within_text.astype(np.int32), first_ids),
-        )
+        return lists(packed.view(_ID), piece_offsets[first_pieces] // _ID.itemsize)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """Return the bytes of each list of `ids`."""
@@ -109,6 +120,12 @@ class Vocabulary:
         offsets = offsets_of(to_numpy(pc.list_value_length(ids).fill_null(0)))
         return pc.if_else(ids.is_valid(), pc.binary_join(lists(tokens, offsets), b""), None)
 
+    def _offsets(self, ids: pa.ListArray) -> pa.ListArray:
+        first_ids = to_numpy(ids.offsets)
+        starts = offsets_of(self._token_lengths.take(to_numpy(ids.values)))
+        within_text = starts[:-1] - np.repeat(starts[first_ids[:-1]], np.diff(first_ids))
+        return lists(within_text.astype(np.int32), first_ids)
+
     @cached_property
     def _tokens(self) -> pa.Array:
         """The bytes of each id, followed by a null."""

@@ -9,7 +9,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wikiops.llm.bpe import BytePairTokenizer, packed_ids
+from wikiops.llm.bpe import BytePairTokenizer
 from wikiops.llm.decontamination import flag_contaminated
 from wikiops.llm.line_dedup import MIN_PASSAGE_BYTES, deduplicate_units
 from wikiops.llm.near_duplicates import similarity_classes
@@ -61,12 +61,11 @@ def near_duplicate_classes(spark: SparkSession, source: str) -> DataFrame:
 def token_round_trips(spark: SparkSession, source: str, tokenizers: str | None = None) -> DataFrame:
     """Encode every document and decode it again, reporting digests of the ids and of the bytes."""
     tokenizer = BytePairTokenizer(spark, tokenizer_path(RANKS_FILE, tokenizers))
-    ids = F.col("token_ids")
-    return tokenizer.encode(_texts(spark, source)).select(
+    return tokenizer.encode(_texts(spark, source), ("packed_ids", "decoded")).selectExpr(
         "doc_id",
-        F.size(ids).cast("bigint").alias("n_tokens"),
-        F.sha2(packed_ids(spark, ids), 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode(ids), 256).alias("decoded_sha256"),
+        "length(packed_ids) DIV 4 AS n_tokens",
+        "sha2(packed_ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
     )
 
 

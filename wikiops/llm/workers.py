@@ -20,7 +20,7 @@ from wikiops.scratch import new_folder
 PORTION_BYTES = 2**20
 
 # Spark's own limit for an Arrow batch suits short rows. It is lowered unless the user has set it.
-BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 2**20
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 12 * 2**20
 
 _supplied_applications: set[str] = set()
 _supplying = Lock()
