@@ -54,8 +54,14 @@ def full_address(spark: SparkSession, path: str) -> str:
 
 
 def subfolders_holding(spark: SparkSession, folder: str, file_name: str) -> Iterator[str]:
-    """Yield the names of the subfolders that hold `file_name`, in descending order."""
-    system, pattern = locate(spark, f"{folder}/*/{file_name}")
-    matches = system.globStatus(pattern) or []
-    for index in reversed(range(len(matches))):
-        yield matches[index].getPath().getParent().getName()
+    """Yield the names of the subfolders that hold `file_name`, in descending order.
+
+    A subfolder is looked into only when its turn comes, so those behind the last one that the
+    caller takes cost no more than their entry in one listing.
+    """
+    system, pattern = locate(spark, f"{folder}/*")
+    entries = system.globStatus(pattern) or []
+    for index in reversed(range(len(entries))):
+        subfolder = entries[index].getPath()
+        if system.exists(subfolder.suffix(f"/{file_name}")):
+            yield subfolder.getName()
