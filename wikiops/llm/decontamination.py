@@ -71,8 +71,8 @@ def flag_contaminated(
     the benchmark is empty; items without text match nothing. Repeated rows get the same verdict.
     Columns that have one of these names are replaced.
     """
-    longest = "min(struct(-matched_tokens, item_id, matched_tokens, changed_slots)) AS leak"
-    notes = _leaks(docs, benchmark, matching).groupBy("doc").agg(F.expr(longest))
+    longest = "min((-matched_tokens AS lack, item_id, matched_tokens, changed_slots)) AS leak"
+    notes = save_step(_leaks(docs, benchmark, matching).groupBy("doc").agg(F.expr(longest))).rows
     named = ("leak.item_id", "leak.matched_tokens", "leak.changed_slots")
     noted = with_notes(docs, notes.select("doc", F.lit(True).alias("contaminated"), *named))
     return noted.fillna({"contaminated": False, "matched_tokens": 0, "changed_slots": 0})
@@ -82,9 +82,9 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
     """Return the documents that `flag_contaminated` finds clean."""
-    key = spare_name()
+    name = spare_name()
     leaking = save_step(_leaks(docs, benchmark, matching).select("doc").distinct()).rows
-    return docs.withColumn(key, document_key()).join(leaking.toDF(key), key, "left_anti").drop(key)
+    return with_notes(docs, leaking.withColumn(name, F.lit(True))).where(F.isnull(name)).drop(name)
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:

@@ -34,6 +34,7 @@ from wikiops.llm.tables import (
 )
 from wikiops.llm.workers import apply_to_column, apply_to_groups, group_edges
 from wikiops.operators.graph.components import connected_components
+from wikiops.operators.pruning import sieve
 from wikiops.operators.tuning import skew_ready, with_computed
 from wikiops.scratch import Saved
 
@@ -68,18 +69,16 @@ def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), block_nodes: int = BLOCK_NODES
 ) -> DataFrame:
     """Keep of each of the `similarity_classes` a single row, one with the smallest ``doc_id``."""
-    digest, leader = spare_name(), spare_name()
-    leaders = _linked_texts(docs, similarity, block_nodes).select("digest", "leader", "is_repeated")
-    keyed = docs.withColumn(digest, _digest())
-    noted = keyed.join(leaders.select("digest", F.struct("*")).toDF(digest, leader), digest, "left")
-    leads_once = (F.col(leader).leader == document_key()) & ~F.col(leader).is_repeated
-    kept = noted.where(F.isnull(leader) | leads_once).drop(digest, leader)
-
-    repeated = leaders.where("is_repeated").select(F.col("leader").alias(leader))
+    name, linked = spare_name(), _linked_texts(docs, similarity, block_nodes)
+    notes = linked.select("digest", F.struct("leader", "is_repeated").alias(name))
+    leads_once = (F.col(name).leader == document_key()) & ~F.col(name).is_repeated
+    kept = with_notes(docs, notes, key=_digest()).where(F.isnull(name) | leads_once).drop(name)
+
+    repeated = linked.where("is_repeated").select(F.col("leader").alias(name))
     if repeated.isEmpty():
         return kept
-    repeats = docs.withColumn(leader, document_key()).join(repeated, leader, "left_semi")
-    return kept.union(repeats.dropDuplicates([leader]).drop(leader))
+    repeats = docs.withColumn(name, document_key()).join(repeated, name, "left_semi")
+    return kept.union(skew_ready(repeats).dropDuplicates([name]).drop(name))
 
 
 def _digest() -> Column:
@@ -102,11 +101,13 @@ def _linked_texts(docs: DataFrame, similarity: Similarity, block_nodes: int) ->
             order=_TILE_ORDER,
         )
     )
-    texts = docs.select(document_key(), whole_text().alias("text")).dropDuplicates(["doc"])
     members = promising.rows.groupBy("node").agg(
         F.collect_list(F.struct(*_TILE, "is_second")).alias("tiles")
     )
-    with_texts = nodes.rows.join(members, "node").join(texts.hint("merge"), "doc")
+    wanted = save_step(nodes.rows.join(members, "node"))
+    sieved = sieve(docs.select(document_key(), "text"), "doc", wanted.rows.select("doc"))
+    texts = sieved.select("doc", whole_text().alias("text")).dropDuplicates(["doc"])
+    with_texts = wanted.rows.join(texts.hint("merge"), "doc")
     stars = save_step(
         apply_to_groups(
             with_texts.select(F.inline("tiles"), "node", "copies", "signature", "text"),
@@ -118,7 +119,7 @@ def _linked_texts(docs: DataFrame, similarity: Similarity, block_nodes: int) ->
         )
     )
     classes = save_step(_classes(nodes.rows, stars.rows))
-    for step in (nodes, promising, stars):
+    for step in (nodes, promising, wanted, stars):
         step.discard()
     return classes.rows
 

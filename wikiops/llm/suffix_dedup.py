@@ -48,6 +48,7 @@ from wikiops.llm.tables import (
     with_notes,
 )
 from wikiops.llm.workers import PORTION_BYTES, apply_to_column, apply_to_groups, group_edges
+from wikiops.operators.pruning import sieve
 from wikiops.operators.tuning import skew_ready, with_computed
 from wikiops.scratch import Saved
 
@@ -213,8 +214,9 @@ def _pieces(texts: DataFrame, routes: DataFrame, width: int) -> DataFrame:
         F.struct("text", "routes"),
         "array<struct<first bigint, home bigint, parts int, piece binary>>",
     )
+    routed = sieve(texts, "doc", routes.select("doc"))
     # Repeats of a row would all fall into the same block, so they travel as one.
-    once = texts.groupBy("doc").agg(F.first("text").alias("text"), F.count("*").alias("copies"))
+    once = routed.groupBy("doc").agg(F.first("text").alias("text"), F.count("*").alias("copies"))
     cut = once.join(routes, "doc").select("doc", "copies", F.inline(pieces))
     part = F.pmod(F.xxhash64("doc", "first"), "parts")
     return cut.withColumns({"part": part, "is_split": F.col("parts") > 1}).drop("parts")

@@ -8,12 +8,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wikiops.llm.workers import PORTION_BYTES, apply_to_column
-from wikiops.operators.tuning import skew_ready, with_computed
+from wikiops.operators.pruning import split_by_sieve
+from wikiops.operators.tuning import with_computed
 from wikiops.scratch import Saved
 
 KEY_TYPE = "struct<id: bigint, mark: bigint>"
 NO_ID = 2**63 - 1
 
+# With more keys than this, a sieve holds back too few rows to be worth a second scan.
+MAX_SIEVED_NOTES = 50_000_000
+
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -29,7 +33,8 @@ def document_key() -> Column:
     every scan and every repeated task computes the same.
     """
     identifier = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID))
-    return F.struct(identifier.alias("id"), F.xxhash64("text").alias("mark")).alias("doc")
+    # With the very type that a saved key is read back as, a join needs no cast and no new shuffle.
+    return F.struct(identifier, F.xxhash64("text")).cast(KEY_TYPE).alias("doc")
 
 
 def whole_text() -> Column:
@@ -62,13 +67,20 @@ def with_results(
 def with_notes(docs: DataFrame, notes: DataFrame, key: Column | None = None) -> DataFrame:
     """Add the further columns of `notes`, whose first holds the `key` or `document_key` of a row.
 
-    Rows without a note get nulls. A key that very many rows share is spread over several tasks.
+    Rows without a note get nulls. Nearly all of them are recognised at the scan, by a sieve of
+    fixed size, and so their texts aren't shuffled. `notes` is read repeatedly and should be saved.
     """
     key_name, name = spare_name(), spare_name()
     first, *further = notes.columns
     packed = notes.select(F.col(first).alias(key_name), F.struct(*further).alias(name))
     keyed = docs.withColumn(key_name, document_key() if key is None else key)
-    return _unpacked(keyed.join(skew_ready(packed), key_name, "left").drop(key_name), name)
+    if notes.count() > MAX_SIEVED_NOTES:
+        noted = keyed.join(packed, key_name, "left")
+    else:
+        likely, others = split_by_sieve(keyed, key_name, packed.select(key_name))
+        joined = likely.join(packed, key_name, "left").drop(key_name)
+        noted = joined.union(others.drop(key_name).withColumn(name, F.lit(None)))
+    return _unpacked(noted.drop(key_name), name)
 
 
 def _unpacked(rows: DataFrame, name: str) -> DataFrame:
