@@ -40,8 +40,8 @@ class Similarity:
     `bands` stretches of `band_width` values. Signatures are then compared `step` values at a time,
     and a pair is dropped once its chance of reaching the threshold is below `tolerance`.
 
-    With the defaults, a pair at exactly the threshold is missed about once in 40,000 times, and one
-    at 0.85 less than once in a million. A lower threshold needs narrower bands.
+    With the defaults, a pair at exactly the threshold is missed about once in 120,000 times, and
+    one at 0.85 once in 50 million. A lower threshold needs narrower bands.
     """
 
     shingle_words: int = 5
