@@ -54,7 +54,10 @@ from wikiops.scratch import Saved
 
 WINDOW_BYTES = 200
 MIN_WINDOW_BYTES = 12
+
+# A block holds at most about this much text, and this many occurrences of any one anchor.
 BLOCK_BYTES = 2**20
+BLOCK_OCCURRENCES = 128
 
 # The length of the sections that homes are named after, and the most windows in one piece.
 SECTION_BYTES = 8192
@@ -140,10 +143,12 @@ def _routes(texts: DataFrame, width: int, block_bytes: int) -> Saved:
             F.sum("occurrences").alias("occurrences"),
             F.expr(f"min(xxhash64(doc, first DIV {SECTION_BYTES})) AS home"),
             F.expr(f"sum(windows + {width - 1}) AS bytes"),
+            F.count("*").alias("runs"),
         )
         .where("occurrences > 1")
     )
-    parts = F.ceil(F.sum("bytes") / block_bytes).cast("int").alias("parts")
+    load = F.greatest(F.sum("bytes") / block_bytes, F.max("runs") / BLOCK_OCCURRENCES)
+    parts = F.ceil(load).cast("int").alias("parts")
     homes = shared.rows.join(shared.rows.groupBy("home").agg(parts), "home")
     route = F.struct("first", "windows", "home", "parts")
     routed = anchored.join(homes.select("anchor", "home", "parts"), "anchor")

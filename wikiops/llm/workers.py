@@ -43,13 +43,8 @@ def _write_package(spark: SparkSession) -> str:
         for module in package.rglob("*.py"):
             archive.write(module, module.relative_to(package.parent))
     path = f"{new_folder(spark, 'package')}.zip"
-    system, location = filesystem.locate(spark, path)
-    stream = system.create(location)
-    try:
-        stream.write(content.getvalue())
-    finally:
-        stream.close()
-    return system.makeQualified(location).toString()
+    filesystem.write_bytes(spark, path, content.getvalue())
+    return filesystem.full_address(spark, path)
 
 
 def apply_to_column(
@@ -97,7 +92,8 @@ def apply_to_groups(
 
     Unlike ``applyInArrow``, this costs no call per group, which matters as most groups are tiny.
     A call gets about `portion_bytes` of the column `sized_by`, or one larger group, so the caller
-    must choose a numeric `key` under which groups are bounded.
+    must choose a numeric `key` under which groups are bounded. They are dealt out by ranges, as
+    hashing would now and then give several of the largest to one task.
     """
     prepare_workers(rows.sparkSession)
 
@@ -108,7 +104,7 @@ def apply_to_groups(
             for portion in balanced_slices(sizes, portion_bytes):
                 yield work(batch[edges[portion.start] : edges[portion.stop]])
 
-    arranged = rows.repartition(*key).sortWithinPartitions(*key, *order)
+    arranged = rows.repartitionByRange(*key).sortWithinPartitions(*key, *order)
     return arranged.mapInArrow(in_portions, returns)
 
 
