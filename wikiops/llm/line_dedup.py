@@ -66,8 +66,8 @@ def deduplicate_units(
     splitters = [UNITS[unit].findall] + ([] if passage_bytes is None else [split_phrases])
     runs = merged(_repeats(docs, splitters, F.lit(0) if rank is None else rank), "doc", "level")
     needed = F.when(F.col("level") == 0, min_bytes).otherwise(passage_bytes)
-    spans = runs.select("doc", "level", F.inline("removed_spans"))
-    long_spans = spans.where(F.col("end") - F.col("start") >= needed)
+    long_enough = F.filter("removed_spans", lambda run: run.end - run.start >= needed)
+    long_spans = runs.select("doc", F.inline(long_enough))
     noted = with_notes(docs, save_step(merged(long_spans, "doc")).rows)
     removed = F.coalesce("removed_spans", F.array())
     rest = text_outside(docs.sparkSession, removed)

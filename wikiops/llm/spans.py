@@ -8,6 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wikiops.functions.expressions import let
 from wikiops.llm.arrays import covered, flat_bytes, from_bytes, owners_of, to_numpy
 from wikiops.llm.tables import text_bytes
 from wikiops.llm.workers import apply_to_column
@@ -19,13 +20,17 @@ def merged(spans: DataFrame, *key: str) -> DataFrame:
     These are in order, and spans that touch or overlap are joined. The key must include the
     document, whose length then bounds the group.
     """
-    gathered = spans.groupBy(*key).agg(F.expr("collect_set((start, end)) AS own"))
-    ordered = gathered.selectExpr(*key, "sort_array(own.start) AS a", "sort_array(own.end) AS z")
-    # There is a gap wherever as many spans have ended as have started.
-    starts = "filter(a, (at, i) -> i = 0 OR at > z[i - 1])"
-    ends = "filter(z, (at, i) -> i = size(z) - 1 OR at < a[i + 1])"
-    joined = f"zip_with({starts}, {ends}, (x, y) -> named_struct('start', x, 'end', y))"
-    return ordered.selectExpr(*key, f"{joined} AS removed_spans")
+
+    def joined(bounds: Column) -> Column:
+        # There is a gap wherever as many spans have ended as have started.
+        starts, ends = bounds["starts"], bounds["ends"]
+        firsts = F.filter(starts, lambda at, i: (i == 0) | (at > F.get(ends, i - 1)))
+        lasts = F.filter(ends, lambda at, i: (i == F.size(ends) - 1) | (at < F.get(starts, i + 1)))
+        return F.zip_with(firsts, lasts, lambda a, z: F.struct(a.alias("start"), z.alias("end")))
+
+    bounds = F.struct(*(F.sort_array(f"own.{side}").alias(f"{side}s") for side in ("start", "end")))
+    gathered = spans.groupBy(*key).agg(F.collect_set(F.struct("start", "end")).alias("own"))
+    return gathered.select(*key, let(bounds, joined).alias("removed_spans"))
 
 
 def total_length(spans: Column) -> Column:
