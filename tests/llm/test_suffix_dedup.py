@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import by_id, documents, prose
+from wikiops.llm import suffix_dedup
 from wikiops.llm.jobs import repeated_passages
 from wikiops.llm.suffix_array import shares_prefix_with_previous, suffix_array
 from wikiops.llm.suffix_dedup import find_repeats, remove_repeats
@@ -58,7 +59,9 @@ def test_the_sample_loses_what_counting_all_windows_removes(spark, sample, sampl
 
 
 @pytest.mark.parametrize(("width", "block_bytes"), [(200, 300), (13, 2**20), (24, 100)])
-def test_any_width_and_block_size_give_the_exact_spans(spark, width, block_bytes):
+def test_any_width_and_block_size_give_the_exact_spans(spark, monkeypatch, width, block_bytes):
+    monkeypatch.setattr(suffix_dedup, "PORTION_BYTES", 2 * block_bytes)
+    monkeypatch.setattr(suffix_dedup, "FAN_IN", 16)
     rng, passage = random.Random(width), prose(60, "passage")
     texts = [f"{prose(9, n)}{passage[n % 7 :]}{prose(9, -n)}" for n in range(1, 60)]
     texts += ["".join(rng.choices("ab\0", [20, 5, 1], k=rng.randint(0, 500))) for _ in range(60)]

@@ -9,8 +9,10 @@ way that keeps equal windows together, and each block gets a suffix array of its
 2. Every other anchor gets a *home*, named after one of the sections of text in which it occurs.
    The anchors of a passage tend to share their home, so the passage travels in one piece.
 3. A home that draws too much text is dealt into several blocks.
-4. The suffix array of each block shows its repeated windows. Blocks of one home then exchange a
-   128-bit digest for each distinct window, to find those that repeat only across blocks.
+4. The suffix array of each block shows its repeated windows.
+5. To find those that repeat only across the blocks of a home, each block sends a 128-bit digest
+   of its distinct windows, in a *parcel* for each bucket of digests. A bounded number of parcels
+   is merged at a time, until one is left of each bucket.
 
 No pairs are formed, so a passage that a third of all documents share costs no more than its bytes.
 """
@@ -34,6 +36,7 @@ from wikiops.llm.arrays import (
     ranges,
     records,
     run_edges,
+    sums,
     to_numpy,
 )
 from wikiops.llm.spans import bytes_outside, merged, text_outside
@@ -49,8 +52,8 @@ from wikiops.llm.tables import (
 )
 from wikiops.llm.workers import PORTION_BYTES, apply_to_column, apply_to_groups, group_edges
 from wikiops.operators.pruning import sieve
-from wikiops.operators.tuning import skew_ready, with_computed
-from wikiops.scratch import Saved
+from wikiops.operators.tuning import with_computed
+from wikiops.scratch import Saved, read_together
 
 WINDOW_BYTES = 200
 MIN_WINDOW_BYTES = 12
@@ -63,7 +66,16 @@ BLOCK_OCCURRENCES = 128
 SECTION_BYTES = 8192
 PIECE_WINDOWS = 2048
 
+# The most parcels of one bucket that a task merges.
+FAN_IN = 4096
+
 _BLOCK = ("home", "part")
+_PARCELS = ("home", "bucket", "part")
+_FINDINGS = (
+    f"span struct<doc {KEY_TYPE}, start bigint, end bigint>, "
+    "parcel struct<home bigint, part bigint, parts int, bucket bigint, "
+    f"windows array<struct<digest binary, doc {KEY_TYPE}, start bigint>>>"
+)
 _GRAM_BYTES = 8
 _CHUNK_WINDOWS = 2**15
 
@@ -108,23 +120,20 @@ def _repeated_spans(docs: DataFrame, width: int, block_bytes: int) -> DataFrame:
         raise ValueError(f"Repeats must have at least {MIN_WINDOW_BYTES} bytes")
     texts = docs.select(document_key(), text_bytes().alias("text"))
     routes = _routes(texts, width, block_bytes)
-    found = save_step(
-        apply_to_groups(
-            _pieces(texts, routes.rows, width),
-            _BLOCK,
-            partial(_search_blocks, width=width),
-            f"doc {KEY_TYPE}, start bigint, end bigint, digest binary",
-            sized_by="piece",
-            portion_bytes=PORTION_BYTES // 2,
-        )
-    )
-    routes.discard()
-    reported = found.rows.where(F.isnotnull("digest"))
-    in_several_blocks = reported.groupBy("digest").count().where("count > 1").select("digest")
-    alone_in_block = reported.where(F.isnotnull("doc"))
-    across = alone_in_block.join(skew_ready(in_several_blocks), "digest", "left_semi")
-    spans = save_step(merged(found.rows.where(F.isnull("digest")).unionByName(across), "doc"))
-    found.discard()
+    pieces, search = _pieces(texts, routes.rows, width), partial(_search_blocks, width=width)
+    searched = apply_to_groups(pieces, _BLOCK, search, _FINDINGS, "piece", (), PORTION_BYTES // 2)
+    found = [save_step(searched, parcels=F.count("parcel"))]
+    while found[-1].measures["parcels"]:
+        parcels = found[-1].rows.where(F.isnotnull("parcel")).select("parcel.*")
+        fewer = {"part": f"part DIV {FAN_IN}", "parts": f"int(ceil(parts / {FAN_IN}))"}
+        grouped = parcels.withColumns({name: F.expr(sql) for name, sql in fewer.items()})
+        merge = partial(_merge_parcels, width=width)
+        compared = apply_to_groups(grouped, _PARCELS, merge, _FINDINGS, "windows")
+        found.append(save_step(compared, parcels=F.count("parcel")))
+    located = read_together(found).where(F.isnotnull("span")).select("span.*")
+    spans = save_step(merged(located, "doc"))
+    for step in (routes, *found):
+        step.discard()
     return spans.rows
 
 
@@ -223,8 +232,7 @@ def _pieces(texts: DataFrame, routes: DataFrame, width: int) -> DataFrame:
     # Repeats of a row would all fall into the same block, so they travel as one.
     once = routed.groupBy("doc").agg(F.first("text").alias("text"), F.count("*").alias("copies"))
     cut = once.join(routes, "doc").select("doc", "copies", F.inline(pieces))
-    part = F.pmod(F.xxhash64("doc", "first"), "parts")
-    return cut.withColumns({"part": part, "is_split": F.col("parts") > 1}).drop("parts")
+    return cut.withColumn("part", F.pmod(F.xxhash64("doc", "first"), "parts"))
 
 
 def _cut_pieces(routed: pa.StructArray, width: int) -> pa.Array:
@@ -251,11 +259,9 @@ def _cut_pieces(routed: pa.StructArray, width: int) -> pa.Array:
 
 
 def _search_blocks(rows: pa.RecordBatch, width: int) -> pa.RecordBatch:
-    """Return the repeated spans of some blocks, and the digests that they owe to other blocks.
-
-    A digest comes with the place of its window only if the window is alone in its block.
-    """
-    blocks = owners_of(np.diff(group_edges(rows, _BLOCK)))
+    """Return the repeated spans of some blocks, and the parcels that they owe to other blocks."""
+    edges = group_edges(rows, ["home"])
+    blocks = owners_of(np.diff(edges))
     contents = blocks * len(rows) + to_numpy(rows["piece"].dictionary_encode().indices)
     _, chosen, equal_to = np.unique(contents, return_index=True, return_inverse=True)
     is_copied = np.bincount(equal_to, to_numpy(rows["copies"])) > 1
@@ -275,23 +281,65 @@ def _search_blocks(rows: pa.RecordBatch, width: int) -> pa.RecordBatch:
     repeated = np.zeros(len(symbols), bool)
     repeated[windows] = (as_before | np.roll(as_before, -1)) & ~is_copied[pieces[windows]]
 
-    def findings(row: np.ndarray, start, length, digests=None, unplaced=None) -> pa.RecordBatch:
-        start = start + to_numpy(rows["first"])[row]
-        doc = rows["doc"].take(pa.array(row, mask=unplaced))
-        digest = pa.array(digests or [None] * len(row), pa.binary())
-        return pa.record_batch(dict(doc=doc, start=start, end=start + length, digest=digest))
-
+    piece_starts = to_numpy(rows["first"])
+    to_text_offset = piece_starts[chosen] - begins
     copied = np.flatnonzero(is_copied[equal_to])
+    whole = _spans(rows["doc"].take(copied), piece_starts[copied], lengths[equal_to[copied]])
     firsts, stops = np.flatnonzero(np.diff(repeated, prepend=False)).reshape(-1, 2).T
-    owed = windows[~as_before & to_numpy(rows["is_split"])[chosen][pieces[windows]]]
-    raw = separated.astype(np.uint8).tobytes()
+    docs, starts = rows["doc"].take(chosen[pieces[firsts]]), firsts + to_text_offset[pieces[firsts]]
+    spans = pa.concat_arrays([whole, _spans(docs, starts, stops - firsts + width - 1)])
+
+    parts = to_numpy(rows["parts"])[chosen]
+    owed = windows[~as_before & (parts > 1)[pieces[windows]]]
+    raw, own = separated.astype(np.uint8).tobytes(), pieces[owed]
     digests = [xxh3_128_digest(raw[start : start + width]) for start in owed.tolist()]
-    settled = repeated[owed] | is_copied[pieces[owed]]
-    within = firsts - begins[pieces[firsts]]
-    return pa.concat_batches(
-        [
-            findings(copied, 0, lengths[equal_to[copied]]),
-            findings(chosen[pieces[firsts]], within, stops - firsts + width - 1),
-            findings(chosen[pieces[owed]], owed - begins[pieces[owed]], width, digests, settled),
-        ]
+    reports = records(
+        digest=pa.array(digests, pa.binary()),
+        doc=rows["doc"].take(pa.array(chosen[own], mask=repeated[owed] | is_copied[own])),
+        start=owed + to_text_offset[own],
     )
+    buckets = np.frombuffer(b"".join(digests), np.int64)[::2] % parts[own]
+    return _findings(spans, _parcels(rows, edges[blocks[chosen[own]]], buckets, reports))
+
+
+def _merge_parcels(rows: pa.RecordBatch, width: int) -> pa.RecordBatch:
+    """Return the windows that several parcels hold, and a merged parcel if others remain."""
+    edges, windows = group_edges(rows, _PARCELS), rows["windows"]
+    senders = np.repeat(edges[:-1], sums(to_numpy(pc.list_value_length(windows)), edges))
+    digests, docs, starts = windows.flatten().flatten()
+    codes = senders * len(digests) + to_numpy(digests.dictionary_encode().indices)
+    _, firsts, equal_to = np.unique(codes, return_index=True, return_inverse=True)
+    repeated = (np.bincount(equal_to) > 1)[equal_to]
+
+    news = repeated & to_numpy(docs.is_valid())
+    spans = _spans(docs.filter(news), to_numpy(starts)[news], width)
+    owed = firsts[to_numpy(rows["parts"])[senders[firsts]] > 1]
+    places = docs.take(pa.array(owed, mask=repeated[owed]))
+    reports = records(digest=digests.take(owed), doc=places, start=starts.take(owed))
+    buckets = to_numpy(rows["bucket"])[senders[owed]]
+    return _findings(spans, _parcels(rows, senders[owed], buckets, reports))
+
+
+def _spans(docs: pa.Array, starts: np.ndarray, lengths: np.ndarray | int) -> pa.Array:
+    return records(doc=docs, start=starts, end=starts + lengths)
+
+
+def _parcels(
+    rows: pa.RecordBatch, senders: np.ndarray, buckets: np.ndarray, windows: pa.Array
+) -> pa.Array:
+    """Pack `windows` by bucket and by the row that names their block.
+
+    A window has its ``doc`` only as long as it isn't known to repeat.
+    """
+    order = np.lexsort([buckets, senders])
+    edges = run_edges(senders[order], buckets[order])
+    heads = order[edges[:-1]]
+    block = {name: rows[name].take(senders[heads]) for name in ("home", "part", "parts")}
+    return records(**block, bucket=buckets[heads], windows=lists(windows.take(order), edges))
+
+
+def _findings(spans: pa.Array, parcels: pa.Array) -> pa.RecordBatch:
+    """Return rows that have either a ``span`` or a ``parcel``."""
+    span = pa.concat_arrays([spans, pa.nulls(len(parcels), spans.type)])
+    parcel = pa.concat_arrays([pa.nulls(len(spans), parcels.type), parcels])
+    return pa.record_batch({"span": span, "parcel": parcel})

@@ -57,7 +57,7 @@ def apply_to_column(
     """Return the column, of the SQL type `returns`, that `work` makes of `column`.
 
     `work` gets about `portion_bytes` at a time, or one longer value. The values are strings, bytes,
-    lists of 4-byte numbers, or structs that start with one of these.
+    lists, whose items count as 4 bytes, or structs that start with one of these.
     """
     prepare_workers(spark)
 
