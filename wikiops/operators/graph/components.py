@@ -24,18 +24,21 @@ def _with_sizes(labelled: DataFrame) -> DataFrame:
     return members.join(skew_ready(ranked), "label").drop("label")
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, steps_by_id: int = 0) -> DataFrame:
     """Return (``node``, ``component``, ``size``, ``largest``) for the single column of `nodes`.
 
     Direction is ignored. A component is named after its smallest node, which also decides a tie for
     being the largest. Each step merges every node into the leader of its leading neighbour, which
     shrinks the graph by a constant factor (randomised contraction; Bögeholz, Brand and Todor,
     "In-database connected component analysis", 2020).
+
+    In the first `steps_by_id` the smallest id leads instead. That collapses at once a star around
+    its smallest node, which by hash takes a step for each halving.
     """
     graph = Saved(edges.select("src", "dst").where("src != dst"))
     merges = []
     while graph.count:
-        leaders = materialize(_leaders(graph.rows, step=len(merges)))
+        leaders = materialize(_leaders(graph.rows, step=len(merges) - steps_by_id))
         merges.append(leaders)
         previous, graph = graph, Saved(_contracted(graph.rows, leaders))
         previous.discard()
@@ -45,7 +48,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 def _leaders(edges: DataFrame, step: int) -> DataFrame:
     def priority(node: str) -> Column:
-        return F.xxhash64(node, F.lit(step))
+        return F.col(node) if step < 0 else F.xxhash64(node, F.lit(step))
 
     preferred = F.when(priority("src") < priority("dst"), F.col("src")).otherwise(F.col("dst"))
     offers = edges.select(F.explode(F.array("src", "dst")).alias("node"), preferred.alias("label"))
