@@ -3,14 +3,15 @@
 The tree is grown level by level. Each node is split along the dimension in which it is widest, at
 the weighted median that gives either side its share of the bytes. That median is found exactly, by
 histograms that close in on it, so growing the tree moves counts and never rows. All that is
-collected or broadcast is one row per node, and there are fewer nodes than `MAX_SHARDS`.
+collected or broadcast is a few rows per node, and there are fewer nodes than `MAX_SHARDS`.
 """
 
 from collections.abc import Sequence
 from math import ceil
 
+import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
 
@@ -26,7 +27,9 @@ MAX_GROUP_SHARE = 0.05
 
 # A point is sorted by a coordinate and then by a tie-break, packed into one number.
 _COORDINATE_BITS, _TIE_BITS = 20, 42
-_HISTOGRAM_CELLS = 4096
+
+# The nodes of a level share this many histogram cells, but each gets at least the second number.
+_CELLS, _MIN_CELLS_PER_NODE = 2**15, 8
 
 
 def assign_shards(
@@ -69,8 +72,9 @@ def assign_shards(
         raise ValueError(f"There must be 1 to {MAX_SHARDS} shards, not {shards}")
 
     scaled = numbered.withColumn("place", F.array(*map(_scaled, axes, lows, highs)))
-    saved = save_step(_with_groups_as_points(scaled, MAX_GROUP_SHARE * total / shards))
-    points = saved.rows.withColumns({"shard": F.lit(0), "leaves": F.lit(shards)})
+    grouped = _with_groups_as_points(scaled, MAX_GROUP_SHARE * total / shards)
+    saved = save_step(grouped.withColumns({"shard": F.lit(0), "leaves": F.lit(shards)}))
+    points = saved.rows
     for _ in range((shards - 1).bit_length() if saved.count else 0):
         points = _split(points, axes)
 
@@ -157,13 +161,12 @@ def _split(points: DataFrame, axes: range) -> DataFrame:
         )
         .toArrow()
     )
-    spark = points.sparkSession
     while pc.any(pc.less(nodes["low"], nodes["high"])).as_py():
-        nodes = _narrowed(points, spark.createDataFrame(nodes)).toArrow()
+        nodes = _narrowed(points, nodes)
 
     # The median point goes to the side that holds most of it, but leaves no first side empty.
     goes_first = "below = 0 OR wanted - below >= inside / 2"
-    cuts = spark.createDataFrame(nodes).selectExpr(
+    cuts = points.sparkSession.createDataFrame(nodes).selectExpr(
         "shard", "axis", f"if({goes_first}, low, low - 1) AS cut"
     )
     side = f"CASE WHEN {_KEY} > cut THEN 1 WHEN cut IS NOT NULL THEN 0 END"
@@ -174,17 +177,18 @@ def _split(points: DataFrame, axes: range) -> DataFrame:
     )
 
 
-def _narrowed(points: DataFrame, nodes: DataFrame) -> DataFrame:
+def _narrowed(points: DataFrame, nodes: pa.Table) -> pa.Table:
     """Shrink each node's range of keys to the cell of a histogram in which its median lies."""
-    cells = (
-        points.join(F.broadcast(nodes), "shard")
+    cells_per_node = max(_CELLS // len(nodes), _MIN_CELLS_PER_NODE)
+    histogram = (
+        points.join(F.broadcast(points.sparkSession.createDataFrame(nodes)), "shard")
         .withColumn("key", F.expr(_KEY))
         .where("key BETWEEN low AND high")
-        .withColumn("cell", F.expr(f"(key - low) DIV ((high - low) DIV {_HISTOGRAM_CELLS} + 1)"))
+        .withColumn("cell", F.expr(f"(key - low) DIV ((high - low) DIV {cells_per_node} + 1)"))
         .groupBy("shard", "axis", "wanted", "below", "cell")
         .agg(F.min("key").alias("low"), F.max("key").alias("high"), F.sum("weight").alias("inside"))
     )
-    through = F.col("below") + F.sum("inside").over(Window.partitionBy("shard").orderBy("cell"))
-    cell = F.expr("struct(low, high, axis, wanted, through - inside AS below, inside)")
-    reaching = cells.withColumn("through", through).where("through >= wanted")
-    return reaching.groupBy("shard").agg(F.min(cell).alias("first")).select("shard", "first.*")
+    cells = histogram.drop("cell").toArrow().to_pandas().sort_values(["shard", "low"])
+    cells["below"] += cells.groupby("shard")["inside"].cumsum() - cells["inside"]
+    medians = cells.query("below + inside >= wanted").drop_duplicates("shard")
+    return pa.Table.from_pandas(medians, preserve_index=False)
