@@ -256,7 +256,8 @@ def _classes(nodes: DataFrame, stars: DataFrame) -> DataFrame:
         "node", "digest", "doc", "is_repeated", n_links
     )
     linked = save_step(described.where("n_links > 0")).rows
-    components = connected_components(linked.select("node"), stars.select("src", "dst").distinct())
+    edges = stars.select("src", "dst").distinct()
+    components = connected_components(linked.select("node"), edges, steps_by_id=2)
     members = linked.join(components.select("node", "component"), "node")
     leaders = members.groupBy("component").agg(F.min("doc").alias("leader"))
     return members.join(skew_ready(leaders), "component").selectExpr(
