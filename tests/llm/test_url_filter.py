@@ -69,8 +69,8 @@ def test_the_model_judges_hosts_that_it_has_not_seen(spark):
         ]
         urls.append(f"https://{shapes[number % 6]}")
     labelled = pages(spark, urls).withColumn("blocked", F.expr("doc_id % 2 = 1"))
-    model = fit_url_model(labelled.where("doc_id < 900"))
-    judged = filter_urls(labelled.where("doc_id >= 900"), {}, model)
+    model = fit_url_model(labelled.where("doc_id % 5 > 0"))
+    judged = filter_urls(labelled.where("doc_id % 5 = 0"), {}, model)
     assert judged.selectExpr("avg(int(blocked = (verdict = 'block')))").first()[0] > 0.97
 
 
