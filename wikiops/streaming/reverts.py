@@ -9,7 +9,7 @@ from wikiops.functions.expressions import text_digest
 from wikiops.functions.times import period_start, shifted
 from wikiops.operators.feed import saves
 from wikiops.operators.lookups import shared_items
-from wikiops.operators.pruning import in_range, near_ids, sieve, within_range
+from wikiops.operators.pruning import in_range, sieve_ids, within_range
 from wikiops.operators.texts import revision_digests
 from wikiops.scratch import Saved
 from wikiops.sinks.output import Destination, Output
@@ -31,9 +31,9 @@ def stream_quick_reverts(
     """Pair each edit with the save that restores the text before it within one polling interval.
 
     A pair needs three saves, which may arrive in any order: the edit, its revert and the save
-    before it. So digests of the snapshot's texts are kept in ``known_texts`` and those of the
-    feed's in ``saves``. Appends each pair once to ``quick_reverts``. Returns ``edit_rc_id``,
-    ``revert_rc_id``, ``page_id``, ``restored_rev_id`` and ``reverted_at``.
+    before it. So digests of the feed's texts are kept in ``saves``, and a text of the snapshot is
+    hashed when an edit builds on it. Appends each pair once to ``quick_reverts``. Returns
+    ``edit_rc_id``, ``revert_rc_id``, ``page_id``, ``restored_rev_id`` and ``reverted_at``.
     """
     wiki = open_snapshot(spark, source)
     stream = (
@@ -51,15 +51,12 @@ def stream_quick_reverts(
     )
     out = Output(spark, output)
     log, pairs = out.table("saves", stream.schema), out.table("quick_reverts", PAIRS)
-    known_texts = out.table("known_texts")
-    if not known_texts.exists():
-        known_texts.replace(revision_digests(wiki.revision))
 
     def merge(batch: DataFrame) -> None:
         log.append_events(batch)
         logged = log.read()
         edits = Saved(_edits_affected_by(batch, logged))
-        before = Saved(_texts_before(edits.rows, logged, known_texts.read()))
+        before = Saved(_texts_before(edits.rows, logged, wiki.revision))
         found = _pair_with_reverts(edits.rows, before.rows, logged)
         pairs.append_new(found, ["edit_rc_id", "revert_rc_id"], edits.rows.select("rc_id"))
         edits.discard()
@@ -76,11 +73,12 @@ def _edits_affected_by(batch: DataFrame, logged: DataFrame) -> DataFrame:
     return logged.where("rev_id IS NOT NULL AND parent_id IS NOT NULL").where(nearby)
 
 
-def _texts_before(edits: DataFrame, logged: DataFrame, known_texts: DataFrame) -> DataFrame:
+def _texts_before(edits: DataFrame, logged: DataFrame, revision: DataFrame) -> DataFrame:
     """Return each (``rev_id``, ``digest``) that is known for the parent of one of `edits`."""
     parents = edits.select("parent_id")
-    texts = known_texts.union(logged.select("rev_id", "digest"))
-    return sieve(near_ids(texts, "rev_id", parents), "rev_id", parents).distinct()
+    in_history = revision_digests(sieve_ids(revision, "rev_id", parents))
+    in_feed = sieve_ids(logged, "rev_id", parents).select("rev_id", "digest")
+    return in_history.union(in_feed).distinct()
 
 
 def _slot(revision: str, intervals_later: int = 0) -> Column:
