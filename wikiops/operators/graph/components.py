@@ -129,19 +129,26 @@ def _leaders_both_ways(edges: DataFrame) -> DataFrame:
     first_offers = arcs.selectExpr(
         "downward", "stack(3, via, via, node, node, node, via) AS (node, label)"
     )
-    state = Saved(first_offers.groupBy("downward", "node").agg(leading), moved=F.count("*"))
+    first_labels = first_offers.groupBy("downward", "node").agg(leading)
+    moved = F.expr("count_if(label != before)")
+    state = Saved(first_labels.withColumn("before", F.col("node")), moved=moved)
     while state.measures["moved"]:
-        labels = state.rows.selectExpr("downward", "node AS via", "label")
+        # Neighbours have already heard the labels that didn't move.
+        labels, news = (
+            rows.selectExpr("downward", "node AS via", "label")
+            for rows in (state.rows.where("label != node"), state.rows.where("label != before"))
+        )
         # A node also hears from its current leader, which carries news along a path in log time.
-        shortcuts = state.rows.selectExpr("downward", "label AS via", "node")
-        heard = arcs.union(shortcuts).join(labels, ["downward", "via"]).drop("via")
+        shortcuts = labels.selectExpr("downward", "label AS via", "via AS node")
+        sender = ["downward", "via"]
+        heard = arcs.join(news, sender).union(shortcuts.join(labels, sender)).drop("via")
         own = state.rows.selectExpr("downward", "node", "label", "label AS before")
         updated = (
             own.unionByName(heard, allowMissingColumns=True)
             .groupBy("downward", "node")
             .agg(leading, F.expr("max(before) AS before"))
         )
-        previous, state = state, Saved(updated, moved=F.expr("count_if(label != before)"))
+        previous, state = state, Saved(updated, moved=moved)
         previous.discard()
     above, below = "max(if(downward, label, NULL))", "max(if(downward, NULL, label))"
     return state.rows.groupBy("node").agg(
