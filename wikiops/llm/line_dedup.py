@@ -5,7 +5,7 @@ lines or paragraphs, a text is also cut into *phrases*, which are hashed in the
 with long ones divided into equal numbers of words, counted from their end.
 
 Only a 128-bit digest and a place are shuffled for each unit. Its earliest occurrence is found by an
-aggregate, so a line that most documents share is reduced before the shuffle.
+aggregate, so a line that most documents share is reduced before the shuffle, and salted in joins.
 """
 
 import re
@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from wikiops.llm.arrays import lists, records
+from wikiops.llm.hot_keys import HotKeys
 from wikiops.llm.spans import merged, text_outside
 from wikiops.llm.tables import document_key, save_step, text_bytes, with_notes
 from wikiops.llm.workers import apply_to_column
-from wikiops.operators.tuning import skew_ready
 
 MIN_RUN_BYTES = 50
 MIN_PASSAGE_BYTES = 150
@@ -95,8 +95,10 @@ def _repeats(docs: DataFrame, splitters: Sequence[Splitter], rank: Column) -> Da
         "array<struct<digest binary, level tinyint, start bigint, end bigint>>",
     )
     units = docs.select(document_key(), rank.alias("rank"), F.inline(split))
-    recurring = save_step(units.groupBy("digest").count().where("count > 1").select("digest"))
-    occurrences = save_step(units.join(recurring.rows, "digest", "left_semi")).rows
+    recurring = save_step(units.groupBy("digest").count().where("count > 1"), total=F.sum("count"))
+    hot, spread = HotKeys(recurring.rows, recurring.measures["total"]), F.struct("doc", "start")
+    digests = recurring.rows.select("digest")
+    occurrences = save_step(hot.join(units, digests, spread, "left_semi")).rows
     recurring.discard()
 
     place = F.struct(F.isnull("rank").alias("is_unranked"), "rank", "doc", "start")
@@ -105,7 +107,7 @@ def _repeats(docs: DataFrame, splitters: Sequence[Splitter], rank: Column) -> Da
         .agg(F.min(place).alias("earliest"))
         .selectExpr("digest", "earliest.doc AS first_doc", "earliest.start AS first_start")
     )
-    placed = occurrences.join(skew_ready(firsts), "digest")
+    placed = hot.join(occurrences, firsts, spread, "inner")
     return placed.where("doc != first_doc OR start != first_start")
 
 
