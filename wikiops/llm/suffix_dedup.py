@@ -39,6 +39,7 @@ from wikiops.llm.arrays import (
     sums,
     to_numpy,
 )
+from wikiops.llm.hot_keys import HotKeys
 from wikiops.llm.spans import bytes_outside, merged, text_outside
 from wikiops.llm.suffix_array import shares_prefix_with_previous, suffix_array
 from wikiops.llm.tables import (
@@ -154,13 +155,15 @@ def _routes(texts: DataFrame, width: int, block_bytes: int) -> Saved:
             F.expr(f"sum(windows + {width - 1}) AS bytes"),
             F.count("*").alias("runs"),
         )
-        .where("occurrences > 1")
+        .where("occurrences > 1"),
+        total=F.sum("runs"),
     )
+    hot = HotKeys(shared.rows.select("anchor", "runs"), shared.measures["total"])
     load = F.greatest(F.sum("bytes") / block_bytes, F.max("runs") / BLOCK_OCCURRENCES)
     parts = F.ceil(load).cast("int").alias("parts")
     homes = shared.rows.join(shared.rows.groupBy("home").agg(parts), "home")
-    route = F.struct("first", "windows", "home", "parts")
-    routed = anchored.join(homes.select("anchor", "home", "parts"), "anchor")
+    route, spread = F.struct("first", "windows", "home", "parts"), F.struct("doc", "first")
+    routed = hot.join(anchored, homes.select("anchor", "home", "parts"), spread, "inner")
     routes = save_step(routed.groupBy("doc").agg(F.collect_set(route).alias("routes")))
     shared.discard()
     return routes
