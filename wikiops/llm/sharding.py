@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
 
+from wikiops.llm.hot_keys import HotKeys
 from wikiops.llm.tables import save_step
 from wikiops.operators.ordering import number_rows
-from wikiops.operators.tuning import skew_ready
 
 TARGET_BYTES = 2**30
 MAX_SHARDS = 1_000_000
@@ -119,14 +119,16 @@ def _scaled(axis: int, low: float | None, high: float | None) -> Column:
 
 def _with_groups_as_points(rows: DataFrame, max_weight: float) -> DataFrame:
     """Add the ``tie``. The rows of a light group share it and their place, so no cut parts them."""
-    light = (
+    groups = save_step(
         rows.groupBy("group")
         .agg(F.count("*").alias("n"), F.sum("weight").alias("all"), F.min("place").alias("common"))
-        .where((F.col("n") > 1) & (F.col("all") <= max_weight))
-        .select("group", "common")
+        .where(F.col("n") > 1),
+        total=F.sum("n"),
     )
+    hot = HotKeys(groups.rows.select("group", "n"), groups.measures["total"])
+    light = groups.rows.where(F.col("all") <= max_weight).select("group", "common")
     identity = F.when(F.isnull("common"), F.col("serial")).otherwise(F.col("group"))
-    return rows.join(skew_ready(light), "group", "left").select(
+    return hot.join(rows, light, F.col("serial"), "left").select(
         "row",
         "serial",
         "weight",
