@@ -1,37 +1,79 @@
+import math
+import random
 import re
-from itertools import groupby
+from itertools import accumulate, groupby
 
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import by_id, documents, prose
+from tests.llm.corpus import by_id, documents, prose, words
 from wikiops.llm.jobs import repeated_lines
-from wikiops.llm.line_dedup import deduplicate_units, normalize, split_phrases
-
-
-def plain_spans(texts: dict) -> dict:
-    """Go through the lines in order, remembering every one, and then through the phrases."""
+from wikiops.llm.line_dedup import deduplicate_units, normalize
+
+
+def repeated_windows(texts: dict, count: int, size: float):
+    """Yield id, start and end of each run of `count` words or `size` bytes that was seen before."""
+    seen = set()
+    for doc_id in sorted(texts):
+        text = texts[doc_id].encode()
+        found = [word for word in re.finditer(rb"\S+", text) if normalize(word[0])]
+        forms = [normalize(word[0]) + b" " for word in found]
+        starts = [word.start() for word in found] + [len(text)]
+        for first in range(len(forms)):
+            for length, window in enumerate(accumulate(forms[first : first + count]), 1):
+                if length == count or len(window) >= size:
+                    if window in seen:
+                        yield doc_id, starts[first], starts[first + length]
+                    seen.add(window)
+                    if len(window) - len(forms[first]) >= size:
+                        break
+
+
+def plain_spans(texts: dict, min_bytes: int = 50) -> dict:
+    """Go through the lines in order, remembering every one, and then through the windows."""
     marks = {doc_id: bytearray(len(text.encode())) for doc_id, text in texts.items()}
-    for split, needed in [(lambda text: text.splitlines(keepends=True), 50), (split_phrases, 150)]:
-        seen = set()
-        for doc_id in sorted(texts):
-            units, start, is_repeat = [], 0, False
-            for unit in split(texts[doc_id].encode()):
-                if normal := normalize(unit):
-                    is_repeat = normal in seen
-                    seen.add(normal)
-                units.append((is_repeat, len(unit)))
-            for repeats, run in groupby(units, lambda unit: unit[0]):
-                length = sum(size for _, size in run)
-                if repeats and length >= needed:
-                    marks[doc_id][start : start + length] = b"x" * length
-                start += length
+    seen = set()
+    for doc_id in sorted(texts):
+        units, start, is_repeat = [], 0, False
+        for unit in texts[doc_id].encode().splitlines(keepends=True):
+            if normal := normalize(unit):
+                is_repeat = normal in seen
+                seen.add(normal)
+            units.append((is_repeat, len(unit)))
+        for repeats, run in groupby(units, lambda unit: unit[0]):
+            length = sum(size for _, size in run)
+            if repeats and length >= min_bytes:
+                marks[doc_id][start : start + length] = b"x" * length
+            start += length
+    for doc_id, start, end in repeated_windows(texts, 50, 150):
+        marks[doc_id][start:end] = b"x" * (end - start)
     return {doc_id: [run.span() for run in re.finditer(b"x+", marks[doc_id])] for doc_id in texts}
 
 
-def test_phrases_end_with_lines_and_sentences_and_are_counted_from_their_end():
-    twelve_words = b"3 4 5 6 7 8 9 10 11 12 13 3.14! "
-    phrases = [b"\n", b"One. ", b"No end\n\n", b"1 2 ", twelve_words, b"Rest"]
-    assert split_phrases(b"".join(phrases)) == phrases
+def test_passages_that_start_and_end_inside_sentences_go_in_full(spark):
+    # The sources are made up for the test: prose, one-letter words and a stutter.
+    rng = random.Random(3)
+    sources = [words(300, "source"), rng.choices("abcdefgh", k=300), ["la", "di", "da"] * 100]
+    texts = [" ".join(source) + "." for source in sources]
+    for number in range(60):
+        first = rng.randrange(200)
+        passage = sources[number % 3][first : first + rng.randint(51, 70)]
+        before, after = words(number % 13, f"head {number}"), words(number % 14, f"tail {number}")
+        texts.append(" ".join(before + passage + after) + ".")
+    spans = by_id(deduplicate_units(documents(spark, texts)), "removed_spans")
+
+    repeats = list(repeated_windows(dict(enumerate(texts)), 51, math.inf))
+    assert {doc_id for doc_id, _, _ in repeats} >= set(range(3, 63))
+    for doc_id, start, end in repeats:
+        assert any(span.start <= start and end <= span.end for span in spans[doc_id])
+    assert spans == plain_spans(dict(enumerate(texts)))
+
+
+def test_the_best_ranked_document_keeps_a_passage_however_it_is_spelled(spark):
+    passage = words(51, "spelled")
+    respelled = ",\N{NO-BREAK SPACE}".join(passage).upper()
+    texts = [f"one {respelled} two", f"three {' - '.join(passage)} four"]
+    result = deduplicate_units(documents(spark, texts), rank=-F.col("doc_id"))
+    assert by_id(result, "clean_text") == {0: "one two", 1: texts[1]}
 
 
 def test_a_passage_in_the_middle_of_a_line_goes_unless_phrases_are_turned_off(spark):

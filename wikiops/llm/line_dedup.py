@@ -1,44 +1,41 @@
 """Removing the lines, paragraphs and passages that occur earlier in a corpus, by their digests.
 
 A passage that was pasted into the middle of a line leaves no line equal to another. So besides its
-lines or paragraphs, a text is also cut into *phrases*, which are hashed in the same way: sentences,
-with long ones divided into equal numbers of words, counted from their end.
+lines or paragraphs, the windows of words at every position of a text are compared too. Whole
+stretches of windows are hashed first, which settles the inside of a copy. Only different stretches
+with one anchor can share just some of their windows, and those are then compared window by window.
 
-Only a 128-bit digest and a place are shuffled for each unit. Its earliest occurrence is found by an
+Only hashes and a place are shuffled for each unit. Its earliest occurrence is found by an
 aggregate, so a line that most documents share is reduced before the shuffle, and salted in joins.
 """
 
 import re
-import string
-import unicodedata
-from collections.abc import Callable, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from wikiops.llm.arrays import lists, records
+from wikiops.llm.arrays import lists, owners_of, records, to_numpy
 from wikiops.llm.hot_keys import HotKeys
+from wikiops.llm.passages import normalize, stretches, windows
 from wikiops.llm.spans import merged, text_outside
 from wikiops.llm.tables import document_key, save_step, text_bytes, with_notes
 from wikiops.llm.workers import apply_to_column
+from wikiops.scratch import Saved
 
 MIN_RUN_BYTES = 50
 MIN_PASSAGE_BYTES = 150
-PHRASE_WORDS = 12
 
 # A unit includes the white space that ends it, which is removed with it.
 UNITS = {
     "line": re.compile(rb"[^\n]*+\n|[^\n]++"),
     "paragraph": re.compile(rb"(?s).+?(?:\n(?:[ \t\r]*+\n)++|\Z)"),
 }
-_PHRASE_BACKWARDS = re.compile(rb"\s*+\S*+(?:[^\S\n]++(?![.!?])\S++){0,%d}" % (PHRASE_WORDS - 1))
-_PUNCTUATION = string.punctuation.encode()
-
-Splitter = Callable[[bytes], list[bytes]]
+_HASHED = "digest binary, start bigint, end bigint"
 
 
 def deduplicate_units(
@@ -52,8 +49,9 @@ def deduplicate_units(
 
     Each ``"line"`` or ``"paragraph"`` stays only at its earliest occurrence, by `rank` with nulls
     last, then ``doc_id``, then offset. Short units recur by chance, so repeats go only where at
-    least `min_bytes` of them stand in a row. Repeated phrases go where `passage_bytes` of them do,
-    or never if that is None.
+    least `min_bytes` of them stand in a row. Unless `passage_bytes` is None, every run of words
+    that occurs earlier goes too, wherever it starts and ends, if it has 50 words or that many bytes
+    once it is normalised.
 
     Units are compared in NFKC without case, ASCII punctuation and differences in spacing. Those
     that are then blank are never repeats, and go with the unit before them.
@@ -63,71 +61,115 @@ def deduplicate_units(
     """
     if unit not in UNITS:
         raise ValueError(f"A unit is one of {', '.join(UNITS)}, not {unit}")
-    splitters = [UNITS[unit].findall] + ([] if passage_bytes is None else [split_phrases])
-    runs = merged(_repeats(docs, splitters, F.lit(0) if rank is None else rank), "doc", "level")
-    needed = F.when(F.col("level") == 0, min_bytes).otherwise(passage_bytes)
+    ranked = docs.select("doc_id", "text", (F.lit(0) if rank is None else rank).alias("rank"))
+    occurrences = _recurring_units(ranked, UNITS[unit], passage_bytes)
+    firsts = _firsts(occurrences.rows, "anchor", "level")
+    repeats = _later(occurrences.rows, firsts).select("doc", "start", "end", "level")
+    steps = [occurrences, firsts]
+    if passage_bytes is not None:
+        unsettled = _unsettled_windows(ranked, firsts.rows.where("level = 1"), passage_bytes)
+        first_windows = _firsts(unsettled.rows)
+        later_windows = _later(unsettled.rows, first_windows)
+        repeats = repeats.union(later_windows.select("doc", "start", "end", F.lit(1)))
+        steps += [unsettled, first_windows]
+
+    needed = F.when(F.col("level") == 0, min_bytes).otherwise(0)
     long_enough = F.filter("removed_spans", lambda run: run.end - run.start >= needed)
-    long_spans = runs.select("doc", F.inline(long_enough))
+    long_spans = merged(repeats, "doc", "level").select("doc", F.inline(long_enough))
     noted = with_notes(docs, save_step(merged(long_spans, "doc")).rows)
+    for step in steps:
+        step.discard()
     removed = F.coalesce("removed_spans", F.array())
     rest = text_outside(docs.sparkSession, removed)
     return noted.withColumns({"removed_spans": removed, "clean_text": rest})
 
 
-def split_phrases(text: bytes) -> list[bytes]:
-    """Cut a text at the ends of lines and sentences, and every `PHRASE_WORDS` back from there."""
-    return [phrase[::-1] for phrase in reversed(_PHRASE_BACKWARDS.findall(text[::-1])) if phrase]
-
-
-def normalize(unit: bytes) -> bytes:
-    """Return the form in which two units are compared."""
-    if not unit.isascii():
-        unit = unicodedata.normalize("NFKC", unit.decode(errors="replace")).casefold().encode()
-    return b" ".join(unit.lower().translate(None, _PUNCTUATION).split())
+def _recurring_units(docs: DataFrame, unit: re.Pattern, passage_bytes: int | None) -> Saved:
+    """Save the units, of ``level`` 0, and stretches, of level 1, whose ``anchor`` occurs twice."""
+    split = apply_to_column(
+        docs.sparkSession,
+        partial(_levels, unit=unit, passage_bytes=passage_bytes),
+        text_bytes(),
+        f"array<struct<anchor bigint, {_HASHED}, level tinyint>>",
+    )
+    return _sharing_an_anchor(docs.select(document_key(), "rank", F.inline(split)))
 
 
-def _repeats(docs: DataFrame, splitters: Sequence[Splitter], rank: Column) -> DataFrame:
-    """Return the ``doc``, ``level``, ``start`` and ``end`` of every unit that occurs earlier."""
+def _unsettled_windows(docs: DataFrame, distinct: DataFrame, passage_bytes: int) -> Saved:
+    """Save the windows of those `distinct` stretches that have their anchor in common."""
+    rivals = _sharing_an_anchor(distinct.select("anchor", "doc", "start", "end"))
+    own = F.collect_list(F.struct("start", "end")).alias("stretches")
+    notes = save_step(rivals.rows.groupBy("doc").agg(own))
     split = apply_to_column(
         docs.sparkSession,
-        partial(_units, splitters=splitters),
-        text_bytes(),
-        "array<struct<digest binary, level tinyint, start bigint, end bigint>>",
+        partial(windows, size=passage_bytes),
+        F.struct(text_bytes().alias("text"), "stretches"),
+        f"array<struct<{_HASHED}>>",
     )
-    units = docs.select(document_key(), rank.alias("rank"), F.inline(split))
-    recurring = save_step(units.groupBy("digest").count().where("count > 1"), total=F.sum("count"))
+    noted = with_notes(docs, notes.rows).where(F.isnotnull("stretches"))
+    found = save_step(noted.select(document_key(), "rank", F.inline(split)))
+    rivals.discard()
+    notes.discard()
+    return found
+
+
+def _sharing_an_anchor(units: DataFrame) -> Saved:
+    recurring = save_step(units.groupBy("anchor").count().where("count > 1"), total=F.sum("count"))
     hot, spread = HotKeys(recurring.rows, recurring.measures["total"]), F.struct("doc", "start")
-    digests = recurring.rows.select("digest")
-    occurrences = save_step(hot.join(units, digests, spread, "left_semi")).rows
+    sharing = save_step(hot.join(units, recurring.rows.select("anchor"), spread, "left_semi"))
     recurring.discard()
+    return sharing
 
-    place = F.struct(F.isnull("rank").alias("is_unranked"), "rank", "doc", "start")
+
+def _firsts(occurrences: DataFrame, *implied: str) -> Saved:
+    """Save each digest with its ``count``, its earliest place and the columns `implied` by it."""
+    place = F.struct(F.isnull("rank").alias("is_unranked"), "rank", "doc", "start", "end")
     firsts = (
-        occurrences.groupBy("digest")
-        .agg(F.min(place).alias("earliest"))
-        .selectExpr("digest", "earliest.doc AS first_doc", "earliest.start AS first_start")
+        occurrences.groupBy("digest", *implied)
+        .agg(F.count("*").alias("count"), F.min(place).alias("earliest"))
+        .select("digest", *implied, "count", "earliest.doc", "earliest.start", "earliest.end")
     )
-    placed = hot.join(occurrences, firsts, spread, "inner")
+    return save_step(firsts, total=F.sum("count"))
+
+
+def _later(occurrences: DataFrame, firsts: Saved) -> DataFrame:
+    """Return the `occurrences` that are not the earliest of their digest."""
+    repeated = firsts.rows.where("count > 1")
+    hot = HotKeys(repeated.select("digest", "count"), firsts.measures["total"])
+    places = repeated.selectExpr("digest", "doc AS first_doc", "start AS first_start")
+    placed = hot.join(occurrences, places, F.struct("doc", "start"), "inner")
     return placed.where("doc != first_doc OR start != first_start")
 
 
-def _units(texts: pa.Array, splitters: Sequence[Splitter]) -> pa.Array:
-    digests, levels, starts, ends, offsets = [], [], [], [], [0]
+def _levels(texts: pa.Array, unit: re.Pattern, passage_bytes: int | None) -> pa.Array:
+    levels = [_units(texts, unit)]
+    if passage_bytes is not None:
+        levels.append(stretches(texts, passage_bytes))
+    parts = [level.flatten() for level in levels]
+    anchor, digest, start, end = pa.concat_arrays(parts).flatten()
+    numbers = owners_of(np.array([len(part) for part in parts])).astype(np.int8)
+    units = records(anchor=anchor, digest=digest, start=start, end=end, level=numbers)
+    owners = np.concatenate([to_numpy(pc.list_parent_indices(level)) for level in levels])
+    order = np.argsort(owners, kind="stable")
+    return lists(units.take(order), np.searchsorted(owners[order], np.arange(len(texts) + 1)))
+
+
+def _units(texts: pa.Array, unit: re.Pattern) -> pa.Array:
+    """List the units of each text. The anchor of one is half of its digest."""
+    digests, starts, ends, offsets = [], [], [], [0]
     for text in texts.to_pylist():
-        for level, split in enumerate(splitters):
-            own_starts, at = [], 0
-            for unit in split(text):
-                if normal := normalize(unit):
-                    digests.append(xxh3_128_digest(normal, level))
-                    own_starts.append(at)
-                at += len(unit)
-            levels += [level] * len(own_starts)
-            starts += own_starts
-            ends += [*own_starts, at][1:]
+        own_starts, at = [], 0
+        for piece in unit.findall(text):
+            if normal := normalize(piece):
+                digests.append(xxh3_128_digest(normal))
+                own_starts.append(at)
+            at += len(piece)
+        starts += own_starts
+        ends += [*own_starts, at][1:]
         offsets.append(len(digests))
     units = records(
+        anchor=np.frombuffer(b"".join(digests), np.int64)[::2].copy(),
         digest=pa.array(digests, pa.binary()),
-        level=np.array(levels, np.int8),
         start=np.array(starts, np.int64),
         end=np.array(ends, np.int64),
     )
