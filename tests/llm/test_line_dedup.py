@@ -84,7 +84,15 @@ def test_a_passage_in_the_middle_of_a_line_goes_unless_phrases_are_turned_off(sp
 
 
 def test_the_sample_loses_the_lines_that_a_pass_in_order_finds(spark, sample, sample_texts):
-    assert by_id(repeated_lines(spark, sample), "removed_spans") == plain_spans(sample_texts)
+    expected = plain_spans(sample_texts, min_bytes=0)
+    assert by_id(repeated_lines(spark, sample), "removed_spans") == expected
+
+
+def test_the_job_removes_a_short_repeated_line_that_stands_alone(spark, tmp_path):
+    texts = ["One.\nAll rights reserved.", "Two.\nAll rights reserved.", "Three.\nOne.\nFour."]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    spans = by_id(repeated_lines(spark, tmp_path), "removed_spans")
+    assert spans == {0: [], 1: [(5, 25)], 2: [(7, 12)]}
 
 
 def test_offsets_refer_to_the_original_bytes_however_a_line_is_spelled(spark):

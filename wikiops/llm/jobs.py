@@ -130,10 +130,11 @@ def quality_scores(spark: SparkSession, source: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, source: str) -> DataFrame:
     """Report for every document the lines and passages that it loses to an earlier occurrence.
 
-    ``n_passages`` counts the spans that are too long to be a mere header or footer.
+    Every later occurrence of a line goes, however short it is. ``n_passages`` counts the spans that
+    are too long to be a mere header or footer.
     """
     passages = F.filter("removed_spans", lambda span: span.end - span.start >= MIN_PASSAGE_BYTES)
-    return deduplicate_units(_texts(spark, source)).select(
+    return deduplicate_units(_texts(spark, source), min_bytes=0).select(
         "doc_id",
         *_losses(),
         F.size(passages).cast("bigint").alias("n_passages"),
