@@ -28,12 +28,13 @@ from wikiops.llm.templates import (
     tokenize,
 )
 from wikiops.llm.workers import apply_to_column
+from wikiops.scratch import Saved
 
 # The filter has a 64-bit word per window of the benchmark, but at most 2**20 words, or 8 MB.
 MAX_FILTER_ADDRESS_BITS = 20
 
 _FILTER_SHIFTS = (20, 26, 32, 38)
-_WINDOWS = "array<struct<hash bigint, position int, length int, values array<bigint>>>"
+_WINDOWS = "array<struct<hash long, position int, length int, values array<long>, bare boolean>>"
 
 
 @dataclass(frozen=True)
@@ -42,8 +43,9 @@ class Matching:
 
     Its matching windows of `window` tokens must cover `min_tokens` of the item's tokens, or all of
     a shorter item. An item shorter than a window is one window. One with fewer than `shortest_item`
-    tokens cannot be told from ordinary text and never matches. A window is used as a template only
-    if at most half of its tokens are slots.
+    tokens cannot be told from ordinary text and never matches. Every window with a slot is used as
+    a template. Slots alone match by chance, so changed ones count only if their whole alignment has
+    half a window's worth of literal tokens.
     """
 
     window: int = 8
@@ -95,16 +97,17 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFra
         .distinct()
         .select("item_id", F.xxhash64("text").alias("item"), F.inline(item_windows)),
         widths=F.collect_set(F.size("values")),
+        bare=F.count_if("bare"),
     )
     widths = sorted(items.measures["widths"] or ())
     bits = spark.sparkContext.broadcast(_bit_filter(items.rows, items.count))
     doc_windows = _windows_column(spark, lambda tokens: _hits(tokens, widths, bits.value))
     hits = docs.select(document_key(), "doc_id", F.inline(doc_windows)).selectExpr(
-        "doc", "doc_id", "hash", "position AS doc_position", "values AS doc_values"
+        "doc", "doc_id", "hash", "bare", "position AS doc_position", "values AS doc_values"
     )
 
     token = "named_struct('at', position + i, 'was', value, 'now', doc_values[i])"
-    matches = hits.join(items.rows, "hash").selectExpr(
+    matches = _matching_windows(hits, items).selectExpr(
         "*", f"transform(values, (value, i) -> {token}) AS tokens", "length AS item_tokens"
     )
     pair = ("doc", "doc_id", "item", "item_id", "item_tokens")
@@ -112,7 +115,9 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFra
         F.expr(f"{_united('tokens')} AS tokens"),
         F.expr(f"{_united(f'if(exists(tokens, {_CHANGED}), NULL, tokens)')} AS verbatim"),
     )
-    accepted = f"if({_consistent('tokens')}, tokens, verbatim)"
+    literals = f"size(filter(tokens, t -> t.was & {KIND_BITS} = {LITERAL}))"
+    telling = f"2 * {literals} >= least({matching.window}, item_tokens)"
+    accepted = f"if({telling} AND {_consistent('tokens')}, tokens, verbatim)"
     return (
         alignments.groupBy(*pair)
         .agg(F.expr(f"{_united(accepted)} AS tokens"))
@@ -125,6 +130,22 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFra
     )
 
 
+def _matching_windows(hits: DataFrame, items: Saved) -> DataFrame:
+    """Pair the windows of documents with the equal windows of items.
+
+    A ``bare`` template has only slots, and would pair every list of numbers with every other. It
+    counts only in an alignment that has literals, so it is looked up at its place in those.
+    """
+    if not items.measures["bare"]:
+        return hits.join(items.rows, ["hash", "bare"])
+    hits = save_step(hits).rows
+    worded = save_step(hits.join(items.rows.where("NOT bare"), ["hash", "bare"])).rows
+    aligned = worded.selectExpr("doc", "item", "doc_position - position AS shift").distinct()
+    wanted = aligned.join(items.rows.where("bare"), "item")
+    placed = wanted.withColumn("doc_position", F.expr("position + shift")).drop("shift")
+    return worded.unionByName(placed.join(hits, ["doc", "doc_position", "hash", "bare"]))
+
+
 _CHANGED = f"t -> t.was | {KIND_BITS} != t.now | {KIND_BITS}"
 
 
@@ -176,25 +197,28 @@ def _windows(
     tokens: Tokens, widths: Sequence[int], wanted: Callable[[np.ndarray, int], np.ndarray]
 ) -> pa.Array:
     """List for each text its plain and template windows whose starts are `wanted`."""
-    slots_before, found = offsets_of(tokens.kinds != LITERAL), [np.zeros((4, 0), np.int64)]
+    slots_before, found = offsets_of(tokens.kinds != LITERAL), [np.zeros((5, 0), np.int64)]
     for width in widths:
         for form in (tokens.plain, tokens.template):
             hashes = window_hashes(form, width)
             starts = wanted(hashes, width)
             owners = np.searchsorted(tokens.offsets, starts, side="right") - 1
             usable = starts + width <= tokens.offsets[owners + 1]
+            bare = np.zeros(len(starts), bool)
             if form is tokens.template:
                 slots = slots_before.take(starts + width, mode="clip") - slots_before[starts]
-                usable &= (slots > 0) & (2 * slots <= width)
+                usable &= slots > 0
+                bare = slots == width
             columns = [owners, starts, np.full(len(starts), width), hashes[starts].view(np.int64)]
-            found.append(np.array(columns)[:, usable])
+            found.append(np.array([*columns, bare])[:, usable])
     table = np.hstack(found)
-    owners, starts, sizes, hashes = table[:, np.argsort(table[0], kind="stable")]
+    owners, starts, sizes, hashes, bare = table[:, np.argsort(table[0], kind="stable")]
     windows = records(
         hash=hashes,
         position=(starts - tokens.offsets[owners]).astype(np.int32),
         length=np.diff(tokens.offsets)[owners].astype(np.int32),
         values=lists(tokens.values(ranges(starts, sizes)), offsets_of(sizes)),
+        bare=bare.astype(bool),
     )
     return lists(windows, np.searchsorted(owners, np.arange(len(tokens.offsets))))
 
