@@ -74,6 +74,18 @@ def test_the_model_judges_hosts_that_it_has_not_seen(spark):
     assert judged.selectExpr("avg(int(blocked = (verdict = 'block')))").first()[0] > 0.97
 
 
+def test_a_rare_suffix_is_judged_by_its_own_labels(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    suffix = "CASE WHEN id < 30 THEN 'qx' WHEN id < 60 THEN 'qy' ELSE 'qz' END"
+    labelled = spark.range(40_000).selectExpr(
+        f"concat('https://site.', {suffix}) AS url", "id < 30 AS blocked"
+    )
+    model = fit_url_model(labelled, Boosting(trees=6, depth=1, learning_rate=1.0))
+    urls = [f"https://site.{suffix}" for suffix in ("qx", "qy", "qz", "qw")]
+    judged = filter_urls(pages(spark, urls), {}, model).select("doc_id", "verdict")
+    assert sorted(judged.collect()) == [(0, "block"), (1, "allow"), (2, "allow"), (3, "allow")]
+
+
 def test_the_job_judges_every_page_without_python(spark, sample):
     judged = url_verdicts(spark, sample)
     plan = judged._jdf.queryExecution().executedPlan().toString()

@@ -23,8 +23,8 @@ UNWANTED_HOST_WORDS = tuple(
     "ads adult bet bets casino escort payday pills poker porn spam viagra warez xxx".split()
 )
 
-# A suffix has statistics of its own if at least one in this many labelled URLs has it.
-MAX_SUFFIXES = 1000
+# The statistics of a suffix are broadcast if at least one in this many labelled URLs has it.
+MAX_BROADCAST_SUFFIXES = 1000
 
 
 def _count(text: str, characters: str) -> str:
@@ -85,10 +85,11 @@ def label_by_host_words(pages: DataFrame, words: Sequence[str] = UNWANTED_HOST_W
 
 @dataclass(frozen=True)
 class UrlModel:
-    """Boosted trees, and the statistics of at most `MAX_SUFFIXES` host suffixes that they use."""
+    """Boosted trees, and the statistics of the frequent host suffixes and of any others."""
 
     trees: BoostedTrees
-    suffixes: DataFrame
+    frequent_suffixes: DataFrame
+    rare_suffixes: DataFrame | None
     blocked_percent: int
 
 
@@ -99,21 +100,26 @@ def fit_url_model(labelled: DataFrame, boosting: Boosting = Boosting()) -> UrlMo
         percent=F.expr("int(coalesce(100 * avg(int(blocked)), 0))"),
     )
     percent = examples.measures["percent"]
+    is_frequent = f"urls * {MAX_BROADCAST_SUFFIXES} >= {examples.count}"
     # Twenty average URLs are added to each suffix, which keeps a rare one from looking extreme.
     suffixes = Saved(
         examples.rows.groupBy("suffix")
         .agg(F.count("*").alias("urls"), F.count_if("blocked").alias("blocked"))
-        .where(f"urls * {MAX_SUFFIXES} >= {examples.count}")
         .selectExpr(
             "suffix",
             f"100 * urls DIV {max(examples.count, 1)} AS suffix_share",
             f"(100 * blocked + 20 * {percent}) DIV (urls + 20) AS suffix_blocked",
-        )
-    ).rows
-    featured = _with_features(examples.rows, suffixes, percent)
+            f"{is_frequent} AS frequent",
+        ),
+        rare=F.count_if(~F.col("frequent")),
+    )
+    frequent, rare = suffixes.rows.where("frequent").drop("frequent"), None
+    if suffixes.measures["rare"]:
+        rare = suffixes.rows.where("NOT frequent").drop("frequent")
+    featured = _with_features(examples.rows, frequent, rare, percent)
     trees = fit_trees(featured, list(_FEATURES), F.col("blocked"), boosting)
     examples.discard()
-    return UrlModel(trees, suffixes, percent)
+    return UrlModel(trees, frequent, rare, percent)
 
 
 def filter_urls(
@@ -132,7 +138,8 @@ def filter_urls(
         raise ValueError(f"Rules map host/path to {ALLOW} or {BLOCK}, unlike {sorted(wrong)}")
     original = spare_name()
     parsed = pages.select(F.struct("*").alias(original), *_parts(F.col("url")))
-    scored = _with_features(parsed, model.suffixes, model.blocked_percent).withColumns(
+    suffixes = model.frequent_suffixes, model.rare_suffixes
+    scored = _with_features(parsed, *suffixes, model.blocked_percent).withColumns(
         {"rule": _longest_fitting(rules), "block_probability": model.trees.probability()}
     )
     by_rule = F.col("rule").isin([rule for rule in rules if rules[rule] == BLOCK])
@@ -152,8 +159,16 @@ def _parts(url: Column) -> list[Column]:
     ]
 
 
-def _with_features(parsed: DataFrame, suffixes: DataFrame, blocked_percent: int) -> DataFrame:
-    described = parsed.join(F.broadcast(suffixes), "suffix", "left")
+def _with_features(
+    parsed: DataFrame, frequent: DataFrame, rare: DataFrame | None, blocked_percent: int
+) -> DataFrame:
+    """URLs with a `frequent` suffix are never shuffled. One that no label had counts as average."""
+    described = parsed.join(F.broadcast(frequent), "suffix", "left")
+    if rare is not None:
+        others = parsed.join(F.broadcast(frequent), "suffix", "left_anti")
+        described = described.where(F.isnotnull("suffix_blocked")).unionByName(
+            others.join(rare, "suffix", "left")
+        )
     completed = described.fillna({"suffix_blocked": blocked_percent})
     return completed.withColumns({name: F.expr(sql) for name, sql in _FEATURES.items()})
 
