@@ -1,7 +1,8 @@
 """Each operator applied with production settings to a whole corpus, as a table of results.
 
 A `source` is a folder with the Parquet tables ``documents`` and, where needed, ``benchmark``,
-``labels`` and ``pages``. Texts and ids are reported by digest; call the operators to get them.
+``labels``, ``pages`` and ``embeddings``. Texts and ids are reported by digest; call the operators
+to get them.
 """
 
 import os
@@ -9,8 +10,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wikiops.llm.alignment import TokenAligner
 from wikiops.llm.bpe import BytePairTokenizer
 from wikiops.llm.decontamination import flag_contaminated
+from wikiops.llm.hard_negatives import mine_hard_negatives
 from wikiops.llm.line_dedup import MIN_PASSAGE_BYTES, deduplicate_units
 from wikiops.llm.near_duplicates import similarity_classes
 from wikiops.llm.quality_ranker import score_quality
@@ -20,12 +23,16 @@ from wikiops.llm.spans import total_length
 from wikiops.llm.suffix_dedup import find_repeats
 from wikiops.llm.tables import read_table, save_step, text_bytes
 from wikiops.llm.token_counts import count_tokens
+from wikiops.llm.toxicity import fit_toxicity, score_toxicity
 from wikiops.llm.url_filter import ALLOW, BLOCK, filter_urls, fit_url_model, label_by_host_words
 
 RANKS_FILE, TOKENIZER_FILE = "byte_bpe_50k.tiktoken", "byte_bpe_50k.json"
+PIECES_FILE = "piece_bpe_32k.model"
 TOKEN_LIMIT = 1024
 SHARDS, RECORD_OVERHEAD_BYTES = 24, 8
 FOLDS, QUALITY_CUTOFF = 5, 0.3
+TOXICITY_FOLDS, TOXICITY_HELD_OUT, TOXICITY_CUTOFF = 4, 2, 0.3
+ANCHOR_EVERY, MISLABELLED_EVERY, LABELS = 100, 7, 10
 URL_RULES = {
     "com/": ALLOW,
     "example.com/en/": BLOCK,
@@ -119,8 +126,7 @@ def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, source: str) -> DataFrame:
     """Score every document for quality, holding one fold of the labels out for evaluation."""
-    fold = F.crc32(F.col("doc_id").cast("string")) % FOLDS
-    held_out = F.coalesce(fold == 0, F.lit(False))
+    held_out = _in_fold(0, FOLDS)
     training = read_table(spark, source, "labels").where(~held_out)
     scored = score_quality(_texts(spark, source), training, cutoff=QUALITY_CUTOFF)
     predicted = (F.col("score") >= QUALITY_CUTOFF).cast("int").alias("predicted")
@@ -143,6 +149,45 @@ def repeated_lines(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def token_alignments(spark: SparkSession, source: str, tokenizers: str | None = None) -> DataFrame:
+    """Align every document's byte-level tokens with its sentence pieces, and weigh their links.
+
+    The groups are reported by the digest of their notation, which is empty without tokens.
+    """
+    files = (tokenizer_path(name, tokenizers) for name in (TOKENIZER_FILE, PIECES_FILE))
+    aligner, sizes = TokenAligner(spark, *files), ("n_a", "n_b", "n_groups")
+    aligned = aligner.align(_texts(spark, source), (*sizes, "notation", "packed_links"))
+    digest = "if(n_groups > 0, sha2(notation, 256), '') AS groups_sha256"
+    links = save_step(aligned.selectExpr("doc_id", *sizes, digest, "packed_links")).rows
+    weighed = aligner.with_link_statistics(links, aligner.link_counts(links))
+    return weighed.select("doc_id", *sizes, "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Score every document for toxicity, holding one fold of the labels out for evaluation."""
+    docs, held_out = _texts(spark, source), _in_fold(TOXICITY_HELD_OUT, TOXICITY_FOLDS)
+    model = fit_toxicity(docs, read_table(spark, source, "labels").where(~held_out))
+    predicted = (F.col("score") >= TOXICITY_CUTOFF).cast("int").alias("predicted")
+    scored = score_toxicity(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def hard_negative_triplets(spark: SparkSession, source: str) -> DataFrame:
+    """Mine hard negatives from all embeddings, for every hundredth as anchor.
+
+    Every seventh row is given the next label, so that the triplets include the label noise which a
+    model has to bear.
+    """
+    is_noisy, label = F.col("vec_id") % MISLABELLED_EVERY == 0, F.col("label").cast("bigint")
+    noisy = F.when(is_noisy, (label + 1) % LABELS).otherwise(label)
+    vectors = read_table(spark, source, "embeddings").withColumn("label", noisy)
+    return mine_hard_negatives(vectors, F.col("vec_id") % ANCHOR_EVERY == 0)
+
+
+def _in_fold(fold: int, folds: int) -> Column:
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(False))
+
+
 def _losses() -> list[Column]:
     spans = F.col("removed_spans")
     n_spans = F.size(spans).cast("bigint").alias("n_spans")

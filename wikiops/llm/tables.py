@@ -57,10 +57,12 @@ def with_results(
     work: Callable[[pa.Array], pa.Array],
     fields: str,
     portion_bytes: int = PORTION_BYTES,
+    source: Column | None = None,
 ) -> DataFrame:
-    """Add as columns the `fields` of the structs that `work` makes of the texts."""
+    """Add as columns the `fields` of the structs that `work` makes of `source` or of the texts."""
     name, returns = spare_name(), f"struct<{fields}>"
-    result = apply_to_column(docs.sparkSession, work, whole_text(), returns, portion_bytes)
+    values = whole_text() if source is None else source
+    result = apply_to_column(docs.sparkSession, work, values, returns, portion_bytes)
     return _unpacked(with_computed(docs, name, result), name)
 
 
