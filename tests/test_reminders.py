@@ -53,7 +53,7 @@ def test_talk_pages_are_extended_created_or_left_alone(spark, wiki, output):
     def section(text):
         return f"== Automatic reminder: 2024-01-15 ==\n\n{GREETING}{text}{CLOSING}"
 
-    assert rows(stored(spark, output, "talk_pages")) == [
+    assert rows(stored(spark, output, "talk_pages").drop("page_latest")) == [
         ("User talk:Ada", ada, False, 2, f"Hello\n\n\n{section('z')}\n\n{section('a')}"),
         ("User talk:Bo", None, True, 1, section("b")),
         ("User talk:Cy", cy, False, 0, None),

@@ -1,21 +1,34 @@
 """What one run saves is what the next one reads."""
 
+from collections import Counter
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.results import rows, specified, stored, tally, values
 from tests.wiki_builder import WikiBuilder
-from wikiops.conventions import CATEGORIZED_DRAFTS, DRAFT, PROJECT, SANDBOX, SANDBOX_BASELINE
+from wikiops import filesystem
+from wikiops.conventions import (
+    CATEGORIZED_DRAFTS,
+    DRAFT,
+    PROJECT,
+    SANDBOX,
+    SANDBOX_BASELINE,
+    USER_TALK,
+)
+from wikiops.operators.pages import scope_pages
 from wikiops.operators.reminders import CLOSING, GREETING
+from wikiops.operators.texts import with_text
 from wikiops.plans.daily_runs import carry_edits_between_runs
 from wikiops.plans.maintenance import run_maintenance_jobs
 from wikiops.plans.reminders.delivery import POST_SUMMARY, append_talk_messages
 from wikiops.plans.rewrites.scheduled import apply_page_edits, preview_edits, reset_sandbox_pages
 from wikiops.plans.snapshots.indexing import index_current_texts
+from wikiops.sinks import revisions
+from wikiops.sinks.journal import SAVED_PAGES, SAVED_REVISIONS, Journal
 from wikiops.sinks.output import Output
-from wikiops.sinks.revisions import RevisionLog
-from wikiops.sources.snapshot import SAVED_REVISIONS, Snapshot
+from wikiops.sources.snapshot import Snapshot
 from wikiops.streaming.pending import stream_pending_spells
 
 FIRST, SECOND = date(2024, 1, 15), date(2024, 1, 16)
@@ -81,11 +94,11 @@ def test_days_build_on_each_other_also_after_a_stop(spark, wiki, output, monkeyp
     highest_id = wiki.event(overtaken, "newer")
     source = wiki.write()
 
-    def stop(log):
+    def stop(*_):
         raise OSError("stopped between the two writes")
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(RevisionLog, "_write_pages", stop)
+        patch.setattr(filesystem, "write_bytes", stop)
         carry_edits_between_runs(spark, source, output, last_run=SECOND)
 
     for _ in range(2):
@@ -118,3 +131,116 @@ def test_a_running_stream_refuses_a_table_whose_commits_it_would_miss(spark, wik
     with pytest.raises(ValueError, match="would miss later writes to pending_changes"):
         stream_pending_spells(spark, written.path, output, every="1 second")
     assert stream_pending_spells(spark, written.path, output).count() == 1
+
+
+def on_date(job):
+    def run(spark, source, output, day):
+        dates = ("first_run", "last_run") if job is carry_edits_between_runs else ("run_date",)
+        return job(spark, source, output, **dict.fromkeys(dates, day))
+
+    return pytest.param(run, id=job.__name__)
+
+
+@pytest.mark.parametrize(
+    "run", [*map(on_date, [append_talk_messages, apply_page_edits, carry_edits_between_runs])]
+)
+def test_saves_survive_a_feed_that_grows_between_two_days(spark, wiki, output, run):
+    wiki.page(SANDBOX, "scribbles", PROJECT)
+    wiki.subscribe("Ada", SCHEDULE)
+    article, source = wiki.page("Oak"), wiki.write()
+    run(spark, source, output, FIRST)
+    first_saves = rows(stored(spark, output, SAVED_REVISIONS))
+
+    next_ids = [wiki.event(article, "unrelated") for _ in range(3)]
+    wiki.write("recentchanges")
+    run(spark, source, output, SECOND)
+    written = sorted((output / SAVED_REVISIONS).rglob("*"))
+    run(spark, source, output, SECOND)
+
+    after = Snapshot(spark, output, source)
+    assert first_saves and set(first_saves) <= set(rows(stored(spark, output, SAVED_REVISIONS)))
+    assert not set(values(after.revision, "rev_id")) & set(next_ids)
+    current = set(values(with_text(after.page, after.revision), "page_text"))
+    assert ONE not in current and current & {BOTH, SANDBOX_BASELINE}
+    assert sorted((output / SAVED_REVISIONS).rglob("*")) == written
+
+
+def test_a_later_save_writes_only_its_pages_and_opens_no_link_table(spark, wiki, output):
+    for number in range(20):
+        wiki.page(f"Editor_{number}", "Hello", USER_TALK)
+    wiki.subscribe("Ada", SCHEDULE)
+    source = wiki.write()
+    append_talk_messages(spark, source, output, run_date=FIRST)
+    before = set(output.rglob("*.parquet"))
+    (source / "pagelinks.parquet").write_text("This file is deliberately corrupt.")
+
+    carry_edits_between_runs(spark, source, output, first_run=SECOND, last_run=SECOND)
+    append_talk_messages(spark, source, output, run_date=SECOND)
+
+    written = Counter()
+    for file in set(output.rglob("*.parquet")) - before:
+        written[file.parents[1].name] += pq.read_metadata(file).num_rows
+    assert written == {SAVED_REVISIONS: 1, SAVED_PAGES: 1, "talk_pages": 1}
+    assert values(stored(spark, output, "talk_pages"), "page_text") == [BOTH, *["Hello"] * 20]
+
+
+def test_a_newer_snapshot_wins_only_where_the_wiki_has_moved_on(spark, wiki, output, caplog):
+    for user in ("Ada", "Bo", "Cy", "Di", "Ed"):
+        wiki.subscribe(user, '[["2024-01-15", "one"]]')
+    _, edited, deleted = (wiki.page(user, "", USER_TALK) for user in ("Ada", "Bo", "Cy"))
+    append_talk_messages(spark, wiki.write(), output, run_date=FIRST)
+
+    pages = wiki.tables["wiki_page"]
+    pages[:] = [row for row in pages if row[0] not in (edited, deleted)]
+    wiki.add("wiki_page", edited, USER_TALK, "Bo", 0, wiki.revision(edited, "archived"))
+    wiki.page("Di", "welcome", USER_TALK)
+    source = wiki.write()
+
+    def talk_pages():
+        after = Snapshot(spark, output, source)
+        texts = with_text(scope_pages(after.page, [USER_TALK]), after.revision)
+        return rows(texts, "page_title", "page_text")
+
+    expected = [("Ada", ONE), ("Bo", "archived"), ("Di", "welcome"), ("Ed", ONE)]
+    assert talk_pages() == expected
+    assert append_talk_messages(spark, source, output, run_date=FIRST).count() == 5
+    assert talk_pages() == expected and "newer versions of 3 pages" in caplog.text
+    exported = values(stored(spark, output, "talk_pages"), "page_text")
+    assert exported == sorted(text for _, text in expected)
+
+
+def test_someone_who_edits_after_a_save_is_not_overwritten(spark, wiki, output):
+    # A link with braces is wrapped again on every run.
+    page = wiki.page("Oak", "[[Category:{x}]]", DRAFT, categories=[CATEGORIZED_DRAFTS])
+    source = wiki.write()
+    assert carry_edits_between_runs(spark, source, output, last_run=SECOND).count() == 2
+
+    wiki.event(page, "newer")
+    wiki.write("recentchanges")
+    assert values(carry_edits_between_runs(spark, source, output), "run_date") == [FIRST, SECOND]
+
+
+def test_ids_stay_above_those_of_all_tables_and_of_a_log_below(spark, wiki, output):
+    wiki.subscribe("Ada", SCHEDULE)
+    wiki.add("pagelinks", 2**62 + 5, 0, 1)
+    source, lower, upper = wiki.write(), output / "lower", output / "upper"
+
+    carry_edits_between_runs(spark, source, lower, last_run=FIRST)
+    append_talk_messages(spark, [lower, source], upper, run_date=SECOND)
+
+    after = Snapshot(spark, upper, lower, source)
+    *_, first, second = rows(after.revision, "rev_id", "rev_page", "rev_parent_id", "rev_text")
+    assert min(first[:2]) > 2**62 + 5 and second[1:] == (first[1], first[0], BOTH)
+    assert values(scope_pages(after.page, [USER_TALK]), "page_latest") == [second[0]]
+
+
+def test_many_steps_are_folded_into_one(spark, wiki, output, monkeypatch):
+    monkeypatch.setattr(revisions, "COMPACT_AFTER", 2)
+    wiki.subscribe("Ada", SCHEDULE)
+    source = wiki.write()
+
+    for _ in range(2):
+        saves = carry_edits_between_runs(spark, source, output, last_run=SECOND)
+
+    assert values(saves, "new_text") == [ONE, BOTH]
+    assert len(Journal(spark, str(output)).steps) == 1

@@ -49,9 +49,9 @@ class WikiBuilder:
     def add(self, table: str, *row) -> None:
         self.tables[table].append(row)
 
-    def write(self) -> Path:
-        for name, rows in self.tables.items():
-            write_table(self.folder / f"{name}.parquet", name, rows)
+    def write(self, *only: str) -> Path:
+        for name in only or self.tables:
+            write_table(self.folder / f"{name}.parquet", name, self.tables[name])
         return self.folder
 
     def revision(self, page, text, time=LONG_AGO, actor=None, parent=None) -> int:

@@ -1,6 +1,6 @@
 """The names and codes by which the wiki organises its pages, users and review queues."""
 
-from datetime import date
+from datetime import UTC, date, datetime, time
 
 # Namespaces, and the prefix that each puts before a title.
 MAIN = 0
@@ -56,6 +56,14 @@ REMINDER_HOUR_UTC = 12
 AUTOPATROL_GROUPS = ("autoreviewer", "sysop")
 GLOBAL_ROLLBACKERS = "global-rollbacker"
 
+# The local group of the accounts under which bots edit.
+BOT_GROUP = "bot"
+
 # The day for which dated jobs run when given none. Jobs never read the clock, so that a rerun
 # gives the same result; the command line passes the current UTC date.
 DEFAULT_RUN_DATE = date(2024, 1, 15)
+
+
+def daily_run_time(day: date) -> datetime:
+    """Return the instant at which the daily jobs run on `day`."""
+    return datetime.combine(day, time(REMINDER_HOUR_UTC), UTC)

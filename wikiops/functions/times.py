@@ -15,9 +15,14 @@ def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
+def in_utc(moment: datetime) -> datetime:
+    """Return `moment` in UTC; one without a time zone is taken to be so already."""
+    return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
 def instant(moment: datetime) -> Column:
     """A timestamp literal; a `moment` without a time zone is taken as UTC."""
-    return F.lit(moment if moment.tzinfo else moment.replace(tzinfo=UTC))
+    return F.lit(in_utc(moment))
 
 
 def shifted(time: ColumnOrName, span: timedelta) -> Column:

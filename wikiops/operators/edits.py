@@ -41,22 +41,41 @@ def per_task(tasks: Sequence[EditTask], value: Callable[[EditTask], object]) ->
     return first_case((F.col("job") == task.job, value(task)) for task in tasks)
 
 
+def pages_of(tasks: Sequence[EditTask]) -> DataFrame:
+    """Return the pages of all `tasks`, each with its task's ``job``."""
+    selected = [task.pages.withColumn("job", F.lit(task.job)) for task in tasks]
+    return reduce(DataFrame.unionByName, selected)
+
+
 def _later_changes(events: DataFrame) -> DataFrame:
     return events.groupBy(F.col("rc_cur_id").alias("page_id")).agg(
         F.expr("max(rc_this_oldid) AS newest"), F.expr("bool_or(rc_type = 'delete') AS deleted")
     )
 
 
-def flag_overtaken(edits: DataFrame, events: DataFrame | None) -> DataFrame:
-    """Add ``overtaken``: whether the feed shows a deletion, or a save after ``base_rev_id``."""
+def flag_overtaken(
+    edits: DataFrame, events: DataFrame | None, saved_bases: DataFrame | None = None
+) -> DataFrame:
+    """Add ``overtaken``: whether the feed shows a deletion, or a save after ``base_rev_id``.
+
+    The feed doesn't know the revisions that jobs have saved, so for such a base it is compared with
+    the wiki's own revision under it, from `saved_bases`.
+    """
     if events is None:
         return edits.withColumn("overtaken", F.lit(False))
-    overtaken = F.expr("(deleted OR newest > base_rev_id) IS TRUE AS overtaken")
-    return edits.join(_later_changes(events), "page_id", "left").select(*edits.columns, overtaken)
+    based, base = edits, "base_rev_id"
+    if saved_bases is not None:
+        based = edits.join(saved_bases.toDF("base_rev_id", "wiki_latest"), "base_rev_id", "left")
+        base = "coalesce(wiki_latest, base_rev_id)"
+    overtaken = F.expr(f"(deleted OR newest > {base}) IS TRUE AS overtaken")
+    return based.join(_later_changes(events), "page_id", "left").select(*edits.columns, overtaken)
 
 
 def plan_edits(
-    tasks: Sequence[EditTask], revision: DataFrame, events: DataFrame | None = None
+    tasks: Sequence[EditTask],
+    revision: DataFrame,
+    events: DataFrame | None = None,
+    saved_bases: DataFrame | None = None,
 ) -> DataFrame:
     """Return one edit per task and page, changed or not, from a single pass over the texts.
 
@@ -64,15 +83,14 @@ def plan_edits(
     ``minor``, ``new_text``, ``changed`` and ``status``: unchanged, in conflict with the feed's
     `events`, or else to be applied.
     """
-    selected = [task.pages.withColumn("job", F.lit(task.job)) for task in tasks]
-    pages = reduce(DataFrame.unionByName, selected).select(
+    pages = pages_of(tasks).select(
         "page_id",
         "job",
         qualified_title("page_namespace", "page_title").alias("title"),
         F.col("page_latest").alias("base_rev_id"),
     )
     readable = (
-        with_text(flag_overtaken(pages, events), revision, "base_rev_id", wanted=pages)
+        with_text(flag_overtaken(pages, events, saved_bases), revision, "base_rev_id", wanted=pages)
         .withColumnRenamed("page_text", "old_text")
         .where(F.isnotnull("old_text") | per_task(tasks, lambda task: task.overwrites))
         .withColumn("summary", per_task(tasks, lambda task: task.summary))
@@ -100,6 +118,33 @@ def preview(edits: DataFrame) -> DataFrame:
     )
 
 
+def settle_edits(edits: DataFrame, saves: DataFrame) -> DataFrame:
+    """Let the ``status`` of `edits` say what became of them, given all `saves` of their log.
+
+    One that is saved counts as applied, whatever has happened since. One that should have been
+    saved but isn't has lost to another save on its page.
+    """
+    edit = ["page_id", "base_rev_id", "job"]
+    saved = saves.select("rev_page", "rev_parent_id", "job").toDF(*edit).distinct()
+    status = F.when(F.col("saved"), APPLIED).when(F.col("status") == APPLIED, CONFLICT)
+    return (
+        edits.join(saved.withColumn("saved", F.lit(True)), edit, "left")
+        .withColumn("status", status.otherwise(F.col("status")))
+        .select(*edits.columns)
+    )
+
+
+def edit_outcomes(page: DataFrame, edits: DataFrame) -> DataFrame:
+    """Return every ``page_id`` and ``page_latest`` with its edit's status, job and minor flag."""
+    return page.join(edits, "page_id", "left").selectExpr(
+        "page_id",
+        "page_latest",
+        f"coalesce(status, '{UNTOUCHED}') AS status",
+        "job",
+        f"if(status = '{APPLIED}', minor, NULL) AS minor",
+    )
+
+
 def apply_edits(page: DataFrame, revision: DataFrame, edits: DataFrame) -> DataFrame:
     """Return every ``page_id`` with ``status``, ``job``, ``minor`` and its next ``page_text``.
 

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wikiops.conventions import PROJECT
+from wikiops.functions.expressions import text_digest
 from wikiops.functions.titles import is_page_or_subpage
+from wikiops.operators.pruning import sieve, sieve_ids
 
 # Events happened in this order, however they arrive.
 EVENT_ORDER = ["rc_timestamp", "rc_id"]
@@ -25,3 +27,50 @@ def saves_under(events: DataFrame, root: str) -> DataFrame:
     """Keep the saves of the project page `root` and its subpages."""
     in_project = saves(events).where(F.col("rc_namespace") == PROJECT)
     return in_project.where(is_page_or_subpage(F.col("rc_title"), root))
+
+
+def changes_since(events: DataFrame, latest: DataFrame) -> DataFrame:
+    """Return the deletions and the saves that a snapshot doesn't reflect, once each, without texts.
+
+    `latest` holds the snapshot's ``page_id`` and ``wiki_latest``. An event is described as a row of
+    its page, which it may have ``removed``, and as a revision, which then is the ``wiki_latest``.
+    """
+    changes = saves_and_deletions(events).selectExpr(
+        *EVENT_ORDER,
+        "rc_cur_id AS page_id",
+        "rc_namespace AS page_namespace",
+        "rc_title AS page_title",
+        "int(rc_snippet IS NOT NULL) AS page_is_redirect",
+        "deleted AS removed",
+        "if(deleted, NULL, rc_this_oldid) AS rev_id",
+        "rc_last_oldid AS rev_parent_id",
+        "rc_user_text AS user_name",
+    )
+    return (
+        changes.join(sieve(latest, "page_id", changes.select("page_id")), "page_id", "left")
+        .where("removed OR rev_id IS NOT NULL AND (rev_id <= wiki_latest) IS NOT TRUE")
+        .withColumn("wiki_latest", F.coalesce("rev_id", "wiki_latest"))
+        .distinct()
+    )
+
+
+def judge_revision_ids(changes: DataFrame, revision: DataFrame) -> DataFrame:
+    """Tell for events with ``rc_id``, ``rev_id`` and ``digest`` whether their id is still free.
+
+    An id belongs to the history `revision`, or else to the first event that names it. Any other
+    such event is ``known`` if it has the same text, and otherwise ``clashes``. Of the history, only
+    the texts under these ids are read; as a rule there are none.
+    """
+    claims = changes.where("rev_id IS NOT NULL").select("rev_id", "rc_id", "digest")
+    held = sieve_ids(revision, "rev_id", claims.select("rev_id"))
+    holders = (
+        claims.union(held.select("rev_id", F.lit(None), text_digest("rev_text")))
+        .groupBy("rev_id")
+        .agg(F.min(F.struct("rc_id", "digest")).alias("holder"))
+    )
+    taken = "holder IS NOT NULL AND holder.rc_id IS DISTINCT FROM rc_id"
+    return changes.join(holders, "rev_id", "left").selectExpr(
+        *changes.columns,
+        f"{taken} AND holder.digest <=> digest AS known",
+        f"{taken} AND holder.digest IS DISTINCT FROM digest AS clashes",
+    )

@@ -1,19 +1,33 @@
-"""The rewrites and reminders of several days in a row, each day building on the one before."""
+"""The rewrites and reminders of several days in a row, each day building on the one before.
 
-from datetime import date, timedelta
+A run decides all its edits first and then saves them in one step, together with the mark that it is
+finished. Repeating a job therefore does only the runs that are left. Afterwards every job sees the
+edited wiki if its `source` lists `output` first.
+"""
+
+from collections.abc import Sequence
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wikiops.conventions import DEFAULT_RUN_DATE
+from wikiops.conventions import DEFAULT_RUN_DATE, daily_run_time
+from wikiops.functions.times import in_utc, instant
 from wikiops.operators.edits import APPLIED
-from wikiops.plans.reminders.delivery import reminder_revisions, sent_on, talk_page_edits
-from wikiops.plans.rewrites.tasks import planned_edits, scheduled_tasks, task_revisions
+from wikiops.plans.reminders.delivery import find_subscriptions, sent_mark, talk_page_edits
+from wikiops.plans.rewrites.tasks import (
+    planned_edits,
+    scheduled_tasks,
+    task_revisions,
+    with_pages_found,
+)
+from wikiops.scratch import materialize
+from wikiops.session import run_together
 from wikiops.sinks.output import Destination, Output
-from wikiops.sinks.revisions import RevisionLog
-from wikiops.sources.snapshot import Source, open_snapshot
+from wikiops.sinks.revisions import ID_COLUMNS, RevisionLog
+from wikiops.sources.snapshot import Snapshot, Source, open_snapshot
 
-RUN = "carry_edits_between_runs"
+DEFAULT_RUN_TIMES = tuple(daily_run_time(DEFAULT_RUN_DATE + timedelta(days=n)) for n in range(3))
 
 
 def carry_edits_between_runs(
@@ -23,38 +37,82 @@ def carry_edits_between_runs(
     *,
     first_run: date = DEFAULT_RUN_DATE,
     last_run: date = DEFAULT_RUN_DATE + timedelta(days=2),
+    actor_id: int | None = None,
 ) -> DataFrame:
     """Run the rewrites and reminders day by day, saving their edits as revisions for the next day.
 
-    A day's edits are all decided first and then saved at once, so a day that has been saved is
-    skipped when the job is repeated. Afterwards every job sees the edited wiki if its `source`
-    lists `output` first.
+    A page that the feed shows as edited or deleted since the snapshot isn't rewritten. The saves
+    are credited to the editor `actor_id`.
 
     Returns ``run_date``, ``title``, ``page_id`` (null for a page that a run created), ``job``,
     ``old_text`` and ``new_text`` for each save.
     """
-    given, out = open_snapshot(spark, source), Output(spark, output)
-    log = RevisionLog(given, out)
-    own_saves = F.col("run") == RUN
-    [latest] = log.read().where(own_saves).select(F.max("run_date")).first()
-    day = max(first_run, latest + timedelta(days=1)) if latest else first_run
-    while day <= last_run:
-        log.save(_edits_of_day(log, day), RUN, day)
-        day += timedelta(days=1)
-
-    saves = log.read().where(own_saves & F.col("run_date").between(first_run, last_run))
-    pages = given.before_saves(out.path).page.select("page_id")
-    return saves.join(pages, F.expr("rev_page = page_id"), "left").selectExpr(
-        "run_date", "title", "page_id", "job", "old_text", "rev_text AS new_text"
+    days = (first_run + timedelta(days=n) for n in range((last_run - first_run).days + 1))
+    log = RevisionLog(open_snapshot(spark, source), Output(spark, output), ID_COLUMNS)
+    times = list(map(daily_run_time, days))
+    saves = _run(log, "carry_edits_between_runs", times, actor_id, merge_feed=False)
+    return saves.drop("base_origin")
+
+
+def run_jobs_on_changing_wiki(
+    spark: SparkSession,
+    source: Source,
+    output: Destination = None,
+    *,
+    run_times: Sequence[datetime] = DEFAULT_RUN_TIMES,
+    actor_id: int | None = None,
+) -> DataFrame:
+    """Run the rewrites and reminders at each of `run_times` while others go on editing the wiki.
+
+    A run first merges what the feed has brought up to its time, and then works on the pages as they
+    are. Others may overwrite or delete what a run has saved, but it stays in the history, next to
+    their own revisions. The saves are credited to the editor `actor_id`.
+
+    Returns for each save ``run_date``, ``title``, ``page_id`` (null for a page that a run created),
+    ``job``, ``base_origin``, ``old_text`` and ``new_text``. ``base_origin`` tells where the
+    replaced text came from: 'snapshot', 'feed' or 'bot'.
+    """
+    log = RevisionLog(open_snapshot(spark, source), Output(spark, output), ID_COLUMNS)
+    times = sorted(map(in_utc, run_times))
+    return _run(log, "run_jobs_on_changing_wiki", times, actor_id, merge_feed=True)
+
+
+def _run(
+    log: RevisionLog, run: str, times: list[datetime], actor_id: int | None, merge_feed: bool
+) -> DataFrame:
+    """Do the runs at `times` that aren't finished, and return the saves of them all."""
+    wiki = None
+    for time in times:
+        finished, sent = f"{run} {time.isoformat()}", sent_mark(time.date())
+        if log.has(finished):
+            continue
+        if merge_feed:
+            log.merge(log.snapshot().recentchanges, run, time)
+        wiki, edits = _decide(log.snapshot(), wiki, time.date(), not merge_feed, not log.has(sent))
+        log.save(edits, run, time, [finished, sent], actor_id)
+
+    own = (F.col("run") == run) & F.col("rev_timestamp").isin(*map(instant, times))
+    texts = "old_text", "rev_text AS new_text"
+    saves = log.saves().where(own)
+    return saves.selectExpr("run_date", "title", "page_id", "job", "base_origin", *texts)
+
+
+def _decide(
+    wiki: Snapshot, earlier: Snapshot | None, day: date, check_feed: bool, remind: bool
+) -> tuple[Snapshot, DataFrame]:
+    """Return the view with the texts that this and the `earlier` runs needed, and the edits."""
+    tasks, subscriptions = run_together(
+        wiki.spark,
+        lambda: with_pages_found(scheduled_tasks(wiki)),
+        lambda: find_subscriptions(wiki),
     )
+    wanted = subscriptions.select(F.explode(F.array("schedule", "page_latest")))
+    view = wiki.with_texts_fetched(task_revisions(*tasks), wanted, earlier=earlier)
 
+    def rewrite() -> DataFrame:
+        planned = planned_edits(view, *tasks, check_feed=check_feed)
+        return materialize(planned.where(F.col("status") == APPLIED))
 
-def _edits_of_day(log: RevisionLog, day: date) -> DataFrame:
-    wiki = log.snapshot()
-    tasks = scheduled_tasks(wiki)
-    wanted = task_revisions(*tasks), reminder_revisions(wiki, talk_pages=True)
-    wiki = wiki.with_texts_fetched(*wanted)
-    rewrites = planned_edits(wiki, *tasks).where(F.col("status") == APPLIED)
-    if not sent_on(log, day).isEmpty():
-        return rewrites
-    return rewrites.unionByName(talk_page_edits(wiki, day), allowMissingColumns=True)
+    recipients = subscriptions.where(F.lit(remind))
+    edits, posts = run_together(wiki.spark, rewrite, lambda: talk_page_edits(view, recipients, day))
+    return view, edits.unionByName(posts, allowMissingColumns=True)

@@ -5,8 +5,9 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wikiops.conventions import DEFAULT_RUN_DATE, USER, USER_TALK
+from wikiops.conventions import DEFAULT_RUN_DATE, USER, USER_TALK, daily_run_time
 from wikiops.functions.schedules import first_run_date, issued_entries
+from wikiops.functions.titles import qualified_title
 from wikiops.operators.pages import page_directory, scope_pages
 from wikiops.operators.pruning import sieve
 from wikiops.operators.reminders import (
@@ -22,6 +23,7 @@ from wikiops.operators.reminders import (
 from wikiops.operators.texts import with_text
 from wikiops.scratch import materialize
 from wikiops.sinks.output import Destination, Output
+from wikiops.sinks.page_texts import refresh_texts
 from wikiops.sinks.revisions import RevisionLog
 from wikiops.sources.snapshot import Snapshot, Source, open_snapshot
 
@@ -30,20 +32,23 @@ POST_SUMMARY = "Task 68: Post scheduled reminder"
 POST_JOB = "send_due_reminders"
 
 
-def reminder_revisions(wiki: Snapshot, talk_pages: bool = False) -> DataFrame:
-    """Return the ids of the subscribers' current schedules and, if asked, of their `talk_pages`."""
+def reminder_revisions(wiki: Snapshot) -> DataFrame:
+    """Return the ids of the subscribers' current schedules."""
     optins = template_users(wiki.templatelinks, wiki.page)
-    schedules = user_schedules(wiki.page, optins).select("page_latest")
-    if not talk_pages:
-        return schedules
-    return schedules.union(_talk_pages(wiki, optins).select("page_latest"))
+    return user_schedules(wiki.page, optins).select("page_latest")
 
 
-def _talk_pages(wiki: Snapshot, users: DataFrame | None = None) -> DataFrame:
-    pages = page_directory(scope_pages(wiki.page, [USER_TALK]))
-    if users is None:
-        return pages
-    return pages.join(users.selectExpr("user_name AS page_title"), "page_title", "left_semi")
+def _talk_pages(wiki: Snapshot) -> DataFrame:
+    return page_directory(scope_pages(wiki.page, [USER_TALK]))
+
+
+def find_subscriptions(wiki: Snapshot, once_per_user: bool = False) -> DataFrame:
+    """Return the opt-ins with a ``schedule``, and the id and ``page_latest`` of any talk page."""
+    optins = materialize(template_users(wiki.templatelinks, wiki.page, distinct=once_per_user))
+    schedules = user_schedules(wiki.page, optins).selectExpr("user_name", "page_latest AS schedule")
+    talk_pages = _talk_pages(wiki).selectExpr("page_title AS user_name", "page_id", "page_latest")
+    theirs = talk_pages.join(optins, "user_name", "left_semi")
+    return materialize(optins.join(schedules, "user_name").join(theirs, "user_name", "left"))
 
 
 def _due_messages(wiki: Snapshot, run_date: date, once_per_user: bool) -> DataFrame:
@@ -91,50 +96,65 @@ def append_talk_messages(
     """Append the day's reminders to the texts of the user talk pages, creating missing pages.
 
     The pages are saved as revisions on top of what earlier runs saved in `output`, so the sections
-    of other dates stay and a rerun for the same date appends nothing. All user talk pages are also
-    written to the table ``talk_pages``. Returns ``talk_page``, ``page_id``, ``created``,
-    ``sections`` and ``new_text`` for the pages that got a message.
+    of other dates stay and a rerun for the same date appends nothing. The table ``talk_pages``
+    holds all user talk pages; later runs write only those that change. Returns ``talk_page``,
+    ``page_id``, ``created``, ``sections`` and ``new_text`` for the pages that got a message.
     """
     wiki = open_snapshot(spark, source)
     columns = ["talk_page", "page_id", "created", "sections", "new_text"]
-
-    def all_talk_pages(view: Snapshot) -> DataFrame:
-        current = with_text(_talk_pages(view), view.current_revisions(USER_TALK))
-        return append_messages(current, _due_messages(view, run_date, once_per_user))
-
     if dry_run:
-        return all_talk_pages(wiki).where("sections > 0").select(columns)
+        subscriptions = find_subscriptions(wiki, once_per_user)
+        return _extended_talk_pages(wiki, subscriptions, run_date).select(columns)
     out = Output(spark, output)
-    log = RevisionLog(wiki, out)
-    if sent_on(log, run_date).isEmpty():
-        only_if_edited = F.expr("if(sections > 0, page_text, NULL)")
-        pages = materialize(all_talk_pages(log.snapshot()).withColumn("page_text", only_if_edited))
-        texts = pages.select(columns).withColumnRenamed("new_text", "page_text")
-        out.table("talk_pages").replace(texts)
-        log.save(_as_edits(pages), "append_talk_messages", run_date)
-    created = F.isnull("rev_parent_id")
-    known_id = F.when(~created, F.col("rev_page"))
-    saved = sent_on(log, run_date).select("title", known_id, created, "sections", "rev_text")
-    return saved.toDF(*columns)
+    log, mark = RevisionLog(wiki, out), sent_mark(run_date)
+    if not log.has(mark):
+        before = log.snapshot()
+        edits = talk_page_edits(before, find_subscriptions(before, once_per_user), run_date)
+        log.save(edits, "append_talk_messages", daily_run_time(run_date), [mark])
+    posts = log.saves().where(F.col("job") == POST_JOB)
+    posts = posts.withColumn("created", F.isnull("rev_parent_id"))
+    _refresh_talk_pages(out, log.snapshot(), posts)
+    of_day = posts.where(F.col("run_date") == run_date)
+    known_id = F.when(~F.col("created"), F.col("rev_page"))
+    return of_day.select("title", known_id, "created", "sections", "rev_text").toDF(*columns)
+
+
+def _refresh_talk_pages(out: Output, wiki: Snapshot, posts: DataFrame) -> None:
+    """Store the talk pages, with what their current revision did if it is one of the `posts`."""
+    last_posts = posts.selectExpr("rev_id AS page_latest", "created", "sections")
+    pages = _talk_pages(wiki).join(last_posts, "page_latest", "left")
+    described = pages.select(
+        qualified_title("page_namespace", "page_title").alias("talk_page"),
+        F.expr("if(created, NULL, page_id) AS page_id"),
+        F.expr("created IS TRUE AS created"),
+        F.expr("coalesce(sections, 0) AS sections"),
+        "page_latest",
+    )
+    table = out.keyed_table("talk_pages", ["talk_page"])
+    refresh_texts(table, materialize(described), wiki.current_revisions(USER_TALK))
 
 
-def sent_on(log: RevisionLog, run_date: date) -> DataFrame:
-    """Return the saves by which the reminders of `run_date` were posted."""
-    return log.read().where((F.col("job") == POST_JOB) & (F.col("run_date") == run_date))
+def sent_mark(run_date: date) -> str:
+    """Return the mark by which a `RevisionLog` knows that a date's reminders are posted."""
+    return f"{POST_JOB} {run_date}"
 
 
-def talk_page_edits(wiki: Snapshot, run_date: date) -> DataFrame:
+def talk_page_edits(wiki: Snapshot, subscriptions: DataFrame, run_date: date) -> DataFrame:
     """Return the edits that post the reminders of `run_date`, as `RevisionLog.save` takes them."""
-    messages = materialize(_due_messages(wiki, run_date, once_per_user=False))
-    current = with_text(_talk_pages(wiki, messages), wiki.current_revisions(USER_TALK))
-    return _as_edits(append_messages(current, messages))
-
-
-def _as_edits(talk_pages: DataFrame) -> DataFrame:
     how = {"page_namespace": USER_TALK, "job": POST_JOB, "summary": POST_SUMMARY, "minor": False}
     names = {"talk_page": "title", "page_latest": "base_rev_id", "page_text": "old_text"}
-    edited = talk_pages.where("sections > 0").withColumnsRenamed(names)
-    return edited.withColumns({name: F.lit(value) for name, value in how.items()})
+    edited = _extended_talk_pages(wiki, subscriptions, run_date).withColumnsRenamed(names)
+    return materialize(edited.withColumns({name: F.lit(value) for name, value in how.items()}))
+
+
+def _extended_talk_pages(wiki: Snapshot, subscriptions: DataFrame, run_date: date) -> DataFrame:
+    schedules = subscriptions.selectExpr("user_name", "schedule AS page_latest").distinct()
+    due = due_on(explode_schedule(schedules, wiki.current_revisions(USER)), run_date)
+    reminders = due.select("user_name", "pos", "reminder").join(subscriptions, "user_name")
+    messages = materialize(compose_messages(reminders, run_date))
+    addressed = messages.selectExpr("user_name AS page_title", "page_id", "page_latest").dropna()
+    current = with_text(addressed.distinct(), wiki.current_revisions(USER_TALK), wanted=addressed)
+    return append_messages(current, messages)
 
 
 def backfill_missed_reminders(

@@ -9,9 +9,22 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wikiops.conventions import DEFAULT_RUN_DATE, NOTICEBOARD, SANDBOX, SANDBOX_BASELINE
+from wikiops.conventions import (
+    DEFAULT_RUN_DATE,
+    NOTICEBOARD,
+    SANDBOX,
+    SANDBOX_BASELINE,
+    daily_run_time,
+)
 from wikiops.functions.cases import releasable_holds
-from wikiops.operators.edits import APPLIED, CONFLICT, apply_edits, preview
+from wikiops.operators.edits import (
+    APPLIED,
+    CONFLICT,
+    apply_edits,
+    edit_outcomes,
+    preview,
+    settle_edits,
+)
 from wikiops.plans.rewrites.tasks import (
     closed_case_task,
     draft_category_task,
@@ -23,6 +36,7 @@ from wikiops.plans.rewrites.tasks import (
 from wikiops.scratch import materialize
 from wikiops.session import run_together
 from wikiops.sinks.output import Destination, Output
+from wikiops.sinks.page_texts import refresh_texts
 from wikiops.sinks.revisions import RevisionLog
 from wikiops.sources.snapshot import Snapshot, Source, open_snapshot
 
@@ -131,25 +145,26 @@ def apply_page_edits(
 ) -> DataFrame:
     """Merge the edits of all four rewrites into the next snapshot of page texts.
 
-    Applied edits are appended to ``edits``; those that a later edit or a deletion has overtaken go
-    to ``conflicts``. Writes and returns ``page_texts``: each ``page_id`` with its ``status``,
-    ``job``, ``minor`` and ``page_text``.
+    Applied edits are saved as revisions of `run_date`, which any job sees if its `source` lists
+    `output` first, and are appended to ``edits``. Those that a later edit or a deletion has
+    overtaken go to ``conflicts``.
 
-    Applied edits are also saved as revisions of `run_date`, which any job sees if its `source`
-    lists `output` first.
+    Returns the table ``page_texts``, of which later runs write only the rows that change: each
+    ``page_id`` with its ``status``, ``job``, ``minor`` and ``page_text``.
     """
     wiki = open_snapshot(spark, source)
     edits = planned_edits(wiki, *scheduled_tasks(wiki)).drop("old_text")
-    texts = wiki.current_revisions()
     if dry_run:
-        return apply_edits(wiki.page, texts, edits)
+        return apply_edits(wiki.page, wiki.current_revisions(), edits)
     out, edits = Output(spark, output), materialize(edits)
-    applied = _having_status(edits, APPLIED)
+    log = RevisionLog(wiki, out)
+    log.save(_having_status(edits, APPLIED), "apply_page_edits", daily_run_time(run_date))
+    settled, after = settle_edits(edits, log.saves()), log.snapshot()
+    table, outcomes = out.keyed_table("page_texts", ["page_id"]), edit_outcomes(after.page, settled)
     page_texts, *_ = run_together(
         spark,
-        lambda: out.table("page_texts").replace(apply_edits(wiki.page, texts, edits)),
-        lambda: out.table("conflicts").replace(_having_status(edits, CONFLICT)),
-        lambda: _record_edits(edits, out),
-        lambda: RevisionLog(wiki, out).save(applied, "apply_page_edits", run_date),
+        lambda: refresh_texts(table, outcomes, after.current_revisions()),
+        lambda: out.table("conflicts").replace(_having_status(settled, CONFLICT)),
+        lambda: _record_edits(settled, out),
     )
-    return page_texts
+    return page_texts.drop("page_latest")

@@ -1,5 +1,6 @@
 """The four scheduled rewrites: which pages each takes, what it does to them and how it signs."""
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -20,8 +21,9 @@ from wikiops.functions.cases import release_holds
 from wikiops.functions.category_links import disable_categories
 from wikiops.functions.templates import set_template_parameter
 from wikiops.operators.categories import category_members
-from wikiops.operators.edits import EditTask, plan_edits
+from wikiops.operators.edits import EditTask, pages_of, plan_edits
 from wikiops.operators.pages import project_pages_under, scope_pages
+from wikiops.scratch import materialize
 from wikiops.sources.snapshot import Snapshot
 
 # The edit summaries that readers of a page's history see.
@@ -95,6 +97,12 @@ def scheduled_tasks(wiki: Snapshot) -> list[EditTask]:
     return [make(wiki) for make in makers]
 
 
+def with_pages_found(tasks: list[EditTask]) -> list[EditTask]:
+    """Return `tasks` with their pages saved, for several steps that would each search for them."""
+    pages = materialize(pages_of(tasks))
+    return [replace(task, pages=pages.where(F.col("job") == task.job)) for task in tasks]
+
+
 def task_revisions(*tasks: EditTask) -> DataFrame:
     """Return the ids of the revisions whose texts `tasks` rewrite."""
     return reduce(DataFrame.union, (task.pages.select("page_latest") for task in tasks))
@@ -104,4 +112,4 @@ def planned_edits(wiki: Snapshot, *tasks: EditTask, check_feed: bool = True) ->
     """Plan the edits of `tasks`, checked against the feed of later changes if there is one."""
     events = wiki.recentchanges if check_feed and wiki.has("recentchanges") else None
     texts = wiki.current_revisions(*(space for task in tasks for space in task.namespaces))
-    return plan_edits(tasks, texts, events)
+    return plan_edits(tasks, texts, events, wiki.saved_bases())

@@ -1,133 +1,247 @@
-"""Saving edits as new revisions, so that the next run reads what this one wrote."""
+"""Saving edits as new revisions, so that the next run reads what this one wrote.
 
-from datetime import UTC, date, datetime, time
+A wiki counts its ids up from 1, and goes on doing so while the jobs run. Saves and the pages that
+they create therefore take their ids from a range of their own, far above any that it will reach.
+"""
+
+import logging
+from collections.abc import Iterable
+from dataclasses import replace
+from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wikiops.conventions import REMINDER_HOUR_UTC
-from wikiops.functions.times import instant
-from wikiops.operators.ordering import number_rows
+from wikiops.functions.expressions import text_digest
+from wikiops.functions.times import instant, utc_date
+from wikiops.operators.feed import EVENT_ORDER, changes_since, judge_revision_ids
+from wikiops.operators.ordering import latest_per_key, number_rows
+from wikiops.operators.pages import PAGE_NAME
+from wikiops.operators.pruning import sieve, sieve_ids
+from wikiops.scratch import Saved, materialize
+from wikiops.sinks.journal import BOT, DETAILS, FEED, Journal, State
 from wikiops.sinks.output import Output
-from wikiops.sources.schemas import SCHEMAS
-from wikiops.sources.snapshot import SAVED_PAGES, SAVED_REVISIONS, Snapshot
-
-# What is recorded about a save besides its revision. The name is needed only for a new page.
-DETAILS = {
-    "page_namespace": "int",
-    "page_title": "string",
-    "title": "string",
-    "job": "string",
-    "summary": "string",
-    "minor": "boolean",
-    "old_text": "string",
-    "sections": "int",
-}
-
-# Where each table mentions pages and revisions. Even the id of an absent row must not be reused.
-_MENTIONS = {
-    "wiki_page": ("page_id", "page_latest"),
-    "revision": ("rev_page", "greatest(rev_id, rev_parent_id)"),
-    "recentchanges": ("rc_cur_id", "greatest(rc_this_oldid, rc_last_oldid)"),
-    "pending_changes": ("page_id", "greatest(revid, stable_revid)"),
-    "categorylinks": ("cl_from", "0L"),
-    "templatelinks": ("tl_from", "0L"),
-    "pagelinks": ("pl_from", "0L"),
-    "pagetriage_page": ("ptrp_page_id", "0L"),
+from wikiops.sinks.tables import COMPACT_AFTER
+from wikiops.sources.snapshot import Snapshot
+
+logger = logging.getLogger(__name__)
+
+# Where the ids of saves start, and how far they keep from any id that a table has up there.
+FIRST_OWN_ID = 2**62
+ID_MARGIN = 2**40
+
+# The columns in which each table mentions pages and revisions.
+ID_COLUMNS = {
+    "wiki_page": ["page_id", "page_latest"],
+    "revision": ["rev_id", "rev_page", "rev_parent_id"],
+    "recentchanges": ["rc_cur_id", "rc_this_oldid", "rc_last_oldid"],
+    "pending_changes": ["page_id", "revid", "stable_revid"],
+    "categorylinks": ["cl_from"],
+    "templatelinks": ["tl_from"],
+    "pagelinks": ["pl_from"],
+    "pagetriage_page": ["ptrp_page_id"],
 }
 
 
 class RevisionLog:
-    """The revisions that jobs have saved in `out`, on top of the snapshot `wiki`.
-
-    A save counts once it is in the table ``saved_revisions``. The table ``saved_pages`` follows
-    from that, and is brought up to date if a run stopped between the two writes.
+    """The history that jobs keep in `out` on top of the snapshot `wiki`: saves and merged events.
 
-    If the wiki has meanwhile given out the ids of the saves, it is a newer snapshot, which shows
-    what really became of the pages. The log then starts afresh.
+    Its ids stay above all those in `tables`, which is checked once for each snapshot. Given a newer
+    snapshot, the log moves on to that and keeps every save; see `Journal.pages_on`.
     """
 
-    def __init__(self, wiki: Snapshot, out: Output):
-        details = ", ".join(f"{name} {kind}" for name, kind in DETAILS.items())
-        schema = f"{SCHEMAS['revision'].toDDL()}, run string, run_date date, {details}"
-        self._revisions = out.table(SAVED_REVISIONS, schema)
-        self._pages = out.table(SAVED_PAGES, SCHEMAS["wiki_page"])
-        self._base, self._folder = wiki.before_saves(out.path), out.path
-        self._last_page_id, self._last_rev_id = self._highest_ids()
-        if self._revisions.exists():
-            self._resume()
-
-    def read(self) -> DataFrame:
-        """Return the saves: a revision's columns, ``run``, ``run_date`` and the `DETAILS`."""
-        return self._revisions.read()
+    def __init__(
+        self, wiki: Snapshot, out: Output, tables: Iterable[str] = ("wiki_page", "revision")
+    ):
+        self._base = wiki.before_saves(out.path)
+        self._journal = Journal(wiki.spark, out.path)
+        self._state = self._journal.state
+        if self._state is None:
+            first_id = self._free_id(tables, FIRST_OWN_ID - ID_MARGIN) or FIRST_OWN_ID
+            self._state = State(self._base.version(), first_id, first_id)
+        elif self._state.snapshot != self._base.version():
+            self._rewrite(self._free_id(tables, self._state.next_id) or self._state.next_id)
+        elif len(self._journal.steps) >= COMPACT_AFTER:
+            self._rewrite(self._state.next_id)
+
+    def has(self, mark: str) -> bool:
+        """Tell whether a save has left `mark`."""
+        return mark in self._state.marks
+
+    def saves(self) -> DataFrame:
+        """Return the jobs' saves. Their ``page_id`` is null if this log created the page."""
+        given = F.when(F.col("rev_page") < self._state.first_id, F.col("rev_page"))
+        return self._journal.revisions().where(F.col("origin") == BOT).withColumn("page_id", given)
 
     def snapshot(self) -> Snapshot:
-        """Return the wiki as it is after the saves so far."""
-        return self._base.after_saves(self._folder)
-
-    def save(self, edits: DataFrame, run: str, run_date: date) -> None:
-        """Save `edits`, at most one per page, except those that were saved on that base before.
-
-        They have ``page_id``, which is null for a page to be created, ``base_rev_id``, ``new_text``
-        and any of the `DETAILS`. `run` names the job that saves them.
+        """Return the wiki as it is after the steps so far, with the feed as it is now."""
+        return self._base.after_saves(self._journal.folder)
+
+    def save(
+        self,
+        edits: DataFrame,
+        run: str,
+        time: datetime,
+        marks: Iterable[str] = (),
+        actor_id: int | None = None,
+    ) -> None:
+        """Save `edits`, at most one per page, and leave `marks`, all in one step of the job `run`.
+
+        The edits have ``page_id``, ``base_rev_id``, ``new_text`` and any of the `DETAILS`. One that
+        creates a page has no id, but a ``page_namespace`` and ``page_title``. One whose base is no
+        longer current is left out, so nothing is saved twice. `edits` are read more than once.
         """
-        last_page_id, last_rev_id = self._last_page_id, self._last_rev_id
-        if self._revisions.exists():
-            earlier = self.read()
-            last_page_id, last_rev_id = earlier.selectExpr(
-                f"greatest(max(rev_page), {last_page_id})", f"greatest(max(rev_id), {last_rev_id})"
-            ).first()
-            bases = earlier.selectExpr("rev_page AS page_id", "rev_parent_id AS base_rev_id")
-            edits = edits.join(bases, bases.columns, "left_anti")
-        details = (
-            (F.col(name) if name in edits.columns else F.lit(None)).cast(kind).alias(name)
-            for name, kind in DETAILS.items()
+        numbered = number_rows(self._on_current_pages(edits), ["page_id", *PAGE_NAME])
+        count, marks = numbered.count(), [mark for mark in marks if not self.has(mark)]
+        if not count and not marks:
+            return
+        own_id = F.col("pos") + (self._state.next_id - 1)
+        page_id = F.coalesce("page_id", own_id)
+        saved = numbered.withColumns(
+            {
+                "page_id": page_id,
+                "page_latest": own_id,
+                "removed": F.lit(False),
+                "rev_id": own_id,
+                "rev_page": page_id,
+                "rev_actor": F.lit(actor_id),
+                "rev_timestamp": instant(time),
+                "digest": text_digest("rev_text"),
+                "known": F.lit(False),
+                **_signature(BOT, run, time),
+            }
         )
-        saved_at = datetime.combine(run_date, time(REMINDER_HOUR_UTC), UTC)
-        revisions = number_rows(edits, ["page_id", "title"]).select(
-            (F.col("pos") + last_rev_id).alias("rev_id"),
-            F.coalesce("page_id", F.col("pos") + last_page_id).alias("rev_page"),
-            F.col("base_rev_id").alias("rev_parent_id"),
-            F.lit(None).cast("bigint").alias("rev_actor"),
-            instant(saved_at).alias("rev_timestamp"),
-            F.col("new_text").alias("rev_text"),
-            F.lit(run).alias("run"),
-            F.lit(run_date).alias("run_date"),
-            *details,
+        self._add_step(
+            saved.drop("rc_id"),
+            saved,
+            next_id=self._state.next_id + count,
+            pages=self._state.pages + count,
+            marks=self._state.marks + marks,
         )
-        self._revisions.append(revisions)
-        self._write_pages()
 
-    def _highest_ids(self) -> tuple[int, int]:
-        mentions = [
-            self._base.table(name).selectExpr(f"{page} AS page", f"{revision} AS revision")
-            for name, (page, revision) in _MENTIONS.items()
-            if self._base.has(name)
-        ]
-        highest = ("greatest(max(page), 0)", "greatest(max(revision), 0)")
-        return reduce(DataFrame.union, mentions).selectExpr(*highest).first()
-
-    def _resume(self) -> None:
-        first, last = self.read().selectExpr("min(rev_id)", "max(rev_id)").first()
-        if first is not None and first <= self._last_rev_id:
-            self._revisions.replace(self.read().limit(0))
-        elif not self._pages.read().where(F.col("page_latest") == last).isEmpty():
-            return
-        self._write_pages()
+    def merge(self, events: DataFrame, run: str, time: datetime) -> None:
+        """Merge in one step the feed's `events` up to `time` that aren't merged yet.
 
-    def _write_pages(self) -> None:
-        latest = self.read().groupBy(F.col("rev_page").alias("page_id")).agg(
-            F.max("rev_id").alias("latest"),
-            F.max("page_namespace").alias("new_namespace"),
-            F.max("page_title").alias("new_title"),
+        Every save joins the history; one whose id stands for another text there gets a new id. The
+        latest event of a page replaces or deletes it, whatever a job has saved, unless a later one
+        was merged before. A page from the feed takes the place of a namesake that a job created.
+        """
+        happened = events.where(F.col("rc_timestamp") <= instant(time))
+        news = Saved(self._unmerged(happened), top=F.max(F.greatest("page_id", "rev_id")))
+        if not news.count:
+            return
+        texts = sieve_ids(happened, "rc_id", news.rows.select("rc_id"))
+        once = texts.selectExpr("rc_id", "rc_text AS rev_text").distinct().hint("merge")
+        described = news.rows.join(once, "rc_id").withColumn("digest", text_digest("rev_text"))
+        judged = Saved(
+            judge_revision_ids(materialize(described), self.snapshot().revision),
+            known=F.count_if("known"),
+            clashes=F.count_if("clashes"),
         )
-        self._pages.replace(
-            self._base.page.join(latest, "page_id", "full").selectExpr(
+        top, next_id = news.measures["top"], self._state.next_id
+        next_id = _beyond(top) if top >= next_id else next_id
+        merged = judged.rows.where("NOT clashes")
+        if judged.measures["clashes"]:
+            numbered = number_rows(judged.rows.where("clashes"), ["rc_id"])
+            renumbered = numbered.withColumn("rev_id", F.col("pos") + (next_id - 1))
+            merged = merged.unionByName(renumbered.drop("pos"))
+        merged = merged.withColumns(_signature(FEED, run, time))
+        names = {"page_id": "rev_page", "rc_timestamp": "rev_timestamp"}
+        self._add_step(
+            merged.where("NOT removed").withColumnsRenamed(names),
+            self._pages_after(merged),
+            next_id=next_id + judged.measures["clashes"],
+            pages=self._state.pages + news.count,
+            known=self._state.known + judged.measures["known"],
+        )
+
+    def _on_current_pages(self, edits: DataFrame) -> DataFrame:
+        """Join `edits` to their pages, without those that were planned on an older revision."""
+        pages = sieve(self.snapshot().page_states(), "page_id", edits.select("page_id"))
+        current = pages.select("page_id", F.struct("*").alias("page"))
+        given = set(edits.columns)
+        name = (f"coalesce(page.{c}, {c if c in given else 'NULL'}) AS {c}" for c in PAGE_NAME)
+        return (
+            edits.join(current, "page_id", "left")
+            .where("page_id IS NULL OR base_rev_id = page.page_latest")
+            .selectExpr(
                 "page_id",
-                "coalesce(page_namespace, new_namespace) AS page_namespace",
-                "coalesce(page_title, new_title) AS page_title",
-                "coalesce(page_is_redirect, 0) AS page_is_redirect",
-                "coalesce(latest, page_latest) AS page_latest",
+                *name,
+                "coalesce(page.page_is_redirect, 0) AS page_is_redirect",
+                "page.origin AS base_origin",
+                *(f"page.{column}" for column in ("wiki_latest", *EVENT_ORDER)),
+                "base_rev_id AS rev_parent_id",
+                "new_text AS rev_text",
+                *(column for column in DETAILS if column in given),
             )
         )
+
+    def _unmerged(self, events: DataFrame) -> DataFrame:
+        """Return without texts the events that add something, and whether each ``decides``."""
+        decided = self._journal.pages().select("page_id", F.struct(*EVENT_ORDER).alias("last"))
+        decides = F.isnull("last") | (F.struct(*EVENT_ORDER) > F.col("last"))
+        merged = self._journal.revisions().where(F.col("origin") == FEED).select("rc_id")
+        return (
+            changes_since(events, self._base.page_states().select("page_id", "wiki_latest"))
+            .join(merged, "rc_id", "left_anti")
+            .join(decided, "page_id", "left")
+            .withColumn("decides", decides)
+            .where("decides OR NOT removed")
+            .drop("last")
+        )
+
+    def _pages_after(self, merged: DataFrame) -> DataFrame:
+        deciding = merged.where("decides").drop("rev_text", "digest")
+        latest = latest_per_key(deciding, ["page_id"], EVENT_ORDER)
+        pages = latest.withColumnRenamed("rev_id", "page_latest")
+        displaced = (
+            self._journal.pages()
+            .where(f"page_id >= {self._state.first_id} AND NOT removed")
+            .join(pages.where("NOT removed"), PAGE_NAME, "left_semi")
+            .join(pages, "page_id", "left_anti")
+            .withColumn("removed", F.lit(True))
+        )
+        return pages.unionByName(displaced, allowMissingColumns=True)
+
+    def _add_step(self, revisions: DataFrame, pages: DataFrame, full=False, /, **state) -> None:
+        self._journal.add_step(revisions, pages, replace(self._state, **state), full)
+        self._state = self._journal.state
+
+    def _free_id(self, tables: Iterable[str], lowest: int) -> int | None:
+        """Return an id well above those in `tables`, or None if they all lie below `lowest`.
+
+        The filter reaches the Parquet reader, which as a rule settles it from the files' footers.
+        """
+        mentions = [
+            self._base.table(name)
+            .where(" OR ".join(f"{column} >= {lowest}" for column in ID_COLUMNS[name]))
+            .selectExpr(f"greatest({lowest}, {', '.join(ID_COLUMNS[name])})")
+            for name in tables
+            if self._base.has(name)
+        ]
+        [top] = reduce(DataFrame.union, mentions).toDF("id").select(F.max("id")).first()
+        return top and _beyond(top)
+
+    def _rewrite(self, next_id: int) -> None:
+        """Replace all steps by one that fits the snapshot at hand."""
+        journal, version = self._journal, self._base.version()
+        pages = Saved(journal.pages_on(self._base.page_states(), version))
+        saved_last = journal.pages().where(F.col("origin") == BOT)
+        if count := saved_last.join(pages.rows, "page_id", "left_anti").count():
+            logger.warning("The snapshot has newer versions of %d pages that jobs saved", count)
+        revisions = journal.revisions_on(self._base.revision, version)
+        is_copy = F.col("known") & (F.col("origin") == FEED)
+        current = pages.rows.selectExpr("page_latest AS rev_id")
+        needed = revisions.where(is_copy).join(current, "rev_id", "left_semi")
+        kept = revisions.where(~is_copy).unionByName(needed)
+        counts = {"pages": pages.count, "known": kept.where("known").count()}
+        self._add_step(kept, pages.rows, True, snapshot=version, next_id=next_id, **counts)
+
+
+def _beyond(used_id: int) -> int:
+    return used_id + min(ID_MARGIN, (2**63 - used_id) // 2)
+
+
+def _signature(origin: str, run: str, time: datetime) -> dict[str, Column]:
+    return {"origin": F.lit(origin), "run": F.lit(run), "run_date": utc_date(instant(time))}

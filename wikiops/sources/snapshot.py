@@ -3,7 +3,7 @@
 import os
 from collections.abc import Sequence
 from copy import copy
-from functools import reduce
+from functools import cached_property, reduce
 from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 
 from wikiops import filesystem
 from wikiops.operators.pruning import sieve_ids
-from wikiops.scratch import materialize
+from wikiops.operators.texts import revision_digests
+from wikiops.scratch import Saved, read_together
 from wikiops.sinks.commits import CommitLog
+from wikiops.sinks.journal import PAGE_COLUMNS, SAVED_REVISIONS, SNAPSHOT, Journal, conformed
+from wikiops.sinks.tables import KeyedTable
 from wikiops.sources.schemas import SCHEMAS, check_columns
 
 # A stream works off a longer backlog in several micro-batches, each of which is committed.
@@ -24,9 +27,11 @@ TEXT_INDEXES = "current_texts"
 TEXT_INDEX_SCHEMA = "rev_id bigint, rev_text string, namespace int"
 SEVERAL_NAMESPACES = -1
 
-# What jobs that save edits write: the page table after their edits, and the revisions they added.
-SAVED_PAGES = "saved_pages"
-SAVED_REVISIONS = "saved_revisions"
+# Indexes of digests: their subfolder and their columns. ``rc_id`` is the event behind a row, if any.
+DIGEST_INDEXES = "revision_digests"
+DIGEST_INDEX_SCHEMA = (
+    "rev_id bigint, page_id bigint, origin string, text_bytes bigint, digest binary, rc_id bigint"
+)
 
 Folder = str | os.PathLike
 
@@ -64,7 +69,8 @@ class Snapshot:
         self.folders = [os.fspath(folder).rstrip("/") for folder in folders]
         self._verify = verify
         self._tables: dict[str, DataFrame] = {}
-        self._fetched_texts: DataFrame | None = None
+        self._fetched_ids: list[Saved] = []
+        self._fetched_texts: list[Saved] = []
         self._chosen_saves: list[str] | None = None
 
     def has(self, name: str) -> bool:
@@ -73,16 +79,26 @@ class Snapshot:
 
     def table(self, name: str) -> DataFrame:
         """Return a table with exactly its declared columns."""
-        if name not in self._tables:
-            paths = self._require(name)
-            if self._verify:
-                check_columns(name, self.spark.read.parquet(*paths).schema, SCHEMAS[name])
-            self._tables[name] = self.spark.read.schema(SCHEMAS[name]).parquet(*paths)
-        return self._tables[name]
+        if name == "wiki_page" and self._journals:
+            return self.page_states().select(SCHEMAS[name].names)
+        rows = self._unedited(name)
+        return self._and_saved(rows) if name == "revision" else rows
+
+    def page_states(self) -> DataFrame:
+        """Return the pages with the `PAGE_COLUMNS`, which tell how each came to be as it is."""
+        return self._page_states
+
+    def saved_bases(self) -> DataFrame | None:
+        """Return each saved ``rev_id`` with ``wiki_latest``, the wiki's own revision under it."""
+        if not self._journals:
+            return None
+        return self._saved.where("rev_id != wiki_latest").select("rev_id", "wiki_latest")
 
     def texts(self) -> DataFrame:
         """Return ``rev_id`` and ``rev_text`` of all revisions, or else of those fetched before."""
-        return self._fetched_texts or self.revision.select("rev_id", "rev_text")
+        if self._fetched_texts:
+            return self._and_saved(read_together(self._fetched_texts))
+        return self.revision.select("rev_id", "rev_text")
 
     def current_revisions(self, *namespaces: int) -> DataFrame:
         """Return ``rev_id`` and ``rev_text`` of at least the current revisions in `namespaces`.
@@ -95,29 +111,78 @@ class Snapshot:
         texts = self.spark.read.schema(TEXT_INDEX_SCHEMA).parquet(*paths)
         if namespaces:
             texts = texts.where(F.col("namespace").isin(*namespaces, SEVERAL_NAMESPACES))
-        if saved := self._saved_revisions():
-            texts = texts.union(self.spark.read.schema(TEXT_INDEX_SCHEMA).parquet(*saved))
-        return texts.drop("namespace")
-
-    def with_texts_fetched(self, *revision_ids: DataFrame) -> "Snapshot":
+        texts = self._and_saved(texts.drop("namespace"))
+        states = [journal.state for journal in self._journals]
+        if not any(state.known or state.snapshot != self.version() for state in states):
+            return texts
+        # The feed has pointed a page at a revision of the history, which the index may lack.
+        known = self._saved.where("known").select(texts.columns).dropDuplicates(["rev_id"])
+        return texts.join(known, "rev_id", "left_anti").union(known)
+
+    def digests(self, wanted: DataFrame, with_feed: bool = False) -> DataFrame:
+        """Return ``rev_id`` and ``digest`` of at least the `wanted` revisions that can be read.
+
+        With an index of digests for this snapshot, that reads no text. Only such an index can add
+        the revisions that have come `with_feed` since the snapshot.
+        """
+        if not (paths := self._digest_index()):
+            if with_feed:
+                raise FileNotFoundError("Add the output of index_revision_digests to the source")
+            return revision_digests(sieve_ids(self.texts(), "rev_id", wanted))
+        if with_feed:
+            folder = paths[0].rpartition("/")[0]
+            stored = KeyedTable(self.spark, folder, ["rev_id"], DIGEST_INDEX_SCHEMA).read()
+            if self._journals:
+                stored = stored.join(self._saved.where("NOT known"), "rev_id", "left_anti")
+        else:
+            rows = self.spark.read.schema(DIGEST_INDEX_SCHEMA).parquet(paths[0])
+            stored = rows.where(F.col("origin") == SNAPSHOT)
+        digests = self._and_saved(stored.select("rev_id", "digest")).where("digest IS NOT NULL")
+        return sieve_ids(digests, "rev_id", wanted)
+
+    def has_digests(self) -> bool:
+        """Tell whether there is an index of digests for this snapshot."""
+        return bool(self._digest_index())
+
+    def with_texts_fetched(
+        self, *revision_ids: DataFrame, earlier: "Snapshot | None" = None
+    ) -> "Snapshot":
         """Return a view for several steps that between them need only the texts of `revision_ids`.
 
-        The history is scanned now, once for all of them. With an index there is no need to.
+        The history is scanned now, once for all of them. There is no need to with an index, nor for
+        what an `earlier` view of the same snapshot has fetched.
         """
         if self._text_index() or not revision_ids:
             return self
-        view, wanted = copy(self), materialize(reduce(DataFrame.union, revision_ids))
-        view._fetched_texts = materialize(sieve_ids(self.texts(), "rev_id", wanted))
+        view, earlier = copy(self), earlier or self
+        view._fetched_ids, view._fetched_texts = earlier._fetched_ids, earlier._fetched_texts
+        wanted = reduce(DataFrame.union, revision_ids).toDF("rev_id")
+        at_hand = read_together(view._fetched_ids) if view._fetched_ids else wanted.limit(0)
+        missing = Saved(wanted.join(self._and_saved(at_hand), "rev_id", "left_anti"))
+        if missing.count or not view._fetched_ids:
+            history = self._unedited("revision").select("rev_id", "rev_text")
+            found = sieve_ids(history, "rev_id", missing.rows).join(missing.rows, "rev_id", "semi")
+            view._fetched_ids = [*view._fetched_ids, missing]
+            view._fetched_texts = [*view._fetched_texts, Saved(found)]
         return view
 
+    def version(self) -> str:
+        """Return a text that changes with the files of the pages and revisions, but not by saves."""
+        return self._version
+
     def text_index_name(self) -> str:
         """Return the name of the index of current texts, which changes with its source tables."""
-        paths = self._find_unedited("wiki_page") + self._find_unedited("revision")
-        return f"{TEXT_INDEXES}/{self._digest(paths)}"
+        return f"{TEXT_INDEXES}/{self.version()}"
+
+    def digest_index_name(self) -> str:
+        """Return the name of the index of digests, which changes with the revision table."""
+        return f"{DIGEST_INDEXES}/{self._digest(self._find('revision'))}"
 
     def versions(self) -> list[str]:
         """Return for each table that is present a text that changes whenever its files do."""
-        return [f"{name} {self._digest(paths)}" for name in SCHEMAS if (paths := self._find(name))]
+        files = {name: self._find(name) for name in SCHEMAS}
+        files["wiki_page"] += [journal.steps[-1] for journal in self._journals]
+        return [f"{name} {self._digest(paths)}" for name, paths in files.items() if paths]
 
     def stream(self, name: str, every: str | None = None) -> DataFrame:
         """Return a table as a stream, which also delivers the files later added to its folder.
@@ -168,27 +233,58 @@ class Snapshot:
                 break
         return [f for f in above if filesystem.exists(self.spark, f"{f}/{SAVED_REVISIONS}")]
 
-    def _saved_revisions(self) -> list[str]:
-        return [p for f in self._folders_with_saves() for p in self._find_in(f, SAVED_REVISIONS)]
+    @cached_property
+    def _journals(self) -> list[Journal]:
+        """The journals that lie over the snapshot, the lowest first."""
+        journals = (Journal(self.spark, folder) for folder in reversed(self._folders_with_saves()))
+        return [journal for journal in journals if journal.steps]
+
+    @cached_property
+    def _version(self) -> str:
+        return self._digest(self._find("wiki_page") + self._find("revision"))
+
+    @cached_property
+    def _page_states(self) -> DataFrame:
+        unchanged = f"'{SNAPSHOT}' AS origin", "page_latest AS wiki_latest", "false AS removed"
+        pages = conformed(self._unedited("wiki_page").selectExpr("*", *unchanged), PAGE_COLUMNS)
+        for journal in self._journals:
+            pages = journal.laid_over(pages, self.version())
+        return pages
+
+    @cached_property
+    def _saved(self) -> DataFrame:
+        history = self._unedited("revision")
+        revisions = (journal.revisions_on(history, self.version()) for journal in self._journals)
+        return reduce(DataFrame.unionByName, revisions)
+
+    def _and_saved(self, rows: DataFrame) -> DataFrame:
+        """Add to `rows` of the snapshot's revisions the same columns of those saved since."""
+        if not self._journals:
+            return rows
+        return rows.union(self._saved.where("NOT known").select(rows.columns))
+
+    def _unedited(self, name: str) -> DataFrame:
+        if name not in self._tables:
+            paths = self._require(name)
+            if self._verify:
+                check_columns(name, self.spark.read.parquet(*paths).schema, SCHEMAS[name])
+            self._tables[name] = self.spark.read.schema(SCHEMAS[name]).parquet(*paths)
+        return self._tables[name]
 
     def _text_index(self) -> list[str]:
-        indexed = any(filesystem.exists(self.spark, f"{f}/{TEXT_INDEXES}") for f in self.folders)
-        return self._find(self.text_index_name()) if indexed else []
+        return self._find(self.text_index_name()) if self._holds(TEXT_INDEXES) else []
+
+    def _digest_index(self) -> list[str]:
+        return self._find(self.digest_index_name()) if self._holds(DIGEST_INDEXES) else []
+
+    def _holds(self, subfolder: str) -> bool:
+        return any(filesystem.exists(self.spark, f"{f}/{subfolder}") for f in self.folders)
 
     def _digest(self, paths: list[str]) -> str:
         stamps = "\n".join(filesystem.version_stamp(self.spark, path) for path in paths)
         return sha256(stamps.encode()).hexdigest()[:16]
 
     def _find(self, name: str) -> list[str]:
-        paths = self._find_unedited(name)
-        if paths and name == "revision":
-            return paths + self._saved_revisions()
-        if paths and name == "wiki_page":
-            edited = (self._find_in(folder, SAVED_PAGES) for folder in self._folders_with_saves())
-            return next(filter(None, edited), paths)
-        return paths
-
-    def _find_unedited(self, name: str) -> list[str]:
         return next(filter(None, (self._find_in(folder, name) for folder in self.folders)), [])
 
     def _find_in(self, folder: str, name: str) -> list[str]:
