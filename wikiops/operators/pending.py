@@ -1,14 +1,16 @@
 """Pending changes: edits that wait for approval before readers see them."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wikiops.operators.pruning import sieve_ids
-from wikiops.operators.texts import revision_digests
-
 # The columns that identify a pending change, however often it is polled.
 CHANGE = ["page_id", "stable_revid", "revid"]
 
+# Gives ``rev_id`` and ``digest`` for a column of wanted revisions, as `Snapshot.digests` does.
+DigestLookup = Callable[[DataFrame], DataFrame]
+
 
 def scan_pending(polls: DataFrame, max_size_change: int = 0) -> DataFrame:
     """Keep the polled changes whose size is known to differ by at most `max_size_change` bytes."""
@@ -20,23 +22,21 @@ def compared_revisions(changes: DataFrame) -> DataFrame:
     return changes.withColumn("rev_id", F.explode(F.array("stable_revid", "revid")))
 
 
-def compare_texts(changes: DataFrame, revision: DataFrame) -> DataFrame:
+def compare_texts(changes: DataFrame, digests: DigestLookup) -> DataFrame:
     """Add ``same_text`` to distinct changes: whether the pending text equals the stable one.
 
-    It is null if either text cannot be read. The revisions are scanned once, and only digests of
-    their texts are shuffled.
+    It is null if either text cannot be read. Both sides' `digests` are looked up at once.
     """
     sides = compared_revisions(changes)
-    digests = revision_digests(sieve_ids(revision, "rev_id", sides.select("rev_id")))
     same_text = F.when(F.count("digest") == 2, F.min("digest") == F.max("digest"))
     return (
-        sides.join(digests, "rev_id", "left")
+        sides.join(digests(sides.select("rev_id")), "rev_id", "left")
         .groupBy(*changes.columns)
         .agg(same_text.alias("same_text"))
     )
 
 
-def no_net_change(polls: DataFrame, revision: DataFrame) -> DataFrame:
+def no_net_change(polls: DataFrame, digests: DigestLookup) -> DataFrame:
     """Return, once each, the polled changes that leave the text as it was last accepted."""
     changes = polls.where("stable_revid IS NOT NULL").select(*CHANGE).distinct()
-    return compare_texts(changes, revision).where("same_text").select(*CHANGE)
+    return compare_texts(changes, digests).where("same_text").select(*CHANGE)

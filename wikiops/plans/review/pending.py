@@ -1,5 +1,7 @@
 """The jobs that act on the queue of pending changes."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,21 +17,31 @@ ACCEPT_REASON = "Task 65: Automatically accept, no net change"
 
 
 def pending_revisions(wiki: Snapshot) -> DataFrame:
-    """Return the ids of the revisions whose texts `accept_unchanged_pending` compares."""
-    return compared_revisions(scan_pending(wiki.pending_changes)).select("rev_id")
+    """Return the ids of the revisions whose texts `accept_unchanged_pending` has to read."""
+    compared = compared_revisions(scan_pending(wiki.pending_changes)).select("rev_id")
+    return compared.limit(0) if wiki.has_digests() else compared
 
 
 def accept_unchanged_pending(
-    spark: SparkSession, source: Source, output: Destination = None, *, dry_run: bool = False
+    spark: SparkSession,
+    source: Source,
+    output: Destination = None,
+    *,
+    with_feed: bool = False,
+    dry_run: bool = False,
 ) -> DataFrame:
     """Accept the pending revisions whose text is exactly the last accepted text.
 
-    An edit and its revert leave nothing to review. A text that cannot be read never matches.
+    An edit and its revert leave nothing to review. A text that cannot be read never matches. Given
+    the table of `index_revision_digests`, no text is read at all, and `with_feed` also decides on
+    the revisions that were saved after the snapshot.
+
     Appends to the table ``actions`` and writes the next ``pending_changes``. Returns ``page_id``,
     ``stable_revid``, ``revid`` and ``reason``.
     """
     wiki = open_snapshot(spark, source)
-    accepted = no_net_change(scan_pending(wiki.pending_changes), wiki.texts())
+    digests = partial(wiki.digests, with_feed=with_feed)
+    accepted = no_net_change(scan_pending(wiki.pending_changes), digests)
     if not dry_run:
         out = Output(spark, output)
         accepted = materialize(accepted)
@@ -41,18 +53,23 @@ def accept_unchanged_pending(
 
 
 def clear_accepted_pending(
-    spark: SparkSession, source: Source, output: Destination = None, *, dry_run: bool = False
+    spark: SparkSession,
+    source: Source,
+    output: Destination = None,
+    *,
+    with_feed: bool = False,
+    dry_run: bool = False,
 ) -> DataFrame:
     """Build the queue that is left to people: each page's latest entry, unless it is accepted.
 
     Writes and returns the table ``pending_queue``: the entry's columns and ``held_because``, which
-    is 'size', 'unreadable' or 'text'.
+    is 'size', 'unreadable' or 'text'. Texts are compared as by `accept_unchanged_pending`.
     """
     wiki = open_snapshot(spark, source)
     entries = latest_per_key(wiki.pending_changes, ["page_id"], ["polled_at"])
     resized = entries.where("diff_size IS DISTINCT FROM 0").selectExpr("*", "'size' held_because")
     compared = (
-        compare_texts(scan_pending(entries), wiki.revision)
+        compare_texts(scan_pending(entries), partial(wiki.digests, with_feed=with_feed))
         .where("same_text IS NOT TRUE")
         .select(*entries.columns, F.expr("if(same_text IS NULL, 'unreadable', 'text')"))
     )

@@ -1,11 +1,17 @@
 """Laying out a snapshot's texts for the jobs that run on it many times."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wikiops.functions.expressions import text_digest
+from wikiops.operators.feed import saves
+from wikiops.operators.pruning import sieve_ids
 from wikiops.operators.texts import with_text
+from wikiops.scratch import Saved, materialize
+from wikiops.sinks.journal import FEED, SNAPSHOT
 from wikiops.sinks.output import Destination, Output
-from wikiops.sources.snapshot import SEVERAL_NAMESPACES, Source, open_snapshot
+from wikiops.sinks.tables import KeyedTable
+from wikiops.sources.snapshot import DIGEST_INDEX_SCHEMA, SEVERAL_NAMESPACES, Source, open_snapshot
 
 
 def index_current_texts(
@@ -37,3 +43,51 @@ def index_current_texts(
         .groupBy("namespace")
         .agg(F.count("*").alias("texts"), F.sum(F.octet_length("rev_text")).alias("bytes"))
     )
+
+
+def index_revision_digests(
+    spark: SparkSession, source: Source, output: Destination = None
+) -> DataFrame:
+    """Keep a table of the digests of all texts, so that revisions are compared without reading any.
+
+    The first run on a snapshot hashes its history. Every run then adds the revisions that the feed
+    has brought since, and reads only their texts. With `output` among their `source` folders, the
+    jobs on pending changes use the table, together with the very history that it was made from.
+
+    Returns ``rev_id``, ``page_id``, the ``origin`` ('snapshot' or 'feed'), ``text_bytes`` and the
+    SHA-256 ``digest``; both are null for a hidden text.
+    """
+    given = open_snapshot(spark, source)
+    wiki = given.before_saves(*given.folders)
+    out = Output(spark, output)
+    index = out.keyed_table(wiki.digest_index_name(), ["rev_id"], DIGEST_INDEX_SCHEMA)
+    if not index.exists():
+        entry = _entry("rev_id", "rev_page", SNAPSHOT, "rev_text", F.lit(None).cast("bigint"))
+        index.replace(wiki.revision.select(entry).sortWithinPartitions("rev_id"))
+    if wiki.has("recentchanges"):
+        _add_saves(index, saves(wiki.recentchanges).where("rc_this_oldid IS NOT NULL"))
+    return index.read().withColumn("digest", F.lower(F.hex("digest"))).drop("rc_id")
+
+
+def _entry(rev_id: str, page_id: str, origin: str, text: str, rc_id: Column) -> list[Column]:
+    return [
+        F.col(rev_id).alias("rev_id"),
+        F.col(page_id).alias("page_id"),
+        F.lit(origin).alias("origin"),
+        F.octet_length(text).cast("bigint").alias("text_bytes"),
+        text_digest(text).alias("digest"),
+        rc_id.alias("rc_id"),
+    ]
+
+
+def _add_saves(index: KeyedTable, events: DataFrame) -> None:
+    """Let each revision's first event stand for it, unless the snapshot or an earlier one does."""
+    by_revision = events.groupBy(F.col("rc_this_oldid").alias("saved_id"))
+    firsts = materialize(by_revision.agg(F.min("rc_id").alias("event")))
+    stored = sieve_ids(index.read().select("rev_id", "rc_id"), "rev_id", firsts.select("saved_id"))
+    settled = F.expr("rev_id = saved_id AND (rc_id IS NULL OR rc_id <= event)")
+    news = Saved(firsts.join(stored, settled, "left_anti").selectExpr("event AS rc_id"))
+    if news.count:
+        entry = _entry("rc_this_oldid", "rc_cur_id", FEED, "rc_text", F.col("rc_id"))
+        entries = sieve_ids(events, "rc_id", news.rows).select(entry).distinct()
+        index.upsert(entries.join(news.rows, "rc_id").sortWithinPartitions("rev_id"))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wikiops.conventions import AUTOPATROLLED, UNREVIEWED
-from wikiops.plans.snapshots.indexing import index_current_texts
+from wikiops.plans.snapshots.indexing import index_current_texts, index_revision_digests
 from wikiops.session import concurrently, summary_table
 from wikiops.sinks.output import Destination, Output
 from wikiops.sinks.tables import Table
@@ -57,7 +57,7 @@ def load_wiki_snapshot(
     """Load raw wiki files into validated tables, setting repeated and invalid rows aside.
 
     Every table is checked against its declared schema before anything is written. Afterwards
-    `output` serves as the `source` of any job, and includes the index of current texts.
+    `output` serves as the `source` of any job, and includes the indexes of texts and digests.
     ``quarantine/<table>`` holds the rejected rows with their ``reason``. Returns ``table_name``,
     ``rows_read``, ``repeats``, ``rejected`` and ``loaded``.
     """
@@ -65,7 +65,8 @@ def load_wiki_snapshot(
     concurrently(spark, raw.table, SCHEMAS)
     out = Output(spark, output)
     tallies = concurrently(spark, partial(_load_table, raw, out), SCHEMAS)
-    index_current_texts(spark, out.path, out.path)
+    indexes = index_current_texts, index_revision_digests
+    concurrently(spark, lambda index: index(spark, out.path, out.path), indexes)
     return summary_table(spark, tallies, SUMMARY)
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from wikiops.functions.times import period_start, shifted
 from wikiops.operators.actions import ACCEPT
-from wikiops.operators.pending import CHANGE, compared_revisions, no_net_change, scan_pending
-from wikiops.operators.pruning import near_ids, within_range
+from wikiops.operators.pending import CHANGE, no_net_change, scan_pending
+from wikiops.operators.pruning import within_range
 from wikiops.operators.tuning import skew_ready
 from wikiops.plans.review.pending import ACCEPT_REASON
 from wikiops.scratch import Saved
@@ -42,9 +42,7 @@ def stream_pending_accepts(
     actions = out.table("actions", changes.withColumns(verdict).schema)
 
     def merge(batch: DataFrame) -> None:
-        wanted = compared_revisions(batch).select("rev_id")
-        revision = near_ids(wiki.reopened().revision, "rev_id", wanted)
-        accepted = no_net_change(batch, revision).withColumns(verdict)
+        accepted = no_net_change(batch, wiki.reopened().digests).withColumns(verdict)
         actions.append_new(accepted, ["revid", "stable_revid", "page_id"], batch.select("revid"))
 
     follow(changes, merge, out, every)
