@@ -98,7 +98,7 @@ def test_a_full_copy_feeds_the_jobs(spark, settings, databases, output, tmp_path
     }
 
     copy = Snapshot(spark, output, verify=True)
-    assert rows(copy.revision) == [(7, 2**62, None, 1, at(minutes=90), "#REDIRECT [[Cafe]]")]
+    assert rows(copy.revision) == [(7, 2**62, 0, 1, at(minutes=90), "#REDIRECT [[Cafe]]")]
     assert copy.globaluser.first()["gu_groups"] == ["global-rollbacker", "steward"]
     assert values(patrol_redirects(spark, copy, dry_run=True), "reason") == ["Rule C"]
 
