@@ -1,6 +1,7 @@
 """The column functions that rewrite page text. The texts are made up, many deliberately broken."""
 
 import random
+import re
 import time
 
 import pytest
@@ -12,7 +13,7 @@ from tests.results import evaluate
 from wikiops.functions.cases import board_cases, releasable_holds, release_holds
 from wikiops.functions.category_links import DISABLED_SPAN, disable_categories, linked_categories
 from wikiops.functions.spans import rewrite_outside
-from wikiops.functions.templates import set_template_parameter
+from wikiops.functions.templates import set_template_parameter, without_calls
 
 OPEN = "{{Draft categories|\n"
 TOKEN = "{{subst:FULLPAGENAME}}"
@@ -160,3 +161,27 @@ def test_a_heading_counts_for_its_first_case_only(spark):
     [cases] = evaluate(spark, board_cases, [board])
     found = [(case["heading"], case["status"], case["held"]) for case in cases]
     assert found == [("A", "Closed", False), ("B", "open", True)]
+
+
+def test_nested_calls_are_removed_as_by_a_stack(spark):
+    def plain(text):
+        kept, open_calls = [], []
+        for piece in re.findall(r"\{\{(?:w\|)?|\}\}|.", text):
+            kept.append(piece)
+            if piece.startswith("{{"):
+                open_calls.append(len(kept) - 1)
+            elif piece == "}}" and open_calls and kept[start := open_calls.pop()] == "{{w|":
+                del kept[start:]
+        return "".join(kept)
+
+    chance = random.Random(6)
+    texts = [pieces(chance, ["{{w|", "{{x", "}}", "}}", "a", "b{c"], 14) for _ in range(3000)]
+    assert evaluate(spark, lambda text: without_calls(text, ["w"]), texts) == [*map(plain, texts)]
+
+
+def test_nested_calls_are_removed_from_a_long_page_in_linear_time(spark):
+    filler = "{{x}} some words " * 60_000
+    texts = ["{{w|{{x}}}}" + filler, "{{w|{{x}}}} kept" * 60_000]
+    started = time.perf_counter()
+    left = evaluate(spark, lambda text: without_calls(text, ["w"]), texts)
+    assert left == [filler, " kept" * 60_000] and time.perf_counter() - started < 15

@@ -47,22 +47,58 @@ def without_calls(text: Column, names: Sequence[str]) -> Column:
     """
     start = rf"(?i)\{{\{{{one_of(names)}\|"
 
-    def state(kept: Column, held: Column, depth: Column) -> Column:
-        return F.struct(kept.alias("kept"), held.alias("held"), depth.alias("depth"))
-
-    def step(so_far: Column, piece: Column) -> Column:
-        kept, held, depth = so_far["kept"], so_far["held"], so_far["depth"]
-        deeper = depth + piece.startswith("{{").cast("int") - (piece == "}}").cast("int")
-        return (
-            F.when((depth == 0) & ~piece.rlike(start), state(F.concat(kept, piece), held, depth))
-            .when(deeper == 0, state(kept, F.lit(""), deeper))
-            .otherwise(state(kept, F.concat(held, piece), deeper))
-        )
-
     def counted(rest: Column) -> Column:
         pieces = F.regexp_extract_all(rest, F.lit(r"\}\}|\{\{[^{}]*+|[^{}]++|[{}]"), 0)
-        nothing = state(F.lit(""), F.lit(""), F.lit(0))
-        left = F.aggregate(pieces, nothing, step, lambda end: F.concat(end["kept"], end["held"]))
+        left = let(pieces, lambda parts: _outside(parts, _closed_calls(parts, start)))
         return F.when(rest.rlike(start), left).otherwise(rest)
 
     return let(F.regexp_replace(text, rf"{start}[^{{}}]*+\}}\}}", ""), counted)
+
+
+def _closed_calls(pieces: Column, start: str) -> Column:
+    """The numbers of the ``first`` and ``last`` piece of each call that opens with `start`.
+
+    A brace's depth follows from its rank among all braces and among those of its kind. In the order
+    of depth and place, a call's opening brace is directly followed by its closing one.
+    """
+
+    def brace(at: Column, rank: Column) -> Column:
+        opens = pieces[at] != "}}"
+        return F.struct(at.alias("at"), rank.alias("rank"), opens.alias("opens"))
+
+    def with_depth(own: Column, alike_before: Column) -> Column:
+        surplus = 2 * alike_before - own.rank
+        depth = F.when(own.opens, surplus).otherwise(-surplus - 1)
+        return F.struct(depth.alias("depth"), own.at.alias("at"), own.opens.alias("opens"))
+
+    def by_depth(braces: Column) -> Column:
+        kinds = F.filter(braces, lambda own: own.opens), F.filter(braces, lambda own: ~own.opens)
+        return F.sort_array(F.concat(*(F.transform(kind, with_depth) for kind in kinds)))
+
+    def calls(ordered: Column) -> Column:
+        def call(own: Column, number: Column) -> Column:
+            after = F.get(ordered, number + 1)
+            wanted = own.opens & (after.depth == own.depth) & pieces[own.at].rlike(start)
+            return F.when(wanted, F.struct(own.at.alias("first"), after.at.alias("last")))
+
+        return F.array_compact(F.transform(ordered, call))
+
+    def place(piece: Column, at: Column) -> Column:
+        return F.when(piece.startswith("{{") | (piece == "}}"), at)
+
+    braces = F.transform(F.array_compact(F.transform(pieces, place)), brace)
+    return let(let(braces, by_depth), calls)
+
+
+def _outside(pieces: Column, calls: Column) -> Column:
+    """Join the `pieces` that lie in none of the `calls`: where as many have ended as started."""
+
+    def gap(end: Column, start: Column) -> Column:
+        return F.array_join(F.slice(pieces, end + 2, F.greatest(start - end - 1, F.lit(0))), "")
+
+    def joined(found: Column) -> Column:
+        ends = F.array_prepend(F.sort_array(found["last"]), -1)
+        starts = F.array_append(F.sort_array(found["first"]), F.size(pieces))
+        return F.array_join(F.zip_with(ends, starts, gap), "")
+
+    return let(calls, joined)
