@@ -6,7 +6,7 @@ from wikiops.plans.categories.structure import (
     category_sizes,
     container_category_descendants,
 )
-from wikiops.plans.daily_runs import carry_edits_between_runs
+from wikiops.plans.daily_runs import carry_edits_between_runs, run_jobs_on_changing_wiki
 from wikiops.plans.history.pages import no_net_change_revisions, noticeboard_case_history
 from wikiops.plans.history.trust import (
     extract_trusted_lists,
@@ -70,6 +70,7 @@ from wikiops.plans.review.statistics import (
     global_group_reviews,
     review_backlog_by_day,
 )
+from wikiops.plans.rewrites.rollbacks import roll_back_faulty_edits
 from wikiops.plans.rewrites.scheduled import (
     apply_page_edits,
     disable_draft_categories,
@@ -84,7 +85,8 @@ from wikiops.plans.rewrites.sweeps import (
     stub_fix_reach,
     sweep_untracked_drafts,
 )
-from wikiops.plans.snapshots.indexing import index_current_texts
+from wikiops.plans.snapshots.dumps import import_history_dump
+from wikiops.plans.snapshots.indexing import index_current_texts, index_revision_digests
 from wikiops.plans.snapshots.loading import load_wiki_snapshot
 from wikiops.plans.snapshots.lookups import check_snapshot_references, fetch_text_by_title
 from wikiops.plans.snapshots.replicas import copy_replica_snapshot, scan_replica_database
@@ -124,6 +126,7 @@ _JOBS = (
     rewrite_outside_protected_spans,
     find_repeating_edits,
     stub_fix_reach,
+    roll_back_faulty_edits,
     send_due_reminders,
     append_talk_messages,
     backfill_missed_reminders,
@@ -131,6 +134,7 @@ _JOBS = (
     reminder_subscribers,
     run_maintenance_jobs,
     carry_edits_between_runs,
+    run_jobs_on_changing_wiki,
     publish_reports_and_logs,
     triaged_redirects,
     classify_redirect_titles,
@@ -162,6 +166,8 @@ _JOBS = (
     evaluate_subcategory_suggestions,
     load_wiki_snapshot,
     index_current_texts,
+    index_revision_digests,
+    import_history_dump,
     check_snapshot_references,
     fetch_text_by_title,
     scan_replica_database,

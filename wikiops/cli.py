@@ -22,9 +22,13 @@ SAMPLE_ROWS = 20
 OPTION_STYLES = {
     bool: {"action": "store_true"},
     int: {"type": int},
+    int | None: {"type": int},
     float: {"type": float},
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     datetime: {"type": datetime.fromisoformat, "metavar": "TIME"},
+    Sequence[datetime]: {"type": datetime.fromisoformat, "nargs": "+", "required": True},
+    Sequence[str]: {"nargs": "+", "required": True},
+    Sequence[str] | None: {"nargs": "+"},
 }
 
 
@@ -36,6 +40,8 @@ def _option(parameter: inspect.Parameter, today: date) -> dict[str, Any]:
         # Default dates keep their distance from the day of the run.
         default += today - DEFAULT_RUN_DATE
     style = OPTION_STYLES.get(parameter.annotation, {})
+    if style.get("required"):
+        return style
     return {**style, "default": default, "help": "default: %(default)s"}
 
 
