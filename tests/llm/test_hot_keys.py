@@ -18,6 +18,7 @@ ROWS = 900
 @pytest.fixture
 def small_salts(monkeypatch):
     monkeypatch.setattr(hot_keys, "MIN_ROWS_PER_SALT", 5)
+    monkeypatch.setattr(hot_keys, "MAX_BROADCAST_ENTRIES", 0)
 
 
 @pytest.fixture

@@ -1,231 +1,245 @@
 """Finding benchmark items in documents, also when their numbers, names or units were changed.
 
-Items and documents are cut into windows of tokens, each hashed as it stands and as a template.
-Windows are joined on their hashes. Matches at the same distance form an alignment of a document
-with an item, which counts as a whole only if the document fills the item's slots consistently.
-
-A bit filter of the benchmark's windows, of bounded size, drops nearly all other windows where they
-are made. A benchmark too large for it only makes the join larger, so any size gives exact results.
+1. Items and documents are cut into windows, each hashed as it stands and as a template.
+2. A bit filter of the benchmark's windows, of bounded size, drops nearly all others in the scan.
+   What is left of a document is its *excerpt*; equal excerpts are judged once.
+3. Excerpts are joined on the hash to each item's rarer windows. Its most common ones, such as a
+   stem that many questions share, are too few to make a leak, and are looked up only afterwards.
+4. `measure_leak` chains the shared windows of a pair and checks their slots.
+
+None of these steps loses a match, whatever the size of the benchmark.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wikiops.llm.arrays import lists, offsets_of, ranges, records, to_numpy, window_hashes
-from wikiops.llm.tables import document_key, save_step, spare_name, whole_text, with_notes
-from wikiops.llm.templates import (
-    KIND_BITS,
-    LITERAL,
-    NAME_SLOT,
-    NUMBER_SLOT,
-    UNIT_SLOT,
-    Tokens,
-    tokenize,
-)
-from wikiops.llm.workers import apply_to_column
+from wikiops.llm.arrays import lists, offsets_of, records, run_edges, to_numpy, window_hashes
+from wikiops.llm.chains import Matching, measure_leak
+from wikiops.llm.hot_keys import look_up
+from wikiops.llm.tables import document_key, save_step, spare_name, with_notes, with_results
+from wikiops.llm.templates import Form, plain_and_template
 from wikiops.scratch import Saved
 
-# The filter has a 64-bit word per window of the benchmark, but at most 2**20 words, or 8 MB.
-MAX_FILTER_ADDRESS_BITS = 20
-
-_FILTER_SHIFTS = (20, 26, 32, 38)
-_WINDOWS = "array<struct<hash long, position int, length int, values array<long>, bare boolean>>"
-
-
-@dataclass(frozen=True)
-class Matching:
-    """How much of a benchmark item a document must hold to be contaminated.
+# The filter has about eight 64-bit words per window of the benchmark, but at most 2**22, or 32 MB.
+MAX_FILTER_ADDRESS_BITS = 22
 
-    Its matching windows of `window` tokens must cover `min_tokens` of the item's tokens, or all of
-    a shorter item. An item shorter than a window is one window. One with fewer than `shortest_item`
-    tokens cannot be told from ordinary text and never matches. Every window with a slot is used as
-    a template. Slots alone match by chance, so changed ones count only if their whole alignment has
-    half a window's worth of literal tokens.
-    """
-
-    window: int = 8
-    min_tokens: int = 13
-    shortest_item: int = 5
+_FILTER_SHIFTS = (18, 24, 30, 36)
+_PLACE = "position int, parts string"
+_ITEM_WINDOWS = f"""item_tokens int, windows array<struct<
+    hash long, places array<struct<{_PLACE}, start int, end int>>,
+    is_template boolean, width int, bare boolean>>"""
+_EXCERPT = f"windows array<struct<hash long, found array<struct<{_PLACE}>>>>"
+_MEASURES = ("matched_tokens", "changed_slots", "clashes")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """Return a row for each document and item of `benchmark` (``item_id``, ``text``) that it holds.
 
-    The columns are ``doc_id``, ``item_id``, ``matched_tokens``, ``item_tokens`` and
-    ``changed_slots``, which is 0 for a verbatim copy. Repeated rows are reported once.
+    The columns are ``doc_id``, ``item_id``, ``matched_tokens``, ``item_tokens``, ``changed_slots``,
+    which is 0 for a verbatim copy, and the forgiven ``clashes``. Repeated rows are reported once.
     """
-    leaks = _leaks(docs, benchmark, matching)
-    return leaks.select("doc_id", "item_id", "matched_tokens", "item_tokens", "changed_slots")
+    holders, leaks = _leaks(docs, document_key(), benchmark, matching)
+    found = look_up(holders.distinct(), leaks.rows, leaks.count, ["excerpt"], F.col("doc"))
+    return found.select("doc_id", "item_id", "matched_tokens", "item_tokens", *_MEASURES[1:])
 
 
 def flag_contaminated(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
-    """Add ``contaminated``, and ``item_id``, ``matched_tokens`` and ``changed_slots`` of its leak.
+    """Add ``contaminated`` and, as in `find_leaks`, the leak's ``item_id`` and three counts.
 
-    Of several leaks the longest is named, and of equal ones that with the smallest ``item_id``.
-    Case, punctuation and spacing don't matter. A null or empty text is clean, as is every text if
-    the benchmark is empty; items without text match nothing. Repeated rows get the same verdict.
-    Columns that have one of these names are replaced.
+    Of several leaks the longest is named, then the least changed, then that with the smallest
+    ``item_id``. Punctuation and spacing don't matter, nor does case in a verbatim copy. A null or
+    empty text is clean, as is every text if the benchmark is empty; items without a token match
+    nothing. Repeated rows get the same verdict. Columns that have one of these names are replaced.
     """
-    longest = "min((-matched_tokens AS lack, item_id, matched_tokens, changed_slots)) AS leak"
-    notes = save_step(_leaks(docs, benchmark, matching).groupBy("doc").agg(F.expr(longest))).rows
-    named = ("leak.item_id", "leak.matched_tokens", "leak.changed_slots")
-    noted = with_notes(docs, notes.select("doc", F.lit(True).alias("contaminated"), *named))
-    return noted.fillna({"contaminated": False, "matched_tokens": 0, "changed_slots": 0})
+    holders, leaks = _leaks(docs, document_key(), benchmark, matching)
+    order = "-matched_tokens AS lack, changed_slots, item_id, matched_tokens, clashes"
+    longest = leaks.rows.groupBy("excerpt").agg(F.expr(f"min(({order})) AS leak"))
+    found = look_up(holders, longest, leaks.count, ["excerpt"], F.col("doc"))
+    named = (f"leak.{name}" for name in ("item_id", *_MEASURES))
+    notes = save_step(found.selectExpr("doc", "true AS contaminated", *named).distinct()).rows
+    return with_notes(docs, notes).fillna({"contaminated": False, **dict.fromkeys(_MEASURES, 0)})
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
+    docs: DataFrame,
+    benchmark: DataFrame,
+    matching: Matching = Matching(),
+    originals: DataFrame | None = None,
 ) -> DataFrame:
-    """Return the documents that `flag_contaminated` finds clean."""
-    name = spare_name()
-    leaking = save_step(_leaks(docs, benchmark, matching).select("doc").distinct()).rows
-    return with_notes(docs, leaking.withColumn(name, F.lit(True))).where(F.isnull(name)).drop(name)
-
-
-def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
-    spark = docs.sparkSession
-    item_windows = _windows_column(spark, lambda tokens: _item_windows(tokens, matching))
-    items = save_step(
-        benchmark.select("item_id", "text")
-        .distinct()
-        .select("item_id", F.xxhash64("text").alias("item"), F.inline(item_windows)),
-        widths=F.collect_set(F.size("values")),
-        bare=F.count_if("bare"),
-    )
-    widths = sorted(items.measures["widths"] or ())
-    bits = spark.sparkContext.broadcast(_bit_filter(items.rows, items.count))
-    doc_windows = _windows_column(spark, lambda tokens: _hits(tokens, widths, bits.value))
-    hits = docs.select(document_key(), "doc_id", F.inline(doc_windows)).selectExpr(
-        "doc", "doc_id", "hash", "bare", "position AS doc_position", "values AS doc_values"
-    )
-
-    token = "named_struct('at', position + i, 'was', value, 'now', doc_values[i])"
-    matches = _matching_windows(hits, items).selectExpr(
-        "*", f"transform(values, (value, i) -> {token}) AS tokens", "length AS item_tokens"
-    )
-    pair = ("doc", "doc_id", "item", "item_id", "item_tokens")
-    alignments = matches.groupBy(*pair, F.expr("doc_position - position")).agg(
-        F.expr(f"{_united('tokens')} AS tokens"),
-        F.expr(f"{_united(f'if(exists(tokens, {_CHANGED}), NULL, tokens)')} AS verbatim"),
-    )
-    literals = f"size(filter(tokens, t -> t.was & {KIND_BITS} = {LITERAL}))"
-    telling = f"2 * {literals} >= least({matching.window}, item_tokens)"
-    accepted = f"if({telling} AND {_consistent('tokens')}, tokens, verbatim)"
-    return (
-        alignments.groupBy(*pair)
-        .agg(F.expr(f"{_united(accepted)} AS tokens"))
-        .selectExpr(
-            *pair,
-            "size(array_distinct(tokens.at)) AS matched_tokens",
-            f"size(array_distinct(filter(tokens, {_CHANGED}).at)) AS changed_slots",
-        )
-        .where(f"matched_tokens >= least({matching.min_tokens}, item_tokens)")
-    )
-
+    """Return the documents that `flag_contaminated` finds clean, with all their columns.
 
-def _matching_windows(hits: DataFrame, items: Saved) -> DataFrame:
-    """Pair the windows of documents with the equal windows of items.
-
-    A ``bare`` template has only slots, and would pair every list of numbers with every other. It
-    counts only in an alignment that has literals, so it is looked up at its place in those.
+    Cleaning may have cut a question out of a text and left its answer. Given the `originals`, all
+    rows of a ``doc_id`` go if any text under it, then or now, is contaminated; a row without an id
+    is judged by its own text. Null and empty texts stay, and repeated rows stay or go together.
     """
-    if not items.measures["bare"]:
-        return hits.join(items.rows, ["hash", "bare"])
-    hits = save_step(hits).rows
-    worded = save_step(hits.join(items.rows.where("NOT bare"), ["hash", "bare"])).rows
-    aligned = worded.selectExpr("doc", "item", "doc_position - position AS shift").distinct()
-    wanted = aligned.join(items.rows.where("bare"), "item")
-    placed = wanted.withColumn("doc_position", F.expr("position + shift")).drop("shift")
-    return worded.unionByName(placed.join(hits, ["doc", "doc_position", "hash", "bare"]))
-
-
-_CHANGED = f"t -> t.was | {KIND_BITS} != t.now | {KIND_BITS}"
-
-
-def _united(arrays: str) -> str:
-    return f"array_distinct(flatten(collect_set({arrays})))"
-
-
-def _consistent(tokens: str) -> str:
-    """Whether equal slots of the item are filled alike, and different names differently.
-
-    One clash among the numbers is forgiven, since two parameters of an item may be equal by chance.
+    searched, key, name = docs.select("doc_id", "text"), document_key(), spare_name()
+    if originals is not None:
+        searched = searched.union(originals.select("doc_id", "text").dropna())
+        key = F.when(F.isnull("doc_id"), key).otherwise(key.withField("mark", F.expr("0L")))
+    holders, leaks = _leaks(searched, key, benchmark, matching)
+    excerpts = leaks.rows.select("excerpt")
+    found = look_up(holders, excerpts, leaks.count, ["excerpt"], F.col("doc"), "left_semi")
+    leaking = save_step(found.select("doc").distinct()).rows.withColumn(name, F.lit(True))
+    return with_notes(docs, leaking, key).where(F.isnull(name)).drop(name)
+
+
+def _leaks(
+    docs: DataFrame, key: Column, benchmark: DataFrame, matching: Matching
+) -> tuple[DataFrame, Saved]:
+    """Return the ``doc`` and ``doc_id`` that hold each ``excerpt``, and the leaks of excerpts."""
+    items = _benchmark_windows(benchmark, matching)
+    widths = sorted(items.measures["widths"] or ())
+    bits = docs.sparkSession.sparkContext.broadcast(_bit_filter(items.rows, items.count))
+    keyed = docs.select(key.alias("doc"), "doc_id", "text")
+    scanned = with_results(keyed, lambda texts: _excerpts(texts, widths, bits.value), _EXCERPT)
+    digest = F.unhex(F.substring(F.sha2(F.to_json("windows"), 256), 1, 32))
+    holding = scanned.drop("text").where("size(windows) > 0")
+    holders = save_step(holding.withColumn("excerpt", digest))
+    hits = holders.rows.dropDuplicates(["excerpt"]).select("excerpt", F.inline("windows"))
+
+    shared = F.collect_list(F.struct("is_template", "places", "found")).alias("shared")
+    pair = "excerpt", "item", "item_id", "item_tokens"
+    pairs = _shared_windows(hits, items).groupBy(*pair).agg(shared)
+    returns = ", ".join(f"{name} int" for name in _MEASURES)
+    measured = with_results(pairs, partial(_measure, matching), returns, 2**15, F.col("shared"))
+    leaks = measured.where(f"matched_tokens >= least({matching.min_tokens}, item_tokens)")
+    return holders.rows.drop("windows"), save_step(leaks.drop("shared"))
+
+
+def _shared_windows(hits: DataFrame, items: Saved) -> DataFrame:
+    """Pair the windows of excerpts with the equal ones of the items that they might leak."""
+    size, spread = items.measures["places"] or 0, F.col("excerpt")
+    probed = look_up(hits, items.rows.where("probes"), size, ["hash"], spread)
+    if not items.measures["deferred"]:
+        return probed
+    probed = save_step(probed).rows
+    candidates = probed.select("excerpt", "item").distinct()
+    wanted = look_up(candidates, items.rows.where("NOT probes"), size, ["item"], spread)
+    return probed.unionByName(wanted.join(hits, ["excerpt", "hash"]))
+
+
+def _benchmark_windows(benchmark: DataFrame, matching: Matching) -> Saved:
+    """Save the distinct windows of each ``item``, and whether each ``probes`` for candidates.
+
+    A token is as common as the window over it that most items share. Windows that are more common
+    than the token at rank `min_tokens` cannot cover so many, so every leak has a window that isn't.
+    A ``bare`` window has only slots and counts as the commonest; a leak needs others anyway.
     """
-
-    def clashes(kind: int, side: str) -> str:
-        slots = f"filter({tokens}, t -> t.was & {KIND_BITS} = {kind})"
-        fillings = f"transform({slots}, t -> (t.was, t.now))"
-        return f"size(array_distinct({fillings})) - size(array_distinct({slots}.{side}))"
-
-    return (
-        f"{clashes(NAME_SLOT, 'was')} = 0 AND {clashes(NAME_SLOT, 'now')} = 0 "
-        f"AND {clashes(UNIT_SLOT, 'was')} = 0 AND {clashes(NUMBER_SLOT, 'was')} <= 1"
+    distinct = benchmark.select("item_id", "text").distinct()
+    cut = with_results(distinct, partial(_item_windows, matching), _ITEM_WINDOWS)
+    numbered = save_step(cut.withColumn("item", F.monotonically_increasing_id()).drop("text")).rows
+    windows = numbered.select("item", "item_id", "item_tokens", F.inline("windows"))
+    common = save_step(windows.groupBy("hash").count().where("count > 1"))
+    counted = look_up(windows, common.rows, common.count, ["hash"], F.col("item"), "left")
+    counted = counted.withColumn("count", F.expr("if(bare, double('inf'), coalesce(count, 1))"))
+    rank = f"least({matching.min_tokens}, item_tokens)"
+    limits = (
+        counted.where("count > 1")
+        .select("item", "item_tokens", "count", F.inline("places"))
+        .withColumn("token", F.expr("explode(sequence(start, end - 1))"))
+        .groupBy("item", "item_tokens", "token")
+        .agg(F.max("count").alias("count"))
+        .groupBy("item", "item_tokens")
+        .agg(F.expr(f"try_element_at(sort_array(collect_list(count), false), {rank}) AS most"))
     )
+    probes = F.expr("NOT bare AND count <= coalesce(most, 1) AS probes")
+    return save_step(
+        counted.join(limits.drop("item_tokens"), "item", "left").select(*windows.columns, probes),
+        widths=F.collect_set("width"),
+        places=F.sum(F.size("places")),
+        deferred=F.expr("count_if(NOT probes)"),
+    )
+
 
+def _measure(matching: Matching, pairs: pa.Array) -> pa.Array:
+    measures = np.array([measure_leak(windows, matching) for windows in pairs.to_pylist()], "i4")
+    return records(**dict(zip(_MEASURES, measures.T.copy())))
 
-def _windows_column(spark: SparkSession, choose: Callable[[Tokens], pa.Array]) -> Column:
-    return apply_to_column(spark, lambda texts: choose(tokenize(texts)), whole_text(), _WINDOWS)
 
+def _item_windows(matching: Matching, texts: pa.Array) -> pa.Array:
+    def own(form: Form, _: np.ndarray, width: int) -> np.ndarray:
+        counts, slots = np.diff(form.offsets), np.diff(offsets_of(form.is_slot)[form.offsets])
+        fits = (np.minimum(counts, matching.window) == width) & (slots >= form.is_template)
+        return np.flatnonzero(np.repeat(fits, counts))
 
-def _item_windows(tokens: Tokens, matching: Matching) -> pa.Array:
-    counts = np.diff(tokens.offsets)
-    own_widths = np.repeat(np.minimum(counts, matching.window), counts)
-    widths = range(min(matching.shortest_item, matching.window), matching.window + 1)
-    return _windows(tokens, widths, lambda _, width: np.flatnonzero(own_widths == width))
+    forms = plain_and_template(texts)
+    windows = _windows(forms, range(1, matching.window + 1), own)
+    places = windows.select(["position", "parts", "start", "end"]).to_struct_array()
+    grouped = _by_hash(windows, len(texts), "places", places, "is_template", "width", "bare")
+    return records(item_tokens=np.diff(forms[0].offsets).astype(np.int32), windows=grouped)
 
 
-def _hits(tokens: Tokens, widths: Sequence[int], bits: np.ndarray) -> pa.Array:
-    def passing(hashes: np.ndarray, _: int) -> np.ndarray:
+def _excerpts(texts: pa.Array, widths: Sequence[int], bits: np.ndarray) -> pa.Array:
+    def passing(_: Form, hashes: np.ndarray, __: int) -> np.ndarray:
         words = bits.take((hashes >> np.uint64(65 - len(bits).bit_length())).view(np.int64))
-        found = np.arange(len(hashes))
+        found = np.flatnonzero(words)
+        words, hashes = words[found], hashes[found]
         for shift in _FILTER_SHIFTS:
             is_set = (words >> (hashes >> np.uint64(shift) & np.uint64(63))) & np.uint64(1) != 0
             found, words, hashes = found[is_set], words[is_set], hashes[is_set]
         return found
 
-    return _windows(tokens, widths, passing)
+    windows = _windows(plain_and_template(texts), widths or [1], passing)
+    # Positions count from a text's first hit, so that what surrounds an excerpt doesn't show in it.
+    positions = to_numpy(windows["position"])
+    forms = 2 * to_numpy(windows["owner"]) + to_numpy(windows["is_template"])
+    firsts = np.full(2 * len(texts), positions.max(initial=0))
+    np.minimum.at(firsts, forms, positions)
+    found = records(position=positions - firsts[forms], parts=windows["parts"])
+    return records(windows=_by_hash(windows, len(texts), "found", found))
 
 
 def _windows(
-    tokens: Tokens, widths: Sequence[int], wanted: Callable[[np.ndarray, int], np.ndarray]
+    forms: Sequence[Form], widths: Sequence[int], wanted: Callable[..., np.ndarray]
+) -> pa.RecordBatch:
+    """List the windows whose starts are `wanted`, by their text, hash and position."""
+    found = []
+    for form in forms:
+        slots_before = offsets_of(form.is_slot)
+        for width in widths:
+            hashes = window_hashes(form.hashes, width)
+            starts = wanted(form, hashes, width)
+            owners = np.searchsorted(form.offsets, starts, side="right") - 1
+            whole = starts + width <= form.offsets[owners + 1]
+            starts, owners = starts[whole], owners[whole]
+            first_tokens = form.tokens[form.offsets[owners]]
+            columns = {
+                "owner": owners,
+                "hash": hashes[starts].view(np.int64),
+                "position": (starts - form.offsets[owners]).astype(np.int32),
+                "parts": form.fillings(starts, width),
+                "start": (form.tokens[starts] - first_tokens).astype(np.int32),
+                "end": (form.tokens[starts + width] - first_tokens).astype(np.int32),
+                "is_template": np.full(len(starts), form.is_template),
+                "width": np.full(len(starts), width, np.int32),
+                "bare": slots_before[starts + width] - slots_before[starts] == width,
+            }
+            found.append(pa.record_batch(columns))
+    order = [(name, "ascending") for name in ("owner", "hash", "position")]
+    return pa.concat_batches(found).sort_by(order)
+
+
+def _by_hash(
+    windows: pa.RecordBatch, texts: int, name: str, places: pa.Array, *shared: str
 ) -> pa.Array:
-    """List for each text its plain and template windows whose starts are `wanted`."""
-    slots_before, found = offsets_of(tokens.kinds != LITERAL), [np.zeros((5, 0), np.int64)]
-    for width in widths:
-        for form in (tokens.plain, tokens.template):
-            hashes = window_hashes(form, width)
-            starts = wanted(hashes, width)
-            owners = np.searchsorted(tokens.offsets, starts, side="right") - 1
-            usable = starts + width <= tokens.offsets[owners + 1]
-            bare = np.zeros(len(starts), bool)
-            if form is tokens.template:
-                slots = slots_before.take(starts + width, mode="clip") - slots_before[starts]
-                usable &= slots > 0
-                bare = slots == width
-            columns = [owners, starts, np.full(len(starts), width), hashes[starts].view(np.int64)]
-            found.append(np.array([*columns, bare])[:, usable])
-    table = np.hstack(found)
-    owners, starts, sizes, hashes, bare = table[:, np.argsort(table[0], kind="stable")]
-    windows = records(
-        hash=hashes,
-        position=(starts - tokens.offsets[owners]).astype(np.int32),
-        length=np.diff(tokens.offsets)[owners].astype(np.int32),
-        values=lists(tokens.values(ranges(starts, sizes)), offsets_of(sizes)),
-        bare=bare.astype(bool),
-    )
-    return lists(windows, np.searchsorted(owners, np.arange(len(tokens.offsets))))
+    """List for each text its distinct hashes, each with its `places` and `shared` columns."""
+    edges = run_edges(to_numpy(windows["owner"]), to_numpy(windows["hash"]))
+    firsts = windows.take(edges[:-1])
+    fields = {name: lists(places, edges)} | {column: firsts[column] for column in shared}
+    offsets = np.searchsorted(to_numpy(firsts["owner"]), np.arange(texts + 1))
+    return lists(records(hash=firsts["hash"], **fields), offsets)
 
 
 def _bit_filter(windows: DataFrame, count: int) -> np.ndarray:
     """A blocked Bloom filter: the top bits of a hash pick a word, and others four bits in it."""
-    address_bits = min(max(count.bit_length(), 16), MAX_FILTER_ADDRESS_BITS)
+    address_bits = min(max(count.bit_length() + 3, 16), MAX_FILTER_ADDRESS_BITS)
     marks = " | ".join(f"shiftleft(1L, int(shiftright(hash, {n}) & 63))" for n in _FILTER_SHIFTS)
     address = F.shiftrightunsigned("hash", 64 - address_bits).alias("address")
     words = windows.groupBy(address).agg(F.expr(f"bit_or({marks}) AS word")).toArrow()

@@ -1,5 +1,6 @@
 """Joining on a key that a large share of all rows may have, such as the digest of a footer."""
 
+from collections.abc import Sequence
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
@@ -12,27 +13,30 @@ from wikiops.scratch import Saved
 # A key with no more rows than this is never worth splitting.
 MIN_ROWS_PER_SALT = 10_000
 
+# The most entries, of up to some hundred bytes, in a table that `look_up` broadcasts.
+MAX_BROADCAST_ENTRIES = 200_000
+
 
 class HotKeys:
     """The keys with too many rows for one task, and the number of salts that each is dealt over.
 
-    `counts` has two columns: a key and its number of rows. These numbers add up to at most `total`.
+    `counts` has the key's columns and then its number of rows; these add up to at most `total`.
     A hot key has more than one in `MAX_BROADCAST_KEYS` of those rows, so there are fewer hot keys
     than that, whatever the size of the table.
     """
 
     def __init__(self, counts: DataFrame, total: int | None):
-        self.key, rows = counts.columns
+        *self.key, rows = counts.columns
         self._salts = spare_name()
         rows_per_salt = max(MIN_ROWS_PER_SALT, ceil((total or 0) / MAX_BROADCAST_KEYS))
         salts = F.ceil(F.col(rows) / rows_per_salt).cast("int").alias(self._salts)
-        self._hot = Saved(counts.where(F.col(rows) > rows_per_salt).select(self.key, salts))
+        self._hot = Saved(counts.where(F.col(rows) > rows_per_salt).select(*self.key, salts))
 
     def join(self, rows: DataFrame, lookup: DataFrame, spread: Column, how: str) -> DataFrame:
-        """Join `rows` to a `lookup` with one row per key; `how` is inner, left or left_semi.
+        """Join `rows` to a `lookup` on the key; `how` is inner, left or left_semi.
 
-        The rows of a hot key are dealt out by `spread`, a column that tells them apart. Its row of
-        `lookup` is repeated for every salt, so the result is that of the plain join.
+        The rows of a hot key are dealt out by `spread`, a column that tells them apart. Its rows in
+        `lookup` are repeated for every salt, so the result is that of the plain join.
         """
         if not self._hot.count:
             return rows.join(skew_ready(lookup), self.key, how)
@@ -44,4 +48,23 @@ class HotKeys:
 
         dealt = salted(rows, F.pmod(F.hash(spread), salts))
         repeated = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
-        return dealt.join(repeated, [self.key, salt], how).drop(salt)
+        return dealt.join(repeated, [*self.key, salt], how).drop(salt)
+
+
+def look_up(
+    rows: DataFrame,
+    lookup: DataFrame,
+    entries: int,
+    key: Sequence[str],
+    spread: Column,
+    how: str = "inner",
+) -> DataFrame:
+    """Join `rows` that may have hot keys to a `lookup` that is known to have at most `entries`.
+
+    A small one is broadcast. Otherwise `rows` are counted by `key` first, and `HotKeys` salted.
+    """
+    if entries <= MAX_BROADCAST_ENTRIES:
+        return rows.join(F.broadcast(lookup), list(key), how)
+    large = rows.groupBy(*key).count().where(F.col("count") > MIN_ROWS_PER_SALT)
+    counts = Saved(large, total=F.sum("count"))
+    return HotKeys(counts.rows, counts.measures["total"]).join(rows, lookup, spread, how)

@@ -7,12 +7,21 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from wikiops.llm.arrays import hash_strings, scrambled, substrings, to_numpy
+from wikiops.llm.arrays import (
+    hash_strings,
+    lists,
+    offsets_of,
+    ranges,
+    scrambled,
+    substrings,
+    to_numpy,
+)
 from wikiops.llm.text import LETTER, NUMBER, character_classes, split_characters
 
-# The kinds of token. A token's value carries its kind in the two lowest bits.
+# The kinds of token, and the marks by which the fillings of slots show theirs.
 LITERAL, NUMBER_SLOT, NAME_SLOT, UNIT_SLOT = range(4)
-KIND_BITS = 3
+NUMBER_MARK, NAME_MARK, UNIT_MARK = "#@~"
+PART_SEPARATOR = "|"
 
 # English number words, units of measure and money, and common words that open a sentence with a
 # capital without being a name.
@@ -39,27 +48,44 @@ SENTENCE_OPENERS = """
 _UNSPACED_SCRIPTS = ((0x3040, 0x3100), (0x3400, 0xA000), (0x20000, 0x32400))
 _SEPARATOR, _IN_WORD, _IN_NUMBER, _SINGLE = range(4)
 
+# What may stand between two tokens of one slot: before a word, and before further digits.
+_WORD_JOINERS, _DIGIT_JOINERS = " \xa0-'’", "/:"
 
-class Tokens(NamedTuple):
-    """The tokens of several texts laid end to end, and where those of each text start.
 
-    `plain` hashes each token in lower case. `template` has the hash of a placeholder instead
-    wherever the token fills a slot. `values` are the plain hashes, marked with their `kinds`.
+class Form(NamedTuple):
+    """Several texts as *parts*, laid end to end. In a template, all tokens of a slot are one part.
+
+    Each part has a hash, a kind and its first of the `tokens`, which are spelled in lower case in
+    `words`. The `offsets` are where the parts of each text start.
     """
 
-    plain: np.ndarray
-    template: np.ndarray
+    is_template: bool
+    hashes: np.ndarray
     kinds: np.ndarray
+    tokens: np.ndarray
+    words: pa.Array
     offsets: np.ndarray
 
-    def values(self, indices: np.ndarray) -> np.ndarray:
-        return self.plain[indices].view(np.int64) & ~KIND_BITS | self.kinds[indices]
+    @property
+    def is_slot(self) -> np.ndarray:
+        return self.kinds != LITERAL
+
+    def fillings(self, starts: np.ndarray, width: int) -> pa.Array:
+        """Spell the slots of windows, such as ``@mary ann||#5|~kg`` for "Mary Ann buys 5 kg"."""
+        parts = ranges(starts, np.full(len(starts), width))
+        kinds = self.kinds[parts]
+        sizes = np.where(kinds == LITERAL, 0, self.tokens[parts + 1] - self.tokens[parts])
+        words = lists(self.words.take(ranges(self.tokens[parts], sizes)), offsets_of(sizes))
+        marks = pa.array(["", NUMBER_MARK, NAME_MARK, UNIT_MARK]).take(kinds)
+        spelled = pc.binary_join_element_wise(marks, pc.binary_join(words, " "), "")
+        return pc.binary_join(lists(spelled, width * np.arange(len(starts) + 1)), PART_SEPARATOR)
 
 
-def tokenize(texts: pa.Array) -> Tokens:
+def plain_and_template(texts: pa.Array) -> tuple[Form, Form]:
     """Split `texts` into words, numbers and unit signs, leaving out punctuation and spacing.
 
-    Any capitalised word is taken for a name unless it is a common opener of sentences.
+    Any word with a capital first is taken for a name unless it is a common opener of sentences.
+    Names in a row fill one slot, as do "twenty-five", "3 million" and "1/2".
     """
     data, points, byte_offsets, text_offsets = split_characters(texts)
     is_edge = np.zeros(len(points) + 1, bool)
@@ -74,17 +100,42 @@ def tokenize(texts: pa.Array) -> Tokens:
     edges = np.flatnonzero(is_edge)
     filled = np.flatnonzero(roles[edges[:-1]] != _SEPARATOR)
     starts, ends = edges[filled], edges[filled + 1]
-    strings = substrings(data, byte_offsets[starts], byte_offsets[ends])
-    plain = hash_strings(pc.utf8_lower(strings))
+    words = pc.utf8_lower(substrings(data, byte_offsets[starts], byte_offsets[ends]))
+    plain, offsets = hash_strings(words), np.searchsorted(starts, text_offsets)
 
     listed, listed_kinds = _listed_words()
     kinds = listed_kinds[to_numpy(pc.index_in(plain, listed).fill_null(-1))]
-    capitalised = to_numpy(pc.utf8_is_title(strings)) & (ends - starts > 1)
+    capitalised, has_digits = _capitals().take(points[starts]), roles[starts] == _IN_NUMBER
     kinds = np.where(kinds < 0, np.int8(NAME_SLOT) * capitalised, kinds)
-    kinds[roles[starts] == _IN_NUMBER] = NUMBER_SLOT
-    placeholders = scrambled(np.arange(KIND_BITS + 1, dtype=np.uint64))
-    template = np.where(kinds == LITERAL, plain, placeholders[kinds])
-    return Tokens(plain, template, kinds, np.searchsorted(starts, text_offsets))
+    kinds[has_digits] = NUMBER_SLOT
+    before = np.append(np.int8(LITERAL), kinds)
+    before[offsets] = LITERAL
+    kinds[capitalised & (ends - starts == 1) & (before[:-1] != NUMBER_SLOT)] = NAME_SLOT
+
+    is_first = np.ones(len(starts) + 1, bool)
+    alike = np.flatnonzero((kinds[1:] == kinds[:-1]) & (kinds[1:] != LITERAL)) + 1
+    close = alike[(starts[alike] - ends[alike - 1] == 1) & (kinds[alike] != UNIT_SLOT)]
+    between = points[ends[close - 1]]
+    joined = (np.isin(between, [*map(ord, signs)]) for signs in (_DIGIT_JOINERS, _WORD_JOINERS))
+    is_first[close] = ~np.where(has_digits[close], *joined)
+    is_first[offsets] = True
+    firsts = np.flatnonzero(is_first)
+
+    # Literals are inverted, so that no window of a template equals a plain one.
+    placeholders = scrambled(np.arange(UNIT_SLOT + 1, dtype=np.uint64))
+    template = np.where(kinds == LITERAL, ~plain, placeholders[kinds])[firsts[:-1]]
+    return (
+        Form(False, plain, np.zeros_like(kinds), np.arange(len(starts) + 1), words, offsets),
+        Form(True, template, kinds[firsts[:-1]], firsts, words, np.searchsorted(firsts, offsets)),
+    )
+
+
+@cache
+def _capitals() -> np.ndarray:
+    capitals = character_classes() == LETTER
+    letters = np.flatnonzero(capitals)
+    capitals[letters] = to_numpy(pc.utf8_is_upper(pa.array(map(chr, letters.tolist()))))
+    return capitals
 
 
 @cache
