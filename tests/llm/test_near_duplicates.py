@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import by_id, documents, words
-from wikiops.llm import minhash
+from wikiops.llm import minhash, near_duplicates
 from wikiops.llm.jobs import near_duplicate_classes
 from wikiops.llm.minhash import Similarity
 from wikiops.llm.near_duplicates import drop_near_duplicates, similarity_classes
@@ -85,3 +85,30 @@ def test_pruning_keeps_pairs_at_the_threshold_and_drops_distant_ones(shared_word
     packed = b"".join(minhash.signatures(texts, Similarity()).to_pylist())
     values, left = np.frombuffer(packed, minhash.VALUE).reshape(1000, -1), np.arange(0, 1000, 2)
     assert len(minhash.prune(values, left, left + 1, Similarity())[0]) == survivors
+
+
+def tight_crowd(size):
+    """Texts that differ from one another in a word, and three that have only part of them."""
+    base = words(130, "base")
+    texts = [[*base[: n % 130], f"word{n}", *base[n % 130 + 1 :]] for n in range(size)]
+    return dict(enumerate(map(" ".join, [*texts, base[:120], base[:113], base[:70]])))
+
+
+def test_a_crowd_twice_as_large_fills_about_twice_the_tiles(spark, monkeypatch):
+    tile_rows, tiles = [], near_duplicates._tiles
+
+    def counted(nodes, seats):
+        tile_rows.append(tiles(nodes, seats).count())
+        return tiles(nodes, seats)
+
+    monkeypatch.setattr(near_duplicates, "_tiles", counted)
+    for texts in map(tight_crowd, (400, 800)):
+        result = similarity_classes(documents(spark, texts.items()), block_nodes=16)
+        assert by_id(result, "class_id", "n_links") == plain_classes(texts)
+    assert tile_rows[1] < 2.2 * tile_rows[0]
+
+
+def test_representatives_give_the_classes_of_comparing_all_pairs(spark, crowd):
+    kept = drop_near_duplicates(documents(spark, crowd.items()), block_nodes=4).select("doc_id")
+    firsts = {class_id for class_id, _ in plain_classes(crowd).values()}
+    assert sorted(doc_id for (doc_id,) in kept.collect()) == sorted(firsts)

@@ -1,15 +1,17 @@
 """A self-join of documents on the Jaccard similarity of their word shingles.
 
 1. Equal texts become one node, with one MinHash signature.
-2. Nodes whose signatures agree in a band share a bucket. A large bucket is dealt into blocks of
-   bounded size, and each pair of its blocks is a *tile*, so that its work spreads over many tasks.
-3. Each tile prunes its pairs by the Bayesian test, on signatures alone. A pair belongs to the
-   first band in which it agrees, and is thus judged only once.
-4. Only the nodes that are left with a partner get their texts, and are verified exactly.
-5. A tile returns a number of links and a root for each node. Connected components of these stars
-   are the classes.
-
-Pairs exist only inside a task, a bounded number at a time, and none is skipped.
+2. Nodes whose signatures agree in a band share a bucket. The nodes of large buckets form `crowds`,
+   whose cores are settled at once. A crowd's other pairs get one bucket instead of one per band.
+3. A large bucket is dealt into blocks of bounded size. Each pair of blocks with something left to
+   compare is a *tile*, so that the work spreads over many tasks.
+4. Each tile prunes its pairs by the Bayesian test, on signatures alone. A pair belongs to its crowd
+   or else to the first band in which it agrees, and is thus judged only once.
+5. Only the nodes that are left with a partner get their texts, and are verified exactly.
+6. Cores and tiles return a number of links and a root for each node. Connected components of these
+   stars are the classes.
+
+Pairs exist only inside a task, a bounded number at a time, and no link is lost.
 """
 
 from collections.abc import Iterator
@@ -20,8 +22,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wikiops.llm import minhash
+from wikiops.llm import crowds, minhash
 from wikiops.llm.arrays import balanced_slices, flat_bytes, owners_of, ranges, sums, to_numpy
+from wikiops.llm.hot_keys import look_up
 from wikiops.llm.minhash import Similarity
 from wikiops.llm.tables import (
     NO_ID,
@@ -59,7 +62,8 @@ def similarity_classes(
     that have one of the two names are replaced.
     """
     name = F.nullif(F.col("leader.id"), F.lit(NO_ID)).alias("class_id")
-    notes = _linked_texts(docs, similarity, block_nodes).select("digest", name, "n_links")
+    linked = _linked_texts(docs, similarity, block_nodes, count_links=True)
+    notes = linked.select("digest", name, "n_links")
     alone = {"class_id": F.col("doc_id"), "n_links": F.lit(0)}
     noted = with_notes(docs, notes, key=_digest())
     return noted.withColumns({column: F.coalesce(column, own) for column, own in alone.items()})
@@ -69,7 +73,7 @@ def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), block_nodes: int = BLOCK_NODES
 ) -> DataFrame:
     """Keep of each of the `similarity_classes` a single row, one with the smallest ``doc_id``."""
-    name, linked = spare_name(), _linked_texts(docs, similarity, block_nodes)
+    name, linked = spare_name(), _linked_texts(docs, similarity, block_nodes, count_links=False)
     notes = linked.select("digest", F.struct("leader", "is_repeated").alias(name))
     leads_once = (F.col(name).leader == document_key()) & ~F.col(name).is_repeated
     kept = with_notes(docs, notes, key=_digest()).where(F.isnull(name) | leads_once).drop(name)
@@ -85,29 +89,35 @@ def _digest() -> Column:
     return F.unhex(F.substring(F.sha2(text_bytes(), 256), 1, 32))
 
 
-def _linked_texts(docs: DataFrame, similarity: Similarity, block_nodes: int) -> DataFrame:
+def _linked_texts(
+    docs: DataFrame, similarity: Similarity, block_nodes: int, count_links: bool
+) -> DataFrame:
     """Describe each distinct text that has links: its ``digest``, ``n_links`` and class ``leader``.
 
-    ``is_repeated`` marks the leader's text if several rows have the leader's key.
+    ``is_repeated`` marks the leader's text if several rows have the leader's key. Unless there is
+    need to `count_links`, ``n_links`` is only an estimate.
     """
     nodes = _nodes(docs, similarity)
+    placed = _shared_buckets(nodes.rows, similarity, block_nodes)
+    cores = None
+    if placed.measures["crowded"]:
+        members = save_step(nodes.rows.join(crowds.form_crowds(_crowded(placed.rows)), "node"))
+        texts = _with_texts(crowds.with_roles(members.rows), docs, members.rows)
+        cores = save_step(crowds.find_cores(texts, similarity, count_links)).rows
+        members.discard()
     promising = save_step(
         apply_to_groups(
-            _tiles(nodes.rows, similarity, block_nodes),
+            _tiles(nodes.rows, _seats(placed.rows, cores, block_nodes)),
             _TILE,
             partial(_keep_promising, similarity=similarity),
-            "bucket bigint, tile bigint, is_second boolean, node bigint",
+            "bucket bigint, tile bigint, is_second boolean, party bigint, node bigint",
             sized_by="signature",
             order=_TILE_ORDER,
         )
     )
-    members = promising.rows.groupBy("node").agg(
-        F.collect_list(F.struct(*_TILE, "is_second")).alias("tiles")
-    )
-    wanted = save_step(nodes.rows.join(members, "node"))
-    sieved = sieve(docs.select(document_key(), "text"), "doc", wanted.rows.select("doc"))
-    texts = sieved.select("doc", whole_text().alias("text")).dropDuplicates(["doc"])
-    with_texts = wanted.rows.join(texts.hint("merge"), "doc")
+    tiles = F.collect_list(F.struct(*_TILE, "is_second", "party")).alias("tiles")
+    wanted = save_step(nodes.rows.join(promising.rows.groupBy("node").agg(tiles), "node"))
+    with_texts = _with_texts(wanted.rows, docs, wanted.rows)
     stars = save_step(
         apply_to_groups(
             with_texts.select(F.inline("tiles"), "node", "copies", "signature", "text"),
@@ -118,12 +128,20 @@ def _linked_texts(docs: DataFrame, similarity: Similarity, block_nodes: int) ->
             order=_TILE_ORDER,
         )
     )
-    classes = save_step(_classes(nodes.rows, stars.rows))
-    for step in (nodes, promising, wanted, stars):
+    all_stars = stars.rows if cores is None else stars.rows.union(crowds.core_stars(cores))
+    classes = save_step(_classes(nodes.rows, all_stars))
+    for step in (nodes, placed, promising, wanted, stars):
         step.discard()
     return classes.rows
 
 
+def _with_texts(rows: DataFrame, docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Add to `rows` the text of their ``doc``. `wanted` is a saved table with the same keys."""
+    sieved = sieve(docs.select(document_key(), "text"), "doc", wanted.select("doc"))
+    texts = sieved.select("doc", whole_text().alias("text")).dropDuplicates(["doc"])
+    return rows.join(texts.hint("merge"), "doc")
+
+
 def _nodes(docs: DataFrame, similarity: Similarity) -> Saved:
     """One row per distinct text with words: its first ``doc``, ``copies`` and ``signature``."""
     sign = partial(minhash.signatures, similarity=similarity)
@@ -146,30 +164,102 @@ def _nodes(docs: DataFrame, similarity: Similarity) -> Saved:
     return save_step(distinct.withColumn("node", F.monotonically_increasing_id()))
 
 
-def _tiles(nodes: DataFrame, similarity: Similarity, block_nodes: int) -> DataFrame:
-    """Put each node into the tiles of its buckets. The low byte of a bucket is its band."""
+def _blocks(count: str, size: str, block_nodes: int) -> str:
+    """The number of blocks for `count` nodes with `size` bytes of text."""
+    by_nodes, by_bytes = f"ceil(({count}) / {block_nodes})", f"ceil(({size}) / {BLOCK_BYTES})"
+    return f"least({count}, greatest({by_nodes}, {by_bytes}))"
+
+
+def _shared_buckets(nodes: DataFrame, similarity: Similarity, block_nodes: int) -> Saved:
+    """Save for each node the ``buckets`` that it shares. The low byte of a bucket is its band."""
     size = similarity.band_width * minhash.VALUE.itemsize
     bands = f"explode(sequence(0, {similarity.bands - 1})) AS band"
     bucket = f"shiftleft(xxhash64(substring(signature, band * {size} + 1, {size})), 8) | band"
     banded = nodes.selectExpr("*", bands).selectExpr("node", "bytes", f"{bucket} AS bucket")
 
-    count, total = F.count("*"), F.sum("bytes")
-    blocks = F.least(count, F.greatest(F.ceil(count / block_nodes), F.ceil(total / BLOCK_BYTES)))
-    shared = banded.groupBy("bucket").agg(count.alias("count"), blocks.alias("blocks"))
-    memberships = (
+    crowded = F.expr(f"{_blocks('count(*)', 'sum(bytes)', block_nodes)} > 1 AS crowded")
+    shared = banded.groupBy("bucket").agg(F.count("*").alias("count"), crowded)
+    placed = (
         banded.join(skew_ready(shared.where("count > 1")), "bucket")
+        .groupBy("node", "bytes")
+        .agg(F.collect_list(F.struct("bucket", "count", "crowded")).alias("buckets"))
+    )
+    return save_step(placed, crowded=F.expr("bool_or(array_contains(buckets.crowded, true))"))
+
+
+def _crowded(placed: DataFrame) -> DataFrame:
+    """Return a row for each node and bucket of several blocks, with the node's ``pull``."""
+    pulled = placed.withColumn("pull", F.expr("aggregate(buckets.count, 0L, (sum, n) -> sum + n)"))
+    return pulled.select("node", "bytes", "pull", F.inline("buckets")).where("crowded")
+
+
+def _seats(placed: DataFrame, cores: DataFrame | None, block_nodes: int) -> DataFrame:
+    """List each node's ``seats`` in the buckets that have pairs left to compare.
+
+    Nodes of one ``party`` need not be compared in a bucket: a crowd in that of a band, and the core
+    in that of its crowd. The largest party is ``settled`` in the blocks behind the ``open`` ones.
+    """
+    layout = "crowd AS party, false AS settled, 1L AS open, 1L AS blocks"
+    small = f"transform(filter(buckets, b -> NOT b.crowded), b -> (b.bucket AS bucket, {layout}))"
+    if cores is None:
+        alone = placed.withColumn("crowd", F.lit(None).cast("bigint"))
+        return alone.selectExpr("node", f"{small} AS seats")
+
+    members = save_step(placed.join(cores, "node")).rows
+    crowded = "filter(buckets, b -> b.crowded)"
+    of_bands = f"transform({crowded}, b -> (b.bucket AS bucket, crowd AS party))"
+    of_crowd = "(shiftleft(xxhash64(crowd), 8) AS bucket, if(is_core, crowd, NULL) AS party)"
+    seats = members.selectExpr("node", "bytes", f"inline({of_bands} || array({of_crowd}))")
+    layouts = save_step(_layouts(seats, block_nodes))
+    seat = F.expr("(bucket, party, (party = largest) IS TRUE AS settled, open, blocks)")
+    large = (
+        look_up(seats, layouts.rows, layouts.count, ["bucket"], F.col("node"))
         .groupBy("node")
-        .agg(F.collect_list(F.struct("bucket", "blocks")).alias("buckets"))
+        .agg(F.collect_list(seat).alias("large"))
     )
+    seated = placed.join(cores, "node", "left").join(large, "node", "left")
+    return seated.selectExpr("node", f"{small} || coalesce(large, array()) AS seats")
+
+
+def _layouts(seats: DataFrame, block_nodes: int) -> DataFrame:
+    """Give each bucket its ``largest`` party and its numbers of ``open`` blocks and of all."""
+    first = "max(if(party IS NULL, NULL, (count, size, party)))"
+    open_blocks = _blocks("count - own_count", "size - own_size", block_nodes)
+    return (
+        seats.groupBy("bucket", "party")
+        .agg(F.count("*").alias("count"), F.sum("bytes").alias("size"))
+        .groupBy("bucket")
+        .agg(
+            F.sum("count").alias("count"),
+            F.sum("size").alias("size"),
+            F.expr(f"{first}.party AS largest"),
+            F.expr(f"coalesce({first}.count, 0) AS own_count"),
+            F.expr(f"coalesce({first}.size, 0) AS own_size"),
+        )
+        .where("count > own_count")
+        .selectExpr(
+            "bucket",
+            "largest",
+            f"{open_blocks} AS open",
+            f"{open_blocks} + {_blocks('own_count', 'own_size', block_nodes)} AS blocks",
+        )
+    )
+
+
+def _tiles(nodes: DataFrame, seats: DataFrame) -> DataFrame:
+    """Put each node into its tiles. A settled block meets only the open ones."""
+    luck = "xxhash64(digest, bucket)"
+    own = f"if(settled, open + pmod({luck}, blocks - open), pmod({luck}, open))"
     return (
-        nodes.join(memberships, "node")
-        .select("node", "signature", "digest", F.inline("buckets"))
-        .withColumn("own", F.pmod(F.xxhash64("digest", "bucket"), "blocks"))
-        .withColumn("other", F.expr("explode(sequence(0L, blocks - 1))"))
+        nodes.join(seats, "node")
+        .select("node", "signature", "digest", F.inline("seats"))
+        .withColumn("own", F.expr(own))
+        .withColumn("other", F.expr("explode(sequence(0L, if(settled, open, blocks) - 1))"))
         .selectExpr(
             "bucket",
             "least(own, other) * blocks + greatest(own, other) AS tile",
             "if(own = other, NULL, own > other) AS is_second",
+            "coalesce(party, -1 - node) AS party",
             "node",
             "signature",
         )
@@ -197,12 +287,13 @@ def _likely_pairs(
     codes = to_numpy(stretches.dictionary_encode().indices).reshape(len(rows), -1).T
     # From its own band on, a row gets a code that agrees with no other.
     earlier = np.where(np.arange(similarity.bands)[:, None] < own_bands, codes, -1 - numbers)
+    parties = to_numpy(rows["party"])
 
     for some in balanced_slices(partners, _PAIRS_AT_ONCE):
         left = np.repeat(numbers[some], partners[some])
         right = ranges(first_partners[some], partners[some])
-        for band in earlier[: own_bands[some].max()]:
-            differs = band[left] != band[right]
+        for elsewhere in (parties, *earlier[: own_bands[some].max()]):
+            differs = elsewhere[left] != elsewhere[right]
             left, right = left[differs], right[differs]
         yield minhash.prune(values, left, right, similarity)
 
