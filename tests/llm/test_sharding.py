@@ -1,3 +1,4 @@
+import random
 from zlib import crc32
 
 import pyarrow.parquet as pq
@@ -5,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import by_id
 from wikiops.llm.jobs import shard_manifest
-from wikiops.llm.sharding import MAX_GROUP_SHARE, assign_shards, write_shards
+from wikiops.llm.sharding import assign_shards, write_shards
 
 
 def grid(spark, partitions=3):
@@ -24,7 +25,7 @@ def test_the_sample_is_balanced_and_numbered_without_gaps(spark, sample, sample_
     for _, shard in manifest.sort_values("doc_id").groupby("shard"):
         assert shard.slot.tolist() == list(range(len(shard)))
     for _, copies in manifest.groupby("text_crc32"):
-        assert copies.shard.nunique() == 1 or copies["size"].sum() > MAX_GROUP_SHARE * sizes.mean()
+        assert copies.shard.nunique() == 1 or copies["size"].sum() > sizes.mean()
 
 
 def test_a_square_is_cut_into_quadrants_that_reach_the_target(spark, tmp_path):
@@ -54,3 +55,39 @@ def test_partitioning_does_not_change_the_layout(spark):
         return by_id(placed, "shard", "slot")
 
     assert layout(1) == layout(7)
+
+
+def plain_tree(points, first, leaves):
+    """Sort the points along their widest dimension and cut off the share of half the leaves."""
+    if leaves == 1:
+        return {doc_id: first for doc_id, _, _ in points}
+    sides = zip(*(place for _, _, place in points))
+    _, axis = max((max(side) - min(side), axis) for axis, side in enumerate(sides))
+    ordered, half = sorted(points, key=lambda point: point[2][axis]), leaves // 2
+    wanted, cut = sum(weight for _, weight, _ in points) / leaves * half, 0
+    while wanted >= ordered[cut][1] / 2:
+        wanted, cut = wanted - ordered[cut][1], cut + 1
+    lower = plain_tree(ordered[:cut], first, half)
+    return lower | plain_tree(ordered[cut:], first + half, leaves - half)
+
+
+def test_the_tree_is_that_of_sorting_each_node(spark):
+    rng, highest = random.Random(2), 2**20 - 1
+    xs, ys = (rng.sample([0, highest, *rng.sample(range(highest), 298)], 300) for _ in "xy")
+    points = [(doc_id, rng.randint(1, 50), place) for doc_id, place in enumerate(zip(xs, ys))]
+    flat = [(doc_id, size, *place) for doc_id, size, place in points]
+    rows = spark.createDataFrame(flat, "doc_id int, size int, x int, y int")
+    placed = assign_shards(rows, F.col("size"), ["x", "y"], F.col("doc_id"), shards=7)
+    assert by_id(placed, "shard") == plain_tree(points, 0, 7)
+
+
+def test_heavy_groups_stay_whole_and_light_rows_make_up_the_balance(spark):
+    sizes = [100, 95, 90, 60, 45, 30, 20, 120]
+    texts = [group for group, size in enumerate(sizes) for _ in range(size)] + [*range(100, 140)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text int")
+
+    placed = assign_shards(rows, F.lit(1), ["doc_id"], F.col("text"), shards=6).toPandas()
+
+    assert placed.groupby("shard").size().between(99, 101).all()
+    spread = placed.groupby("text").shard.nunique()
+    assert spread[spread > 1].index.tolist() == [sizes.index(120)]

@@ -4,26 +4,36 @@ The tree is grown level by level. Each node is split along the dimension in whic
 the weighted median that gives either side its share of the bytes. That median is found exactly, by
 histograms that close in on it, so growing the tree moves counts and never rows. All that is
 collected or broadcast is a few rows per node, and there are fewer nodes than `MAX_SHARDS`.
+
+A group of rows that belong together is a single point. One so heavy that it would upset a median is
+sent down the tree whole, and the cuts through the light points make up the balance.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
+from dataclasses import dataclass
+from heapq import heappop, heappush
 from math import ceil
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
 
-from wikiops.llm.hot_keys import HotKeys
+from wikiops.llm.hot_keys import look_up
 from wikiops.llm.tables import save_step
 from wikiops.operators.ordering import number_rows
+from wikiops.scratch import Saved
 
 TARGET_BYTES = 2**30
 MAX_SHARDS = 1_000_000
 
-# A group stays together if it weighs at most this share of a shard.
-MAX_GROUP_SHARE = 0.05
+# A group is heavy beyond this share of a shard, so there are at most 20 such groups for each shard.
+HEAVY_SHARE = 0.05
+
+# The points are saved after so many levels, so that no pass replays more cuts than these.
+_LEVELS_PER_SAVE = 2
 
 # A point is sorted by a coordinate and then by a tie-break, packed into one number.
 _COORDINATE_BITS, _TIE_BITS = 20, 42
@@ -44,7 +54,8 @@ def assign_shards(
 
     There are `shards` shards, or as many as it takes to reach `target_bytes` of `size`. A shard
     differs from the mean by at most about its heaviest row or whole group. Rows with the same
-    `group`, such as equal texts, share a shard, unless together they are too heavy for that.
+    `group`, such as equal texts, share a shard. Only a group that outweighs the mean shard is cut,
+    into neighbouring ones.
 
     `dimensions` name metadata columns. Numbers and times keep their order, and other values are
     placed by their hash. The `rows` are written twice, so pass a manifest rather than whole texts.
@@ -72,14 +83,29 @@ def assign_shards(
         raise ValueError(f"There must be 1 to {MAX_SHARDS} shards, not {shards}")
 
     scaled = numbered.withColumn("place", F.array(*map(_scaled, axes, lows, highs)))
-    grouped = _with_groups_as_points(scaled, MAX_GROUP_SHARE * total / shards)
-    saved = save_step(grouped.withColumns({"shard": F.lit(0), "leaves": F.lit(shards)}))
-    points = saved.rows
-    for _ in range((shards - 1).bit_length() if saved.count else 0):
-        points = _split(points, axes)
-
-    ordered = number_rows(points.select("row", "shard", "serial"), ["shard", "serial"], "rank")
-    saved.discard()
+    sizes = F.count("*").alias("n"), F.sum("weight").alias("all"), F.min("place").alias("common")
+    groups = save_step(scaled.groupBy("group").agg(*sizes).where("n > 1"))
+    fits = F.col("all") <= total // shards
+    is_heavy = fits & (F.col("all") > HEAVY_SHARE * total / shards)
+    bundles = _bundles(groups.rows.where(is_heavy).collect(), shards)
+    grouped = _with_groups_as_points(scaled, groups, fits, is_heavy)
+    saved = [save_step(grouped.withColumns({"shard": F.lit(0), "leaves": F.lit(shards)}))]
+    points = saved[0].rows.where("NOT is_heavy")
+    for level in range((shards - 1).bit_length() if saved[0].count else 0):
+        if level and level % _LEVELS_PER_SAVE == 0:
+            saved.append(save_step(points))
+            points = saved[-1].rows
+        points = _split(points, bundles, axes)
+
+    placed = points.select("row", "serial", "shard")
+    if bundles:
+        homes = [{"group": g, "shard": bundle.shard} for bundle in bundles for g in bundle.groups]
+        heavy = saved[0].rows.where("is_heavy").select("group", "row", "serial")
+        housed = heavy.join(rows.sparkSession.createDataFrame(pa.Table.from_pylist(homes)), "group")
+        placed = placed.union(housed.selectExpr("row", "serial", "int(shard)"))
+    ordered = number_rows(placed, ["shard", "serial"], "rank")
+    for step in (groups, *saved):
+        step.discard()
     starts = ordered.groupBy("shard").agg(F.min("rank").alias("start"))
     others = (name for name in rows.columns if name.lower() not in ("shard", "slot"))
     return ordered.join(F.broadcast(starts), "shard").select(
@@ -117,30 +143,72 @@ def _scaled(axis: int, low: float | None, high: float | None) -> Column:
     return F.floor(share * (2**_COORDINATE_BITS - 1))
 
 
-def _with_groups_as_points(rows: DataFrame, max_weight: float) -> DataFrame:
-    """Add the ``tie``. The rows of a light group share it and their place, so no cut parts them."""
-    groups = save_step(
-        rows.groupBy("group")
-        .agg(F.count("*").alias("n"), F.sum("weight").alias("all"), F.min("place").alias("common"))
-        .where(F.col("n") > 1),
-        total=F.sum("n"),
-    )
-    hot = HotKeys(groups.rows.select("group", "n"), groups.measures["total"])
-    light = groups.rows.where(F.col("all") <= max_weight).select("group", "common")
-    identity = F.when(F.isnull("common"), F.col("serial")).otherwise(F.col("group"))
-    return hot.join(rows, light, F.col("serial"), "left").select(
+def _with_groups_as_points(
+    rows: DataFrame, groups: Saved, fits: Column, is_heavy: Column
+) -> DataFrame:
+    """Give a group's rows one place and, if it `fits`, one ``tie``, so that no cut parts them."""
+    identity = F.when(fits, F.col("group")).otherwise(F.col("serial"))
+    return look_up(rows, groups.rows, groups.count, ["group"], F.col("serial"), "left").select(
         "row",
         "serial",
         "weight",
+        "group",
+        F.coalesce(is_heavy, F.lit(False)).alias("is_heavy"),
         F.coalesce("common", "place").alias("place"),
         F.shiftrightunsigned(F.xxhash64(identity), 64 - _TIE_BITS).alias("tie"),
     )
 
 
+@dataclass(order=True)
+class _Bundle:
+    """The heavy groups of one shard, at the place of the heaviest, and the node that holds them."""
+
+    weight: int
+    groups: list[int]
+    place: list[int]
+    shard: int
+    leaves: int
+
+
+def _bundles(heavy: list[Row], shards: int) -> list[_Bundle]:
+    """Give each group a bundle, the heaviest first, or else add it to the lightest bundle."""
+    bundles = []
+    for group in sorted(heavy, key=lambda group: (-group.all, group.group)):
+        is_full = len(bundles) == shards
+        bundle = heappop(bundles) if is_full else _Bundle(0, [], group.common, 0, shards)
+        bundle.weight += group.all
+        bundle.groups.append(group.group)
+        heappush(bundles, bundle)
+    return bundles
+
+
+def _send_down(bundles: list[_Bundle], nodes: dict[int, dict]) -> None:
+    """Move each bundle to its side of its node's ``centre``, as far as leaves are free there.
+
+    The node's light points are then wanted on the first side for what that still lacks.
+    """
+    by_node = defaultdict(list)
+    for bundle in bundles:
+        if bundle.leaves > 1:
+            by_node[bundle.shard, bundle.leaves].append(bundle)
+    for (shard, leaves), own in by_node.items():
+        node, half = nodes.get(shard, defaultdict(int)), leaves // 2
+        own.sort(key=lambda bundle: (bundle.place[node["axis"]], bundle.groups))
+        lower = sum(bundle.place[node["axis"]] <= node["centre"] for bundle in own)
+        first_side = min(max(lower, len(own) - (leaves - half)), half)
+        for bundle in own[:first_side]:
+            bundle.leaves = half
+            node["below"] += bundle.weight
+        for bundle in own[first_side:]:
+            bundle.shard, bundle.leaves = shard + half, leaves - half
+        share = sum(bundle.weight for bundle in own) / leaves * half
+        node["wanted"] = min(node["wanted"] + share, float(node["below"] + node["inside"]))
+
+
 _KEY = f"shiftleft(place[axis], {_TIE_BITS}) + tie"
 
 
-def _split(points: DataFrame, axes: range) -> DataFrame:
+def _split(points: DataFrame, bundles: list[_Bundle], axes: range) -> DataFrame:
     """Split every node that has several ``leaves``. A node is named by its first ``shard``."""
     width = "(max(place[{0}]) - min(place[{0}]) AS width, {0} AS axis)"
     nodes = (
@@ -151,6 +219,7 @@ def _split(points: DataFrame, axes: range) -> DataFrame:
             F.expr(f"array_max({_per_axis(width, axes)}).axis AS axis"),
             F.expr(f"{_per_axis('min(place[{}])', axes)} AS lows"),
             F.expr(f"{_per_axis('max(place[{}])', axes)} AS highs"),
+            F.expr(f"{_per_axis('sum(double(weight) * place[{}])', axes)} AS moments"),
         )
         .selectExpr(
             "shard",
@@ -160,9 +229,13 @@ def _split(points: DataFrame, axes: range) -> DataFrame:
             "weight / leaves * (leaves DIV 2) AS wanted",
             "0L AS below",
             "weight AS inside",
+            "moments[axis] / greatest(weight, 1) AS centre",
         )
         .toArrow()
     )
+    by_shard = {node["shard"]: node for node in nodes.to_pylist()}
+    _send_down(bundles, by_shard)
+    nodes = pa.Table.from_pylist(list(by_shard.values()), nodes.schema)
     while pc.any(pc.less(nodes["low"], nodes["high"])).as_py():
         nodes = _narrowed(points, nodes)
 
