@@ -1,13 +1,21 @@
 import math
 import random
 import re
+import unicodedata
 from itertools import accumulate, groupby
 
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import by_id, documents, prose, words
 from wikiops.llm.jobs import repeated_lines
-from wikiops.llm.line_dedup import deduplicate_units, normalize
+from wikiops.llm.line_dedup import deduplicate_units
+
+FRAMED = re.compile(r"""(?<!\S)["'«‘“„¿¡]*+(\S*[^\s"'»’”.,;:!?。、])\S*""")
+
+
+def normalize(unit: bytes) -> bytes:
+    folded = unicodedata.normalize("NFKC", unit.decode()).casefold()
+    return b" ".join(FRAMED.sub(r"\1", folded).encode().split())
 
 
 def repeated_windows(texts: dict, count: int, size: float):
@@ -28,7 +36,7 @@ def repeated_windows(texts: dict, count: int, size: float):
                         break
 
 
-def plain_spans(texts: dict, min_bytes: int = 50) -> dict:
+def plain_spans(texts: dict, min_bytes: int = 0) -> dict:
     """Go through the lines in order, remembering every one, and then through the windows."""
     marks = {doc_id: bytearray(len(text.encode())) for doc_id, text in texts.items()}
     seen = set()
@@ -36,7 +44,7 @@ def plain_spans(texts: dict, min_bytes: int = 50) -> dict:
         units, start, is_repeat = [], 0, False
         for unit in texts[doc_id].encode().splitlines(keepends=True):
             if normal := normalize(unit):
-                is_repeat = normal in seen
+                is_repeat = normal in seen and any(map(str.isalnum, normal.decode()))
                 seen.add(normal)
             units.append((is_repeat, len(unit)))
         for repeats, run in groupby(units, lambda unit: unit[0]):
@@ -71,7 +79,7 @@ def test_passages_that_start_and_end_inside_sentences_go_in_full(spark):
 def test_the_best_ranked_document_keeps_a_passage_however_it_is_spelled(spark):
     passage = words(51, "spelled")
     respelled = ",\N{NO-BREAK SPACE}".join(passage).upper()
-    texts = [f"one {respelled} two", f"three {' - '.join(passage)} four"]
+    texts = [f"one {respelled} two", f"three {'” “'.join(passage)} four"]
     result = deduplicate_units(documents(spark, texts), rank=-F.col("doc_id"))
     assert by_id(result, "clean_text") == {0: "one two", 1: texts[1]}
 
@@ -84,7 +92,7 @@ def test_a_passage_in_the_middle_of_a_line_goes_unless_phrases_are_turned_off(sp
 
 
 def test_the_sample_loses_the_lines_that_a_pass_in_order_finds(spark, sample, sample_texts):
-    expected = plain_spans(sample_texts, min_bytes=0)
+    expected = plain_spans(sample_texts)
     assert by_id(repeated_lines(spark, sample), "removed_spans") == expected
 
 
@@ -97,7 +105,7 @@ def test_the_job_removes_a_short_repeated_line_that_stands_alone(spark, tmp_path
 
 def test_offsets_refer_to_the_original_bytes_however_a_line_is_spelled(spark):
     texts = ["The ﬁrst café.\nown", "né\nTHE  FIRST, CAFÉ\r\n\nlast", "twice\ntwice"]
-    result = deduplicate_units(documents(spark, texts), min_bytes=0)
+    result = deduplicate_units(documents(spark, texts))
     assert by_id(result, "removed_spans", "clean_text") == {
         0: ([], texts[0]),
         1: ([(4, 24)], "né\nlast"),
@@ -105,17 +113,17 @@ def test_offsets_refer_to_the_original_bytes_however_a_line_is_spelled(spark):
     }
 
 
-def test_short_lines_go_only_as_part_of_a_longer_repeat(spark):
+def test_on_request_short_lines_go_only_as_part_of_a_longer_repeat(spark):
     line = prose(20, 1)
     texts = [f"Yes.\n{line}", "One.\nYes.\nTwo.", f"Three.\nYes.\n{line}\nFour."]
-    cleaned = by_id(deduplicate_units(documents(spark, texts)), "clean_text")
+    cleaned = by_id(deduplicate_units(documents(spark, texts), min_bytes=50), "clean_text")
     assert cleaned == {0: texts[0], 1: texts[1], 2: "Three.\nFour."}
 
 
 def test_the_best_ranked_document_keeps_a_paragraph(spark):
     texts = ["a b\nc\n\nfirst", "second\n \na\nb c", "a b c\n\nthird"]
     rank = F.expr("CASE doc_id WHEN 1 THEN 5 WHEN 2 THEN 5 END")
-    result = deduplicate_units(documents(spark, texts), "paragraph", rank, min_bytes=0)
+    result = deduplicate_units(documents(spark, texts), "paragraph", rank)
     assert by_id(result, "clean_text") == {0: "first", 1: texts[1], 2: "third"}
 
 
@@ -124,3 +132,17 @@ def test_a_repeated_row_is_one_document_and_a_null_id_comes_last(spark):
     result = deduplicate_units(documents(spark, [(None, line), (7, line), (7, line)]))
     rows = result.orderBy("doc_id").select("doc_id", "clean_text").collect()
     assert rows == [(None, ""), (7, line), (7, line)]
+
+
+def test_signs_and_marks_inside_words_tell_lines_apart(spark):
+    first = "Price: 150\nC#\nif (a > b) return 1;\nx = a - b\n5\nsame\n}"
+    second = "Price: 1.50\nC++\nif (a < b) return -1;\nx = a b\n.5\nsame\n}"
+    cleaned = by_id(deduplicate_units(documents(spark, [first, second])), "clean_text")
+    assert cleaned == {0: first, 1: second.replace("same\n", "")}
+
+
+def test_the_corpus_is_split_and_hashed_once(spark, saved_tables):
+    deduplicate_units(documents(spark, [prose(60, 1)] * 2))
+    plans = (rows._jdf.queryExecution().optimizedPlan().toString() for rows, _ in saved_tables)
+    first, second = (plan for plan in plans if "ArrowEvalPython" in plan)
+    assert "stretches" not in first and "stretches" in second

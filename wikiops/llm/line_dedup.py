@@ -5,56 +5,50 @@ lines or paragraphs, the windows of words at every position of a text are compar
 stretches of windows are hashed first, which settles the inside of a copy. Only different stretches
 with one anchor can share just some of their windows, and those are then compared window by window.
 
-Only hashes and a place are shuffled for each unit. Its earliest occurrence is found by an
-aggregate, so a line that most documents share is reduced before the shuffle, and salted in joins.
+The corpus is split and hashed once, and the result stored by document. Only hashes and a place are
+shuffled for each unit. Its earliest occurrence is found by an aggregate, so a line that most
+documents share is reduced before the shuffle, and salted in joins.
 """
 
-import re
 from functools import partial
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
 
-from wikiops.llm.arrays import lists, owners_of, records, to_numpy
 from wikiops.llm.hot_keys import HotKeys
-from wikiops.llm.passages import normalize, stretches, windows
+from wikiops.llm.passages import units_and_stretches, windows
 from wikiops.llm.spans import merged, text_outside
 from wikiops.llm.tables import document_key, save_step, text_bytes, with_notes
 from wikiops.llm.workers import apply_to_column
 from wikiops.scratch import Saved
 
-MIN_RUN_BYTES = 50
 MIN_PASSAGE_BYTES = 150
 
-# A unit includes the white space that ends it, which is removed with it.
-UNITS = {
-    "line": re.compile(rb"[^\n]*+\n|[^\n]++"),
-    "paragraph": re.compile(rb"(?s).+?(?:\n(?:[ \t\r]*+\n)++|\Z)"),
-}
-_HASHED = "digest binary, start bigint, end bigint"
+# How many line feeds in a row end each kind of unit. They are removed with it.
+UNITS = {"line": 1, "paragraph": 2}
+
+_CONTENT = ("anchor", "digest")
+_HASHED = "anchor bigint, digest bigint, start bigint, end bigint"
 
 
 def deduplicate_units(
     docs: DataFrame,
     unit: str = "line",
     rank: Column | None = None,
-    min_bytes: int = MIN_RUN_BYTES,
+    min_bytes: int = 0,
     passage_bytes: int | None = MIN_PASSAGE_BYTES,
 ) -> DataFrame:
     """Add ``removed_spans``, byte offsets into the original text, and the ``clean_text`` left.
 
     Each ``"line"`` or ``"paragraph"`` stays only at its earliest occurrence, by `rank` with nulls
-    last, then ``doc_id``, then offset. Short units recur by chance, so repeats go only where at
-    least `min_bytes` of them stand in a row. Unless `passage_bytes` is None, every run of words
+    last, then ``doc_id``, then offset. To spare short units that recur by chance, ask for at least
+    `min_bytes` of repeats in a row. Unless `passage_bytes` is None, every run of words
     that occurs earlier goes too, wherever it starts and ends, if it has 50 words or that many bytes
     once it is normalised.
 
-    Units are compared in NFKC without case, ASCII punctuation and differences in spacing. Those
-    that are then blank are never repeats, and go with the unit before them.
+    Units are compared in NFKC, without case, differences in spacing, and quotes or sentence marks
+    at the edges of words. One without a letter or digit is never a repeat. Blank lines go with the
+    unit before them.
 
     A null or empty text has no spans and an empty ``clean_text``. Rows that agree in id and text
     count as one document and get the same result. Columns with one of the two names are replaced.
@@ -63,7 +57,7 @@ def deduplicate_units(
         raise ValueError(f"A unit is one of {', '.join(UNITS)}, not {unit}")
     ranked = docs.select("doc_id", "text", (F.lit(0) if rank is None else rank).alias("rank"))
     occurrences = _recurring_units(ranked, UNITS[unit], passage_bytes)
-    firsts = _firsts(occurrences.rows, "anchor", "level")
+    firsts = _firsts(occurrences.rows, "level")
     repeats = _later(occurrences.rows, firsts).select("doc", "start", "end", "level")
     steps = [occurrences, firsts]
     if passage_bytes is not None:
@@ -73,10 +67,11 @@ def deduplicate_units(
         repeats = repeats.union(later_windows.select("doc", "start", "end", F.lit(1)))
         steps += [unsettled, first_windows]
 
-    needed = F.when(F.col("level") == 0, min_bytes).otherwise(0)
-    long_enough = F.filter("removed_spans", lambda run: run.end - run.start >= needed)
-    long_spans = merged(repeats, "doc", "level").select("doc", F.inline(long_enough))
-    noted = with_notes(docs, save_step(merged(long_spans, "doc")).rows)
+    if min_bytes:
+        needed = F.when(F.col("level") == 0, min_bytes).otherwise(0)
+        long_enough = F.filter("removed_spans", lambda run: run.end - run.start >= needed)
+        repeats = merged(repeats, "doc", "level").select("doc", F.inline(long_enough))
+    noted = with_notes(docs, save_step(merged(repeats, "doc")).rows)
     for step in steps:
         step.discard()
     removed = F.coalesce("removed_spans", F.array())
@@ -84,15 +79,19 @@ def deduplicate_units(
     return noted.withColumns({"removed_spans": removed, "clean_text": rest})
 
 
-def _recurring_units(docs: DataFrame, unit: re.Pattern, passage_bytes: int | None) -> Saved:
+def _recurring_units(docs: DataFrame, line_feeds: int, passage_bytes: int | None) -> Saved:
     """Save the units, of ``level`` 0, and stretches, of level 1, whose ``anchor`` occurs twice."""
     split = apply_to_column(
         docs.sparkSession,
-        partial(_levels, unit=unit, passage_bytes=passage_bytes),
+        partial(units_and_stretches, line_feeds=line_feeds, size=passage_bytes),
         text_bytes(),
-        f"array<struct<anchor bigint, {_HASHED}, level tinyint>>",
+        f"array<struct<{_HASHED}, level tinyint>>",
     )
-    return _sharing_an_anchor(docs.select(document_key(), "rank", F.inline(split)))
+    packed = save_step(docs.select(document_key(), "rank", split.alias("units")))
+    units = packed.rows.withColumn("unit", F.explode("units")).select("doc", "rank", "unit.*")
+    sharing = _sharing_an_anchor(units)
+    packed.discard()
+    return sharing
 
 
 def _unsettled_windows(docs: DataFrame, distinct: DataFrame, passage_bytes: int) -> Saved:
@@ -122,55 +121,20 @@ def _sharing_an_anchor(units: DataFrame) -> Saved:
 
 
 def _firsts(occurrences: DataFrame, *implied: str) -> Saved:
-    """Save each digest with its ``count``, its earliest place and the columns `implied` by it."""
+    """Save each content with its ``count``, its earliest place and the columns `implied` by it."""
     place = F.struct(F.isnull("rank").alias("is_unranked"), "rank", "doc", "start", "end")
     firsts = (
-        occurrences.groupBy("digest", *implied)
+        occurrences.groupBy(*_CONTENT, *implied)
         .agg(F.count("*").alias("count"), F.min(place).alias("earliest"))
-        .select("digest", *implied, "count", "earliest.doc", "earliest.start", "earliest.end")
+        .select(*_CONTENT, *implied, "count", "earliest.doc", "earliest.start", "earliest.end")
     )
     return save_step(firsts, total=F.sum("count"))
 
 
 def _later(occurrences: DataFrame, firsts: Saved) -> DataFrame:
-    """Return the `occurrences` that are not the earliest of their digest."""
+    """Return the `occurrences` that are not the earliest of their content."""
     repeated = firsts.rows.where("count > 1")
-    hot = HotKeys(repeated.select("digest", "count"), firsts.measures["total"])
-    places = repeated.selectExpr("digest", "doc AS first_doc", "start AS first_start")
+    hot = HotKeys(repeated.select(*_CONTENT, "count"), firsts.measures["total"])
+    places = repeated.selectExpr(*_CONTENT, "doc AS first_doc", "start AS first_start")
     placed = hot.join(occurrences, places, F.struct("doc", "start"), "inner")
     return placed.where("doc != first_doc OR start != first_start")
-
-
-def _levels(texts: pa.Array, unit: re.Pattern, passage_bytes: int | None) -> pa.Array:
-    levels = [_units(texts, unit)]
-    if passage_bytes is not None:
-        levels.append(stretches(texts, passage_bytes))
-    parts = [level.flatten() for level in levels]
-    anchor, digest, start, end = pa.concat_arrays(parts).flatten()
-    numbers = owners_of(np.array([len(part) for part in parts])).astype(np.int8)
-    units = records(anchor=anchor, digest=digest, start=start, end=end, level=numbers)
-    owners = np.concatenate([to_numpy(pc.list_parent_indices(level)) for level in levels])
-    order = np.argsort(owners, kind="stable")
-    return lists(units.take(order), np.searchsorted(owners[order], np.arange(len(texts) + 1)))
-
-
-def _units(texts: pa.Array, unit: re.Pattern) -> pa.Array:
-    """List the units of each text. The anchor of one is half of its digest."""
-    digests, starts, ends, offsets = [], [], [], [0]
-    for text in texts.to_pylist():
-        own_starts, at = [], 0
-        for piece in unit.findall(text):
-            if normal := normalize(piece):
-                digests.append(xxh3_128_digest(normal))
-                own_starts.append(at)
-            at += len(piece)
-        starts += own_starts
-        ends += [*own_starts, at][1:]
-        offsets.append(len(digests))
-    units = records(
-        anchor=np.frombuffer(b"".join(digests), np.int64)[::2].copy(),
-        digest=pa.array(digests, pa.binary()),
-        start=np.array(starts, np.int64),
-        end=np.array(ends, np.int64),
-    )
-    return lists(units, np.array(offsets))

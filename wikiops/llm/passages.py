@@ -1,4 +1,4 @@
-"""Windows of words at every position of a text, and the stretches that stand for them.
+"""The lines of a text, its windows of words at every position, and the stretches of those.
 
 A *window* is the shortest run of normalised words, from or up to some word, that fills a number of
 bytes or has `PASSAGE_WORDS` words. Its *anchor* is the least hash among the runs of a third of that
@@ -27,29 +27,68 @@ from wikiops.llm.arrays import (
     records,
     run_edges,
     scrambled,
+    sums,
     to_numpy,
 )
 
 # So many words are a passage, however short they are.
 PASSAGE_WORDS = 50
 
-_PUNCTUATION = string.punctuation.encode()
+# Marks that don't count before a word, and those that don't count after it.
+OPENING_MARKS = "\"'«‘“„¿¡"
+CLOSING_MARKS = "\"'»’”.,;:!?。、"
+
+_OPENING_BYTES, _CLOSING_BYTES = OPENING_MARKS.encode(), CLOSING_MARKS.encode()
 _IS_SPACE = np.isin(np.arange(256), list(string.whitespace.encode()))
 # The characters that NFKC turns into a space.
 _WIDE_SPACE = re.compile(rb"\xc2\xa0|\xe2\x80[\x80-\x8a\xaf]|\xe2\x81\x9f|\xe3\x80\x80")
 _INDEX_BITS = np.uint64(2**32 - 1)
 
 
-def normalize(unit: bytes) -> bytes:
-    """Return the form in which two units are compared."""
-    if not unit.isascii():
-        unit = unicodedata.normalize("NFKC", unit.decode(errors="replace")).casefold().encode()
-    return b" ".join(unit.lower().translate(None, _PUNCTUATION).split())
+def normalize(word: bytes) -> bytes:
+    """Return the form in which two words are compared.
+
+    Signs, operators and brackets all count, as do marks inside a word and marks that stand alone.
+    """
+    if word.isascii():
+        folded = word.strip().lower()
+        return folded.lstrip(_OPENING_BYTES).rstrip(_CLOSING_BYTES) or folded
+    folded = unicodedata.normalize("NFKC", word.strip().decode(errors="replace")).casefold()
+    return (folded.lstrip(OPENING_MARKS).rstrip(CLOSING_MARKS) or folded).encode()
+
 
+def units_and_stretches(texts: pa.Array, line_feeds: int, size: int | None) -> pa.Array:
+    """List each text's units, of ``level`` 0, and its stretches of windows of `size` bytes.
 
-def stretches(texts: pa.Array, size: int) -> pa.Array:
-    """List each text's stretches of windows of `size` bytes: anchor, digest, start and end."""
+    Units lie between so many `line_feeds` in a row. Each entry has its ``anchor``, a ``digest``
+    that tells it from others with that anchor, and its ``start`` and ``end``.
+    """
     words = _split(texts)
+    levels = [_units(texts, words, line_feeds)]
+    if size is not None:
+        levels.append(_stretches(words, size))
+    owners, anchor, digest, start, end = table = np.hstack(levels)
+    level = (np.arange(table.shape[1]) >= levels[0].shape[1]).astype(np.int8)
+    order = np.argsort(owners, kind="stable")
+    found = records(anchor=anchor, digest=digest, start=start, end=end, level=level).take(order)
+    return lists(found, np.searchsorted(owners[order], np.arange(len(texts) + 1)))
+
+
+def _units(texts: pa.Array, words: "_Words", line_feeds: int) -> np.ndarray:
+    """A unit includes the blank lines after it. One without a letter or digit is left out."""
+    data, offsets = flat_bytes(texts)
+    line_starts, bases = np.append(0, np.flatnonzero(data == ord("\n")) + 1), offsets[words.owners]
+    lines = np.searchsorted(line_starts, bases + words.starts, side="right") - 1
+    edges = run_edges(words.owners, np.cumsum(np.diff(lines, prepend=0) >= line_feeds))
+    firsts = edges[:-1]
+    starts = np.maximum(line_starts[lines[firsts]], bases[firsts])
+    ends = np.minimum(np.append(starts, len(data))[1:], offsets[words.owners[firsts] + 1])
+    halves = words.digests(firsts, edges[1:]).T
+    table = np.array([words.owners[firsts], *halves, starts - bases[firsts], ends - bases[firsts]])
+    return table[:, sums(words.is_worded, edges) > 0]
+
+
+def _stretches(words: "_Words", size: int) -> np.ndarray:
     firsts, stops = words.windows(size)
     inner_firsts, inner_stops = words.runs(size // 3, PASSAGE_WORDS // 3)
     totals = np.append(np.uint64(0), np.cumsum(words.hashes))
@@ -58,26 +97,23 @@ def stretches(texts: pa.Array, size: int) -> pa.Array:
     chosen = _least(hashes, lows, np.searchsorted(inner_stops, stops, side="right"))
     edges = run_edges(chosen)
     firsts, stops = firsts[edges[:-1]], stops[edges[1:] - 1]
-    found = records(
-        anchor=hashes[chosen[edges[:-1]]].view(np.int64),
-        digest=words.digests(firsts, stops),
-        start=words.starts[firsts],
-        end=words.ends[stops - 1],
-    )
-    return lists(found, np.searchsorted(words.owners[firsts], np.arange(len(texts) + 1)))
+    anchors, digests = hashes[chosen[edges[:-1]]].view(np.int64), words.digests(firsts, stops)[:, 0]
+    bounds = words.starts[firsts], words.ends[stops - 1]
+    return np.array([words.owners[firsts], anchors, digests, *bounds])
 
 
 def windows(marked: pa.StructArray, size: int) -> pa.Array:
-    """List the digest, start and end of every window in the ``stretches`` of each ``text``."""
+    """List every window in the ``stretches`` of each ``text``; its anchor is half of its hash."""
     texts, wanted = marked.field("text").to_pylist(), marked.field("stretches")
     counts = to_numpy(pc.list_value_length(wanted))
     starts, ends = map(to_numpy, wanted.flatten().flatten())
     places = zip(owners_of(counts).tolist(), starts.tolist(), ends.tolist())
     words = _split(pa.array([texts[owner][start:end] for owner, start, end in places], pa.binary()))
     firsts, stops = words.windows(size)
-    owners = words.owners[firsts]
+    owners, (anchor, digest) = words.owners[firsts], words.digests(firsts, stops).T
     found = records(
-        digest=words.digests(firsts, stops),
+        anchor=anchor,
+        digest=digest,
         start=starts[owners] + words.starts[firsts],
         end=starts[owners] + words.ends[stops - 1],
     )
@@ -94,6 +130,7 @@ class _Words(NamedTuple):
     starts: np.ndarray
     ends: np.ndarray
     hashes: np.ndarray
+    is_worded: np.ndarray
     normal: bytes
     offsets: np.ndarray
 
@@ -114,11 +151,12 @@ class _Words(NamedTuple):
         counts = np.maximum(limits - stops, 1)
         return np.repeat(firsts, counts), ranges(stops, counts)
 
-    def digests(self, firsts: np.ndarray, stops: np.ndarray) -> pa.Array:
-        """Return a digest of each run. Its seed keeps it apart from that of an equal line."""
+    def digests(self, firsts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        """Return a 128-bit digest of each run, as two numbers."""
         normal = self.normal
         bounds = zip(self.offsets[firsts].tolist(), self.offsets[stops].tolist())
-        return pa.array([xxh3_128_digest(normal[a:z], 1) for a, z in bounds], pa.binary())
+        packed = b"".join([xxh3_128_digest(normal[a:z]) for a, z in bounds])
+        return np.frombuffer(packed, np.int64).reshape(-1, 2)
 
 
 def _split(texts: pa.Array) -> _Words:
@@ -134,14 +172,13 @@ def _split(texts: pa.Array) -> _Words:
     spellings = to_numpy(encoded.dictionary).tolist()
     forms = pa.array([normalize(word) + b" " for word in spellings], pa.binary())
     indices = to_numpy(encoded.indices)
-    is_word = (to_numpy(pc.binary_length(forms)) > 1)[indices]
-    starts, indices = starts[is_word], indices[is_word]
+    is_worded = to_numpy(pc.match_substring_regex(forms.view(pa.string()), r"[\pL\pN]"))[indices]
 
     owners = owners_of(np.diff(np.searchsorted(starts, offsets)))
     ends = np.minimum(np.append(starts, len(data))[1:], offsets[owners + 1])
     normal, places = flat_bytes(forms.take(indices))
     base, hashes = offsets[owners], hash_strings(forms)[indices]
-    return _Words(owners, starts - base, ends - base, hashes, normal.tobytes(), places)
+    return _Words(owners, starts - base, ends - base, hashes, is_worded, normal.tobytes(), places)
 
 
 def _least(hashes: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
