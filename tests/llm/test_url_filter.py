@@ -1,12 +1,22 @@
+import math
 import random
+from collections import Counter
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import by_id, documents, words
+from tests.llm.corpus import by_id, documents, prose, words
+from wikiops.llm import hot_keys
 from wikiops.llm.boosting import Boosting, fit_trees
 from wikiops.llm.jobs import URL_RULES, url_verdicts
-from wikiops.llm.url_filter import filter_urls, fit_url_model, label_by_host_words
+from wikiops.llm.url_filter import (
+    filter_urls,
+    fit_url_model,
+    label_by_content,
+    label_by_host_words,
+    url_features,
+)
 
 # All addresses are made up for the test.
 RULED = {
@@ -91,5 +101,108 @@ def test_the_job_judges_every_page_without_python(spark, sample):
     plan = judged._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "hashpartitioning" not in plan
     assert judged.count() == spark.read.parquet(str(sample / "pages.parquet")).count()
-    unruled = judged.where("rule IS NULL").select("verdict").distinct()
-    assert sorted(unruled.collect()) == [("allow",), ("block",)]
+    folds = dict(judged.groupBy("host").agg(F.avg(F.col("held_out").cast("int"))).collect())
+    assert set(folds.values()) == {0, 1}
+
+
+def test_the_job_learns_from_what_pages_hold_to_block_hosts_that_it_has_not_seen(spark, tmp_path):
+    bodies = [f"<p>{prose(80, 1)}</p>", "<p>Buy</p>", f"<p>{prose(80, 2)}</p>", "$$$ win! " * 60]
+    frame = f"<head><title>{prose(60, 3)}</title></head><nav>{'a | ' * 30}</nav>&#33;"
+    crawl = [
+        (n, f"https://{words(1, n)[0]}{f'-{n * 7919}' * (n % 2)}.test/a", frame + bodies[n % 4])
+        for n in range(400)
+    ]
+    table = spark.createDataFrame(crawl, "page_id bigint, url string, html string")
+    table.write.parquet(f"{tmp_path}/pages.parquet")
+
+    judged = url_verdicts(spark, tmp_path).where("held_out")
+
+    outcomes = judged.selectExpr("page_id % 2", "is_junk", "verdict").distinct()
+    assert sorted(outcomes.collect()) == [(0, False, "allow"), (1, True, "block")]
+    assert label_by_content(spark.sql("SELECT string(NULL) AS html")).first().blocked is None
+
+
+@pytest.mark.parametrize("as_if_large", [False, True])
+def test_a_table_of_rules_decides_as_compiled_ones_do(spark, untrained, monkeypatch, as_if_large):
+    rules = URL_RULES | {f"site{n}.example.com/{'x' * (n % 9)}": "block" for n in range(5000)}
+    if as_if_large:
+        monkeypatch.setattr(hot_keys, "MAX_BROADCAST_ENTRIES", 0)
+        monkeypatch.setattr(hot_keys, "MIN_ROWS_PER_SALT", 2)
+        rules = spark.createDataFrame(list(rules.items()), "rule string, verdict string")
+    listed = "a.site10.example.com", "/xy", "site10.example.com/x", "block"
+    expected = RULED | {"http://a.SITE10.example.com/xy": listed}
+    judged = filter_urls(pages(spark, expected), rules, untrained)
+    assert by_id(judged, "host", "path", "rule", "verdict") == dict(enumerate(expected.values()))
+
+
+def test_a_few_very_long_urls_are_told_from_other_long_ones(spark):
+    size = "CASE WHEN id < 12 THEN 3000 + id WHEN id < 24 THEN 1000 + id ELSE id % 300 END"
+    labelled = spark.range(5000).selectExpr(
+        f"concat('https://a.test/', repeat('x', int({size}))) AS url", "id < 12 AS blocked"
+    )
+    judged = filter_urls(labelled, {}, fit_url_model(labelled, Boosting(trees=5, depth=1)))
+    assert judged.where("verdict = 'block' AND NOT blocked").count() == 0
+    assert judged.where("verdict = 'block'").count() == 12
+
+
+def test_the_features_are_those_of_a_plain_version(spark):
+    urls = ["https://My-1.a.test/x/22/é.html?a=1&&b=2#c&d", "ftp://b.test", "http://c.invalid/a.b/"]
+    labelled = pages(spark, urls).withColumn("blocked", F.expr("doc_id = 0"))
+    featured = url_features(labelled, fit_url_model(labelled, Boosting(trees=0)))
+
+    def lexical(name, text):
+        shares = [count / len(text) for count in Counter(text).values()]
+        entropy, digits = -sum(p * math.log2(p) for p in shares), sum(map(str.isdigit, text))
+        measures = {"length": len(text), "digits": digits / len(text), "entropy": entropy}
+        return {f"{name}_{measure}": value for measure, value in measures.items()}
+
+    for row in featured.collect():
+        parts = urlsplit(row.url)
+        labels = parts.hostname.split(".")
+        alike, blocked = (2, 1) if labels[-1] == "test" else (1, 0)
+        expected = {
+            **lexical("url", row.url),
+            **lexical("host", parts.hostname),
+            "path_length": len(parts.path),
+            "host_depth": len(labels) - 1,
+            "path_depth": parts.path.count("/"),
+            "host_hyphens": parts.hostname.count("-"),
+            "parameters": sum(map(bool, parts.query.split("&"))),
+            "extension_length": len(parts.path.split("/")[-1].partition(".")[2]),
+            "suffix_length": len(labels[-1]),
+            "suffix_share": alike / 3,
+            "suffix_blocked": (blocked + 20 / 3) / (alike + 20),
+        }
+        assert {name: row[name] for name in expected} == pytest.approx(expected)
+
+
+def plain_outputs(rows, depth):
+    """Try every cut of `rows`, which hold features, gradient and curvature; return the steps."""
+
+    def worth(some):
+        return sum(row[1] for row in some) ** 2 / (sum(row[2] for row in some) + 1)
+
+    cuts = {(axis, value) for row in rows for axis, value in enumerate(row[0])} if depth else ()
+    splits = [[[r for r in rows if (r[0][a] > v) == high] for high in (0, 1)] for a, v in cuts]
+    best = max(splits, key=lambda sides: sum(map(worth, sides)), default=[rows])
+    if sum(map(worth, best)) > worth(rows):
+        return plain_outputs(best[0], depth - 1) | plain_outputs(best[1], depth - 1)
+    step = -sum(row[1] for row in rows) / (sum(row[2] for row in rows) + 1)
+    return {row[0]: step / 2 for row in rows}
+
+
+def test_the_trees_are_those_of_trying_every_cut(spark):
+    rng = random.Random(7)
+    points = [(rng.randrange(40) * 500.0, rng.randrange(-20, 20) / 997) for _ in range(300)]
+    examples = [(point, rng.random() < point[0] / 40_000 + 15 * abs(point[1])) for point in points]
+    positive = sum(label for _, label in examples)
+    odds = dict.fromkeys(points, math.log((positive + 1) / (301 - positive)))
+    for _ in range(3):
+        chances = {point: 1 / (1 + math.exp(-odds[point])) for point in points}
+        rows = [(x, chances[x] - label, chances[x] * (1 - chances[x])) for x, label in examples]
+        odds = {point: odds[point] + step for point, step in plain_outputs(rows, 2).items()}
+
+    table = spark.createDataFrame([(*x, y) for x, y in examples], "a double, b double, y boolean")
+    model = fit_trees(table, ["a", "b"], F.col("y"), Boosting(trees=3, depth=2))
+    fitted = {(a, b): p for a, b, p in table.select("a", "b", model.probability()).collect()}
+    assert fitted == pytest.approx({x: 1 / (1 + math.exp(-odds[x])) for x in points}, abs=1e-4)

@@ -1,22 +1,27 @@
 """Gradient-boosted trees for a yes-or-no label, in DataFrame operations alone.
 
-Each level of a tree is one aggregate: the histograms of gradients by node, feature and value. Only
-these are collected, and their size depends on the model, not on the examples. A fitted model is a
-SQL expression, so scoring is compiled into the scan like any other projection.
+Each feature is cut into bins at its quantiles. Each level of a tree is then one aggregate: the
+histograms of gradients by node, feature and bin. Only histograms are collected, and their size
+doesn't grow with the examples. A fitted model is a SQL expression on the features themselves, so
+scoring is compiled into the scan like any other projection.
 """
 
 import math
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from heapq import nlargest
+from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wikiops.scratch import Saved
 
-# Features are whole numbers, and only those from 0 to this are told apart.
-MAX_VALUE = 255
+# A feature has at most 2**8 bins. Its quantiles are taken from a histogram with so many cells for
+# each doubling of the value.
+_BIN_BITS, _CELLS_PER_DOUBLING = 8, 1024
 
 # Gradients are summed as multiples of this, so that the order of rows cannot change a model.
 _UNIT = 2**-20
@@ -39,7 +44,7 @@ class Boosting:
 class Tree:
     """Node ``n`` sends rows up to its limit to ``2n`` and others to ``2n + 1``; the root is 1."""
 
-    splits: dict[int, tuple[str, int]] = field(default_factory=dict)
+    splits: dict[int, tuple[str, float]] = field(default_factory=dict)
     outputs: dict[int, float] = field(default_factory=lambda: {1: 0.0})
 
     def sql(self, leaves: dict[int, str], node: int = 1) -> str:
@@ -48,7 +53,7 @@ class Tree:
             return leaves[node]
         name, limit = self.splits[node]
         low, high = self.sql(leaves, 2 * node), self.sql(leaves, 2 * node + 1)
-        return f"if(`{name}` > {limit}, {high}, {low})"
+        return f"if(`{name}` > {limit!r}D, {high}, {low})"
 
 
 @dataclass
@@ -67,27 +72,77 @@ class BoostedTrees:
 def fit_trees(
     examples: DataFrame, features: Sequence[str], label: Column, boosting: Boosting = Boosting()
 ) -> BoostedTrees:
-    """Fit on all `examples` whose boolean `label` isn't null; a null feature counts as 0.
+    """Fit on all `examples` whose boolean `label` isn't null.
 
-    Without examples, every row gets a probability of one half.
+    The `features` are finite numbers; a null one counts as the lowest. Without examples, every row
+    gets a probability of one half.
     """
-    binned = [F.expr(f"least(greatest(`{name}`, 0), {MAX_VALUE}) AS `{name}`") for name in features]
     distinct = Saved(
         examples.where(label.isNotNull())
-        .groupBy(*binned)
+        .groupBy(*features)
         .agg(F.count("*").alias("_rows"), F.count_if(label).alias("_positive")),
         rows_in_all=F.coalesce(F.sum("_rows"), F.lit(0)),
         positive=F.coalesce(F.sum("_positive"), F.lit(0)),
     )
     total, positive = distinct.measures["rows_in_all"], distinct.measures["positive"]
     model = BoostedTrees(math.log((positive + 1) / (total - positive + 1)))
-    for _ in range(boosting.trees if 0 < positive < total else 0):
-        scored = distinct.rows.withColumn("_chance", model.probability())
-        model.trees.append(_grow(scored, features, boosting))
+    if 0 < positive < total:
+        edges = _bin_edges(distinct.rows, features)
+        binned = Saved(_binned(distinct.rows, edges))
+        for _ in range(boosting.trees):
+            scored = binned.rows.withColumn("_chance", model.probability())
+            model.trees.append(_grow(scored, features, boosting))
+        binned.discard()
+        for tree in model.trees:
+            tree.splits = {n: (name, edges[name][at]) for n, (name, at) in tree.splits.items()}
     distinct.discard()
     return model
 
 
+def _bin_edges(examples: DataFrame, features: Sequence[str]) -> dict[str, list[float]]:
+    """Cut each feature between all its values if they are few, and else at quantiles.
+
+    As many cuts again go into the widest gaps, so that a thin tail doesn't end up in a single bin.
+    """
+    values = ", ".join(f"double(`{name}`)" for name in features)
+    cells = (
+        examples.selectExpr("_rows", f"posexplode(array({values})) AS (feature, value)")
+        .dropna()
+        .groupBy("feature", F.sign("value"), F.floor(F.log2(F.abs("value")) * _CELLS_PER_DOUBLING))
+        .agg(*map(F.expr, ["min(value) AS low", "max(value) AS high", "sum(_rows) AS size"]))
+        .select("feature", "low", "high", "size")
+    )
+    histograms, edges = defaultdict(list), {}
+    for cell in sorted(cells.collect()):
+        histograms[features[cell.feature]].append(cell)
+    shares = [step / 2 ** (_BIN_BITS - 1) for step in range(1, 2 ** (_BIN_BITS - 1))]
+    for name in features:
+        own = histograms[name]
+        cuts = set(range(len(own) - 1))
+        if len(own) > 2**_BIN_BITS:
+            rows = list(accumulate(cell.size for cell in own))
+            gaps = [above.low - below.high for below, above in pairwise(own)]
+            widest = nlargest(len(shares), sorted(cuts), key=gaps.__getitem__)
+            cuts &= {*widest, *(bisect_left(rows, share * rows[-1]) for share in shares)}
+        edges[name] = [own[at].high / 2 + own[at + 1].low / 2 for at in sorted(cuts)]
+    return edges
+
+
+def _binned(examples: DataFrame, edges: dict[str, list[float]]) -> DataFrame:
+    """Replace each feature by the number of its `edges` below it, found by binary search."""
+    listed = {name: f"from_json('{own}', 'array<double>')" for name, own in edges.items()}
+    rows = examples.withColumns({f"{name} bin": F.lit(0) for name in edges})
+    for step in (2**bit for bit in reversed(range(_BIN_BITS))):
+        found = {
+            f"{name} bin": f"`{name}` > get({listed[name]}, `{name} bin` + {step - 1})"
+            for name in edges
+            if step <= len(edges[name])
+        }
+        rows = rows.withColumns({b: F.expr(f"`{b}` + if({found[b]}, {step}, 0)") for b in found})
+    bins = (F.col(f"`{name} bin`").alias(name) for name in edges)
+    return rows.groupBy(*bins).agg(*(F.sum(name).alias(name) for name in ("_rows", "_positive")))
+
+
 def _grow(scored: DataFrame, features: Sequence[str], boosting: Boosting) -> Tree:
     """Grow one tree level by level, by Newton steps on the logistic loss."""
 

@@ -24,7 +24,14 @@ from wikiops.llm.suffix_dedup import find_repeats
 from wikiops.llm.tables import read_table, save_step, text_bytes
 from wikiops.llm.token_counts import count_tokens
 from wikiops.llm.toxicity import fit_toxicity, score_toxicity
-from wikiops.llm.url_filter import ALLOW, BLOCK, filter_urls, fit_url_model, label_by_host_words
+from wikiops.llm.url_filter import (
+    ALLOW,
+    BLOCK,
+    filter_urls,
+    fit_url_model,
+    host_of,
+    label_by_content,
+)
 
 RANKS_FILE, TOKENIZER_FILE = "byte_bpe_50k.tiktoken", "byte_bpe_50k.json"
 PIECES_FILE = "piece_bpe_32k.model"
@@ -83,10 +90,17 @@ def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, source: str) -> DataFrame:
-    """Allow or block every page by `URL_RULES`, or else by its likeness to known unwanted hosts."""
-    pages = read_table(spark, source, "pages").select("page_id", "url")
-    judged = filter_urls(pages, URL_RULES, fit_url_model(label_by_host_words(pages)))
-    return judged.select("page_id", "host", "path", "rule", "verdict", "block_probability")
+    """Allow or block every page by `URL_RULES`, or else by its likeness to the URLs of junk pages.
+
+    One fold of the hosts is ``held_out`` from fitting, so that the verdicts on it can be compared
+    with what the pages hold: ``is_junk``.
+    """
+    pages = read_table(spark, source, "pages").select("page_id", "url", "html")
+    held_out = _in_fold(0, FOLDS, host_of(F.col("url")))
+    labelled = save_step(label_by_content(pages).withColumn("held_out", held_out)).rows
+    judged = filter_urls(labelled, URL_RULES, fit_url_model(labelled.where("NOT held_out")))
+    further = "block_probability", "held_out", "blocked AS is_junk"
+    return judged.selectExpr("page_id", "host", "path", "rule", "verdict", *further)
 
 
 def shard_manifest(spark: SparkSession, source: str, shards: int = SHARDS) -> DataFrame:
@@ -140,7 +154,7 @@ def repeated_lines(spark: SparkSession, source: str) -> DataFrame:
     are too long to be a mere header or footer.
     """
     passages = F.filter("removed_spans", lambda span: span.end - span.start >= MIN_PASSAGE_BYTES)
-    return deduplicate_units(_texts(spark, source), min_bytes=0).select(
+    return deduplicate_units(_texts(spark, source)).select(
         "doc_id",
         *_losses(),
         F.size(passages).cast("bigint").alias("n_passages"),
@@ -184,8 +198,9 @@ def hard_negative_triplets(spark: SparkSession, source: str) -> DataFrame:
     return mine_hard_negatives(vectors, F.col("vec_id") % ANCHOR_EVERY == 0)
 
 
-def _in_fold(fold: int, folds: int) -> Column:
-    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(False))
+def _in_fold(fold: int, folds: int, key: Column | None = None) -> Column:
+    text = F.col("doc_id").cast("string") if key is None else key
+    return F.coalesce(F.crc32(text) % folds == fold, F.lit(False))
 
 
 def _losses() -> list[Column]:

@@ -4,6 +4,7 @@ The model sees only the shape of a URL, so it carries over from labelled hosts t
 Everything here is built from Spark's own functions; nothing runs in Python on the executors.
 """
 
+import json
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -12,8 +13,9 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wikiops.functions.expressions import let
 from wikiops.llm.boosting import BoostedTrees, Boosting, fit_trees
-from wikiops.llm.tables import spare_name
+from wikiops.llm.hot_keys import look_up
 from wikiops.scratch import Saved
 
 ALLOW, BLOCK = "allow", "block"
@@ -26,19 +28,31 @@ UNWANTED_HOST_WORDS = tuple(
 # The statistics of a suffix are broadcast if at least one in this many labelled URLs has it.
 MAX_BROADCAST_SUFFIXES = 1000
 
+# So many rules are compiled into the scan. More of them are joined as a table.
+MAX_COMPILED_RULES = 100
+
+# A page is junk if its text has fewer words than this, or more symbols for each word.
+MIN_PAGE_WORDS, MAX_SYMBOLS_PER_WORD = 50, 0.1
+
+# What isn't a page's own text: some whole elements, comments, tags and character references.
+_MARKUP = (
+    r"(?is)<(head|script|style|nav|footer)\b.*?(?:</\1\s*+>|\z)"
+    r"|<!--.*?(?:-->|\z)|<[^<>]*+>|&#?\w++;"
+)
+
 
 def _count(text: str, characters: str) -> str:
     return f"(length({text}) - length(translate({text}, '{characters}', '')))"
 
 
-def _digit_percent(text: str) -> str:
-    return f"100L * {_count(text, '0123456789')} DIV greatest(length({text}), 1)"
+def _digit_share(text: str) -> str:
+    return f"{_count(text, '0123456789')} / greatest(length({text}), 1)"
 
 
-def _entropy_sixteenths(text: str) -> str:
+def _entropy(text: str) -> str:
     share = f"c -> (length({text}) - length(replace({text}, c))) / length({text})"
     shares = f"transform(array_remove(array_distinct(split({text}, '')), ''), {share})"
-    return f"int(16 * aggregate({shares}, 0D, (bits, p) -> bits - p * log2(p)))"
+    return f"aggregate({shares}, 0D, (bits, p) -> bits - p * log2(p))"
 
 
 _FEATURES = {
@@ -48,10 +62,10 @@ _FEATURES = {
     "host_depth": _count("host", "."),
     "path_depth": _count("path", "/"),
     "host_hyphens": _count("host", "-"),
-    "url_digits": _digit_percent("url"),
-    "host_digits": _digit_percent("host"),
-    "url_entropy": _entropy_sixteenths("url"),
-    "host_entropy": _entropy_sixteenths("host"),
+    "url_digits": _digit_share("url"),
+    "host_digits": _digit_share("host"),
+    "url_entropy": _entropy("url"),
+    "host_entropy": _entropy("host"),
     "parameters": "regexp_count(regexp_extract(url, '^[^?#]*[?]([^#]*)'), '[^&]+')",
     "extension_length": r"length(regexp_extract(path, r'[.]([A-Za-z0-9]{1,8})\z'))",
     "suffix_length": "length(suffix)",
@@ -62,7 +76,7 @@ _FEATURES = {
 
 def host_of(url: Column) -> Column:
     """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z in lower case."""
-    return F.translate(_url_part(url, 1), ascii_uppercase, ascii_lowercase)
+    return _lowered(_url_part(url, 1))
 
 
 def path_of(url: Column) -> Column:
@@ -70,14 +84,33 @@ def path_of(url: Column) -> Column:
     return _url_part(url, 2)
 
 
+def _lowered(host: Column) -> Column:
+    return F.translate(host, ascii_uppercase, ascii_lowercase)
+
+
 def _url_part(url: Column, group: int) -> Column:
     return F.coalesce(F.regexp_extract(url, "://([^/?#]*)([^?#]*)", group), F.lit(""))
 
 
+def label_by_content(pages: DataFrame) -> DataFrame:
+    """Put ``blocked``, whether the page's text is junk, in place of ``html``; null if that is.
+
+    A model that is fitted on these labels tells from the URL alone what is not worth fetching.
+    """
+
+    def is_junk(text: Column) -> Column:
+        words = F.regexp_count(text, F.lit(r"\S++"))
+        symbols = F.regexp_count(text, F.lit("[#*$%|!]"))
+        return (words < MIN_PAGE_WORDS) | (symbols > MAX_SYMBOLS_PER_WORD * words)
+
+    blocked = let(F.regexp_replace("html", _MARKUP, " "), is_junk)
+    return pages.withColumn("blocked", blocked).drop("html")
+
+
 def label_by_host_words(pages: DataFrame, words: Sequence[str] = UNWANTED_HOST_WORDS) -> DataFrame:
     """Return ``url`` and ``blocked``, whether its host has one of the `words`, for `fit_url_model`.
 
-    These labels serve where there are no reviewed ones.
+    A model learns no more from these labels than the shape of such hosts.
     """
     pattern = f"(?<![a-z])({'|'.join(map(re.escape, words))})(?![a-z])" if words else "(?!)"
     return pages.select("url", host_of(F.col("url")).rlike(pattern).alias("blocked"))
@@ -90,16 +123,16 @@ class UrlModel:
     trees: BoostedTrees
     frequent_suffixes: DataFrame
     rare_suffixes: DataFrame | None
-    blocked_percent: int
+    blocked_share: float
 
 
 def fit_url_model(labelled: DataFrame, boosting: Boosting = Boosting()) -> UrlModel:
     """Learn from all rows of ``url`` and the boolean ``blocked``, except those with a null."""
     examples = Saved(
         labelled.select("url", "blocked").dropna().select("blocked", *_parts(F.col("url"))),
-        percent=F.expr("int(coalesce(100 * avg(int(blocked)), 0))"),
+        share=F.expr("coalesce(avg(int(blocked)), 0)"),
     )
-    percent = examples.measures["percent"]
+    share = examples.measures["share"]
     is_frequent = f"urls * {MAX_BROADCAST_SUFFIXES} >= {examples.count}"
     # Twenty average URLs are added to each suffix, which keeps a rare one from looking extreme.
     suffixes = Saved(
@@ -107,8 +140,8 @@ def fit_url_model(labelled: DataFrame, boosting: Boosting = Boosting()) -> UrlMo
         .agg(F.count("*").alias("urls"), F.count_if("blocked").alias("blocked"))
         .selectExpr(
             "suffix",
-            f"100 * urls DIV {max(examples.count, 1)} AS suffix_share",
-            f"(100 * blocked + 20 * {percent}) DIV (urls + 20) AS suffix_blocked",
+            f"urls / {max(examples.count, 1)} AS suffix_share",
+            f"(blocked + 20 * {share!r}D) / (urls + 20) AS suffix_blocked",
             f"{is_frequent} AS frequent",
         ),
         rare=F.count_if(~F.col("frequent")),
@@ -116,38 +149,44 @@ def fit_url_model(labelled: DataFrame, boosting: Boosting = Boosting()) -> UrlMo
     frequent, rare = suffixes.rows.where("frequent").drop("frequent"), None
     if suffixes.measures["rare"]:
         rare = suffixes.rows.where("NOT frequent").drop("frequent")
-    featured = _with_features(examples.rows, frequent, rare, percent)
+    featured = _with_features(examples.rows, frequent, rare, share)
     trees = fit_trees(featured, list(_FEATURES), F.col("blocked"), boosting)
     examples.discard()
-    return UrlModel(trees, frequent, rare, percent)
+    return UrlModel(trees, frequent, rare, share)
+
+
+def url_features(pages: DataFrame, model: UrlModel) -> DataFrame:
+    """Return each row as the struct ``page``, with the parts of its ``url`` and their features."""
+    parsed = pages.select(F.struct("*").alias("page"), *_parts(F.col("url")))
+    return _with_features(parsed, model.frequent_suffixes, model.rare_suffixes, model.blocked_share)
 
 
 def filter_urls(
-    pages: DataFrame, rules: Mapping[str, str], model: UrlModel, threshold: float = 0.5
+    pages: DataFrame, rules: Mapping[str, str] | DataFrame, model: UrlModel, threshold: float = 0.5
 ) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``block_probability`` and ``verdict`` for each ``url``.
 
-    `rules` map a host and path, such as ``example.com/en/``, to `ALLOW` or `BLOCK`. A rule fits its
-    host and all subdomains if the path starts with its own, and the longest fitting rule decides.
-    Without one, ``rule`` is null and the page is blocked if its probability exceeds `threshold`.
+    `rules` map a host and path, such as ``example.com/en/``, to `ALLOW` or `BLOCK`, or are a table
+    of ``rule`` and ``verdict`` of any size. A rule fits its host and all subdomains if the path
+    starts with its own. The longest fitting rule decides; of equal ones that with the longer host,
+    and then one that blocks. Without one, ``rule`` is null and the page is blocked if its
+    probability exceeds `threshold`.
 
     A URL that is null or has no ``://`` has an empty host and path, and is left to the model. Each
     row is judged alone and in full. Columns that have one of these names are replaced.
     """
-    if wrong := {rule for rule in rules if "/" not in rule or rules[rule] not in (ALLOW, BLOCK)}:
-        raise ValueError(f"Rules map host/path to {ALLOW} or {BLOCK}, unlike {sorted(wrong)}")
-    original = spare_name()
-    parsed = pages.select(F.struct("*").alias(original), *_parts(F.col("url")))
-    suffixes = model.frequent_suffixes, model.rare_suffixes
-    scored = _with_features(parsed, *suffixes, model.blocked_percent).withColumns(
-        {"rule": _longest_fitting(rules), "block_probability": model.trees.probability()}
-    )
-    by_rule = F.col("rule").isin([rule for rule in rules if rules[rule] == BLOCK])
-    blocked = F.when(F.isnull("rule"), F.col("block_probability") > threshold).otherwise(by_rule)
-    judged = scored.withColumn("verdict", F.when(blocked, BLOCK).otherwise(ALLOW))
+    probability = model.trees.probability().alias("block_probability")
+    scored = url_features(pages, model).select("page", "host", "path", probability)
+    if isinstance(rules, Mapping) and len(rules) <= MAX_COMPILED_RULES:
+        ruled = scored.withColumn("fitting", _longest_fitting(rules))
+    else:
+        ruled = _with_fitting_rule(scored, pages, _rule_table(pages, rules))
+    by_model = F.when(F.col("block_probability") > threshold, BLOCK).otherwise(ALLOW)
+    verdict = F.coalesce("fitting.verdict", by_model)
+    judged = ruled.withColumns({"rule": F.col("fitting.rule"), "verdict": verdict})
     added = ("host", "path", "rule", "block_probability", "verdict")
     others = (name for name in pages.columns if name.lower() not in added)
-    return judged.select(*(F.col(original)[name].alias(name) for name in others), *added)
+    return judged.select(*(F.col("page")[name].alias(name) for name in others), *added)
 
 
 def _parts(url: Column) -> list[Column]:
@@ -160,7 +199,7 @@ def _parts(url: Column) -> list[Column]:
 
 
 def _with_features(
-    parsed: DataFrame, frequent: DataFrame, rare: DataFrame | None, blocked_percent: int
+    parsed: DataFrame, frequent: DataFrame, rare: DataFrame | None, blocked_share: float
 ) -> DataFrame:
     """URLs with a `frequent` suffix are never shuffled. One that no label had counts as average."""
     described = parsed.join(F.broadcast(frequent), "suffix", "left")
@@ -169,15 +208,63 @@ def _with_features(
         described = described.where(F.isnotnull("suffix_blocked")).unionByName(
             others.join(rare, "suffix", "left")
         )
-    completed = described.fillna({"suffix_blocked": blocked_percent})
+    completed = described.fillna({"suffix_blocked": blocked_share})
     return completed.withColumns({name: F.expr(sql) for name, sql in _FEATURES.items()})
 
 
+def _refuse(wrong: object) -> None:
+    raise ValueError(f"Rules map host/path to {ALLOW} or {BLOCK}, unlike {wrong}")
+
+
 def _longest_fitting(rules: Mapping[str, str]) -> Column:
-    """Of two equally long rules, the one with the longer host comes first."""
+    """The struct of ``rule`` and ``verdict`` that decides on a row, or null."""
+    if wrong := {rule for rule in rules if "/" not in rule or rules[rule] not in (ALLOW, BLOCK)}:
+        _refuse(sorted(wrong))
     fitting = []
-    for rule in sorted(rules, key=lambda rule: (len(rule), rule.index("/")), reverse=True):
+    for rule in sorted(rules, key=lambda r: (len(r), r.index("/"), rules[r], r), reverse=True):
         host, _, path = rule.partition("/")
-        fits_host = F.concat(F.lit("."), "host").endswith(f".{host.lower()}")
-        fitting.append(F.when(fits_host & F.col("path").startswith(f"/{path}"), rule))
-    return F.coalesce(*fitting, F.lit(None).cast("string"))
+        fits_host = F.concat(F.lit("."), "host").endswith(_lowered(F.lit(f".{host}")))
+        decision = F.struct(F.lit(rule).alias("rule"), F.lit(rules[rule]).alias("verdict"))
+        fitting.append(F.when(fits_host & F.col("path").startswith(f"/{path}"), decision))
+    return F.coalesce(*fitting, F.lit(None).cast("struct<rule string, verdict string>"))
+
+
+def _rule_table(pages: DataFrame, rules: Mapping[str, str] | DataFrame) -> Saved:
+    """Save the rules with their ``domain`` and ``prefix``, and measure the ``depth`` of domains."""
+    if isinstance(rules, Mapping):
+        entries = F.explode(F.from_json(F.lit(json.dumps(dict(rules))), "map<string, string>"))
+        rules = pages.sparkSession.range(1).select(entries.alias("rule", "verdict"))
+    is_sound = f"contains(rule, '/') AND verdict IN ('{ALLOW}', '{BLOCK}')"
+    table = Saved(
+        rules.select(
+            "rule",
+            "verdict",
+            _lowered(F.substring_index("rule", "/", 1)).alias("domain"),
+            F.expr("substring(rule, instr(rule, '/')) AS prefix"),
+        ),
+        depth=F.expr(f"coalesce(max({_count('domain', '.')}), 0) + 1"),
+        wrong=F.expr(f"min(if({is_sound}, NULL, concat_ws(': ', rule, verdict)))"),
+    )
+    if table.measures["wrong"] is not None:
+        _refuse(table.measures["wrong"])
+    return table
+
+
+def _with_fitting_rule(scored: DataFrame, pages: DataFrame, rules: Saved) -> DataFrame:
+    """Add the ``fitting`` rule by joins: on a host's domains, then on the prefixes ruled there."""
+    address, depth = ["host", "path"], rules.measures["depth"]
+    endings = F.expr(f"transform(sequence(1, {depth}), n -> substring_index(host, '.', -n))")
+    domains = F.explode(F.array_distinct(endings)).alias("domain")
+    addresses = Saved(pages.select(_parts(F.col("url"))).select(address).distinct()).rows
+    lengths = rules.rows.groupBy("domain").agg(F.collect_set(F.length("prefix")).alias("lengths"))
+
+    def with_rules(rows: DataFrame, lookup: DataFrame, *key: str) -> DataFrame:
+        return look_up(rows, lookup, rules.count, key, F.struct(*address))
+
+    listed = with_rules(addresses.select("*", domains), lengths, "domain")
+    prefixes = F.expr("explode(transform(lengths, n -> left(path, n))) AS prefix")
+    longest = F.expr("max((length(rule) AS size, length(domain) AS host_size, verdict, rule))")
+    fits = with_rules(listed.select("*", prefixes), rules.rows, "domain", "prefix")
+    decided = Saved(fits.groupBy(*address).agg(longest.alias("fitting")))
+    spread = F.col("page").cast("string")
+    return look_up(scored, decided.rows, decided.count, address, spread, "left")
