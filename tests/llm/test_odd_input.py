@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from corpus_pipeline import STAGES
 from tests.llm.corpus import documents, odd_rows, prose
+from wikiops.llm.alignment import TokenAligner
 from wikiops.llm.bpe import BytePairTokenizer
 from wikiops.llm.decontamination import flag_contaminated
 from wikiops.llm.line_dedup import deduplicate_units
@@ -16,11 +17,14 @@ from wikiops.llm.quality_rules import judge_quality
 from wikiops.llm.sharding import assign_shards
 from wikiops.llm.suffix_dedup import find_repeats
 from wikiops.llm.token_counts import count_tokens
+from wikiops.llm.toxicity import fit_toxicity, score_toxicity
 from wikiops.llm.url_filter import filter_urls, fit_url_model, label_by_host_words
 from wikiops.session import concurrently
 
-WORKING_NAMES = "doc digest node bucket count start end hash rank row weight suffix".split()
-RESULT_NAMES = "kept n_links token_ids n_tokens removed_spans contaminated shard verdict".split()
+WORKING_NAMES = "doc digest node bucket count start end hash rank row weight suffix page windows".split()
+RESULT_NAMES = """
+    kept n_links token_ids n_tokens removed_spans contaminated shard verdict groups hits
+""".split()
 EXTRA_NAMES = [*WORKING_NAMES, *RESULT_NAMES, "odd.name"]
 
 
@@ -41,6 +45,8 @@ WITHOUT_TEXT = {
     "find_repeats": {"removed_spans": [], "kept_bytes": b""},
     "score_quality": {"strength": 0.0},
     "deduplicate_units": {"removed_spans": [], "clean_text": ""},
+    "align": {"groups": []},
+    "score_toxicity": {"hits": []},
 }
 
 # For each stage, the ids of the odd rows that it keeps.
@@ -48,7 +54,7 @@ SURVIVORS = {
     "quality_rules": [5, 5, 6, 6, None, -7],
     "near_duplicates": [1, 2, 3, 4, 5, 6, 6, None, None, -7, 8, 9],
     "suffix_array_dedup": [1, 2, 3, 4, 6, 6, None, None, -7],
-    "decontamination": [1, 2, 3, 4, 5, 5, 6, None, None, -7, 8, 9],
+    "decontamination": [1, 2, 3, 4, 5, 5, None, None, -7, 8, 9],
     "byte_pair_encoding": [doc_id for doc_id, _ in odd_rows()],
 }
 
@@ -59,8 +65,11 @@ def steps(spark, tokenizers, tmp_path_factory):
     benchmark = documents(spark, items).withColumnRenamed("doc_id", "item_id")
     folder = str(tmp_path_factory.mktemp("corpus"))
     benchmark.write.parquet(f"{folder}/benchmark.parquet")
+    documents(spark, odd_rows()).write.parquet(f"{folder}/documents.parquet")
     marks = "(5, 1), (5, 1), (9, 0), (4, 0), (4, 1), (8, NULL), (NULL, 1), (404, 0)"
     labels = spark.sql(f"SELECT * FROM VALUES {marks} AS labels(doc_id, quality)")
+    toxic = labels.toDF("doc_id", "toxic")
+    files = (tokenizers / name for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
     return {
         "judge_quality": judge_quality,
         "similarity_classes": similarity_classes,
@@ -74,6 +83,8 @@ def steps(spark, tokenizers, tmp_path_factory):
         "find_repeats": find_repeats,
         "score_quality": lambda docs: score_quality(docs, labels),
         "deduplicate_units": deduplicate_units,
+        "align": TokenAligner(spark, *files).align,
+        "score_toxicity": lambda docs: score_toxicity(docs, fit_toxicity(docs, toxic)),
     } | {name: lambda docs, stage=stage: stage(spark, docs, folder) for name, stage in STAGES}
 
 
@@ -112,6 +123,12 @@ def test_an_operator_replaces_its_result_columns_and_passes_others_through(on_od
     assert Counter(result["text"].to_pylist()) == Counter(text for _, text in odd_rows())
 
 
+@pytest.mark.parametrize("name", ["score_quality", STAGES[-1][0]])
+def test_a_step_with_columns_of_its_own_is_not_misled_by_clashing_ones(on_odd_rows, name):
+    result = on_odd_rows[name]
+    assert result.num_columns == 4 and "mine" not in result.to_pylist()[0].values()
+
+
 @pytest.mark.parametrize("name", SURVIVORS)
 def test_a_stage_decides_on_each_odd_row(on_odd_rows, name):
     result = on_odd_rows[name]

@@ -7,6 +7,7 @@ from wikiops.llm.bpe import read_ranks
 
 def test_the_decisions_of_every_stage_reach_the_tokens(spark, tokenizers, tmp_path):
     original, passage, item = prose(300, "original"), prose(60, "passage"), prose(15, "item")
+    long_item = prose(60, "an item that is cut out as a repeat")
     texts = {
         1: prose(100, "clean"),
         2: f"Home | News | Contact\n{prose(100, 'page')}",
@@ -17,9 +18,12 @@ def test_the_decisions_of_every_stage_reach_the_tokens(spark, tokenizers, tmp_pa
         7: f"{prose(50, 7)}({passage})",
         8: f"[{passage}]{prose(50, 8)}",
         9: f"{prose(50, 9)} {item}",
+        10: f"{prose(50, 10)} {long_item} The answer is this.",
+        11: f"{long_item} {prose(50, 11)}",
     }
     documents(spark, texts.items()).write.parquet(f"{tmp_path}/documents.parquet")
-    documents(spark, [item]).toDF("item_id", "text").write.parquet(f"{tmp_path}/benchmark.parquet")
+    benchmark = documents(spark, [item, long_item]).toDF("item_id", "text")
+    benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
     ranks = read_ranks(tokenizers / "byte_bpe_50k.tiktoken")
     library = tiktoken.Encoding("test", pat_str=".", mergeable_ranks=ranks, special_tokens={})
 

@@ -56,3 +56,22 @@ def test_a_given_share_of_the_weakest_documents_is_dropped(spark):
 def test_with_one_label_only_all_documents_are_kept(spark):
     labels = spark.range(2).selectExpr("id AS doc_id", "0 AS quality")
     assert by_id(score_quality(documents(spark, ["a", None]), labels), "kept") == {0: True, 1: True}
+
+
+def test_the_weights_are_those_of_plain_gradient_descent(spark):
+    rng = np.random.default_rng(1)
+    features, (better, worse) = rng.random((60, len(FEATURES))), rng.integers(60, size=(2, 400))
+    differences, weights = features[better] - features[worse], np.zeros(len(FEATURES))
+    for _ in range(3000):
+        pulls = differences / (1 + np.exp(differences @ weights))[:, None]
+        weights += 5 * (pulls.mean(axis=0) - 1e-4 * weights)
+    featured = pa.table({"doc_id": range(60), "features": features.tolist()})
+    pairs = pa.table({"better": better, "worse": worse})
+    assert fit_weights(*map(spark.createDataFrame, (featured, pairs))) == pytest.approx(weights)
+
+
+def test_documents_that_tie_at_the_threshold_are_all_kept(spark):
+    texts = ["!! ".join(words(40, 1)), *[prose(30, 2) + " !! !!"] * 6, *[prose(40, 3)] * 3]
+    labels = spark.sql("VALUES (0, 0), (9, 1) AS labels(doc_id, quality)")
+    scored = score_quality(documents(spark, texts), labels, drop_share=0.5)
+    assert by_id(scored, "kept") == {doc_id: doc_id > 0 for doc_id in range(10)}

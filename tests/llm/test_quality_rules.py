@@ -4,7 +4,16 @@ from collections import Counter
 
 from tests.llm.corpus import by_id, documents, odd_rows, prose
 from wikiops.llm.jobs import quality_verdicts
-from wikiops.llm.quality_rules import QualityRules, clean_documents, judge_quality
+from wikiops.llm.quality_rules import (
+    BOILERPLATE_PHRASES,
+    LOUD_MARKS,
+    MENU_SEPARATORS,
+    NAVIGATION_PHRASES,
+    SENTENCE_END,
+    QualityRules,
+    clean_documents,
+    judge_quality,
+)
 
 BASE = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
 FAILURES = ("n_punctuation_lines", "n_navigation_lines", "n_boilerplate_lines")
@@ -60,3 +69,30 @@ def test_the_verdicts_agree_with_the_labels_of_the_sample(spark, sample):
     labels = spark.read.parquet(str(sample / "labels.parquet"))
     judged = quality_verdicts(spark, sample).where("NOT base_failed").join(labels, "doc_id")
     assert judged.selectExpr("avg(int(int(kept) = quality))").first()[0] > 0.98
+
+
+def fails(line):
+    words = WORD.findall(line)
+    separators = sum(word in MENU_SEPARATORS for word in words)
+    phrases = f"{NAVIGATION_PHRASES}|{BOILERPLATE_PHRASES}"
+    return bool(words) and bool(
+        separators >= 2 and len(words) - separators <= 4 * (separators + 1)
+        or len(words) <= 20 and re.search(phrases, line, re.IGNORECASE | re.ASCII)
+        or not re.search(SENTENCE_END, line, re.ASCII)
+        or sum(map(line.count, LOUD_MARKS)) > len(words)
+    )
+
+
+def test_verdicts_and_clean_texts_equal_a_plain_version(spark, sample_texts):
+    rng = random.Random(2)
+    lines = ["Read more", "A | B > C.", "Wow!!! Yes.", "© Us.", "A title", "", "他说。", "(So.) no"]
+    pages = [[*rng.choices(lines, k=n % 30), prose(n % 40 + 1, n)] for n in range(300)]
+    texts = [*sample_texts.values(), *map("\n".join, pages)]
+
+    def plain(text):
+        clean = "\n".join(line for line in text.split("\n") if not fails(line))
+        (_, before, *_, failed), (_, after, *_) = plain_counts(text), plain_counts(clean)
+        return not failed and 100 * (before - after) <= 30 * before, clean
+
+    judged = by_id(judge_quality(documents(spark, texts)), "kept", "clean_text")
+    assert judged == dict(enumerate(map(plain, texts)))
