@@ -3,6 +3,9 @@
 Each stage takes the documents that the one before it kept, and the folder of the corpus. Its result
 is written as Parquet to the shared checkpoint folder and read again, so no stage is computed twice
 and a lost executor costs only part of the running one.
+
+No stage cuts a long text short, and an empty table stays empty. All but the last pass further
+columns through unchanged, whatever their names; only ``n_chars`` follows the text.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,27 +21,45 @@ from wikiops.llm.tables import read_table, save_step, text_bytes
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove menus, notices and noise line by line, and the documents that fail the rules."""
+    """Remove menus, notices and noise line by line, and the documents that fail the rules.
+
+    Null and empty texts go. Each row is judged alone, so repeated rows stay or go together.
+    """
     return clean_documents(docs)
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of exact and near copies."""
+    """Keep one document of each group of exact and near copies: one with the smallest id.
+
+    A null id comes last, and of repeated rows one stays. Texts without words all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every string of 200 bytes that occurs twice; documents left empty go."""
+    """Cut out every string of 200 bytes that occurs twice; documents left empty by that go.
+
+    Repeated rows repeat each other's strings. Null and empty texts stay.
+    """
     return remove_repeats(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the table ``benchmark``."""
-    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+    """Drop the documents that hold an item of ``benchmark``, now or in the table ``documents``.
+
+    An item that several documents held has been cut out as a repeat, but what stood around it, such
+    as its answer, is still there. Rows that share an id go together, and one without an id is
+    judged by its present text. Null and empty texts hold no item.
+    """
+    benchmark, originals = (read_table(spark, sf_dir, name) for name in ("benchmark", "documents"))
+    return drop_contaminated(docs, benchmark, originals=originals)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return ``doc_id``, ``n_tokens``, ``token_ids`` and whether these ``decode_to_text``."""
+    """Return ``doc_id``, ``n_tokens``, ``token_ids`` and whether these ``decode_to_text``.
+
+    Every row gives one row, and a null or empty text has no tokens. Further columns are dropped.
+    """
     tokenizer = BytePairTokenizer(spark, tokenizer_path(RANKS_FILE))
     return tokenizer.encode(docs, ("token_ids", "decoded")).select(
         "doc_id",
