@@ -1,12 +1,15 @@
 import math
 import random
 
+import duckdb
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.results import rows
 from wikiops.llm.hard_negatives import Mining, mine_hard_negatives
+from wikiops.llm.jobs import hard_negative_triplets
+from wikiops.specifications import specification
 
 SCHEMA = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float64()), "label": pa.int32()})
 LIMIT = 2**63 - 1
@@ -88,3 +91,11 @@ def test_a_hot_vector_sends_only_a_few_keys_for_each_anchor_and_block(spark, sav
 def test_an_empty_table_gives_no_triplets(spark):
     mined = mine_hard_negatives(vectors(spark, []), F.lit(True))
     assert mined.isEmpty() and mined.dtypes[2] == ("rank", "int")
+
+
+def test_the_job_returns_what_its_statement_says(spark, data_folder):
+    folder = data_folder / "sf0.1"
+    with duckdb.connect() as database:
+        database.read_parquet(str(folder / "embeddings.parquet")).create_view("embeddings")
+        expected = sorted(database.sql(specification("hard_negative_triplets")).fetchall())
+    assert expected and rows(hard_negative_triplets(spark, folder)) == expected
