@@ -115,7 +115,7 @@ def _leaks(
 
 def _shared_windows(hits: DataFrame, items: Saved) -> DataFrame:
     """Pair the windows of excerpts with the equal ones of the items that they might leak."""
-    size, spread = items.measures["places"] or 0, F.col("excerpt")
+    size, spread = items.measures["entries"] or 0, F.col("excerpt")
     probed = look_up(hits, items.rows.where("probes"), size, ["hash"], spread)
     if not items.measures["deferred"]:
         return probed
@@ -153,7 +153,7 @@ def _benchmark_windows(benchmark: DataFrame, matching: Matching) -> Saved:
     return save_step(
         counted.join(limits.drop("item_tokens"), "item", "left").select(*windows.columns, probes),
         widths=F.collect_set("width"),
-        places=F.sum(F.size("places")),
+        entries=F.expr("sum(size(places) + octet_length(array_join(places.parts, '')) DIV 100)"),
         deferred=F.expr("count_if(NOT probes)"),
     )
 
