@@ -27,7 +27,7 @@ TEXT_INDEXES = "current_texts"
 TEXT_INDEX_SCHEMA = "rev_id bigint, rev_text string, namespace int"
 SEVERAL_NAMESPACES = -1
 
-# Indexes of digests: their subfolder and their columns. ``rc_id`` is the event behind a row, if any.
+# Indexes of digests: their subfolder and their columns. ``rc_id`` is any event behind a row.
 DIGEST_INDEXES = "revision_digests"
 DIGEST_INDEX_SCHEMA = (
     "rev_id bigint, page_id bigint, origin string, text_bytes bigint, digest binary, rc_id bigint"
@@ -167,7 +167,7 @@ class Snapshot:
         return view
 
     def version(self) -> str:
-        """Return a text that changes with the files of the pages and revisions, but not by saves."""
+        """Return a text that changes with the files of pages and revisions, but not by saves."""
         return self._version
 
     def text_index_name(self) -> str:
