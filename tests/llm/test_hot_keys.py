@@ -82,7 +82,8 @@ def test_hot_passage_is_cut_from_every_document(small_salts, footed):
 
 def test_light_group_shares_a_shard_although_it_is_salted(small_salts, skewed):
     size = F.when(F.col("key") == 1, 1).otherwise(100)
-    placed = assign_shards(skewed.toDF("doc_id", "key"), size, ["doc_id"], F.col("key"), 2).collect()
+    rows = skewed.toDF("doc_id", "key")
+    placed = assign_shards(rows, size, ["doc_id"], F.col("key"), 2).collect()
 
     assert sorted(row.doc_id for row in placed) == list(range(ROWS))
     assert len({row.shard for row in placed if row.key == 1}) == 1

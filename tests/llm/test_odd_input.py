@@ -21,7 +21,9 @@ from wikiops.llm.toxicity import fit_toxicity, score_toxicity
 from wikiops.llm.url_filter import filter_urls, fit_url_model, label_by_host_words
 from wikiops.session import concurrently
 
-WORKING_NAMES = "doc digest node bucket count start end hash rank row weight suffix page windows".split()
+WORKING_NAMES = """
+    doc digest node bucket count start end hash rank row weight suffix page windows
+""".split()
 RESULT_NAMES = """
     kept n_links token_ids n_tokens removed_spans contaminated shard verdict groups hits
 """.split()
