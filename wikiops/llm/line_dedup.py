@@ -57,12 +57,12 @@ def deduplicate_units(
         raise ValueError(f"A unit is one of {', '.join(UNITS)}, not {unit}")
     ranked = docs.select("doc_id", "text", (F.lit(0) if rank is None else rank).alias("rank"))
     occurrences = _recurring_units(ranked, UNITS[unit], passage_bytes)
-    firsts = _firsts(occurrences.rows, "level")
+    firsts = save_step(_firsts(occurrences.rows, "level"), total=F.sum("count"))
     repeats = _later(occurrences.rows, firsts).select("doc", "start", "end", "level")
     steps = [occurrences, firsts]
     if passage_bytes is not None:
         unsettled = _unsettled_windows(ranked, firsts.rows.where("level = 1"), passage_bytes)
-        first_windows = _firsts(unsettled.rows)
+        first_windows = save_step(_firsts(unsettled.rows).where("count > 1"), total=F.sum("count"))
         later_windows = _later(unsettled.rows, first_windows)
         repeats = repeats.union(later_windows.select("doc", "start", "end", F.lit(1)))
         steps += [unsettled, first_windows]
@@ -120,15 +120,14 @@ def _sharing_an_anchor(units: DataFrame) -> Saved:
     return sharing
 
 
-def _firsts(occurrences: DataFrame, *implied: str) -> Saved:
-    """Save each content with its ``count``, its earliest place and the columns `implied` by it."""
+def _firsts(occurrences: DataFrame, *implied: str) -> DataFrame:
+    """Give each content its ``count``, its earliest place and the columns `implied` by it."""
     place = F.struct(F.isnull("rank").alias("is_unranked"), "rank", "doc", "start", "end")
-    firsts = (
+    return (
         occurrences.groupBy(*_CONTENT, *implied)
         .agg(F.count("*").alias("count"), F.min(place).alias("earliest"))
         .select(*_CONTENT, *implied, "count", "earliest.doc", "earliest.start", "earliest.end")
     )
-    return save_step(firsts, total=F.sum("count"))
 
 
 def _later(occurrences: DataFrame, firsts: Saved) -> DataFrame:
