@@ -4,6 +4,7 @@ import re
 import unicodedata
 from itertools import accumulate, groupby
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import by_id, documents, prose, words
@@ -146,3 +147,20 @@ def test_the_corpus_is_split_and_hashed_once(spark, saved_tables):
     plans = (rows._jdf.queryExecution().optimizedPlan().toString() for rows, _ in saved_tables)
     first, second = (plan for plan in plans if "ArrowEvalPython" in plan)
     assert "stretches" not in first and "stretches" in second
+
+
+@pytest.mark.parametrize("batch_rows", [1, 7])
+def test_the_result_does_not_depend_on_where_batches_end(spark, settings, batch_rows):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows)})
+    source = words(120, "shared")
+    texts = [f"{prose(9, n % 5)}\n{' '.join(source[3 * n : 3 * n + 55])}\nEnd." for n in range(20)]
+    spans = by_id(deduplicate_units(documents(spark, texts)), "removed_spans")
+    assert spans == plain_spans(dict(enumerate(texts)))
+
+
+def test_a_repeated_row_takes_the_best_of_its_ranks(spark):
+    text = "\n".join(prose(8, number) for number in range(60))
+    rows = [(1, text, "a"), (2, text, "b"), (1, text, "c")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, crawl string")
+    result = deduplicate_units(docs, rank=F.struct("crawl", F.current_timestamp()))
+    assert dict(result.select("crawl", "clean_text").collect()) == {"a": text, "b": "", "c": text}

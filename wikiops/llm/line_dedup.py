@@ -6,20 +6,24 @@ stretches of windows are hashed first, which settles the inside of a copy. Only
 with one anchor can share just some of their windows, and those are then compared window by window.
 
 The corpus is split and hashed once, and the result stored by document. Only hashes and a place are
-shuffled for each unit. Its earliest occurrence is found by an aggregate, so a line that most
-documents share is reduced before the shuffle, and salted in joins.
+shuffled for each unit, once: sorted into ranges, nearly all are settled by their neighbours. The
+rest find their earliest occurrence by an aggregate and a salted join, so a line that most documents
+share is never gathered in one task.
 """
 
 from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wikiops.llm.arrays import owners_of, run_edges, to_numpy
 from wikiops.llm.hot_keys import HotKeys
 from wikiops.llm.passages import units_and_stretches, windows
 from wikiops.llm.spans import merged, text_outside
 from wikiops.llm.tables import document_key, save_step, text_bytes, with_notes
-from wikiops.llm.workers import apply_to_column
+from wikiops.llm.workers import apply_to_column, prepare_workers
 from wikiops.scratch import Saved
 
 MIN_PASSAGE_BYTES = 150
@@ -30,6 +34,10 @@ UNITS = {"line": 1, "paragraph": 2}
 _CONTENT = ("anchor", "digest")
 _HASHED = "anchor bigint, digest bigint, start bigint, end bigint"
 
+# What its neighbours tell about an occurrence: that an earlier one has its content, that it is the
+# earliest of a stretch which shares its anchor with a different one, or nothing yet.
+_REPEAT, _RIVAL, _OPEN = 1, 2, 3
+
 
 def deduplicate_units(
     docs: DataFrame,
@@ -56,16 +64,12 @@ def deduplicate_units(
     if unit not in UNITS:
         raise ValueError(f"A unit is one of {', '.join(UNITS)}, not {unit}")
     ranked = docs.select("doc_id", "text", (F.lit(0) if rank is None else rank).alias("rank"))
-    occurrences = _recurring_units(ranked, UNITS[unit], passage_bytes)
-    firsts = save_step(_firsts(occurrences.rows, "level"), total=F.sum("count"))
-    repeats = _later(occurrences.rows, firsts).select("doc", "start", "end", "level")
-    steps = [occurrences, firsts]
+    units = _Comparison(_hashed_units(ranked, UNITS[unit], passage_bytes))
+    repeats, steps = units.repeats(), [units]
     if passage_bytes is not None:
-        unsettled = _unsettled_windows(ranked, firsts.rows.where("level = 1"), passage_bytes)
-        first_windows = save_step(_firsts(unsettled.rows).where("count > 1"), total=F.sum("count"))
-        later_windows = _later(unsettled.rows, first_windows)
-        repeats = repeats.union(later_windows.select("doc", "start", "end", F.lit(1)))
-        steps += [unsettled, first_windows]
+        passages = _Comparison(_hashed_windows(ranked, units.rivals(), passage_bytes))
+        repeats = repeats.union(passages.repeats().withColumn("level", F.lit(1)))
+        steps.append(passages)
 
     if min_bytes:
         needed = F.when(F.col("level") == 0, min_bytes).otherwise(0)
@@ -79,26 +83,21 @@ def deduplicate_units(
     return noted.withColumns({"removed_spans": removed, "clean_text": rest})
 
 
-def _recurring_units(docs: DataFrame, line_feeds: int, passage_bytes: int | None) -> Saved:
-    """Save the units, of ``level`` 0, and stretches, of level 1, whose ``anchor`` occurs twice."""
+def _hashed_units(docs: DataFrame, line_feeds: int, passage_bytes: int | None) -> Saved:
+    """Save each document's ``units``: its lines, of ``level`` 0, and stretches, of level 1."""
     split = apply_to_column(
         docs.sparkSession,
         partial(units_and_stretches, line_feeds=line_feeds, size=passage_bytes),
         text_bytes(),
         f"array<struct<{_HASHED}, level tinyint>>",
     )
-    packed = save_step(docs.select(document_key(), "rank", split.alias("units")))
-    units = packed.rows.withColumn("unit", F.explode("units")).select("doc", "rank", "unit.*")
-    sharing = _sharing_an_anchor(units)
-    packed.discard()
-    return sharing
+    return save_step(docs.select(document_key(), "rank", split.alias("units")))
 
 
-def _unsettled_windows(docs: DataFrame, distinct: DataFrame, passage_bytes: int) -> Saved:
-    """Save the windows of those `distinct` stretches that have their anchor in common."""
-    rivals = _sharing_an_anchor(distinct.select("anchor", "doc", "start", "end"))
+def _hashed_windows(docs: DataFrame, stretches: DataFrame, passage_bytes: int) -> Saved:
+    """Save the windows in each document's `stretches` as ``units``, which only match whole."""
     own = F.collect_list(F.struct("start", "end")).alias("stretches")
-    notes = save_step(rivals.rows.groupBy("doc").agg(own))
+    notes = save_step(stretches.groupBy("doc").agg(own))
     split = apply_to_column(
         docs.sparkSession,
         partial(windows, size=passage_bytes),
@@ -106,27 +105,75 @@ def _unsettled_windows(docs: DataFrame, distinct: DataFrame, passage_bytes: int)
         f"array<struct<{_HASHED}>>",
     )
     noted = with_notes(docs, notes.rows).where(F.isnotnull("stretches"))
-    found = save_step(noted.select(document_key(), "rank", F.inline(split)))
-    rivals.discard()
+    level = F.lit(0).cast("tinyint").alias("level")
+    found = save_step(noted.select(document_key(), "rank", level, split.alias("units")))
     notes.discard()
     return found
 
 
-def _sharing_an_anchor(units: DataFrame) -> Saved:
-    recurring = save_step(units.groupBy("anchor").count().where("count > 1"), total=F.sum("count"))
-    hot, spread = HotKeys(recurring.rows, recurring.measures["total"]), F.struct("doc", "start")
-    sharing = save_step(hot.join(units, recurring.rows.select("anchor"), spread, "left_semi"))
-    recurring.discard()
-    return sharing
+class _Comparison:
+    """The saved outcome of comparing all `hashed` units with each other; `hashed` is discarded."""
+
+    def __init__(self, hashed: Saved):
+        units = hashed.rows.select("*", F.inline("units")).drop("units")
+        self._judged = save_step(_judged_by_neighbours(units))
+        hashed.discard()
+        self._firsts = save_step(_firsts(self._with(_OPEN)), total=F.sum("count"))
+
+    def repeats(self) -> DataFrame:
+        """Return the place and ``level`` of each unit that is not the earliest of its content."""
+        columns = "doc", "start", "end", "level"
+        later = _later(self._with(_OPEN), self._firsts)
+        return self._with(_REPEAT).select(*columns).union(later.select(*columns))
+
+    def rivals(self) -> DataFrame:
+        """Return the earliest place of each stretch that may share windows with a different one."""
+        columns = "doc", "start", "end"
+        unsettled = self._firsts.rows.where("level = 1")
+        return self._with(_RIVAL).select(*columns).union(unsettled.select(*columns))
 
+    def discard(self) -> None:
+        self._judged.discard()
+        self._firsts.discard()
 
-def _firsts(occurrences: DataFrame, *implied: str) -> DataFrame:
-    """Give each content its ``count``, its earliest place and the columns `implied` by it."""
+    def _with(self, verdict: int) -> DataFrame:
+        return self._judged.rows.where(F.col("verdict") == verdict)
+
+
+def _judged_by_neighbours(units: DataFrame) -> DataFrame:
+    """Sort `units` by content and place, and return those that get a ``verdict``.
+
+    The ranges divide a frequent anchor by document. Only open units keep their hashes.
+    """
+    prepare_workers(units.sparkSession)
+    order = *_CONTENT, F.asc_nulls_last("rank"), "doc", "start"
+    arranged = units.repartitionByRange("anchor", "doc").sortWithinPartitions(*order)
+    returns = units.withColumn("verdict", F.lit(None).cast("tinyint")).schema
+    judged = arranged.mapInArrow(lambda batches: map(_judge_batch, batches), returns)
+    return judged.withColumns({c: F.when(F.col("verdict") == _OPEN, F.col(c)) for c in _CONTENT})
+
+
+def _judge_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """The first and the last anchor of a sorted `batch` may go on in others, and so stay open."""
+    anchor, digest, level = (to_numpy(batch[name]) for name in (*_CONTENT, "level"))
+    contents, anchors = run_edges(anchor, digest), run_edges(anchor)
+    earliest = contents[owners_of(np.diff(contents))]
+    places = map(to_numpy, [*batch["doc"].flatten(), batch["start"]])
+    is_later = np.any([place != place[earliest] for place in places], axis=0)
+    is_shared = np.repeat(digest[anchors[:-1]] != digest[anchors[1:] - 1], np.diff(anchors))
+    is_rival = is_shared & (level == 1) & (earliest == np.arange(len(batch)))
+    is_open = (anchor == anchor[:1]) | (anchor == anchor[-1:])
+    verdicts = np.select([is_open, is_later, is_rival], [_OPEN, _REPEAT, _RIVAL]).astype(np.int8)
+    return batch.append_column("verdict", pa.array(verdicts)).filter(verdicts > 0)
+
+
+def _firsts(occurrences: DataFrame) -> DataFrame:
+    """Give each content its ``level``, its ``count`` and its earliest place."""
     place = F.struct(F.isnull("rank").alias("is_unranked"), "rank", "doc", "start", "end")
     return (
-        occurrences.groupBy(*_CONTENT, *implied)
+        occurrences.groupBy(*_CONTENT, "level")
         .agg(F.count("*").alias("count"), F.min(place).alias("earliest"))
-        .select(*_CONTENT, *implied, "count", "earliest.doc", "earliest.start", "earliest.end")
+        .select(*_CONTENT, "level", "count", "earliest.doc", "earliest.start", "earliest.end")
     )
 
 
