@@ -1,11 +1,14 @@
 """The table of digests grows with the feed, and spares the jobs on pending changes all texts."""
 
+from hashlib import sha256
+
 import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward_wiki import awkward_wiki
 from tests.results import rows, specified, tally, values
-from tests.test_query_plans import text_scans
+from tests.test_query_plans import text_scans, texts_read
+from tests.wiki_builder import LONG_AGO, write_table
 from wikiops.plans.maintenance import run_maintenance_jobs
 from wikiops.plans.review.pending import accept_unchanged_pending, clear_accepted_pending
 from wikiops.plans.snapshots.indexing import index_revision_digests
@@ -93,3 +96,50 @@ def test_the_table_of_another_history_is_not_used(spark, wiki, output):
 
     assert accept_unchanged_pending(spark, source, dry_run=True).isEmpty()
     assert rows(index_revision_digests(spark, source, output), "text_bytes") == [(None,), (4,)]
+
+
+def write_history(wiki, file, texts):
+    revisions = [(rev_id, 1, None, None, LONG_AGO, text) for rev_id, text in texts.items()]
+    write_table(wiki.folder / "revision.parquet" / f"{file}.parquet", "revision", revisions)
+
+
+def entries(origin, texts):
+    return {(rev_id, origin, sha256(text.encode()).hexdigest()) for rev_id, text in texts.items()}
+
+
+def stored_entries(spark, wiki, output):
+    digests = index_revision_digests(spark, wiki.folder, output)
+    return sorted(map(tuple, digests.select("rev_id", "origin", "digest").collect()))
+
+
+def test_a_history_that_grows_is_read_only_where_it_is_new(
+    spark, wiki, output, saved_tables, settings
+):
+    page, old = wiki.page("Oak"), {number: f"version {number}" for number in range(50)}
+    caught_up, ahead = wiki.event(page, "as fed"), wiki.event(page, "ahead")
+    wiki.write("recentchanges")
+    write_history(wiki, "monday", old)
+    index_revision_digests(spark, wiki.folder, output)
+
+    new = {caught_up: "as stored", 50: "fifty"}
+    write_history(wiki, "tuesday", new)
+    saved_tables.clear()
+    stored = stored_entries(spark, wiki, output)
+
+    assert stored == sorted(entries("snapshot", old | new) | entries("feed", {ahead: "ahead"}))
+    (hashed, _), _, (_, events_to_hash) = saved_tables
+    settings({"spark.sql.adaptive.enabled": "false"})
+    assert (texts_read(hashed), events_to_hash) == (2, 0)
+
+
+def test_a_replaced_file_takes_its_digests_with_it(spark, wiki, output):
+    fed = wiki.event(wiki.page("Oak"), "as fed")
+    wiki.write("recentchanges")
+    write_history(wiki, "monday", {1: "kept"})
+    write_history(wiki, "tuesday", {2: "wrong", 3: "purged", fed: "as stored"})
+    index_revision_digests(spark, wiki.folder, output)
+
+    write_history(wiki, "tuesday", {2: "mended"})
+
+    expected = entries("snapshot", {1: "kept", 2: "mended"}) | entries("feed", {fed: "as fed"})
+    assert stored_entries(spark, wiki, output) == sorted(expected)

@@ -3,6 +3,8 @@
 import re
 from functools import partial
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from wikiops.catalog import JOBS
@@ -10,7 +12,7 @@ from wikiops.operators.graph.pagerank import pagerank
 from wikiops.operators.links import article_links
 from wikiops.operators.lookups import flag_listed, keep_listed
 from wikiops.operators.ordering import number_rows
-from wikiops.operators.pruning import near_ids, within_range
+from wikiops.operators.pruning import near_ids, sieve_ids, within_range
 from wikiops.plans.maintenance import ROUTINES
 from wikiops.plans.reports.ranked import REPORTS
 from wikiops.sources.snapshot import Snapshot
@@ -35,6 +37,15 @@ def text_scans(plan):
     return [scan for scan in scans if "rev_text:string" in scan]
 
 
+def texts_read(result):
+    """Run a plan that is not adaptive, and count the revision texts that its scans deliver."""
+    result.collect()
+    leaves = result._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaves.apply(number) for number in range(leaves.size()))
+    with_texts = (scan for scan in scans if "rev_text" in scan.schema().fieldNames())
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in with_texts)
+
+
 def test_routine_jobs_stay_in_the_jvm_and_join_on_keys(spark, sample, plan):
     results = [routine.job(spark, sample, dry_run=True) for routine in ROUTINES]
     results += [report.count(Snapshot(spark, sample)) for report in REPORTS]
@@ -68,6 +79,25 @@ def test_a_batchs_ranges_reach_the_parquet_reader(spark, sample, plan, prune):
     assert "GreaterThanOrEqual(rev_id,0)" in pushed and "LessThanOrEqual(rev_id,100000)" in pushed
 
 
+@pytest.mark.parametrize(
+    ("wanted", "expected"),
+    [([7, 50_500, *range(99_000, 100_000, 10)], 3000), (range(0, 100_000, 1000), 100_000)],
+    ids=["mostly recent", "scattered"],
+)
+def test_only_row_groups_near_wanted_ids_are_read_and_few_rows_pass(
+    spark, tmp_path, settings, wanted, expected
+):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    history = pa.table({"rev_id": range(100_000), "rev_text": ["text"] * 100_000})
+    pq.write_table(history, tmp_path / "history.parquet", row_group_size=1000)
+    ids = spark.createDataFrame(pa.table({"rev_id": wanted}))
+
+    passed = sieve_ids(spark.read.parquet(f"{tmp_path}/history.parquet"), "rev_id", ids)
+
+    assert texts_read(passed) == expected
+    assert len(wanted) <= passed.count() <= len(wanted) + 5
+
+
 @pytest.mark.parametrize("look_up", [keep_listed, partial(flag_listed, name="listed")])
 def test_a_hot_key_is_split_even_against_an_aggregated_list(spark, plan, settings, look_up):
     settings(

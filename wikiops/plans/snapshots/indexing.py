@@ -3,15 +3,27 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wikiops import filesystem
 from wikiops.functions.expressions import text_digest
 from wikiops.operators.feed import saves
 from wikiops.operators.pruning import sieve_ids
 from wikiops.operators.texts import with_text
 from wikiops.scratch import Saved, materialize
+from wikiops.sinks.commits import CommitLog
 from wikiops.sinks.journal import FEED, SNAPSHOT
 from wikiops.sinks.output import Destination, Output
 from wikiops.sinks.tables import KeyedTable
-from wikiops.sources.snapshot import DIGEST_INDEX_SCHEMA, SEVERAL_NAMESPACES, Source, open_snapshot
+from wikiops.sources.snapshot import (
+    DIGEST_INDEX_SCHEMA,
+    DIGEST_INDEXES,
+    SEVERAL_NAMESPACES,
+    Source,
+    open_snapshot,
+)
+
+# What tells a scanned row's file from all others, and from an earlier one at the same path. Spark
+# applies a filter on this to its list of files, and opens only those that pass.
+_FILE_STAMP = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
 
 
 def index_current_texts(
@@ -50,9 +62,10 @@ def index_revision_digests(
 ) -> DataFrame:
     """Keep a table of the digests of all texts, so that revisions are compared without reading any.
 
-    The first run on a snapshot hashes its history. Every run then adds the revisions that the feed
-    has brought since, and reads only their texts. With `output` among their `source` folders, the
-    jobs on pending changes use the table, together with the very history that it was made from.
+    The first run hashes the whole history. Later ones read only the texts in the files that were
+    added to it or replaced, and of the revisions that the feed has brought. With `output` among
+    their `source` folders, the jobs on pending changes use the table, together with the very
+    history that it was last brought up to.
 
     Returns ``rev_id``, ``page_id``, the ``origin`` ('snapshot' or 'feed'), ``text_bytes`` and the
     SHA-256 ``digest``; both are null for a hidden text.
@@ -60,23 +73,70 @@ def index_revision_digests(
     given = open_snapshot(spark, source)
     wiki = given.before_saves(*given.folders)
     out = Output(spark, output)
-    index = out.keyed_table(wiki.digest_index_name(), ["rev_id"], DIGEST_INDEX_SCHEMA)
+    name = wiki.digest_index_name()
+    index = _digest_table(out, name)
     if not index.exists():
-        entry = _entry("rev_id", "rev_page", SNAPSHOT, "rev_text", F.lit(None).cast("bigint"))
-        index.replace(wiki.revision.select(entry).sortWithinPartitions("rev_id"))
+        _start_index(out, name, wiki.revision)
     if wiki.has("recentchanges"):
         _add_saves(index, saves(wiki.recentchanges).where("rc_this_oldid IS NOT NULL"))
-    return index.read().withColumn("digest", F.lower(F.hex("digest"))).drop("rc_id")
+    return index.read().withColumn("digest", F.lower(F.hex("digest"))).drop("rc_id", "file")
+
+
+def _digest_table(out: Output, name: str) -> KeyedTable:
+    return out.keyed_table(name, ["rev_id"], DIGEST_INDEX_SCHEMA)
+
+
+def _start_index(out: Output, name: str, history: DataFrame) -> None:
+    """Write the digests of `history` as the table `name`, building on the one written last."""
+    latest, entries = CommitLog(out.spark, out.folder(f"{DIGEST_INDEXES}/latest")), _hashed(history)
+    for path in latest.live():
+        earlier = _digest_table(out, filesystem.read_bytes(out.spark, f"{path}/name").decode())
+        if earlier.exists():
+            entries = _carried_over(earlier.read(), history)
+    _digest_table(out, name).replace(entries.sortWithinPartitions("rev_id"))
+    latest.commit(lambda path: filesystem.write_bytes(out.spark, f"{path}/name", name.encode()))
+
+
+def _carried_over(earlier: DataFrame, history: DataFrame) -> DataFrame:
+    """Return the entries of `history`, taking those of its unchanged files from an `earlier` table.
+
+    The feed's entries come along, unless the history now has their revision. One that has no file
+    in common with the earlier table may be another wiki's, and takes nothing over.
+    """
+    before, now = _files(earlier, "file"), _files(history, _FILE_STAMP)
+    if before.isdisjoint(now):
+        return _hashed(history)
+    added = materialize(_hashed(history.where(_among(_FILE_STAMP, now - before))))
+    unchanged = earlier.where((F.col("origin") == SNAPSHOT) & ~_among("file", before - now))
+    fed = earlier.where(F.col("origin") == FEED).join(added.select("rev_id"), "rev_id", "left_anti")
+    return unchanged.unionByName(added).unionByName(fed)
+
+
+def _files(rows: DataFrame, stamp: str) -> set[int]:
+    """Return a number for each file, which is less than Spark keeps about it to plan a scan."""
+    return {value for [value] in rows.selectExpr(f"{stamp} AS file").dropna().distinct().collect()}
+
+
+def _among(stamp: str, files: set[int]) -> Column:
+    listed = ", ".join(f"{file}L" for file in files)
+    return F.expr(f"{stamp} IN ({listed})") if files else F.lit(False)
+
+
+def _hashed(history: DataFrame) -> DataFrame:
+    return history.select(_entry("rev_id", "rev_page", SNAPSHOT, "rev_text", file=_FILE_STAMP))
 
 
-def _entry(rev_id: str, page_id: str, origin: str, text: str, rc_id: Column) -> list[Column]:
+def _entry(
+    rev_id: str, page_id: str, origin: str, text: str, rc_id: str = "NULL", file: str = "NULL"
+) -> list[Column]:
     return [
         F.col(rev_id).alias("rev_id"),
         F.col(page_id).alias("page_id"),
         F.lit(origin).alias("origin"),
         F.octet_length(text).cast("bigint").alias("text_bytes"),
         text_digest(text).alias("digest"),
-        rc_id.alias("rc_id"),
+        F.expr(rc_id).cast("bigint").alias("rc_id"),
+        F.expr(file).cast("bigint").alias("file"),
     ]
 
 
@@ -88,6 +148,6 @@ def _add_saves(index: KeyedTable, events: DataFrame) -> None:
     settled = F.expr("rev_id = saved_id AND (rc_id IS NULL OR rc_id <= event)")
     news = Saved(firsts.join(stored, settled, "left_anti").selectExpr("event AS rc_id"))
     if news.count:
-        entry = _entry("rc_this_oldid", "rc_cur_id", FEED, "rc_text", F.col("rc_id"))
+        entry = _entry("rc_this_oldid", "rc_cur_id", FEED, "rc_text", rc_id="rc_id")
         entries = sieve_ids(events, "rc_id", news.rows).select(entry).distinct()
         index.upsert(entries.join(news.rows, "rc_id").sortWithinPartitions("rev_id"))

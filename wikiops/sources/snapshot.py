@@ -27,10 +27,12 @@ TEXT_INDEXES = "current_texts"
 TEXT_INDEX_SCHEMA = "rev_id bigint, rev_text string, namespace int"
 SEVERAL_NAMESPACES = -1
 
-# Indexes of digests: their subfolder and their columns. ``rc_id`` is any event behind a row.
+# Indexes of digests: their subfolder and their columns. A row comes from the event ``rc_id``, or
+# from the file of the history that has the stamp ``file``.
 DIGEST_INDEXES = "revision_digests"
 DIGEST_INDEX_SCHEMA = (
-    "rev_id bigint, page_id bigint, origin string, text_bytes bigint, digest binary, rc_id bigint"
+    "rev_id bigint, page_id bigint, origin string, text_bytes bigint, digest binary, "
+    "rc_id bigint, file bigint"
 )
 
 Folder = str | os.PathLike
