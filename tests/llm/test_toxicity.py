@@ -19,6 +19,14 @@ ABUSIVE = [
     "such a w0rthl3ss l0ser",
     "f*ck off, it's patheic and you're disgustting",
     '"Hello," I began. You moron, "go away".',
+    "What an idoit.",
+    "such a l o s e r",
+    "S.C.U.M.",
+    "you $cum",
+    "you stüpíd man",
+    "you ｍｏｒｏｎ",
+    "\N{CYRILLIC SMALL LETTER DZE}\N{CYRILLIC SMALL LETTER ES}um",
+    "you je\N{ZERO WIDTH SPACE}r\N{COMBINING ACUTE ACCENT}k",
 ]
 HARMLESS = [
     "The crash came closer to the crown.",
@@ -26,20 +34,26 @@ HARMLESS = [
     "The word “moron” was once a medical term.",
     "She is not stupid.",
     "Idiotically long compounds like trashcompactors are other words.",
+    "Send it to 12107 Berlin, or dial 1 9 1 0 7.",
+    "Choose a, b, c or d: a b c d e.",
     "",
 ]
 
 
 @cache
-def distance(one, other):
+def distance(one, other, swaps):
     if not one or not other:
         return len(one + other)
-    replaced = distance(one[1:], other[1:]) + (one[0] != other[0])
-    return min(replaced, distance(one[1:], other) + 1, distance(one, other[1:]) + 1)
+    rests = [(one[1:], other), (one, other[1:])]
+    if swaps and len(one) > 1 and one[1::-1] == other[:2]:
+        rests.append((one[2:], other[2:]))
+    replaced = distance(one[1:], other[1:], swaps) + (one[0] != other[0])
+    return min(replaced, *(distance(*rest, swaps) + 1 for rest in rests))
 
 
+@pytest.mark.parametrize("swaps", [False, True])
 @pytest.mark.parametrize("max_states", [10**6, 50])
-def test_the_automaton_finds_what_comparing_with_every_term_finds(monkeypatch, max_states):
+def test_the_automaton_finds_what_comparing_with_every_term_finds(monkeypatch, max_states, swaps):
     monkeypatch.setattr(fuzzy_trie, "_MAX_STATES", max_states)
     monkeypatch.setattr(fuzzy_trie, "_WORDS_AT_ONCE", 300)
     rng = random.Random(1)
@@ -49,10 +63,10 @@ def test_the_automaton_finds_what_comparing_with_every_term_finds(monkeypatch, m
     points = np.array(list(map(ord, "".join(words))))
 
     def closest(word):
-        near = ((distance(word, term), n, most) for n, (term, most) in enumerate(terms.items()))
+        near = ((distance(word, term, swaps), n, terms[term]) for n, term in enumerate(terms))
         return min(((d, n) for d, n, most in near if d <= most), default=(0, NO_TERM))
 
-    found, edits = FuzzyTrie(terms).search(points, np.append(0, ends[:-1]), ends)
+    found, edits = FuzzyTrie(terms, swaps).search(points, np.append(0, ends[:-1]), ends)
     assert list(zip(edits, found)) == list(map(closest, words))
 
 
@@ -70,6 +84,13 @@ def test_a_hit_names_its_bytes_and_does_not_see_the_texts_beside_it():
     assert model.score(pa.array(['he said "so', text, '" you'])).to_pylist()[1] == alone
 
 
+def test_a_spelled_out_hit_names_its_bytes_and_ends_with_its_text():
+    texts = ["\N{SOFT HYPHEN}", "s c", "u m", "\N{ZERO WIDTH SPACE}oh j-e-r-k!", ""]
+    hits = ToxicityModel.of_terms().score(pa.array(texts)).field("hits").to_pylist()
+    places = [[(hit["term"], hit["start"], hit["end"]) for hit in own] for own in hits]
+    assert places == [[], [], [], [("jerk", 6, 13)], []]
+
+
 def test_terms_are_learned_but_common_words_that_are_spelled_alike_do_not_count(spark):
     def example(number):
         insults = f"blorvexian {'grumpfel' * (number % 8 == 0)}" if number % 4 == 0 else ""

@@ -20,10 +20,11 @@ _UNBUILT, _DEAD, _START = -1, 0, 1
 class FuzzyTrie:
     """Finds for words the closest of the `terms`, each of which allows its own number of edits.
 
-    An edit inserts, deletes or replaces one character. Of equally close terms the first wins.
+    An edit inserts, deletes or replaces one character. With `swaps`, it may also exchange two
+    neighbours that no other edit touches. Of equally close terms the first wins.
     """
 
-    def __init__(self, terms: Mapping[str, int]):
+    def __init__(self, terms: Mapping[str, int], swaps: bool = False):
         letters = sorted(set("".join(terms)))
         # All characters that no term has act alike, and share the symbol 0.
         self._symbols = np.zeros(0x110000, np.int32)
@@ -32,6 +33,9 @@ class FuzzyTrie:
         self._children, self._budgets, self._ends = [{}], [max(terms.values(), default=0)], {}
         for number, (term, edits) in enumerate(terms.items()):
             self._ends[self._insert(term, edits)] = number, edits
+        self._prefixes, self._swaps = len(self._children), {}
+        if swaps:
+            self._add_swaps()
         self._forget()
 
     def search(
@@ -58,6 +62,15 @@ class FuzzyTrie:
             self._budgets[node] = max(self._budgets[node], edits)
         return node
 
+    def _add_swaps(self) -> None:
+        """Bypass every two letters by a node that the second leads to and the first leaves."""
+        for node in range(self._prefixes):
+            for first, child in self._children[node].items():
+                for second, grandchild in self._children[child].items():
+                    self._swaps.setdefault((node, second), []).append(len(self._children))
+                    self._children.append({first: grandchild})
+                    self._budgets.append(self._budgets[grandchild])
+
     def _forget(self) -> None:
         self._states, self._numbers = [], {}
         self._moves = np.full(64 * self._width, _UNBUILT, np.int32)
@@ -80,13 +93,13 @@ class FuzzyTrie:
         return reached
 
     def _step(self, state: int, symbol: int) -> int:
-        """Follow `symbol` down the trie, or spend an edit on it as an extra or a wrong letter."""
+        """Follow `symbol` down the trie, or spend an edit on it as an extra, wrong or early one."""
         reached, budgets = [], self._budgets
         for entry in self._states[state]:
             edits, node = divmod(entry, len(budgets))
-            if edits < budgets[node]:
-                reached.append((node, edits + 1))
-                reached += [(child, edits + 1) for child in self._children[node].values()]
+            if edits < budgets[node] and node < self._prefixes:
+                onward = node, *self._children[node].values(), *self._swaps.get((node, symbol), ())
+                reached += [(other, edits + 1) for other in onward]
             if symbol in self._children[node]:
                 reached.append((self._children[node][symbol], edits))
         return self._state_of(reached)
@@ -98,7 +111,7 @@ class FuzzyTrie:
             node, edits = pending.pop()
             if edits < fewest.get(node, budgets[node] + 1):
                 fewest[node] = edits
-                if edits < budgets[node]:
+                if edits < budgets[node] and node < self._prefixes:
                     pending += [(child, edits + 1) for child in self._children[node].values()]
         state = tuple(sorted(edits * len(budgets) + node for node, edits in fewest.items()))
         number = self._numbers.setdefault(state, len(self._states))

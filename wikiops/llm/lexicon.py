@@ -1,10 +1,12 @@
 """Finding abusive terms in texts, however they are spelled, and reading the words around them.
 
-Words are folded to lower case, with digits and signs read as the letters that they resemble, and
+Words are folded to plain lower case, with digits, signs and foreign letters read as the letters
+that they resemble. Invisible characters are skipped and spelled-out words joined, before all are
 looked up in a `FuzzyTrie`. The window around a hit tells whether the term is aimed at someone or
 only quoted or talked about.
 """
 
+import unicodedata
 from collections.abc import Sequence
 from functools import cache, cached_property
 from typing import NamedTuple
@@ -13,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from wikiops.llm.arrays import lists, records, substrings
+from wikiops.llm.arrays import lists, offsets_of, ranges, records, run_edges, substrings, sums
 from wikiops.llm.fuzzy_trie import FuzzyTrie
 from wikiops.llm.text import LETTER, NUMBER, Parts, character_classes, split_characters
 
@@ -33,13 +35,21 @@ MENTION_CUES = """
     word words term terms slur insult phrase means called calling said says wrote quote quoted
     not never wort sagte nannte mot dit palabra dijo
 """.split()
-ADDRESS_CUES = "you your yourself u ur du dich dein tu toi vous tú eres usted".split()
+ADDRESS_CUES = "you your yourself u ur du dich dein tu toi vous eres usted".split()
 
 # Signs that are written in place of letters, the sign that masks one, and quotation marks.
 DISGUISES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"}
 MASK = "*"
 QUOTES = "\"'`«»‘’‚“”„‹›"
 
+# Cyrillic and Greek letters with the Latin ones that they look like, and characters without a shape
+# of their own: the soft hyphen, those of zero width, and combining accents.
+HOMOGLYPHS = dict(zip("асԁеіјкморѕтхуαικνορυ", "acdeijkmopstxyaikvopu", strict=True))
+INVISIBLE = [0xAD, 0x200B, 0x200C, 0x200D, 0x2060, 0xFEFF, *range(0x300, 0x370)]
+
+# So many single letters in a row, each one character from the next, are read as a word.
+SPELLED_LETTERS = 4
+
 # A term allows one edit from the first of these lengths on, and two from the second.
 EDIT_LENGTHS = (5, 9)
 
@@ -66,13 +76,14 @@ class Lexicon:
         """Return for each text ``n_words`` and its `HITS`.
 
         A hit has the number of its ``term``, the ``edits`` that it is away from that, its bytes in
-        the text, and the chance that it is meant as ``abuse``.
+        the text, and the chance that it is meant as ``abuse``. A mere number is never a hit.
         """
         words = _split(texts)
         entries, edits = self._trie.search(words.folded, words.starts, words.ends)
         found = np.flatnonzero((entries >= 0) & (entries < len(self.terms)))
+        found = found[_have_letters(words, found)]
         owners = np.searchsorted(words.offsets, found, side="right") - 1
-        base = words.byte_offsets[words.text_offsets[owners]]
+        base = words.first_bytes[owners]
         hits = records(
             term=entries[found],
             edits=edits[found],
@@ -86,7 +97,8 @@ class Lexicon:
     @cached_property
     def _trie(self) -> FuzzyTrie:
         edits = {term: sum(len(term) >= length for length in EDIT_LENGTHS) for term in self.terms}
-        return FuzzyTrie(edits | dict.fromkeys([*MENTION_CUES, *ADDRESS_CUES, *LOOKALIKES], 0))
+        exact = dict.fromkeys([*MENTION_CUES, *ADDRESS_CUES, *LOOKALIKES], 0)
+        return FuzzyTrie(edits | exact, swaps=True)
 
     def _abuse(
         self, words: "_Words", entries: np.ndarray, found: np.ndarray, owners: np.ndarray
@@ -117,16 +129,18 @@ def folded_words(texts: pa.Array) -> Parts:
 class _Words(NamedTuple):
     """The characters of several texts, where their words lie, and each text's first word."""
 
+    points: np.ndarray
     folded: np.ndarray
     byte_offsets: np.ndarray
     text_offsets: np.ndarray
+    first_bytes: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     offsets: np.ndarray
 
 
 # What characters outside words are folded to. All others lie above these.
-_GAP, _QUOTE, _MASK = range(3)
+_SKIPPED, _GAP, _QUOTE, _MASK = range(4)
 
 
 @cache
@@ -134,12 +148,19 @@ def _folding() -> np.ndarray:
     points = np.flatnonzero(np.isin(character_classes(), [LETTER, NUMBER]))
     lowered = pc.utf8_lower("".join(map(chr, points.tolist()))).as_py()
     table = np.full(0x110000, _GAP, "<u4")
-    table[points] = np.frombuffer(lowered.encode("utf-32-le"), "<u4")
+    plain = "".join(map(_plain_letter, lowered)).translate(str.maketrans(HOMOGLYPHS))
+    table[points] = np.frombuffer(plain.encode("utf-32-le"), "<u4")
     table[list(map(ord, DISGUISES))] = list(map(ord, DISGUISES.values()))
-    table[list(map(ord, QUOTES))], table[ord(MASK)] = _QUOTE, _MASK
+    table[list(map(ord, QUOTES))], table[ord(MASK)], table[INVISIBLE] = _QUOTE, _MASK, _SKIPPED
     return table
 
 
+def _plain_letter(letter: str) -> str:
+    """Return the ASCII letter of which `letter` is an accented, wide or styled form, if any."""
+    base = unicodedata.normalize("NFKD", letter).encode("ascii", "ignore")
+    return base.decode().lower() if len(base) == 1 and base.isalpha() else letter
+
+
 def _split(texts: pa.Array) -> _Words:
     # A space behind each text keeps its words and marks apart from those of the next.
     spaced = pc.binary_join_element_wise(texts.cast(pa.string()), "", " ")
@@ -147,10 +168,41 @@ def _split(texts: pa.Array) -> _Words:
     folded = _folding().take(points)
     masks = np.flatnonzero(folded == _MASK)
     folded[masks[(folded[masks - 1] > _MASK) & (folded[masks + 1] > _MASK)]] = ord(MASK)
+    first_bytes, bounds = byte_offsets[text_offsets[:-1]], _word_bounds(folded, text_offsets)
+    words = _Words(points, folded, byte_offsets, text_offsets, first_bytes, *bounds)
+    visible = _without(words, np.flatnonzero(folded == _SKIPPED))
+    return _without(visible, _spelling_gaps(visible))
+
+
+def _word_bounds(folded: np.ndarray, text_offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     bounds = np.flatnonzero(np.diff(folded > _MASK, prepend=False))
     starts, ends = bounds[::2], bounds[1::2]
-    offsets = np.searchsorted(starts, text_offsets)
-    return _Words(folded, byte_offsets, text_offsets, starts, ends, offsets)
+    return starts, ends, np.searchsorted(starts, text_offsets)
+
+
+def _without(words: _Words, places: np.ndarray) -> _Words:
+    """Return the words that are left when the characters at `places` are taken out."""
+    if not len(places):
+        return words
+    points, folded, byte_offsets = (np.delete(by_character, places) for by_character in words[:3])
+    text_offsets = words.text_offsets - np.searchsorted(places, words.text_offsets)
+    bounds = _word_bounds(folded, text_offsets)
+    return _Words(points, folded, byte_offsets, text_offsets, words.first_bytes, *bounds)
+
+
+def _spelling_gaps(words: _Words) -> np.ndarray:
+    """Return the places between the letters of words that are spelled out, as in "s.c.u.m"."""
+    starts_text = np.zeros(len(words.starts) + 1, bool)
+    starts_text[words.offsets] = True
+    linked = (words.ends[1:] - words.starts[:-1] == 3) & ~starts_text[1:-1]
+    runs = np.diff(run_edges(linked))
+    return words.ends[:-1][linked & np.repeat(runs >= SPELLED_LETTERS - 1, runs)]
+
+
+def _have_letters(words: _Words, found: np.ndarray) -> np.ndarray:
+    lengths = words.ends[found] - words.starts[found]
+    classes = character_classes()[words.points[ranges(words.starts[found], lengths)]]
+    return sums(classes == LETTER, offsets_of(lengths)) > 0
 
 
 def _in_quotes(words: _Words, found: np.ndarray, first: np.ndarray, stop: np.ndarray) -> np.ndarray:
