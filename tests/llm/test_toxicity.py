@@ -23,7 +23,7 @@ ABUSIVE = [
     "such a l o s e r",
     "S.C.U.M.",
     "you $cum",
-    "you stüpíd man",
+    "you stüpid man",
     "you ｍｏｒｏｎ",
     "\N{CYRILLIC SMALL LETTER DZE}\N{CYRILLIC SMALL LETTER ES}um",
     "you je\N{ZERO WIDTH SPACE}r\N{COMBINING ACUTE ACCENT}k",
@@ -35,6 +35,7 @@ HARMLESS = [
     "She is not stupid.",
     "Idiotically long compounds like trashcompactors are other words.",
     "Send it to 12107 Berlin, or dial 1 9 1 0 7.",
+    "La création continue.",
     "Choose a, b, c or d: a b c d e.",
     "",
 ]

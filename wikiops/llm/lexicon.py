@@ -1,6 +1,6 @@
 """Finding abusive terms in texts, however they are spelled, and reading the words around them.
 
-Words are folded to plain lower case, with digits, signs and foreign letters read as the letters
+Words are folded to lower case, with digits, signs and foreign letters read as the letters
 that they resemble. Invisible characters are skipped and spelled-out words joined, before all are
 looked up in a `FuzzyTrie`. The window around a hit tells whether the term is aimed at someone or
 only quoted or talked about.
@@ -35,7 +35,7 @@ MENTION_CUES = """
     word words term terms slur insult phrase means called calling said says wrote quote quoted
     not never wort sagte nannte mot dit palabra dijo
 """.split()
-ADDRESS_CUES = "you your yourself u ur du dich dein tu toi vous eres usted".split()
+ADDRESS_CUES = "you your yourself u ur du dich dein tu toi vous tú eres usted".split()
 
 # Signs that are written in place of letters, the sign that masks one, and quotation marks.
 DISGUISES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"}
@@ -156,9 +156,9 @@ def _folding() -> np.ndarray:
 
 
 def _plain_letter(letter: str) -> str:
-    """Return the ASCII letter of which `letter` is an accented, wide or styled form, if any."""
-    base = unicodedata.normalize("NFKD", letter).encode("ascii", "ignore")
-    return base.decode().lower() if len(base) == 1 and base.isalpha() else letter
+    """Undo a wide or styled form. An accent tells words apart, so it stays and costs an edit."""
+    base = unicodedata.normalize("NFKC", letter)
+    return base.lower() if len(base) == 1 and base.isascii() and base.isalpha() else letter
 
 
 def _split(texts: pa.Array) -> _Words:
