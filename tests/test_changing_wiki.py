@@ -16,6 +16,7 @@ from wikiops import cli
 from wikiops.conventions import PROJECT, SANDBOX, SANDBOX_BASELINE, USER_TALK
 from wikiops.operators.texts import with_text
 from wikiops.plans.daily_runs import DEFAULT_RUN_TIMES, run_jobs_on_changing_wiki
+from wikiops.plans.rewrites.rollbacks import roll_back_faulty_edits
 from wikiops.plans.snapshots.indexing import index_current_texts
 from wikiops.sinks.revisions import RevisionLog
 from wikiops.sources.snapshot import Snapshot
@@ -161,6 +162,39 @@ def test_an_event_with_the_id_of_a_save_gets_another(spark, wiki, output):
     assert current == [(sandbox, SANDBOX_BASELINE), (oak, "tree")]
 
 
+def test_merged_revisions_are_credited_to_their_editors(spark, wiki, output):
+    ada, _ = wiki.editor("Ada")
+    oak = wiki.page("Oak", "first")
+    for hour, user in enumerate(["Ada", "ada", "Newcomer", None]):
+        wiki.event(oak, f"by {user}", at(hours=hour), user=user)
+    run_jobs_on_changing_wiki(spark, wiki.write(), output, run_times=[NOON])
+
+    def credited():
+        history = Snapshot(spark, output, wiki.folder).revision
+        assert history.count() == 5
+        assert not any("actor" in file for file in history.drop("rev_actor").inputFiles())
+        return rows(history.where("rev_actor IS NOT NULL"), "rev_text", "rev_actor")
+
+    assert credited() == [("by Ada", ada)]
+    newcomer, _ = wiki.editor("Newcomer")
+    wiki.write("actor")
+    assert credited() == [("by Ada", ada), ("by Newcomer", newcomer)]
+
+
+def test_a_faulty_edit_that_came_with_the_feed_can_be_rolled_back(spark, wiki, output):
+    wiki.editor("Robot", groups=["bot"])
+    oak = wiki.page("Oak", "sound")
+    wiki.event(oak, "garbled", at(hours=1), parent=wiki.latest[oak], user="Robot")
+    source = [output, wiki.write()]
+    run_jobs_on_changing_wiki(spark, source, output, run_times=[NOON])
+
+    undone = roll_back_faulty_edits(spark, source, output, last_day=NOON.date())
+
+    assert rows(undone, "page_id", "status") == [(oak, "restore")]
+    after = Snapshot(spark, *source)
+    assert values(with_text(after.page, after.revision), "page_text") == ["sound"]
+
+
 def test_later_runs_fetch_no_text_from_the_history_again(spark, wiki, saved_tables):
     wiki.subscribe("Ada", SCHEDULE)
     run_jobs_on_changing_wiki(spark, wiki.write(), run_times=[NOON, NEXT_NOON])

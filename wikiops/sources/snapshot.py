@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from wikiops import filesystem
 from wikiops.operators.pruning import sieve_ids
 from wikiops.operators.texts import revision_digests
+from wikiops.operators.tuning import skew_ready
 from wikiops.scratch import Saved, read_together
 from wikiops.sinks.commits import CommitLog
 from wikiops.sinks.journal import PAGE_COLUMNS, SAVED_REVISIONS, SNAPSHOT, Journal, conformed
@@ -84,7 +85,9 @@ class Snapshot:
         if name == "wiki_page" and self._journals:
             return self.page_states().select(SCHEMAS[name].names)
         rows = self._unedited(name)
-        return self._and_saved(rows) if name == "revision" else rows
+        if name == "revision" and self._journals:
+            return rows.union(self._credited(self._saved.where("NOT known")).select(rows.columns))
+        return rows
 
     def page_states(self) -> DataFrame:
         """Return the pages with the `PAGE_COLUMNS`, which tell how each came to be as it is."""
@@ -265,6 +268,19 @@ class Snapshot:
             return rows
         return rows.union(self._saved.where("NOT known").select(rows.columns))
 
+    def _credited(self, saved: DataFrame) -> DataFrame:
+        """Fill in ``rev_actor`` for the feed's revisions, which come with a name alone.
+
+        Looked up on reading, a new editor is found as soon as a snapshot lists them. Spark drops
+        the join from a plan that doesn't use the column.
+        """
+        if not self.has("actor"):
+            return saved
+        by_name = self.actor.groupBy(F.col("actor_name").alias("user_name"))
+        editors = skew_ready(by_name.agg(F.min("actor_id").alias("actor_id")))
+        named = saved.join(editors, "user_name", "left")
+        return named.withColumn("rev_actor", F.coalesce("rev_actor", "actor_id"))
+
     def _unedited(self, name: str) -> DataFrame:
         if name not in self._tables:
             paths = self._require(name)
