@@ -2,8 +2,10 @@
 
 from collections.abc import Iterator
 from contextlib import closing
+from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -28,9 +30,13 @@ def version_stamp(spark: SparkSession, path: str) -> str:
 
 
 def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file at `path` unless there is one."""
+    """Create an empty file at `path` unless there is one, or another writer is just making it."""
     system, location = locate(spark, path)
-    system.createNewFile(location)
+    try:
+        system.createNewFile(location)
+    except Py4JJavaError:
+        if not system.exists(location):
+            raise
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
@@ -47,6 +53,19 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
         return bytes(stream.readAllBytes())
 
 
+def set_once(spark: SparkSession, path: str, content: bytes) -> bytes:
+    """Keep `content` in a new folder at `path`, and return what the first such call put there.
+
+    The folder is filled and then renamed, which never replaces a filled one. Calls at the very same
+    moment agree wherever renaming a folder is atomic, as on HDFS and POSIX file systems.
+    """
+    draft = f"{path}-{uuid4().hex}"
+    write_bytes(spark, f"{draft}/content", content)
+    system, location = locate(spark, path)
+    system.rename(locate(spark, draft)[1], location)
+    return read_bytes(spark, f"{path}/content")
+
+
 def full_address(spark: SparkSession, path: str) -> str:
     """Return `path` in absolute form and with its scheme, so that two spellings compare equal."""
     system, location = locate(spark, path)

@@ -23,6 +23,7 @@ from wikiops.plans.rewrites.tasks import (
 )
 from wikiops.scratch import materialize
 from wikiops.session import run_together
+from wikiops.sinks.commits import repeated_if_overtaken
 from wikiops.sinks.output import Destination, Output
 from wikiops.sinks.revisions import ID_COLUMNS, RevisionLog
 from wikiops.sources.snapshot import Snapshot, Source, open_snapshot
@@ -30,6 +31,7 @@ from wikiops.sources.snapshot import Snapshot, Source, open_snapshot
 DEFAULT_RUN_TIMES = tuple(daily_run_time(DEFAULT_RUN_DATE + timedelta(days=n)) for n in range(3))
 
 
+@repeated_if_overtaken
 def carry_edits_between_runs(
     spark: SparkSession,
     source: Source,
@@ -54,6 +56,7 @@ def carry_edits_between_runs(
     return saves.drop("base_origin")
 
 
+@repeated_if_overtaken
 def run_jobs_on_changing_wiki(
     spark: SparkSession,
     source: Source,

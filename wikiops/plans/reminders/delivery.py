@@ -22,6 +22,7 @@ from wikiops.operators.reminders import (
 )
 from wikiops.operators.texts import with_text
 from wikiops.scratch import materialize
+from wikiops.sinks.commits import repeated_if_overtaken
 from wikiops.sinks.output import Destination, Output
 from wikiops.sinks.page_texts import refresh_texts
 from wikiops.sinks.revisions import RevisionLog
@@ -84,6 +85,7 @@ def send_due_reminders(
     return messages
 
 
+@repeated_if_overtaken
 def append_talk_messages(
     spark: SparkSession,
     source: Source,

@@ -14,6 +14,7 @@ from wikiops.operators.rollback import RESTORE, UNCHANGED, plan_rollbacks
 from wikiops.plans.rewrites.scheduled import EDIT_COLUMNS
 from wikiops.scratch import materialize
 from wikiops.session import run_together
+from wikiops.sinks.commits import repeated_if_overtaken
 from wikiops.sinks.output import Destination, Output
 from wikiops.sinks.revisions import RevisionLog
 from wikiops.sources.snapshot import Snapshot, Source, open_snapshot
@@ -22,6 +23,7 @@ JOB = "roll_back_faulty_edits"
 ROLLBACK_SUMMARY = "Undo faulty bot edits, restoring revision %d"
 
 
+@repeated_if_overtaken
 def roll_back_faulty_edits(
     spark: SparkSession,
     source: Source,

@@ -35,6 +35,7 @@ from wikiops.plans.rewrites.tasks import (
 )
 from wikiops.scratch import materialize
 from wikiops.session import run_together
+from wikiops.sinks.commits import repeated_if_overtaken
 from wikiops.sinks.output import Destination, Output
 from wikiops.sinks.page_texts import refresh_texts
 from wikiops.sinks.revisions import RevisionLog
@@ -135,6 +136,7 @@ def preview_edits(spark: SparkSession, source: Source) -> DataFrame:
     return preview(planned_edits(wiki, *scheduled_tasks(wiki), check_feed=False))
 
 
+@repeated_if_overtaken
 def apply_page_edits(
     spark: SparkSession,
     source: Source,

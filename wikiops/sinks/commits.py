@@ -1,19 +1,62 @@
-"""All-or-nothing writes to a folder, without renaming or deleting anything.
+"""All-or-nothing writes to a folder, without moving or deleting any data.
 
 Every write goes to a new subfolder, ``<number>-<full|delta>-<token>``, and counts once that holds
 a ``_SUCCESS`` file. The content is the newest full commit plus the deltas after it. A reader so
 sees the old content or the new, on object stores too, and a job may read what it is replacing.
-A folder takes one writer at a time.
+
+Jobs on different schedules overlap. A write that builds on what it has read therefore claims its
+number when its files are complete, and only one of several writers gets it. The others read again.
 """
 
+import logging
 from collections.abc import Callable
+from functools import wraps
+from typing import ParamSpec, TypeVar
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from wikiops import filesystem
 
+logger = logging.getLogger(__name__)
+
 MARKER = "_SUCCESS"
+CLAIMS = "_claims"
+
+# How often work is started before it gives way to other writers for good.
+ATTEMPTS = 20
+
+Arguments = ParamSpec("Arguments")
+Result = TypeVar("Result")
+
+
+class Overtaken(RuntimeError):
+    """Another writer has committed since this one read the folder, so its write doesn't count."""
+
+
+def repeated_if_overtaken(work: Callable[Arguments, Result]) -> Callable[Arguments, Result]:
+    """Start `work`, which must be safe to repeat, again whenever it is `Overtaken`."""
+
+    @wraps(work)
+    def repeating(*args: Arguments.args, **kwargs: Arguments.kwargs) -> Result:
+        for _ in range(ATTEMPTS - 1):
+            try:
+                return work(*args, **kwargs)
+            except Overtaken as reason:
+                logger.info("Starting %s again: %s", work.__name__, reason)
+        return work(*args, **kwargs)
+
+    return repeating
+
+
+def unmarked(rows: DataFrame) -> DataFrameWriter:
+    """Return a writer of `rows` that leaves it to the `CommitLog` to mark them as finished."""
+    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+
+
+def commit_number(path: str) -> int:
+    """Return the place of a commit in its log, counted from 1."""
+    return int(path.rpartition("/")[2].partition("-")[0])
 
 
 class CommitLog:
@@ -32,11 +75,31 @@ class CommitLog:
                 break
         return paths[::-1]
 
-    def commit(self, write: Callable[[str], None], full: bool = True) -> str:
-        """Let `write` fill a new subfolder, mark that as finished and return its path."""
-        newest = next(filesystem.subfolders_holding(self.spark, self.path, MARKER), "0")
-        number = int(newest.partition("-")[0]) + 1
-        path = f"{self.path}/{number:010d}-{'full' if full else 'delta'}-{uuid4().hex[:12]}"
-        write(path)
-        filesystem.touch(self.spark, f"{path}/{MARKER}")
-        return path
+    def newest(self) -> int:
+        """Return the number of the newest commit, or 0."""
+        names = filesystem.subfolders_holding(self.spark, self.path, MARKER)
+        return commit_number(next(names, "0"))
+
+    def commit(
+        self, write: Callable[[str], None], full: bool = True, after: int | None = None
+    ) -> str:
+        """Let `write` fill a new subfolder, mark that as finished and return its path.
+
+        If the write is right only straight `after` a certain commit, `Overtaken` is raised when
+        another has taken that place. Such a write must leave its subfolder `unmarked`.
+        """
+        number = self.newest() + 1
+        if after is not None and number != after + 1:
+            raise Overtaken(f"{self.path} has changed since commit {after}")
+        name = f"{number:010d}-{'full' if full else 'delta'}-{uuid4().hex[:12]}"
+        write(f"{self.path}/{name}")
+        winner = name if after is None else self._claim(number, name)
+        # A loser marks the winner's files too, in case that one has stopped right after its claim.
+        filesystem.touch(self.spark, f"{self.path}/{winner}/{MARKER}")
+        if winner != name:
+            raise Overtaken(f"Another writer has made commit {number} of {self.path}")
+        return f"{self.path}/{name}"
+
+    def _claim(self, number: int, name: str) -> str:
+        place = f"{self.path}/{CLAIMS}/{number:010d}"
+        return filesystem.set_once(self.spark, place, name.encode()).decode()

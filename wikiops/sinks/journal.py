@@ -18,7 +18,7 @@ from wikiops.operators.ordering import latest_per_key
 from wikiops.operators.pages import PAGE_NAME
 from wikiops.operators.pruning import sieve
 from wikiops.operators.tuning import MAX_BROADCAST_KEYS
-from wikiops.sinks.commits import CommitLog
+from wikiops.sinks.commits import CommitLog, commit_number, unmarked
 from wikiops.sources.schemas import SCHEMAS
 
 SAVED_REVISIONS = "saved_revisions"
@@ -126,15 +126,18 @@ class Journal:
     def add_step(
         self, revisions: DataFrame, pages: DataFrame, state: State, full: bool = False
     ) -> None:
-        """Write a step, which takes the place of all earlier ones if it is `full`."""
+        """Write a step, which takes the place of all earlier ones if it is `full`.
+
+        Raises `Overtaken` if another job has added a step since this journal was opened.
+        """
 
         def write(path: str) -> None:
             conformed(pages, PAGE_COLUMNS).write.parquet(self._pages_of(path))
             content = json.dumps(asdict(state)).encode()
             filesystem.write_bytes(self.spark, f"{self._pages_of(path)}/{_STATE_FILE}", content)
-            conformed(revisions, REVISION_COLUMNS).write.parquet(path)
+            unmarked(conformed(revisions, REVISION_COLUMNS)).parquet(path)
 
-        step = self._log.commit(write, full)
+        step = self._log.commit(write, full, commit_number(self.steps[-1]) if self.steps else 0)
         self.steps, self.state = [step] if full else [*self.steps, step], state
 
     def revisions_on(self, history: DataFrame, version: str) -> DataFrame:

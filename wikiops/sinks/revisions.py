@@ -20,6 +20,7 @@ from wikiops.operators.ordering import latest_per_key, number_rows
 from wikiops.operators.pages import PAGE_NAME
 from wikiops.operators.pruning import sieve, sieve_ids
 from wikiops.scratch import Saved, materialize
+from wikiops.sinks.commits import Overtaken
 from wikiops.sinks.journal import BOT, DETAILS, FEED, Journal, State
 from wikiops.sinks.output import Output
 from wikiops.sinks.tables import COMPACT_AFTER
@@ -49,6 +50,9 @@ class RevisionLog:
 
     Its ids stay above all those in `tables`, which is checked once for each snapshot. Given a newer
     snapshot, the log moves on to that and keeps every save; see `Journal.pages_on`.
+
+    Several jobs may have the log open. A step that another job's has made wrong raises `Overtaken`
+    and leaves no trace in the history; the job then has to open the log and decide anew.
     """
 
     def __init__(
@@ -91,20 +95,17 @@ class RevisionLog:
         The edits have ``page_id``, ``base_rev_id``, ``new_text`` and any of the `DETAILS`. One that
         creates a page has no id, but a ``page_namespace`` and ``page_title``. One whose base is no
         longer current is left out, so nothing is saved twice. `edits` are read more than once.
+
+        If other jobs have added steps since this log was opened, the edits are saved after those,
+        unless they have changed one of the same pages or left one of the same marks.
         """
         numbered = number_rows(self._on_current_pages(edits), ["page_id", *PAGE_NAME])
         count, marks = numbered.count(), [mark for mark in marks if not self.has(mark)]
         if not count and not marks:
             return
-        own_id = F.col("pos") + (self._state.next_id - 1)
-        page_id = F.coalesce("page_id", own_id)
-        saved = numbered.withColumns(
+        saves = numbered.withColumns(
             {
-                "page_id": page_id,
-                "page_latest": own_id,
                 "removed": F.lit(False),
-                "rev_id": own_id,
-                "rev_page": page_id,
                 "rev_actor": F.lit(actor_id),
                 "rev_timestamp": instant(time),
                 "digest": text_digest("rev_text"),
@@ -112,13 +113,14 @@ class RevisionLog:
                 **_signature(BOT, run, time),
             }
         )
-        self._add_step(
-            saved.drop("rc_id"),
-            saved,
-            next_id=self._state.next_id + count,
-            pages=self._state.pages + count,
-            marks=self._state.marks + marks,
-        )
+        while True:
+            try:
+                return self._add_saves(saves, count, marks)
+            except Overtaken:
+                journal = Journal(self._journal.spark, self._journal.folder)
+                if self._clashes(journal, saves, marks):
+                    raise
+                self._journal, self._state = journal, journal.state
 
     def merge(self, events: DataFrame, run: str, time: datetime) -> None:
         """Merge in one step the feed's `events` up to `time` that aren't merged yet.
@@ -156,6 +158,34 @@ class RevisionLog:
             known=self._state.known + judged.measures["known"],
         )
 
+    def _add_saves(self, saves: DataFrame, count: int, marks: list[str]) -> None:
+        """Give `saves` the next free ids, in the order of their ``pos``, and write them."""
+        own_id = F.col("pos") + (self._state.next_id - 1)
+        page_id = F.coalesce("page_id", own_id)
+        ids = {"page_id": page_id, "page_latest": own_id, "rev_id": own_id, "rev_page": page_id}
+        identified = saves.withColumns(ids)
+        self._add_step(
+            identified.drop("rc_id"),
+            identified,
+            next_id=self._state.next_id + count,
+            pages=self._state.pages + count,
+            marks=self._state.marks + marks,
+        )
+
+    def _clashes(self, journal: Journal, saves: DataFrame, marks: list[str]) -> bool:
+        """Tell whether `saves` and `marks` cannot follow the steps that `journal` has by now."""
+        state = journal.state
+        if (state.snapshot, state.first_id) != (self._state.snapshot, self._state.first_id):
+            return True
+        if not set(marks).isdisjoint(state.marks):
+            return True
+        pages = journal.pages()
+        bases = saves.selectExpr("page_id", "rev_parent_id", "rc_id AS base_event")
+        moved_on = "removed OR page_latest != rev_parent_id OR rc_id IS DISTINCT FROM base_event"
+        edited = pages.join(bases, "page_id").where(moved_on)
+        created = pages.where("NOT removed").join(saves.where("page_id IS NULL"), PAGE_NAME, "semi")
+        return not edited.select("page_id").union(created.select("page_id")).isEmpty()
+
     def _on_current_pages(self, edits: DataFrame) -> DataFrame:
         """Join `edits` to their pages, without those that were planned on an older revision."""
         pages = sieve(self.snapshot().page_states(), "page_id", edits.select("page_id"))

@@ -1,6 +1,10 @@
-"""Parquet tables that jobs replace, append to and merge into. Every write is safe to repeat."""
+"""Parquet tables that jobs replace, append to and merge into.
+
+Every write is safe to repeat, and several jobs may append to or merge into a table at once.
+"""
 
 from collections.abc import Sequence
+from contextlib import suppress
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +14,7 @@ from pyspark.sql.types import StructType
 from wikiops.operators.ordering import latest_per_key
 from wikiops.operators.pruning import sieve, within_range
 from wikiops.operators.tuning import broadcast_if_few
-from wikiops.sinks.commits import CommitLog
+from wikiops.sinks.commits import CommitLog, Overtaken, repeated_if_overtaken, unmarked
 
 # A table is rewritten as one commit when it has this many, which keeps reading it cheap.
 COMPACT_AFTER = 256
@@ -49,10 +53,12 @@ class Table:
         """Make `rows` the whole content and return them as written."""
         return self._scan([self._write(rows, full=True, partition_by=partition_by)])
 
+    @repeated_if_overtaken
     def append(self, rows: DataFrame) -> None:
         """Append `rows`, of which the caller has made sure that they are new."""
-        self._append(rows)
+        self._append(rows, self.log.newest())
 
+    @repeated_if_overtaken
     def append_new(
         self, rows: DataFrame, key: Sequence[str], span: DataFrame | None = None
     ) -> None:
@@ -61,28 +67,33 @@ class Table:
         Only stored rows in the range of the first key column are read, so put first a column that
         grows with time. If `rows` are costly, pass as `span` a single column that covers the range.
         """
-        if self.exists():
+        if seen := self.log.newest():
             span = rows.select(key[0]) if span is None else span
             stored = within_range(self.read(), key[0], span)
             rows = rows.join(stored, list(key), "left_anti").select(*rows.columns)
-        self._append(rows, ordered_by=key[0])
+        self._append(rows, seen, ordered_by=key[0])
 
     def append_events(self, events: DataFrame, key: Sequence[str] = ("rc_id",)) -> None:
         """Like `append_new`, for `events` among which some are copies of each other."""
         self.append_new(events.distinct(), key)
 
-    def _append(self, rows: DataFrame, ordered_by: str | None = None) -> None:
-        self._write(rows, full=False)
+    def _append(self, rows: DataFrame, after: int, ordered_by: str | None = None) -> None:
+        self._write(rows, full=False, after=after)
         if len(self.log.live()) >= COMPACT_AFTER:
-            content = self._current()
-            self.replace(content.orderBy(ordered_by) if ordered_by else content)
+            content = self._current().orderBy(ordered_by) if ordered_by else self._current()
+            # Whoever has appended in the meantime compacts the table instead.
+            with suppress(Overtaken):
+                self._write(content, full=True, after=after + 1)
 
     def _current(self) -> DataFrame:
         return self._scan(self.log.live())
 
-    def _write(self, rows: DataFrame, full: bool, partition_by: str | None = None) -> str:
+    def _write(
+        self, rows: DataFrame, full: bool, partition_by: str | None = None, after: int | None = None
+    ) -> str:
         self._schema = self._schema or rows.schema
-        return self.log.commit(partial(rows.write.parquet, partitionBy=partition_by), full)
+        write = partial(unmarked(rows).parquet, partitionBy=partition_by)
+        return self.log.commit(write, full, after)
 
     def _scan(self, paths: list[str]) -> DataFrame:
         if self._schema:
@@ -119,15 +130,16 @@ class KeyedTable(Table):
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace `rows`, which hold each key at most once."""
-        self._append(rows)
+        self.append(rows)
 
+    @repeated_if_overtaken
     def upsert_newer(self, rows: DataFrame, version: Sequence[str]) -> None:
         """Upsert the rows whose `version` columns sort after those stored for their key.
 
         Late and repeated rows therefore change nothing, nor do they bring back a removed key. A
         null version is older than any other.
         """
-        if self.exists():
+        if seen := self.log.newest():
             written = self._scan(self.log.live()).select(*self.key, *version, _commit())
             stored = sieve(written, self.key[0], rows.select(self.key[0]))
             current = F.max_by(F.struct(*version), "_commit").alias("_stored")
@@ -137,7 +149,7 @@ class KeyedTable(Table):
                 .where(F.isnull("_stored") | (F.struct(*version) > F.col("_stored")))
                 .select(*rows.columns)
             )
-        self.upsert(rows)
+        self._append(rows, seen)
 
     def _current(self, wanted: DataFrame | None = None) -> DataFrame:
         def narrowed(rows: DataFrame) -> DataFrame:
@@ -152,7 +164,9 @@ class KeyedTable(Table):
         untouched = base.join(broadcast_if_few(changes.select(*self.key)), self.key, "left_anti")
         return untouched.unionByName(newest).select(*base.columns)
 
-    def _write(self, rows: DataFrame, full: bool, partition_by: str | None = None) -> str:
+    def _write(
+        self, rows: DataFrame, full: bool, partition_by: str | None = None, after: int | None = None
+    ) -> str:
         for column in self.key:
             rows = rows.withMetadata(column, KEY_MARK)
-        return super()._write(rows, full, partition_by)
+        return super()._write(rows, full, partition_by, after)
