@@ -11,6 +11,7 @@ from tests.llm.corpus import by_id, documents, prose
 from wikiops.llm import fuzzy_trie
 from wikiops.llm.fuzzy_trie import NO_TERM, FuzzyTrie
 from wikiops.llm.jobs import TOXICITY_CUTOFF, toxicity_scores
+from wikiops.llm.phrases import PhraseTrie
 from wikiops.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 
 ABUSIVE = [
@@ -20,6 +21,8 @@ ABUSIVE = [
     "f*ck off, it's patheic and you're disgustting",
     '"Hello," I began. You moron, "go away".',
     "What an idoit.",
+    "Just k1ll yuorself.",
+    "Oh, go  to\nHELL",
     "such a l o s e r",
     "S.C.U.M.",
     "you $cum",
@@ -33,6 +36,9 @@ HARMLESS = [
     'The reviewer wrote "you are an idiot" and was banned.',
     "The word “moron” was once a medical term.",
     "She is not stupid.",
+    "Prices drop. Dead stock is sold off.",
+    "Go to the hell of a lot nicer beach, or go to",
+    'The note read "drop dead" in red.',
     "Idiotically long compounds like trashcompactors are other words.",
     "Send it to 12107 Berlin, or dial 1 9 1 0 7.",
     "La création continue.",
@@ -71,6 +77,55 @@ def test_the_automaton_finds_what_comparing_with_every_term_finds(monkeypatch, m
     assert list(zip(edits, found)) == list(map(closest, words))
 
 
+def test_phrases_are_found_where_comparing_word_by_word_finds_them():
+    rng = random.Random(3)
+    words = ["".join(rng.choices("ab", k=rng.randint(1, 4))) for _ in range(3000)]
+    drawn = (tuple(rng.choices(words[:12], k=rng.randint(2, 4))) for _ in range(60))
+    phrases = dict(enumerate(dict.fromkeys(drawn)))
+    goes_on = np.array([rng.random() < 0.9 for _ in words[1:]] + [False])
+
+    def allowed(word):
+        return len(word) // 3
+
+    @cache
+    def read(word, place):
+        listed = dict.fromkeys(own[place] for own in phrases.values() if len(own) > place)
+        near = ((distance(word, other, True), n, other) for n, other in enumerate(listed))
+        return min((hit for hit in near if hit[0] <= allowed(hit[2])), default=(0, 0, None))
+
+    expected = []
+    for number, phrase in phrases.items():
+        for first, last in enumerate(range(len(phrase) - 1, len(words))):
+            edits, _, meant = zip(*map(read, words[first : last + 1], range(len(phrase))))
+            if meant == phrase and sum(edits) <= 2 and goes_on[first:last].all():
+                expected.append([first, last, number, sum(edits)])
+
+    ends, points = np.cumsum(list(map(len, words))), np.array(list(map(ord, "".join(words))))
+    trie = PhraseTrie(phrases, allowed, max_edits=2)
+    found = trie.search(points, np.append(0, ends[:-1]), ends, goes_on.take)
+    assert sorted(found.T.tolist()) == sorted(expected)
+    assert set(found[3]) == {0, 1, 2} and {1, 2} <= set(found[1] - found[0])
+
+
+def test_a_phrase_counts_whole_within_one_text_and_is_not_its_own_context():
+    model = ToxicityModel.of_terms(["Not even human", "", "?!"])
+    texts = ["Né, not even humna!", "a human", "not even", "human", "They said not even human"]
+    [whole], *parts, [told] = model.score(pa.array(texts)).field("hits").to_pylist()
+    assert list(whole.values())[:4] == ["not even human", 1, 5, 19]
+    assert parts == [[], [], []]
+    assert whole["abuse"] > 0.5 > told["abuse"]
+
+
+def test_terms_are_found_and_quoted_in_scripts_without_spaces():
+    model = ToxicityModel.of_terms(["白痴", "バカ", "idiot"])
+    abusive = ["你这个白痴啊", "お前はバカだ", "你是idiot吧", "ab白ab白ab白ab白 痴"]
+    harmless = ["他写了“白痴！”两个字", "「バカ」という言葉", "纸很白。痴心不改"]
+    scored = model.score(pa.array(abusive + harmless)).to_pylist()
+    flagged = [text for text, own in zip(abusive + harmless, scored) if own["score"] >= 0.3]
+    assert flagged == abusive
+    assert [(hit["start"], hit["end"]) for hit in scored[0]["hits"]] == [(9, 15)]
+
+
 def test_misspelled_abuse_is_told_from_quotation_and_lookalikes_without_any_label():
     texts = ABUSIVE + HARMLESS
     scores = ToxicityModel.of_terms().score(pa.array(texts)).field("score").to_pylist()

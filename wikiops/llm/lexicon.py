@@ -4,11 +4,14 @@ Words are folded to lower case, with digits, signs and foreign letters read as t
 that they resemble. Invisible characters are skipped and spelled-out words joined, before all are
 looked up in a `FuzzyTrie`. The window around a hit tells whether the term is aimed at someone or
 only quoted or talked about.
+
+A term may have several words. In scripts that are written without spaces each letter counts as a
+word, so their terms are phrases too and are found in the middle of a clause.
 """
 
 import unicodedata
 from collections.abc import Sequence
-from functools import cache, cached_property
+from functools import cache, cached_property, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +20,7 @@ import pyarrow.compute as pc
 
 from wikiops.llm.arrays import lists, offsets_of, ranges, records, run_edges, substrings, sums
 from wikiops.llm.fuzzy_trie import FuzzyTrie
+from wikiops.llm.phrases import PhraseTrie
 from wikiops.llm.text import LETTER, NUMBER, Parts, character_classes, split_characters
 
 # Common English insults, and harmless words that are spelled almost like one of them.
@@ -30,6 +34,10 @@ LOOKALIKES = """
     poser pucker rash sucking thrash tucker tucking witch wordless
 """.split()
 
+# Common English abuse that is made of harmless words.
+ABUSIVE_PHRASES = ["drop dead", "go to hell", "kill yourself", "screw you", "waste of oxygen"]
+TERMS = [*INSULTS, *ABUSIVE_PHRASES]
+
 # Words that mark a term as talked about or denied, and words that address a person.
 MENTION_CUES = """
     word words term terms slur insult phrase means called calling said says wrote quote quoted
@@ -40,7 +48,22 @@ ADDRESS_CUES = "you your yourself u ur du dich dein tu toi vous tú eres usted".
 # Signs that are written in place of letters, the sign that masks one, and quotation marks.
 DISGUISES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"}
 MASK = "*"
-QUOTES = "\"'`«»‘’‚“”„‹›"
+QUOTES = "\"'`«»‘’‚“”„‹›「」『』"
+
+# The code points of scripts without spaces: Thai and Lao, Burmese, Khmer, kana and ideographs. Only
+# its shape tells there whether a mark opens or closes a quotation.
+UNSPACED = [
+    range(0xE00, 0xF00),
+    range(0x1000, 0x10A0),
+    range(0x1780, 0x1800),
+    range(0x3040, 0x3100),
+    range(0x3400, 0xA000),
+    range(0x20000, 0x40000),
+]
+OPENING_QUOTES, CLOSING_QUOTES = "‘“「『", "’”」』"
+
+# The marks that no phrase reaches across.
+CLAUSE_ENDS = ".!?;:。！？；："
 
 # Cyrillic and Greek letters with the Latin ones that they look like, and characters without a shape
 # of their own: the soft hyphen, those of zero width, and combining accents.
@@ -50,7 +73,8 @@ INVISIBLE = [0xAD, 0x200B, 0x200C, 0x200D, 0x2060, 0xFEFF, *range(0x300, 0x370)]
 # So many single letters in a row, each one character from the next, are read as a word.
 SPELLED_LETTERS = 4
 
-# A term allows one edit from the first of these lengths on, and two from the second.
+# A word allows one edit from the first of these lengths on, and two from the second. A phrase
+# allows two in all.
 EDIT_LENGTHS = (5, 9)
 
 # How many words around a hit are searched for cues and for quotation marks.
@@ -63,7 +87,7 @@ HITS = "array<struct<term int, edits int, start bigint, end bigint, abuse float>
 
 
 class Lexicon:
-    """The `terms` to look for, as `folded_words` gives them. Cues and lookalikes can't be terms."""
+    """The `terms` to look for, as `folded_terms` gives them. Cues and lookalikes can't be terms."""
 
     def __init__(self, terms: Sequence[str]):
         reserved = {*LOOKALIKES, *MENTION_CUES, *ADDRESS_CUES}
@@ -80,44 +104,71 @@ class Lexicon:
         """
         words = _split(texts)
         entries, edits = self._trie.search(words.folded, words.starts, words.ends)
-        found = np.flatnonzero((entries >= 0) & (entries < len(self.terms)))
+        found = np.flatnonzero((entries >= 0) & (entries < len(self._singles)))
         found = found[_have_letters(words, found)]
-        owners = np.searchsorted(words.offsets, found, side="right") - 1
-        base = words.first_bytes[owners]
+        singles = np.array([found, found, self._singles[entries[found]], edits[found]])
+        goes_on = partial(_same_clause_as_next, words)
+        phrases = self._phrases.search(words.folded, words.starts, words.ends, goes_on)
+        matches = np.hstack([singles, phrases])
+        firsts, lasts, terms, edits = matches[:, np.argsort(matches[0], kind="stable")]
+        base = words.first_bytes[_owners(words, firsts)]
         hits = records(
-            term=entries[found],
-            edits=edits[found],
-            start=words.byte_offsets[words.starts[found]] - base,
-            end=words.byte_offsets[words.ends[found]] - base,
-            abuse=self._abuse(words, entries, found, owners).astype(np.float32),
+            term=terms.astype(np.int32),
+            edits=edits.astype(np.int32),
+            start=words.byte_offsets[words.starts[firsts]] - base,
+            end=words.byte_offsets[words.ends[lasts]] - base,
+            abuse=self._abuse(words, entries, firsts, lasts).astype(np.float32),
         )
-        edges = np.searchsorted(found, words.offsets)
+        edges = np.searchsorted(firsts, words.offsets)
         return records(n_words=np.diff(words.offsets), hits=lists(hits, edges))
 
+    @cached_property
+    def _singles(self) -> np.ndarray:
+        """The numbers of the terms of one word, which are the first entries of the trie."""
+        return np.flatnonzero([" " not in term for term in self.terms])
+
     @cached_property
     def _trie(self) -> FuzzyTrie:
-        edits = {term: sum(len(term) >= length for length in EDIT_LENGTHS) for term in self.terms}
+        edits = {term: _allowed_edits(term) for term in self.terms if " " not in term}
         exact = dict.fromkeys([*MENTION_CUES, *ADDRESS_CUES, *LOOKALIKES], 0)
         return FuzzyTrie(edits | exact, swaps=True)
 
+    @cached_property
+    def _phrases(self) -> PhraseTrie:
+        phrases = {number: term.split() for number, term in enumerate(self.terms) if " " in term}
+        return PhraseTrie(phrases, _allowed_edits, len(EDIT_LENGTHS))
+
     def _abuse(
-        self, words: "_Words", entries: np.ndarray, found: np.ndarray, owners: np.ndarray
+        self, words: "_Words", entries: np.ndarray, firsts: np.ndarray, lasts: np.ndarray
     ) -> np.ndarray:
+        owners = _owners(words, firsts)
+
         def window(reach: int) -> tuple[np.ndarray, np.ndarray]:
-            first = np.maximum(found - reach, words.offsets[owners])
-            return first, np.minimum(found + reach + 1, words.offsets[owners + 1])
+            first = np.maximum(firsts - reach, words.offsets[owners])
+            return first, np.minimum(lasts + reach + 1, words.offsets[owners + 1])
 
         def has_cue(lowest_entry: int, count: int) -> np.ndarray:
             cues = np.flatnonzero((entries >= lowest_entry) & (entries < lowest_entry + count))
-            return np.less(*np.searchsorted(cues, window(CUE_WINDOW)))
+            around, inside = (np.searchsorted(cues, window(reach)) for reach in (CUE_WINDOW, 0))
+            return (around != inside).any(axis=0)
 
-        mentioned = has_cue(len(self.terms), len(MENTION_CUES))
-        addressed = has_cue(len(self.terms) + len(MENTION_CUES), len(ADDRESS_CUES))
-        quoted = _in_quotes(words, found, *window(QUOTE_WINDOW))
+        mentioned = has_cue(len(self._singles), len(MENTION_CUES))
+        addressed = has_cue(len(self._singles) + len(MENTION_CUES), len(ADDRESS_CUES))
+        quoted = _in_quotes(words, firsts, *window(QUOTE_WINDOW))
         odds = _PLAIN + _MENTIONED * mentioned + np.where(quoted, _QUOTED, _ADDRESSED * addressed)
         return 1 / (1 + np.exp(-odds))
 
 
+def _allowed_edits(word: str) -> int:
+    return sum(len(word) >= length for length in EDIT_LENGTHS)
+
+
+def folded_terms(terms: Sequence[str]) -> list[str]:
+    """Return those of `terms` that have words, as their `folded_words` with spaces in between."""
+    words = folded_words(pa.array(terms, pa.string()))
+    return list(filter(None, pc.binary_join(lists(*words), " ").to_pylist()))
+
+
 def folded_words(texts: pa.Array) -> Parts:
     """Split `texts` into words in the form in which they are looked up."""
     words = _split(texts)
@@ -176,10 +227,19 @@ def _split(texts: pa.Array) -> _Words:
 
 def _word_bounds(folded: np.ndarray, text_offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     bounds = np.flatnonzero(np.diff(folded > _MASK, prepend=False))
+    letters = np.flatnonzero(folded >= UNSPACED[0].start)
+    if len(letters := letters[_is_unspaced(folded[letters])]):
+        cuts = np.setdiff1d(np.append(letters, letters + 1), bounds)
+        bounds = np.sort(np.concatenate([bounds, cuts, cuts]))
     starts, ends = bounds[::2], bounds[1::2]
     return starts, ends, np.searchsorted(starts, text_offsets)
 
 
+def _is_unspaced(points: np.ndarray) -> np.ndarray:
+    limits = [limit for script in UNSPACED for limit in (script.start, script.stop)]
+    return np.searchsorted(limits, points, side="right") % 2 == 1
+
+
 def _without(words: _Words, places: np.ndarray) -> _Words:
     """Return the words that are left when the characters at `places` are taken out."""
     if not len(places):
@@ -194,11 +254,27 @@ def _spelling_gaps(words: _Words) -> np.ndarray:
     """Return the places between the letters of words that are spelled out, as in "s.c.u.m"."""
     starts_text = np.zeros(len(words.starts) + 1, bool)
     starts_text[words.offsets] = True
-    linked = (words.ends[1:] - words.starts[:-1] == 3) & ~starts_text[1:-1]
+    apart = words.starts[1:] > words.ends[:-1]
+    linked = (words.ends[1:] - words.starts[:-1] == 3) & apart & ~starts_text[1:-1]
     runs = np.diff(run_edges(linked))
     return words.ends[:-1][linked & np.repeat(runs >= SPELLED_LETTERS - 1, runs)]
 
 
+def _owners(words: _Words, found: np.ndarray) -> np.ndarray:
+    return np.searchsorted(words.offsets, found, side="right") - 1
+
+
+def _same_clause_as_next(words: _Words, found: np.ndarray) -> np.ndarray:
+    has_next = found + 1 < words.offsets[_owners(words, found) + 1]
+    gaps = np.where(has_next, words.starts[found + has_next] - words.ends[found], 0)
+    between = words.points[ranges(words.ends[found], gaps)]
+    return has_next & (sums(_is_among(between, CLAUSE_ENDS), offsets_of(gaps)) == 0)
+
+
+def _is_among(points: np.ndarray, characters: str) -> np.ndarray:
+    return np.isin(points, list(map(ord, characters)))
+
+
 def _have_letters(words: _Words, found: np.ndarray) -> np.ndarray:
     lengths = words.ends[found] - words.starts[found]
     classes = character_classes()[words.points[ranges(words.starts[found], lengths)]]
@@ -209,8 +285,12 @@ def _in_quotes(words: _Words, found: np.ndarray, first: np.ndarray, stop: np.nda
     """Tell whether the last mark before each word opens a quotation and the next one closes it."""
     marks = np.flatnonzero(words.folded == _QUOTE)
     after_word, before_word = words.folded[marks - 1] > _MASK, words.folded[marks + 1] > _MASK
-    # A mark inside a word is an apostrophe.
-    marks, opens = marks[~(after_word & before_word)], before_word[~(after_word & before_word)]
+    unspaced = _is_unspaced(words.folded[marks - 1]) | _is_unspaced(words.folded[marks + 1])
+    by_shape = unspaced & _is_among(words.points[marks], OPENING_QUOTES + CLOSING_QUOTES)
+    opens = np.where(by_shape, _is_among(words.points[marks], OPENING_QUOTES), before_word)
+    # Any other mark inside a word is an apostrophe.
+    is_quote = by_shape | ~(after_word & before_word)
+    marks, opens = marks[is_quote], opens[is_quote]
     if not len(marks):
         return np.zeros(len(found), bool)
     # An opening mark belongs to the word after it, and a closing one to the word before.

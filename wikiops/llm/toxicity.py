@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from wikiops.llm import minhash
 from wikiops.llm.arrays import lists, owners_of, records, to_numpy
-from wikiops.llm.lexicon import EDIT_LENGTHS, HITS, INSULTS, Lexicon, folded_words
+from wikiops.llm.lexicon import EDIT_LENGTHS, HITS, TERMS, Lexicon, folded_terms, folded_words
 from wikiops.llm.tables import save_step, with_results
 
 # The most labelled documents that a model is fitted on, and the most terms that it learns.
@@ -51,9 +51,9 @@ class ToxicityModel:
     slope: float = _SLOPE
 
     @classmethod
-    def of_terms(cls, terms: Sequence[str] = INSULTS, learned: Sequence[str] = ()):
-        """Return the model that holds before any label is seen. A term is a single word."""
-        given = Lexicon(folded_words(pa.array(terms, pa.string())).strings.to_pylist())
+    def of_terms(cls, terms: Sequence[str] = TERMS, learned: Sequence[str] = ()):
+        """Return the model that holds before any label is seen. A term is a word or a phrase."""
+        given = Lexicon(folded_terms(terms))
         lexicon = Lexicon([*given.terms, *learned])
         trust = np.where(np.arange(len(lexicon.terms)) < len(given.terms), 1, _LEARNED)
         return cls(lexicon, np.outer(trust, _PER_EDIT ** np.arange(_SPELLINGS)))
@@ -89,7 +89,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
-    terms: Sequence[str] = INSULTS,
+    terms: Sequence[str] = TERMS,
     max_examples: int = MAX_EXAMPLES,
     max_terms: int = MAX_TERMS,
 ) -> ToxicityModel:
