@@ -9,6 +9,7 @@ mostly share their anchor, and together they form a *stretch*.
 import re
 import string
 import unicodedata
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -38,10 +39,11 @@ PASSAGE_WORDS = 50
 OPENING_MARKS = "\"'«‘“„¿¡"
 CLOSING_MARKS = "\"'»’”.,;:!?。、"
 
-_OPENING_BYTES, _CLOSING_BYTES = OPENING_MARKS.encode(), CLOSING_MARKS.encode()
 _IS_SPACE = np.isin(np.arange(256), list(string.whitespace.encode()))
 # The characters that NFKC turns into a space.
 _WIDE_SPACE = re.compile(rb"\xc2\xa0|\xe2\x80[\x80-\x8a\xaf]|\xe2\x81\x9f|\xe3\x80\x80")
+# The first code point after the Latin, Greek and Cyrillic alphabets.
+_ALPHABETS_END = 0x530
 _INDEX_BITS = np.uint64(2**32 - 1)
 
 
@@ -50,13 +52,34 @@ def normalize(word: bytes) -> bytes:
 
     Signs, operators and brackets all count, as do marks inside a word and marks that stand alone.
     """
-    if word.isascii():
-        folded = word.strip().lower()
-        return folded.lstrip(_OPENING_BYTES).rstrip(_CLOSING_BYTES) or folded
     folded = unicodedata.normalize("NFKC", word.strip().decode(errors="replace")).casefold()
     return (folded.lstrip(OPENING_MARKS).rstrip(CLOSING_MARKS) or folded).encode()
 
 
+def normalize_all(words: pa.Array) -> pa.Array:
+    """Apply `normalize` to binary `words`. Most need only lower case, and get it all at once."""
+    is_simple = to_numpy(pc.match_substring_regex(words.view(pa.string()), _simple_word()))
+    folded = pc.utf8_lower(pc.ascii_trim_whitespace(words.filter(is_simple).view(pa.string())))
+    bare = pc.utf8_rtrim(pc.utf8_ltrim(folded, OPENING_MARKS), CLOSING_MARKS)
+    simple = pc.if_else(pc.equal(bare, ""), folded, bare).view(pa.binary())
+    others = pa.array(map(normalize, to_numpy(words.filter(~is_simple))), pa.binary())
+    places = np.where(is_simple, np.cumsum(is_simple), len(simple) + np.cumsum(~is_simple)) - 1
+    return pa.concat_arrays([simple, others]).take(places)
+
+
+@cache
+def _simple_word() -> str:
+    """Return a pattern for words whose characters never combine and fold to their lower case."""
+    characters = list(map(chr, range(_ALPHABETS_END)))
+    simple = (
+        rf"\x{{{ord(character):x}}}"
+        for character, lower in zip(characters, pc.utf8_lower(characters).to_pylist())
+        if unicodedata.normalize("NFKC", character).casefold() == lower
+        and not unicodedata.combining(character)
+    )
+    return rf"\A[{''.join(simple)}]*\z"
+
+
 def units_and_stretches(texts: pa.Array, line_feeds: int, size: int | None) -> pa.Array:
     """List each text's units, of ``level`` 0, and its stretches of windows of `size` bytes.
 
@@ -78,7 +101,8 @@ def _units(texts: pa.Array, words: "_Words", line_feeds: int) -> np.ndarray:
     """A unit includes the blank lines after it. One without a letter or digit is left out."""
     data, offsets = flat_bytes(texts)
     line_starts, bases = np.append(0, np.flatnonzero(data == ord("\n")) + 1), offsets[words.owners]
-    lines = np.searchsorted(line_starts, bases + words.starts, side="right") - 1
+    first_words = np.searchsorted(bases + words.starts, line_starts)
+    lines = owners_of(np.diff(first_words, append=len(bases)))
     edges = run_edges(words.owners, np.cumsum(np.diff(lines, prepend=0) >= line_feeds))
     firsts = edges[:-1]
     starts = np.maximum(line_starts[lines[firsts]], bases[firsts])
@@ -93,8 +117,9 @@ def _stretches(words: "_Words", size: int) -> np.ndarray:
     inner_firsts, inner_stops = words.runs(size // 3, PASSAGE_WORDS // 3)
     totals = np.append(np.uint64(0), np.cumsum(words.hashes))
     hashes = scrambled(totals[inner_stops] - totals[inner_firsts])
-    lows = np.searchsorted(inner_firsts, firsts)
-    chosen = _least(hashes, lows, np.searchsorted(inner_stops, stops, side="right"))
+    started = offsets_of(np.bincount(inner_firsts, minlength=len(totals)))
+    stopped = np.cumsum(np.bincount(inner_stops, minlength=len(totals)))
+    chosen = _least(hashes, started[firsts], stopped[stops])
     edges = run_edges(chosen)
     firsts, stops = firsts[edges[:-1]], stops[edges[1:] - 1]
     anchors, digests = hashes[chosen[edges[:-1]]].view(np.int64), words.digests(firsts, stops)[:, 0]
@@ -163,14 +188,13 @@ def _split(texts: pa.Array) -> _Words:
     data, offsets = flat_bytes(texts)
     spaced = _WIDE_SPACE.sub(lambda space: b" " * len(space[0]), data.tobytes())
     data = np.frombuffer(spaced, np.uint8)
-    is_space = _IS_SPACE[data]
+    is_space = _IS_SPACE.take(data)
     may_start = np.append(True, is_space)
     may_start[offsets] = True
     starts = np.flatnonzero(may_start[:-1] & ~is_space)
 
     encoded = from_bytes(data, np.append(starts, len(data))).dictionary_encode()
-    spellings = to_numpy(encoded.dictionary).tolist()
-    forms = pa.array([normalize(word) + b" " for word in spellings], pa.binary())
+    forms = pc.binary_join_element_wise(normalize_all(encoded.dictionary), b"", b" ")
     indices = to_numpy(encoded.indices)
     is_worded = to_numpy(pc.match_substring_regex(forms.view(pa.string()), r"[\pL\pN]"))[indices]
 
