@@ -164,3 +164,25 @@ def test_a_repeated_row_takes_the_best_of_its_ranks(spark):
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, crawl string")
     result = deduplicate_units(docs, rank=F.struct("crawl", F.current_timestamp()))
     assert dict(result.select("crawl", "clean_text").collect()) == {"a": text, "b": "", "c": text}
+
+
+def test_a_line_in_all_documents_leaves_one_occurrence_of_each_range_open(
+    spark, settings, saved_tables
+):
+    settings(
+        {
+            "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+            "spark.sql.execution.arrow.maxBytesPerBatch": "500",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+    # Document 5 is listed twice, with the best rank and with the worst.
+    ranks = [(5, -1), (5, 1000), *((number, number) for number in range(6, 600))]
+    docs = spark.createDataFrame(ranks, "doc_id bigint, age int").withColumn("text", F.lit("Menu"))
+
+    result = deduplicate_units(docs, rank=F.col("age"), passage_bytes=None)
+
+    assert [row.doc_id for row in result.where("clean_text != ''").collect()] == [5, 5]
+    [judged] = [table for table, _ in saved_tables if "verdict" in table.columns]
+    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert 1 < judged.where("anchor IS NOT NULL").count() <= ranges

@@ -6,20 +6,20 @@ stretches of windows are hashed first, which settles the inside of a copy. Only
 with one anchor can share just some of their windows, and those are then compared window by window.
 
 The corpus is split and hashed once, and the result stored by document. Only hashes and a place are
-shuffled for each unit, once: sorted into ranges, nearly all are settled by their neighbours. The
-rest find their earliest occurrence by an aggregate and a salted join, so a line that most documents
-share is never gathered in one task.
+shuffled for each unit, once: sorted into ranges, nearly all are settled by their neighbours. A line
+that most documents share fills many ranges, and only its earliest occurrence in each is compared
+with those in the others, so it is never gathered in one task.
 """
 
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wikiops.llm.arrays import owners_of, run_edges, to_numpy
-from wikiops.llm.hot_keys import HotKeys
 from wikiops.llm.passages import units_and_stretches, windows
 from wikiops.llm.spans import merged, text_outside
 from wikiops.llm.tables import document_key, save_step, text_bytes, with_notes
@@ -118,69 +118,67 @@ class _Comparison:
         units = hashed.rows.select("*", F.inline("units")).drop("units")
         self._judged = save_step(_judged_by_neighbours(units))
         hashed.discard()
-        self._firsts = save_step(_firsts(self._with(_OPEN)), total=F.sum("count"))
+        order = Window.partitionBy(*_CONTENT).orderBy(*_earliest_first())
+        self._open = self._with(_OPEN).withColumn("is_later", F.row_number().over(order) > 1)
 
     def repeats(self) -> DataFrame:
         """Return the place and ``level`` of each unit that is not the earliest of its content."""
         columns = "doc", "start", "end", "level"
-        later = _later(self._with(_OPEN), self._firsts)
+        later = self._open.where("is_later")
         return self._with(_REPEAT).select(*columns).union(later.select(*columns))
 
     def rivals(self) -> DataFrame:
         """Return the earliest place of each stretch that may share windows with a different one."""
         columns = "doc", "start", "end"
-        unsettled = self._firsts.rows.where("level = 1")
+        unsettled = self._open.where("NOT is_later AND level = 1")
         return self._with(_RIVAL).select(*columns).union(unsettled.select(*columns))
 
     def discard(self) -> None:
         self._judged.discard()
-        self._firsts.discard()
 
     def _with(self, verdict: int) -> DataFrame:
         return self._judged.rows.where(F.col("verdict") == verdict)
 
 
+def _earliest_first() -> list[Column]:
+    return [F.asc_nulls_last("rank"), F.asc("doc"), F.asc("start")]
+
+
 def _judged_by_neighbours(units: DataFrame) -> DataFrame:
     """Sort `units` by content and place, and return those that get a ``verdict``.
 
-    The ranges divide a frequent anchor by document. Only open units keep their hashes.
+    The ranges divide a frequent content by document, and each leaves at most one of its occurrences
+    open. Only open units keep their hashes.
     """
     prepare_workers(units.sparkSession)
-    order = *_CONTENT, F.asc_nulls_last("rank"), "doc", "start"
-    arranged = units.repartitionByRange("anchor", "doc").sortWithinPartitions(*order)
+    in_ranges = units.repartitionByRange(*_CONTENT, "doc")
+    arranged = in_ranges.sortWithinPartitions(*_CONTENT, *_earliest_first())
     returns = units.withColumn("verdict", F.lit(None).cast("tinyint")).schema
-    judged = arranged.mapInArrow(lambda batches: map(_judge_batch, batches), returns)
+    judged = arranged.mapInArrow(_judge_range, returns)
     return judged.withColumns({c: F.when(F.col("verdict") == _OPEN, F.col(c)) for c in _CONTENT})
 
 
-def _judge_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """The first and the last anchor of a sorted `batch` may go on in others, and so stay open."""
+def _judge_range(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Judge each batch behind the earliest occurrence of the content that the last ended with."""
+    carried = []
+    for fresh in filter(len, batches):
+        batch = pa.concat_batches([*carried, fresh])
+        verdicts = _verdicts(batch)
+        last_open = np.flatnonzero(verdicts == _OPEN)[-1:]
+        verdicts[: len(carried)] = 0
+        yield batch.append_column("verdict", pa.array(verdicts)).filter(verdicts > 0)
+        carried = [batch.take(last_open)]
+
+
+def _verdicts(batch: pa.RecordBatch) -> np.ndarray:
+    """The first and last content of a sorted `batch` may go on in others, as may their anchors."""
     anchor, digest, level = (to_numpy(batch[name]) for name in (*_CONTENT, "level"))
     contents, anchors = run_edges(anchor, digest), run_edges(anchor)
     earliest = contents[owners_of(np.diff(contents))]
+    is_earliest = earliest == np.arange(len(batch))
     places = map(to_numpy, [*batch["doc"].flatten(), batch["start"]])
     is_later = np.any([place != place[earliest] for place in places], axis=0)
+    is_open = is_earliest & np.isin(earliest, earliest[[0, -1]])
     is_shared = np.repeat(digest[anchors[:-1]] != digest[anchors[1:] - 1], np.diff(anchors))
-    is_rival = is_shared & (level == 1) & (earliest == np.arange(len(batch)))
-    is_open = (anchor == anchor[:1]) | (anchor == anchor[-1:])
-    verdicts = np.select([is_open, is_later, is_rival], [_OPEN, _REPEAT, _RIVAL]).astype(np.int8)
-    return batch.append_column("verdict", pa.array(verdicts)).filter(verdicts > 0)
-
-
-def _firsts(occurrences: DataFrame) -> DataFrame:
-    """Give each content its ``level``, its ``count`` and its earliest place."""
-    place = F.struct(F.isnull("rank").alias("is_unranked"), "rank", "doc", "start", "end")
-    return (
-        occurrences.groupBy(*_CONTENT, "level")
-        .agg(F.count("*").alias("count"), F.min(place).alias("earliest"))
-        .select(*_CONTENT, "level", "count", "earliest.doc", "earliest.start", "earliest.end")
-    )
-
-
-def _later(occurrences: DataFrame, firsts: Saved) -> DataFrame:
-    """Return the `occurrences` that are not the earliest of their content."""
-    repeated = firsts.rows.where("count > 1")
-    hot = HotKeys(repeated.select(*_CONTENT, "count"), firsts.measures["total"])
-    places = repeated.selectExpr(*_CONTENT, "doc AS first_doc", "start AS first_start")
-    placed = hot.join(occurrences, places, F.struct("doc", "start"), "inner")
-    return placed.where("doc != first_doc OR start != first_start")
+    is_rival = is_earliest & (level == 1) & (is_shared | np.isin(anchor, anchor[[0, -1]]))
+    return np.select([is_later, is_open, is_rival], [_REPEAT, _OPEN, _RIVAL]).astype(np.int8)
