@@ -11,6 +11,7 @@ import pytest
 from tests.results import rows, stored, values
 from tests.wiki_builder import at
 from wikiops import cli
+from wikiops.operators import tuning
 from wikiops.operators.ordering import with_preceding
 from wikiops.plans.snapshots.dumps import DUMPED_REVISIONS, MalformedDump, import_history_dump
 from wikiops.plans.snapshots.replicas import completed_revisions
@@ -102,6 +103,39 @@ def test_importing_again_doubles_nothing_and_a_copy_takes_the_texts(
     assert values(completed_revisions(replica, None, True), "rev_parent_id") == [None, 7]
 
 
+def test_similar_texts_of_a_page_stay_together_and_take_little_space(spark, folder, output):
+    chance, pages, expected = random.Random(2), [], []
+    for page_id in range(100):
+        base = chance.randbytes(1000).hex()
+        history = [(edit * 100 + page_id, f"{base} {edit}") for edit in range(25)]
+        pages.append(page(page_id, *(revision(*version) for version in history)))
+        expected += [(rev_id, page_id, text) for rev_id, text in history]
+    (folder / "a.xml").write_bytes(dump(*pages))
+
+    imported = import_history_dump(spark, output, dump=folder)
+
+    assert rows(imported, "rev_id", "page_id", "rev_text") == sorted(expected)
+    written = sum(file.stat().st_size for file in (output / DUMPED_REVISIONS).rglob("*.parquet"))
+    assert written < sum(len(text) for *_, text in expected) / 4
+
+
+def test_the_last_copy_counts_when_too_many_are_repeated_to_broadcast(
+    spark, settings, folder, monkeypatch
+):
+    older, newer = ([revision(rev_id, text) for rev_id in range(20)] for text in ("old", "new"))
+    (folder / "1.xml").write_bytes(dump(page(1, *older)))
+    (folder / "2.xml").write_bytes(dump(page(2, *older[5:]), page(3), page(4, *newer[10:])))
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(tuning, "MAX_BROADCAST_KEYS", 0)
+    monkeypatch.setattr(reader, "RUN_PIECES", 4)
+
+    assert rows(import_history_dump(spark, dump=folder), "rev_id", "page_id", "rev_text") == [
+        *((rev_id, 1, "old") for rev_id in range(5)),
+        *((rev_id, 2, "old") for rev_id in range(5, 10)),
+        *((rev_id, 4, "new") for rev_id in range(10, 20)),
+    ]
+
+
 def test_whatever_is_malformed_is_reported_and_the_table_stays(spark, folder, output):
     sound = dump(page(1, revision(1), revision(2)), page(2, revision(3)))
     (folder / "sound").write_bytes(sound)

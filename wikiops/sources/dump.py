@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wikiops.functions.titles import qualified_title, stored_title
 from wikiops.operators.ordering import with_preceding
-from wikiops.operators.tuning import with_computed
+from wikiops.operators.tuning import broadcast_if_few, with_computed
 from wikiops.scratch import Saved, materialize
 
 ROOT = "mediawiki"
@@ -38,6 +38,13 @@ _PARSER_OPTIONS = {"ignoreSurroundingSpaces": "false", "timeZone": "UTC", "mode"
 # So much of a malformed piece is quoted in the report.
 EXCERPT_LENGTH = 300
 
+# Up to so many consecutive pieces of a file split form a *run*, which is shuffled as a whole.
+RUN_PIECES = 1_000
+
+# A task sorts about so many bytes of pieces, each of which takes `PIECE_BYTES` besides its text.
+TASK_BYTES = 128 * 2**20
+PIECE_BYTES = 400
+
 
 class HistoryDump:
     """The files, plain or compressed, at `locations`; folders are read with all their subfolders.
@@ -48,13 +55,13 @@ class HistoryDump:
     def __init__(self, spark: SparkSession, locations: Sequence[str]):
         text = spark.read.text(list(locations), lineSep="</revision>", recursiveFileLookup=True)
         self._listed_files = [file.replace(":///", ":/", 1) for file in text.inputFiles()]
-        self._pieces = Saved(_parsed(text))
-        self._outline = materialize(_numbered(self._pieces.rows.drop("revision")))
+        self._saved = Saved(_parsed(text), text_bytes=F.sum(F.octet_length("revision.rev_text")))
+        self._pieces = _numbered(self._saved.rows)
 
     def problems(self) -> DataFrame:
         """Return ``file``, ``problem`` and an ``excerpt`` for all that is malformed or missing."""
-        pieces = self._outline.where("problem IS NOT NULL").select("file", "problem", "excerpt")
-        extents = self._outline.groupBy("file").agg(
+        pieces = self._pieces.where("problem IS NOT NULL").select("file", "problem", "excerpt")
+        extents = self._pieces.groupBy("file").agg(
             F.expr("count_if(opens) = 1 AND min_by(opens, place) AS starts_well"),
             F.expr("count_if(closes) = 1 AND max_by(closes, place) AS ends_well"),
         )
@@ -64,40 +71,58 @@ class HistoryDump:
                  WHEN NOT ends_well THEN 'the file is cut off' END AS problem
         """
         names = F.explode(F.split(F.lit("\n".join(self._listed_files) or None), "\n"))
-        listed = self._outline.sparkSession.range(1, numPartitions=1).select(names.alias("file"))
+        listed = self._pieces.sparkSession.range(1, numPartitions=1).select(names.alias("file"))
         files = listed.join(extents, "file", "left").selectExpr("file", problem, "NULL")
         return pieces.union(files.where("problem IS NOT NULL"))
 
     def revisions(self) -> DataFrame:
-        """Return each revision once, in the order of ids, for which its text is shuffled once.
+        """Return each revision once, next to those that are its neighbours in the dump.
+
+        A page's successive texts are nearly equal, so they take far less space together than in the
+        order of their ids, both in the shuffle and in a table.
 
         The columns are ``rev_id``, ``page_id``, ``page_namespace``, ``page_title``,
         ``rev_parent_id``, ``rev_timestamp``, ``user_name`` and ``rev_text``. Of a revision that
         several files hold, the one with the last name counts.
         """
-        place = F.struct("file", "split", "serial").alias("source")
-        headed = with_preceding(self._outline, ["file"], F.col("place"), F.col("page"), "earlier")
-        owned = headed.where("rev_id IS NOT NULL").withColumn("page", F.coalesce("page", "earlier"))
-        pages = self._with_stored_titles(owned).select("rev_id", place, "page")
-        texts = self._pieces.rows.where("rev_id IS NOT NULL").select("rev_id", place, "revision")
-        last = "max_by({0}, if({0} IS NULL, NULL, source)) AS {0}"
+        repeated = materialize(
+            self._pieces.where("rev_id IS NOT NULL")
+            .groupBy(F.col("rev_id").alias("repeated_id"))
+            .agg(F.expr("count(*) AS copies"), F.expr("max_by(serial, (file, place)) AS kept"))
+            .where("copies > 1")
+        )
+        superseded = F.expr("rev_id = repeated_id AND serial != kept")
         return (
-            pages.unionByName(texts, allowMissingColumns=True)
-            .repartitionByRange("rev_id")
-            .groupBy("rev_id")
-            .agg(F.expr(last.format("page")), F.expr(last.format("revision")))
-            .sortWithinPartitions("rev_id")
+            self._with_stored_titles(self._pieces_with_pages().where("rev_id IS NOT NULL"))
+            .join(broadcast_if_few(repeated), superseded, "left_anti")
             .select("rev_id", "page.*", "revision.*")
         )
 
     def discard(self) -> None:
-        """Free the scratch space of the parsed texts."""
-        self._pieces.discard()
+        """Free the scratch space of the parsed pieces; no result can be read afterwards."""
+        self._saved.discard()
+
+    def _pieces_with_pages(self) -> DataFrame:
+        """Fill in each piece's ``page``: the last one opened in its run, or else before the run."""
+        run = ["file", "split", "run"]
+        pieces = self._pieces.withColumn("run", F.expr(f"place div {RUN_PIECES}"))
+        last_page = F.expr("max_by(page, if(page IS NULL, NULL, place)) AS page")
+        runs = materialize(pieces.groupBy(*run).agg(F.min("place").alias("place"), last_page))
+        headed = with_preceding(runs, ["file"], F.col("place"), F.col("page"), "earlier")
+        size = (self._saved.measures["text_bytes"] or 0) + self._saved.count * PIECE_BYTES
+        tasks = max(pieces.sparkSession.sparkContext.defaultParallelism, size // TASK_BYTES + 1)
+        so_far = Window.partitionBy(*run).orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+        return (
+            pieces.repartition(tasks, *run)
+            .withColumn("page", F.last("page", ignorenulls=True).over(so_far))
+            .join(headed.select(*run, "earlier"), run, "left")
+            .withColumn("page", F.coalesce("page", "earlier"))
+        )
 
     def _with_stored_titles(self, pieces: DataFrame) -> DataFrame:
         """Take off the prefix that a file declares for the namespace, or else the usual one."""
         declared = (
-            self._outline.select("file", F.inline("namespaces"))
+            self._pieces.select("file", F.inline("namespaces"))
             .groupBy(F.col("file").alias("declared_in"), "_key")
             .agg(F.expr("coalesce(max(nullif(_VALUE, '')) || ':', '') AS declared"))
         )
@@ -110,7 +135,7 @@ class HistoryDump:
             stored_title(bare.otherwise(title)).alias("page_title"),
         )
         same = F.expr("file = declared_in AND page.ns = _key")
-        return pieces.join(declared, same, "left").withColumn("page", page)
+        return pieces.join(F.broadcast(declared), same, "left").withColumn("page", page)
 
 
 def _parsed(text: DataFrame) -> DataFrame:
@@ -173,5 +198,5 @@ def _numbered(pieces: DataFrame) -> DataFrame:
     splits = pieces.groupBy("file", "split").agg(*extent)
     so_far = F.sum("size").over(Window.partitionBy("file").orderBy("split"))
     shifts = splits.select("file", "split", (so_far - F.expr("size + low")).alias("shift"))
-    numbered = pieces.join(shifts, ["file", "split"]).withColumn("place", F.expr("serial + shift"))
-    return numbered.drop("shift")
+    shifted = pieces.join(broadcast_if_few(materialize(shifts)), ["file", "split"])
+    return shifted.withColumn("place", F.expr("serial + shift")).drop("shift")
